@@ -1,0 +1,200 @@
+"""Fits beyond plain least squares: penalised, robust, stepwise and per group, and their diagnostics."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.functions.columns import computed_once, quoted
+from slopewise.functions.numeric import all_finite
+from slopewise.functions.polynomial import prediction
+from slopewise.model import INTERCEPT, Model, monomials
+from slopewise.operators.evaluation import mean_and_std
+from slopewise.operators.least_squares import Design
+from slopewise.operators.study import Study
+from slopewise.sources.tables import local_table
+
+# Huber's constant, in error standard deviations: 95% as efficient as least squares on normal errors.
+HUBER_TUNING = 1.345
+MAX_HUBER_PASSES = 200
+
+# A robust fit has converged when a step moves the predictions by less than this share of delta.
+_HUBER_TOLERANCE = 1e-9
+
+# An R² or a leverage this close to 1 cannot be told from 1.
+_ALMOST_ONE = 1 - 1e-10
+
+# Squared errors that differ by less than this share are tied.
+_TIE = 1e-12
+
+
+def _as_model(design: Design, weights: np.ndarray, n_train: int = 0) -> Model:
+    return Model(float(weights[0]), dict(zip(design.terms, weights[1:].tolist())), n_train)
+
+
+def ridge_sweep(study: Study, exponents: Sequence[int]) -> DataFrame:
+    """Scores of the study's largest model under each penalty `10 ** exponent`.
+
+    The best is chosen by cross-validation, the largest penalty on ties, so the test score stays honest.
+    """
+    penalties = [10.0**exponent for exponent in exponents]
+    fold_scores = []
+    for fold in study.folds:
+        held_out = study.between(fold.start, fold.stop)
+        fold_scores.append([held_out.score(model).r2 for model in study.outside(fold).fit_ridge(penalties)])
+    cv_means = [mean_and_std(scores)[0] for scores in zip(*fold_scores)]
+    best = None if None in cv_means else max(zip(cv_means, exponents))[1]
+    rows = [
+        (exponent, cv_mean, study.train.score(model).r2, study.test.score(model).r2, exponent == best)
+        for exponent, cv_mean, model in zip(exponents, cv_means, study.train.fit_ridge(penalties))
+    ]
+    columns = "log10_penalty int, cv_mean double, r2_train double, r2_test double, is_best boolean"
+    return local_table(study.spark, rows, columns)
+
+
+def forward_selection(study: Study) -> DataFrame:
+    """Add the features one by one, each time the one that lowers the training error most."""
+    chosen: list[str] = []
+    rows = []
+    while remaining := [name for name in study.design.features if name not in chosen]:
+        fits = {name: study.train.fit(monomials([*chosen, name], 1)) for name in remaining}
+        errors = {name: study.train.score(model).sse for name, model in fits.items()}
+        best = next(name for name in remaining if errors[name] <= min(errors.values()) * (1 + _TIE))
+        chosen.append(best)
+        rows.append((len(chosen), best, study.train.score(fits[best]).r2, study.test.score(fits[best]).r2))
+    return local_table(study.spark, rows, "step int, feature string, r2_train double, r2_test double")
+
+
+def variance_inflation(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How far the other features explain each one, over the rows where all are finite."""
+    factor = Design(tuple(features[:-1]), features[-1]).summarizer.total(df.where(all_finite(features)))
+    rows = []
+    for name in features:
+        r2 = None
+        if not factor.is_constant(name):
+            explained = factor.explaining(name)
+            r2 = max(0.0, explained.score(explained.fit(unit_free=True)).r2)
+        rows.append((name, factor.n, r2, None if r2 is None or r2 > _ALMOST_ONE else 1 / (1 - r2)))
+    return local_table(df.sparkSession, rows, "feature string, n bigint, r2_others double, vif double")
+
+
+def fit_by_group(df: DataFrame, group: str, design: Design, min_rows: int) -> DataFrame:
+    """A separate fit for each value of an integer column, solved on the executors.
+
+    A group with fewer than `min_rows` complete rows is listed with null coefficients and R².
+    """
+    summarizer = design.summarizer
+    names = [INTERCEPT, *("*".join(term) for term in design.terms)]
+    layout = pa.struct(
+        {group: pa.int64(), "term": pa.string(), "coefficient": pa.float64(), "n": pa.int64(), "r2": pa.float64()}
+    )
+
+    def coefficient_rows(key: int, summary: bytes) -> list[tuple]:
+        factor = summarizer.decode(summary)
+        if factor.n < min_rows:
+            return [(key, name, None, factor.n, None) for name in names]
+        model = factor.fit()
+        r2 = None if factor.is_constant(design.target) else factor.score(model).r2
+        return [(key, name, value, factor.n, r2) for name, value in model.named_coefficients()]
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row for summary in batch.to_pylist() for row in coefficient_rows(**summary)]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
+
+    usable = df.where(F.col(group).isNotNull() & all_finite(design.columns))
+    columns = f"{quoted(group)} bigint, term string, coefficient double, n bigint, r2 double"
+    return summarizer.by_key(usable, F.col(group)).mapInArrow(solve, columns)
+
+
+def influential_rows(study: Study) -> DataFrame:
+    """The training rows whose Cook's distance under the study's largest model exceeds 4 / n.
+
+    A row's leverage is its squared length in an orthonormal basis of the design, so it needs neither
+    the hat matrix nor any other row.
+    """
+    design, train = study.design, study.train
+    model = study.models[design.degree]
+    parameters = len(design.terms) + 1
+    variance = train.score(model).sse / (train.n - parameters) if train.n > parameters else 0.0
+    coordinates = [prediction(_as_model(design, weights)) for weights in train.orthonormal_basis().T]
+    measures = computed_once(
+        (F.col(design.target) - prediction(model)).alias("residual"),
+        sum(F.pow(coordinate, 2) for coordinate in coordinates).alias("leverage"),
+    )
+    rows = study.holdout.train.select(study.holdout.key, measures)
+    residual, leverage = F.col("residual"), F.col("leverage")
+    distance = F.try_divide(residual * residual * leverage, parameters * variance * (1 - leverage) * (1 - leverage))
+    return rows.withColumn("cooks_distance", distance).where(
+        (leverage < _ALMOST_ONE) & (F.col("cooks_distance") > 4 / train.n)
+    )
+
+
+@dataclass(frozen=True)
+class RobustFit:
+    model: Model
+    delta: float
+    passes: int
+
+
+@dataclass(frozen=True)
+class _HuberPoint:
+    """Huber's loss at `weights`, with its downhill direction and curvature in an orthonormal basis."""
+
+    weights: np.ndarray
+    loss: float
+    downhill: np.ndarray
+    curvature: np.ndarray
+
+
+def _measure_huber(study: Study, weights: np.ndarray, delta: float, basis: np.ndarray) -> _HuberPoint:
+    """One pass: the factors of the rows below, within and above delta hold all that a step needs."""
+    design = study.design
+    residual = F.col(design.target) - prediction(_as_model(design, weights))
+    zone = F.when(residual > delta, 1).when(residual < -delta, -1).otherwise(0)
+    loss, downhill, curvature = 0.0, np.zeros(basis.shape[1]), np.zeros((basis.shape[1],) * 2)
+    for side, factor in design.summarizer.collect(study.holdout.train, zone).items():
+        inputs, errors = factor.r[:, :-1] @ basis, factor.r[:, -1] - factor.r[:, :-1] @ weights
+        if side == 0:
+            loss += errors @ errors / 2
+            downhill += errors @ inputs
+            curvature += inputs.T @ inputs
+        else:
+            pull = side * delta * factor.r[:, 0]
+            loss += pull @ errors - factor.n * delta**2 / 2
+            downhill += pull @ inputs
+    return _HuberPoint(weights, loss, downhill, curvature)
+
+
+def fit_huber(study: Study) -> RobustFit:
+    """The fit that minimises Huber's loss on the training set, with delta fixed from the plain fit's error.
+
+    The loss is piecewise quadratic, so Newton's method needs about four passes where reweighted least
+    squares needs twenty. A step that fails to lower the loss is retried with more damping; at full
+    damping the curvature is that of plain least squares, which always leads downhill.
+    """
+    design, train = study.design, study.train
+    plain = study.models[design.degree]
+    delta = HUBER_TUNING * train.score(plain).rmse
+    if delta == 0:
+        return RobustFit(plain, delta, 0)
+    basis = train.orthonormal_basis()
+    weights = np.array([plain.intercept, *plain.coefficients.values()])
+    best, damping = None, 1e-6
+    for passes in range(1, MAX_HUBER_PASSES + 1):
+        trial = _measure_huber(study, weights, delta, basis)
+        if best is None or damping == 1 or trial.loss <= best.loss * (1 + _HUBER_TOLERANCE):
+            best, damping = trial, max(damping / 10, 1e-7)
+        else:
+            damping = min(1.0, max(damping * 10, 0.01))
+        step = np.linalg.solve((1 - damping) * best.curvature + damping * np.eye(basis.shape[1]), best.downhill)
+        weights = best.weights + basis @ step
+        if np.linalg.norm(step) <= _HUBER_TOLERANCE * delta * math.sqrt(train.n):
+            return RobustFit(_as_model(design, weights, train.n), delta, passes)
+    raise ArithmeticError(f"The robust fit did not converge in {MAX_HUBER_PASSES} passes.")
