@@ -26,11 +26,6 @@ COLLINEAR_FROM = 0.70
 STRONGEST = 6
 HIGHEST = 3
 
-MOMENT_COLUMNS = (
-    "col_a string, col_b string, n bigint, mean_a double, mean_b double, squares_a double, squares_b double, "
-    "products double, min_a double, max_a double, min_b double, max_b double, covariance double, r double"
-)
-
 
 @dataclass(frozen=True)
 class Pair:
@@ -139,14 +134,6 @@ def measure_pairs(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> list[Pair]
     return [Pair(*pair) for pair in summary.pairs]
 
 
-def add_to_moments(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A table of `MOMENT_COLUMNS`, one row per pair of columns, after adding a batch of rows to it."""
-    earlier = {(row.col_a, row.col_b): [Pair(*row)] for row in stored.drop("covariance", "r").collect()}
-    fresh = measure_pairs(batch, combinations_with_replacement(columns, 2))
-    merged = [Pair.merge([*earlier.get((pair.col_a, pair.col_b), []), pair]) for pair in fresh]
-    return local_table(batch.sparkSession, [(*astuple(p), p.covariance, p.r) for p in merged], MOMENT_COLUMNS)
-
-
 @dataclass(frozen=True)
 class Correlations:
     """Measured pairs of features and target, and the tables drawn from them. Ties go to the earlier feature."""

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import astuple, dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.dates import SECONDS_PER_DAY, utc_date
-from slopewise.operators.correlation import add_to_moments
+from slopewise.operators.correlation import Pair, measure_pairs
 from slopewise.sources.snapshots import SnapshotTable
+from slopewise.sources.tables import local_table
 
-PATIENT_RISK_COLUMNS = (
+_RISK_COLUMNS = (
     "patient_id bigint, submitted_at timestamp, form_id bigint, clinic_id bigint, prediccion double, nivel string"
 )
+_MOMENT_COLUMNS = (
+    "col_a string, col_b string, n bigint, mean_a double, mean_b double, squares_a double, squares_b double, "
+    "products double, min_a double, max_a double, min_b double, max_b double, covariance double, r double"
+)
 
 _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
@@ -40,21 +46,50 @@ def calendar_batches(df: DataFrame, instant: str, period: str) -> Iterator[Batch
         yield Batch(name, n_rows, df.where((F.col(instant) >= start) & (F.col(instant) < end)))
 
 
-def upsert_latest_risk(table: SnapshotTable, name: str, scored_forms: DataFrame) -> bool:
-    """Merge scored forms into a table of each patient's latest one, by time and then by form id.
+class LatestRisk:
+    """A stored table of each patient's latest scored form, by time of submission and then by form id.
 
-    The merge takes a maximum, so late, repeated or reordered batches end in the same table, and a
+    A merge takes a maximum, so late, repeated or reordered batches end in the same table, and a
     patient id shared by many forms is reduced within each task before the shuffle.
     """
 
-    def merge(stored: DataFrame) -> DataFrame:
-        arrivals = scored_forms.dropna(subset="patient_id").select(*stored.columns)
-        latest = F.max(F.struct("submitted_at", "form_id", "clinic_id", "prediccion", "nivel")).alias("latest")
-        return stored.unionByName(arrivals).groupBy("patient_id").agg(latest).select("patient_id", "latest.*")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = SnapshotTable(path, local_table(spark, [], _RISK_COLUMNS))
+
+    def merge(self, batch: str, scored_forms: DataFrame) -> bool:
+        """Insert new patients and update older rows, unless the named batch is already in the table."""
+
+        def merged(stored: DataFrame) -> DataFrame:
+            arrivals = scored_forms.dropna(subset="patient_id").select(*stored.columns)
+            latest = F.max(F.struct("submitted_at", "form_id", "clinic_id", "prediccion", "nivel")).alias("latest")
+            return stored.unionByName(arrivals).groupBy("patient_id").agg(latest).select("patient_id", "latest.*")
+
+        return self._table.apply(batch, merged)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+class RunningMoments:
+    """Stored means, covariances and correlations, with one row per pair of columns however many rows come."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+        self._spark = spark
+        self._pairs = list(combinations_with_replacement(columns, 2))
+        self._table = SnapshotTable(path, self._as_table(Pair(*names) for names in self._pairs))
+
+    def merge(self, batch: str, rows: DataFrame) -> bool:
+        """Add rows to the summary, unless the named batch is already in it."""
+
+        def merged(stored: DataFrame) -> DataFrame:
+            earlier = {(row.col_a, row.col_b): Pair(*row) for row in stored.drop("covariance", "r").collect()}
+            fresh = measure_pairs(rows, self._pairs)
+            return self._as_table(Pair.merge([earlier[names], pair]) for names, pair in zip(self._pairs, fresh))
 
-    return table.apply(name, merge)
+        return self._table.apply(batch, merged)
 
+    def read(self) -> DataFrame:
+        return self._table.read().select("col_a", "col_b", "n", "mean_a", "mean_b", "covariance", "r")
 
-def merge_moments(table: SnapshotTable, name: str, rows: DataFrame, columns: Sequence[str]) -> bool:
-    """Add rows to a stored summary of pairwise moments, unless a batch of that name is already in it."""
-    return table.apply(name, lambda stored: add_to_moments(stored, rows, columns))
+    def _as_table(self, pairs: Iterable[Pair]) -> DataFrame:
+        return local_table(self._spark, [(*astuple(pair), pair.covariance, pair.r) for pair in pairs], _MOMENT_COLUMNS)

@@ -56,10 +56,10 @@ class Advice:
         """Read the rows of the known levels from a table whose `nivel` is unique."""
         return Advice({row.nivel: row for row in wording.where(F.col("nivel").isin(*levels.labels)).collect()})
 
-    def attach(self, df: DataFrame, mode: Column | str) -> DataFrame:
+    def attach(self, df: DataFrame, mode: Column | str, default_emoji: str | None = None) -> DataFrame:
         """Add `descripcion`, worded for the mode 'api' or 'local', and `color` and `emoji` to each `nivel`."""
         message = F.when(F.lit(mode) == "api", self._entry("api_text")).otherwise(self._entry("local_text"))
-        emoji = F.coalesce(self._entry("emoji"), F.lit(UNKNOWN_LEVEL_EMOJI))
+        emoji = F.coalesce(self._entry("emoji"), F.lit(default_emoji))
         return df.withColumns({"descripcion": message, "color": self._entry("color"), "emoji": emoji})
 
     def _entry(self, column: str) -> Column:
@@ -128,7 +128,8 @@ def answer_forms_by_service(forms: DataFrame, model: Model, rules: ScoringRules,
         }
     )
     scored = score_requests(judged.withColumn("is_valid", F.col("status") == "scored"), model, rules)
-    return advice.attach(scored, "api").withColumn("emoji", F.when(F.col("is_valid"), F.col("emoji"))).drop("color")
+    worded = advice.attach(scored, "api", UNKNOWN_LEVEL_EMOJI).drop("color")
+    return worded.withColumn("emoji", F.when(F.col("is_valid"), F.col("emoji")))
 
 
 def path_disagreements(forms: DataFrame, model: Model, rules: ScoringRules) -> DataFrame:

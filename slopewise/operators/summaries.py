@@ -67,13 +67,18 @@ class Summarizer(Generic[Summary]):
 
         Counting the partitions of `df` runs any shuffle in it, so materialize such a frame first.
         """
+
+        def merge(group: pa.Table) -> pa.Table:
+            merged = self.kind.merge([self.decode(summary) for summary in group["summary"].to_pylist()])
+            return _as_partials({group["key"][0].as_py(): merged}, group["slot"][0].as_py())
+
         rows = df.select(key.cast("long").alias("_key"), *(F.col(name).cast("double") for name in self.columns))
         partials = rows.mapInArrow(self._summarize_task, _PARTIAL_COLUMNS)
         slots = df.rdd.getNumPartitions()
         while slots > 1:
             slots = math.ceil(slots / MERGE_FAN_IN)
             neighbours = partials.withColumn("slot", F.floor(F.col("slot") / MERGE_FAN_IN)).groupBy("key", "slot")
-            partials = neighbours.applyInArrow(self._merge_partials, _PARTIAL_COLUMNS)
+            partials = neighbours.applyInArrow(merge, _PARTIAL_COLUMNS)
         return partials.drop("slot")
 
     def collect(self, df: DataFrame, key: Column) -> dict[int, Summary]:
@@ -99,10 +104,6 @@ class Summarizer(Generic[Summary]):
         if held:
             yield from _as_partials(held, TaskContext.get().partitionId()).to_batches()
 
-    def _merge_partials(self, partials: pa.Table) -> pa.Table:
-        merged = self.kind.merge([self.decode(summary) for summary in partials["summary"].to_pylist()])
-        return _as_partials({partials["key"][0].as_py(): merged}, partials["slot"][0].as_py())
-
 
 def _as_partials(summaries: dict[int, object], slot: int) -> pa.Table:
     encoded = [pickle.dumps(vars(summary)) for summary in summaries.values()]

@@ -9,6 +9,7 @@ from slopewise.clinical import CUBIC, FEATURES, FOLLOW_UPS, INTAKE_FORM, INTAKE_
 from slopewise.operators import outcomes
 from slopewise.operators.evaluation import compare_candidates
 from slopewise.operators.forms import categorize, normalize
+from slopewise.operators.scoring import UNKNOWN_LEVEL_EMOJI
 from slopewise.operators.study import Study
 from slopewise.plans.inputs import current_advice, current_model, scored_valid_forms
 from slopewise.sources.model_store import ModelStore
@@ -32,7 +33,7 @@ def risk_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = distinct.select(
         "follow_up_id", F.explode(F.lit(["api", "local"])).alias("mode"), RISK_BANDS.label(TARGET).alias("nivel")
     )
-    return current_advice(spark, data_dir).attach(levels, F.col("mode"))
+    return current_advice(spark, data_dir).attach(levels, F.col("mode"), UNKNOWN_LEVEL_EMOJI)
 
 
 def outcome_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from slopewise.clinical import FEATURES, INTAKE_FORM, INTAKE_FORMS, REQUEST, RULES, VARIABLE_NOTES
 from slopewise.operators import forms, scoring
 from slopewise.operators.forms import distinct_forms
-from slopewise.operators.incremental import PATIENT_RISK_COLUMNS, calendar_batches, upsert_latest_risk
+from slopewise.operators.incremental import LatestRisk, calendar_batches
 from slopewise.operators.monitoring import patients_per_level
 from slopewise.operators.profile import annotate_columns
 from slopewise.plans.inputs import current_advice, current_model, fallback_model, scored_valid_forms
 from slopewise.sources.model_store import ModelStore
 from slopewise.sources.reports import deliver
-from slopewise.sources.snapshots import SnapshotTable
 from slopewise.sources.workspace import output_folder
 
 
@@ -116,8 +115,8 @@ def upsert_patient_risk(spark: SparkSession, data_dir: str, output_dir: str | No
 
     A rerun skips the quarters that are already in the table, unless they have gained rows since.
     """
-    table = SnapshotTable(spark, f"{output_folder(spark, output_dir, 'risk')}/patient_risk", PATIENT_RISK_COLUMNS)
+    table = LatestRisk(spark, f"{output_folder(spark, output_dir, 'risk')}/patient_risk")
     model = current_model(spark, data_dir)
     for batch in calendar_batches(INTAKE_FORMS.read(spark, data_dir), "received_at", "quarter"):
-        upsert_latest_risk(table, f"{batch.name}/{batch.n_rows}", scoring.score_valid_forms(batch.rows, model, RULES))
+        table.merge(f"{batch.name}/{batch.n_rows}", scoring.score_valid_forms(batch.rows, model, RULES))
     return table.read().drop("submitted_at")

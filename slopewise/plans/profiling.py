@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from slopewise.clinical import COHORT, FEATURES, TARGET, VARIABLE_NOTES, VARIABLES
 from slopewise.operators import correlation, profile, variants
-from slopewise.operators.correlation import MOMENT_COLUMNS, Correlations
-from slopewise.operators.incremental import calendar_batches, merge_moments
+from slopewise.operators.correlation import Correlations
+from slopewise.operators.incremental import RunningMoments, calendar_batches
 from slopewise.operators.predict import missing_as_null
 from slopewise.operators.split import uniform_sample
 from slopewise.plans.inputs import complete_cohort
 from slopewise.sources.reports import write_tables
-from slopewise.sources.snapshots import SnapshotTable
 from slopewise.sources.workspace import materialize, output_folder
 
 HISTOGRAM_BINS = {name: 25 for name in FEATURES} | {TARGET: 30}
@@ -162,7 +161,7 @@ def incremental_profile_merge(spark: SparkSession, data_dir: str, output_dir: st
 
     A year that is in the stored table `moments` counts as closed, and its values are not read again.
     """
-    table = SnapshotTable(spark, f"{output_folder(spark, output_dir, 'moments')}/moments", MOMENT_COLUMNS)
+    moments = RunningMoments(spark, f"{output_folder(spark, output_dir, 'profile')}/moments", VARIABLES)
     for batch in calendar_batches(COHORT.read(spark, data_dir), "enrolled_at", "year"):
-        merge_moments(table, batch.name, batch.rows, VARIABLES)
-    return table.read().select("col_a", "col_b", "n", "mean_a", "mean_b", "covariance", "r")
+        moments.merge(batch.name, batch.rows)
+    return moments.read()

@@ -6,11 +6,9 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from slopewise.sources.files import RemotePath
-from slopewise.sources.tables import local_table
 
 
 @dataclass(frozen=True)
@@ -28,13 +26,12 @@ class SnapshotTable:
     only ever repeats its latest batch, and sets `remember_all` to False to keep just that name.
     """
 
-    spark: SparkSession
     path: str
-    schema: StructType | str
+    initial: DataFrame
     remember_all: bool = True
 
     def read(self) -> DataFrame:
-        """The current version, empty before the first batch. It stays valid through the next update."""
+        """The current version, or `initial` before the first batch. It stays valid through the next update."""
         return self._read(self._current())
 
     def apply(self, batch: str, update: Callable[[DataFrame], DataFrame]) -> bool:
@@ -58,7 +55,7 @@ class SnapshotTable:
         return f"{self.path}/slot-{version % 2}"
 
     def _manifest_file(self, version: int) -> RemotePath:
-        return RemotePath(self.spark, f"{self._folder(version)}/_manifest.json")
+        return RemotePath(self.initial.sparkSession, f"{self._folder(version)}/_manifest.json")
 
     def _manifest(self, slot: int) -> _Manifest:
         """The manifest of a folder; one that is absent or cut short marks an unfinished update."""
@@ -72,5 +69,5 @@ class SnapshotTable:
 
     def _read(self, manifest: _Manifest) -> DataFrame:
         if manifest.version == 0:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(manifest.version))
+            return self.initial
+        return self.initial.sparkSession.read.schema(self.initial.schema).parquet(self._folder(manifest.version))

@@ -48,7 +48,7 @@ class RunningFit:
 
     @property
     def _state(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.folder}/factor", _STATE_COLUMNS, remember_all=False)
+        return SnapshotTable(f"{self.folder}/factor", local_table(self.spark, [], _STATE_COLUMNS), remember_all=False)
 
     def _factor_in(self, state: DataFrame) -> Factor:
         row = state.where("n > 0").first()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from slopewise.sources.reports import ROUTE, with_route
 from slopewise.sources.snapshots import SnapshotTable
+from slopewise.sources.tables import local_table
 
 # Ids are remembered for good, so state belongs on disk rather than on the executors' heap.
 STATE_SETTINGS = {
@@ -60,7 +61,7 @@ class StreamRun:
 
     def keep_current(self, name: str, totals: DataFrame) -> DataFrame:
         """Keep the table `name` equal to a streaming aggregate with few groups, and return it."""
-        table = SnapshotTable(self.spark, f"{self.folder}/{name}", totals.schema)
+        table = SnapshotTable(f"{self.folder}/{name}", local_table(self.spark, [], totals.schema))
         # A repeated batch is written again rather than skipped: reading it is what commits its state.
         self._run(totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.replace(batch)))
         return table.read()
