@@ -4,7 +4,7 @@ The limits and labels come from a teaching setting and are not validated clinica
 """
 
 from slopewise.functions.bands import Band, Bands
-from slopewise.operators.forms import Choice, Form, Measurement
+from slopewise.operators.forms import Choice, Form, Measurement, ModelScale
 from slopewise.operators.least_squares import Design
 from slopewise.operators.requests import RequestRules
 from slopewise.operators.scoring import ScoringRules
@@ -35,8 +35,7 @@ INTAKE_FORM = Form(
         Measurement("s5", low=3.5, high=6.5, default=4.6, mean=4.64, std=0.52),
         Measurement("s6", low=60, high=200, default=91, mean=91.3, std=11.5),
     ),
-    spread=0.0476,
-    places=5,
+    scale=ModelScale(spread=0.0476, places=5),
     categories={
         "bmi_category": ("bmi", BMI_BANDS),
         "bp_category": ("bp", PRESSURE_BANDS),

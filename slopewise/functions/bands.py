@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import as_column
+from slopewise.functions.columns import literal, quoted
 from slopewise.functions.numeric import is_finite
 
 
@@ -31,10 +31,10 @@ class Bands:
     def labels(self) -> tuple[str, ...]:
         return (*(band.label for band in self.bounded), self.top)
 
-    def label(self, value: Column | str) -> Column:
-        """The label of the first band that holds the value; null if the value is missing."""
-        value = as_column(value)
-        label = F.when(value.isNull() | ~is_finite(value), None)
-        for band in self.bounded:
-            label = label.when(value <= band.limit if band.inclusive else value < band.limit, band.label)
-        return label.otherwise(self.top)
+    def label(self, name: str) -> Column:
+        """The label of the first band that holds the column's value; null if the value is missing."""
+        cases = " ".join(
+            f"WHEN {quoted(name)} {'<=' if band.inclusive else '<'} {literal(band.limit)} THEN {literal(band.label)}"
+            for band in self.bounded
+        )
+        return F.when(is_finite(name), F.expr(f"CASE {cases} ELSE {literal(self.top)} END"))

@@ -1,26 +1,37 @@
-"""Small helpers for building expressions."""
+"""Small helpers for building expressions.
+
+Rules that repeat for every feature are written as SQL text. Each `Column` operator is a call to the
+JVM, and the few hundred that a form needs would take longer than a small job does.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def quoted(name: str) -> str:
     """A column name as it must be written inside SQL text."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+def literal(value: str | float) -> str:
+    """A text or a finite number as it must be written inside SQL text. A float stays a double, bit for bit."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+    return f"{float(value)!r}D" if isinstance(value, float) else str(value)
+
+
+def all_of(conditions: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(f"({condition})" for condition in conditions))
+
+
+def failing_names(conditions: Mapping[str, str]) -> Column:
+    """The comma-joined names of the SQL conditions that are false or null; empty if all hold."""
+    names = ", ".join(f"if({condition}, NULL, {literal(name)})" for name, condition in conditions.items())
+    return F.expr(f"concat_ws(',', {names})")
 
 
 def holds(condition: Column) -> Column:
@@ -28,25 +39,27 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def failing_names(checks: Mapping[str, Column]) -> Column:
-    """The comma-joined names of the checks that do not hold; empty if all do."""
-    return F.concat_ws(",", *(F.when(check, None).otherwise(name) for name, check in checks.items()))
+def constant_array(values: Iterable[str | float]) -> Column:
+    return F.expr(f"array({', '.join(map(literal, values))})")
 
 
-def look_up(table: Mapping[object, object], key: Column | str) -> Column:
-    """The value of a key in a small literal table; null without a match."""
-    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[as_column(key)]
+def look_up(table: Mapping[str | int, str | float], key: str) -> Column:
+    """The value of a column in a small constant table; null without a match."""
+    entries = ", ".join(literal(part) for entry in table.items() for part in entry)
+    return F.expr(f"map({entries})[{quoted(key)}]")
 
 
-def labelled_structs(label: str, fields: Mapping[str, Sequence[Column]]) -> Column:
-    """An array with a struct per entry: its name under `label`, then its fields. `inline` makes rows of it."""
-    return F.array(*(F.struct(F.lit(name).alias(label), *values) for name, values in fields.items()))
+def labelled_structs(label: str, fields: Mapping[str, Sequence[str]]) -> Column:
+    """An array with a struct per entry: its name under `label`, then its SQL fields. `inline` makes rows of it."""
+    structs = (f"struct({literal(name)} AS {quoted(label)}, {', '.join(values)})" for name, values in fields.items())
+    return F.expr(f"array({', '.join(structs)})")
 
 
-def computed_once(*columns: Column) -> Column:
-    """Select costly named columns so that they are evaluated once per row.
+def computed_once(*columns: Column | str) -> Column:
+    """Select named columns through a one-row generator, which sets them apart from the steps around them.
 
-    Spark pushes a filter below a plain projection by copying each column's expression to every place
-    where the filter mentions it. It does not push filters through a generator.
+    Spark pushes a filter below a plain projection by copying a column's expression to every place where
+    the filter mentions it, and it fuses projections into one method, which the JVM no longer compiles
+    once it exceeds 8 KB. A generator stops the first and starts a new method.
     """
     return F.inline(F.array(F.struct(*columns)))

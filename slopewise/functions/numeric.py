@@ -3,47 +3,45 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import all_of, as_column, quoted
+from slopewise.functions.columns import all_of, literal, quoted
 
-# From this magnitude on every double is a whole number.
-_NO_FRACTION = 2.0**52
 
+def in_range(name: str, low: float, high: float) -> str:
+    """The SQL condition that a column lies in `[low, high]`. NaN never does: Spark sorts it above infinity."""
+    return f"{quoted(name)} >= {literal(low)} AND {quoted(name)} <= {literal(high)}"
 
-def is_finite(value: Column | str) -> Column:
-    """True for ordinary numbers. Spark sorts NaN above infinity, so one range test rejects both."""
-    return as_column(value).between(-sys.float_info.max, sys.float_info.max)
 
+def is_finite(*names: str) -> Column:
+    """Whether all the columns hold ordinary numbers, as range tests that Parquet scans can apply."""
+    return all_of(in_range(name, -sys.float_info.max, sys.float_info.max) for name in names)
 
-def all_finite(names: Iterable[str]) -> Column:
-    return all_of(map(is_finite, names))
 
+def finite_or_null(name: str) -> Column:
+    return F.when(is_finite(name), F.col(name))
 
-def finite_or_null(value: Column | str) -> Column:
-    return F.when(is_finite(value), as_column(value))
 
-
-def clamp(value: Column | str, low: float, high: float) -> Column:
+def clamp(name: str, low: float, high: float) -> Column:
     """Limit a value to `[low, high]`. Unlike `greatest` and `least`, this keeps null as null."""
-    value = as_column(value)
+    value = F.col(name)
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def round_fast(value: Column, places: int) -> Column:
-    """Round in floating point, halves to even; Spark's `round` builds a decimal for every value."""
-    scale = 10.0**places
-    return F.when(F.abs(value) < _NO_FRACTION / scale, F.rint(value * scale) / scale).otherwise(value)
-
-
 def bin_index(value: str, low: str, width: str, bins: int) -> Column:
     """The equal-width bin of a value, from 0; values beyond either end go to the end bin.
 
-    It counts the inner edges `low + i * width` at or below the value. Dividing by the width instead,
-    as `width_bucket` does, puts some values that lie on an edge into the neighbouring bin.
+    It searches the edges `low + i * width` themselves. Dividing by the width instead, as `width_bucket`
+    does, puts some values that lie on an edge into the neighbouring bin.
     """
-    reached = (f"int({quoted(value)} >= {quoted(low)} + {edge} * {quoted(width)})" for edge in range(1, bins))
-    return F.expr(" + ".join(reached) or "0")
+
+    def search(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last + 1) // 2
+        is_below = f"{quoted(value)} < {quoted(low)} + {middle}D * {quoted(width)}"
+        return f"if({is_below}, {search(first, middle - 1)}, {search(middle, last)})"
+
+    return F.expr(search(0, bins - 1))

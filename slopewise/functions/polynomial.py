@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import quoted
+from slopewise.functions.columns import literal, quoted
 from slopewise.model import Model, Term
 
 MAX_NATIVE_TERMS = 100
@@ -33,8 +33,10 @@ def _nest(constant: float, coefficients: Mapping[Term, float]) -> _Nested:
 
 
 def _as_sql(nested: _Nested) -> str:
+    """Null enters as NaN, which spares every operation its null check and halves the generated code."""
     constant, branches = nested
-    return " + ".join([f"{constant!r}D", *(f"{quoted(name)} * ({_as_sql(rest)})" for name, rest in branches.items())])
+    products = (f"coalesce({quoted(name)}, double('NaN')) * ({_as_sql(rest)})" for name, rest in branches.items())
+    return " + ".join([literal(constant), *products])
 
 
 def _compute(nested: _Nested, values: Mapping[str, np.ndarray | float]) -> np.ndarray | float:
@@ -53,7 +55,7 @@ def predictions(models: Sequence[Model]) -> Column:
     """An array with each model's prediction for the row; null where a feature it uses is null."""
     nested = [_nest(model.intercept, model.coefficients) for model in models]
     if sum(len(model.coefficients) for model in models) <= MAX_NATIVE_TERMS:
-        return F.array(*(F.expr(_as_sql(polynomial)) for polynomial in nested))
+        return F.array(*(F.expr(f"nanvl({_as_sql(polynomial)}, NULL)") for polynomial in nested))
     features = sorted({name for model in models for name in model.features})
 
     @F.arrow_udf("array<double>")

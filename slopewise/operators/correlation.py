@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.columns import holds
 from slopewise.functions.numeric import is_finite
-from slopewise.operators.profile import to_long
+from slopewise.operators.profile import name_variables, to_long
 from slopewise.operators.summaries import Summarizer
 from slopewise.sources.tables import local_table
 
@@ -209,7 +209,6 @@ def _ranks(pairs: Iterable[Pair]) -> dict[str, int]:
 def top_feature_points(df: DataFrame, key: str, features: Sequence[str], target: str, count: int = STRONGEST) -> DataFrame:
     """Every finite point `(x, y)` of the strongest features against the target."""
     chosen = [pair.col_a for pair in Correlations.of(df, features, target, target_only=True).strongest(count)]
-    points = to_long(df.where(is_finite(target)), chosen or features, [key, target])
-    return points.where(F.col("variable").isin(chosen) & F.col("value").isNotNull()).select(
-        F.col("variable").alias("feature"), key, F.col("value").alias("x"), F.col(target).alias("y")
-    )
+    points = to_long(df.where(is_finite(target) & F.lit(bool(chosen))), chosen or features, [key, target])
+    named = name_variables(points.dropna(subset="value"), chosen or features, "feature")
+    return named.select("feature", key, F.col("value").alias("x"), F.col(target).alias("y"))

@@ -10,14 +10,26 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.aggregates import population_std
 from slopewise.functions.bands import Bands
-from slopewise.functions.columns import all_of, failing_names, holds, labelled_structs
-from slopewise.functions.numeric import is_finite, round_fast
+from slopewise.functions.columns import all_of, computed_once, failing_names, holds, labelled_structs, literal, quoted
+from slopewise.functions.numeric import in_range
 from slopewise.operators.profile import annotate_columns
+from slopewise.sources.tables import local_table
+
+
+@dataclass(frozen=True)
+class ModelScale:
+    """Standardised values are multiplied by `spread` and rounded to `places`."""
+
+    spread: float
+    places: int
 
 
 @dataclass(frozen=True)
 class Measurement:
-    """A numeric field: its allowed range, ends included, its default and its fixed mean and deviation."""
+    """A numeric field: its allowed range, ends included, its default and its fixed mean and deviation.
+
+    Like those of `Choice`, its methods give SQL text, which `Form` assembles into columns.
+    """
 
     name: str
     low: float
@@ -26,17 +38,23 @@ class Measurement:
     mean: float
     std: float
 
-    @property
-    def accepts(self) -> Column:
-        return F.col(self.name).between(self.low, self.high)
+    def is_allowed(self) -> str:
+        return in_range(self.name, self.low, self.high)
 
-    @property
-    def is_blank(self) -> Column:
-        return F.isnull(self.name) | F.isnan(self.name)
+    def is_blank(self) -> str:
+        return f"{quoted(self.name)} IS NULL OR isnan({quoted(self.name)})"
+
+    def normalized(self, scale: ModelScale) -> str:
+        """The value on the model scale; null if it is not finite.
 
-    def normalized(self, spread: float, places: int) -> Column:
-        value = F.col(self.name).cast("double")
-        return F.when(is_finite(value), round_fast((value - self.mean) / self.std * spread, places))
+        It is rounded in floating point, because Spark's `round` builds a decimal for every value. Huge
+        values, which that would overflow, have no decimals to lose.
+        """
+        value = f"double({quoted(self.name)})"
+        scaled = f"({value} - {literal(self.mean)}) / {literal(self.std)} * {literal(scale.spread)}"
+        return f"""
+            CASE WHEN abs({value}) < 1e100 THEN rint({scaled} * 1e{scale.places}) / 1e{scale.places}
+                 WHEN abs({value}) < double('Infinity') THEN {scaled} END"""
 
 
 @dataclass(frozen=True)
@@ -47,33 +65,25 @@ class Choice:
     codes: Mapping[str, float]
     default: str
 
-    @property
-    def accepts(self) -> Column:
-        return F.col(self.name).isin(*self.codes)
+    def is_allowed(self) -> str:
+        return f"{quoted(self.name)} IN ({', '.join(map(literal, self.codes))})"
 
-    @property
-    def is_blank(self) -> Column:
-        return F.isnull(self.name)
+    def is_blank(self) -> str:
+        return f"{quoted(self.name)} IS NULL"
 
-    @property
-    def encoded(self) -> Column:
+    def normalized(self, scale: ModelScale) -> str:
         """The label's code. Any other text gets the code of the default, and null stays null."""
-        code = F.when(self.is_blank, None)
-        for label, value in self.codes.items():
-            code = code.when(F.col(self.name) == label, value)
-        return code.otherwise(self.codes[self.default])
+        cases = " ".join(f"WHEN {literal(label)} THEN {literal(code)}" for label, code in self.codes.items())
+        code = f"CASE {quoted(self.name)} {cases} ELSE {literal(self.codes[self.default])} END"
+        return f"if({self.is_blank()}, NULL, double({code}))"
 
 
 @dataclass(frozen=True)
 class Form:
-    """The fields of a form in feature order, and `categories`: labels by name, each banding one field.
-
-    A measurement is normalised to `(x - mean) / std * spread`, rounded to `places`.
-    """
+    """The fields of a form in feature order, and its `categories`: labels by name, each banding one field."""
 
     fields: tuple[Measurement | Choice, ...]
-    spread: float
-    places: int
+    scale: ModelScale
     categories: Mapping[str, tuple[str, Bands]]
 
     @property
@@ -82,18 +92,7 @@ class Form:
 
     @property
     def accepts(self) -> Column:
-        return all_of(field.accepts for field in self.fields)
-
-    @property
-    def normalized(self) -> dict[str, Column]:
-        return {
-            field.name: field.encoded if isinstance(field, Choice) else field.normalized(self.spread, self.places)
-            for field in self.fields
-        }
-
-    @property
-    def labels(self) -> dict[str, Column]:
-        return {category: bands.label(name) for category, (name, bands) in self.categories.items()}
+        return all_of(field.is_allowed() for field in self.fields)
 
 
 def distinct_forms(forms: DataFrame) -> DataFrame:
@@ -103,31 +102,36 @@ def distinct_forms(forms: DataFrame) -> DataFrame:
 
 def validate_forms(forms: DataFrame, form: Form) -> DataFrame:
     """Add `is_valid` and `errors`, the failing fields in order, comma-joined."""
-    errors = failing_names({field.name: field.accepts for field in form.fields})
+    errors = failing_names({field.name: field.is_allowed() for field in form.fields})
     return forms.withColumns({"is_valid": holds(form.accepts), "errors": errors})
 
 
 def fill_defaults(forms: DataFrame, form: Form) -> DataFrame:
     """Give null and NaN fields their default, and count them in `n_filled`. Wrong values stay."""
-    filled = {field.name: F.when(field.is_blank, field.default).otherwise(F.col(field.name)) for field in form.fields}
-    return forms.withColumns({**filled, "n_filled": sum(field.is_blank.cast("int") for field in form.fields)})
+    filled = {
+        field.name: F.expr(f"if({field.is_blank()}, {literal(field.default)}, {quoted(field.name)})")
+        for field in form.fields
+    }
+    blanks = F.expr(" + ".join(f"int({field.is_blank()})" for field in form.fields))
+    return forms.withColumns({**filled, "n_filled": blanks})
 
 
 def normalize(forms: DataFrame, form: Form) -> DataFrame:
     """Replace each field by its value on the model scale. Nothing is checked or clipped."""
-    return forms.withColumns(form.normalized)
+    values = (F.expr(f"{field.normalized(form.scale)} AS {quoted(field.name)}") for field in form.fields)
+    return forms.select(*(name for name in forms.columns if name not in form.names), computed_once(*values))
 
 
 def categorize(forms: DataFrame, form: Form) -> DataFrame:
     """Add the form's category labels, from the entered values."""
-    return forms.withColumns(form.labels)
+    return forms.withColumns({category: bands.label(name) for category, (name, bands) in form.categories.items()})
 
 
 def record_summary(forms: DataFrame, form: Form, notes: DataFrame) -> DataFrame:
     """One row per form and field: the entered value with its unit, beside the normalised value."""
     fields = {
-        name: [F.col(name).cast("string").alias("text"), value.alias("normalized")]
-        for name, value in form.normalized.items()
+        field.name: [f"string({quoted(field.name)}) AS text", f"{field.normalized(form.scale)} AS normalized"]
+        for field in form.fields
     }
     rows = forms.select("form_id", F.inline(labelled_structs("variable", fields)))
     return annotate_columns(rows, notes, form.names).select(
@@ -137,18 +141,15 @@ def record_summary(forms: DataFrame, form: Form, notes: DataFrame) -> DataFrame:
 
 def field_report(forms: DataFrame, form: Form) -> DataFrame:
     """Per field, how many distinct forms leave it blank, break its rule or keep its default."""
-    # Copies are dropped after each form has shrunk to one letter per field, which keeps the shuffle narrow.
-    states = {"n_missing": "m", "n_invalid": "i", "n_default": "d"}
-    letters = (
-        F.when(field.is_blank, "m").when(~field.accepts, "i").when(F.col(field.name) == field.default, "d").otherwise("-")
-        for field in form.fields
-    )
-    judged = forms.select("form_id", F.concat(*letters).alias("states")).distinct()
     counts = {
-        name: [F.count_if(F.substring("states", place, 1) == letter).alias(count) for count, letter in states.items()]
-        for place, name in enumerate(form.names, start=1)
+        field.name: [
+            f"count_if({field.is_blank()}) AS n_missing",
+            f"count_if(NOT ({field.is_blank()} OR {field.is_allowed()})) AS n_invalid",
+            f"count_if({quoted(field.name)} = {literal(field.default)}) AS n_default",
+        ]
+        for field in form.fields
     }
-    totals = judged.agg(F.count("*").alias("n_forms"), labelled_structs("variable", counts).alias("fields"))
+    totals = distinct_forms(forms).agg(F.count("*").alias("n_forms"), labelled_structs("variable", counts).alias("fields"))
     return totals.select("n_forms", F.inline("fields"))
 
 
@@ -157,16 +158,25 @@ def audit_normalization(forms: DataFrame, form: Form, low: float, high: float) -
 
     `n_beyond` counts the forms whose normalised value lies outside `[low, high]`.
     """
-    figures = {
-        field.name: [
-            F.count("*").alias("n"),
-            F.avg(field.name).alias("mean"),
-            population_std(field.name).alias("std"),
-            ((F.avg(field.name) - field.mean) / field.std).alias("shift"),
-            (population_std(field.name) / field.std).alias("std_ratio"),
-            F.count_if(~field.normalized(form.spread, form.places).between(low, high)).alias("n_beyond"),
-        ]
-        for field in form.fields
-        if isinstance(field, Measurement)
+    measurements = [field for field in form.fields if isinstance(field, Measurement)]
+    cells = {
+        field.name: [f"double({quoted(field.name)}) AS value", f"{field.normalized(form.scale)} AS normalized"]
+        for field in measurements
     }
-    return forms.agg(labelled_structs("feature", figures).alias("fields")).select(F.inline("fields"))
+    observed = forms.select(F.inline(labelled_structs("feature", cells))).groupBy("feature").agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        population_std("value").alias("std"),
+        F.count_if(~F.col("normalized").between(low, high)).alias("n_beyond"),
+    )
+    constants = [(field.name, field.mean, field.std) for field in measurements]
+    fixed = local_table(forms.sparkSession, constants, "feature string, fixed_mean double, fixed_std double")
+    return fixed.join(observed, "feature", "left").selectExpr(
+        "feature",
+        "coalesce(n, 0) AS n",
+        "mean",
+        "std",
+        "(mean - fixed_mean) / fixed_std AS shift",
+        "std / fixed_std AS std_ratio",
+        "coalesce(n_beyond, 0) AS n_beyond",
+    )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import all_of
+from slopewise.functions.columns import quoted
 from slopewise.sources.workspace import materialize
 
 # Rows of figures are a key and a handful of numbers, so this many take some 10 MB.
@@ -15,9 +15,14 @@ MAX_BROADCAST_ROWS = 100_000
 
 
 def _join(rows: DataFrame, figures: DataFrame, by: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null is a key like any other."""
+    """An equi-join in which null is a key like any other, and the rows keep their own columns."""
+    figures = figures.drop(*(set(rows.columns) - set(by)))
     renamed = {name: f"_group_{name}" for name in by}
-    same_group = all_of(F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items())
+    # A plain equality, where it is enough, lets Spark look integer keys up in an array.
+    same_group = [
+        F.expr(f"{quoted(name)} {'<=>' if rows.schema[name].nullable else '='} {quoted(alias)}")
+        for name, alias in renamed.items()
+    ]
     return rows.join(figures.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 

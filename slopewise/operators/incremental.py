@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.dates import SECONDS_PER_DAY, utc_date
@@ -26,24 +26,26 @@ _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
 
 @dataclass(frozen=True)
-class Batch:
+class Period:
+    """A calendar period, named by its first day, with the filter that selects its rows."""
+
     name: str
     n_rows: int
-    rows: DataFrame
+    holds_row: Column
 
 
-def calendar_batches(df: DataFrame, instant: str, period: str) -> Iterator[Batch]:
-    """The rows of each UTC month, quarter or year, oldest first, named by the period's first day.
+def calendar_periods(df: DataFrame, instant: str, unit: str) -> Iterator[Period]:
+    """Each UTC month, quarter or year in which the table has rows, oldest first.
 
-    Each batch is a range filter on `instant`, so a table laid out by time is read only where needed.
+    A period's filter is a range of `instant`, so a table laid out by time is read only where needed.
     """
-    first_day = F.col("first_day")
-    periods = df.groupBy(F.trunc(utc_date(instant), period).alias("first_day")).count().select(
-        F.unix_date(first_day), F.unix_date(F.add_months(first_day, _MONTHS_IN[period])), first_day.cast("string"), "count"
+    periods = df.groupBy(F.trunc(utc_date(instant), unit).alias("first_day")).count()
+    spans = periods.selectExpr(
+        "unix_date(first_day)", f"unix_date(add_months(first_day, {_MONTHS_IN[unit]}))", "string(first_day)", "count"
     )
-    for start_day, end_day, name, n_rows in sorted(periods.collect()):
+    for start_day, end_day, name, n_rows in sorted(spans.collect()):
         start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (start_day, end_day))
-        yield Batch(name, n_rows, df.where((F.col(instant) >= start) & (F.col(instant) < end)))
+        yield Period(name, n_rows, (F.col(instant) >= start) & (F.col(instant) < end))
 
 
 class LatestRisk:

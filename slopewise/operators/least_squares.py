@@ -27,8 +27,11 @@ RANK_CUTOFF = 1e-12
 # Centring a column leaves rounding noise of up to this share of its mean.
 _CENTRING_NOISE = 1e-14
 
+# Terms up to this size can be squared and summed over any number of rows.
+_LARGEST_TERM = 1e140
+
 # Rows expanded into terms at a time, few enough to stay in the processor's cache.
-_SLAB_ROWS = 2_048
+_SLAB_ROWS = 4_000
 
 # Blocks with more rows per column than this are condensed through their Gram matrix.
 _TALL_RATIO = 6
@@ -181,24 +184,28 @@ class Design:
 
     def factor(self, block: np.ndarray) -> Factor:
         """The factor of a block of values, with one array row per feature and a last one for the target."""
-        if not np.isfinite(block).all():
-            raise ValueError("Rows to fit on must hold finite values only.")
+        if not (np.abs(block) <= _LARGEST_TERM ** (1 / self.degree)).all():
+            raise ValueError("Rows to fit on must hold finite values whose powers do not overflow.")
         n = block.shape[1]
         rows = self._condense(block) if n > _TALL_RATIO * (len(self.terms) + 2) else self._expand(block).T
         extremes = zip(block.min(axis=1, initial=np.inf).tolist(), block.max(axis=1, initial=-np.inf).tolist())
         return Factor(self.terms, self.target, n, np.linalg.qr(rows, mode="r"), dict(zip(self.columns, extremes)))
 
-    @cached_property
-    def _products(self) -> list[tuple[int, int]]:
-        """For each term, the earlier column and the feature whose product it is."""
-        column = {term: index for index, term in enumerate([(), *self.terms])}
-        return [(column[term[:-1]], self.features.index(term[-1])) for term in self.terms]
-
     def _expand(self, block: np.ndarray) -> np.ndarray:
+        """The constant, the terms and the target, one array row each.
+
+        The terms that start with a feature are that feature times the last terms of the degree below.
+        """
+        width = len(self.features)
         expanded = np.empty((len(self.terms) + 2, block.shape[1]))
         expanded[0], expanded[-1] = 1.0, block[-1]
-        for index, (earlier, feature) in enumerate(self._products, start=1):
-            np.multiply(expanded[earlier], block[feature], out=expanded[index])
+        filled = 1
+        for lower_degree in range(self.degree):
+            lower = expanded[:filled]
+            for position in range(width):
+                count = math.comb(width - position + lower_degree - 1, lower_degree)
+                np.multiply(block[position], lower[-count:], out=expanded[filled : filled + count])
+                filled += count
         return expanded
 
     def _slabs(self, block: np.ndarray) -> Iterator[np.ndarray]:

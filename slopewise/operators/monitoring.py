@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slopewise.functions.columns import constant_array
 from slopewise.functions.dates import utc_month
 from slopewise.functions.numeric import bin_index
-from slopewise.functions.polynomial import predictions
 from slopewise.model import Model
 from slopewise.operators.groups import GroupFigures
-from slopewise.operators.profile import basic_statistics, sketched_quartiles, to_long
+from slopewise.operators.predict import predict
+from slopewise.operators.profile import basic_statistics, name_variables, sketched_quartiles, to_long
 from slopewise.operators.scoring import ScoringRules
 
 DRIFT_BINS = 25
@@ -27,8 +28,8 @@ _HLL_BITS = 14
 
 def level_changes(valid: DataFrame, old: Model, new: Model, rules: ScoringRules) -> DataFrame:
     """How the distinct valid requests move between levels when `new` replaces `old`."""
-    both = valid.select("request_id", predictions([old, new]).alias("both"))
-    scores = both.select("request_id", *(rules.service_score(both.both[i]).alias(name) for i, name in enumerate(["old", "new"])))
+    predicted = predict(predict(valid, old, "old"), new, "new")
+    scores = predicted.withColumns({name: rules.service_score(name) for name in ("old", "new")})
     change = F.col("new") - F.col("old")
     return (
         scores.dropDuplicates(["request_id"])
@@ -74,7 +75,7 @@ def rejection_report(validated: DataFrame, features: Sequence[str]) -> DataFrame
         failures.alias("failures"),
     )
     most = F.array_max("failures")
-    top_field = F.when(most > 0, F.lit(list(features))[F.array_position("failures", most) - 1])
+    top_field = F.when(most > 0, constant_array(features)[F.array_position("failures", most) - 1])
     rate = F.col("n_rejected") / F.col("n_requests")
     return totals.withColumns({"reject_rate": rate, "top_field": top_field}).drop("failures")
 
@@ -84,14 +85,15 @@ def _monthly_values(valid: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def monthly_quartiles(valid: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Approximate quartiles of each `variable` per month of arrival, with exact counts and extremes."""
-    return sketched_quartiles(_monthly_values(valid, features), ["month", "variable"])
+    """Approximate quartiles of each feature per month of arrival, with exact counts and extremes."""
+    quartiles = sketched_quartiles(_monthly_values(valid, features), ["month", "variable"])
+    return name_variables(quartiles, features, "feature")
 
 
 def baseline_of(labelled: DataFrame, features: Sequence[str]) -> GroupFigures:
-    """The count, mean, standard deviation and range of each feature, to compare incoming values with."""
-    figures = basic_statistics(labelled, features).withColumnsRenamed({"mean": "baseline_mean", "std": "baseline_std"})
-    return GroupFigures(figures, ["variable"])
+    """The count, mean, standard deviation and range of each feature, by its number, to compare incoming values with."""
+    figures = basic_statistics(to_long(labelled, features))
+    return GroupFigures(figures.withColumnsRenamed({"mean": "baseline_mean", "std": "baseline_std"}), ["variable"])
 
 
 def shift_from_baseline(mean: Column) -> Column:
@@ -131,7 +133,7 @@ def feature_drift(valid: DataFrame, labelled: DataFrame, features: Sequence[str]
         shift_from_baseline(mean).alias("shift"),
         F.when(F.col("baseline_std") > 0, F.least(F.sum(surplus), F.lit(1.0))).alias("distance"),
     )
-    return compared.select("month", F.col("variable").alias("feature"), "n", "mean", "shift", "distance")
+    return name_variables(compared, features, "feature").select("month", "feature", "n", "mean", "shift", "distance")
 
 
 def patients_per_level(scored_forms: DataFrame) -> DataFrame:

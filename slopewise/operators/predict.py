@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.numeric import all_finite, finite_or_null
-from slopewise.functions.polynomial import predictions, term_values
+from slopewise.functions.columns import computed_once, constant_array
+from slopewise.functions.numeric import finite_or_null, is_finite
+from slopewise.functions.polynomial import MAX_NATIVE_TERMS, prediction, predictions, term_values
 from slopewise.model import Model, monomials
 from slopewise.sources.model_store import model_history
 
@@ -21,19 +22,30 @@ def missing_as_null(df: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 
 def assemble_features(df: DataFrame, key: str, features: Sequence[str], target: str) -> DataFrame:
     """The complete rows as a `features` array, in the given order, and a `label`."""
-    complete = df.where(all_finite([*features, target]))
+    complete = df.where(is_finite(*features, target))
     return complete.select(key, F.array(*features).alias("features"), F.col(target).alias("label"))
 
 
 def polynomial_features(df: DataFrame, key: str, features: Sequence[str], degree: int) -> DataFrame:
     """For rows with finite features, the array `terms` of all their monomials up to `degree`."""
-    return df.where(all_finite(features)).select(key, term_values(monomials(features, degree)).alias("terms"))
+    # These rows have no nulls; saying so keeps null checks out of the long generated code.
+    rows = df.where(is_finite(*features)).fillna(0.0, list(features))
+    terms, parts = monomials(features, degree), []
+    for start in range(0, len(terms), MAX_NATIVE_TERMS):
+        parts.append(f"_terms_from_{start}")
+        rows = rows.select("*", computed_once(term_values(terms[start : start + MAX_NATIVE_TERMS]).alias(parts[-1])))
+    return rows.select(key, F.concat(*parts).alias("terms"))
+
+
+def predict(df: DataFrame, model: Model, name: str = "prediction") -> DataFrame:
+    """Add the model's prediction, neither rounded nor clamped, as a new column."""
+    return df.select("*", computed_once(prediction(model).alias(name)))
 
 
 def predict_each(df: DataFrame, models: Mapping[int, Model], label: str) -> DataFrame:
     """Each row once per model, with the model's key in `label` and its `prediction`."""
     scored = df.select("*", F.posexplode(predictions(list(models.values()))).alias(label, "prediction"))
-    return scored.withColumn(label, F.lit(list(models))[F.col(label)])
+    return scored.withColumn(label, constant_array(models)[F.col(label)])
 
 
 def predict_saved(df: DataFrame, registry: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.aggregates import sample_std
-from slopewise.functions.columns import labelled_structs, look_up
-from slopewise.functions.numeric import all_finite, bin_index, finite_or_null
+from slopewise.functions.columns import constant_array, labelled_structs, look_up, quoted
+from slopewise.functions.numeric import bin_index, finite_or_null, is_finite
 from slopewise.operators.groups import GroupFigures
-from slopewise.operators.quantiles import exact_quantiles
+from slopewise.operators.quantiles import exact_quantiles, sketched_quantiles
 from slopewise.sources.tables import local_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -22,62 +22,60 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # Fences lie this many interquartile ranges beyond the quartiles.
 FENCE_REACH = 1.5
 
-# A sketched quantile is off by at most 1 / SKETCH_ACCURACY of the ranks.
-SKETCH_ACCURACY = 4_000
-
 
 def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column, as `variable` and `value`; a missing value is null."""
-    long = df.unpivot(list(keep), list(columns), "variable", "value")
-    return long.withColumn("value", finite_or_null(F.col("value").cast("double")))
+    """One row per input row and column: the column's number as `variable`, and its `value` or null.
+
+    Grouping and joining on a number is twice as fast as on a name; `name_variables` puts the names back.
+    """
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    long = df.select(*keep, F.expr(f"posexplode(array({values})) AS (variable, value)"))
+    return long.withColumn("value", finite_or_null("value"))
 
 
-def _names(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return local_table(df.sparkSession, [(name,) for name in columns], "variable string")
+def name_variables(df: DataFrame, columns: Sequence[str], label: str = "variable") -> DataFrame:
+    """Turn the numbers in `variable` into the names of the columns, under `label`."""
+    return df.withColumn("variable", constant_array(columns)[F.col("variable")]).withColumnRenamed("variable", label)
 
 
 def table_shape(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """The numbers of rows, of rows without a missing feature or target, and of features."""
-    return df.agg(
+    return df.agg(*_shape(features, target))
+
+
+def _shape(features: Sequence[str], target: str) -> list[Column]:
+    return [
         F.count("*").alias("n_rows"),
-        F.count_if(all_finite([*features, target])).alias("n_complete_rows"),
+        F.count_if(is_finite(*features, target)).alias("n_complete_rows"),
         F.lit(len(features)).alias("n_features"),
-    )
+    ]
 
 
 def null_counts(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Each variable's missing cells by kind, beside the totals and the shape of the table."""
-    columns = [*features, target]
+    """Each variable's missing cells by kind, beside the total and the shape of the table."""
     kinds = {
         name: [
-            F.count_if(F.isnull(name)).alias("n_null"),
-            F.count_if(F.isnan(name)).alias("n_nan"),
-            F.count_if(F.abs(name) == float("inf")).alias("n_infinite"),
+            f"count_if({quoted(name)} IS NULL) AS n_null",
+            f"count_if(isnan({quoted(name)})) AS n_nan",
+            f"count_if(abs({quoted(name)}) = double('Infinity')) AS n_infinite",
         ]
-        for name in columns
+        for name in [*features, target]
     }
-    counts = df.agg(
-        labelled_structs("variable", kinds).alias("kinds"),
-        F.count("*").alias("n_rows"),
-        F.count_if(all_finite(columns)).alias("n_complete_rows"),
-    )
-    total = F.expr("aggregate(kinds, 0L, (total, cells) -> total + cells.n_null + cells.n_nan + cells.n_infinite)")
-    return counts.select("*", F.inline("kinds")).select(
+    counts = df.agg(labelled_structs("variable", kinds).alias("kinds"), F.struct(*_shape(features, target)).alias("shape"))
+    return counts.select("*", F.inline("kinds")).selectExpr(
         "variable",
         "n_null",
         "n_nan",
         "n_infinite",
-        (F.col("n_null") + F.col("n_nan") + F.col("n_infinite")).alias("n_missing"),
-        total.alias("total_missing"),
-        "n_rows",
-        "n_complete_rows",
-        F.lit(len(features)).alias("n_features"),
+        "n_null + n_nan + n_infinite AS n_missing",
+        "aggregate(kinds, 0L, (total, cells) -> total + cells.n_null + cells.n_nan + cells.n_infinite) AS total_missing",
+        "shape.*",
     )
 
 
-def basic_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation and extremes of each column, in one pass."""
-    return to_long(df, columns).groupBy("variable").agg(*_basic_aggregates())
+def basic_statistics(values: DataFrame) -> DataFrame:
+    """Count, mean, sample standard deviation and extremes of each variable of a long table, in one pass."""
+    return values.groupBy("variable").agg(*_basic_aggregates())
 
 
 def _basic_aggregates() -> list[Column]:
@@ -92,13 +90,8 @@ def _basic_aggregates() -> list[Column]:
 
 def sketched_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact count and extremes and approximate quartiles of `value` per group, in one pass."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY)
-    return values.groupBy(*by).agg(
-        F.count("value").alias("n"),
-        F.min("value").alias("min"),
-        *(sketch[index].alias(name) for index, name in enumerate(QUARTILES)),
-        F.max("value").alias("max"),
-    )
+    quartiles = (F.col("quantiles")[index].alias(name) for index, name in enumerate(QUARTILES))
+    return sketched_quantiles(values, by, "value", list(QUARTILES.values())).select(*by, "n", "min", *quartiles, "max")
 
 
 def _fences(values: DataFrame, by: Sequence[str], reach: float, exact: bool) -> GroupFigures:
@@ -120,20 +113,25 @@ def describe(
     keys = [*by, "variable"]
     values = to_long(df, columns, by)
     fences = _fences(values, keys, reach, exact)
-    cells = values.withColumn("is_cell", F.lit(True))
+    cells = values.withColumn("weight", F.lit(1))
     if not by:
         # An empty table still has its columns, so each gets a row that counts for nothing.
-        cells = cells.unionByName(_names(df, columns), allowMissingColumns=True)
+        blanks = [(number, None, 0) for number in range(len(columns))]
+        cells = cells.union(local_table(df.sparkSession, blanks, cells.schema))
     value, low, high = F.col("value"), F.col("fence_lo"), F.col("fence_hi")
-    return fences.attach(cells, "left").groupBy(*keys).agg(
-        F.count("is_cell").alias("n_rows"),
-        (F.count("is_cell") - F.count(value)).alias("n_missing"),
+    totals = fences.attach(cells, "left").groupBy(*keys).agg(
+        F.sum("weight").alias("n_rows"),
         *_basic_aggregates(),
-        *(F.first(name).alias(name) for name in [*QUARTILES, "fence_lo", "fence_hi"]),
-        F.least(F.min(F.when(value >= low, value)), F.first("q25")).alias("whisker_lo"),
-        F.greatest(F.max(F.when(value <= high, value)), F.first("q75")).alias("whisker_hi"),
+        F.min(F.when(value >= low, value)).alias("whisker_lo"),
+        F.max(F.when(value <= high, value)).alias("whisker_hi"),
         F.count_if((value < low) | (value > high)).alias("n_outliers"),
     )
+    finished = {
+        "n_missing": F.col("n_rows") - F.col("n"),
+        "whisker_lo": F.least("whisker_lo", "q25"),
+        "whisker_hi": F.greatest("whisker_hi", "q75"),
+    }
+    return name_variables(fences.attach(totals, "left").withColumns(finished), columns)
 
 
 def iqr_outliers(df: DataFrame, key: str, columns: Sequence[str], reach: float = FENCE_REACH) -> DataFrame:
@@ -142,7 +140,7 @@ def iqr_outliers(df: DataFrame, key: str, columns: Sequence[str], reach: float =
     value = F.col("value")
     side = F.when(value < F.col("fence_lo"), "low").when(value > F.col("fence_hi"), "high")
     judged = _fences(values, ["variable"], reach, exact=True).attach(values).withColumn("side", side)
-    return judged.where(F.col("side").isNotNull()).select("variable", key, "value", "side")
+    return name_variables(judged.where(F.isnotnull("side")), columns).select("variable", key, "value", "side")
 
 
 def histogram(df: DataFrame, by: str, value: str, bins: Mapping[object, int]) -> DataFrame:
@@ -151,7 +149,7 @@ def histogram(df: DataFrame, by: str, value: str, bins: Mapping[object, int]) ->
     A bin holds `lo <= value < hi`, and the last one also `hi`. A constant group spans its value ± 0.5.
     Each bin comes with its count `n`, its `density` and the `mean` of the whole group.
     """
-    values = df.select(by, finite_or_null(value).alias("value")).dropna(subset="value")
+    values = df.where(is_finite(value)).select(by, F.col(value).alias("value"))
     padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     extent = values.groupBy(by).agg(
         F.count("*").alias("n"),
@@ -164,18 +162,24 @@ def histogram(df: DataFrame, by: str, value: str, bins: Mapping[object, int]) ->
     spans = GroupFigures(extent.withColumn("width", (F.col("end") - start) / F.col("bins")), [by])
     placed = F.least(bin_index("value", "start", "width", max(bins.values())), last)
     counts = spans.attach(values).groupBy(by, placed.alias("bin")).count()
-    all_bins = spans.frame.withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
+    all_bins = spans.frame.withColumnRenamed("n", "total").withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
     return all_bins.join(counts, [by, "bin"], "left").fillna({"count": 0}).select(
         by,
         "bin",
         (start + number * width).alias("lo"),
         F.when(number == last, F.col("end")).otherwise(start + (number + 1) * width).alias("hi"),
         F.col("count").alias("n"),
-        F.try_divide(F.col("count") / all_bins["n"], width).alias("density"),
+        F.try_divide(F.col("count") / F.col("total"), width).alias("density"),
         "mean",
     )
 
 
+def column_histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
+    """A `histogram` of each column that `bins` names, under `variable`."""
+    counted = histogram(to_long(df, list(bins)), "variable", "value", dict(enumerate(bins.values())))
+    return name_variables(counted, list(bins))
+
+
 def annotate_columns(profile: DataFrame, notes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the data dictionary's entry to each `variable`. Its names are unique, so `columns` bounds it."""
+    """Add the data dictionary's entry to each `variable`. Its names are unique, so `columns` bounds the broadcast."""
     return profile.join(F.broadcast(notes.where(F.col("variable").isin(*columns))), "variable", "left")

@@ -1,4 +1,4 @@
-"""Exact quantiles of groups of any size, without sorting the values or holding them in one place.
+"""Quantiles of groups of any size, without sorting the values or holding them in one place.
 
 Spark's `percentile` keeps every distinct value of a group in one task's memory. Here a pass only
 counts values into a bounded number of cells, and the next pass looks inside the one cell that
@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slopewise.functions.columns import constant_array
 from slopewise.functions.numeric import is_finite
 from slopewise.operators.groups import GroupFigures
 
@@ -25,6 +26,12 @@ CELLS_PER_BRACKET = 16_384
 # ...or into one cell per distinct value, once it holds no more than this many values.
 SMALL_BRACKET = 500_000
 
+# A KLL sketch of this size takes 200 KB and misses a rank by about 0.015% of the values, rarely by 0.04%.
+SKETCH_SIZE = 8_000
+
+# The sketches of this many tasks are merged first, so that no task has to take in all of a group's.
+TASKS_PER_SKETCH = 1_000
+
 
 def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
     return values.groupBy(*keys, cell.alias("cell")).agg(
@@ -61,9 +68,9 @@ def _brackets(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 def _first_pass(values: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     # Binary exponents start at -1074; the shift keeps the cells of both signs apart.
     magnitude = F.floor((F.log2(F.abs("value")) + 1100) * CELLS_PER_DOUBLING)
-    cells = _count_cells(values, by, F.signum("value") * magnitude)
+    cells = _count_cells(values, by, F.signum("value").cast("long") * magnitude)
     cells = cells.withColumns({"n": F.sum("size").over(Window.partitionBy(*by)), "below": _values_before(by)})
-    return _brackets(cells.withColumn("p", F.explode(F.lit(list(probabilities)))), by)
+    return _brackets(cells.withColumn("p", F.explode(constant_array(probabilities))), by)
 
 
 def _next_pass(values: DataFrame, by: Sequence[str], brackets: GroupFigures) -> DataFrame:
@@ -94,3 +101,23 @@ def exact_quantiles(
     return brackets.frame.groupBy(*by, "n").agg(
         *(F.max(F.when(F.col("p") == p, quantile)).alias(name) for name, p in quantiles.items())
     )
+
+
+def sketched_quantiles(df: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[float]) -> DataFrame:
+    """In one pass, each group's exact `n`, `min` and `max` of the finite values and approximate `quantiles`.
+
+    The sketch is randomised, so on large groups two runs may differ within its error.
+    """
+    partial = df.where(is_finite(value)).groupBy(*by, F.floor(F.spark_partition_id() / TASKS_PER_SKETCH)).agg(
+        F.count("*").alias("n"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch"),
+    )
+    sketch = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    return partial.groupBy(*by).agg(
+        F.sum("n").alias("n"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.kll_sketch_get_quantile_double(sketch, constant_array(probabilities)).alias("quantiles"),
+    )

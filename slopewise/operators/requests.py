@@ -8,14 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import all_of, computed_once, failing_names, holds, labelled_structs, quoted
+from slopewise.functions.columns import all_of, computed_once, failing_names, holds, labelled_structs, literal, quoted
+from slopewise.functions.numeric import in_range
 
-_DAMAGE = "_damage"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_damage",
+}
 
-# Spark's own cast would also take 'NaN', 'inf', '1d' and hexadecimal numbers. A JSON number beyond
-# the range of a double reaches this test as the word Infinity in quotes.
-_NUMBER = r'\A(?: *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *|"-?Infinity")\z'
+# `from_json` ignores whatever follows the first value. A body is one value if it counts as one
+# element of an array and does not close that array itself.
+_IS_ONE_VALUE = "json_array_length('[' || body || ']') = 1 AND json_array_length('[' || body || ',0]') = 2"
+
+# Spark's own cast would also take 'NaN', 'inf', '1d' and hexadecimal numbers.
+_DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
 @dataclass(frozen=True)
@@ -26,35 +33,36 @@ class RequestRules:
     low: float
     high: float
 
-    @property
-    def checks(self) -> dict[str, Column]:
-        return {name: F.col(name).between(self.low, self.high) for name in self.features}
-
     @property
     def accepts(self) -> Column:
-        return all_of(self.checks.values())
+        return all_of(self._conditions.values())
 
+    @property
+    def errors(self) -> Column:
+        return failing_names(self._conditions)
 
-def _read_object(body: Column, features: Sequence[str], field_type: str) -> Column:
-    fields = ", ".join(f"{quoted(name)} {field_type}" for name in features)
-    return F.from_json(body, f"{fields}, {_DAMAGE} string", _STANDARD_JSON)
-
+    @property
+    def _conditions(self) -> dict[str, str]:
+        return {name: in_range(name, self.low, self.high) for name in self.features}
 
-def _is_intact(parsed: str) -> Column:
-    return F.isnotnull(parsed) & F.col(parsed)[_DAMAGE].isNull()
 
+def _read_object(features: Sequence[str], field_type: str) -> Column:
+    fields = ", ".join(f"{quoted(name)} {field_type}" for name in features)
+    return F.from_json("body", f"{fields}, _damage string", _STANDARD_JSON)
 
-def _is_one_value(body: Column) -> Column:
-    """Whether nothing follows the first JSON value, which `from_json` does not check.
 
-    The body must count as one element of an array, and must not close that array itself.
-    """
-    alone, followed = (F.json_array_length(F.concat(F.lit("["), body, F.lit(end))) for end in ("]", ",0]"))
-    return (alone == 1) & (followed == 2)
+def _is_intact(parsed: str) -> str:
+    return f"({parsed} IS NOT NULL AND {parsed}._damage IS NULL)"
 
 
-def _as_number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), F.btrim(text, F.lit('"')).cast("double")).when(text.isNotNull(), float("nan"))
+def _value_of(feature: str) -> Column:
+    """A JSON number beyond the range of a double reads as the text "Infinity", so it is taken from the first reading."""
+    number, text = f"_numbers.{quoted(feature)}", f"_texts.{quoted(feature)}"
+    return F.expr(f"""
+        CASE WHEN _is_plain THEN {number}
+             WHEN NOT {_is_intact("_texts")} OR {text} IS NULL THEN NULL
+             WHEN {text} RLIKE {literal(_DECIMAL)} THEN double({text})
+             ELSE coalesce(if(endswith({text}, 'Infinity"'), {number}, NULL), double('NaN')) END""")
 
 
 def _decode(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -63,16 +71,15 @@ def _decode(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     Most bodies hold plain numbers and end at their only closing brace. Those are read straight into
     doubles, which is twice as fast. Only the others are read as text and examined field by field.
     """
-    body = F.col("body")
-    plain = F.when(F.instr(body, "}") == F.length(body), _read_object(body, features, "double"))
-    texts = F.when(~_is_intact("_plain") & _is_one_value(body), _read_object(body, features, "string"))
-    is_plain, is_readable = _is_intact("_plain"), _is_intact("_texts")
-    values = (
-        F.when(is_plain, F.col("_plain")[name]).when(is_readable, _as_number(F.col("_texts")[name])).alias(name)
-        for name in features
+    is_plain = F.expr(_is_intact("_numbers") + " AND instr(body, '}') = length(body)")
+    parse_error = F.expr("NOT _is_plain AND NOT " + _is_intact("_texts"))
+    return (
+        requests.withColumn("_numbers", _read_object(features, "double"))
+        .withColumn("_is_plain", is_plain)
+        .withColumn("_texts", F.when(F.expr(f"NOT _is_plain AND {_IS_ONE_VALUE}"), _read_object(features, "string")))
+        .withColumns({"parse_error": parse_error} | {name: _value_of(name) for name in features})
+        .select(*requests.columns, computed_once("parse_error", *features))
     )
-    read = requests.withColumn("_plain", plain).withColumn("_texts", texts)
-    return read.select(*requests.columns, computed_once((~is_plain & ~is_readable).alias("parse_error"), *values))
 
 
 def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -88,9 +95,9 @@ def validate_requests(requests: DataFrame, rules: RequestRules) -> DataFrame:
 
     Only refused requests keep their `body`, as evidence; the others are fully stated by their features.
     """
-    errors = F.when(F.col("parse_error"), "body").otherwise(failing_names(rules.checks))
+    errors = F.when(F.col("parse_error"), "body").otherwise(rules.errors)
     judged = _decode(requests, rules.features).withColumns({"is_valid": holds(rules.accepts), "errors": errors})
-    return judged.withColumn("body", F.when(~F.col("is_valid"), F.col("body")))
+    return judged.withColumn("body", F.expr("if(is_valid, NULL, body)"))
 
 
 def valid_requests(requests: DataFrame, rules: RequestRules) -> DataFrame:
@@ -100,9 +107,7 @@ def valid_requests(requests: DataFrame, rules: RequestRules) -> DataFrame:
 
 def field_errors(validated: DataFrame, rules: RequestRules) -> DataFrame:
     """One row per distinct request and failing `field`, with the `reason` and any offending `value`."""
-    rejected = validated.where("NOT is_valid").dropDuplicates(["request_id"])
-    fields = {"body": F.lit(None).cast("double")} | {name: F.col(name) for name in rules.features}
-    by_field = labelled_structs("field", {name: [value.alias("value")] for name, value in fields.items()})
+    fields = {"body": ["double(NULL) AS value"]} | {name: [f"{quoted(name)} AS value"] for name in rules.features}
     value, is_body = F.col("value"), F.col("field") == "body"
     reason = (
         F.when(is_body, "malformed")
@@ -112,7 +117,9 @@ def field_errors(validated: DataFrame, rules: RequestRules) -> DataFrame:
         .when(value > rules.high, "too_high")
     )
     return (
-        rejected.select("request_id", "parse_error", F.inline(by_field))
+        validated.where("NOT is_valid")
+        .dropDuplicates(["request_id"])
+        .select("request_id", "parse_error", F.inline(labelled_structs("field", fields)))
         .where((is_body == F.col("parse_error")) & reason.isNotNull())
         .select("request_id", "field", reason.alias("reason"), F.when(~F.isnan(value), value).alias("value"))
     )

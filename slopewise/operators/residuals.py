@@ -16,7 +16,7 @@ from slopewise.functions.normal import normal_pdf, with_normal_quantile
 from slopewise.functions.shapiro import CALIBRATED_SIZES, shapiro_wilk_from_sums
 from slopewise.operators.groups import GroupFigures
 from slopewise.operators.predict import predict_each
-from slopewise.operators.profile import SKETCH_ACCURACY
+from slopewise.operators.quantiles import sketched_quantiles
 from slopewise.operators.ranking import with_rank
 from slopewise.operators.study import Study
 from slopewise.sources.workspace import materialize
@@ -130,9 +130,8 @@ def shapiro_wilk(ranked: DataFrame, by: str, alpha: float = NORMALITY_ALPHA) ->
 
 def sketched_qq_points(residuals: DataFrame, by: str) -> DataFrame:
     """The approximate 1st to 99th percentiles of each model's residuals against the normal ones, in one pass."""
-    sketch = F.percentile_approx("residual", [pct / 100 for pct in range(1, 100)], SKETCH_ACCURACY)
-    sketches = residuals.groupBy(by).agg(F.count("*").alias("n"), sketch.alias("percentiles"))
-    points = sketches.select(by, "n", F.posexplode("percentiles").alias("index", "observed"))
+    sketches = sketched_quantiles(residuals, [by], "residual", [pct / 100 for pct in range(1, 100)])
+    points = sketches.select(by, "n", F.posexplode("quantiles").alias("index", "observed"))
     pct = F.col("index") + 1
     points = with_normal_quantile(points, "theoretical", F.least(pct, 100 - pct) / 100, pct - 50)
     return points.select(by, pct.alias("pct"), "n", "theoretical", "observed")

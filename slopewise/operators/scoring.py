@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from slopewise.functions.bands import Bands
-from slopewise.functions.columns import computed_once, failing_names, look_up
+from slopewise.functions.columns import computed_once, constant_array, look_up
 from slopewise.functions.numeric import clamp
-from slopewise.functions.polynomial import prediction, predictions
+from slopewise.functions.polynomial import predictions
 from slopewise.model import Model
-from slopewise.operators.forms import Form, normalize, validate_forms
+from slopewise.operators.forms import Form, distinct_forms, normalize, validate_forms
+from slopewise.operators.predict import predict
 from slopewise.operators.requests import RequestRules, validate_requests
 from slopewise.sources.model_store import SavedModel
 
@@ -35,10 +36,10 @@ class ScoringRules:
     service_places: int
     local_range: tuple[float, float]
 
-    def service_score(self, predicted: Column | str) -> Column:
+    def service_score(self, predicted: str) -> Column:
         return F.round(predicted, self.service_places)
 
-    def local_score(self, predicted: Column | str) -> Column:
+    def local_score(self, predicted: str) -> Column:
         return clamp(predicted, *self.local_range)
 
     def with_level(self, scored: DataFrame) -> DataFrame:
@@ -70,8 +71,8 @@ class Advice:
 
 def score_requests(validated: DataFrame, model: Model, rules: ScoringRules) -> DataFrame:
     """Add the service's `prediccion` and `nivel`, both null where `is_valid` is false."""
-    score = F.when(F.col("is_valid"), rules.service_score(prediction(model)))
-    return rules.with_level(validated.withColumn("prediccion", score))
+    score = F.when(F.col("is_valid"), rules.service_score("prediccion"))
+    return rules.with_level(predict(validated, model, "prediccion").withColumn("prediccion", score))
 
 
 def answer_requests(requests: DataFrame, model: Model, rules: ScoringRules, advice: Advice) -> DataFrame:
@@ -82,10 +83,10 @@ def answer_requests(requests: DataFrame, model: Model, rules: ScoringRules, advi
 
 def score_requests_as_of(valid: DataFrame, history: Sequence[SavedModel], rules: ScoringRules) -> DataFrame:
     """Score valid requests with the model in effect at their `received_at`; null before the first model."""
-    received = F.unix_micros("received_at")
-    in_effect = F.size(F.filter(F.lit([entry.saved_at for entry in history]), lambda saved: saved <= received)) - 1
+    saved_at = constant_array(entry.saved_at for entry in history)
+    in_effect = F.size(F.filter(saved_at, lambda saved: saved <= F.unix_micros("received_at"))) - 1
     scores = {
-        "model_id": F.get(F.lit([entry.model_id for entry in history]), "_index").cast("long"),
+        "model_id": F.get(constant_array(entry.model_id for entry in history), "_index").cast("long"),
         "prediccion": rules.service_score(F.get(predictions([entry.model for entry in history]), "_index")),
     }
     return rules.with_level(valid.withColumn("_index", in_effect).withColumns(scores).drop("_index"))
@@ -105,8 +106,8 @@ def score_forms_locally(forms: DataFrame, model: Model, rules: ScoringRules) ->
 
     The fields hold the normalised values afterwards, and the struct `entered` the original ones.
     """
-    predicted = _prepare(forms, rules.form).withColumn("prediccion", F.when(F.col("is_valid"), prediction(model)))
-    return rules.with_level(predicted.withColumn("prediccion", rules.local_score("prediccion")))
+    score = F.when(F.col("is_valid"), rules.local_score("prediccion"))
+    return rules.with_level(predict(_prepare(forms, rules.form), model, "prediccion").withColumn("prediccion", score))
 
 
 def score_valid_forms(forms: DataFrame, model: Model, rules: ScoringRules) -> DataFrame:
@@ -120,14 +121,14 @@ def answer_forms_by_service(forms: DataFrame, model: Model, rules: ScoringRules,
     `status` is 'invalid' if the form's rules fail, 'rejected' if the service's do, and else 'scored'.
     `errors` names the fields that fail the rules in question.
     """
-    form_is_valid = F.col("is_valid")
-    judged = _prepare(forms, rules.form).withColumns(
-        {
-            "status": F.when(~form_is_valid, "invalid").when(rules.request.accepts, "scored").otherwise("rejected"),
-            "errors": F.when(form_is_valid, failing_names(rules.request.checks)).otherwise(F.col("errors")),
-        }
-    )
-    scored = score_requests(judged.withColumn("is_valid", F.col("status") == "scored"), model, rules)
+    passes_form, passes_service = F.col("is_valid"), F.col("service_errors") == ""
+    verdicts = {
+        "status": F.when(~passes_form, "invalid").when(passes_service, "scored").otherwise("rejected"),
+        "errors": F.when(passes_form, F.col("service_errors")).otherwise(F.col("errors")),
+        "is_valid": passes_form & passes_service,
+    }
+    checked = _prepare(forms, rules.form).select("*", computed_once(rules.request.errors.alias("service_errors")))
+    scored = score_requests(checked.withColumns(verdicts).drop("service_errors"), model, rules)
     worded = advice.attach(scored, "api", UNKNOWN_LEVEL_EMOJI).drop("color")
     return worded.withColumn("emoji", F.when(F.col("is_valid"), F.col("emoji")))
 
@@ -135,22 +136,20 @@ def answer_forms_by_service(forms: DataFrame, model: Model, rules: ScoringRules,
 def path_disagreements(forms: DataFrame, model: Model, rules: ScoringRules) -> DataFrame:
     """The distinct valid forms on which the two modes differ by more than rounding, with the first `reason`."""
     valid = normalize(forms.where(rules.form.accepts), rules.form)
-    predicted = valid.select(
-        "form_id", computed_once(prediction(model).alias("predicted"), rules.request.accepts.alias("is_accepted"))
-    )
+    predicted = predict(valid.withColumn("is_accepted", rules.request.accepts), model, "predicted")
     local, service = rules.local_score("predicted"), F.when(F.col("is_accepted"), rules.service_score("predicted"))
-    local_level, service_level = rules.levels.label(local), rules.levels.label("api_prediccion")
+    scored = predicted.select("form_id", "predicted", computed_once(local.alias("local"), service.alias("service")))
+    local_level, service_level = rules.levels.label("local"), rules.levels.label("service")
     reason = (
-        F.when(~F.col("is_accepted"), "rejected")
+        F.when(F.isnull("service"), "rejected")
         .when(local_level != service_level, "level")
-        .when(local != F.col("predicted"), "clamped")
+        .when(F.col("local") != F.col("predicted"), "clamped")
     )
-    differing = predicted.select("*", computed_once(service.alias("api_prediccion"))).where(reason.isNotNull())
-    return differing.dropDuplicates(["form_id"]).select(
+    return distinct_forms(scored.where(reason.isNotNull())).select(
         "form_id",
         reason.alias("reason"),
-        local.alias("local_prediccion"),
+        F.col("local").alias("local_prediccion"),
         local_level.alias("local_nivel"),
-        "api_prediccion",
+        F.col("service").alias("api_prediccion"),
         service_level.alias("api_nivel"),
     )

@@ -112,8 +112,8 @@ class Holdout:
         starts = rows.sparkSession.createDataFrame(starts, "_bucket string, _start bigint")
         place = F.row_number().over(Window.partitionBy("_bucket").orderBy(HASH, self.key))
         placed = rows.withColumn("_bucket", _prefix(self._digits)).withColumn(name, place)
-        shifted = placed.join(F.broadcast(starts), "_bucket").withColumn(name, F.col("_start") + F.col(name) - 1)
-        return shifted.drop("_bucket", "_start")
+        started = placed.join(F.broadcast(starts), "_bucket", "left")
+        return started.withColumn(name, F.col("_start") + F.col(name) - 1).drop("_bucket", "_start")
 
     def _hashes(self, positions: Sequence[int]) -> list[str]:
         unknown = sorted(set(positions) - set(self._hash_at))
@@ -124,17 +124,19 @@ class Holdout:
     def _look_up(self, positions: np.ndarray) -> list[str]:
         """Keep only the buckets that hold the positions, until few enough hashes are left to fetch."""
         candidates, digits, prefixes, counts = self.rows.select(HASH), self._digits, self._prefixes, self._counts
-        while True:
+        while digits < _HASH_DIGITS:
             bucket = np.searchsorted(np.cumsum(counts), positions, side="right")
             kept = np.isin(np.arange(len(counts)), bucket)
             positions = positions - np.cumsum(np.where(kept, 0, counts))[bucket]
             candidates = candidates.where(_prefix(digits).isin(prefixes[kept].tolist()))
             if counts[kept].sum() <= max(MAX_FETCHED_HASHES, len(positions)):
-                return np.sort(candidates.toArrow()[HASH].to_numpy())[positions].tolist()
-            if digits >= _HASH_DIGITS:
-                raise ValueError(f"The key {self.key} is not unique.")
+                hashes = np.unique(candidates.toArrow()[HASH].to_numpy())
+                if len(hashes) != counts[kept].sum():
+                    break
+                return hashes[positions].tolist()
             candidates, digits = materialize(candidates), digits + 3
             prefixes, counts = _count_by_prefix(candidates, digits)
+        raise ValueError(f"The key {self.key} is not unique, or the table changed while it was being split.")
 
 
 def train_test_split(holdout: Holdout) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from slopewise.functions.numeric import all_finite
+from slopewise.functions.numeric import is_finite
 from slopewise.model import Model, monomials
 from slopewise.operators.least_squares import Design, Factor
 from slopewise.operators.split import SEED, TEST_SHARE, Holdout
@@ -55,7 +55,7 @@ class Study:
         self.spark = df.sparkSession
         self.design = design
         self._unit_free = unit_free
-        self.holdout = holdout = Holdout(df.where(all_finite(design.columns)), key, test_share, seed)
+        self.holdout = holdout = Holdout(df.where(is_finite(*design.columns)), key, test_share, seed)
         logger.info("Split into %d training and %d test rows", holdout.n_train, holdout.n_test)
 
         fold_edges = holdout.fold_edges(folds)

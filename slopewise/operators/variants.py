@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import computed_once, quoted
-from slopewise.functions.numeric import all_finite
-from slopewise.functions.polynomial import prediction
+from slopewise.functions.numeric import is_finite
+from slopewise.functions.polynomial import prediction, predictions
 from slopewise.model import INTERCEPT, Model, monomials
 from slopewise.operators.evaluation import mean_and_std
 from slopewise.operators.least_squares import Design
@@ -73,7 +73,7 @@ def forward_selection(study: Study) -> DataFrame:
 
 def variance_inflation(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """How far the other features explain each one, over the rows where all are finite."""
-    factor = Design(tuple(features[:-1]), features[-1]).summarizer.total(df.where(all_finite(features)))
+    factor = Design(tuple(features[:-1]), features[-1]).summarizer.total(df.where(is_finite(*features)))
     rows = []
     for name in features:
         r2 = None
@@ -108,7 +108,7 @@ def fit_by_group(df: DataFrame, group: str, design: Design, min_rows: int) -> Da
             rows = [row for summary in batch.to_pylist() for row in coefficient_rows(**summary)]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
 
-    usable = df.where(F.col(group).isNotNull() & all_finite(design.columns))
+    usable = df.where(F.col(group).isNotNull() & is_finite(*design.columns))
     columns = f"{quoted(group)} bigint, term string, coefficient double, n bigint, r2 double"
     return summarizer.by_key(usable, F.col(group)).mapInArrow(solve, columns)
 
@@ -123,12 +123,11 @@ def influential_rows(study: Study) -> DataFrame:
     model = study.models[design.degree]
     parameters = len(design.terms) + 1
     variance = train.score(model).sse / (train.n - parameters) if train.n > parameters else 0.0
-    coordinates = [prediction(_as_model(design, weights)) for weights in train.orthonormal_basis().T]
-    measures = computed_once(
-        (F.col(design.target) - prediction(model)).alias("residual"),
-        sum(F.pow(coordinate, 2) for coordinate in coordinates).alias("leverage"),
+    axes = [_as_model(design, weights) for weights in train.orthonormal_basis().T]
+    length = " + ".join(f"fitted[{axis}] * fitted[{axis}]" for axis in range(1, len(axes) + 1))
+    rows = study.holdout.train.select("*", computed_once(predictions([model, *axes]).alias("fitted"))).select(
+        study.holdout.key, (F.col(design.target) - F.col("fitted")[0]).alias("residual"), F.expr(length).alias("leverage")
     )
-    rows = study.holdout.train.select(study.holdout.key, measures)
     residual, leverage = F.col("residual"), F.col("leverage")
     distance = F.try_divide(residual * residual * leverage, parameters * variance * (1 - leverage) * (1 - leverage))
     return rows.withColumn("cooks_distance", distance).where(

@@ -17,18 +17,19 @@ from slopewise.clinical import (
     SAVED_MODELS,
     VARIABLES,
 )
-from slopewise.functions.numeric import all_finite
+from slopewise.functions.numeric import is_finite
 from slopewise.model import Model
 from slopewise.operators.least_squares import Design
 from slopewise.operators.requests import valid_requests
 from slopewise.operators.scoring import Advice, score_valid_forms
 from slopewise.operators.study import Study
 from slopewise.sources.model_store import served_model
+from slopewise.sources.tables import spread
 
 
 def complete_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows whose features and target are all finite."""
-    return COHORT.read(spark, data_dir).where(all_finite(VARIABLES))
+    return COHORT.read(spark, data_dir).where(is_finite(*VARIABLES))
 
 
 def cohort_study(spark: SparkSession, data_dir: str, design: Design = CUBIC, **cuts: int) -> Study:
@@ -49,9 +50,14 @@ def current_advice(spark: SparkSession, data_dir: str) -> Advice:
     return Advice.load(RISK_LEVELS.read(spark, data_dir), RISK_BANDS)
 
 
+def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged requests, laid out for parsing, which takes ten times as long as reading them."""
+    return spread(API_REQUESTS.read(spark, data_dir))
+
+
 def logged_valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of the request log with their features, copies included."""
-    return valid_requests(API_REQUESTS.read(spark, data_dir), REQUEST)
+    return valid_requests(request_log(spark, data_dir), REQUEST)
 
 
 def scored_valid_forms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slopewise.clinical import FEATURES, INTAKE_FORM, INTAKE_FORMS, REQUEST, RULES, VARIABLE_NOTES
 from slopewise.operators import forms, scoring
 from slopewise.operators.forms import distinct_forms
-from slopewise.operators.incremental import LatestRisk, calendar_batches
+from slopewise.operators.incremental import LatestRisk, calendar_periods
 from slopewise.operators.monitoring import patients_per_level
 from slopewise.operators.profile import annotate_columns
 from slopewise.plans.inputs import current_advice, current_model, fallback_model, scored_valid_forms
@@ -116,7 +116,8 @@ def upsert_patient_risk(spark: SparkSession, data_dir: str, output_dir: str | No
     A rerun skips the quarters that are already in the table, unless they have gained rows since.
     """
     table = LatestRisk(spark, f"{output_folder(spark, output_dir, 'risk')}/patient_risk")
-    model = current_model(spark, data_dir)
-    for batch in calendar_batches(INTAKE_FORMS.read(spark, data_dir), "received_at", "quarter"):
-        table.merge(f"{batch.name}/{batch.n_rows}", scoring.score_valid_forms(batch.rows, model, RULES))
+    arrived = INTAKE_FORMS.read(spark, data_dir)
+    scored = scoring.score_valid_forms(arrived, current_model(spark, data_dir), RULES)
+    for quarter in calendar_periods(arrived, "received_at", "quarter"):
+        table.merge(f"{quarter.name}/{quarter.n_rows}", scored.where(quarter.holds_row))
     return table.read().drop("submitted_at")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slopewise.clinical import COHORT, FEATURES, TARGET, VARIABLE_NOTES, VARIABLES
 from slopewise.operators import correlation, profile, variants
 from slopewise.operators.correlation import Correlations
-from slopewise.operators.incremental import RunningMoments, calendar_batches
+from slopewise.operators.incremental import RunningMoments, calendar_periods
 from slopewise.operators.predict import missing_as_null
 from slopewise.operators.split import uniform_sample
 from slopewise.plans.inputs import complete_cohort
@@ -94,8 +94,7 @@ def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms: 30 bins for the target and 25 for each feature."""
-    values = profile.to_long(COHORT.read(spark, data_dir), VARIABLES)
-    return profile.histogram(values, "variable", "value", HISTOGRAM_BINS).drop("density")
+    return profile.column_histograms(COHORT.read(spark, data_dir), HISTOGRAM_BINS).drop("density")
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +161,7 @@ def incremental_profile_merge(spark: SparkSession, data_dir: str, output_dir: st
     A year that is in the stored table `moments` counts as closed, and its values are not read again.
     """
     moments = RunningMoments(spark, f"{output_folder(spark, output_dir, 'profile')}/moments", VARIABLES)
-    for batch in calendar_batches(COHORT.read(spark, data_dir), "enrolled_at", "year"):
-        moments.merge(batch.name, batch.rows)
+    cohort = COHORT.read(spark, data_dir)
+    for year in calendar_periods(cohort, "enrolled_at", "year"):
+        moments.merge(year.name, cohort.where(year.holds_row))
     return moments.read()

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.clinical import API_REQUESTS, CLINICS, COHORT, FEATURES, REQUEST, RULES, SAVED_MODELS, TARGET
-from slopewise.functions.numeric import all_finite
+from slopewise.clinical import CLINICS, COHORT, FEATURES, REQUEST, RULES, SAVED_MODELS, TARGET
+from slopewise.functions.numeric import is_finite
 from slopewise.model import Model
 from slopewise.operators import monitoring, requests
 from slopewise.operators.predict import predict_saved
@@ -20,6 +20,7 @@ from slopewise.plans.inputs import (
     current_model,
     fallback_model,
     logged_valid_requests,
+    request_log,
 )
 from slopewise.sources.files import RemotePath
 from slopewise.sources.model_store import ModelStore, describe_models, model_history, newest_models
@@ -34,7 +35,7 @@ def _write_responses(folder: str, answers: DataFrame) -> None:
 
 
 def _serve(spark: SparkSession, data_dir: str, folder: str, model: Model, advice: Advice) -> DataFrame:
-    answers = deliver(folder, "answers", answer_requests(API_REQUESTS.read(spark, data_dir), model, RULES, advice))
+    answers = deliver(folder, "answers", answer_requests(request_log(spark, data_dir), model, RULES, advice))
     _write_responses(folder, on_route(answers, ACCEPTED))
     return answers
 
@@ -86,7 +87,7 @@ def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's raw prediction for every labelled row; null if a feature is missing."""
-    cohort = COHORT.read(spark, data_dir).withColumn("is_complete", all_finite(FEATURES))
+    cohort = COHORT.read(spark, data_dir).withColumn("is_complete", is_finite(*FEATURES))
     predicted = predict_saved(cohort, SAVED_MODELS.read(spark, data_dir))
     return predicted.select("model_id", "row_id", F.when(F.col("is_complete"), F.col("prediction")).alias("prediction"))
 
@@ -99,13 +100,13 @@ def example_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten numbers of each logged body, with the bodies that are no JSON object flagged."""
-    parsed = requests.parse_requests(API_REQUESTS.read(spark, data_dir), FEATURES)
+    parsed = requests.parse_requests(request_log(spark, data_dir), FEATURES)
     return parsed.select("request_id", "parse_error", *FEATURES)
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort the log into accepted and quarantined `requests`, and return every failing field with its reason."""
-    validated = requests.validate_requests(API_REQUESTS.read(spark, data_dir), REQUEST)
+    validated = requests.validate_requests(request_log(spark, data_dir), REQUEST)
     delivered = deliver(output_folder(spark, output_dir, "validation"), "requests", validated)
     return requests.field_errors(on_route(delivered, QUARANTINE), REQUEST)
 
@@ -143,7 +144,7 @@ def risk_mix_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clinic and month, how many requests the service refuses and which field fails most."""
-    validated = requests.validate_requests(API_REQUESTS.read(spark, data_dir), REQUEST)
+    validated = requests.validate_requests(request_log(spark, data_dir), REQUEST)
     return monitoring.rejection_report(validated, FEATURES)
 
 
@@ -154,5 +155,4 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_request_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each incoming feature per month, in one pass over the log."""
-    quartiles = monitoring.monthly_quartiles(logged_valid_requests(spark, data_dir), FEATURES)
-    return quartiles.withColumnRenamed("variable", "feature")
+    return monitoring.monthly_quartiles(logged_valid_requests(spark, data_dir), FEATURES)

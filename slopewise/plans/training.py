@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slopewise.clinical import COHORT, CUBIC, FEATURES, LINEAR, MODEL_NAMES, TARGET
 from slopewise.functions.columns import look_up
-from slopewise.functions.numeric import all_finite
+from slopewise.functions.numeric import is_finite
 from slopewise.operators import evaluation, predict, profile, split, variants
 from slopewise.operators.least_squares import Design
 from slopewise.operators.residuals import actual_vs_predicted
@@ -155,7 +155,7 @@ def fit_per_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-model comparison on other data in raw units: an order's revenue, in thousands, from its lines."""
     lines = ORDER_LINES.read(spark, data_dir)
-    orders = lines.where(all_finite(["l_quantity", "l_extendedprice", "l_discount", "l_tax"])).groupBy("l_orderkey").agg(
+    orders = lines.where(is_finite("l_quantity", "l_extendedprice", "l_discount", "l_tax")).groupBy("l_orderkey").agg(
         F.count("*").cast("double").alias("n_lines"),
         F.sum("l_quantity").alias("quantity"),
         F.avg("l_discount").alias("discount"),

@@ -9,7 +9,7 @@ class RemotePath:
     """A path on a local disk, HDFS or an object store, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def is_file(self) -> bool:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slopewise.functions.columns import constant_array
 from slopewise.model import Model
 from slopewise.sources.files import RemotePath
 from slopewise.sources.reports import write_table
@@ -66,7 +67,7 @@ def describe_models(registry: DataFrame, features: Sequence[str], target: str) -
     """Kind, degree, inputs and size of each model, and whether it is the one served."""
     factors = F.col("terms.factors")
     degree = F.array_max(F.transform(factors, lambda names: F.size(names)))
-    inputs = F.filter(F.lit(list(features)), lambda name: F.array_contains(F.flatten(factors), name))
+    inputs = F.filter(constant_array(features), lambda name: F.array_contains(F.flatten(factors), name))
     return registry.select(
         "model_id",
         F.when(degree == 1, "linear").otherwise("polynomial").alias("kind"),

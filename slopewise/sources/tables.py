@@ -73,6 +73,12 @@ class Table:
         return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave most cores idle, ahead of costly work per row. Larger ones stay as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() < cores else df
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
     """A frame of a few computed rows. Built from Arrow, it needs no Python worker to be read."""
     if isinstance(schema, str):

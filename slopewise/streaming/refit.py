@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from slopewise.functions.numeric import all_finite
+from slopewise.functions.numeric import is_finite
 from slopewise.operators.least_squares import Design, Factor
 from slopewise.sources.model_store import ModelStore
 from slopewise.sources.snapshots import SnapshotTable
@@ -28,7 +28,7 @@ class RunningFit:
         """Add a batch's complete rows, unless this batch was the last one added, and store the new model."""
 
         def extended(state: DataFrame) -> DataFrame:
-            fresh = self.design.summarizer.total(rows.where(all_finite(self.design.columns)))
+            fresh = self.design.summarizer.total(rows.where(is_finite(*self.design.columns)))
             factor = Factor.merge([self._factor_in(state), fresh])
             return local_table(self.spark, [(factor.n, factor.r.tolist(), factor.ranges)], _STATE_COLUMNS)
 

@@ -19,6 +19,7 @@ from slopewise.functions.dates import utc_date, within_days_after
 from slopewise.functions.numeric import is_finite
 from slopewise.operators.groups import GroupFigures
 from slopewise.operators.monitoring import shift_from_baseline
+from slopewise.operators.profile import name_variables, to_long
 
 # A window has drifted when its mean lies this many baseline standard deviations from the baseline's.
 DRIFT_LIMIT = 0.25
@@ -26,8 +27,11 @@ DRIFT_LIMIT = 0.25
 # A follow-up belongs to its form if it is recorded within this many days of the submission.
 FOLLOW_UP_DAYS = 450
 
+# The follow-ups of one form are spread over up to this many keys. A checkpoint depends on the number.
+FOLLOW_UP_SALTS = 1_024
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     """Each row the first time its key arrives, for rows that are equal whenever their keys are.
 
     Streaming de-duplication has no combine step before its shuffle, so each task first thins its own
@@ -36,9 +40,11 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+            keys = pa.table({**{name: batch[name] for name in key}, "_row": np.arange(batch.num_rows)})
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
 
 
 def daily_level_counts(scored_requests: DataFrame) -> DataFrame:
@@ -61,31 +67,31 @@ def sliding_drift(
     Windows are counted from the epoch, so weekly ones start on Thursdays at 00:00 UTC.
     """
     windows = valid.groupBy(F.window("sent_at", length, slide)).agg(
-        F.count("*").alias("n_rows"), *(F.avg(name).alias(name) for name in features)
+        F.count("*").alias("n"), *(F.avg(name).alias(name) for name in features)
     )
-    means = windows.unpivot(["window", "n_rows"], list(features), "variable", "mean")
+    means = to_long(windows, features, ["window", "n"]).withColumnRenamed("value", "mean")
     shift = shift_from_baseline(F.col("mean"))
-    return baseline.attach(means, "left").select(
+    return name_variables(baseline.attach(means, "left"), features, "feature").select(
         utc_date("window.start").alias("window_start"),
-        F.col("variable").alias("feature"),
-        F.col("n_rows").alias("n"),
+        "feature",
+        "n",
         "mean",
         shift.alias("shift"),
         holds(F.abs(shift) > DRIFT_LIMIT).alias("drifted"),
     )
 
 
-def outcome_errors(scored_forms: DataFrame, follow_ups: DataFrame, days: int = FOLLOW_UP_DAYS, salts: int = 4) -> DataFrame:
+def outcome_errors(scored_forms: DataFrame, follow_ups: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Each distinct follow-up with the score of its form and the error, whichever of the two comes first.
 
-    A form waits in `salts` partitions and each follow-up goes to one of them, which spreads a form
-    with very many corrections. The number must stay the same for the life of a checkpoint.
+    Follow-ups are salted, so that a form with very many does not land in one task. A form is copied
+    only to the salts that its follow-ups use, which for most forms is a single one.
     """
     forms = first_arrivals(scored_forms.select("form_id", "submitted_at", "prediccion"), "form_id")
-    forms = forms.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    labels = first_arrivals(follow_ups.where(is_finite("target")), "follow_up_id")
-    labels = labels.withColumn("salt", F.pmod(F.hash("follow_up_id"), salts))
-    matches = labels.join(forms, ["form_id", "salt"]).where(within_days_after("recorded_at", "submitted_at", days))
+    salted = follow_ups.where(is_finite("target")).withColumn("salt", F.pmod(F.xxhash64("follow_up_id"), FOLLOW_UP_SALTS))
+    salted_forms = first_arrivals(salted.select("form_id", "salt"), "form_id", "salt").join(forms, "form_id")
+    pairs = first_arrivals(salted, "follow_up_id").join(salted_forms, ["form_id", "salt"])
+    matches = pairs.where(within_days_after("recorded_at", "submitted_at", days))
     return matches.select(
         "follow_up_id", "form_id", "prediccion", "target", (F.col("target") - F.col("prediccion")).alias("residual")
     )
