@@ -42,8 +42,9 @@ def _parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for option in _options(job):
-            command.add_argument("--" + option.replace("_", "-"), required=option == "data_dir", help=_OPTION_HELP[option])
-        command.add_argument("--result-dir", help="write the returned rows as Parquet to a subfolder named after the job")
+            flag = "--" + option.replace("_", "-")
+            command.add_argument(flag, required=option == "data_dir", help=_OPTION_HELP[option])
+        command.add_argument("--result-dir", help="write the returned rows to a Parquet table in this folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many returned rows to print")
         command.add_argument("--master", help="the Spark master, when not started by spark-submit")
     return parser

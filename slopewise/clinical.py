@@ -56,10 +56,9 @@ CUBIC = Design(FEATURES, TARGET, degree=3)
 # Display names of the models, by degree.
 MODEL_NAMES = {1: "Lineal Múltiple", 2: "Polinomial Grado 2", 3: "Polinomial Grado 3"}
 
-COHORT = Table(
-    "cohort",
-    "row_id bigint, clinic_id bigint, enrolled_at timestamp, " + ", ".join(f"{name} double" for name in VARIABLES),
-)
+# Most jobs need only the values of the labelled table; a few also need where and when a row was enrolled.
+COHORT = Table("cohort", "row_id bigint, " + ", ".join(f"{name} double" for name in VARIABLES))
+ENROLMENTS = Table("cohort", f"{COHORT.columns}, clinic_id bigint, enrolled_at timestamp")
 API_REQUESTS = Table(
     "api_requests", "request_id bigint, clinic_id bigint, sent_at timestamp, received_at timestamp, body string"
 )

@@ -49,7 +49,7 @@ def look_up(table: Mapping[str | int, str | float], key: str) -> Column:
     return F.expr(f"map({entries})[{quoted(key)}]")
 
 
-def labelled_structs(label: str, fields: Mapping[str, Sequence[str]]) -> Column:
+def labelled_structs(label: str, fields: Mapping[str | int, Sequence[str]]) -> Column:
     """An array with a struct per entry: its name under `label`, then its SQL fields. `inline` makes rows of it."""
     structs = (f"struct({literal(name)} AS {quoted(label)}, {', '.join(values)})" for name, values in fields.items())
     return F.expr(f"array({', '.join(structs)})")

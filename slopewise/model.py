@@ -33,6 +33,14 @@ class Model:
     def features(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys(name for term in self.coefficients for name in term))
 
+    def share_of(self, feature: str) -> Model:
+        """The part of the prediction that a feature accounts for: its Shapley value against all-zero features.
+
+        Each term is shared equally among its distinct features, so the parts and the intercept add up.
+        """
+        terms = self.coefficients.items()
+        return Model(0.0, {term: value / len(set(term)) for term, value in terms if feature in term})
+
     def named_coefficients(self) -> list[tuple[str, float]]:
         """The intercept followed by every coefficient, under names such as `age*bmi*bmi`."""
         return [(INTERCEPT, self.intercept), *(("*".join(term), value) for term, value in self.coefficients.items())]

@@ -154,7 +154,8 @@ class Correlations:
         """Every ordered pair; `in_lower` marks the strict lower triangle that a heat map shows."""
         rows = [(pair.col_a, pair.col_b, pair.n, pair.r, False) for pair in self.pairs.values()]
         mirrored = [(b, a, n, r, True) for a, b, n, r, _ in rows if a != b]
-        return local_table(self.spark, rows + mirrored, "col_a string, col_b string, n bigint, r double, in_lower boolean")
+        columns = "col_a string, col_b string, n bigint, r double, in_lower boolean"
+        return local_table(self.spark, rows + mirrored, columns)
 
     def collinear_pairs(self, threshold: float = COLLINEAR_FROM) -> DataFrame:
         """The pairs of features whose absolute correlation reaches the threshold."""
@@ -206,7 +207,9 @@ def _ranks(pairs: Iterable[Pair]) -> dict[str, int]:
     return {pair.col_a: rank for rank, pair in enumerate(pairs, start=1)}
 
 
-def top_feature_points(df: DataFrame, key: str, features: Sequence[str], target: str, count: int = STRONGEST) -> DataFrame:
+def top_feature_points(
+    df: DataFrame, key: str, features: Sequence[str], target: str, count: int = STRONGEST
+) -> DataFrame:
     """Every finite point `(x, y)` of the strongest features against the target."""
     chosen = [pair.col_a for pair in Correlations.of(df, features, target, target_only=True).strongest(count)]
     points = to_long(df.where(is_finite(target) & F.lit(bool(chosen))), chosen or features, [key, target])

@@ -149,7 +149,8 @@ def field_report(forms: DataFrame, form: Form) -> DataFrame:
         ]
         for field in form.fields
     }
-    totals = distinct_forms(forms).agg(F.count("*").alias("n_forms"), labelled_structs("variable", counts).alias("fields"))
+    by_field = labelled_structs("variable", counts)
+    totals = distinct_forms(forms).agg(F.count("*").alias("n_forms"), by_field.alias("fields"))
     return totals.select("n_forms", F.inline("fields"))
 
 

@@ -46,7 +46,7 @@ def risk_mix(scored: DataFrame, clinics: DataFrame, rules: ScoringRules) -> Data
     distinct = rules.with_level(scored.dropDuplicates(["request_id"]))
     by_clinic = distinct.groupBy("clinic_id", "nivel").agg(F.count("*").alias("n"), F.sum("prediccion").alias("total"))
     scopes = [("nivel", "district", "clinic_id"), ("nivel", "district"), ("nivel",)]
-    scope = F.when(F.grouping("clinic_id") == 0, "clinic").when(F.grouping("district") == 0, "district").otherwise("all")
+    scope = constant_array(["clinic", "district", "all"])[F.grouping("clinic_id") + F.grouping("district")]
     rolled_up = (
         by_clinic.join(clinics, "clinic_id", "left")
         .groupingSets(scopes, *scopes[0])

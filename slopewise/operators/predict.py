@@ -42,12 +42,18 @@ def predict(df: DataFrame, model: Model, name: str = "prediction") -> DataFrame:
     return df.select("*", computed_once(prediction(model).alias(name)))
 
 
-def predict_each(df: DataFrame, models: Mapping[int, Model], label: str) -> DataFrame:
+def predict_each(df: DataFrame, models: Mapping[int | str, Model], label: str) -> DataFrame:
     """Each row once per model, with the model's key in `label` and its `prediction`."""
     scored = df.select("*", F.posexplode(predictions(list(models.values()))).alias(label, "prediction"))
     return scored.withColumn(label, constant_array(models)[F.col(label)])
 
 
+def contributions(df: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
+    """Each row once per `feature`, with its `contribution`: how far it moves the prediction from the intercept."""
+    shares = {feature: model.share_of(feature) for feature in features}
+    return predict_each(df, shares, "feature").withColumnRenamed("prediction", "contribution")
+
+
 def predict_saved(df: DataFrame, registry: DataFrame) -> DataFrame:
     """Each row once per model of a registry, with its `model_id` and `prediction`."""
     models = {entry.model_id: entry.model for entry in model_history(registry)}

@@ -61,14 +61,15 @@ def null_counts(df: DataFrame, features: Sequence[str], target: str) -> DataFram
         ]
         for name in [*features, target]
     }
-    counts = df.agg(labelled_structs("variable", kinds).alias("kinds"), F.struct(*_shape(features, target)).alias("shape"))
+    shape = F.struct(*_shape(features, target))
+    counts = df.agg(labelled_structs("variable", kinds).alias("kinds"), shape.alias("shape"))
     return counts.select("*", F.inline("kinds")).selectExpr(
         "variable",
         "n_null",
         "n_nan",
         "n_infinite",
         "n_null + n_nan + n_infinite AS n_missing",
-        "aggregate(kinds, 0L, (total, cells) -> total + cells.n_null + cells.n_nan + cells.n_infinite) AS total_missing",
+        "aggregate(kinds, 0L, (n, cells) -> n + cells.n_null + cells.n_nan + cells.n_infinite) AS total_missing",
         "shape.*",
     )
 

@@ -56,7 +56,7 @@ def _is_intact(parsed: str) -> str:
 
 
 def _value_of(feature: str) -> Column:
-    """A JSON number beyond the range of a double reads as the text "Infinity", so it is taken from the first reading."""
+    """A number beyond the range of a double reads as the text "Infinity", so it is taken from the first reading."""
     number, text = f"_numbers.{quoted(feature)}", f"_texts.{quoted(feature)}"
     return F.expr(f"""
         CASE WHEN _is_plain THEN {number}

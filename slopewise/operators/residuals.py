@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.functions.aggregates import population_std
+from slopewise.functions.columns import labelled_structs
 from slopewise.functions.normal import normal_pdf, with_normal_quantile
 from slopewise.functions.shapiro import CALIBRATED_SIZES, shapiro_wilk_from_sums
 from slopewise.operators.groups import GroupFigures
 from slopewise.operators.predict import predict_each
-from slopewise.operators.quantiles import sketched_quantiles
+from slopewise.operators.quantiles import exact_quantiles, sketched_quantiles
 from slopewise.operators.ranking import with_rank
 from slopewise.operators.study import Study
 from slopewise.sources.workspace import materialize
@@ -55,6 +56,28 @@ def actual_vs_predicted(study: Study) -> DataFrame:
     return GroupFigures(bounds, ["degree"]).attach(pairs).drop("n")
 
 
+def prediction_intervals(study: Study, levels: Sequence[int]) -> DataFrame:
+    """For each degree and level in percent, the central interval of the training residuals and its test coverage.
+
+    Adding `lower` and `upper` to a prediction gives its interval, with no assumption of normal errors.
+    A `coverage` well below the level shows that the model is surer than it should be.
+    """
+    holdout = study.holdout
+    residual = (F.col(study.design.target) - F.col("prediction")).alias("residual")
+    predicted = predict_each(holdout.rows.withColumn("is_test", holdout.is_test), study.models, "degree")
+    errors = materialize(predicted.select("degree", "is_test", residual))
+    lower = {f"lower_{level}": (100 - level) / 200 for level in levels}
+    upper = {f"upper_{level}": (100 + level) / 200 for level in levels}
+    quantiles = exact_quantiles(errors.where("NOT is_test"), ["degree"], "residual", lower | upper)
+    ends = {level: [f"lower_{level} AS lower", f"upper_{level} AS upper"] for level in levels}
+    intervals = GroupFigures(quantiles.select("degree", "n", F.inline(labelled_structs("level", ends))), ["degree"])
+    return (
+        intervals.attach(errors.where("is_test"))
+        .groupBy("degree", "level", "lower", "upper")
+        .agg(F.expr("100 * avg(int(residual BETWEEN lower AND upper))").alias("coverage"))
+    )
+
+
 def normal_curve(residuals: DataFrame, by: str, points: int = 100) -> DataFrame:
     """The normal density with the residuals' mean and population standard deviation, over their range."""
     moments = residuals.groupBy(by).agg(
@@ -65,7 +88,8 @@ def normal_curve(residuals: DataFrame, by: str, points: int = 100) -> DataFrame:
     )
     grid = moments.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("low") + F.col("point") * (F.col("high") - F.col("low")) / (points - 1)
-    return grid.select(by, "point", "mu", "sigma", x.alias("x"), normal_pdf(x, F.col("mu"), F.col("sigma")).alias("pdf"))
+    density = normal_pdf(x, F.col("mu"), F.col("sigma"))
+    return grid.select(by, "point", "mu", "sigma", x.alias("x"), density.alias("pdf"))
 
 
 def rank_residuals(residuals: DataFrame, by: str, key: str) -> DataFrame:
@@ -144,7 +168,8 @@ def serial_correlation(residuals: DataFrame, by: str, order: Sequence[str]) -> D
     two ranges are then added from the ranges' first and last residuals.
     """
     residual = F.col("residual")
-    ranges = residuals.select(by, *order, residual).repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    line = residuals.select(by, *order, residual)
+    ranges = line.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
     inside = Window.partitionBy(by, "part").orderBy(*order)
     lined_up = ranges.withColumns({"before": F.lag(residual).over(inside), "after": F.lead(residual).over(inside)})
     runs = lined_up.groupBy(by, "part").agg(

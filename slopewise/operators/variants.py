@@ -120,13 +120,18 @@ def influential_rows(study: Study) -> DataFrame:
     the hat matrix nor any other row.
     """
     design, train = study.design, study.train
-    model = study.models[design.degree]
     parameters = len(design.terms) + 1
-    variance = train.score(model).sse / (train.n - parameters) if train.n > parameters else 0.0
+    if train.n <= parameters:
+        measures = dict.fromkeys(["residual", "leverage", "cooks_distance"], F.lit(None).cast("double"))
+        return study.holdout.rows.select(study.holdout.key).withColumns(measures).where(F.lit(False))
+    model = study.models[design.degree]
+    variance = train.score(model).sse / (train.n - parameters)
     axes = [_as_model(design, weights) for weights in train.orthonormal_basis().T]
     length = " + ".join(f"fitted[{axis}] * fitted[{axis}]" for axis in range(1, len(axes) + 1))
     rows = study.holdout.train.select("*", computed_once(predictions([model, *axes]).alias("fitted"))).select(
-        study.holdout.key, (F.col(design.target) - F.col("fitted")[0]).alias("residual"), F.expr(length).alias("leverage")
+        study.holdout.key,
+        (F.col(design.target) - F.col("fitted")[0]).alias("residual"),
+        F.expr(length).alias("leverage"),
     )
     residual, leverage = F.col("residual"), F.col("leverage")
     distance = F.try_divide(residual * residual * leverage, parameters * variance * (1 - leverage) * (1 - leverage))

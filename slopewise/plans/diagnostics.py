@@ -5,24 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.clinical import COHORT, FEATURES, LINEAR, MODEL_NAMES, SAVED_MODELS, TARGET
+from slopewise.clinical import COHORT, CUBIC, ENROLMENTS, FEATURES, LINEAR, MODEL_NAMES, SAVED_MODELS, TARGET
 from slopewise.functions.columns import look_up
+from slopewise.functions.numeric import is_finite
 from slopewise.operators import evaluation, residuals, variants
 from slopewise.operators.correlation import Correlations
 from slopewise.operators.predict import predict_saved
 from slopewise.operators.profile import histogram
 from slopewise.operators.split import FOLDS, HASH
+from slopewise.operators.study import Study
 from slopewise.plans.inputs import cohort_study, complete_cohort
+from slopewise.session import side_by_side
 from slopewise.sources.reports import write_table, write_tables
 from slopewise.sources.workspace import materialize, output_folder
 
 RESIDUAL_BINS = {degree: 20 for degree in MODEL_NAMES}
 CURVE_POINTS = 10
+INTERVAL_LEVELS = (50, 80, 95)
 
 
-def _test_residuals(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+def _test_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test residuals, stored once for the diagnostics that take several passes over them."""
-    return materialize(residuals.holdout_residuals(cohort_study(spark, data_dir), keep).drop("actual"))
+    return materialize(residuals.holdout_residuals(cohort_study(spark, data_dir)).drop("actual"))
 
 
 def _ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +37,21 @@ def _densities(errors: DataFrame) -> DataFrame:
     return histogram(errors, "degree", "residual", RESIDUAL_BINS).drop("mean")
 
 
-def _saved_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predict_saved(complete_cohort(spark, data_dir), SAVED_MODELS.read(spark, data_dir))
+def _write_residual_diagnosis(folder: str, study: Study) -> DataFrame:
+    """Write the residuals and all that is drawn from them, and return the normality tests."""
+    in_test_order = materialize(residuals.holdout_residuals(study, numbered=True))
+    ranked = residuals.rank_residuals(in_test_order, "degree", "row_id")
+    points = residuals.qq_points(ranked, "degree")
+    written = write_tables(
+        folder,
+        residuals=in_test_order.orderBy("degree", "obs_index"),
+        residual_densities=_densities(in_test_order),
+        normal_curves=residuals.normal_curve(in_test_order, "degree"),
+        qq_points=points,
+        qq_lines=residuals.qq_fit(points, "degree"),
+        normality_tests=residuals.shapiro_wilk(ranked, "degree"),
+    )
+    return written["normality_tests"]
 
 
 def evaluate_models_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,28 +62,17 @@ def evaluate_models_report(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = output_folder(spark, output_dir, "evaluation")
     study = cohort_study(spark, data_dir, folds=FOLDS, curve_points=CURVE_POINTS)
-    in_test_order = residuals.holdout_residuals(study, numbered=True).orderBy("degree", "obs_index")
-    errors = write_table(folder, "residuals", in_test_order)
-    ranked = residuals.rank_residuals(errors, "degree", "row_id")
-    points = residuals.qq_points(ranked, "degree")
-    report = write_tables(
-        folder,
-        residual_densities=_densities(errors),
-        normal_curves=residuals.normal_curve(errors, "degree"),
-        qq_points=points,
-        qq_lines=residuals.qq_fit(points, "degree"),
-        normality_tests=residuals.shapiro_wilk(ranked, "degree"),
-        learning_curves=evaluation.learning_curve(study),
+    comparison = evaluation.compare_models(study)
+    normality, absolute_errors, _ = side_by_side(
+        spark,
+        lambda: _write_residual_diagnosis(folder, study),
+        lambda: materialize(evaluation.absolute_errors(study)),
+        lambda: write_table(folder, "learning_curves", evaluation.learning_curve(study)),
     )
     scores = ("r2_train", "r2_test", "rmse_train", "rmse_test", "mae_train", "mae_test")
     verdicts = ("gap", "gap_band", "generalizes", "pct_explained", F.col("is_normal").alias("residuals_normal"))
-    metrics = (
-        evaluation.compare_models(study)
-        .join(evaluation.absolute_errors(study), "degree")
-        .join(report["normality_tests"], "degree")
-        .select("degree", *scores, *verdicts, "is_best")
-    )
-    return write_table(folder, "metrics", metrics)
+    metrics = comparison.join(absolute_errors, "degree").join(normality, "degree")
+    return write_table(folder, "metrics", metrics.select("degree", *scores, *verdicts, "is_best"))
 
 
 def model_comparison_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,11 +80,14 @@ def model_comparison_board(spark: SparkSession, data_dir: str, output_dir: str |
 
     The tables are `scores`, `actual_vs_predicted` and `target_correlations`.
     """
-    study = cohort_study(spark, data_dir)
+    study, correlations = side_by_side(
+        spark,
+        lambda: cohort_study(spark, data_dir),
+        lambda: Correlations.of(COHORT.read(spark, data_dir), FEATURES, TARGET, target_only=True),
+    )
     scores = evaluation.compare_models(study).select(
         "degree", look_up(MODEL_NAMES, "degree").alias("model"), "r2_test", "rmse_test"
     )
-    correlations = Correlations.of(COHORT.read(spark, data_dir), FEATURES, TARGET, target_only=True)
     board = write_tables(
         output_folder(spark, output_dir, "board"),
         scores=evaluation.flag_best_metrics(scores),
@@ -130,7 +139,8 @@ def shapiro_wilk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether neighbouring test errors move together, in test order and in order of enrolment."""
-    errors = _test_residuals(spark, data_dir, HASH, "enrolled_at")
+    study = Study(ENROLMENTS.read(spark, data_dir), "row_id", CUBIC)
+    errors = materialize(residuals.holdout_residuals(study, keep=[HASH, "enrolled_at"]).drop("actual", "prediction"))
     in_test, by_enrolment = (
         residuals.serial_correlation(errors, "degree", [column, "row_id"]).withColumn("ordering", F.lit(ordering))
         for ordering, column in [("test", HASH), ("enrolled", "enrolled_at")]
@@ -143,6 +153,11 @@ def residual_spread_by_prediction(spark: SparkSession, data_dir: str) -> DataFra
     return residuals.spread_by_prediction(_test_residuals(spark, data_dir), "degree", "row_id")
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the truth may lie from each model's prediction, and how often it does on the test set."""
+    return residuals.prediction_intervals(cohort_study(spark, data_dir), INTERVAL_LEVELS)
+
+
 def influential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows that sway the linear model most, by Cook's distance."""
     return variants.influential_rows(cohort_study(spark, data_dir, LINEAR))
@@ -150,10 +165,13 @@ def influential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_metrics_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias, RMSE, MAE and R² of every stored model in every clinic."""
-    return evaluation.error_metrics(_saved_predictions(spark, data_dir), ["model_id", "clinic_id"], TARGET, "prediction")
+    complete = ENROLMENTS.read(spark, data_dir).where(is_finite(*FEATURES, TARGET))
+    predicted = predict_saved(complete, SAVED_MODELS.read(spark, data_dir))
+    return evaluation.error_metrics(predicted, ["model_id", "clinic_id"], TARGET, "prediction")
 
 
 def approx_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 99-point Q-Q summary of each stored model's residuals, for tables too large to rank or plot."""
-    errors = _saved_predictions(spark, data_dir).withColumn("residual", F.col(TARGET) - F.col("prediction"))
+    predicted = predict_saved(complete_cohort(spark, data_dir), SAVED_MODELS.read(spark, data_dir))
+    errors = predicted.withColumn("residual", F.col(TARGET) - F.col("prediction"))
     return residuals.sketched_qq_points(errors, "model_id")

@@ -31,7 +31,9 @@ FROM scored LEFT JOIN outcomes USING (form_id) WHERE is_valid GROUP BY 1"""
 RISK_LEVEL_CONFUSION = f"""
 WITH {SCORED_FORMS}, {OUTCOMES},
 levels AS (SELECT unnest(['Bajo', 'Moderado', 'Alto', 'Muy Alto'])),
-seen AS (SELECT form_id, nivel AS predicted_nivel, {level("target")} AS observed_nivel FROM scored JOIN outcomes USING (form_id)),
+seen AS (
+    SELECT form_id, nivel AS predicted_nivel, {level("target")} AS observed_nivel
+    FROM scored JOIN outcomes USING (form_id)),
 counts AS (
     SELECT predicted_nivel, observed_nivel, count(form_id) AS n
     FROM (FROM levels a(predicted_nivel), levels b(observed_nivel)) NATURAL LEFT JOIN seen GROUP BY ALL)

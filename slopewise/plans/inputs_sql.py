@@ -72,7 +72,8 @@ COMPLETE = f"complete AS (FROM cohort WHERE {each('isfinite(@)', VARIABLE_NAMES,
 
 CELLS = f"""
 variables AS (SELECT unnest({VARIABLE_NAMES}) AS variable, unnest(range(1, 12)) AS place),
-stored_cells AS (SELECT row_id, clinic_id, variable, place, [{FEATURES}, target][place] AS stored FROM cohort, variables),
+stored_cells AS (
+    SELECT row_id, clinic_id, variable, place, [{FEATURES}, target][place] AS stored FROM cohort, variables),
 cells AS (SELECT *, CASE WHEN isfinite(stored) THEN stored END AS value FROM stored_cells)"""
 
 SAMPLE_STD = "CASE WHEN count(value) > 1 THEN if(min(value) = max(value), 0, stddev_samp(value)) END"
@@ -97,7 +98,7 @@ members AS (
     QUALIFY row_number() OVER (PARTITION BY request_id, member.key ORDER BY member.id DESC) = 1),
 fields AS (
     SELECT request_id, parse_error, feature, place, text,
-           CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN text::DOUBLE END AS value,
+           if(regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), text::DOUBLE, NULL) AS value,
            NOT coalesce(value BETWEEN -0.2 AND 0.2, false) AS fails
     FROM (FROM bodies, (SELECT unnest({FEATURE_NAMES}) AS feature, unnest(range(10)) AS place))
     LEFT JOIN members USING (request_id, feature)),

@@ -11,6 +11,7 @@ from slopewise.operators import forms, scoring
 from slopewise.operators.forms import distinct_forms
 from slopewise.operators.incremental import LatestRisk, calendar_periods
 from slopewise.operators.monitoring import patients_per_level
+from slopewise.operators.predict import contributions
 from slopewise.operators.profile import annotate_columns
 from slopewise.plans.inputs import current_advice, current_model, fallback_model, scored_valid_forms
 from slopewise.sources.model_store import ModelStore
@@ -105,6 +106,13 @@ def scoring_path_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.path_disagreements(INTAKE_FORMS.read(spark, data_dir), current_model(spark, data_dir), RULES)
 
 
+def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each distinct valid form scores as it does: the points that each field adds to an average patient's."""
+    normalized = forms.normalize(_distinct_valid(spark, data_dir), INTAKE_FORM)
+    explained = contributions(normalized, current_model(spark, data_dir), FEATURES)
+    return explained.select("form_id", "feature", "contribution")
+
+
 def approx_patients_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different patients were given each risk level, per month and overall."""
     return patients_per_level(scored_valid_forms(spark, data_dir))

@@ -2,16 +2,18 @@
 
 from slopewise.plans.inputs_sql import (
     CATEGORIES,
+    FEATURE_NAMES,
     FEATURES,
     FORM_ERRORS,
     FORM_RULES,
     FORMS,
     MEAN_AND_STD,
     SCORED_FORMS,
+    SERVED,
     each,
 )
 
-_DEFAULTS = {"age": 49, "sex": "Mujer", "bmi": 26.4, "bp": 95, "s1": 189, "s2": 115, "s3": 50, "s4": 4.1, "s5": 4.6, "s6": 91}
+_DEFAULTS = dict(age=49, sex="Mujer", bmi=26.4, bp=95, s1=189, s2=115, s3=50, s4=4.1, s5=4.6, s6=91)
 _BLANK = {name: "sex IS NULL" if name == "sex" else f"isnan({name}::DOUBLE) IS NOT FALSE" for name in _DEFAULTS}
 
 SCORE_FORMS_LOCAL = f"""
@@ -21,7 +23,8 @@ FROM intake_forms JOIN scored USING (form_id) LEFT JOIN risk_levels USING (nivel
 
 SCORE_FORMS_VALIDATED = f"""
 WITH {SCORED_FORMS}
-SELECT form_id, CASE WHEN NOT is_valid THEN 'invalid' WHEN api_nivel IS NULL THEN 'rejected' ELSE 'scored' END AS status,
+SELECT form_id,
+       CASE WHEN NOT is_valid THEN 'invalid' WHEN api_nivel IS NULL THEN 'rejected' ELSE 'scored' END AS status,
        api_prediccion AS prediccion, api_nivel AS nivel, api_text AS descripcion,
        CASE WHEN api_nivel NOTNULL THEN coalesce(emoji, '⚪') END AS emoji
 FROM intake_forms JOIN scored USING (form_id) LEFT JOIN risk_levels ON risk_levels.nivel = api_nivel"""
@@ -78,6 +81,15 @@ SELECT form_id,
        prediccion AS local_prediccion, nivel AS local_nivel, api_prediccion, api_nivel
 FROM scored WHERE is_valid AND reason NOTNULL"""
 
+SCORE_CONTRIBUTIONS = f"""
+WITH {FORMS},
+term_values AS (
+    SELECT form_id, list_distinct(term.factors) AS owners, term.coefficient * list_product(
+        [[{FEATURES}][list_position({FEATURE_NAMES}, name)] FOR name IN term.factors]) AS points
+    FROM normalized, (SELECT unnest(terms) AS term FROM {SERVED}) WHERE is_valid)
+SELECT form_id, feature, sum(if(list_contains(owners, feature), points / len(owners), 0)) AS contribution
+FROM term_values, unnest({FEATURE_NAMES}) AS names(feature) GROUP BY ALL"""
+
 UPSERT_PATIENT_RISK = f"""
 WITH {SCORED_FORMS}
 SELECT patient_id, form_id, clinic_id, prediccion, nivel FROM scored WHERE is_valid AND patient_id NOTNULL

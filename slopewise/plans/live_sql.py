@@ -30,4 +30,5 @@ STREAM_OUTCOME_ERRORS = f"""
 WITH {SCORED_FORMS}
 SELECT DISTINCT follow_up_id, form_id, prediccion, target, target - prediccion AS residual
 FROM follow_ups JOIN scored USING (form_id)
-WHERE is_valid AND isfinite(target) AND epoch_us(recorded_at) - epoch_us(submitted_at) BETWEEN 0 AND 450 * 86400000000"""
+WHERE is_valid AND isfinite(target)
+  AND epoch_us(recorded_at) - epoch_us(submitted_at) BETWEEN 0 AND 450 * 86400000000"""

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.clinical import COHORT, FEATURES, TARGET, VARIABLE_NOTES, VARIABLES
+from slopewise.clinical import COHORT, ENROLMENTS, FEATURES, TARGET, VARIABLE_NOTES, VARIABLES
 from slopewise.operators import correlation, profile, variants
 from slopewise.operators.correlation import Correlations
 from slopewise.operators.incremental import RunningMoments, calendar_periods
 from slopewise.operators.predict import missing_as_null
 from slopewise.operators.split import uniform_sample
 from slopewise.plans.inputs import complete_cohort
-from slopewise.sources.reports import write_tables
+from slopewise.session import side_by_side
+from slopewise.sources.reports import write_table, write_tables
 from slopewise.sources.workspace import materialize, output_folder
 
 HISTOGRAM_BINS = {name: 25 for name in FEATURES} | {TARGET: 30}
@@ -43,8 +44,13 @@ def profile_cohort_report(spark: SparkSession, data_dir: str, output_dir: str |
     `trend_lines` and `collinear_pairs`.
     """
     cohort = COHORT.read(spark, data_dir)
-    described = materialize(profile.describe(cohort, VARIABLES))
-    correlations = Correlations.of(cohort, FEATURES, TARGET)
+    folder = output_folder(spark, output_dir, "profile")
+    described, correlations, _ = side_by_side(
+        spark,
+        lambda: materialize(profile.describe(cohort, VARIABLES)),
+        lambda: Correlations.of(cohort, FEATURES, TARGET),
+        lambda: write_table(folder, "histograms", histograms(spark, data_dir)),
+    )
     ranking = correlations.target_ranking()
     summary = (
         profile.annotate_columns(_rounded(described), VARIABLE_NOTES.read(spark, data_dir), VARIABLES)
@@ -52,9 +58,8 @@ def profile_cohort_report(spark: SparkSession, data_dir: str, output_dir: str |
         .select("variable", "description", "n_rows", "n", "n_missing", *_STATISTICS, "n_outliers", "r_target")
     )
     report = write_tables(
-        output_folder(spark, output_dir, "profile"),
+        folder,
         summary=summary,
-        histograms=histograms(spark, data_dir),
         box_stats=_box_numbers(described),
         correlation_matrix=correlations.matrix(),
         target_correlations=ranking,
@@ -116,7 +121,7 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics and outlier counts of each variable within each clinic."""
-    described = profile.describe(COHORT.read(spark, data_dir), VARIABLES, by=["clinic_id"])
+    described = profile.describe(ENROLMENTS.read(spark, data_dir), VARIABLES, by=["clinic_id"])
     return described.select("clinic_id", "variable", "n", "n_missing", *_STATISTICS, "n_outliers")
 
 
@@ -161,7 +166,7 @@ def incremental_profile_merge(spark: SparkSession, data_dir: str, output_dir: st
     A year that is in the stored table `moments` counts as closed, and its values are not read again.
     """
     moments = RunningMoments(spark, f"{output_folder(spark, output_dir, 'profile')}/moments", VARIABLES)
-    cohort = COHORT.read(spark, data_dir)
+    cohort = ENROLMENTS.read(spark, data_dir)
     for year in calendar_periods(cohort, "enrolled_at", "year"):
         moments.merge(year.name, cohort.where(year.holds_row))
     return moments.read()

@@ -72,7 +72,8 @@ spans AS (
            if(min(value) = max(value), 0.5, 0) AS padding, min(value) - padding AS low, max(value) + padding AS high
     FROM cells WHERE value NOTNULL GROUP BY variable),
 edges AS (
-    SELECT *, low + bin * ((high - low) / bins) AS lo, if(bin = bins - 1, high, low + (bin + 1) * ((high - low) / bins)) AS hi
+    SELECT *, (high - low) / bins AS width, low + bin * width AS lo,
+           if(bin = bins - 1, high, low + (bin + 1) * width) AS hi
     FROM (SELECT *, unnest(range(bins))::INT AS bin FROM spans))
 SELECT variable, bin, lo, hi, count(*) FILTER (value >= lo AND (value < hi OR bin = bins - 1)) AS n, mean
 FROM edges JOIN cells USING (variable) GROUP BY ALL"""

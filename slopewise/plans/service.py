@@ -95,7 +95,8 @@ def predict_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def example_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first complete labelled row as a sample request, with its true target."""
     first = complete_cohort(spark, data_dir).orderBy("row_id").limit(1)
-    return first.select("row_id", *(F.round(name, 4).alias(name) for name in FEATURES), F.col(TARGET).alias("valor_real"))
+    rounded = (F.round(name, 4).alias(name) for name in FEATURES)
+    return first.select("row_id", *rounded, F.col(TARGET).alias("valor_real"))
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +114,8 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def format_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON line to `responses` for each distinct valid request, and return the responses."""
-    distinct = materialize(
-        logged_valid_requests(spark, data_dir).select("request_id", "is_valid", *FEATURES).dropDuplicates(["request_id"])
-    )
+    valid = logged_valid_requests(spark, data_dir).select("request_id", "is_valid", *FEATURES)
+    distinct = materialize(valid.dropDuplicates(["request_id"]))
     scored = score_requests(distinct, current_model(spark, data_dir), RULES)
     answers = current_advice(spark, data_dir).attach(scored, "api")
     _write_responses(output_folder(spark, output_dir, "responses"), answers)

@@ -41,7 +41,8 @@ FROM (FROM saved_models, cohort) LEFT JOIN ({predictions("usable", "row_id")}) U
 EXAMPLE_RECORD = f"""
 WITH {COMPLETE} SELECT row_id, {each("round(@, 4) AS @")}, target AS valor_real FROM complete ORDER BY row_id LIMIT 1"""
 
-PARSE_REQUESTS = f"WITH {REQUESTS} SELECT request_id, parse_error, {FEATURES} FROM api_requests JOIN requests USING (request_id)"
+PARSE_REQUESTS = f"""
+WITH {REQUESTS} SELECT request_id, parse_error, {FEATURES} FROM api_requests JOIN requests USING (request_id)"""
 
 VALIDATE_REQUESTS = f"""
 WITH {REQUESTS}
@@ -72,7 +73,8 @@ scoped AS (
     UNION ALL SELECT 'district', district, NULL, nivel, prediccion FROM placed
     UNION ALL SELECT 'all', NULL, NULL, nivel, prediccion FROM placed)
 SELECT scope, district, clinic_id, nivel, count(*) AS n,
-       count(*) / sum(count(*)) OVER (PARTITION BY scope, district, clinic_id) AS share, avg(prediccion) AS mean_prediccion
+       count(*) / sum(count(*)) OVER (PARTITION BY scope, district, clinic_id) AS share,
+       avg(prediccion) AS mean_prediccion
 FROM scoped GROUP BY scope, district, clinic_id, nivel"""
 
 REQUEST_REJECTION_REPORT = f"""

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.clinical import COHORT, CUBIC, FEATURES, LINEAR, MODEL_NAMES, TARGET
+from slopewise.clinical import COHORT, CUBIC, ENROLMENTS, FEATURES, LINEAR, MODEL_NAMES, TARGET
 from slopewise.functions.columns import look_up
 from slopewise.functions.numeric import is_finite
 from slopewise.operators import evaluation, predict, profile, split, variants
@@ -23,6 +23,7 @@ from slopewise.sources.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
+CURVE_FEATURE = "bmi"
 RIDGE_EXPONENTS = range(-10, -3)
 MIN_CLINIC_ROWS = 30
 
@@ -46,14 +47,14 @@ def train_select_save_model(spark: SparkSession, data_dir: str, output_dir: str
     study = cohort_study(spark, data_dir, folds=FOLDS)
     counts = study.holdout.n_train, study.holdout.n_test, COHORT.read(spark, data_dir).count() - study.holdout.n
     logger.info("Training on %d rows and testing on %d; %d are incomplete", *counts)
-    scores = ("r2_train", "r2_test", "rmse_train", "rmse_test", "cv_mean", "cv_std")
+    scores = ("r2_train", "r2_test", "rmse_train", "rmse_test", "cv_mean", "cv_std", "gap")
     report = write_tables(
         folder,
-        comparison=evaluation.compare_models(study).select("degree", "n_terms", *scores, "gap", "is_overfit", "is_best"),
+        comparison=evaluation.compare_models(study).select("degree", "n_terms", *scores, "is_overfit", "is_best"),
         row_counts=local_table(spark, [counts], "n_train bigint, n_test bigint, n_incomplete bigint"),
         linear_coefficients=evaluation.coefficient_ranking(study),
         actual_vs_predicted=actual_vs_predicted(study),
-        response_curves=evaluation.response_curve(study, "bmi"),
+        response_curves=evaluation.response_curve(study, CURVE_FEATURE),
     )
     ModelStore(spark, folder).save(study.best_model)
     return report["comparison"]
@@ -83,7 +84,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = COHORT.read(spark, data_dir)
     shape = profile.table_shape(cohort, FEATURES, TARGET).first()
     left_out = shape.n_rows - shape.n_complete_rows
-    logger.log(logging.WARNING if left_out else logging.INFO, "Left out %d of %d rows as incomplete", left_out, shape.n_rows)
+    level = logging.WARNING if left_out else logging.INFO
+    logger.log(level, "Left out %d of %d rows as incomplete", left_out, shape.n_rows)
     return predict.assemble_features(cohort, "row_id", FEATURES, TARGET)
 
 
@@ -124,7 +126,12 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's prediction along body mass index, with the other features at their means."""
-    return evaluation.response_curve(cohort_study(spark, data_dir), "bmi")
+    return evaluation.response_curve(cohort_study(spark, data_dir), CURVE_FEATURE)
+
+
+def response_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test rows' body mass index and target: the points that the response curves are drawn over."""
+    return _holdout(spark, data_dir).test.select("row_id", F.col(CURVE_FEATURE).alias("x"), F.col(TARGET).alias("y"))
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +156,7 @@ def robust_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_per_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model for each clinic with enough rows, to see where the pooled one does not hold."""
-    return variants.fit_by_group(COHORT.read(spark, data_dir), "clinic_id", LINEAR, MIN_CLINIC_ROWS)
+    return variants.fit_by_group(ENROLMENTS.read(spark, data_dir), "clinic_id", LINEAR, MIN_CLINIC_ROWS)
 
 
 def order_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:

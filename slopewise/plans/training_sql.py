@@ -4,9 +4,12 @@ from slopewise.plans.inputs_sql import COMPLETE, FEATURES, each
 
 _SPLIT = f"""{COMPLETE},
 lined_up AS (
-    SELECT *, row_number() OVER (ORDER BY md5('42:' || row_id), row_id) - 1 AS place, (count(*) OVER () + 4) // 5 AS n_test
+    SELECT *, row_number() OVER (ORDER BY md5('42:' || row_id), row_id) - 1 AS place,
+           (count(*) OVER () + 4) // 5 AS n_test
     FROM complete),
-sets AS (SELECT *, if(place < n_test, 'test', 'train') AS split, place - if(place < n_test, 0, n_test) AS pos FROM lined_up)"""
+sets AS (
+    SELECT *, if(place < n_test, 'test', 'train') AS split, place - if(place < n_test, 0, n_test) AS pos
+    FROM lined_up)"""
 
 ASSEMBLE_FEATURES = f"WITH {COMPLETE} SELECT row_id, [{FEATURES}] AS features, target AS label FROM complete"
 
@@ -27,3 +30,5 @@ FROM sets GROUP BY split"""
 
 KFOLD_ASSIGN = f"""
 WITH {_SPLIT} SELECT row_id, pos, (ntile(5) OVER (ORDER BY pos) - 1)::INT AS fold FROM sets WHERE split = 'train'"""
+
+RESPONSE_CURVE_POINTS = f"WITH {_SPLIT} SELECT row_id, bmi AS x, target AS y FROM sets WHERE split = 'test'"

@@ -12,12 +12,15 @@ class RemotePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
     def has_data_files(self) -> bool:
         """Whether Spark would find something to read here; it skips names starting with `_` or `.`."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return False
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return any(not name.startswith(("_", ".")) for name in names)

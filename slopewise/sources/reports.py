@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.session import side_by_side
+from slopewise.sources.files import RemotePath
+
 logger = logging.getLogger(__name__)
 
 # Checked records are delivered to the subfolders `route=accepted` and `route=quarantine` of a table.
@@ -17,31 +19,40 @@ ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path `folder/name`, noted as an output that may be replaced. Anything else found there is refused."""
+    path, note = f"{folder}/{name}", RemotePath(spark, f"{folder}/_outputs/{name}")
+    if not note.exists():
+        if RemotePath(spark, path).exists():
+            raise FileExistsError(f"{path} was not written by one of these jobs, so it is not replaced.")
+        note.write_text("")
+    return path
+
+
 def write_table(folder: str, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Replace the Parquet table `folder/name` and return it as stored."""
-    path = f"{folder}/{name}"
-    df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    """Write the Parquet table `folder/name` and return it as stored."""
+    path = claim(df.sparkSession, folder, name)
+    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     logger.info("Wrote %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Replace several tables side by side, so that the small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(df.sparkSession)(write_table), folder, name, df)
-            for name, df in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    """Write several tables at the same time, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, folder, name, df) for name, df in tables.items()]
+    return dict(zip(tables, side_by_side(spark, *writes)))
 
 
-def with_route(checked: DataFrame) -> DataFrame:
-    return checked.withColumn(ROUTE, F.when(F.col("is_valid"), ACCEPTED).otherwise(QUARANTINE))
+def write_json_lines(folder: str, name: str, df: DataFrame) -> None:
+    """Write one UTF-8 JSON object per row to `folder/name`, keeping keys whose value is null."""
+    path = claim(df.sparkSession, folder, name)
+    df.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
+    logger.info("Wrote %s", path)
 
 
-def on_route(delivered: DataFrame, route: str) -> DataFrame:
-    """The rows of one route; only that subfolder is read."""
-    return delivered.where(F.col(ROUTE) == route)
+def with_route(checked: DataFrame) -> DataFrame:
+    return checked.withColumn(ROUTE, F.when(F.col("is_valid"), ACCEPTED).otherwise(QUARANTINE))
 
 
 def deliver(folder: str, name: str, checked: DataFrame) -> DataFrame:
@@ -49,8 +60,6 @@ def deliver(folder: str, name: str, checked: DataFrame) -> DataFrame:
     return write_table(folder, name, with_route(checked), partition_by=ROUTE)
 
 
-def write_json_lines(folder: str, name: str, df: DataFrame) -> None:
-    """Replace `folder/name` with one UTF-8 JSON object per row, keeping keys whose value is null."""
-    path = f"{folder}/{name}"
-    df.write.mode("overwrite").json(path, encoding="UTF-8", ignoreNullFields=False)
-    logger.info("Wrote %s", path)
+def on_route(delivered: DataFrame, route: str) -> DataFrame:
+    """The rows of one route; only that subfolder is read."""
+    return delivered.where(F.col(ROUTE) == route)

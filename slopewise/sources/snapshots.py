@@ -9,6 +9,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame
 
 from slopewise.sources.files import RemotePath
+from slopewise.sources.reports import write_table
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,10 @@ class _Manifest:
     batches: list[str] = field(default_factory=list)
 
 
+def _slot(version: int) -> str:
+    return f"slot-{version % 2}"
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table with one writer, kept in two folders that take turns.
@@ -48,14 +53,11 @@ class SnapshotTable:
         self._write(df, _Manifest(self._current().version + 1))
 
     def _write(self, df: DataFrame, manifest: _Manifest) -> None:
-        df.write.mode("overwrite").parquet(self._folder(manifest.version))
+        write_table(self.path, _slot(manifest.version), df)
         self._manifest_file(manifest.version).write_text(json.dumps(asdict(manifest)))
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/slot-{version % 2}"
-
     def _manifest_file(self, version: int) -> RemotePath:
-        return RemotePath(self.initial.sparkSession, f"{self._folder(version)}/_manifest.json")
+        return RemotePath(self.initial.sparkSession, f"{self.path}/{_slot(version)}/_manifest.json")
 
     def _manifest(self, slot: int) -> _Manifest:
         """The manifest of a folder; one that is absent or cut short marks an unfinished update."""
@@ -70,4 +72,5 @@ class SnapshotTable:
     def _read(self, manifest: _Manifest) -> DataFrame:
         if manifest.version == 0:
             return self.initial
-        return self.initial.sparkSession.read.schema(self.initial.schema).parquet(self._folder(manifest.version))
+        reader = self.initial.sparkSession.read.schema(self.initial.schema)
+        return reader.parquet(f"{self.path}/{_slot(manifest.version)}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,11 +13,11 @@ from slopewise.sources.reports import ROUTE, with_route
 from slopewise.sources.snapshots import SnapshotTable
 from slopewise.sources.tables import local_table
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 # Ids are remembered for good, so state belongs on disk rather than on the executors' heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+STATE_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One store per partition of a join instead of four.
@@ -26,15 +26,16 @@ STATE_SETTINGS = {
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself. A stream copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Use RocksDB for the streams started meanwhile, unless the session names a state store of its own."""
+    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+    borrowed = unset if _PROVIDER in unset else []
+    for key in borrowed:
+        spark.conf.set(key, STATE_ON_DISK[key])
     try:
         yield
     finally:
-        for key in unset:
+        for key in borrowed:
             spark.conf.unset(key)
 
 
@@ -74,7 +75,7 @@ class StreamRun:
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _state_on_disk(self.spark):
             query = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/_progress").start()
         try:
             query.awaitTermination()

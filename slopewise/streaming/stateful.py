@@ -88,7 +88,8 @@ def outcome_errors(scored_forms: DataFrame, follow_ups: DataFrame, days: int = F
     only to the salts that its follow-ups use, which for most forms is a single one.
     """
     forms = first_arrivals(scored_forms.select("form_id", "submitted_at", "prediccion"), "form_id")
-    salted = follow_ups.where(is_finite("target")).withColumn("salt", F.pmod(F.xxhash64("follow_up_id"), FOLLOW_UP_SALTS))
+    salt = F.pmod(F.xxhash64("follow_up_id"), FOLLOW_UP_SALTS)
+    salted = follow_ups.where(is_finite("target")).withColumn("salt", salt)
     salted_forms = first_arrivals(salted.select("form_id", "salt"), "form_id", "salt").join(forms, "form_id")
     pairs = first_arrivals(salted, "follow_up_id").join(salted_forms, ["form_id", "salt"])
     matches = pairs.where(within_days_after("recorded_at", "submitted_at", days))

@@ -94,7 +94,8 @@ class Split:
 
     def fold_scores(self, degree, penalty=0.0):
         x, y = self.x, self.y
-        return np.array([r2(y[fold], fit(x[rest], y[rest], degree, penalty).predict(x[fold])) for rest, fold in self.folds])
+        fits = [(fit(x[rest], y[rest], degree, penalty), fold) for rest, fold in self.folds]
+        return np.array([r2(y[fold], model.predict(x[fold])) for model, fold in fits])
 
     def predictions(self, degree):
         return self.fits[degree].predict(self.x_test)

@@ -125,7 +125,8 @@ def intake_forms(rng):
     rows = []
     for form_id, entered in enumerate(values):
         submitted = NEW_YEAR + timedelta(days=_pick(rng, [0, 31, 91, 100, 182]), seconds=_pick(rng, [-1, 0]))
-        ids = {"form_id": form_id, "patient_id": _pick(rng, [7, None, int(rng.integers(40))]), "clinic_id": _clinic(rng)}
+        patient = _pick(rng, [7, None, int(rng.integers(40))])
+        ids = {"form_id": form_id, "patient_id": patient, "clinic_id": _clinic(rng)}
         received = submitted + timedelta(days=_pick(rng, [0, 0, 120]))
         rows.append({**ids, "submitted_at": submitted, "received_at": received, **entered})
     return rows + [rows[0]] * 120 + rows[::9]
@@ -176,8 +177,8 @@ def all_rows():
         "follow_ups": follow_ups(rng, forms),
         "saved_models": saved_models(rng),
         "lineitem": lineitem(rng),
-        "clinics": [(1, "Uno", "Norte"), (2, "Uno", "Norte"), (3, None, "Sur"), (4, " Dos ", None), (8, "Tres", "Este")],
-        "variable_notes": [("age", "Age", "años"), ("bmi", 'Body "mass"', "kg/m²"), ("s4", "Ratio", None), ("BP", "?", "x")],
+        "clinics": [(1, "Uno", "Norte"), (2, "Uno", "Norte"), (3, None, "Sur"), (4, " Dos ", None), (8, "X", "Este")],
+        "variable_notes": [("age", "Age", "años"), ("bmi", '"Mass"', "kg/m²"), ("s4", "Ratio", None), ("BP", "?", "x")],
         "risk_levels": [
             (level, f'Nivel "{level}" según el servicio', f"**{level}** en la ficha", "#123456", "🟢")
             for level in ["Bajo", "Moderado", "alto", "Muy Alto"]

@@ -15,4 +15,5 @@ def test_a_job_writes_its_output_and_its_result(spark, odd_dir, tmp_path, capsys
     monkeypatch.setattr(session, "DEFAULT_SETTINGS", {})
     cli.main(["validate_forms", "--data-dir", odd_dir, "--output-dir", str(tmp_path), "--result-dir", str(tmp_path)])
     assert "is_valid" in capsys.readouterr().out
-    assert spark.read.parquet(f"{tmp_path}/validate_forms").count() == spark.read.parquet(f"{tmp_path}/forms").count() > 0
+    result, delivered = (spark.read.parquet(str(tmp_path / name)) for name in ("validate_forms", "forms"))
+    assert result.count() == delivered.count() > 0

@@ -64,11 +64,19 @@ def residual_autocorrelation(split, degree):
 
 
 def residual_spread_by_prediction(split, degree):
-    rows = split.test.assign(p=split.predictions(degree).round(8), e=split.residuals(degree)).sort_values(["p", "row_id"])
+    rows = split.test.assign(p=split.predictions(degree).round(8), e=split.residuals(degree))
+    rows = rows.sort_values(["p", "row_id"])
     deciles = rows.groupby(10 * np.arange(len(rows)) // len(rows) + 1)
     return [(decile, len(part), part.p.mean(), part.e.mean(), part.e.std(ddof=0)) for decile, part in deciles]
 
 
+def prediction_intervals(split, degree):
+    training, test = (split.y - split.fits[degree].predict(split.x)).round(8), split.residuals(degree).round(8)
+    for level in (50, 80, 95):
+        lower, upper = np.percentile(training, [50 - level / 2, 50 + level / 2])
+        yield level, lower, upper, 100 * ((lower <= test) & (test <= upper)).mean()
+
+
 def learning_curves(split, degree):
     x, y = split.x, split.y
     for size in (step * len(split.folds[0][0]) // 10 for step in range(1, 11)):
@@ -96,6 +104,7 @@ def expected(split, per_degree):
         shapiro_wilk,
         residual_autocorrelation,
         residual_spread_by_prediction,
+        prediction_intervals,
         learning_curves,
     ],
 )

@@ -32,7 +32,8 @@ def apply(spark):
 @pytest.mark.parametrize(
     ("bands", "labels"),
     [
-        (RISK_BANDS, {99.99: "Bajo", 100: "Moderado", 174.99: "Moderado", 175: "Alto", 249.99: "Alto", 250: "Muy Alto"}),
+        (RISK_BANDS, {99.99: "Bajo", 100: "Moderado", 174.99: "Moderado"}),
+        (RISK_BANDS, {175: "Alto", 249.99: "Alto", 250: "Muy Alto"}),
         (BMI_BANDS, {18.4: "Bajo peso", 18.5: "Peso normal", 25: "Sobrepeso", 29.9: "Sobrepeso", 30: "Obesidad"}),
         (PRESSURE_BANDS, {69: "Hipotensión", 70: "Normal", 100: "Normal", 120: "Elevada", 121: "Hipertensión"}),
         (GLUCOSE_BANDS, {99: "Normal", 100: "Prediabetes", 125: "Prediabetes", 126: "Rango diabético"}),

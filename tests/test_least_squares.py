@@ -55,7 +55,8 @@ def test_weak_directions_are_told_from_dependent_ones(difference, rank):
     factor = LINEAR.factor(values)
     expected = np.linalg.svd(values[:3].T - values[:3].mean(axis=1), compute_uv=False)
     assert factor.rank(LINEAR.terms) == rank
-    assert np.linalg.svd(factor.r[1:, 1:-1], compute_uv=False) == pytest.approx(expected, abs=1e-14 * expected[0], rel=1e-9)
+    found = np.linalg.svd(factor.r[1:, 1:-1], compute_uv=False)
+    assert found == pytest.approx(expected, abs=1e-14 * expected[0], rel=1e-9)
 
 
 def test_a_constant_feature_gets_a_coefficient_of_exactly_zero():
@@ -103,7 +104,8 @@ def test_learning_curve_sizes(study_of):
 def test_a_tiny_table_has_no_scores_and_no_winner(study_of):
     study = study_of(block(5), CUBIC, folds=5, curve_points=10)
     assert study.curve_sizes == [1, 2, 3]
-    assert set(evaluation.compare_models(study).select("r2_test", "cv_mean", "is_best").collect()) == {(None, None, False)}
+    verdicts = evaluation.compare_models(study).select("r2_test", "cv_mean", "is_best")
+    assert verdicts.collect() == [(None, None, False)] * 3
     assert [row.n_rows for row in evaluation.cross_validate(study).collect()] == [1, 1, 1, 1, 0] * 3
     assert {row.val_mean for row in evaluation.learning_curve(study).collect()} == {None}
     assert study.best_model.degree == 1
@@ -124,6 +126,11 @@ def test_a_perfect_line_ties_all_degrees_and_has_no_outliers(study_of):
     assert [row.feature for row in variants.forward_selection(linear).collect()] == ["c", "a", "b"]
 
 
+@pytest.mark.parametrize("n", [1, 5])
+def test_no_row_is_influential_without_spare_degrees_of_freedom(study_of, n):
+    assert variants.influential_rows(study_of(block(n))).collect() == []
+
+
 def test_a_row_that_alone_fixes_a_coefficient_has_no_cooks_distance(study_of):
     values = block(200)
     alone = brute_force.Split(as_table(values), "id", ["a", "b", "c"]).train.id.iloc[0]

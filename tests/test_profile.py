@@ -50,7 +50,8 @@ def test_exact_quantiles_equal_numpy(spark, samples, limits, monkeypatch):
     for (module, name), value in limits.items():
         monkeypatch.setattr(module, name, value)
     rows = [(name, value) for name, values in samples.items() for value in [*values, None, nan, -inf]]
-    found = quantiles.exact_quantiles(local_table(spark, rows, "g string, x double"), ["g"], "x", PROBABILITIES).collect()
+    table = local_table(spark, rows, "g string, x double")
+    found = quantiles.exact_quantiles(table, ["g"], "x", PROBABILITIES).collect()
     assert len(found) == len(samples)
     for name, n, *values in found:
         assert n == len(samples[name])
@@ -144,7 +145,7 @@ def test_scatter_sample_is_uniform(spark, data_dir):
     assert len(sample) == len(sample.merge(complete).drop_duplicates()) == 500
     for name in complete:
         grid = complete[name]
-        sampled, whole = (np.searchsorted(np.sort(rows[name]), grid, "right") / len(rows) for rows in (sample, complete))
+        sampled, whole = (np.sort(rows[name]).searchsorted(grid, "right") / len(rows) for rows in (sample, complete))
         assert np.abs(sampled - whole).max() <= 0.12
 
 
@@ -156,7 +157,7 @@ def test_scatter_sample_ignores_the_layout(spark, odd_dir, tmp_path):
 def test_a_rerun_replaces_the_whole_profile(spark, given_dir, odd_dir, tmp_path):
     for data_dir in (given_dir, odd_dir):
         profiling.profile_cohort_report(spark, data_dir, str(tmp_path))
-    sections = ["histograms", "box_stats", "correlation_matrix", "target_correlations", "trend_lines", "collinear_pairs"]
+    sections = "histograms box_stats correlation_matrix target_correlations trend_lines collinear_pairs".split()
     statements = {name: getattr(profiling_sql, name.upper()) for name in sections}
     for name, sql in (statements | {"summary": profiling_sql.PROFILE_COHORT_REPORT}).items():
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), sql, odd_dir)

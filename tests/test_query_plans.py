@@ -79,7 +79,8 @@ def test_the_rules_of_the_form_reach_the_scan(spark, given_dir):
 
 
 def test_scans_read_only_the_columns_in_use(spark, given_dir):
-    assert "struct<form_id:bigint,bmi:double,bp:bigint,s6:bigint>" in plan_of(intake.clinical_categories(spark, given_dir))
+    plan = plan_of(intake.clinical_categories(spark, given_dir))
+    assert "ReadSchema: struct<form_id:bigint,bmi:double,bp:bigint,s6:bigint>" in plan
 
 
 def test_forms_meet_their_outcomes_without_a_shuffle_for_the_join(spark, given_dir):

@@ -1,4 +1,4 @@
-"""Residual diagnostics across partition borders and on samples too small or too flat to judge."""
+"""Residual diagnostics across partition borders and on samples too small or too flat to assess."""
 
 import numpy as np
 import pytest

@@ -6,7 +6,6 @@ from slopewise.clinical import COHORT, VARIABLES
 from slopewise.operators.incremental import LatestRisk, RunningMoments
 from slopewise.plans import intake, intake_sql, live, live_sql, profiling, profiling_sql
 from slopewise.plans.inputs import scored_valid_forms
-from slopewise.sources.files import RemotePath
 from slopewise.sources.model_store import ModelStore
 from slopewise.sources.snapshots import SnapshotTable
 from tests.support import odd_tables
@@ -97,7 +96,7 @@ def test_the_running_fit_uses_no_row_twice(spark, given_dir, tmp_path, stop_afte
     ids=["patient risk", "moments"],
 )
 def test_a_stopped_merge_goes_on_with_the_next_batch(spark, odd_dir, tmp_path, stop_after, job, sql, batches):
-    commits = stop_after(RemotePath, "write_text", call=2)
+    commits = stop_after(SnapshotTable, "_write", call=2)
     with pytest.raises(RuntimeError, match="stopped by the test"):
         job(spark, odd_dir, str(tmp_path))
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), sql, odd_dir)
@@ -110,7 +109,8 @@ def test_a_quarter_that_gained_rows_is_merged_again(spark, odd_dir, tmp_path):
 
 
 def test_batches_may_be_cut_and_repeated_in_any_way(spark, odd_dir, tmp_path):
-    risk, moments = LatestRisk(spark, str(tmp_path / "risk")), RunningMoments(spark, str(tmp_path / "moments"), VARIABLES)
+    risk = LatestRisk(spark, str(tmp_path / "risk"))
+    moments = RunningMoments(spark, str(tmp_path / "moments"), VARIABLES)
     forms, cohort = scored_valid_forms(spark, odd_dir), COHORT.read(spark, odd_dir)
     for remainder in (1, 0, 1):
         risk.merge(str(remainder), forms.where(f"pmod(hash(form_id), 2) = {remainder}"))

@@ -14,6 +14,7 @@ from slopewise.sources.tables import local_table
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import DEFAULT_FORM, body
 
+DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 FORM_COLUMNS = (
     "form_id bigint, age bigint, sex string, bmi double, bp bigint, "
     "s1 bigint, s2 bigint, s3 bigint, s4 double, s5 double, s6 bigint"
@@ -25,7 +26,7 @@ def read_with_python(text):
         raise ValueError(constant)
 
     def number(value):
-        is_decimal = isinstance(value, str) and re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", value)
+        is_decimal = isinstance(value, str) and DECIMAL.fullmatch(value)
         return float(value) if is_decimal or isinstance(value, float) else None
 
     try:
@@ -43,7 +44,8 @@ def assert_read_like_python(spark, bodies):
 
 
 def test_unusual_bodies_are_read_like_a_strict_json_parser_does(spark):
-    numbers = ["1e999", "-1e999", '"1e999"', "1e-999", "9" * 30, "9" * 400, "0." + "1" * 60, "-0", "01", "+1", ".5", "1."]
+    numbers = ["1e999", "-1e999", '"1e999"', "1e-999", "9" * 30, "9" * 400, "0." + "1" * 60]
+    numbers += ["-0", "01", "+1", ".5", "1."]
     texts = ['"\\u0030.1"', '"0.1\\n"', '"\\t0.1"', '"٣"', '"0.1\t"', '"\\x"', '"\\"Infinity\\""', "-Infinity", "/**/1"]
     others = [body() + end for end in (",{}", "],[{}", "\x00", " \t\r\n")] + ["﻿" + body(), '{"\\u0061ge": 0.1}']
     assert_read_like_python(spark, [*(body(age=value) for value in numbers + texts), *others, body(_damage='"x"')])
@@ -63,7 +65,8 @@ def test_randomly_damaged_bodies_are_read_like_a_strict_json_parser_does(spark):
 
 
 def form_rows(spark, *changes):
-    return local_table(spark, [(key, *(DEFAULT_FORM | change).values()) for key, change in enumerate(changes)], FORM_COLUMNS)
+    rows = [(key, *(DEFAULT_FORM | change).values()) for key, change in enumerate(changes)]
+    return local_table(spark, rows, FORM_COLUMNS)
 
 
 def always(value):
@@ -76,7 +79,8 @@ def test_the_default_form_on_the_model_scale(spark):
 
 
 def test_a_huge_value_stays_finite_on_the_model_scale(spark):
-    assert forms.normalize(form_rows(spark, {"bmi": 1e308}), INTAKE_FORM).first().bmi == pytest.approx(1e308 / 4.4 * 0.0476)
+    normalized = forms.normalize(form_rows(spark, {"bmi": 1e308}), INTAKE_FORM)
+    assert normalized.first().bmi == pytest.approx(1e308 / 4.4 * 0.0476)
 
 
 @pytest.mark.parametrize(
@@ -89,7 +93,8 @@ def test_a_huge_value_stays_finite_on_the_model_scale(spark):
     ],
 )
 def test_the_service_rounds_where_local_mode_clamps(spark, predicted, expected):
-    assert scoring.path_disagreements(form_rows(spark, {}), always(predicted), RULES).drop("form_id").collect() == expected
+    differing = scoring.path_disagreements(form_rows(spark, {}), always(predicted), RULES)
+    assert differing.drop("form_id").collect() == expected
 
 
 def test_the_service_refuses_some_valid_forms(spark):

@@ -60,7 +60,7 @@ def test_formatted_responses_read_back_to_their_values(spark, data_dir, tmp_path
     assert len(rows) == len(expected)
     for row in rows:
         assert {"request_id": row.request_id, **json.loads(row.response)} == expected[row.request_id]
-        assert (row.prediccion, row.nivel) == (expected[row.request_id]["prediccion"], expected[row.request_id]["nivel"])
+        assert (row.prediccion, row.nivel) == tuple(expected[row.request_id][key] for key in ("prediccion", "nivel"))
 
 
 @pytest.mark.parametrize(
@@ -111,7 +111,8 @@ def test_the_fallback_for_forms_is_not_saved(spark, data_dir, tmp_path):
 
 def test_a_stored_model_comes_before_the_fallback(spark, odd_dir, tmp_path):
     ModelStore(spark, str(tmp_path)).save(Model(123.0, {("age",): 0.0}))
-    assert {row.prediccion for row in intake.score_forms_fallback_model(spark, odd_dir, str(tmp_path)).collect()} == {123}
+    scored = intake.score_forms_fallback_model(spark, odd_dir, str(tmp_path))
+    assert {row.prediccion for row in scored.collect()} == {123}
 
 
 def expected_release(data_dir):
@@ -132,7 +133,8 @@ def test_a_release_that_stopped_after_saving_does_not_refit(spark, odd_dir, tmp_
     odd_tables.add_file(tmp_path / "only-requests", "api_requests", rows["api_requests"])
     with pytest.raises(AnalysisException, match="api_requests"):
         service.train_then_serve(spark, str(tmp_path / "only-cohort"), output)
-    assert_same_rows(service.train_then_serve(spark, str(tmp_path / "only-requests"), output), expected_release(odd_dir))
+    resumed = service.train_then_serve(spark, str(tmp_path / "only-requests"), output)
+    assert_same_rows(resumed, expected_release(odd_dir))
 
 
 def test_retraining_saves_a_model_only_if_it_beats_the_served_one(spark, data_dir, tmp_path):

@@ -19,7 +19,8 @@ MODEL = Model(0.1 + 0.2, {("bmi", "bmi", "s5"): -1e-300, ("age",): 1 / 3}, n_tra
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tables")
-    local_table(spark, [("x", 2, 1, 0.5)], "note string, size int, id int, share double").write.parquet(f"{folder}/t.parquet")
+    rows = local_table(spark, [("x", 2, 1, 0.5)], "note string, size int, id int, share double")
+    rows.write.parquet(f"{folder}/t.parquet")
     return str(folder)
 
 
@@ -30,7 +31,7 @@ def test_columns_are_picked_by_name_and_widened(spark, stored):
 
 @pytest.mark.parametrize(
     ("columns", "complaint"),
-    [("weight double", "`weight` is absent"), ("note double", "string, not double"), ("share bigint", "double, not bigint")],
+    [("weight double", "is absent"), ("note double", "string, not double"), ("share bigint", "double, not bigint")],
 )
 def test_a_table_that_breaks_its_declaration_is_refused(spark, stored, columns, complaint):
     with pytest.raises(SchemaError, match=complaint):
@@ -57,6 +58,14 @@ def test_an_unreadable_model_is_an_error_and_stays(spark, tmp_path):
     assert broken.read_text() == "not a model"
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "model").mkdir()
+    (tmp_path / "model" / "thesis.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        ModelStore(spark, str(tmp_path)).save(MODEL)
+    assert (tmp_path / "model" / "thesis.txt").read_text() == "kept"
+
+
 def test_an_empty_registry_serves_nothing(spark):
     with pytest.raises(LookupError):
         model_store.served_model(local_table(spark, [], model_store.REGISTRY_COLUMNS))

@@ -4,7 +4,6 @@ import logging
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from slopewise.plans import profiling, training
@@ -40,7 +39,8 @@ def test_training_job_compares_reports_and_saves_the_winner(spark, data_dir, spl
     for degree, n_terms in zip(DEGREES, (10, 65, 285)):
         scores, folds = split.scores(degree, r2, rmse), split.fold_scores(degree)
         gap = scores[0] - scores[1]
-        expected.append((degree, n_terms, *scores, folds.mean(), folds.std(), gap, gap > 0.1, degree == split.best_degree))
+        verdicts = gap > 0.1, degree == split.best_degree
+        expected.append((degree, n_terms, *scores, folds.mean(), folds.std(), gap, *verdicts))
     assert_same_rows(training.train_select_save_model(spark, data_dir, str(tmp_path)), expected, 1e-6)
 
     def written(name):
@@ -103,7 +103,7 @@ def test_response_curve(spark, data_dir, split):
 def test_forward_feature_selection(spark, data_dir, split):
     def scores(columns):
         model = fit(split.x[:, columns], split.y)
-        return r2(split.y, model.predict(split.x[:, columns])), r2(split.y_test, model.predict(split.x_test[:, columns]))
+        return [r2(y, model.predict(x[:, columns])) for x, y in [(split.x, split.y), (split.x_test, split.y_test)]]
 
     chosen, expected = [], []
     for step in range(1, 11):
@@ -155,7 +155,7 @@ def test_variance_inflation(spark, data_dir):
 def test_order_revenue_models_ignore_the_units_of_the_features(spark, data_dir):
     lines = finite_rows(read(data_dir, "lineitem"), ["l_quantity", "l_extendedprice", "l_discount", "l_tax"])
     by_order = lines.groupby("l_orderkey")
-    x = pd.concat([by_order.size(), by_order.l_quantity.sum(), by_order.l_discount.mean(), by_order.l_tax.mean()], axis=1)
+    x = by_order.agg({"l_quantity": "sum", "l_discount": "mean", "l_tax": "mean"}).assign(lines=by_order.size())
     orders = ((x - x.mean()) / x.std()).assign(target=by_order.l_extendedprice.sum() / 1000)
     split = Split(orders.reset_index(), "l_orderkey", list(x.columns))
     expected = [
