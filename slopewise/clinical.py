@@ -1,6 +1,6 @@
 """The diabetes progression preset: its tables, features, form, bands and scoring rules.
 
-The limits and labels come from a teaching setting and are not validated clinical guidance.
+The limits and labels are illustrative, not validated clinical guidance.
 """
 
 from slopewise.functions.bands import Band, Bands

@@ -9,7 +9,7 @@ routes do the same operations in the same order and return the same bits.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,29 +46,41 @@ def _compute(nested: _Nested, values: Mapping[str, np.ndarray | float]) -> np.nd
     return total
 
 
+def _are_small(models: Sequence[Model]) -> bool:
+    return sum(len(model.coefficients) for model in models) <= MAX_NATIVE_TERMS
+
+
+def _arrow_column(
+    compute: Callable[[dict[str, np.ndarray]], pa.Array], returns: str, models: Sequence[Model], *others: str
+) -> Column:
+    """A column computed batch by batch from the models' features and any other columns, with null as NaN."""
+    names = [*sorted({name for model in models for name in model.features}), *others]
+
+    @F.arrow_udf(returns)
+    def predict(*columns: pa.Array) -> pa.Array:
+        with np.errstate(invalid="ignore", over="ignore"):
+            return compute({name: column.to_numpy(zero_copy_only=False) for name, column in zip(names, columns)})
+
+    return predict(*(F.expr(f"double({quoted(name)})") for name in names))
+
+
 def evaluate(model: Model, values: Mapping[str, np.ndarray | float]) -> np.ndarray | float:
-    """The model's value at in-memory points, for curves and other fixed-size grids."""
+    """The model's value at points held in memory."""
     return _compute(_nest(model.intercept, model.coefficients), values)
 
 
 def predictions(models: Sequence[Model]) -> Column:
     """An array with each model's prediction for the row; null where a feature it uses is null."""
-    nested = [_nest(model.intercept, model.coefficients) for model in models]
-    if sum(len(model.coefficients) for model in models) <= MAX_NATIVE_TERMS:
-        return F.array(*(F.expr(f"nanvl({_as_sql(polynomial)}, NULL)") for polynomial in nested))
-    features = sorted({name for model in models for name in model.features})
+    if _are_small(models):
+        sums = (_as_sql(_nest(model.intercept, model.coefficients)) for model in models)
+        return F.array(*(F.expr(f"nanvl({total}, NULL)") for total in sums))
 
-    @F.arrow_udf("array<double>")
-    def predict(*columns: pa.Array) -> pa.Array:
-        values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(features, columns)}
-        result = np.empty((len(columns[0]), len(nested)))
-        with np.errstate(invalid="ignore", over="ignore"):
-            for index, polynomial in enumerate(nested):
-                result[:, index] = _compute(polynomial, values)
-        offsets = np.arange(0, result.size + 1, len(nested), dtype=np.int32)
+    def each_model(values: dict[str, np.ndarray]) -> pa.Array:
+        result = np.column_stack(np.broadcast_arrays(*(evaluate(model, values) for model in models)))
+        offsets = np.arange(0, result.size + 1, len(models), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(result.ravel(), from_pandas=True))
 
-    return predict(*(F.col(name).cast("double") for name in features))
+    return _arrow_column(each_model, "array<double>", models)
 
 
 def prediction(model: Model) -> Column:
@@ -76,6 +88,21 @@ def prediction(model: Model) -> Column:
     return predictions([model])[0]
 
 
+def prediction_of_chosen(models: Sequence[Model], choice: str) -> Column:
+    """The prediction of the model whose index stands in the column `choice`; null if there is no such model."""
+    if _are_small(models):
+        return F.get(predictions(models), choice)
+
+    def own_model(values: dict[str, np.ndarray]) -> pa.Array:
+        result = np.full(len(values[choice]), np.nan)
+        for index, model in enumerate(models):
+            if (rows := values[choice] == index).any():
+                result[rows] = evaluate(model, {name: column[rows] for name, column in values.items()})
+        return pa.array(result, from_pandas=True)
+
+    return _arrow_column(own_model, "double", models, choice)
+
+
 def term_values(terms: Sequence[Term]) -> Column:
     """An array with the value of each monomial for the row."""
     return F.expr("array(" + ", ".join(" * ".join(map(quoted, term)) for term in terms) + ")")

@@ -42,7 +42,7 @@ def _fold_scores(study: Study) -> dict[int, list[float | None]]:
         others = study.outside(fold)
         models = study.fit_degrees(others) if others.n else {}
         for degree in study.degrees:
-            scores[degree].append(study.between(fold.start, fold.stop).score(models[degree]).r2 if models else None)
+            scores[degree].append(study.inside(fold).score(models[degree]).r2 if models else None)
     return scores
 
 
@@ -59,14 +59,15 @@ def cross_validate(study: Study) -> DataFrame:
 
 def learning_curve(study: Study) -> DataFrame:
     """Training and validation R² over the folds, for each degree and growing training size."""
+    held_out = [study.inside(fold) for fold in study.folds]
     rows = []
     for size in study.curve_sizes:
         fitted_on = [study.outside(fold, size) for fold in study.folds]
-        held_out = [study.between(fold.start, fold.stop) for fold in study.folds]
-        fits = [study.fit_degrees(factor) for factor in fitted_on]
+        # Folds that lie beyond the first rows all leave the same training rows, and share one fit.
+        fits = {factor: study.fit_degrees(factor) for factor in set(fitted_on)}
         for degree in study.degrees:
-            training = [factor.score(fit[degree]).r2 for factor, fit in zip(fitted_on, fits)]
-            validation = [factor.score(fit[degree]).r2 for factor, fit in zip(held_out, fits)]
+            training = [factor.score(fits[factor][degree]).r2 for factor in fitted_on]
+            validation = [fold.score(fits[factor][degree]).r2 for fold, factor in zip(held_out, fitted_on)]
             rows.append((degree, size, *mean_and_std(training), *mean_and_std(validation)))
     columns = "degree int, train_size bigint, train_mean double, train_std double, val_mean double, val_std double"
     return local_table(study.spark, rows, columns)

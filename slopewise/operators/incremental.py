@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from itertools import combinations_with_replacement
 
@@ -18,8 +18,9 @@ _RISK_COLUMNS = (
     "patient_id bigint, submitted_at timestamp, form_id bigint, clinic_id bigint, prediccion double, nivel string"
 )
 _MOMENT_COLUMNS = (
-    "col_a string, col_b string, n bigint, mean_a double, mean_b double, squares_a double, squares_b double, "
-    "products double, min_a double, max_a double, min_b double, max_b double, covariance double, r double"
+    "batch string, col_a string, col_b string, n bigint, mean_a double, mean_b double, "
+    "squares_a double, squares_b double, products double, min_a double, max_a double, min_b double, max_b double, "
+    "covariance double, r double"
 )
 
 _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
@@ -58,40 +59,50 @@ class LatestRisk:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = SnapshotTable(path, local_table(spark, [], _RISK_COLUMNS))
 
-    def merge(self, batch: str, scored_forms: DataFrame) -> bool:
-        """Insert new patients and update older rows, unless the named batch is already in the table."""
+    def merge(self, batch: str, scored_forms: DataFrame, revision: int = 0) -> bool:
+        """Insert new patients and update older rows, unless this revision of the batch is already in the table."""
 
         def merged(stored: DataFrame) -> DataFrame:
             arrivals = scored_forms.dropna(subset="patient_id").select(*stored.columns)
             latest = F.max(F.struct("submitted_at", "form_id", "clinic_id", "prediccion", "nivel")).alias("latest")
             return stored.unionByName(arrivals).groupBy("patient_id").agg(latest).select("patient_id", "latest.*")
 
-        return self._table.apply(batch, merged)
+        return self._table.apply(f"{batch}/{revision}", merged)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
 class RunningMoments:
-    """Stored means, covariances and correlations, with one row per pair of columns however many rows come."""
+    """Stored means, covariances and correlations of every pair of columns.
+
+    Beside the total, the table keeps each batch's own moments, which take a row per pair however many
+    rows the batch has. A batch that is revised can thus be exchanged without reading any other.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
         self._spark = spark
-        self._pairs = list(combinations_with_replacement(columns, 2))
-        self._table = SnapshotTable(path, self._as_table(Pair(*names) for names in self._pairs))
+        self._names = list(combinations_with_replacement(columns, 2))
+        self._table = SnapshotTable(path, self._as_table([]))
 
-    def merge(self, batch: str, rows: DataFrame) -> bool:
-        """Add rows to the summary, unless the named batch is already in it."""
+    def merge(self, batch: str, rows: DataFrame, revision: int = 0) -> bool:
+        """Add a batch in place of any other revision of it, unless this one is already in the table."""
 
         def merged(stored: DataFrame) -> DataFrame:
-            earlier = {(row.col_a, row.col_b): Pair(*row) for row in stored.drop("covariance", "r").collect()}
-            fresh = measure_pairs(rows, self._pairs)
-            return self._as_table(Pair.merge([earlier[names], pair]) for names, pair in zip(self._pairs, fresh))
+            others = stored.where(F.col("batch") != batch).drop("covariance", "r").collect()
+            parts = [(name, Pair(*figures)) for name, *figures in others]
+            return self._as_table(parts + [(batch, pair) for pair in measure_pairs(rows, self._names)])
 
-        return self._table.apply(batch, merged)
+        return self._table.apply(f"{batch}/{revision}", merged)
 
     def read(self) -> DataFrame:
-        return self._table.read().select("col_a", "col_b", "n", "mean_a", "mean_b", "covariance", "r")
-
-    def _as_table(self, pairs: Iterable[Pair]) -> DataFrame:
-        return local_table(self._spark, [(*astuple(pair), pair.covariance, pair.r) for pair in pairs], _MOMENT_COLUMNS)
+        totals = self._table.read().where("batch IS NULL")
+        return totals.select("col_a", "col_b", "n", "mean_a", "mean_b", "covariance", "r")
+
+    def _as_table(self, parts: list[tuple[str, Pair]]) -> DataFrame:
+        by_names = {names: [Pair(*names)] for names in self._names}
+        for _, pair in parts:
+            by_names[pair.col_a, pair.col_b].append(pair)
+        totals = [(None, Pair.merge(pairs)) for pairs in by_names.values()]
+        rows = [(batch, *astuple(pair), pair.covariance, pair.r) for batch, pair in parts + totals]
+        return local_table(self._spark, rows, _MOMENT_COLUMNS)

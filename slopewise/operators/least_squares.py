@@ -53,7 +53,7 @@ class Score:
         return math.sqrt(self.sse / self.n) if self.n else None
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Factor:
     """The summary of `n` rows: `r` has a column for the constant, each term and the target.
 

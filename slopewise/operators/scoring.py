@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slopewise.functions.bands import Bands
 from slopewise.functions.columns import computed_once, constant_array, look_up
 from slopewise.functions.numeric import clamp
-from slopewise.functions.polynomial import predictions
+from slopewise.functions.polynomial import prediction_of_chosen
 from slopewise.model import Model
 from slopewise.operators.forms import Form, distinct_forms, normalize, validate_forms
 from slopewise.operators.predict import predict
@@ -87,7 +87,7 @@ def score_requests_as_of(valid: DataFrame, history: Sequence[SavedModel], rules:
     in_effect = F.size(F.filter(saved_at, lambda saved: saved <= F.unix_micros("received_at"))) - 1
     scores = {
         "model_id": F.get(constant_array(entry.model_id for entry in history), "_index").cast("long"),
-        "prediccion": rules.service_score(F.get(predictions([entry.model for entry in history]), "_index")),
+        "prediccion": rules.service_score(prediction_of_chosen([entry.model for entry in history], "_index")),
     }
     return rules.with_level(valid.withColumn("_index", in_effect).withColumns(scores).drop("_index"))
 

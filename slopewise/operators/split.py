@@ -34,6 +34,12 @@ def shuffle_hash(key: str, seed: int | str) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
+def _hash_in_order(df: DataFrame, order: str) -> Column:
+    """Row numbers stretched over the whole range of hex texts, so that they sort and bucket like hashes."""
+    highest = df.agg(F.max(order)).first()[0] or 1
+    return F.lower(F.lpad(F.hex(F.shiftleft(F.col(order).cast("long"), 64 - highest.bit_length())), 16, "0"))
+
+
 def _prefix(digits: int) -> Column:
     return F.substring(HASH, 1, digits)
 
@@ -53,13 +59,16 @@ class Holdout:
     """Rows in hash order: positions below `n_test` are the test set, the others the training set.
 
     `key` must be unique and never null. `rows` is the input with its hash in the column `HASH`.
+    To repeat a split made elsewhere, name in `order` a column that numbers the rows from 0 as shuffled there.
     """
 
-    def __init__(self, df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> None:
+    def __init__(
+        self, df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED, order: str | None = None
+    ) -> None:
         if not 0 <= test_share <= 1:
             raise ValueError(f"The test share must be from 0 to 1, not {test_share}.")
         self.key = key
-        self.rows = df.withColumn(HASH, shuffle_hash(key, seed))
+        self.rows = df.withColumn(HASH, _hash_in_order(df, order) if order else shuffle_hash(key, seed))
         self._digits = _bucket_digits(df)
         self._prefixes, self._counts = _count_by_prefix(self.rows, self._digits)
         if None in self._prefixes:

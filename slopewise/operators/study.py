@@ -37,7 +37,8 @@ class Study:
 
     The line of rows is cut wherever a set, one of the `folds` or one of the `curve_points` training
     sizes ends, and each piece gets a factor. Every fit and score after that merges those factors and
-    reads no rows. `unit_free` is for features that are not on a common scale.
+    reads no rows. `unit_free` is for features that are not on a common scale; the remaining options
+    are those of `Holdout`.
     """
 
     def __init__(
@@ -51,11 +52,12 @@ class Study:
         unit_free: bool = False,
         test_share: float = TEST_SHARE,
         seed: int = SEED,
+        order: str | None = None,
     ) -> None:
         self.spark = df.sparkSession
         self.design = design
         self._unit_free = unit_free
-        self.holdout = holdout = Holdout(df.where(is_finite(*design.columns)), key, test_share, seed)
+        self.holdout = holdout = Holdout(df.where(is_finite(*design.columns)), key, test_share, seed, order)
         logger.info("Split into %d training and %d test rows", holdout.n_train, holdout.n_test)
 
         fold_edges = holdout.fold_edges(folds)
@@ -75,11 +77,11 @@ class Study:
 
     @property
     def test(self) -> Factor:
-        return self.between(0, self.holdout.n_test)
+        return self._between(0, self.holdout.n_test)
 
     @property
     def train(self) -> Factor:
-        return self.between(self.holdout.n_test, self.holdout.n)
+        return self._between(self.holdout.n_test, self.holdout.n)
 
     @cached_property
     def models(self) -> dict[int, Model]:
@@ -101,7 +103,19 @@ class Study:
         features = self.design.features
         return {degree: rows.fit(monomials(features, degree), unit_free=self._unit_free) for degree in self.degrees}
 
-    def between(self, start: int, stop: int) -> Factor:
+    def inside(self, fold: Fold) -> Factor:
+        """The factor of a fold's rows."""
+        return self._between(fold.start, fold.stop)
+
+    def outside(self, fold: Fold, size: int | None = None) -> Factor:
+        """The factor of the training rows outside a fold, or of the first `size` of them."""
+        first = self.holdout.n_test
+        end = self.holdout.n if size is None else fold.end_of_first(first, size)
+        if end <= fold.start:
+            return self._between(first, end)
+        return Factor.merge([self._between(first, fold.start), self._between(fold.stop, end)])
+
+    def _between(self, start: int, stop: int) -> Factor:
         """The factor of the rows between two cuts. It extends the longest known span with that start."""
         if start == stop:
             return self.design.summarizer.empty()
@@ -110,11 +124,3 @@ class Study:
             pieces = [self._pieces[index] for index in range(self._edges.index(known), self._edges.index(stop))]
             self._spans[start, stop] = Factor.merge([self._spans[start, known], *pieces] if known > start else pieces)
         return self._spans[start, stop]
-
-    def outside(self, fold: Fold, size: int | None = None) -> Factor:
-        """The factor of the training rows outside a fold, or of the first `size` of them."""
-        first = self.holdout.n_test
-        end = self.holdout.n if size is None else fold.end_of_first(first, size)
-        if end <= fold.start:
-            return self.between(first, end)
-        return Factor.merge([self.between(first, fold.start), self.between(fold.stop, end)])

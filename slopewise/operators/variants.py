@@ -46,7 +46,7 @@ def ridge_sweep(study: Study, exponents: Sequence[int]) -> DataFrame:
     penalties = [10.0**exponent for exponent in exponents]
     fold_scores = []
     for fold in study.folds:
-        held_out = study.between(fold.start, fold.stop)
+        held_out = study.inside(fold)
         fold_scores.append([held_out.score(model).r2 for model in study.outside(fold).fit_ridge(penalties)])
     cv_means = [mean_and_std(scores)[0] for scores in zip(*fold_scores)]
     best = None if None in cv_means else max(zip(cv_means, exponents))[1]
@@ -128,11 +128,9 @@ def influential_rows(study: Study) -> DataFrame:
     variance = train.score(model).sse / (train.n - parameters)
     axes = [_as_model(design, weights) for weights in train.orthonormal_basis().T]
     length = " + ".join(f"fitted[{axis}] * fitted[{axis}]" for axis in range(1, len(axes) + 1))
-    rows = study.holdout.train.select("*", computed_once(predictions([model, *axes]).alias("fitted"))).select(
-        study.holdout.key,
-        (F.col(design.target) - F.col("fitted")[0]).alias("residual"),
-        F.expr(length).alias("leverage"),
-    )
+    fitted = study.holdout.train.withColumn("fitted", predictions([model, *axes]))
+    error = F.col(design.target) - F.col("fitted")[0]
+    rows = fitted.select(study.holdout.key, computed_once(error.alias("residual"), F.expr(length).alias("leverage")))
     residual, leverage = F.col("residual"), F.col("leverage")
     distance = F.try_divide(residual * residual * leverage, parameters * variance * (1 - leverage) * (1 - leverage))
     return rows.withColumn("cooks_distance", distance).where(

@@ -127,5 +127,5 @@ def upsert_patient_risk(spark: SparkSession, data_dir: str, output_dir: str | No
     arrived = INTAKE_FORMS.read(spark, data_dir)
     scored = scoring.score_valid_forms(arrived, current_model(spark, data_dir), RULES)
     for quarter in calendar_periods(arrived, "received_at", "quarter"):
-        table.merge(f"{quarter.name}/{quarter.n_rows}", scored.where(quarter.holds_row))
+        table.merge(quarter.name, scored.where(quarter.holds_row), revision=quarter.n_rows)
     return table.read().drop("submitted_at")

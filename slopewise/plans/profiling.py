@@ -161,12 +161,12 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_profile_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep means, covariances and correlations current, adding each year of enrolments once.
+    """Keep means, covariances and correlations current in the table `moments`, year by year of enrolment.
 
-    A year that is in the stored table `moments` counts as closed, and its values are not read again.
+    A rerun skips the years that are already in the table, unless they have gained rows since.
     """
     moments = RunningMoments(spark, f"{output_folder(spark, output_dir, 'profile')}/moments", VARIABLES)
     cohort = ENROLMENTS.read(spark, data_dir)
     for year in calendar_periods(cohort, "enrolled_at", "year"):
-        moments.merge(year.name, cohort.where(year.holds_row))
+        moments.merge(year.name, cohort.where(year.holds_row), revision=year.n_rows)
     return moments.read()

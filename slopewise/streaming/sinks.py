@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from slopewise.sources.reports import ROUTE, with_route
 from slopewise.sources.snapshots import SnapshotTable
 from slopewise.sources.tables import local_table
+from slopewise.sources.workspace import is_local
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -26,12 +27,15 @@ STATE_ON_DISK = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB for the streams started meanwhile, unless the session names a state store of its own."""
-    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
-    borrowed = unset if _PROVIDER in unset else []
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the streams started meanwhile. Whatever the session has chosen itself stays."""
+    defaults = dict(STATE_ON_DISK) if spark.conf.get(_PROVIDER, None) is None else {}
+    if is_local(spark):
+        # Spark never coalesces state partitions, and each of its default 200 opens a store of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    borrowed = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in borrowed:
-        spark.conf.set(key, STATE_ON_DISK[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -75,7 +79,7 @@ class StreamRun:
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_on_disk(self.spark):
+        with _stream_defaults(self.spark):
             query = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/_progress").start()
         try:
             query.awaitTermination()

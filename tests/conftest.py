@@ -15,6 +15,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Tiny tables gain nothing from large memory pages.
+        "spark.buffer.pageSize": "1m",
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -108,6 +108,11 @@ def test_a_quarter_that_gained_rows_is_merged_again(spark, odd_dir, tmp_path):
     assert_matches_sql(result, intake_sql.UPSERT_PATIENT_RISK, odd_dir)
 
 
+def test_a_year_that_gained_rows_is_counted_once(spark, odd_dir, tmp_path):
+    result = run_as_files_arrive(spark, profiling.incremental_profile_merge, ["cohort"], tmp_path)
+    assert_matches_sql(result, profiling_sql.INCREMENTAL_PROFILE_MERGE, odd_dir)
+
+
 def test_batches_may_be_cut_and_repeated_in_any_way(spark, odd_dir, tmp_path):
     risk = LatestRisk(spark, str(tmp_path / "risk"))
     moments = RunningMoments(spark, str(tmp_path / "moments"), VARIABLES)

@@ -1,6 +1,7 @@
 """The hash split: exact sizes, repeatability, and the path that large tables take."""
 
 import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -27,6 +28,14 @@ def test_other_shares_and_seeds(spark):
     assert {row.id for row in holdout.test.collect()} == set(lined_up(100, seed=7)[:7])
 
 
+def test_a_split_made_elsewhere_can_be_repeated(spark):
+    shuffled = random.Random(1).sample(range(442), 442)
+    holdout = Holdout(local_table(spark, enumerate(shuffled), "place int, id int"), "id", order="place")
+    rows = train_test_split(holdout).orderBy("split", "pos").collect()
+    assert [row.id for row in rows] == shuffled
+    assert [row.split for row in rows] == ["test"] * 89 + ["train"] * 353
+
+
 def test_the_first_folds_take_the_spare_rows(spark):
     folds = [row.fold for row in kfold_assign(Holdout(spark.range(442), "id")).orderBy("pos").collect()]
     assert folds == sorted(folds)
