@@ -22,10 +22,16 @@ from slopewise.operators.profile import name_variables, to_long
 from slopewise.operators.summaries import Summarizer
 from slopewise.sources.tables import local_table
 
+# Two features count as collinear from this absolute correlation on.
 COLLINEAR_FROM = 0.70
+
+# How many features are singled out by the size of their correlation with the target, and by its value.
 STRONGEST = 6
 HIGHEST = 3
 
+# Correlations that agree to this many places differ only by rounding, and are ranked as tied.
+_TIE_PLACES = 12
+
 
 @dataclass(frozen=True)
 class Pair:
@@ -165,11 +171,11 @@ class Correlations:
 
     def strongest(self, count: int | None = None) -> list[Pair]:
         """The feature-target pairs that have a correlation, by its falling absolute value."""
-        return sorted(self._with_target(), key=lambda pair: -abs(pair.r))[:count]
+        return sorted(self._with_target(), key=lambda pair: -round(abs(pair.r), _TIE_PLACES))[:count]
 
     def target_ranking(self) -> DataFrame:
         """Each feature's correlation with the target, ranked by value, by size and among the negative ones."""
-        signed = _ranks(sorted(self._with_target(), key=lambda pair: -pair.r))
+        signed = _ranks(sorted(self._with_target(), key=lambda pair: -round(pair.r, _TIE_PLACES)))
         absolute = _ranks(self.strongest())
         negative = _ranks(pair for pair in self.strongest() if pair.r < 0)
         rows = [

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -36,13 +36,16 @@ def mean_and_std(scores: Sequence[float | None]) -> tuple[float | None, float |
     return (None, None) if None in scores else (statistics.fmean(scores), statistics.pstdev(scores))
 
 
-def _fold_scores(study: Study) -> dict[int, list[float | None]]:
-    scores = {degree: [] for degree in study.degrees}
+def fold_scores(
+    study: Study, labels: Sequence[int], fit: Callable[[Factor], Mapping[int, Model]]
+) -> dict[int, list[float | None]]:
+    """The R² on each fold of each labelled model that `fit` draws from the rows outside it, if there are any."""
+    scores = {label: [] for label in labels}
     for fold in study.folds:
         others = study.outside(fold)
-        models = study.fit_degrees(others) if others.n else {}
-        for degree in study.degrees:
-            scores[degree].append(study.inside(fold).score(models[degree]).r2 if models else None)
+        models = fit(others) if others.n else None
+        for label in labels:
+            scores[label].append(study.inside(fold).score(models[label]).r2 if models else None)
     return scores
 
 
@@ -50,7 +53,7 @@ def cross_validate(study: Study) -> DataFrame:
     """Each degree's R² on each fold after refitting without it, beside their mean and spread."""
     rows = [
         (degree, number, fold.size, scores[number], *mean_and_std(scores))
-        for degree, scores in _fold_scores(study).items()
+        for degree, scores in fold_scores(study, study.degrees, study.fit_degrees).items()
         for number, fold in enumerate(study.folds)
     ]
     columns = "degree int, fold int, n_rows bigint, r2 double, cv_mean double, cv_std double"
@@ -75,11 +78,11 @@ def learning_curve(study: Study) -> DataFrame:
 
 def compare_models(study: Study) -> DataFrame:
     """One unrounded row of scores and verdicts per degree. Without folds, the cv columns are null."""
-    fold_scores = _fold_scores(study)
+    by_fold = fold_scores(study, study.degrees, study.fit_degrees)
     rows = []
     for degree, model in study.models.items():
         train, test = study.train.score(model), study.test.score(model)
-        scores = (train.r2, test.r2, train.rmse, test.rmse, *mean_and_std(fold_scores[degree]))
+        scores = (train.r2, test.r2, train.rmse, test.rmse, *mean_and_std(by_fold[degree]))
         rows.append((degree, len(model.coefficients), train.n, test.n, *scores, degree == study.best_degree))
     columns = (
         "degree int, n_terms int, n_train bigint, n_test bigint, r2_train double, r2_test double, "
@@ -160,12 +163,12 @@ def response_curve(study: Study, feature: str, points: int = 200) -> DataFrame:
     Range and means are those of both sets together. This traces one typical record; it is not an
     average over the rows.
     """
-    whole = Factor.merge([study.test, study.train])
+    models, whole = study.models, Factor.merge([study.test, study.train])
     grid = np.linspace(*whole.ranges[feature], points)
     record = {name: whole.mean(name) for name in study.design.features} | {feature: grid}
     rows = [
         (degree, point, x, value)
-        for degree, model in study.models.items()
+        for degree, model in models.items()
         for point, (x, value) in enumerate(zip(grid, evaluate(model, record)))
     ]
     return local_table(study.spark, rows, "degree int, point int, x double, prediction double")

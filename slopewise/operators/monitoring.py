@@ -18,6 +18,7 @@ from slopewise.model import Model
 from slopewise.operators.groups import GroupFigures
 from slopewise.operators.predict import predict
 from slopewise.operators.profile import basic_statistics, name_variables, sketched_quartiles, to_long
+from slopewise.operators.quantiles import sketch_salt
 from slopewise.operators.scoring import ScoringRules
 
 DRIFT_BINS = 25
@@ -112,6 +113,7 @@ def feature_drift(valid: DataFrame, labelled: DataFrame, features: Sequence[str]
         spanned = baseline.attach(values, "left").withColumn("width", (F.col("max") - F.col("min")) / bins)
         return spanned.withColumn("bin", bin_index("value", "min", "width", bins))
 
+    # At most a row per feature and bin, which bounds the broadcast below.
     expected = (
         binned(to_long(labelled, features).dropna(subset="value"))
         .groupBy("variable", "bin")
@@ -141,13 +143,12 @@ def patients_per_level(scored_forms: DataFrame) -> DataFrame:
 
     The monthly sketches are merged for the total, so the forms are read once and no id is shuffled.
     """
-    month = F.date_format(utc_month("submitted_at"), "yyyy-MM")
     monthly = (
         scored_forms.dropna(subset="patient_id")
-        .groupBy(utc_month("submitted_at"), "nivel")
-        .agg(month.alias("month"), F.count("*").alias("n_rows"), F.hll_sketch_agg("patient_id", _HLL_BITS).alias("ids"))
+        .groupBy(utc_month("submitted_at").alias("month"), "nivel", sketch_salt())
+        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("patient_id", _HLL_BITS).alias("ids"))
     )
-    periods = monthly.withColumn("period", F.explode(F.array("month", F.lit("all"))))
+    periods = monthly.withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
     return periods.groupBy("period", "nivel").agg(
         F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("n_patients")
     )

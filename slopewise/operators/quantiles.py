@@ -103,12 +103,17 @@ def exact_quantiles(
     )
 
 
+def sketch_salt() -> Column:
+    """A further grouping key for a first merge of sketches. It is constant in a task, so it adds no sketches."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_SKETCH)
+
+
 def sketched_quantiles(df: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[float]) -> DataFrame:
     """In one pass, each group's exact `n`, `min` and `max` of the finite values and approximate `quantiles`.
 
     The sketch is randomised, so on large groups two runs may differ within its error.
     """
-    partial = df.where(is_finite(value)).groupBy(*by, F.floor(F.spark_partition_id() / TASKS_PER_SKETCH)).agg(
+    partial = df.where(is_finite(value)).groupBy(*by, sketch_salt()).agg(
         F.count("*").alias("n"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),

@@ -140,7 +140,7 @@ def shapiro_wilk(ranked: DataFrame, by: str, alpha: float = NORMALITY_ALPHA) ->
         (n * F.covar_pop(score, "residual")).alias("products"),
         F.array(*(F.sum(F.when(_depth() == depth, signed).otherwise(0.0)) for depth in (1, 2))).alias("end_ranges"),
     )
-    finish = F.udf(lambda *sums: shapiro_wilk_from_sums(*sums), "w double, p double")
+    finish = F.udf(shapiro_wilk_from_sums, "w double, p double", useArrow=True)
     tested = sums.withColumn("test", finish("n", "squares", "score_squares", "products", "end_ranges"))
     return tested.select(
         by,

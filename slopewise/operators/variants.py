@@ -15,8 +15,8 @@ from slopewise.functions.columns import computed_once, quoted
 from slopewise.functions.numeric import is_finite
 from slopewise.functions.polynomial import prediction, predictions
 from slopewise.model import INTERCEPT, Model, monomials
-from slopewise.operators.evaluation import mean_and_std
-from slopewise.operators.least_squares import Design
+from slopewise.operators.evaluation import fold_scores, mean_and_std
+from slopewise.operators.least_squares import Design, Factor
 from slopewise.operators.study import Study
 from slopewise.sources.tables import local_table
 
@@ -43,16 +43,15 @@ def ridge_sweep(study: Study, exponents: Sequence[int]) -> DataFrame:
 
     The best is chosen by cross-validation, the largest penalty on ties, so the test score stays honest.
     """
-    penalties = [10.0**exponent for exponent in exponents]
-    fold_scores = []
-    for fold in study.folds:
-        held_out = study.inside(fold)
-        fold_scores.append([held_out.score(model).r2 for model in study.outside(fold).fit_ridge(penalties)])
-    cv_means = [mean_and_std(scores)[0] for scores in zip(*fold_scores)]
-    best = None if None in cv_means else max(zip(cv_means, exponents))[1]
+
+    def fit(rows: Factor) -> dict[int, Model]:
+        return dict(zip(exponents, rows.fit_ridge([10.0**exponent for exponent in exponents])))
+
+    cv_means = {exponent: mean_and_std(scores)[0] for exponent, scores in fold_scores(study, exponents, fit).items()}
+    best = None if None in cv_means.values() else max(exponents, key=lambda exponent: (cv_means[exponent], exponent))
     rows = [
-        (exponent, cv_mean, study.train.score(model).r2, study.test.score(model).r2, exponent == best)
-        for exponent, cv_mean, model in zip(exponents, cv_means, study.train.fit_ridge(penalties))
+        (exponent, cv_means[exponent], study.train.score(model).r2, study.test.score(model).r2, exponent == best)
+        for exponent, model in fit(study.train).items()
     ]
     columns = "log10_penalty int, cv_mean double, r2_train double, r2_test double, is_best boolean"
     return local_table(study.spark, rows, columns)

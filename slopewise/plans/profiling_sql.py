@@ -36,7 +36,7 @@ pairs AS (
     SELECT * REPLACE (coalesce(n, 0) AS n)
     FROM (FROM variables a(col_a, place_a), variables b(col_b, place_b)) LEFT JOIN measured USING (col_a, col_b)),
 with_target AS (SELECT col_a AS feature, * FROM pairs WHERE col_b = 'target' AND col_a <> 'target'),
-strongest AS (FROM with_target WHERE r NOTNULL ORDER BY abs(r) DESC, place_a LIMIT 6)"""
+strongest AS (FROM with_target WHERE r NOTNULL ORDER BY round(abs(r), 12) DESC, place_a LIMIT 6)"""
 
 PROFILE_COHORT_REPORT = f"""
 WITH {CELLS}, {_DESCRIBED}, {_PAIRS}
@@ -100,9 +100,9 @@ SELECT col_a, col_b, n, r FROM pairs WHERE place_a < place_b AND col_b <> 'targe
 
 TARGET_CORRELATIONS = f"""
 WITH {CELLS}, {_PAIRS}, ranks AS (
-    SELECT feature, (row_number() OVER (ORDER BY r DESC, place_a))::INT AS signed_rank,
-           (row_number() OVER (ORDER BY abs(r) DESC, place_a))::INT AS abs_rank,
-           CASE WHEN r < 0 THEN (row_number() OVER (ORDER BY r, place_a))::INT END AS negative_rank
+    SELECT feature, (row_number() OVER (ORDER BY round(r, 12) DESC, place_a))::INT AS signed_rank,
+           (row_number() OVER (ORDER BY round(abs(r), 12) DESC, place_a))::INT AS abs_rank,
+           CASE WHEN r < 0 THEN (row_number() OVER (ORDER BY round(r, 12), place_a))::INT END AS negative_rank
     FROM with_target WHERE r NOTNULL)
 SELECT feature, r, sign(r)::INT AS sign, signed_rank, abs_rank, negative_rank,
        (signed_rank <= 3) IS TRUE AS is_top3, (abs_rank <= 6) IS TRUE AS is_top6
