@@ -127,12 +127,16 @@ def describe(
         F.max(F.when(value <= high, value)).alias("whisker_hi"),
         F.count_if((value < low) | (value > high)).alias("n_outliers"),
     )
-    finished = {
-        "n_missing": F.col("n_rows") - F.col("n"),
-        "whisker_lo": F.least("whisker_lo", "q25"),
-        "whisker_hi": F.greatest("whisker_hi", "q75"),
-    }
-    return name_variables(fences.attach(totals, "left").withColumns(finished), columns)
+    return name_variables(fences.attach(totals, "left"), columns).select(
+        *keys,
+        "n_rows",
+        "n",
+        (F.col("n_rows") - F.col("n")).alias("n_missing"),
+        *("mean", "std", "min", *QUARTILES, "max", "fence_lo", "fence_hi"),
+        F.least("whisker_lo", "q25").alias("whisker_lo"),
+        F.greatest("whisker_hi", "q75").alias("whisker_hi"),
+        "n_outliers",
+    )
 
 
 def iqr_outliers(df: DataFrame, key: str, columns: Sequence[str], reach: float = FENCE_REACH) -> DataFrame:

@@ -23,7 +23,7 @@ from slopewise.operators.least_squares import Design
 from slopewise.operators.requests import valid_requests
 from slopewise.operators.scoring import Advice, score_valid_forms
 from slopewise.operators.study import Study
-from slopewise.sources.model_store import served_model
+from slopewise.sources.model_store import ModelStore, served_model
 from slopewise.sources.tables import spread
 
 
@@ -42,8 +42,9 @@ def fallback_model(spark: SparkSession, data_dir: str) -> Model:
     return cohort_study(spark, data_dir, LINEAR).models[1]
 
 
-def current_model(spark: SparkSession, data_dir: str) -> Model:
-    return served_model(SAVED_MODELS.read(spark, data_dir))
+def current_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Model:
+    """The model that a job saved in `model_dir`, or without that folder the newest of the saved models."""
+    return ModelStore(spark, model_dir).load() if model_dir else served_model(SAVED_MODELS.read(spark, data_dir))
 
 
 def current_advice(spark: SparkSession, data_dir: str) -> Advice:

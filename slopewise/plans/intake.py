@@ -27,26 +27,30 @@ def _distinct_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_forms(INTAKE_FORMS.read(spark, data_dir).where(INTAKE_FORM.accepts))
 
 
-def score_forms_local(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_forms_local(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score every form in local mode with the current model, and return a row for each.
 
     In the table `answers`, accepted forms have their entered and normalised values and their
     categories, and quarantined ones their failing fields.
     """
     labelled = forms.categorize(INTAKE_FORMS.read(spark, data_dir), INTAKE_FORM)
-    scored = scoring.score_forms_locally(labelled, current_model(spark, data_dir), RULES)
+    scored = scoring.score_forms_locally(labelled, current_model(spark, data_dir, model_dir), RULES)
     worded = current_advice(spark, data_dir).attach(scored, "local")
     answers = deliver(output_folder(spark, output_dir, "forms"), "answers", worded)
     return answers.select("form_id", "is_valid", "prediccion", "nivel", "descripcion", "color", "emoji")
 
 
-def score_forms_validated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_forms_validated(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score every form through the service, with its range check, rounding and wording.
 
     In the table `answers`, accepted forms echo their normalised values. Forms that break the form's
     rules or the service's are quarantined with their failing fields.
     """
-    model, advice = current_model(spark, data_dir), current_advice(spark, data_dir)
+    model, advice = current_model(spark, data_dir, model_dir), current_advice(spark, data_dir)
     worded = scoring.answer_forms_by_service(INTAKE_FORMS.read(spark, data_dir), model, RULES, advice)
     answers = deliver(output_folder(spark, output_dir, "forms"), "answers", worded)
     return answers.select("form_id", "status", "prediccion", "nivel", "descripcion", "emoji")

@@ -26,20 +26,29 @@ def _run(spark: SparkSession, output_dir: str | None, every: str | None) -> Stre
 
 
 def score_requests_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer each request as it arrives, appending to `answers` and quarantining refused requests there."""
-    model, advice = current_model(spark, data_dir), current_advice(spark, data_dir)
+    model, advice = current_model(spark, data_dir, model_dir), current_advice(spark, data_dir)
     arriving = answer_requests(API_REQUESTS.read_stream(spark, data_dir), model, RULES, advice)
     answers = _run(spark, output_dir, every).deliver("answers", arriving)
     return answers.select("request_id", "is_valid", "errors", "prediccion", "nivel", "descripcion")
 
 
 def stream_form_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score each form once, however often it is delivered, quarantining invalid ones in `answers`."""
-    scored = score_forms_locally(INTAKE_FORMS.read_stream(spark, data_dir), current_model(spark, data_dir), RULES)
+    model = current_model(spark, data_dir, model_dir)
+    scored = score_forms_locally(INTAKE_FORMS.read_stream(spark, data_dir), model, RULES)
     evidence = F.when(~F.col("is_valid"), F.col("entered")).alias("entered")
     narrow = scored.select("form_id", "patient_id", "is_valid", "errors", evidence, "prediccion", "nivel")
     worded = current_advice(spark, data_dir).attach(stateful.first_arrivals(narrow, "form_id"), "local")

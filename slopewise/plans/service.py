@@ -40,14 +40,16 @@ def _serve(spark: SparkSession, data_dir: str, folder: str, model: Model, advice
     return answers
 
 
-def score_requests_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_requests_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Answer every logged request with the current model, and return a row for each.
 
     JSON lines go to `responses`. The table `answers` keeps accepted requests apart from quarantined
     ones, which come with their body and errors.
     """
-    folder = output_folder(spark, output_dir, "requests")
-    answers = _serve(spark, data_dir, folder, current_model(spark, data_dir), current_advice(spark, data_dir))
+    model, advice = current_model(spark, data_dir, model_dir), current_advice(spark, data_dir)
+    answers = _serve(spark, data_dir, output_folder(spark, output_dir, "requests"), model, advice)
     return answers.select("request_id", "is_valid", "errors", "prediccion", "nivel", "descripcion")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# A stream copies the session's settings as it starts, so streams of different threads start one at a time.
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
@@ -79,7 +83,7 @@ class StreamRun:
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _stream_defaults(self.spark):
+        with _STARTING, _stream_defaults(self.spark):
             query = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/_progress").start()
         try:
             query.awaitTermination()

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state is compared with that statement, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -18,11 +19,20 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write_all(tmp_path_factory.mktemp("empty"), **{name: [] for name in growing})
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(jobs()[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.fixture(scope="module", params=["given_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one set of tables, run a few at a time because each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+
+    def compare(name):
+        assert_matches_sql(jobs()[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_without_rows(spark, empty_dir, name):
-    assert_matches_sql(jobs()[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from slopewise.model import Model
-from slopewise.plans import follow_up, follow_up_sql, intake, intake_sql, service, service_sql
+from slopewise.plans import follow_up, follow_up_sql, intake, intake_sql, live, service, service_sql
 from slopewise.sources.model_store import ModelStore
 from tests.support import odd_tables
 from tests.support.brute_force import DEGREES, Split, cohort_split, r2, read, rmse
@@ -109,10 +109,21 @@ def test_the_fallback_for_forms_is_not_saved(spark, data_dir, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_stored_model_comes_before_the_fallback(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize(
+    "job",
+    [
+        service.score_requests_batch,
+        live.score_requests_stream,
+        live.stream_form_scoring,
+        intake.score_forms_local,
+        intake.score_forms_validated,
+        intake.score_forms_fallback_model,
+    ],
+)
+def test_scorers_use_the_model_that_another_job_saved(spark, odd_dir, tmp_path, job):
     ModelStore(spark, str(tmp_path)).save(Model(123.0, {("age",): 0.0}))
-    scored = intake.score_forms_fallback_model(spark, odd_dir, str(tmp_path))
-    assert {row.prediccion for row in scored.collect()} == {123}
+    scored = job(spark, odd_dir, model_dir=str(tmp_path))
+    assert {row.prediccion for row in scored.collect()} - {None} == {123}
 
 
 def expected_release(data_dir):
