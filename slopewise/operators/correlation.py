@@ -163,6 +163,12 @@ class Correlations:
         columns = "col_a string, col_b string, n bigint, r double, in_lower boolean"
         return local_table(self.spark, rows + mirrored, columns)
 
+    def extents(self) -> DataFrame:
+        """Count, mean and range of each variable that has values, which its pair with itself holds."""
+        own = [pair for pair in self.pairs.values() if pair.col_a == pair.col_b and pair.n]
+        rows = [(pair.col_a, pair.n, pair.mean_a, pair.min_a, pair.max_a) for pair in own]
+        return local_table(self.spark, rows, "variable string, n bigint, mean double, min double, max double")
+
     def collinear_pairs(self, threshold: float = COLLINEAR_FROM) -> DataFrame:
         """The pairs of features whose absolute correlation reaches the threshold."""
         pairs = (self.pairs[names] for names in combinations(self.features, 2))

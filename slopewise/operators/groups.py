@@ -14,6 +14,11 @@ from slopewise.sources.workspace import materialize
 MAX_BROADCAST_ROWS = 100_000
 
 
+def group_aliases(by: Sequence[str]) -> dict[str, str]:
+    """Working names for a caller's group columns, each mapped to its own, which may clash with an operator's."""
+    return {f"_by_{index}": name for index, name in enumerate(by)}
+
+
 def _join(rows: DataFrame, figures: DataFrame, by: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null is a key like any other, and the rows keep their own columns."""
     figures = figures.drop(*(set(rows.columns) - set(by)))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import computed_once, constant_array
+from slopewise.functions.columns import computed_once, constant_array, quoted
 from slopewise.functions.numeric import finite_or_null, is_finite
 from slopewise.functions.polynomial import MAX_NATIVE_TERMS, prediction, predictions, term_values
 from slopewise.model import Model, monomials
@@ -37,14 +37,19 @@ def polynomial_features(df: DataFrame, key: str, features: Sequence[str], degree
     return rows.select(key, F.concat(*parts).alias("terms"))
 
 
+def _other_than(df: DataFrame, *replaced: str) -> list[str]:
+    return [quoted(name) for name in df.columns if name not in replaced]
+
+
 def predict(df: DataFrame, model: Model, name: str = "prediction") -> DataFrame:
-    """Add the model's prediction, neither rounded nor clamped, as a new column."""
-    return df.select("*", computed_once(prediction(model).alias(name)))
+    """Add the model's prediction, neither rounded nor clamped, under `name`."""
+    return df.select(*_other_than(df, name), computed_once(prediction(model).alias(name)))
 
 
 def predict_each(df: DataFrame, models: Mapping[int | str, Model], label: str) -> DataFrame:
     """Each row once per model, with the model's key in `label` and its `prediction`."""
-    scored = df.select("*", F.posexplode(predictions(list(models.values()))).alias(label, "prediction"))
+    each_model = F.posexplode(predictions(list(models.values()))).alias(label, "prediction")
+    scored = df.select(*_other_than(df, label, "prediction"), each_model)
     return scored.withColumn(label, constant_array(models)[F.col(label)])
 
 

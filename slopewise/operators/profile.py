@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slopewise.functions.aggregates import sample_std
 from slopewise.functions.columns import constant_array, labelled_structs, look_up, quoted
 from slopewise.functions.numeric import bin_index, finite_or_null, is_finite
-from slopewise.operators.groups import GroupFigures
+from slopewise.operators.groups import GroupFigures, group_aliases
 from slopewise.operators.quantiles import exact_quantiles, sketched_quantiles
 from slopewise.sources.tables import local_table
 
@@ -74,9 +74,9 @@ def null_counts(df: DataFrame, features: Sequence[str], target: str) -> DataFram
     )
 
 
-def basic_statistics(values: DataFrame) -> DataFrame:
-    """Count, mean, sample standard deviation and extremes of each variable of a long table, in one pass."""
-    return values.groupBy("variable").agg(*_basic_aggregates())
+def basic_statistics(values: DataFrame, by: str = "variable") -> DataFrame:
+    """Count, mean, sample standard deviation and extremes of `value` per group, in one pass."""
+    return values.groupBy(by).agg(*_basic_aggregates())
 
 
 def _basic_aggregates() -> list[Column]:
@@ -111,8 +111,9 @@ def describe(
     but never ends inside the box. With `exact=False` the quartiles come from a sketch, which saves a
     pass or two; everything else is still exact for the fences that are returned.
     """
-    keys = [*by, "variable"]
-    values = to_long(df, columns, by)
+    aliases = group_aliases(by)
+    keys = [*aliases, "variable"]
+    values = to_long(df.withColumns({alias: F.col(name) for alias, name in aliases.items()}), columns, list(aliases))
     fences = _fences(values, keys, reach, exact)
     cells = values.withColumn("weight", F.lit(1))
     if not by:
@@ -128,7 +129,8 @@ def describe(
         F.count_if((value < low) | (value > high)).alias("n_outliers"),
     )
     return name_variables(fences.attach(totals, "left"), columns).select(
-        *keys,
+        *(F.col(alias).alias(name) for alias, name in aliases.items()),
+        "variable",
         "n_rows",
         "n",
         (F.col("n_rows") - F.col("n")).alias("n_missing"),
@@ -148,23 +150,22 @@ def iqr_outliers(df: DataFrame, key: str, columns: Sequence[str], reach: float =
     return name_variables(judged.where(F.isnotnull("side")), columns).select("variable", key, "value", "side")
 
 
-def histogram(df: DataFrame, by: str, value: str, bins: Mapping[object, int]) -> DataFrame:
+def histogram(
+    df: DataFrame, by: str, value: str, bins: Mapping[int | str, int], extents: DataFrame | None = None
+) -> DataFrame:
     """Equal-width bins over each group's range, as many as `bins` gives for the group; empty ones stay.
 
     A bin holds `lo <= value < hi`, and the last one also `hi`. A constant group spans its value ± 0.5.
-    Each bin comes with its count `n`, its `density` and the `mean` of the whole group.
+    Each bin comes with its count `n`, its `density` and the `mean` of the whole group. If the groups'
+    `n`, `mean`, `min` and `max` are known, passing them as `extents` saves one of the two passes.
     """
     values = df.where(is_finite(value)).select(by, F.col(value).alias("value"))
-    padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    extent = values.groupBy(by).agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        (F.min("value") - padding).alias("start"),
-        (F.max("value") + padding).alias("end"),
-        look_up(bins, by).alias("bins"),
-    )
+    if extents is None:
+        extents = basic_statistics(values, by)
+    padding = F.when(F.col("min") == F.col("max"), 0.5).otherwise(0.0)
+    ends = {"start": F.col("min") - padding, "end": F.col("max") + padding, "bins": look_up(bins, by)}
     start, width, number, last = F.col("start"), F.col("width"), F.col("bin"), F.col("bins") - 1
-    spans = GroupFigures(extent.withColumn("width", (F.col("end") - start) / F.col("bins")), [by])
+    spans = GroupFigures(extents.withColumns(ends).withColumn("width", (F.col("end") - start) / F.col("bins")), [by])
     placed = F.least(bin_index("value", "start", "width", max(bins.values())), last)
     counts = spans.attach(values).groupBy(by, placed.alias("bin")).count()
     all_bins = spans.frame.withColumnRenamed("n", "total").withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
@@ -179,10 +180,13 @@ def histogram(df: DataFrame, by: str, value: str, bins: Mapping[object, int]) ->
     )
 
 
-def column_histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
+def column_histograms(df: DataFrame, bins: Mapping[str, int], extents: DataFrame | None = None) -> DataFrame:
     """A `histogram` of each column that `bins` names, under `variable`."""
-    counted = histogram(to_long(df, list(bins)), "variable", "value", dict(enumerate(bins.values())))
-    return name_variables(counted, list(bins))
+    columns = list(bins)
+    if extents is not None:
+        extents = extents.withColumn("variable", look_up({name: columns.index(name) for name in columns}, "variable"))
+    counted = histogram(to_long(df, columns), "variable", "value", dict(enumerate(bins.values())), extents)
+    return name_variables(counted, columns)
 
 
 def annotate_columns(profile: DataFrame, notes: DataFrame, columns: Sequence[str]) -> DataFrame:

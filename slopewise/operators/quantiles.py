@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.columns import constant_array
 from slopewise.functions.numeric import is_finite
-from slopewise.operators.groups import GroupFigures
+from slopewise.operators.groups import GroupFigures, group_aliases
 
 # The first pass knows nothing about the values, so its cells grow geometrically away from zero.
 CELLS_PER_DOUBLING = 8
@@ -91,16 +91,20 @@ def exact_quantiles(
     Quantile p is interpolated linearly at position p * (n - 1) of the sorted values. `weight` names
     a column of positive counts, for values that are already grouped. `df` is read once per pass.
     """
-    count = F.col(weight) if weight else F.lit(1)
-    values = df.where(is_finite(value)).select(*by, F.col(value).cast("double").alias("value"), count.alias("weight"))
-    brackets = GroupFigures(_first_pass(values, by, sorted({float(p) for p in quantiles.values()})), by)
+    aliases = group_aliases(by)
+    keys = list(aliases)
+    values = df.where(is_finite(value)).select(
+        *(F.col(name).alias(alias) for alias, name in aliases.items()),
+        F.col(value).cast("double").alias("value"),
+        (F.col(weight) if weight else F.lit(1)).alias("weight"),
+    )
+    brackets = GroupFigures(_first_pass(values, keys, sorted({float(p) for p in quantiles.values()})), keys)
     while not brackets.frame.where(_is_open()).isEmpty():
-        brackets = GroupFigures(_next_pass(values, by, brackets), by)
+        brackets = GroupFigures(_next_pass(values, keys, brackets), keys)
     smaller, larger = F.col("high"), F.col("low")
     quantile = smaller + (_position() - F.floor(_position())) * (larger - smaller)
-    return brackets.frame.groupBy(*by, "n").agg(
-        *(F.max(F.when(F.col("p") == p, quantile)).alias(name) for name, p in quantiles.items())
-    )
+    picked = (F.max(F.when(F.col("p") == p, quantile)).alias(name) for name, p in quantiles.items())
+    return brackets.frame.groupBy(*keys, "n").agg(*picked).withColumnsRenamed(aliases)
 
 
 def sketch_salt() -> Column:

@@ -33,15 +33,15 @@ def holdout_residuals(study: Study, keep: Sequence[str] = (), *, numbered: bool
     """
     holdout = study.holdout
     rows = holdout.numbered(holdout.test, "obs_index") if numbered else holdout.test
-    actual = F.col(study.design.target)
-    return predict_each(rows, study.models, "degree").select(
+    labelled = rows.withColumn("actual", F.col(study.design.target).cast("double"))
+    return predict_each(labelled, study.models, "degree").select(
         "degree",
         holdout.key,
         *(["obs_index"] if numbered else []),
         *keep,
-        actual.alias("actual"),
+        "actual",
         "prediction",
-        (actual - F.col("prediction")).alias("residual"),
+        (F.col("actual") - F.col("prediction")).alias("residual"),
     )
 
 

@@ -150,9 +150,13 @@ class Holdout:
 
 def train_test_split(holdout: Holdout) -> DataFrame:
     """The rows with their `split`, 'train' or 'test', and their place `pos` in it, from 0."""
-    rows = holdout.numbered(holdout.rows, "pos")
-    first = F.when(holdout.is_test, 0).otherwise(holdout.n_test)
-    return rows.withColumns({"split": holdout.split, "pos": F.col("pos") - first}).drop(HASH)
+    position = F.col("pos")
+    is_test = position < holdout.n_test
+    placed = {
+        "split": F.when(is_test, "test").otherwise("train"),
+        "pos": F.when(is_test, position).otherwise(position - holdout.n_test),
+    }
+    return holdout.numbered(holdout.rows, "pos").withColumns(placed).drop(HASH)
 
 
 def kfold_assign(holdout: Holdout, folds: int = FOLDS) -> DataFrame:

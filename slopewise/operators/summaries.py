@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.functions.columns import quoted
+
 Summary = TypeVar("Summary")
 
 # Rows that a task holds at a time: some 25 MB for a dozen columns.
@@ -72,7 +74,8 @@ class Summarizer(Generic[Summary]):
             merged = self.kind.merge([self.decode(summary) for summary in group["summary"].to_pylist()])
             return _as_partials({group["key"][0].as_py(): merged}, group["slot"][0].as_py())
 
-        rows = df.select(key.cast("long").alias("_key"), *(F.col(name).cast("double") for name in self.columns))
+        values = (F.expr(f"double({quoted(name)}) AS _{index}") for index, name in enumerate(self.columns))
+        rows = df.select(key.cast("long").alias("key"), *values)
         partials = rows.mapInArrow(self._summarize_task, _PARTIAL_COLUMNS)
         slots = df.rdd.getNumPartitions()
         while slots > 1:

@@ -13,7 +13,7 @@ from slopewise.operators.predict import missing_as_null
 from slopewise.operators.split import uniform_sample
 from slopewise.plans.inputs import complete_cohort
 from slopewise.session import side_by_side
-from slopewise.sources.reports import write_table, write_tables
+from slopewise.sources.reports import write_tables
 from slopewise.sources.workspace import materialize, output_folder
 
 HISTOGRAM_BINS = {name: 25 for name in FEATURES} | {TARGET: 30}
@@ -37,36 +37,40 @@ def _with_target(spark: SparkSession, data_dir: str) -> Correlations:
     return Correlations.of(COHORT.read(spark, data_dir), FEATURES, TARGET, target_only=True)
 
 
+def _write_correlation_tables(folder: str, cohort: DataFrame) -> DataFrame:
+    """Write all that follows from the pairwise moments, and return the ranking against the target."""
+    correlations = Correlations.of(cohort, FEATURES, TARGET)
+    ranking = correlations.target_ranking()
+    write_tables(
+        folder,
+        histograms=profile.column_histograms(cohort, HISTOGRAM_BINS, correlations.extents()).drop("density"),
+        correlation_matrix=correlations.matrix(),
+        target_correlations=ranking,
+        trend_lines=correlations.trend_lines(),
+        collinear_pairs=correlations.collinear_pairs(),
+    )
+    return ranking
+
+
 def profile_cohort_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the whole profile of the labelled table, and return its summary with a row per variable.
 
     The tables are `summary`, `histograms`, `box_stats`, `correlation_matrix`, `target_correlations`,
     `trend_lines` and `collinear_pairs`.
     """
-    cohort = COHORT.read(spark, data_dir)
+    cohort, notes = COHORT.read(spark, data_dir), VARIABLE_NOTES.read(spark, data_dir)
     folder = output_folder(spark, output_dir, "profile")
-    described, correlations, _ = side_by_side(
+    described, ranking = side_by_side(
         spark,
         lambda: materialize(profile.describe(cohort, VARIABLES)),
-        lambda: Correlations.of(cohort, FEATURES, TARGET),
-        lambda: write_table(folder, "histograms", histograms(spark, data_dir)),
+        lambda: _write_correlation_tables(folder, cohort),
     )
-    ranking = correlations.target_ranking()
     summary = (
-        profile.annotate_columns(_rounded(described), VARIABLE_NOTES.read(spark, data_dir), VARIABLES)
+        profile.annotate_columns(_rounded(described), notes, VARIABLES)
         .join(ranking.select(F.col("feature").alias("variable"), F.col("r").alias("r_target")), "variable", "left")
         .select("variable", "description", "n_rows", "n", "n_missing", *_STATISTICS, "n_outliers", "r_target")
     )
-    report = write_tables(
-        folder,
-        summary=summary,
-        box_stats=_box_numbers(described),
-        correlation_matrix=correlations.matrix(),
-        target_correlations=ranking,
-        trend_lines=correlations.trend_lines(),
-        collinear_pairs=correlations.collinear_pairs(),
-    )
-    return report["summary"]
+    return write_tables(folder, summary=summary, box_stats=_box_numbers(described))["summary"]
 
 
 def load_labeled_table(spark: SparkSession, data_dir: str) -> DataFrame:

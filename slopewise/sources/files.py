@@ -18,12 +18,12 @@ class RemotePath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def has_data_files(self) -> bool:
-        """Whether Spark would find something to read here; it skips names starting with `_` or `.`."""
+    def holds_table(self) -> bool:
+        """Whether there are data files or the mark of a finished write. An interrupted one leaves only hidden names."""
         if not self.exists():
             return False
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return any(not name.startswith(("_", ".")) for name in names)
+        return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
 
     def read_text(self) -> str | None:
         """The text of the file, or None if there is no such file."""

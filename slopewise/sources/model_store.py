@@ -94,7 +94,7 @@ class ModelStore:
         write_table(self.folder, "model", local_table(self.spark, [row], REGISTRY_COLUMNS))
 
     def is_empty(self) -> bool:
-        return not RemotePath(self.spark, f"{self.folder}/model").has_data_files()
+        return not RemotePath(self.spark, f"{self.folder}/model").holds_table()
 
     def load(self) -> Model:
         stored = self.spark.read.parquet(f"{self.folder}/model")

@@ -58,6 +58,14 @@ def test_an_unreadable_model_is_an_error_and_stays(spark, tmp_path):
     assert broken.read_text() == "not a model"
 
 
+def test_an_interrupted_save_is_no_model_but_one_that_lost_its_files_is(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    (tmp_path / "model" / "_temporary").mkdir(parents=True)
+    assert store.is_empty()
+    (tmp_path / "model" / "_SUCCESS").touch()
+    assert not store.is_empty()
+
+
 def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
     (tmp_path / "model").mkdir()
     (tmp_path / "model" / "thesis.txt").write_text("kept")
