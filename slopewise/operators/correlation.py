@@ -1,7 +1,7 @@
 """Pearson correlations and simple regressions over pairwise-complete rows.
 
 All pairs come from one pass that shuffles no rows. The moments are computed with NumPy inside the
-tasks: as SQL aggregates, 66 pairs with their own counts, means and ranges take ten times as long.
+tasks: as SQL aggregates, 66 pairs with their own counts, means and ranges take several times as long.
 """
 
 from __future__ import annotations

@@ -1,9 +1,8 @@
-"""Tables that describe, validate and compare the models of a study."""
+"""Tables that describe and compare the models of a study."""
 
 from __future__ import annotations
 
-import statistics
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,7 @@ from slopewise.model import Model
 from slopewise.operators.least_squares import Factor
 from slopewise.operators.predict import predict_each
 from slopewise.operators.study import Study
+from slopewise.operators.validation import fold_scores, mean_and_std
 from slopewise.sources.tables import local_table
 
 # Rules for the gap between training and test R². A gap of exactly 0.1 earns neither verdict.
@@ -31,54 +31,9 @@ def generalizes(gap: str) -> Column:
     return F.col(gap) < OVERFIT_GAP
 
 
-def mean_and_std(scores: Sequence[float | None]) -> tuple[float | None, float | None]:
-    """Unweighted mean and population standard deviation of fold scores; undefined if one of them is."""
-    return (None, None) if None in scores else (statistics.fmean(scores), statistics.pstdev(scores))
-
-
-def fold_scores(
-    study: Study, labels: Sequence[int], fit: Callable[[Factor], Mapping[int, Model]]
-) -> dict[int, list[float | None]]:
-    """The R² on each fold of each labelled model that `fit` draws from the rows outside it, if there are any."""
-    scores = {label: [] for label in labels}
-    for fold in study.folds:
-        others = study.outside(fold)
-        models = fit(others) if others.n else None
-        for label in labels:
-            scores[label].append(study.inside(fold).score(models[label]).r2 if models else None)
-    return scores
-
-
-def cross_validate(study: Study) -> DataFrame:
-    """Each degree's R² on each fold after refitting without it, beside their mean and spread."""
-    rows = [
-        (degree, number, fold.size, scores[number], *mean_and_std(scores))
-        for degree, scores in fold_scores(study, study.degrees, study.fit_degrees).items()
-        for number, fold in enumerate(study.folds)
-    ]
-    columns = "degree int, fold int, n_rows bigint, r2 double, cv_mean double, cv_std double"
-    return local_table(study.spark, rows, columns)
-
-
-def learning_curve(study: Study) -> DataFrame:
-    """Training and validation R² over the folds, for each degree and growing training size."""
-    held_out = [study.inside(fold) for fold in study.folds]
-    rows = []
-    for size in study.curve_sizes:
-        fitted_on = [study.outside(fold, size) for fold in study.folds]
-        # Folds that lie beyond the first rows all leave the same training rows, and share one fit.
-        fits = {factor: study.fit_degrees(factor) for factor in set(fitted_on)}
-        for degree in study.degrees:
-            training = [factor.score(fits[factor][degree]).r2 for factor in fitted_on]
-            validation = [fold.score(fits[factor][degree]).r2 for fold, factor in zip(held_out, fitted_on)]
-            rows.append((degree, size, *mean_and_std(training), *mean_and_std(validation)))
-    columns = "degree int, train_size bigint, train_mean double, train_std double, val_mean double, val_std double"
-    return local_table(study.spark, rows, columns)
-
-
 def compare_models(study: Study) -> DataFrame:
     """One unrounded row of scores and verdicts per degree. Without folds, the cv columns are null."""
-    by_fold = fold_scores(study, study.degrees, study.fit_degrees)
+    by_fold = fold_scores(study, study.fit_degrees, study.design.degrees)
     rows = []
     for degree, model in study.models.items():
         train, test = study.train.score(model), study.test.score(model)

@@ -173,6 +173,10 @@ class Design:
     def columns(self) -> tuple[str, ...]:
         return (*self.features, self.target)
 
+    @property
+    def degrees(self) -> range:
+        return range(1, self.degree + 1)
+
     @cached_property
     def terms(self) -> tuple[Term, ...]:
         return monomials(self.features, self.degree)
@@ -182,6 +186,10 @@ class Design:
         """The aggregate that turns rows with finite features and target into a factor."""
         return Summarizer(self.columns, self.factor, Factor)
 
+    def model(self, weights: np.ndarray, n_train: int = 0) -> Model:
+        """The model whose intercept and coefficients are `weights`, in the order of the terms."""
+        return Model(float(weights[0]), dict(zip(self.terms, weights[1:].tolist())), n_train)
+
     def factor(self, block: np.ndarray) -> Factor:
         """The factor of a block of values, with one array row per feature and a last one for the target."""
         if not (np.abs(block) <= _LARGEST_TERM ** (1 / self.degree)).all():

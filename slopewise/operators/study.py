@@ -1,10 +1,11 @@
-"""Models of every degree, fitted on one hold-out split in a single pass over the rows."""
+"""Models of every degree on one hold-out split. Once the split is known, one pass over the rows fits them all."""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -15,11 +16,15 @@ from slopewise.operators.split import SEED, TEST_SHARE, Holdout
 
 logger = logging.getLogger(__name__)
 
+# Turns the factor of some rows into models, each under a whole-number label such as its degree.
+Fitter = Callable[[Factor], dict[int, Model]]
+
 
 @dataclass(frozen=True)
 class Fold:
-    """The positions from `start` up to, but without, `stop`."""
+    """The positions from `start` up to, but without, `stop`, in a training set that begins at `first`."""
 
+    first: int
     start: int
     stop: int
 
@@ -27,9 +32,41 @@ class Fold:
     def size(self) -> int:
         return self.stop - self.start
 
-    def end_of_first(self, first: int, size: int) -> int:
-        """Where the first `size` rows from position `first` end if this fold is skipped."""
-        return first + size if first + size <= self.start else first + size + self.size
+    def end_of_others(self, count: int) -> int:
+        """The position at which the first `count` training rows outside this fold end."""
+        end = self.first + count
+        return end if end <= self.start else end + self.size
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """The line of rows cut at the positions `edges`, with the factor of each piece under its number."""
+
+    design: Design
+    edges: list[int]
+    factors: dict[int, Factor]
+    _spans: dict[tuple[int, int], Factor] = field(default_factory=dict, init=False)
+
+    def between(self, start: int, stop: int) -> Factor:
+        """The factor of the rows between two edges. It extends the longest known span with that start."""
+        if start == stop:
+            return self.design.summarizer.empty()
+        if (start, stop) not in self._spans:
+            known = max((end for begin, end in self._spans if begin == start and end < stop), default=start)
+            added = [self.factors[number] for number in range(self.edges.index(known), self.edges.index(stop))]
+            self._spans[start, stop] = Factor.merge([self._spans[start, known], *added] if known > start else added)
+        return self._spans[start, stop]
+
+    def outside(self, fold: Fold, count: int) -> Factor:
+        """The factor of the first `count` training rows outside a fold."""
+        end = fold.end_of_others(count)
+        if end <= fold.start:
+            return self.between(fold.first, end)
+        return Factor.merge([self.between(fold.first, fold.start), self.between(fold.stop, end)])
+
+
+def _fit_degrees(design: Design, unit_free: bool, rows: Factor) -> dict[int, Model]:
+    return {degree: rows.fit(monomials(design.features, degree), unit_free=unit_free) for degree in design.degrees}
 
 
 class Study:
@@ -56,32 +93,27 @@ class Study:
     ) -> None:
         self.spark = df.sparkSession
         self.design = design
-        self._unit_free = unit_free
+        self.fit_degrees: Fitter = partial(_fit_degrees, design, unit_free)
         self.holdout = holdout = Holdout(df.where(is_finite(*design.columns)), key, test_share, seed, order)
         logger.info("Split into %d training and %d test rows", holdout.n_train, holdout.n_test)
 
         fold_edges = holdout.fold_edges(folds)
-        self.folds = [Fold(start, stop) for start, stop in zip(fold_edges, fold_edges[1:])]
+        self.folds = [Fold(holdout.n_test, start, stop) for start, stop in zip(fold_edges, fold_edges[1:])]
         largest = holdout.n_train - self.folds[0].size
         steps = range(1, curve_points + 1) if largest else ()
         self.curve_sizes = sorted({max(1, step * largest // curve_points) for step in steps})
-        curve_edges = [fold.end_of_first(holdout.n_test, size) for fold in self.folds for size in self.curve_sizes]
-
-        self._edges = sorted({0, *fold_edges, *curve_edges})
-        self._pieces = design.summarizer.collect(holdout.rows, holdout.segment(self._edges[1:-1]))
-        self._spans: dict[tuple[int, int], Factor] = {}
+        curve_edges = [fold.end_of_others(size) for fold in self.folds for size in self.curve_sizes]
 
-    @property
-    def degrees(self) -> range:
-        return range(1, self.design.degree + 1)
+        edges = sorted({0, *fold_edges, *curve_edges})
+        self.pieces = Pieces(design, edges, design.summarizer.collect(holdout.rows, holdout.segment(edges[1:-1])))
 
     @property
     def test(self) -> Factor:
-        return self._between(0, self.holdout.n_test)
+        return self.pieces.between(0, self.holdout.n_test)
 
     @property
     def train(self) -> Factor:
-        return self._between(self.holdout.n_test, self.holdout.n)
+        return self.pieces.between(self.holdout.n_test, self.holdout.n)
 
     @cached_property
     def models(self) -> dict[int, Model]:
@@ -98,29 +130,3 @@ class Study:
     def best_model(self) -> Model:
         """The model of the best degree, or the simplest one if the test set is too small to tell."""
         return self.models[self.best_degree or 1]
-
-    def fit_degrees(self, rows: Factor) -> dict[int, Model]:
-        features = self.design.features
-        return {degree: rows.fit(monomials(features, degree), unit_free=self._unit_free) for degree in self.degrees}
-
-    def inside(self, fold: Fold) -> Factor:
-        """The factor of a fold's rows."""
-        return self._between(fold.start, fold.stop)
-
-    def outside(self, fold: Fold, size: int | None = None) -> Factor:
-        """The factor of the training rows outside a fold, or of the first `size` of them."""
-        first = self.holdout.n_test
-        end = self.holdout.n if size is None else fold.end_of_first(first, size)
-        if end <= fold.start:
-            return self._between(first, end)
-        return Factor.merge([self._between(first, fold.start), self._between(fold.stop, end)])
-
-    def _between(self, start: int, stop: int) -> Factor:
-        """The factor of the rows between two cuts. It extends the longest known span with that start."""
-        if start == stop:
-            return self.design.summarizer.empty()
-        if (start, stop) not in self._spans:
-            known = max((end for begin, end in self._spans if begin == start and end < stop), default=start)
-            pieces = [self._pieces[index] for index in range(self._edges.index(known), self._edges.index(stop))]
-            self._spans[start, stop] = Factor.merge([self._spans[start, known], *pieces] if known > start else pieces)
-        return self._spans[start, stop]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slopewise.clinical import COHORT, CUBIC, ENROLMENTS, FEATURES, LINEAR, MODEL_NAMES, SAVED_MODELS, TARGET
 from slopewise.functions.columns import look_up
 from slopewise.functions.numeric import is_finite
-from slopewise.operators import evaluation, residuals, variants
+from slopewise.operators import evaluation, influence, residuals, validation
 from slopewise.operators.correlation import Correlations
 from slopewise.operators.predict import predict_saved
 from slopewise.operators.profile import histogram
@@ -67,7 +67,7 @@ def evaluate_models_report(spark: SparkSession, data_dir: str, output_dir: str |
         spark,
         lambda: _write_residual_diagnosis(folder, study),
         lambda: materialize(evaluation.absolute_errors(study)),
-        lambda: write_table(folder, "learning_curves", evaluation.learning_curve(study)),
+        lambda: write_table(folder, "learning_curves", validation.learning_curve(study)),
     )
     scores = ("r2_train", "r2_test", "rmse_train", "rmse_test", "mae_train", "mae_test")
     verdicts = ("gap", "gap_band", "generalizes", "pct_explained", F.col("is_normal").alias("residuals_normal"))
@@ -99,7 +99,7 @@ def model_comparison_board(spark: SparkSession, data_dir: str, output_dir: str |
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's training and validation R² at ten training sizes, over five folds."""
-    return evaluation.learning_curve(cohort_study(spark, data_dir, folds=FOLDS, curve_points=CURVE_POINTS))
+    return validation.learning_curve(cohort_study(spark, data_dir, folds=FOLDS, curve_points=CURVE_POINTS))
 
 
 def holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows that sway the linear model most, by Cook's distance."""
-    return variants.influential_rows(cohort_study(spark, data_dir, LINEAR))
+    return influence.influential_rows(cohort_study(spark, data_dir, LINEAR))
 
 
 def error_metrics_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:

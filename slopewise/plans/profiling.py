@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.clinical import COHORT, ENROLMENTS, FEATURES, TARGET, VARIABLE_NOTES, VARIABLES
-from slopewise.operators import correlation, profile, variants
+from slopewise.operators import correlation, influence, profile
 from slopewise.operators.correlation import Correlations
 from slopewise.operators.incremental import RunningMoments, calendar_periods
 from slopewise.operators.predict import missing_as_null
@@ -141,7 +141,7 @@ def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far all other features explain each one, which catches collinearity that pairs miss."""
-    return variants.variance_inflation(COHORT.read(spark, data_dir), FEATURES)
+    return influence.variance_inflation(COHORT.read(spark, data_dir), FEATURES)
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slopewise.clinical import COHORT, CUBIC, ENROLMENTS, FEATURES, LINEAR, MODEL_NAMES, TARGET
 from slopewise.functions.columns import look_up
 from slopewise.functions.numeric import is_finite
-from slopewise.operators import evaluation, predict, profile, split, variants
+from slopewise.operators import evaluation, grouped_fit, predict, profile, robust, selection, split, validation
 from slopewise.operators.least_squares import Design
 from slopewise.operators.residuals import actual_vs_predicted
 from slopewise.operators.split import FOLDS, Holdout
@@ -121,7 +121,7 @@ def fit_polynomial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's R² on each of five folds of the training set."""
-    return evaluation.cross_validate(cohort_study(spark, data_dir, folds=FOLDS))
+    return validation.cross_validate(cohort_study(spark, data_dir, folds=FOLDS))
 
 
 def response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,27 +136,27 @@ def response_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features in order of usefulness, to see how few a linear model needs."""
-    return variants.forward_selection(cohort_study(spark, data_dir, LINEAR))
+    return selection.forward_selection(cohort_study(spark, data_dir, LINEAR))
 
 
 def ridge_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cubic model under growing coefficient penalties, with the best by cross-validation marked."""
-    return variants.ridge_sweep(cohort_study(spark, data_dir, folds=FOLDS), RIDGE_EXPONENTS)
+    return selection.ridge_sweep(cohort_study(spark, data_dir, folds=FOLDS), RIDGE_EXPONENTS)
 
 
 def robust_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear coefficients beside those of a fit in which outliers pull less."""
     study = cohort_study(spark, data_dir, LINEAR)
-    fit = variants.fit_huber(study)
-    robust = dict(fit.model.named_coefficients())
-    rows = [(term, plain, robust[term], fit.delta, fit.passes) for term, plain in study.models[1].named_coefficients()]
+    fit = robust.fit_huber(study)
+    huber = dict(fit.model.named_coefficients())
+    rows = [(term, plain, huber[term], fit.delta, fit.passes) for term, plain in study.models[1].named_coefficients()]
     columns = "term string, ols_coefficient double, robust_coefficient double, delta double, n_iterations int"
     return local_table(spark, rows, columns)
 
 
 def fit_per_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model for each clinic with enough rows, to see where the pooled one does not hold."""
-    return variants.fit_by_group(ENROLMENTS.read(spark, data_dir), "clinic_id", LINEAR, MIN_CLINIC_ROWS)
+    return grouped_fit.fit_by_group(ENROLMENTS.read(spark, data_dir), "clinic_id", LINEAR, MIN_CLINIC_ROWS)
 
 
 def order_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from slopewise.operators import evaluation, summaries, variants
+from slopewise.operators import evaluation, influence, robust, selection, summaries, validation
 from slopewise.operators.least_squares import Design, Factor
 from slopewise.operators.study import Study
 from slopewise.sources.tables import local_table
@@ -106,8 +106,8 @@ def test_a_tiny_table_has_no_scores_and_no_winner(study_of):
     assert study.curve_sizes == [1, 2, 3]
     verdicts = evaluation.compare_models(study).select("r2_test", "cv_mean", "is_best")
     assert verdicts.collect() == [(None, None, False)] * 3
-    assert [row.n_rows for row in evaluation.cross_validate(study).collect()] == [1, 1, 1, 1, 0] * 3
-    assert {row.val_mean for row in evaluation.learning_curve(study).collect()} == {None}
+    assert [row.n_rows for row in validation.cross_validate(study).collect()] == [1, 1, 1, 1, 0] * 3
+    assert {row.val_mean for row in validation.learning_curve(study).collect()} == {None}
     assert study.best_model.degree == 1
 
 
@@ -121,21 +121,21 @@ def test_a_perfect_line_ties_all_degrees_and_has_no_outliers(study_of):
     values[-1] = 3 + 2 * values[2]
     assert study_of(values, CUBIC).best_degree == 1
     linear = study_of(values)
-    assert variants.influential_rows(linear).count() == 0
-    assert variants.fit_huber(linear).model == linear.models[1]
-    assert [row.feature for row in variants.forward_selection(linear).collect()] == ["c", "a", "b"]
+    assert influence.influential_rows(linear).count() == 0
+    assert robust.fit_huber(linear).model == linear.models[1]
+    assert [row.feature for row in selection.forward_selection(linear).collect()] == ["c", "a", "b"]
 
 
 @pytest.mark.parametrize("n", [1, 5])
 def test_no_row_is_influential_without_spare_degrees_of_freedom(study_of, n):
-    assert variants.influential_rows(study_of(block(n))).collect() == []
+    assert influence.influential_rows(study_of(block(n))).collect() == []
 
 
 def test_a_row_that_alone_fixes_a_coefficient_has_no_cooks_distance(study_of):
     values = block(200)
     alone = brute_force.Split(as_table(values), "id", ["a", "b", "c"]).train.id.iloc[0]
     values[2] = np.arange(200) == alone
-    found = [row.id for row in variants.influential_rows(study_of(values)).collect()]
+    found = [row.id for row in influence.influential_rows(study_of(values)).collect()]
     assert found and alone not in found
 
 
@@ -144,14 +144,14 @@ def test_the_robust_fit_converges_where_outliers_alone_span_a_direction(study_of
     values[2] = np.where(np.arange(400) < 9, 1 + np.arange(400) / 7, 0)
     values[-1, :9] += 5_000 * (-1) ** np.arange(9)
     split = brute_force.Split(as_table(values), "id", ["a", "b", "c"])
-    fit = variants.fit_huber(study_of(values))
+    fit = robust.fit_huber(study_of(values))
     assert weights(fit.model) == pytest.approx(brute_force.huber(split.x, split.y, fit.delta), rel=1e-6)
 
 
 def test_variance_inflation_of_constant_and_dependent_features(spark):
     values = block(100)
     values[1], values[2] = 0.1, 1e6 * values[0] + 3
-    rows = variants.variance_inflation(spark.createDataFrame(as_table(values)), LINEAR.columns).collect()
+    rows = influence.variance_inflation(spark.createDataFrame(as_table(values)), LINEAR.columns).collect()
     assert [(row.r2_others, row.vif) for row in rows[:3]] == [(1, None), (None, None), (1, None)]
     assert rows[3].r2_others == pytest.approx(np.corrcoef(values[0], values[3])[0, 1] ** 2)
 
