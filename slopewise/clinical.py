@@ -47,6 +47,7 @@ FEATURES = INTAKE_FORM.names
 TARGET = "target"
 VARIABLES = (*FEATURES, TARGET)
 
+# What the service accepts on the model scale, the places it rounds to, and the range that local mode clamps to.
 REQUEST = RequestRules(FEATURES, low=-0.2, high=0.2)
 RULES = ScoringRules(REQUEST, INTAKE_FORM, RISK_BANDS, service_places=2, local_range=(25.0, 346.0))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,5 +62,6 @@ def contributions(df: DataFrame, model: Model, features: Sequence[str]) -> DataF
 
 def predict_saved(df: DataFrame, registry: DataFrame) -> DataFrame:
     """Each row once per model of a registry, with its `model_id` and `prediction`."""
-    models = {entry.model_id: entry.model for entry in model_history(registry)}
-    return predict_each(df, models, "model_id").withColumn("model_id", F.col("model_id").cast("long"))
+    parts = ({entry.model_id: entry.model for entry in part} for part in model_history(registry))
+    predicted = reduce(DataFrame.union, (predict_each(df, models, "model_id") for models in parts))
+    return predicted.withColumn("model_id", F.col("model_id").cast("long"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from slopewise.model import Model
 from slopewise.operators.forms import Form, distinct_forms, normalize, validate_forms
 from slopewise.operators.predict import predict
 from slopewise.operators.requests import RequestRules, validate_requests
-from slopewise.sources.model_store import SavedModel
+from slopewise.sources.model_store import SavedModel, model_history
 
 UNKNOWN_LEVEL_EMOJI = "⚪"
 
@@ -81,15 +82,28 @@ def answer_requests(requests: DataFrame, model: Model, rules: ScoringRules, advi
     return advice.attach(scored, "api").drop("color", "emoji")
 
 
-def score_requests_as_of(valid: DataFrame, history: Sequence[SavedModel], rules: ScoringRules) -> DataFrame:
-    """Score valid requests with the model in effect at their `received_at`; null before the first model."""
+def _score_as_of(valid: DataFrame, history: Sequence[SavedModel], rules: ScoringRules) -> DataFrame:
     saved_at = constant_array(entry.saved_at for entry in history)
     in_effect = F.size(F.filter(saved_at, lambda saved: saved <= F.unix_micros("received_at"))) - 1
     scores = {
         "model_id": F.get(constant_array(entry.model_id for entry in history), "_index").cast("long"),
         "prediccion": rules.service_score(prediction_of_chosen([entry.model for entry in history], "_index")),
     }
-    return rules.with_level(valid.withColumn("_index", in_effect).withColumns(scores).drop("_index"))
+    return valid.withColumn("_index", in_effect).withColumns(scores).drop("_index")
+
+
+def score_requests_as_of(valid: DataFrame, registry: DataFrame, rules: ScoringRules) -> DataFrame:
+    """Score valid requests with the model in effect at their `received_at`; null before the first model.
+
+    The models' start times are constants, so this needs no range join.
+    """
+    earliest, *later = model_history(registry)
+    scored = []
+    for part in reversed(later):
+        is_covered = F.unix_micros("received_at") >= part[0].saved_at
+        scored.append(_score_as_of(valid.where(is_covered), part, rules))
+        valid = valid.where(~is_covered)
+    return rules.with_level(reduce(DataFrame.union, scored, _score_as_of(valid, earliest, rules)))
 
 
 def response(features: Sequence[str]) -> Column:

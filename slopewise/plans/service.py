@@ -23,7 +23,7 @@ from slopewise.plans.inputs import (
     request_log,
 )
 from slopewise.sources.files import RemotePath
-from slopewise.sources.model_store import ModelStore, describe_models, model_history, newest_models
+from slopewise.sources.model_store import ModelStore, describe_models, newest_models
 from slopewise.sources.reports import ACCEPTED, QUARANTINE, deliver, on_route, write_json_lines
 from slopewise.sources.tables import local_table
 from slopewise.sources.workspace import materialize, output_folder
@@ -134,7 +134,7 @@ def model_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past answers rebuilt for an audit: each distinct valid request under the model stored when it arrived."""
     distinct = logged_valid_requests(spark, data_dir).dropDuplicates(["request_id"])
-    replayed = score_requests_as_of(distinct, model_history(SAVED_MODELS.read(spark, data_dir)), RULES)
+    replayed = score_requests_as_of(distinct, SAVED_MODELS.read(spark, data_dir), RULES)
     return replayed.select("request_id", "model_id", "prediccion", "nivel")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,8 @@ class RemotePath:
     """A path on a local disk, HDFS or an object store, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._spark = spark
+        self._path = self._hadoop_class("Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -18,12 +21,11 @@ class RemotePath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def holds_table(self) -> bool:
-        """Whether there are data files or the mark of a finished write. An interrupted one leaves only hidden names."""
-        if not self.exists():
-            return False
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
+    def visible_names(self) -> list[str]:
+        """The entries of a folder that Spark would read: it skips names that start with `_` or `.`."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def read_text(self) -> str | None:
         """The text of the file, or None if there is no such file."""
@@ -41,3 +43,16 @@ class RemotePath:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def move_onto(self, target: RemotePath) -> None:
+        """Put this file in the place of another, in one step where the file system can, as HDFS does."""
+        if not target.exists() and self._system.rename(self._path, target._path):
+            return
+        rename = self._hadoop_class("Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop_class("FileContext").getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._path, target._path, options)
+
+    def _hadoop_class(self, name: str) -> Any:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from slopewise.functions.columns import constant_array
 from slopewise.model import Model
 from slopewise.sources.files import RemotePath
-from slopewise.sources.reports import write_table
+from slopewise.sources.reports import claim
 from slopewise.sources.tables import conform, local_table
 
 logger = logging.getLogger(__name__)
@@ -24,8 +25,8 @@ REGISTRY_COLUMNS = (
     "terms array<struct<factors: array<string>, coefficient: double>>"
 )
 
-# Models travel inside the query plan. A thousand cubic ones take about 10 MB.
-MAX_MODELS_PER_QUERY = 1_000
+# Models travel with the tasks that apply them, and this many cubic ones take about 2 MB.
+MODELS_PER_PASS = 200
 
 
 def _to_model(row: Row) -> Model:
@@ -54,13 +55,15 @@ class SavedModel:
     model: Model
 
 
-def model_history(registry: DataFrame) -> list[SavedModel]:
-    """Every model of a registry, in the order in which they took effect."""
-    rows = registry.withColumn("saved_at", F.unix_micros("saved_at")).take(MAX_MODELS_PER_QUERY + 1)
-    if len(rows) > MAX_MODELS_PER_QUERY:
-        raise ValueError(f"One query applies at most {MAX_MODELS_PER_QUERY} models; pass the registry in parts.")
-    rows.sort(key=lambda row: (row.saved_at, row.model_id))
-    return [SavedModel(row.model_id, row.saved_at, _to_model(row)) for row in rows]
+def model_history(registry: DataFrame) -> Iterator[list[SavedModel]]:
+    """Every model in the order of taking effect, in parts small enough for one pass over the rows each."""
+    stamped = registry.withColumn("saved_at", F.unix_micros("saved_at")).orderBy("saved_at", "model_id")
+    head = stamped.take(MODELS_PER_PASS + 1)
+    if not head:
+        raise LookupError("The registry holds no model.")
+    rows = iter(head) if len(head) <= MODELS_PER_PASS else stamped.toLocalIterator()
+    while part := list(islice(rows, MODELS_PER_PASS)):
+        yield [SavedModel(row.model_id, row.saved_at, _to_model(row)) for row in part]
 
 
 def describe_models(registry: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -88,13 +91,18 @@ class ModelStore:
     folder: str
 
     def save(self, model: Model) -> None:
-        """Store the model in place of any earlier one."""
+        """Store the model in place of any earlier one, which stays readable until the new file is complete."""
         terms = [{"factors": list(term), "coefficient": value} for term, value in model.coefficients.items()]
         row = (1, datetime.now(timezone.utc), model.n_train, model.intercept, terms)
-        write_table(self.folder, "model", local_table(self.spark, [row], REGISTRY_COLUMNS))
+        table = claim(self.spark, self.folder, "model")
+        incoming = f"{table}/_incoming"
+        local_table(self.spark, [row], REGISTRY_COLUMNS).write.parquet(incoming, mode="overwrite")
+        (written,) = RemotePath(self.spark, incoming).visible_names()
+        RemotePath(self.spark, f"{incoming}/{written}").move_onto(RemotePath(self.spark, f"{table}/model.parquet"))
+        logger.info("Saved a model of degree %d in %s", model.degree, table)
 
     def is_empty(self) -> bool:
-        return not RemotePath(self.spark, f"{self.folder}/model").holds_table()
+        return not RemotePath(self.spark, f"{self.folder}/model").visible_names()
 
     def load(self) -> Model:
         stored = self.spark.read.parquet(f"{self.folder}/model")

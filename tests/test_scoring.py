@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from slopewise.clinical import FEATURES, INTAKE_FORM, RISK_BANDS, RISK_LEVELS, RULES
+from slopewise.clinical import FEATURES, INTAKE_FORM, RISK_BANDS, RISK_LEVELS, RULES, VARIABLE_NOTES
 from slopewise.model import Model
 from slopewise.operators import forms, scoring
 from slopewise.operators.requests import parse_requests
@@ -106,3 +106,14 @@ def test_the_service_refuses_some_valid_forms(spark):
         ("rejected", "bmi,s6", None, None, None),
         ("invalid", "s6", None, None, None),
     ]
+
+
+def test_entered_values_are_shown_in_their_shortest_form(spark):
+    rng = random.Random(3)
+    ranges = {"bmi": (15, 50), "s4": (1, 10), "s5": (3.5, 6.5)}
+    changes = [{name: round(rng.uniform(*ends), row % 18) for name, ends in ranges.items()} for row in range(3_000)]
+    no_units = local_table(spark, [], VARIABLE_NOTES.columns)
+    summary = forms.record_summary(form_rows(spark, *changes), INTAKE_FORM, no_units)
+    entered = [DEFAULT_FORM | change for change in changes]
+    expected = [(key, name, str(value)) for key, form in enumerate(entered) for name, value in form.items()]
+    assert_same_rows(summary.drop("normalized"), expected)

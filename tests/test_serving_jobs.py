@@ -10,10 +10,11 @@ from pyspark.errors import AnalysisException
 
 from slopewise.model import Model
 from slopewise.plans import follow_up, follow_up_sql, intake, intake_sql, live, service, service_sql
+from slopewise.sources import model_store
 from slopewise.sources.model_store import ModelStore
 from tests.support import odd_tables
 from tests.support.brute_force import DEGREES, Split, cohort_split, r2, read, rmse
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.odd_tables import FEATURES
 
 VALID_FORMS = f"FROM ({intake_sql.NORMALIZE_FORMS}) JOIN ({intake_sql.VALIDATE_FORMS}) USING (form_id) WHERE is_valid"
@@ -126,6 +127,12 @@ def test_scorers_use_the_model_that_another_job_saved(spark, odd_dir, tmp_path,
     assert {row.prediccion for row in scored.collect()} - {None} == {123}
 
 
+@pytest.mark.parametrize("job", [service.predict_saved_models, service.replay_requests_as_of])
+def test_a_registry_too_large_for_one_pass_is_applied_in_parts(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(model_store, "MODELS_PER_PASS", 2)
+    assert_matches_sql(job(spark, odd_dir), getattr(service_sql, job.__name__.upper()), odd_dir)
+
+
 def expected_release(data_dir):
     split, requests = cohort_split(data_dir), frame(f"{ANSWERS} WHERE is_valid", data_dir)
     scores = split.fits[split.best_degree].predict(requests[FEATURES].to_numpy()).round(2)

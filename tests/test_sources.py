@@ -58,12 +58,17 @@ def test_an_unreadable_model_is_an_error_and_stays(spark, tmp_path):
     assert broken.read_text() == "not a model"
 
 
-def test_an_interrupted_save_is_no_model_but_one_that_lost_its_files_is(spark, tmp_path):
-    store = ModelStore(spark, str(tmp_path))
-    (tmp_path / "model" / "_temporary").mkdir(parents=True)
-    assert store.is_empty()
-    (tmp_path / "model" / "_SUCCESS").touch()
-    assert not store.is_empty()
+@pytest.mark.parametrize("earlier", [None, Model(1.0, {("sex",): 2.0})])
+def test_an_interrupted_save_leaves_the_store_as_it_was(spark, tmp_path, monkeypatch, earlier):
+    store = ModelStore(spark, f"file:{tmp_path}")
+    if earlier:
+        store.save(earlier)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(RemotePath, "move_onto", lambda *paths: None)
+        store.save(Model(2.0, {("bp",): 3.0}))
+    assert (None if store.is_empty() else store.load()) == earlier
+    store.save(MODEL)
+    assert store.load() == MODEL
 
 
 def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
