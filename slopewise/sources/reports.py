@@ -57,7 +57,10 @@ def with_route(checked: DataFrame) -> DataFrame:
 
 def deliver(folder: str, name: str, checked: DataFrame) -> DataFrame:
     """Write valid rows and quarantine the others, by `is_valid`, in one pass and one commit."""
-    return write_table(folder, name, with_route(checked), partition_by=ROUTE)
+    delivered = write_table(folder, name, with_route(checked), partition_by=ROUTE)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("Quarantined %d rows of %s", on_route(delivered, QUARANTINE).count(), name)
+    return delivered
 
 
 def on_route(delivered: DataFrame, route: str) -> DataFrame:

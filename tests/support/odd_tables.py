@@ -41,7 +41,9 @@ def add_file(folder, name, rows):
     table.mkdir(parents=True, exist_ok=True)
     records = [row if isinstance(row, dict) else dict(zip(SCHEMAS[name], row)) for row in rows]
     schema = pa.schema(reversed(SCHEMAS[name].items()))
-    pq.write_table(pa.Table.from_pylist(records, schema), table / f"part-{len(list(table.iterdir()))}.parquet")
+    # A running stream must not see a file before it is complete.
+    pq.write_table(pa.Table.from_pylist(records, schema), table / "_unfinished")
+    (table / "_unfinished").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def _pick(rng, options):

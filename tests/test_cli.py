@@ -11,9 +11,11 @@ def test_help_lists_every_job(capsys):
     assert set(cli.jobs()) <= set(capsys.readouterr().out.split())
 
 
-def test_a_job_writes_its_output_and_its_result(spark, odd_dir, tmp_path, capsys, monkeypatch):
+def test_a_job_writes_its_output_and_its_result(spark, odd_dir, tmp_path, capsys, caplog, monkeypatch):
+    caplog.set_level("INFO", "slopewise")
     monkeypatch.setattr(session, "DEFAULT_SETTINGS", {})
     cli.main(["validate_forms", "--data-dir", odd_dir, "--output-dir", str(tmp_path), "--result-dir", str(tmp_path)])
     assert "is_valid" in capsys.readouterr().out
     result, delivered = (spark.read.parquet(str(tmp_path / name)) for name in ("validate_forms", "forms"))
     assert result.count() == delivered.count() > 0
+    assert f"Quarantined {result.where('NOT is_valid').count()} rows" in caplog.text

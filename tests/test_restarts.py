@@ -1,5 +1,8 @@
 """Streams and maintained tables end in the same result however their input is cut, repeated or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from slopewise.clinical import COHORT, VARIABLES
@@ -58,6 +61,24 @@ def test_a_restarted_stream_equals_the_whole_table_at_once(spark, odd_dir, tmp_p
     assert_matches_sql(result, getattr(live_sql, job.__name__.upper()), odd_dir)
 
 
+def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, odd_dir, tmp_path):
+    requests, settings = odd_tables.all_rows()["api_requests"], spark.conf.getAll
+    data_dir = odd_tables.write_all(tmp_path / "in", api_requests=requests[::2])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live.stream_daily_level_counts, spark, data_dir, str(tmp_path / "out"), "1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                odd_tables.add_file(data_dir, "api_requests", requests[1::2])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_matches_sql(running.result(), live_sql.STREAM_DAILY_LEVEL_COUNTS, odd_dir)
+    assert spark.conf.getAll == settings
+
+
 def test_a_batch_that_is_run_again_is_not_counted_twice(spark, odd_dir, tmp_path, stop_after):
     stop_after(SnapshotTable, "replace", call=1)
     with pytest.raises(Exception, match="stopped by the test"):

@@ -111,11 +111,31 @@ def test_an_update_whose_manifest_was_cut_short_never_happened(counter, tmp_path
     assert counter.apply("c", add_one)
 
 
-def cluster_session(settings):
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+class StubContext:
+    """The part of a Spark context that concerns the shared folder."""
 
+    def __init__(self, master):
+        self.master, self.folder = master, None
 
-def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "/shared/work/"})) == "/shared/work"
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, folder):
+        self.folder = folder
+
+
+def stub_session(master, settings):
+    return SimpleNamespace(conf=settings, sparkContext=StubContext(master))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    assert shared_folder(stub_session(master, {"spark.checkpoint.dir": "/shared/work/"})) == "/shared/work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(stub_session(master, {}))
+
+
+def test_a_local_session_gets_one_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = stub_session("local[4]", {})
+    assert [shared_folder(session), shared_folder(session)] == [str(path) for path in tmp_path.iterdir()] * 2

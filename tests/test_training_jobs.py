@@ -2,6 +2,7 @@
 
 import logging
 from itertools import combinations_with_replacement
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -165,6 +166,17 @@ def test_order_revenue_models_ignore_the_units_of_the_features(spark, data_dir):
     assert_same_rows(training.order_revenue_models(spark, data_dir), expected, 1e-8)
 
 
+def test_order_revenue_models_reproduce_their_recorded_scores(spark, given_dir):
+    scores = training.order_revenue_models(spark, str(Path(given_dir).parent / "sf0.01")).toPandas()
+    rounded = scores.round({name: 4 if name.startswith("r2") else 2 for name in scores})
+    recorded = [
+        (1, 4, 11_794, 2_949, 0.7414, 0.7353, 60.49, 61.90, 47.83, 48.88),
+        (2, 14, 11_794, 2_949, 0.7416, 0.7346, 60.47, 61.98, 47.81, 48.93),
+        (3, 34, 11_794, 2_949, 0.7423, 0.7345, 60.39, 62.00, 47.77, 48.95),
+    ]
+    assert_same_rows(rounded.itertuples(index=False), recorded)
+
+
 def test_assemble_features_reports_the_rows_left_out(spark, odd_dir, caplog):
     total, complete = len(read(odd_dir, "cohort")), len(cohort_split(odd_dir).rows)
     with caplog.at_level(logging.WARNING, "slopewise"):
