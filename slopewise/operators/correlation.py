@@ -113,14 +113,20 @@ class Pair:
 
 @dataclass(frozen=True)
 class _PairSummary:
-    """Pairs as plain tuples, the form in which they pass between tasks."""
+    """Several pairs of columns over the same rows."""
 
-    pairs: list[tuple]
+    pairs: list[Pair]
 
     @staticmethod
     def merge(summaries: Sequence[_PairSummary]) -> _PairSummary:
-        by_pair = zip(*(summary.pairs for summary in summaries))
-        return _PairSummary([astuple(Pair.merge([Pair(*part) for part in parts])) for parts in by_pair])
+        return _PairSummary([Pair.merge(parts) for parts in zip(*(summary.pairs for summary in summaries))])
+
+    def pack(self) -> list[tuple]:
+        return [astuple(pair) for pair in self.pairs]
+
+    @staticmethod
+    def unpack(packed: list[tuple]) -> _PairSummary:
+        return _PairSummary([Pair(*figures) for figures in packed])
 
 
 def _summarize(columns: Sequence[str], pairs: Sequence[tuple[str, str]], block: np.ndarray) -> _PairSummary:
@@ -128,7 +134,7 @@ def _summarize(columns: Sequence[str], pairs: Sequence[tuple[str, str]], block:
     summaries = []
     for a, b in pairs:
         both = present[a] & present[b]
-        summaries.append(astuple(Pair.of(a, b, values[a][both], values[b][both])))
+        summaries.append(Pair.of(a, b, values[a][both], values[b][both]))
     return _PairSummary(summaries)
 
 
@@ -136,8 +142,7 @@ def measure_pairs(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> list[Pair]
     """The moments of the named pairs of columns, in their order."""
     pairs = list(pairs)
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    summary = Summarizer(columns, partial(_summarize, columns, pairs), _PairSummary).total(df)
-    return [Pair(*pair) for pair in summary.pairs]
+    return Summarizer(columns, partial(_summarize, columns, pairs), _PairSummary).total(df).pairs
 
 
 @dataclass(frozen=True)

@@ -78,6 +78,21 @@ class Factor:
         r = np.linalg.qr(np.vstack([part.r for part in factors]), mode="r")
         return replace(factors[0], n=sum(part.n for part in factors), r=r, ranges=ranges)
 
+    def pack(self) -> tuple:
+        """The factor as plain values, without the zeros below the diagonal."""
+        upper = self.r[_upper_triangle(self.r.shape)]
+        return self.terms, self.target, self.n, self.r.shape, upper, self.ranges
+
+    @staticmethod
+    def unpack(packed: tuple) -> Factor:
+        terms, target, n, shape, upper, ranges = packed
+        r = np.zeros(shape)
+        r[_upper_triangle(shape)] = upper
+        return Factor(terms, target, n, r, ranges)
+
+    def __reduce__(self) -> tuple:
+        return Factor.unpack, (self.pack(),)
+
     def is_constant(self, name: str) -> bool:
         low, high = self.ranges[name]
         return low >= high
@@ -143,7 +158,7 @@ class Factor:
         names = [*(term[0] for term in self.terms), self.target]
         others = [other for other in names if other != name]
         columns = [0, *(1 + names.index(other) for other in [*others, name])]
-        return replace(self, terms=monomials(others, 1), target=name, r=self.r[:, columns])
+        return replace(self, terms=monomials(others, 1), target=name, r=np.linalg.qr(self.r[:, columns], mode="r"))
 
     def _columns(self, terms: Sequence[Term]) -> list[int]:
         position = {term: index for index, term in enumerate(self.terms, start=1)}
@@ -244,6 +259,10 @@ class Design:
         return np.vstack([strong_rows + shared @ vectors[:, weak].T, own @ vectors[:, weak].T]) * scale
 
 
+def _upper_triangle(shape: tuple[int, int]) -> np.ndarray:
+    return ~np.tri(*shape, k=-1, dtype=bool)
+
+
 def _nonzero(scale: np.ndarray) -> np.ndarray:
     return np.where(scale > 0, scale, 1.0)
 

@@ -26,7 +26,7 @@ Summary = TypeVar("Summary")
 # Rows that a task holds at a time: some 25 MB for a dozen columns.
 CHUNK_ROWS = 250_000
 
-# Partial summaries that one merge takes in: some 40 MB of cubic regression factors.
+# Partial summaries that one merge takes in: some 20 MB of cubic regression factors.
 MERGE_FAN_IN = 64
 
 _PARTIAL_COLUMNS = "key bigint, slot bigint, summary binary"
@@ -57,7 +57,8 @@ class Summarizer(Generic[Summary]):
     """An aggregate over numeric `columns`.
 
     `summarize` turns a block of values, one array row per column and NaN for null, into an instance
-    of the dataclass `kind`. `kind.merge` combines a list of instances into one of the same size.
+    of `kind`. `kind.merge` combines a list of instances into one of the same size. `pack` and `unpack`
+    turn an instance into plain values and back, which is how it travels between tasks.
     """
 
     columns: Sequence[str]
@@ -96,7 +97,7 @@ class Summarizer(Generic[Summary]):
         return self.summarize(np.empty((len(self.columns), 0)))
 
     def decode(self, summary: bytes) -> Summary:
-        return self.kind(**pickle.loads(summary))
+        return self.kind.unpack(pickle.loads(summary))
 
     def _summarize_task(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, Summary] = {}
@@ -108,6 +109,6 @@ class Summarizer(Generic[Summary]):
             yield from _as_partials(held, TaskContext.get().partitionId()).to_batches()
 
 
-def _as_partials(summaries: dict[int, object], slot: int) -> pa.Table:
-    encoded = [pickle.dumps(vars(summary)) for summary in summaries.values()]
+def _as_partials(summaries: dict[int, Summary], slot: int) -> pa.Table:
+    encoded = [pickle.dumps(summary.pack()) for summary in summaries.values()]
     return pa.table({"key": list(summaries), "slot": [slot] * len(summaries), "summary": encoded})
