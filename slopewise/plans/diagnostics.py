@@ -80,10 +80,11 @@ def model_comparison_board(spark: SparkSession, data_dir: str, output_dir: str |
 
     The tables are `scores`, `actual_vs_predicted` and `target_correlations`.
     """
+    cohort = COHORT.read(spark, data_dir)
     study, correlations = side_by_side(
         spark,
-        lambda: cohort_study(spark, data_dir),
-        lambda: Correlations.of(COHORT.read(spark, data_dir), FEATURES, TARGET, target_only=True),
+        lambda: Study(cohort, "row_id", CUBIC),
+        lambda: Correlations.of(cohort, FEATURES, TARGET, target_only=True),
     )
     scores = evaluation.compare_models(study).select(
         "degree", look_up(MODEL_NAMES, "degree").alias("model"), "r2_test", "rmse_test"

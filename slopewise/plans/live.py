@@ -1,7 +1,8 @@
 """Jobs that follow the tables as files arrive.
 
 Each works off what has arrived and returns its output as stored; a later run with the same
-`output_dir` goes on from there. With an interval in `every`, it runs until it is stopped.
+`output_dir` goes on from there. With an interval in `every`, it runs until it is stopped. The jobs
+that drop copies remember every id, unless `forget_after` gives a duration.
 """
 
 from __future__ import annotations
@@ -45,23 +46,30 @@ def stream_form_scoring(
     output_dir: str | None = None,
     every: str | None = None,
     model_dir: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Score each form once, however often it is delivered, quarantining invalid ones in `answers`."""
     model = current_model(spark, data_dir, model_dir)
     scored = score_forms_locally(INTAKE_FORMS.read_stream(spark, data_dir), model, RULES)
     evidence = F.when(~F.col("is_valid"), F.col("entered")).alias("entered")
     narrow = scored.select("form_id", "patient_id", "is_valid", "errors", evidence, "prediccion", "nivel")
-    worded = current_advice(spark, data_dir).attach(stateful.first_arrivals(narrow, "form_id"), "local")
+    distinct = stateful.first_arrivals(narrow, "form_id", forget_after=forget_after)
+    worded = current_advice(spark, data_dir).attach(distinct, "local")
     answers = _run(spark, output_dir, every).deliver("answers", worded)
     return on_route(answers, ACCEPTED).select("form_id", "patient_id", "prediccion", "nivel", "descripcion")
 
 
 def stream_daily_level_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep `daily_counts` of requests by risk level, with retries counted once and late calls on their own day."""
     validated = validate_requests(API_REQUESTS.read_stream(spark, data_dir), REQUEST)
-    counts = stateful.daily_level_counts(score_requests(validated, current_model(spark, data_dir), RULES))
+    scored = score_requests(validated, current_model(spark, data_dir), RULES)
+    counts = stateful.daily_level_counts(scored, forget_after)
     return _run(spark, output_dir, every).keep_current("daily_counts", counts)
 
 

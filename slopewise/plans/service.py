@@ -57,6 +57,7 @@ def train_then_serve(spark: SparkSession, data_dir: str, output_dir: str | None
     """Choose and save the best model, then answer all logged requests from the store.
 
     A run that stopped after saving is taken up at the scoring step. A finished one starts afresh.
+    This is a trial of the new model, so its responses carry a score and a level but no wording.
     """
     folder = output_folder(spark, output_dir, "release")
     store, stage = ModelStore(spark, folder), RemotePath(spark, f"{folder}/_stage")

@@ -44,8 +44,9 @@ def train_select_save_model(spark: SparkSession, data_dir: str, output_dir: str
     `actual_vs_predicted` and `response_curves`.
     """
     folder = output_folder(spark, output_dir, "training")
-    study = cohort_study(spark, data_dir, folds=FOLDS)
-    counts = study.holdout.n_train, study.holdout.n_test, COHORT.read(spark, data_dir).count() - study.holdout.n
+    cohort = COHORT.read(spark, data_dir)
+    study = Study(cohort, "row_id", CUBIC, folds=FOLDS)
+    counts = study.holdout.n_train, study.holdout.n_test, cohort.count() - study.holdout.n
     logger.info("Training on %d rows and testing on %d; %d are incomplete", *counts)
     scores = ("r2_train", "r2_test", "rmse_train", "rmse_test", "cv_mean", "cv_std", "gap")
     report = write_tables(

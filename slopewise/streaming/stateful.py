@@ -1,8 +1,8 @@
 """Stateful steps of the streams.
 
-None uses a watermark. Retries, late calls and follow-ups may come after any delay, and a watermark
-would drop them or count them twice. The price is state that grows with the number of ids, which is
-why each step keeps as few columns as it can.
+None uses an event-time watermark. Retries, late calls and follow-ups may come after any delay, and a
+watermark would drop them or count them twice. The price is state that grows with the number of ids,
+which is why each step keeps as few columns as it can.
 """
 
 from __future__ import annotations
@@ -31,11 +31,14 @@ FOLLOW_UP_DAYS = 450
 FOLLOW_UP_SALTS = 1_024
 
 
-def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+def first_arrivals(stream: DataFrame, *key: str, forget_after: str | None = None) -> DataFrame:
     """Each row the first time its key arrives, for rows that are equal whenever their keys are.
 
     Streaming de-duplication has no combine step before its shuffle, so each task first thins its own
     rows. A storm of retries of one key then reaches the state store as a trickle.
+
+    A duration such as '30 days' in `forget_after` bounds the state. It runs from when a key was
+    processed, so no new row is ever dropped, but a copy that comes later than that counts again.
     """
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,10 +47,14 @@ def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
             firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if forget_after is None:
+        return thinned.dropDuplicates(list(key))
+    stamped = thinned.withColumn("_processed", F.current_timestamp()).withWatermark("_processed", forget_after)
+    return stamped.dropDuplicatesWithinWatermark(list(key)).drop("_processed")
 
 
-def daily_level_counts(scored_requests: DataFrame) -> DataFrame:
+def daily_level_counts(scored_requests: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Distinct requests per UTC day of sending and level, with refused ones under 'rejected'."""
     answers = scored_requests.select(
         "request_id",
@@ -55,7 +62,7 @@ def daily_level_counts(scored_requests: DataFrame) -> DataFrame:
         F.coalesce("nivel", F.lit("rejected")).alias("nivel"),
         "prediccion",
     )
-    counted = first_arrivals(answers, "request_id").groupBy("day", "nivel")
+    counted = first_arrivals(answers, "request_id", forget_after=forget_after).groupBy("day", "nivel")
     return counted.agg(F.count("*").alias("n"), F.avg("prediccion").alias("mean_prediccion"))
 
 

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -13,7 +14,7 @@ from slopewise.sources.model_store import ModelStore
 from slopewise.sources.snapshots import SnapshotTable
 from tests.support import odd_tables
 from tests.support.brute_force import cohort_split, fit, r2
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.odd_tables import FEATURES
 
 
@@ -61,6 +62,20 @@ def test_a_restarted_stream_equals_the_whole_table_at_once(spark, odd_dir, tmp_p
     assert_matches_sql(result, getattr(live_sql, job.__name__.upper()), odd_dir)
 
 
+def test_copies_are_recognised_until_they_may_be_forgotten(spark, odd_dir, tmp_path):
+    job = partial(live.stream_daily_level_counts, forget_after="1 day")
+    result = run_as_files_arrive(spark, job, ["api_requests"], tmp_path)
+    assert_matches_sql(result, live_sql.STREAM_DAILY_LEVEL_COUNTS, odd_dir)
+
+
+def test_a_forgotten_form_is_answered_again_and_none_is_lost(spark, tmp_path):
+    data_dir = odd_tables.write_all(tmp_path / "in")
+    job = partial(live.stream_form_scoring, spark, data_dir, str(tmp_path / "out"), forget_after="0 seconds")
+    job()
+    odd_tables.add_file(data_dir, "intake_forms", odd_tables.all_rows()["intake_forms"])
+    assert_same_rows(job(), 2 * run_sql(live_sql.STREAM_FORM_SCORING, data_dir)[1])
+
+
 def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, odd_dir, tmp_path):
     requests, settings = odd_tables.all_rows()["api_requests"], spark.conf.getAll
     data_dir = odd_tables.write_all(tmp_path / "in", api_requests=requests[::2])
