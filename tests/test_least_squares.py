@@ -1,7 +1,7 @@
 """Factors and the fits drawn from them, above all where the design is singular or tiny."""
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -65,8 +65,9 @@ def test_a_constant_feature_gets_a_coefficient_of_exactly_zero():
     assert LINEAR.factor(values).fit().coefficients[("b",)] == 0
 
 
-def test_a_constant_target_scores_one_if_it_is_hit_and_zero_if_not():
-    values = block(500)
+@pytest.mark.parametrize("n", [50, 500, 250_000])
+def test_a_constant_target_scores_one_if_it_is_hit_and_zero_if_not(n):
+    values = block(n)
     values[-1] = 0.1
     factor = CUBIC.factor(values)
     model = factor.fit()
@@ -74,6 +75,14 @@ def test_a_constant_target_scores_one_if_it_is_hit_and_zero_if_not():
     assert (factor.score(model).r2, factor.score(replace(model, intercept=0.2)).r2) == (1, 0)
 
 
+def test_thousands_of_merges_neither_blur_the_rank_nor_spoil_a_perfect_fit():
+    values = block(600_000)
+    values[-1] = 3 + 2 * values[0] * values[2]
+    factor = reduce(lambda *pair: Factor.merge(pair), map(CUBIC.factor, np.array_split(values, 3_000, axis=1)))
+    assert factor.rank(CUBIC.terms) == 15
+    assert factor.score(factor.fit()).sse == 0
+
+
 def test_unit_free_fits_keep_terms_of_any_size():
     values = block(2_000)
     plain, rescaled = CUBIC.factor(values), CUBIC.factor(values * np.array([[1e9], [1], [1e-7], [1]]))

@@ -184,3 +184,18 @@ def test_approx_patients_per_level(spark, data_dir):
     both = estimated.merge(exact)
     assert len(both) == len(exact) == len(estimated)
     assert ((both.n_patients - both.n_true).abs() <= np.maximum(2, 0.05 * both.n_true)).all()
+
+
+def test_approx_request_quartiles_stay_within_their_rank_error(spark, data_dir):
+    valid = frame(
+        f"""SELECT date_trunc('month', make_timestamp(epoch_us(received_at)))::DATE AS month, {", ".join(FEATURES)}
+            {ANSWERS} JOIN (SELECT DISTINCT * FROM api_requests) USING (request_id) WHERE is_valid""",
+        data_dir,
+    )
+    rows = service.approx_request_quartiles(spark, data_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted((month, name) for month in set(valid.month) for name in FEATURES)
+    for row in rows:
+        values = valid[row.feature][valid.month == row.month]
+        assert (row.n, row.min, row.max) == (len(values), values.min(), values.max())
+        for estimate, probability in [(row.q25, 0.25), (row.q50, 0.5), (row.q75, 0.75)]:
+            assert_within_rank_error(estimate, values, probability)
