@@ -14,7 +14,7 @@ from slopewise.sources import model_store
 from slopewise.sources.model_store import ModelStore
 from tests.support import odd_tables
 from tests.support.brute_force import DEGREES, Split, cohort_split, r2, read, rmse
-from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, assert_within_rank_error, run_sql
 from tests.support.odd_tables import FEATURES
 
 VALID_FORMS = f"FROM ({intake_sql.NORMALIZE_FORMS}) JOIN ({intake_sql.VALIDATE_FORMS}) USING (form_id) WHERE is_valid"
