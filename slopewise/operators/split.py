@@ -50,9 +50,11 @@ def _count_by_prefix(rows: DataFrame, digits: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _bucket_digits(df: DataFrame) -> int:
-    """Enough hex digits for several buckets per shuffle partition, and at most a million buckets."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(5, max(3, math.ceil(math.log(8 * partitions, 16))))
+    """Hex digits for 4,096 buckets, or for 65,536 where the first would fill the shuffle partitions unevenly.
+
+    With more than that, a task would send nearly as many counts as it has rows.
+    """
+    return 3 if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= 512 else 4
 
 
 class Holdout:

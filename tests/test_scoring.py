@@ -3,13 +3,14 @@
 import json
 import random
 import re
+from itertools import product
 
 import pytest
 
 from slopewise.clinical import FEATURES, INTAKE_FORM, RISK_BANDS, RISK_LEVELS, RULES, VARIABLE_NOTES
 from slopewise.model import Model
 from slopewise.operators import forms, scoring
-from slopewise.operators.requests import parse_requests
+from slopewise.operators.requests import parse_requests, validate_requests
 from slopewise.sources.tables import local_table
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import DEFAULT_FORM, body
@@ -64,6 +65,23 @@ def test_randomly_damaged_bodies_are_read_like_a_strict_json_parser_does(spark):
     assert_read_like_python(spark, [damage(rng.choice(originals)) for _ in range(8_000)])
 
 
+def test_a_hostile_body_fails_only_its_own_row(spark):
+    colliding_keys = ("".join(parts) for parts in product(["Ab", "BA"], repeat=11))
+    hostile = [
+        body(age="[" * 100_000).encode(),
+        body(age="[" * 5_000 + "]" * 5_000).encode(),
+        body(age="9" * 50_000).encode(),
+        body(age='"' + "9" * 500_000 + 'x"').encode(),
+        body(age='{"half": "\\ud800"}').encode(),
+        body(age="null", **dict.fromkeys(colliding_keys, "{}")).encode(),
+        b'{"age": "\xff\xfe\xc3"}',
+        b"\xfe\xff\x00{\x00}",
+    ]
+    requests = local_table(spark, [(raw,) for raw in [*hostile, body().encode()]], "raw binary")
+    validated = validate_requests(requests.repartition(1).selectExpr("string(raw) AS body"), RULES.request)
+    assert_same_rows(validated.select("is_valid"), [(False,)] * len(hostile) + [(True,)])
+
+
 def form_rows(spark, *changes):
     rows = [(key, *(DEFAULT_FORM | change).values()) for key, change in enumerate(changes)]
     return local_table(spark, rows, FORM_COLUMNS)

@@ -23,6 +23,14 @@ def test_sets_have_exact_sizes_whatever_the_partitioning(spark, n, n_test, parti
     assert sorted(rows.collect()) == [(name, pos, key) for name, keys in sets.items() for pos, key in enumerate(keys)]
 
 
+def test_the_finer_buckets_of_a_large_cluster_give_the_same_split(spark):
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", "600")
+    holdout = Holdout(large.range(0, 1_000, numPartitions=2), "id")
+    assert {row.id for row in holdout.test.collect()} == set(lined_up(1_000)[:200])
+    assert sorted(holdout.numbered(holdout.rows, "pos").select("pos", "id").collect()) == [*enumerate(lined_up(1_000))]
+
+
 def test_other_shares_and_seeds(spark):
     holdout = Holdout(spark.range(100), "id", test_share=0.07, seed=7)
     assert {row.id for row in holdout.test.collect()} == set(lined_up(100, seed=7)[:7])
