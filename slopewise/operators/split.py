@@ -29,6 +29,9 @@ _HASH_DIGITS = 32
 # Hashes fetched to read off the wanted ones. While more are in question, longer prefixes are counted.
 MAX_FETCHED_HASHES = 100_000
 
+# A low first guess at the size of a table, for sampling it. A wrong guess costs a pass but changes no result.
+_FEWEST_ROWS_PER_TASK = 100
+
 
 def shuffle_hash(key: str, seed: int | str) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
@@ -145,7 +148,8 @@ class Holdout:
                 if len(hashes) != counts[kept].sum():
                     break
                 return hashes[positions].tolist()
-            candidates, digits = materialize(candidates), digits + 3
+            # The shuffle gathers what little each scan task has kept into a few files.
+            candidates, digits = materialize(candidates.repartition(HASH)), digits + 3
             prefixes, counts = _count_by_prefix(candidates, digits)
         raise ValueError(f"The key {self.key} is not unique, or the table changed while it was being split.")
 
@@ -181,5 +185,17 @@ def split_summary(holdout: Holdout, features: Sequence[str], target: str) -> Dat
 
 
 def uniform_sample(df: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
-    """Exactly `size` rows, or all if there are fewer, drawn independently of the train and test split."""
-    return df.orderBy(shuffle_hash(key, f"sample-{seed}"), key).limit(size)
+    """Exactly `size` rows, or all if there are fewer, drawn independently of the train and test split.
+
+    They are the rows with the lowest hashes. So that not every task of a large table hands in `size`
+    rows, only the low end of the hash range is searched, and widened if it holds too few.
+    """
+    hashed = df.withColumn(HASH, shuffle_hash(key, f"sample-{seed}"))
+    share = size / (_FEWEST_ROWS_PER_TASK * max(1, df.rdd.getNumPartitions()))
+    while share < 1:
+        low_end = hashed.where(F.col(HASH) < f"{int(share * 16**12):012x}")
+        drawn = materialize(low_end.orderBy(HASH, key).limit(size))
+        if drawn.count() == size:
+            return drawn.drop(HASH)
+        share *= _FEWEST_ROWS_PER_TASK
+    return hashed.orderBy(HASH, key).limit(size).drop(HASH)

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from slopewise.operators import split
-from slopewise.operators.split import Holdout, kfold_assign, train_test_split
+from slopewise.operators.split import Holdout, kfold_assign, train_test_split, uniform_sample
 from slopewise.sources.tables import local_table
 
 
@@ -62,3 +62,9 @@ def test_cuts_stay_exact_when_buckets_are_too_full_to_fetch(spark, monkeypatch):
 def test_unusable_keys_are_refused(spark, keys, complaint):
     with pytest.raises(ValueError, match=complaint):
         Holdout(local_table(spark, [(key,) for key in keys], "id int"), "id").test.count()
+
+
+@pytest.mark.parametrize(("n", "partitions"), [(5_000, 1), (5_000, 16), (40, 16), (3, 2), (0, 1)])
+def test_a_sample_is_the_lowest_hashes_however_full_the_partitions_are(spark, n, partitions):
+    drawn = uniform_sample(spark.range(0, n, numPartitions=partitions), "id", 10)
+    assert sorted(row.id for row in drawn.collect()) == sorted(lined_up(n, seed="sample-42")[:10])
