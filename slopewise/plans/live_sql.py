@@ -19,12 +19,12 @@ FROM answers GROUP BY 1, 2"""
 STREAM_FEATURE_MONITOR = f"""
 WITH {REQUESTS}, {BASELINE},
 windowed AS (
-    SELECT request_id, make_timestamp(epoch_us(sent_at))::DATE - days_back::INT AS window_start
-    FROM valid_requests, range(28) AS earlier(days_back) WHERE dayname(window_start) = 'Thursday')
-SELECT window_start, feature, count(*) AS n, avg(value) AS mean, (mean - centre) / spread AS shift,
-       (abs(shift) > 0.25) IS TRUE AS drifted
-FROM api_requests JOIN windowed USING (request_id) JOIN fields USING (request_id) LEFT JOIN baseline USING (feature)
-GROUP BY window_start, feature, centre, spread"""
+    SELECT feature, value, make_timestamp(epoch_us(sent_at))::DATE AS day,
+           unnest([day - back::INT FOR back IN range(28) IF dayname(day - back::INT) = 'Thursday']) AS window_start
+    FROM api_requests SEMI JOIN valid_requests USING (request_id) JOIN fields USING (request_id)),
+windows AS (SELECT window_start, feature, count(*) AS n, avg(value) AS mean FROM windowed GROUP BY ALL)
+SELECT windows.*, (mean - centre) / spread AS shift, (abs(shift) > 0.25) IS TRUE AS drifted
+FROM windows LEFT JOIN baseline USING (feature)"""
 
 STREAM_OUTCOME_ERRORS = f"""
 WITH {SCORED_FORMS}
