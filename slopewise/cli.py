@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,20 +14,23 @@ from slopewise.plans import diagnostics, follow_up, intake, live, profiling, ser
 from slopewise.session import build_session
 from slopewise.sources.reports import write_table
 
+JOB_MODULES = (profiling, training, diagnostics, service, intake, follow_up, live)
+
 _OPTION_HELP = {
     "data_dir": "the folder that holds the input tables",
     "output_dir": "the folder for the job's output; a new one under spark.checkpoint.dir if left out",
     "model_dir": "the output folder of a job that saved a model",
+    "tokenizer_dir": "the local folder that holds the tokenizer's model file; TOKENIZER_DIR if left out",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
     "forget_after": "recognise copies only for this long, such as '30 days', which bounds the stream's state",
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: member
-        for module in (profiling, training, diagnostics, service, intake, follow_up, live)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -36,10 +40,10 @@ def _options(job: Callable[..., DataFrame]) -> list[str]:
     return [name for name in inspect.signature(job).parameters if name != "spark"]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="slopewise", description="Regression analytics and risk scoring on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="slopewise", description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for option in _options(job):
@@ -51,11 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    arguments = _parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("slopewise").setLevel(logging.INFO)
-    job = jobs()[arguments.job]
+    job = jobs(modules)[arguments.job]
     result = job(build_session(arguments.master), **{option: getattr(arguments, option) for option in _options(job)})
     if arguments.result_dir:
         result = write_table(arguments.result_dir, arguments.job, result)
