@@ -84,11 +84,16 @@ class _Codec:
     def decode(self, rows: pa.Array) -> pa.Array:
         ids = rows.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._is_text)), ids, self._unknown_id)
-        owners = np.repeat(np.arange(len(rows)), rows.value_lengths().fill_null(0).to_numpy())[self._is_text[ids]]
-        surfaces = self._surfaces.take(ids[self._is_text[ids]] + len(self._is_text) * run_starts(owners))
-        joined = pc.binary_join(lists(surfaces, np.bincount(owners, minlength=len(rows))), b"")
-        texts = [_as_text(raw) for raw in joined.to_pylist()]
-        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
+        is_text = self._is_text[ids]
+        owners = np.repeat(np.arange(len(rows)), rows.value_lengths().fill_null(0).to_numpy())[is_text]
+        surfaces = self._surfaces.take(ids[is_text] + len(self._is_text) * run_starts(owners))
+        # The bytes of one character never reach across a control piece.
+        firsts = np.flatnonzero(run_starts(owners, np.cumsum(~is_text)[is_text]))
+        runs = pc.binary_join(lists(surfaces, np.diff(firsts, append=len(owners))), b"")
+        parts = [[] if valid else None for valid in rows.is_valid().to_pylist()]
+        for owner, raw in zip(owners[firsts], runs.to_pylist()):
+            parts[owner].append(_as_text(raw))
+        return pa.array([None if own is None else "".join(own) for own in parts], pa.string())
 
     def encode_and_check(self, texts: pa.Array) -> pa.Array:
         ids = self.encode(texts)
