@@ -7,11 +7,14 @@ bucket in the upper half. Blocks are kept as matrices with the four rows of `_BL
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from slopewise.llm.arrays import lists, ranges, rolling_hashes, run_starts
 from slopewise.llm.words import Words
@@ -21,10 +24,11 @@ LOWER_HALF = (1 << 32) - 1
 PACKETS = "bucket long, shard long, probes array<int>, anchors array<int>, doc_ids array<long>, places array<long>"
 REPLIES = "shard long, anchor long, source_id long, source_shard long, source_place long"
 STRETCHES = (
-    "shard long, doc_id long, place long, source_id long, source_shard long, source_place long, length long, "
+    "shard long, doc_id long, places array<long>, source_id long, source_shard long, source_place long, length long, "
     "lead long, excerpt string"
 )
 SOURCES = "source_shard long, source_place long, length long, source_lead long, source_excerpt string"
+OPEN_WINDOWS = "digest binary, shard long, doc_id long, places array<long>, source_id long, source_start long"
 REMOVALS = (
     "text string, n_words long, n_removed long, "
     "repeats array<struct<start: long, length: long, source_id: long, source_start: long>>"
@@ -35,16 +39,30 @@ _BLOCK_FIELDS = ("anchor", "source_id", "source_shard", "source_place")
 _STRETCH_BLOCKS = 64
 
 
+def pack_texts(texts: pa.Array) -> pa.Array:
+    """Texts as a shard stores them. Zstandard leaves little more than half of what Spark's shuffle codec would."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([text and pack(text) for text in texts.cast(pa.large_binary()).to_pylist()], pa.binary())
+
+
 class _Shard:
     def __init__(self, rows: pa.Table) -> None:
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        unpack = zstandard.ZstdDecompressor().decompress
+        texts = [packed and unpack(packed) for packed in self.rows["text"].to_pylist()]
+        self.texts = pa.array(texts, pa.binary()).view(pa.string())
         self.number = rows["shard"][0].as_py()
         self.doc_ids = self.rows["doc_id"].fill_null(0).to_numpy()
-        self.words = Words(self.rows["text"].combine_chunks())
+        self.words = Words(self.texts)
 
     def word_at(self, places: np.ndarray) -> np.ndarray:
         return self.words.first[places >> 32] + (places & LOWER_HALF)
 
+    def covered(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each word, whether it lies in one of the given stretches."""
+        starts, size = self.word_at(places), len(self.words) + 1
+        return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + lengths, minlength=size))[:-1] > 0
+
     def excerpts(self, places: np.ndarray, lengths: np.ndarray, margin: int) -> tuple[np.ndarray, pa.Array]:
         """Stretches with up to `margin` words of their document on each side, after how many of those lead."""
         leads, starts = np.minimum(places & LOWER_HALF, margin), self.word_at(places)
@@ -88,7 +106,8 @@ class Anchoring:
         """The shard's hits on earliest blocks, with hits on consecutive blocks put together, and the words around.
 
         A probe counts if the block is in an earlier document. A block also counts against an earlier block of its
-        own document, because its surroundings may differ from that block's and be the first of their kind.
+        own document, because its surroundings may differ from that block's and be the first of their kind. An
+        excerpt that a document holds several times is one row, with all the `places` where it starts.
         """
         shard = _Shard(rows)
         anchors, places = self._probes(shard)
@@ -101,8 +120,11 @@ class Anchoring:
         elsewhere = (source_shard != shard.number) | (source_place != place)
         firsts, lengths = self._chain(hits[:, (source_id < doc_id) | (aligned[found] & elsewhere)])
         leads, excerpts = shard.excerpts(firsts[1], lengths, self.window - self.block)
-        columns = [np.full(len(lengths), shard.number), *firsts, lengths, leads, excerpts]
-        return pa.table(columns, names=_names(STRETCHES))
+        firsts[1] -= leads
+        names = _names(STRETCHES)
+        each = pa.table([np.full(len(lengths), shard.number), *firsts, lengths, leads, excerpts], names=names)
+        alike = each.group_by([name for name in names if name != "places"], use_threads=False)
+        return alike.aggregate([("places", "list")]).rename_columns({"places_list": "places"}).select(names)
 
     def sources(self, rows: pa.Table, wanted: pa.Table) -> pa.Table:
         """The words around those blocks of the shard that were hit."""
@@ -110,6 +132,31 @@ class Anchoring:
         leads, excerpts = _Shard(rows).excerpts(places, lengths, self.window - self.block)
         return pa.table([wanted["source_shard"], places, lengths, leads, excerpts], names=_names(SOURCES))
 
+    def open_windows(self, rows: pa.Table, spans: pa.Table) -> pa.Table:
+        """The windows around hits that lie in no repeat, once per document, with the shard's first occurrence.
+
+        Only that first one goes by the digest of its words. The others are settled already, and get digests of
+        their own, so that a window which many documents share meets in one task once per shard.
+        """
+        shard, is_repeat = _Shard(rows), spans["source_id"].is_valid()
+        excerpts, repeats = _each_place(spans.filter(pc.invert(is_repeat))), _each_place(spans.filter(is_repeat))
+        around, inside = (shard.covered(own[0], own[1] - self.window + 1) for own in (excerpts, repeats))
+        starts = np.flatnonzero(around & ~inside)
+        owners = shard.words.first.searchsorted(starts, "right") - 1
+        places = (owners << 32) | (starts - shard.words.first[owners])
+        phrases = shard.words.phrases(starts, starts + self.window)
+        firsts, held = {}, defaultdict(list)
+        for phrase, doc_id, place in zip(phrases, shard.doc_ids[owners].tolist(), places.tolist()):
+            firsts.setdefault(phrase, (doc_id, place & LOWER_HALF))
+            held[phrase, doc_id].append(place)
+        opened = []
+        for (phrase, doc_id), own_places in held.items():
+            key = phrase if firsts[phrase][0] == doc_id else b"%d\n%b" % (doc_id, phrase)
+            opened.append((hashlib.sha256(key).digest()[:16], shard.number, doc_id, own_places, *firsts[phrase]))
+        kinds = dict.fromkeys(_names(OPEN_WINDOWS), pa.int64())
+        kinds |= {"digest": pa.binary(), "places": pa.list_(pa.int64())}
+        return pa.Table.from_struct_array(pa.array(opened, pa.struct(kinds)))
+
     def _probes(self, shard: _Shard) -> tuple[np.ndarray, np.ndarray]:
         """The anchor and place at every position of the documents that have an id and a whole window."""
         words = shard.words
@@ -152,8 +199,7 @@ def remove_matches(rows: pa.Table, matches: pa.Table) -> pa.Table:
     """The shard's rows without their matched words, and with the matches joined up into maximal repeats."""
     shard = _Shard(rows)
     places, lengths, source_ids, source_starts = _join_up(matches)
-    starts, size = shard.word_at(places), len(shard.words) + 1
-    removed = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + lengths, minlength=size))[:-1] > 0
+    removed = shard.covered(places, lengths)
     n_removed = shard.words.count_marked(removed)
     repeats = pa.StructArray.from_arrays(
         [places & LOWER_HALF, lengths, source_ids, source_starts], ["start", "length", "source_id", "source_start"]
@@ -161,7 +207,7 @@ def remove_matches(rows: pa.Table, matches: pa.Table) -> pa.Table:
     carried = shard.rows.drop_columns(["shard", "doc_id", "text"])
     return pa.table(
         [
-            pc.if_else(n_removed > 0, shard.words.texts_of(~removed), shard.rows["text"]),
+            pc.if_else(n_removed > 0, shard.words.texts_of(~removed), shard.texts),
             shard.words.counts,
             n_removed,
             lists(repeats, np.bincount(places >> 32, minlength=len(n_removed))),
@@ -192,10 +238,17 @@ def _look_up(anchors: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.nda
     return found, index.take(entries[found], axis=1)
 
 
+def _each_place(spans: pa.Table) -> np.ndarray:
+    """The place, length, source id and source start of spans that begin `at` words after each of their `places`."""
+    fields = np.stack([spans[name].fill_null(0).to_numpy() for name in ("at", "length", "source_id", "source_start")])
+    fields = np.repeat(fields, pc.list_value_length(spans["places"]).to_numpy(), axis=1)
+    fields[0] += pc.list_flatten(spans["places"]).to_numpy()
+    return fields
+
+
 def _join_up(matches: pa.Table) -> np.ndarray:
     """Merge the matches that overlap or touch, both in the document and in their source. The result is by place."""
-    fields = np.stack([matches[name].to_numpy() for name in ("place", "length", "source_id", "source_start")])
-    place, _, source_id, source_start = fields
+    place, _, source_id, source_start = fields = _each_place(matches)
     place, length, source_id, source_start = fields = fields[:, np.lexsort([place, source_id, place - source_start])]
     # Giving each alignment an upper half of its own lets one running maximum serve them all.
     start = (np.cumsum(run_starts(place - source_start, source_id)) << 32) | (place & LOWER_HALF)

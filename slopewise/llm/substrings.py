@@ -6,8 +6,8 @@ index. A hit is extended word by word, in both directions, against the block's o
 
 Comparing with the earliest block alone keeps the work linear, however many documents share a passage. It leaves
 open those windows around a hit that differ from that block's surroundings. The first occurrence of such a window is
-open too, for the same reason, so grouping the open windows by their words settles them. Hashes only propose: every
-removal rests on a comparison of words.
+open too, for the same reason, so grouping the open windows by a 128-bit SHA-256 digest settles them. Anchors only
+propose, and their collisions change no result.
 
 Texts are shuffled once, into shards that every step reads. A shard sends each distinct hash once, in four bytes.
 """
@@ -15,15 +15,17 @@ Texts are shuffled once, into shards that every step reads. A shard sends each d
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slopewise.functions.columns import computed_once
 from slopewise.llm import anchors
 from slopewise.llm.anchors import LOWER_HALF, Anchoring
-from slopewise.llm.frames import as_id, as_text, lookup_by
+from slopewise.llm.arrays import map_slices
+from slopewise.llm.frames import as_id, as_text
 
 WINDOW_WORDS = 13
 
@@ -64,17 +66,24 @@ def remove_repeats(
 
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16 * len(names))).first()[0] or 0
     n_shards = max(math.ceil(size / shard_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shards = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))).groupBy("shard")
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))
+    packed = map_slices(F.col("text"), partial(map, anchors.pack_texts), "binary")
+    shards = rows.withColumn("shard", shard).withColumn("text", packed).groupBy("shard")
 
-    compared = _extend_hits(shards, Anchoring(window, bucket_bits=n_shards.bit_length()))
-    matches = _equal_runs(compared, window).unionByName(_settle_open_windows(compared, window))
+    anchoring = Anchoring(window, bucket_bits=n_shards.bit_length())
+    spans = _extend_hits(shards, anchoring)
+    matches = spans.dropna(subset="source_id").unionByName(_settle_open_windows(shards, spans, anchoring))
     columns = StructType([*StructType.fromDDL(anchors.REMOVALS), *rows.select(*carried).schema])
     cleaned = shards.cogroup(matches.groupBy("shard")).applyInArrow(anchors.remove_matches, columns)
     return cleaned.select(*kept, *_FIGURES).toDF(*kept.values(), *_FIGURES)
 
 
 def _extend_hits(shards: GroupedData, anchoring: Anchoring) -> DataFrame:
-    """For each stretch of hits: its `words` from `place` on, and as `breaks` where they differ from the source's."""
+    """Spans of `length` words that begin `at` words after each of their `places`.
+
+    The excerpt around each stretch of hits is a span without a source. Each run of at least a window in it that
+    equals the words of an earlier document is a span with a `source_id` and a `source_start`.
+    """
     packets = shards.applyInArrow(lambda rows: anchoring.publish(rows), anchors.PACKETS)
     replies = packets.groupBy("bucket").applyInArrow(anchors.answer_probes, anchors.REPLIES)
     stretches = shards.cogroup(replies.groupBy("shard")).applyInArrow(
@@ -84,44 +93,38 @@ def _extend_hits(shards: GroupedData, anchoring: Anchoring) -> DataFrame:
     sources = shards.cogroup(stretches.select(*source).distinct().groupBy("source_shard")).applyInArrow(
         lambda rows, wanted: anchoring.sources(rows, wanted), anchors.SOURCES
     )
-    fields = ["shard", "doc_id", "source_id"]
     paired = stretches.join(sources, source).select(
+        "shard",
+        "places",
+        "source_id",
         computed_once(
-            *fields,
-            F.expr("place - lead AS place"),
+            F.expr("source_id < doc_id AS earlier"),
             F.expr(f"(source_place & {LOWER_HALF}) - lead AS source_start"),
-            F.expr("source_lead - lead AS shift"),
+            F.expr("int(source_lead - lead) AS shift"),
             F.expr("split(excerpt, ' ') AS words"),
-            F.expr("if(lead = source_lead AND excerpt = source_excerpt, NULL, split(source_excerpt, ' ')) AS theirs"),
-        )
+            F.expr("split(source_excerpt, ' ') AS theirs"),
+        ),
     )
-    differing = "filter(sequence(0, size(words) - 1), at -> NOT words[at] <=> get(theirs, int(at + shift)))"
-    breaks = F.expr(f"if(theirs IS NULL, array(), {differing}) AS breaks")
-    return paired.select(computed_once(*fields, "place", "source_start", "words", breaks))
-
-
-def _equal_runs(compared: DataFrame, window: int) -> DataFrame:
-    """The runs between breaks that are at least a window long."""
+    breaks = F.expr("filter(sequence(0, size(words) - 1), at -> NOT words[at] <=> get(theirs, at + shift)) AS breaks")
     runs = """zip_with(array_prepend(breaks, -1), array_append(breaks, size(words)),
-                       (before, after) -> struct(before + 1 AS at, bigint(after - before - 1) AS length))"""
-    return (
-        compared.where("source_id < doc_id")
-        .selectExpr("*", f"inline({runs})")
-        .where(F.col("length") >= window)
-        .selectExpr("shard", "place + at AS place", "length", "source_id", "source_start + at AS source_start")
+                       (before, after) -> struct(before + 1L AS at, after - before - 1L AS length, true AS equal))"""
+    whole = "struct(0L AS at, bigint(size(words)) AS length, false AS equal)"
+    spans = paired.select("*", computed_once(breaks)).selectExpr("*", f"inline(array_append({runs}, {whole}))")
+    return spans.where(f"length >= {anchoring.window} AND (earlier OR NOT equal)").selectExpr(
+        "shard",
+        "places",
+        "at",
+        "length",
+        "if(equal, source_id, NULL) AS source_id",
+        "if(equal, source_start + at, NULL) AS source_start",
     )
 
 
-def _settle_open_windows(compared: DataFrame, window: int) -> DataFrame:
-    """The windows that hold a break and are not the first of their kind."""
-    starts = f"filter(sequence(0, size(words) - {window}), at -> exists(breaks, b -> b >= at AND b < at + {window}))"
-    windows = f"transform({starts}, at -> struct(at AS at, array_join(slice(words, at + 1, {window}), ' ') AS phrase))"
-    opened = (
-        compared.where("size(breaks) > 0")
-        .selectExpr("shard", "doc_id", "place", f"inline({windows})")
-        .selectExpr("shard", "doc_id", "place + at AS place", "phrase")
+def _settle_open_windows(shards: GroupedData, spans: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """The open windows that are not the first of their kind, in the layout of `spans`."""
+    opened = shards.cogroup(spans.groupBy("shard")).applyInArrow(
+        lambda rows, own: anchoring.open_windows(rows, own), anchors.OPEN_WINDOWS
     )
-    first = F.expr(f"min(struct(doc_id AS source_id, place & {LOWER_HALF} AS source_start)) AS first")
-    shared = lookup_by(opened, ["phrase"], first, F.max("doc_id").alias("last_id")).where("first.source_id < last_id")
-    repeated = opened.join(shared, "phrase").where("first.source_id < doc_id")
-    return repeated.select("shard", "place", F.lit(window).cast("long").alias("length"), "first.*")
+    first = F.min(F.struct("source_id", "source_start")).over(Window.partitionBy("digest"))
+    repeated = opened.withColumn("first", first).where("first.source_id < doc_id")
+    return repeated.selectExpr("shard", "places", "0L AS at", f"{anchoring.window}L AS length", "first.*")
