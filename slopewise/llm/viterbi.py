@@ -22,27 +22,30 @@ import numpy as np
 
 from slopewise.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 
-# The search remembers up to this many words, steps and pairs each, some 200 MB in all, and then starts afresh.
-REMEMBERED = 400_000
-_LONGEST_REMEMBERED_WORD = 32
+# The search remembers this many words, as many pairs of pieces and twice as many steps: some 200 MB in all.
+REMEMBERED = 200_000
+_LONGEST_REMEMBERED_WORD = 48
 
 # How far an unknown character scores below the rarest piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
 
 _WORD = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]*")
+# The space mark in UTF-8, and a byte that UTF-8 never uses.
+_MARK, _CUT = SPACE_MARK.encode(), b"\xff"
 
 
 class _Memo(dict):
-    """The results of a function for its recent short arguments."""
+    """The results of a function for short arguments. Frequent ones come early, so a full memo is kept for a while."""
 
     def __init__(self, function: Callable[[Any], Any]) -> None:
-        self._function = function
+        self._function, self._misses = function, 0
 
     def __missing__(self, argument: Hashable) -> Any:
-        if len(self) >= REMEMBERED:
+        self._misses += 1
+        if self._misses % (16 * REMEMBERED) == 0:
             self.clear()
         result = self._function(argument)
-        if len(argument) <= _LONGEST_REMEMBERED_WORD:
+        if len(self) < REMEMBERED and len(argument) <= _LONGEST_REMEMBERED_WORD:
             self[argument] = result
         return result
 
@@ -86,7 +89,8 @@ class StreamingViterbi:
     def __init__(self, model: PieceModel) -> None:
         normal, reserved = model.ids_of(NORMAL), model.ids_of(USER_DEFINED)
         self._scores = {piece: model.scores[number] for piece, number in normal.items()}
-        self._beginnings = {piece[:length] for piece in normal for length in range(1, len(piece))}
+        # Each beginning of a piece maps to itself, so that all windows share one copy of it.
+        self._beginnings = {piece[:length]: piece[:length] for piece in normal for length in range(1, len(piece))}
         self._packed = {piece: array("i", [number]).tobytes() for piece, number in (normal | reserved).items()}
         self._byte_ids, self._unknown_id = model.ids_of(BYTE), model.kinds.index(UNKNOWN)
         self._unknown_score = min(self._scores.values(), default=0.0) - _UNKNOWN_PENALTY
@@ -95,23 +99,25 @@ class StreamingViterbi:
         self._reserved = re.compile(f"({longest_first})") if reserved else None
         # If no piece reaches into the next word, all paths converge there, and words can be searched one by one.
         self._converges_at_words = all(map(_WORD.fullmatch, self._packed))
-        self._words, self._pairs = _Memo(self._search), _Memo(self._score_pair)
+        self._words, self._pairs = _Memo(lambda word: self._search(word.decode())), _Memo(self._score_pair)
         self._forget_steps()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a normalized text. User-defined pieces are never split, and an unknown run gets a single id."""
-        words = _WORD.findall(text) if self._converges_at_words else [text]
-        ids = np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.intc)
+        raw = text.encode()
+        if self._converges_at_words:
+            raw = raw.replace(_MARK, _CUT + _MARK).replace(_MARK + _CUT, _MARK)
+        ids = np.frombuffer(b"".join(map(self._words.__getitem__, raw.split(_CUT))), np.intc)
         return ids if self._byte_ids else ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)]
 
     def advance(self, window: _Window, char: str) -> tuple[_Window, bytes]:
         """Read one character: the window after it, and the ids that it settles."""
         self._steps += 1
-        if self._steps > REMEMBERED:
+        if self._steps > 2 * REMEMBERED:
             self._forget_steps()
         survivors, best, best_score = [], None, -math.inf
         for path, since in window.survivors:
-            since += char
+            since = self._beginnings.get(since + char) or since + char
             if since in self._beginnings:
                 survivors.append((path, since))
             if since in self._scores or len(since) == 1:
