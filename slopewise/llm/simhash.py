@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from slopewise.llm import golay
 from slopewise.llm.arrays import map_slices, offsets, ranges, slices
 from slopewise.llm.components import connected_components, unite
-from slopewise.llm.frames import as_text, document_key, keyed_rows, lookup_by
+from slopewise.llm.frames import as_text, document_key, keyed_rows, lookup_by, shuffle_partitions
 from slopewise.llm.words import Words
 from slopewise.sources.workspace import materialize
 
@@ -93,7 +93,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     """`(fingerprint, root)` for each value of the column `fingerprint` that links lead from to a smaller one."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The keys cover distances from 0 to {MAX_DISTANCE} bits.")
+    # Spark would size these partitions by the fingerprints, which are a fiftieth of the keys made from them.
     distinct = fingerprints.select("fingerprint").dropna().distinct()
+    distinct = distinct.repartition(shuffle_partitions(distinct), F.xxhash64("fingerprint"))
     keyed = distinct.mapInArrow(_deal_keys, "key long, fingerprint long")
     shared = lookup_by(keyed, ["key"], F.count("*").alias("size")).where("size > 1")
     tiles = (
