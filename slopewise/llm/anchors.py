@@ -16,12 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from slopewise.llm.arrays import lists, ranges, rolling_hashes, run_starts
+from slopewise.llm.arrays import lists, offsets, ranges, rolling_hashes, run_starts
 from slopewise.llm.words import Words
 
 LOWER_HALF = (1 << 32) - 1
 
-PACKETS = "bucket long, shard long, probes array<int>, anchors array<int>, doc_ids array<long>, places array<long>"
+PACKETS = "bucket long, shard long, probes binary, anchors array<int>, doc_ids array<long>, places array<long>"
 REPLIES = "shard long, anchor long, source_id long, source_shard long, source_place long"
 STRETCHES = (
     "shard long, doc_id long, places array<long>, source_id long, source_shard long, source_place long, length long, "
@@ -95,7 +95,7 @@ class Anchoring:
             {
                 "bucket": buckets,
                 "shard": np.full(len(buckets), shard.number),
-                "probes": lists(probes.astype(np.int32), n_probes),
+                "probes": _shorten(probes, n_probes),
                 "anchors": lists(blocks[0].astype(np.int32), n_blocks),
                 "doc_ids": lists(blocks[1], n_blocks),
                 "places": lists(blocks[3], n_blocks),
@@ -180,17 +180,19 @@ class Anchoring:
 
 
 def answer_probes(packets: pa.Table) -> pa.Table:
-    """Tell each shard about those of its anchors whose earliest block lies in another shard."""
+    """Tell each shard about the earliest blocks, in other shards, whose anchors begin like one of its own."""
 
     def values(name: str) -> np.ndarray:
         return pc.list_flatten(packets[name]).to_numpy().astype(np.int64)
 
-    def senders(name: str) -> np.ndarray:
-        return np.repeat(packets["shard"].to_numpy(), pc.list_value_length(packets[name]).to_numpy())
-
-    blocks = np.stack([values("anchors"), values("doc_ids"), senders("anchors"), values("places")])
-    found, sources = _look_up(np.concatenate([values("probes"), blocks[0]]), _earliest(blocks))
-    askers = np.concatenate([senders("probes"), blocks[2]])[found]
+    shards = packets["shard"].to_numpy()
+    owners = np.repeat(shards, pc.list_value_length(packets["anchors"]).to_numpy())
+    probers = np.repeat(shards, pc.binary_length(packets["probes"]).to_numpy() // 3)
+    index = _earliest(np.stack([values("anchors"), values("doc_ids"), owners, values("places")]))
+    asked, known = np.concatenate([_shortened(packets["probes"]), values("anchors") >> 8]), index[0] >> 8
+    firsts = known.searchsorted(asked)
+    counts = known.searchsorted(asked, "right") - firsts
+    sources, askers = index.take(ranges(firsts, counts), axis=1), np.repeat(np.concatenate([probers, owners]), counts)
     sources[0] = (packets["bucket"][0].as_py() << 32) | (sources[0] & LOWER_HALF)
     return pa.table([askers, *sources], names=_names(REPLIES)).filter(askers != sources[2])
 
@@ -221,6 +223,18 @@ def _names(columns: str) -> list[str]:
     return [column.split()[0] for column in columns.split(",")]
 
 
+def _shorten(anchors: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Groups of anchors, each anchor as the upper three bytes of its lower half. That costs a few needless replies."""
+    kept = anchors.astype("<i4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()
+    bounds = (3 * offsets(counts)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(kept)])
+
+
+def _shortened(groups: pa.ChunkedArray) -> np.ndarray:
+    kept = np.frombuffer(b"".join(groups.to_pylist()), np.uint8).reshape(-1, 3)
+    return np.pad(kept, ((0, 0), (1, 0))).ravel().view("<i4") >> 8
+
+
 def _blocks(shard: _Shard, anchors: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.stack([anchors, shard.doc_ids[places >> 32], np.full(len(places), shard.number), places])
 

@@ -9,7 +9,7 @@ open those windows around a hit that differ from that block's surroundings. The
 open too, for the same reason, so grouping the open windows by a 128-bit SHA-256 digest settles them. Anchors only
 propose, and their collisions change no result.
 
-Texts are shuffled once, into shards that every step reads. A shard sends each distinct hash once, in four bytes.
+Texts are shuffled once, into shards that every step reads. A shard sends each distinct probe once, in three bytes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from slopewise.functions.columns import computed_once
 from slopewise.llm import anchors
 from slopewise.llm.anchors import LOWER_HALF, Anchoring
 from slopewise.llm.arrays import map_slices
-from slopewise.llm.frames import as_id, as_text
+from slopewise.llm.frames import as_id, as_text, shuffle_partitions
 
 WINDOW_WORDS = 13
 
@@ -65,7 +65,7 @@ def remove_repeats(
     rows = rows.select(as_id(f"_{id_at}").alias("doc_id"), as_text(f"_{text_at}").alias("text"), *carried)
 
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16 * len(names))).first()[0] or 0
-    n_shards = max(math.ceil(size / shard_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_shards = max(math.ceil(size / shard_bytes), shuffle_partitions(docs))
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))
     packed = map_slices(F.col("text"), partial(map, anchors.pack_texts), "binary")
     shards = rows.withColumn("shard", shard).withColumn("text", packed).groupBy("shard")
