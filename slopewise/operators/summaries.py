@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Generic, TypeVar
@@ -16,7 +17,7 @@ from typing import Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import quoted
@@ -70,24 +71,14 @@ class Summarizer(Generic[Summary]):
 
         Counting the partitions of `df` runs any shuffle in it, so materialize such a frame first.
         """
-
-        def merge(group: pa.Table) -> pa.Table:
-            merged = self.kind.merge([self.decode(summary) for summary in group["summary"].to_pylist()])
-            return _as_partials({group["key"][0].as_py(): merged}, group["slot"][0].as_py())
-
-        values = (F.expr(f"double({quoted(name)}) AS _{index}") for index, name in enumerate(self.columns))
-        rows = df.select(key.cast("long").alias("key"), *values)
-        partials = rows.mapInArrow(self._summarize_task, _PARTIAL_COLUMNS)
-        slots = df.rdd.getNumPartitions()
-        while slots > 1:
-            slots = math.ceil(slots / MERGE_FAN_IN)
-            neighbours = partials.withColumn("slot", F.floor(F.col("slot") / MERGE_FAN_IN)).groupBy("key", "slot")
-            partials = neighbours.applyInArrow(merge, _PARTIAL_COLUMNS)
-        return partials.drop("slot")
+        return self._merged(self._partials(df, key, MERGE_FAN_IN).groupBy("key")).drop("slot")
 
     def collect(self, df: DataFrame, key: Column) -> dict[int, Summary]:
         """The summary of each key that occurs, for a key with a fixed, small number of values."""
-        return {row["key"]: self.decode(row["summary"]) for row in self.by_key(df, key).toArrow().to_pylist()}
+        parts = defaultdict(list)
+        for row in self._partials(df, key, 1).toArrow().to_pylist():
+            parts[row["key"]].append(self.decode(row["summary"]))
+        return {own: self.kind.merge(summaries) for own, summaries in parts.items()}
 
     def total(self, df: DataFrame) -> Summary:
         """The summary of all rows."""
@@ -99,6 +90,28 @@ class Summarizer(Generic[Summary]):
     def decode(self, summary: bytes) -> Summary:
         return self.kind.unpack(pickle.loads(summary))
 
+    def _partials(self, df: DataFrame, key: Column, wanted: int) -> DataFrame:
+        """The tasks' summaries, merged down to about `wanted` for each key.
+
+        The plan that runs may have more partitions than `df` reports. The count therefore only sets the
+        depth of the tree, and every caller ends with a merge of all that is left of a key.
+        """
+        values = (F.expr(f"double({quoted(name)}) AS _{index}") for index, name in enumerate(self.columns))
+        rows = df.select(key.cast("long").alias("key"), *values)
+        partials, slots = rows.mapInArrow(self._summarize_task, _PARTIAL_COLUMNS), df.rdd.getNumPartitions()
+        while slots > wanted:
+            slots = math.ceil(slots / MERGE_FAN_IN)
+            neighbours = partials.withColumn("slot", F.floor(F.col("slot") / MERGE_FAN_IN))
+            partials = self._merged(neighbours.groupBy("key", "slot"))
+        return partials
+
+    def _merged(self, groups: GroupedData) -> DataFrame:
+        def merge(group: pa.Table) -> pa.Table:
+            merged = self.kind.merge([self.decode(summary) for summary in group["summary"].to_pylist()])
+            return _as_partials({group["key"][0].as_py(): merged}, group["slot"][0].as_py())
+
+        return groups.applyInArrow(merge, _PARTIAL_COLUMNS)
+
     def _summarize_task(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, Summary] = {}
         for chunk in _chunks(batches):
