@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +13,24 @@ from pyspark.sql import functions as F
 from slopewise.functions.columns import quoted
 from slopewise.functions.numeric import is_finite
 from slopewise.model import INTERCEPT
-from slopewise.operators.least_squares import Design
+from slopewise.operators.least_squares import Design, Factor
 
 
 def fit_by_group(df: DataFrame, group: str, design: Design, min_rows: int) -> DataFrame:
     """A separate fit for each value of an integer column, solved on the executors.
 
     Only the groups' factors are shuffled, never their rows. A group with fewer than `min_rows` complete
-    rows is listed with null coefficients and R².
+    rows is listed with null coefficients and R², and so is one whose terms exceed the range of a double.
     """
-    summarizer = design.summarizer
+
+    def factor_or_blank(block: np.ndarray) -> Factor:
+        try:
+            return design.factor(block)
+        except ValueError:
+            counted = design.factor(np.zeros_like(block))
+            return replace(counted, r=np.full_like(counted.r, np.nan))
+
+    summarizer = replace(design.summarizer, summarize=factor_or_blank)
     names = [INTERCEPT, *("*".join(term) for term in design.terms)]
     layout = pa.struct(
         {group: pa.int64(), "term": pa.string(), "coefficient": pa.float64(), "n": pa.int64(), "r2": pa.float64()}
@@ -28,7 +38,7 @@ def fit_by_group(df: DataFrame, group: str, design: Design, min_rows: int) -> Da
 
     def coefficient_rows(key: int, summary: bytes) -> list[tuple]:
         factor = summarizer.decode(summary)
-        if factor.n < min_rows:
+        if factor.n < min_rows or not np.isfinite(factor.r).all():
             return [(key, name, None, factor.n, None) for name in names]
         model = factor.fit()
         r2 = None if factor.is_constant(design.target) else factor.score(model).r2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ def variance_inflation(df: DataFrame, features: Sequence[str]) -> DataFrame:
         r2 = None
         if not factor.is_constant(name):
             explained = factor.explaining(name)
-            r2 = max(0.0, explained.score(explained.fit(unit_free=True)).r2)
+            slopes = replace(explained.fit(unit_free=True), intercept=0.0)
+            r2 = max(0.0, explained.centred().score(slopes).r2)
         rows.append((name, factor.n, r2, None if r2 is None or r2 > _ALMOST_ONE else 1 / (1 - r2)))
     return local_table(df.sparkSession, rows, "feature string, n bigint, r2_others double, vif double")
 

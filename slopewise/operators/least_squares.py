@@ -27,8 +27,8 @@ RANK_CUTOFF = 1e-12
 # Centring a column leaves rounding noise of up to this share of its mean.
 _CENTRING_NOISE = 1e-14
 
-# Terms up to this size can be squared and summed over any number of rows.
-_LARGEST_TERM = 1e140
+# Values up to this size can be squared and summed over any number of rows. QR itself squares nothing.
+_LARGEST_SQUARED = 1e140
 
 # Rows expanded into terms at a time, few enough to stay in the processor's cache.
 _SLAB_ROWS = 4_000
@@ -123,7 +123,7 @@ class Factor:
             along, target_mean = np.zeros_like(along), self.ranges[self.target][0]
         models = []
         for penalty in penalties:
-            coefficients = right @ (along * singular / (singular**2 + self.n * penalty))
+            coefficients = right @ (along / (singular + self.n * penalty / singular))
             intercept = target_mean - means[self._columns(terms)] @ coefficients
             models.append(Model(float(intercept), dict(zip(terms, coefficients.tolist())), self.n))
         return models
@@ -144,14 +144,21 @@ class Factor:
         """The model's error on these rows. An error as small as rounding noise counts as none."""
         weights = np.zeros(self.r.shape[1])
         weights[[0, *self._columns(model.coefficients), -1]] = [model.intercept, *model.coefficients.values(), -1.0]
-        sse = float(np.sum((self.r @ weights) ** 2))
-        if math.sqrt(sse) <= RANK_CUTOFF * np.linalg.norm(self.r[:, -1]):
-            sse = 0.0
+        error = float(_length(self.r @ weights))
+        if error <= RANK_CUTOFF * _length(self.r[:, -1]):
+            error = 0.0
+        sse = error * error
         if self.n < 2:
             return Score(self.n, sse, None)
         if self.is_constant(self.target):
             return Score(self.n, sse, float(sse == 0))
-        return Score(self.n, sse, float(1 - sse / np.sum(self.r[1:, -1] ** 2)))
+        return Score(self.n, sse, float(1 - (error / _length(self.r[1:, -1])) ** 2))
+
+    def centred(self) -> Factor:
+        """The summary of the same rows with every column's mean taken off. `ranges` still tells what is constant."""
+        r = self.r.copy()
+        r[:1, 1:] = 0.0
+        return replace(self, r=r)
 
     def explaining(self, name: str) -> Factor:
         """The same linear summary with the column `name` as its target and all the others as terms."""
@@ -169,10 +176,10 @@ class Factor:
         columns = self.r[:, self._columns(terms)]
         scale = np.array([0.0 if all(map(self.is_constant, term)) else 1.0 for term in terms])
         if unit_free:
-            scale /= _nonzero(np.linalg.norm(columns, axis=0))
+            scale /= _nonzero(_length(columns[1:]))
         left, singular, right = np.linalg.svd(columns[1:] * scale, full_matrices=False)
-        noise = _CENTRING_NOISE * np.linalg.norm(columns[:1] * scale)
-        kept = singular > max(RANK_CUTOFF * singular.max(initial=0.0), noise)
+        noise = _CENTRING_NOISE * _length((right * _length(columns[:1]) * scale).T)
+        kept = singular > np.maximum(RANK_CUTOFF * singular.max(initial=0.0), noise)
         return left[:, kept], singular[kept], right[kept].T * scale[:, None]
 
 
@@ -207,10 +214,15 @@ class Design:
 
     def factor(self, block: np.ndarray) -> Factor:
         """The factor of a block of values, with one array row per feature and a last one for the target."""
-        if not (np.abs(block) <= _LARGEST_TERM ** (1 / self.degree)).all():
+        n, sizes = block.shape[1], np.abs(block).max(axis=1, initial=0.0)
+        with np.errstate(over="ignore"):
+            largest = np.append(sizes[:-1] ** self.degree, sizes[-1]).max()
+        if not np.isfinite(largest):
             raise ValueError("Rows to fit on must hold finite values whose powers do not overflow.")
-        n = block.shape[1]
-        rows = self._condense(block) if n > _TALL_RATIO * (len(self.terms) + 2) else self._expand(block).T
+        if largest > _LARGEST_SQUARED:
+            rows = np.vstack([np.linalg.qr(slab.T, mode="r") for slab in self._slabs(block)])
+        else:
+            rows = self._condense(block) if n > _TALL_RATIO * (len(self.terms) + 2) else self._expand(block).T
         extremes = zip(block.min(axis=1, initial=np.inf).tolist(), block.max(axis=1, initial=-np.inf).tolist())
         return Factor(self.terms, self.target, n, np.linalg.qr(rows, mode="r"), dict(zip(self.columns, extremes)))
 
@@ -263,6 +275,11 @@ def _upper_triangle(shape: tuple[int, int]) -> np.ndarray:
     return ~np.tri(*shape, k=-1, dtype=bool)
 
 
+def _length(columns: np.ndarray) -> np.ndarray:
+    """The Euclidean norm of each column, without squaring its entries."""
+    return np.hypot.reduce(columns, axis=0, initial=0.0)
+
+
 def _nonzero(scale: np.ndarray) -> np.ndarray:
     return np.where(scale > 0, scale, 1.0)
 
