@@ -1,4 +1,4 @@
-"""Reading and checking JSON scoring requests, with native expressions and no shuffle."""
+"""Reading and checking JSON scoring requests, without a shuffle. All but rare bodies are read natively."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.columns import all_of, computed_once, failing_names, holds, labelled_structs, literal, quoted
 from slopewise.functions.numeric import in_range
+from slopewise.functions.unbounded_json import members_as_text
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -22,7 +23,10 @@ _STANDARD_JSON = {
 _IS_ONE_VALUE = "json_array_length('[' || body || ']') = 1 AND json_array_length('[' || body || ',0]') = 2"
 
 # Spark's own cast would also take 'NaN', 'inf', '1d' and hexadecimal numbers.
-_DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+
+# No shorter body reaches one of the parser's limits on nesting, digits, the length of keys or their collisions.
+_SHORTEST_BEYOND_LIMITS = 500
 
 
 @dataclass(frozen=True)
@@ -55,17 +59,30 @@ def _is_intact(parsed: str) -> str:
     return f"({parsed} IS NOT NULL AND {parsed}._damage IS NULL)"
 
 
-def _value_of(feature: str) -> Column:
+def _value_of(feature: str, lenient: bool) -> Column:
     """A number beyond the range of a double reads as the text "Infinity", so it is taken from the first reading."""
     number, text = f"_numbers.{quoted(feature)}", f"_texts.{quoted(feature)}"
+    padding = r"\p{IsWhite_Space}" if lenient else " "
+    decimal = literal(rf"\A{padding}*({_DECIMAL}){padding}*\z")
+    digits = f"regexp_extract({text}, {decimal})" if lenient else text
     return F.expr(f"""
         CASE WHEN _is_plain THEN {number}
              WHEN NOT {_is_intact("_texts")} OR {text} IS NULL THEN NULL
-             WHEN {text} RLIKE {literal(_DECIMAL)} THEN double({text})
+             WHEN {text} RLIKE {decimal} THEN double({digits})
              ELSE coalesce(if(endswith({text}, 'Infinity"'), {number}, NULL), double('NaN')) END""")
 
 
-def _decode(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+def _second_reading(features: Sequence[str], lenient: bool) -> Column:
+    """`_texts`, read again in Python where Spark's parser may have given up or could not tell true from "true"."""
+    doubtful = F.expr(f"NOT _is_plain AND NOT {_is_intact('_texts')} AND length(body) >= {_SHORTEST_BEYOND_LIMITS}")
+    if lenient:
+        texts = F.array(*(F.col("_texts")[name] for name in features))
+        doubtful |= F.arrays_overlap(texts, F.lit(["false", "true"]))
+    members = members_as_text(F.when(doubtful, F.col("body")), features, ("0", "1") if lenient else ("false", "true"))
+    return F.coalesce(members.withField("_damage", F.lit(None).cast("string")), "_texts")
+
+
+def _decode(requests: DataFrame, features: Sequence[str], lenient: bool = False) -> DataFrame:
     """Add `parse_error` and the features: null if absent or null, NaN if present but no number.
 
     Most bodies hold plain numbers and end at their only closing brace. Those are read straight into
@@ -73,11 +90,13 @@ def _decode(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     is_plain = F.expr(_is_intact("_numbers") + " AND instr(body, '}') = length(body)")
     parse_error = F.expr("NOT _is_plain AND NOT " + _is_intact("_texts"))
+    reread = computed_once(_second_reading(features, lenient).alias("_texts"))
     return (
         requests.withColumn("_numbers", _read_object(features, "double"))
         .withColumn("_is_plain", is_plain)
         .withColumn("_texts", F.when(F.expr(f"NOT _is_plain AND {_IS_ONE_VALUE}"), _read_object(features, "string")))
-        .withColumns({"parse_error": parse_error} | {name: _value_of(name) for name in features})
+        .select(*requests.columns, "_numbers", "_is_plain", reread)
+        .withColumns({"parse_error": parse_error} | {name: _value_of(name, lenient) for name in features})
         .select(*requests.columns, computed_once("parse_error", *features))
     )
 
@@ -86,8 +105,9 @@ def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add each feature of the JSON `body` as a number or null, and `parse_error` if it is no JSON object.
 
     Keys match exactly and at the top level only; the last repeat counts. Quoted decimals are numbers.
+    This reading is more lenient than validation: true and false are 1 and 0, and any white space may pad a decimal.
     """
-    return _decode(requests, features).replace(float("nan"), None, list(features))
+    return _decode(requests, features, lenient=True).replace(float("nan"), None, list(features))
 
 
 def validate_requests(requests: DataFrame, rules: RequestRules) -> DataFrame:

@@ -93,7 +93,7 @@ bodies AS (
         false) AS parse_error
     FROM api_requests),
 members AS (
-    SELECT request_id, member.key AS feature, member.value ->> '$' AS text
+    SELECT request_id, member.key AS feature, member.value ->> '$' AS text, member.type AS kind
     FROM bodies, json_each(if(parse_error, '{{}}', body)) AS member
     QUALIFY row_number() OVER (PARTITION BY request_id, member.key ORDER BY member.id DESC) = 1),
 fields AS (

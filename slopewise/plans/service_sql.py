@@ -41,8 +41,18 @@ FROM (FROM saved_models, cohort) LEFT JOIN ({predictions("usable", "row_id")}) U
 EXAMPLE_RECORD = f"""
 WITH {COMPLETE} SELECT row_id, {each("round(@, 4) AS @")}, target AS valor_real FROM complete ORDER BY row_id LIMIT 1"""
 
+_PADDED_DECIMAL = r"^[\pZ\x09-\x0D\x85]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\pZ\x09-\x0D\x85]*$"
+
 PARSE_REQUESTS = f"""
-WITH {REQUESTS} SELECT request_id, parse_error, {FEATURES} FROM api_requests JOIN requests USING (request_id)"""
+WITH {REQUESTS},
+numbers AS (
+    SELECT request_id, feature,
+           if(kind = 'BOOLEAN', (text = 'true')::INT, try_cast(regexp_extract(text, '{_PADDED_DECIMAL}', 1) AS DOUBLE))
+           AS number
+    FROM members),
+parsed AS (SELECT request_id, {each("max(number) FILTER (feature = '@') AS @")} FROM numbers GROUP BY request_id)
+SELECT request_id, parse_error, {FEATURES}
+FROM api_requests JOIN bodies USING (request_id) LEFT JOIN parsed USING (request_id)"""
 
 VALIDATE_REQUESTS = f"""
 WITH {REQUESTS}

@@ -15,7 +15,7 @@ from slopewise.sources.tables import local_table
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import DEFAULT_FORM, body
 
-DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+DECIMAL = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
 FORM_COLUMNS = (
     "form_id bigint, age bigint, sex string, bmi double, bp bigint, "
     "s1 bigint, s2 bigint, s3 bigint, s4 double, s5 double, s6 bigint"
@@ -28,7 +28,7 @@ def read_with_python(text):
 
     def number(value):
         is_decimal = isinstance(value, str) and DECIMAL.fullmatch(value)
-        return float(value) if is_decimal or isinstance(value, float) else None
+        return float(value) if is_decimal or isinstance(value, (float, bool)) else None
 
     try:
         document = json.loads(text, parse_constant=refuse, parse_int=float)
@@ -46,7 +46,7 @@ def assert_read_like_python(spark, bodies):
 
 def test_unusual_bodies_are_read_like_a_strict_json_parser_does(spark):
     numbers = ["1e999", "-1e999", '"1e999"', "1e-999", "9" * 30, "9" * 400, "0." + "1" * 60]
-    numbers += ["-0", "01", "+1", ".5", "1."]
+    numbers += ["-0", "01", "+1", ".5", "1.", "true", "false", '"true"', '"\\u20030.1\\u00a0"']
     texts = ['"\\u0030.1"', '"0.1\\n"', '"\\t0.1"', '"٣"', '"0.1\t"', '"\\x"', '"\\"Infinity\\""', "-Infinity", "/**/1"]
     others = [body() + end for end in (",{}", "],[{}", "\x00", " \t\r\n")] + ["﻿" + body(), '{"\\u0061ge": 0.1}']
     assert_read_like_python(spark, [*(body(age=value) for value in numbers + texts), *others, body(_damage='"x"')])
