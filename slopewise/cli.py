@@ -21,8 +21,8 @@ _OPTION_HELP = {
     "output_dir": "the folder for the job's output; a new one under spark.checkpoint.dir if left out",
     "model_dir": "the output folder of a job that saved a model",
     "tokenizer_dir": "the local folder that holds the tokenizer's model file; TOKENIZER_DIR if left out",
+    "go_live": "the instant from which requests are streamed, such as 2024-07-01T00:00:00Z",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
-    "forget_after": "recognise copies only for this long, such as '30 days', which bounds the stream's state",
 }
 
 

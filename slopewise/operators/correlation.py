@@ -13,7 +13,7 @@ from functools import partial
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import holds
@@ -138,11 +138,19 @@ def _summarize(columns: Sequence[str], pairs: Sequence[tuple[str, str]], block:
     return _PairSummary(summaries)
 
 
+def _summarizer(pairs: list[tuple[str, str]]) -> Summarizer[_PairSummary]:
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    return Summarizer(columns, partial(_summarize, columns, pairs), _PairSummary)
+
+
 def measure_pairs(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> list[Pair]:
     """The moments of the named pairs of columns, in their order."""
-    pairs = list(pairs)
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    return Summarizer(columns, partial(_summarize, columns, pairs), _PairSummary).total(df).pairs
+    return _summarizer(list(pairs)).total(df).pairs
+
+
+def measure_pairs_by(df: DataFrame, pairs: Iterable[tuple[str, str]], key: Column) -> dict[int, list[Pair]]:
+    """The same for each of the few values of an integer key, in one pass."""
+    return {own: summary.pairs for own, summary in _summarizer(list(pairs)).collect(df, key).items()}
 
 
 @dataclass(frozen=True)

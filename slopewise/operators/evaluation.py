@@ -31,13 +31,13 @@ def generalizes(gap: str) -> Column:
     return F.col(gap) < OVERFIT_GAP
 
 
-def compare_models(study: Study) -> DataFrame:
-    """One unrounded row of scores and verdicts per degree. Without folds, the cv columns are null."""
-    by_fold = fold_scores(study, study.fit_degrees, study.design.degrees)
+def compare_models(study: Study, *, cross_validated: bool = True) -> DataFrame:
+    """One unrounded row of scores and verdicts per degree. Without cross-validation or folds, the cv columns are null."""
+    by_fold = fold_scores(study, study.fit_degrees, study.design.degrees) if cross_validated else {}
     rows = []
     for degree, model in study.models.items():
         train, test = study.train.score(model), study.test.score(model)
-        scores = (train.r2, test.r2, train.rmse, test.rmse, *mean_and_std(by_fold[degree]))
+        scores = (train.r2, test.r2, train.rmse, test.rmse, *mean_and_std(by_fold.get(degree, [None])))
         rows.append((degree, len(model.coefficients), train.n, test.n, *scores, degree == study.best_degree))
     columns = (
         "degree int, n_terms int, n_train bigint, n_test bigint, r2_train double, r2_test double, "

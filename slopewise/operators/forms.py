@@ -100,6 +100,11 @@ def distinct_forms(forms: DataFrame) -> DataFrame:
     return forms.dropDuplicates(["form_id"])
 
 
+def distinct_entries(forms: DataFrame, form: Form) -> DataFrame:
+    """Each form's id and fields once. As keys, text fields are hashed; carried along, they would force a sort."""
+    return forms.select("form_id", *form.names).distinct()
+
+
 def validate_forms(forms: DataFrame, form: Form) -> DataFrame:
     """Add `is_valid` and `errors`, the failing fields in order, comma-joined."""
     errors = failing_names({field.name: field.is_allowed() for field in form.fields})
@@ -150,7 +155,7 @@ def field_report(forms: DataFrame, form: Form) -> DataFrame:
         for field in form.fields
     }
     by_field = labelled_structs("variable", counts)
-    totals = distinct_forms(forms).agg(F.count("*").alias("n_forms"), by_field.alias("fields"))
+    totals = distinct_entries(forms, form).agg(F.count("*").alias("n_forms"), by_field.alias("fields"))
     return totals.select("n_forms", F.inline("fields"))
 
 

@@ -2,52 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Sequence
+from dataclasses import astuple
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.functions.dates import SECONDS_PER_DAY, utc_date
-from slopewise.operators.correlation import Pair, measure_pairs
-from slopewise.sources.snapshots import SnapshotTable
+from slopewise.operators.correlation import Pair, measure_pairs, measure_pairs_by
+from slopewise.sources.deliveries import Delivery
+from slopewise.sources.snapshots import BucketedTable, SnapshotTable
 from slopewise.sources.tables import local_table
+from slopewise.sources.workspace import materialize
 
 _RISK_COLUMNS = (
     "patient_id bigint, submitted_at timestamp, form_id bigint, clinic_id bigint, prediccion double, nivel string"
 )
 _MOMENT_COLUMNS = (
-    "batch string, col_a string, col_b string, n bigint, mean_a double, mean_b double, "
+    "col_a string, col_b string, n bigint, mean_a double, mean_b double, "
     "squares_a double, squares_b double, products double, min_a double, max_a double, min_b double, max_b double, "
     "covariance double, r double"
 )
 
-_MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
-
-
-@dataclass(frozen=True)
-class Period:
-    """A calendar period, named by its first day, with the filter that selects its rows."""
-
-    name: str
-    n_rows: int
-    holds_row: Column
-
-
-def calendar_periods(df: DataFrame, instant: str, unit: str) -> Iterator[Period]:
-    """Each UTC month, quarter or year in which the table has rows, oldest first.
-
-    A period's filter is a range of `instant`, so a table laid out by time is read only where needed.
-    """
-    periods = df.groupBy(F.trunc(utc_date(instant), unit).alias("first_day")).count()
-    spans = periods.selectExpr(
-        "unix_date(first_day)", f"unix_date(add_months(first_day, {_MONTHS_IN[unit]}))", "string(first_day)", "count"
-    )
-    for start_day, end_day, name, n_rows in sorted(spans.collect()):
-        start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (start_day, end_day))
-        yield Period(name, n_rows, (F.col(instant) >= start) & (F.col(instant) < end))
-
 
 class LatestRisk:
     """A stored table of each patient's latest scored form, by time of submission and then by form id.
@@ -57,52 +33,56 @@ class LatestRisk:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = SnapshotTable(path, local_table(spark, [], _RISK_COLUMNS))
+        self._table = BucketedTable(path, local_table(spark, [], _RISK_COLUMNS), "patient_id")
 
-    def merge(self, batch: str, scored_forms: DataFrame, revision: int = 0) -> bool:
-        """Insert new patients and update older rows, unless this revision of the batch is already in the table."""
+    def merge(self, batch: str, scored_forms: DataFrame, *, afresh: bool = False) -> bool:
+        """Insert new patients and update older rows, unless the batch is already in the table."""
 
-        def merged(stored: DataFrame) -> DataFrame:
-            arrivals = scored_forms.dropna(subset="patient_id").select(*stored.columns)
+        def latest_of(rows: DataFrame) -> DataFrame:
             latest = F.max(F.struct("submitted_at", "form_id", "clinic_id", "prediccion", "nivel")).alias("latest")
-            return stored.unionByName(arrivals).groupBy("patient_id").agg(latest).select("patient_id", "latest.*")
+            return rows.groupBy("patient_id").agg(latest).select("patient_id", "latest.*")
+
+        return self._table.merge(batch, scored_forms.dropna(subset="patient_id"), latest_of, afresh=afresh)
 
-        return self._table.apply(f"{batch}/{revision}", merged)
+    def merge_in_turn(self, scored: Delivery, period: Column) -> None:
+        """Merge a batch for each calendar period, oldest first. The delivery is read and scored only once."""
+        staged = materialize(scored.rows.select(*self._table.initial.columns, period.alias("period")))
+        periods = sorted(row.period for row in staged.select("period").distinct().collect())
+        for turn, own in enumerate(periods or [None]):
+            self.merge(f"{scored.number}/{own}", staged.where(staged.period == own), afresh=scored.afresh and not turn)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
 class RunningMoments:
-    """Stored means, covariances and correlations of every pair of columns.
-
-    Beside the total, the table keeps each batch's own moments, which take a row per pair however many
-    rows the batch has. A batch that is revised can thus be exchanged without reading any other.
-    """
+    """Stored means, covariances and correlations of every pair of columns: a row per pair, however many batches."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
         self._spark = spark
         self._names = list(combinations_with_replacement(columns, 2))
-        self._table = SnapshotTable(path, self._as_table([]))
+        self._nothing = [Pair(*names) for names in self._names]
+        self._table = SnapshotTable(path, self._as_table(self._nothing))
 
-    def merge(self, batch: str, rows: DataFrame, revision: int = 0) -> bool:
-        """Add a batch in place of any other revision of it, unless this one is already in the table."""
+    def merge(self, batch: str, rows: DataFrame) -> bool:
+        """Add a batch, unless it is already in the table."""
+        return self._add(batch, measure_pairs(rows, self._names), afresh=False)
 
+    def merge_in_turn(self, delivery: Delivery, period: Column) -> None:
+        """Measure all numbered calendar periods in one pass, and add them as batches, oldest first."""
+        measured = measure_pairs_by(delivery.rows, self._names, period) or {0: self._nothing}
+        for turn, own in enumerate(sorted(measured)):
+            self._add(f"{delivery.number}/{own}", measured[own], afresh=delivery.afresh and not turn)
+
+    def read(self) -> DataFrame:
+        return self._table.read().select("col_a", "col_b", "n", "mean_a", "mean_b", "covariance", "r")
+
+    def _add(self, batch: str, pairs: list[Pair], *, afresh: bool) -> bool:
         def merged(stored: DataFrame) -> DataFrame:
-            others = stored.where(F.col("batch") != batch).drop("covariance", "r").collect()
-            parts = [(name, Pair(*figures)) for name, *figures in others]
-            return self._as_table(parts + [(batch, pair) for pair in measure_pairs(rows, self._names)])
+            earlier = {row[:2]: Pair(*row) for row in stored.drop("covariance", "r").collect()}
+            return self._as_table([Pair.merge([earlier[pair.col_a, pair.col_b], pair]) for pair in pairs])
 
-        return self._table.apply(f"{batch}/{revision}", merged)
+        return self._table.apply(batch, (lambda _: self._as_table(pairs)) if afresh else merged)
 
-    def read(self) -> DataFrame:
-        totals = self._table.read().where("batch IS NULL")
-        return totals.select("col_a", "col_b", "n", "mean_a", "mean_b", "covariance", "r")
-
-    def _as_table(self, parts: list[tuple[str, Pair]]) -> DataFrame:
-        by_names = {names: [Pair(*names)] for names in self._names}
-        for _, pair in parts:
-            by_names[pair.col_a, pair.col_b].append(pair)
-        totals = [(None, Pair.merge(pairs)) for pairs in by_names.values()]
-        rows = [(batch, *astuple(pair), pair.covariance, pair.r) for batch, pair in parts + totals]
-        return local_table(self._spark, rows, _MOMENT_COLUMNS)
+    def _as_table(self, pairs: list[Pair]) -> DataFrame:
+        return local_table(self._spark, [(*astuple(pair), pair.covariance, pair.r) for pair in pairs], _MOMENT_COLUMNS)

@@ -18,7 +18,9 @@ from slopewise.functions.dates import utc_month
 from slopewise.functions.numeric import is_finite
 from slopewise.operators.forms import distinct_forms
 from slopewise.operators.groups import GroupFigures
+from slopewise.operators.predict import predict_saved
 from slopewise.operators.quantiles import exact_quantiles
+from slopewise.operators.scoring import ScoringRules
 from slopewise.sources.tables import local_table
 from slopewise.sources.workspace import materialize
 
@@ -38,7 +40,7 @@ def attach_target(forms: DataFrame, follow_ups: DataFrame) -> DataFrame:
     """Every distinct form with its outcome, if any, and its number of distinct follow-ups."""
     distinct = follow_ups.dropDuplicates(["follow_up_id"])
     outcomes = distinct.groupBy("form_id").agg(_latest_target(), F.count("*").alias("n_follow_ups"))
-    return distinct_forms(forms).join(outcomes, "form_id", "left").fillna({"n_follow_ups": 0})
+    return forms.distinct().join(outcomes, "form_id", "left").fillna({"n_follow_ups": 0})
 
 
 def outcome_cube(labelled: DataFrame, categories: Sequence[str]) -> DataFrame:
@@ -67,6 +69,13 @@ def accuracy_by_month(scored: DataFrame, follow_ups: DataFrame) -> DataFrame:
     )
 
 
+def accuracy_by_model(labelled: DataFrame, registry: DataFrame, rules: ScoringRules) -> DataFrame:
+    """The errors of every stored model's local-mode scores on the same normalised forms with their outcomes."""
+    scored = predict_saved(labelled, registry).withColumn("prediccion", rules.local_score("prediction"))
+    metrics = (metric("target", "prediccion").alias(metric.__name__) for metric in (bias, rmse, mae))
+    return scored.groupBy("model_id").agg(F.count("*").alias("n_outcomes"), *metrics)
+
+
 def level_confusion(scored: DataFrame, follow_ups: DataFrame, levels: Bands) -> DataFrame:
     """Forms by predicted and observed level, with a row for every combination."""
     predicted, observed = "predicted_nivel", "observed_nivel"

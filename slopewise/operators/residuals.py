@@ -15,6 +15,7 @@ from slopewise.functions.aggregates import population_std
 from slopewise.functions.columns import labelled_structs
 from slopewise.functions.normal import normal_pdf, with_normal_quantile
 from slopewise.functions.shapiro import CALIBRATED_SIZES, shapiro_wilk_from_sums
+from slopewise.model import Model
 from slopewise.operators.groups import GroupFigures
 from slopewise.operators.predict import predict_each
 from slopewise.operators.quantiles import exact_quantiles, sketched_quantiles
@@ -29,12 +30,13 @@ def holdout_residuals(study: Study, keep: Sequence[str] = (), *, numbered: bool
     """`actual`, `prediction` and their difference `residual` for each `degree` and test row.
 
     `keep` names further columns to carry along. `numbered` adds each row's place in the test set as
-    `obs_index`, at the price of a shuffle.
+    `obs_index`, at the price of a shuffle. Without training rows there is no model, and so no row.
     """
     holdout = study.holdout
     rows = holdout.numbered(holdout.test, "obs_index") if numbered else holdout.test
     labelled = rows.withColumn("actual", F.col(study.design.target).cast("double"))
-    return predict_each(labelled, study.models, "degree").select(
+    models = study.models if holdout.n_train else dict.fromkeys(study.design.degrees, Model(0.0, {}))
+    return predict_each(labelled.where(F.lit(holdout.n_train > 0)), models, "degree").select(
         "degree",
         holdout.key,
         *(["obs_index"] if numbered else []),

@@ -111,6 +111,11 @@ def response(features: Sequence[str]) -> Column:
     return F.struct("prediccion", "nivel", "descripcion", F.struct(*features).alias("datos_recibidos"))
 
 
+def with_echo(answers: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Answers in the service's shape: the features move into `datos_recibidos`, which is null for refused requests."""
+    return answers.withColumn("datos_recibidos", F.when(F.col("is_valid"), F.struct(*features))).drop(*features)
+
+
 def _prepare(forms: DataFrame, form: Form) -> DataFrame:
     return normalize(validate_forms(forms, form).withColumn("entered", F.struct(*form.names)), form)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.clinical import COHORT, CUBIC, ENROLMENTS, FEATURES, LINEAR, MODEL_NAMES, SAVED_MODELS, TARGET
+from slopewise.clinical import COHORT, CUBIC, ENROLMENTS, FEATURES, LINEAR, MODEL_NAMES, TARGET
 from slopewise.functions.columns import look_up
 from slopewise.functions.numeric import is_finite
 from slopewise.operators import evaluation, influence, residuals, validation
@@ -14,7 +14,7 @@ from slopewise.operators.predict import predict_saved
 from slopewise.operators.profile import histogram
 from slopewise.operators.split import FOLDS, HASH
 from slopewise.operators.study import Study
-from slopewise.plans.inputs import cohort_study, complete_cohort
+from slopewise.plans.inputs import cohort_study, complete_cohort, stored_models
 from slopewise.session import side_by_side
 from slopewise.sources.reports import write_table, write_tables
 from slopewise.sources.workspace import materialize, output_folder
@@ -62,7 +62,7 @@ def evaluate_models_report(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = output_folder(spark, output_dir, "evaluation")
     study = cohort_study(spark, data_dir, folds=FOLDS, curve_points=CURVE_POINTS)
-    comparison = evaluation.compare_models(study)
+    comparison = evaluation.compare_models(study, cross_validated=False)
     normality, absolute_errors, _ = side_by_side(
         spark,
         lambda: _write_residual_diagnosis(folder, study),
@@ -164,15 +164,15 @@ def influential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.influential_rows(cohort_study(spark, data_dir, LINEAR))
 
 
-def error_metrics_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_metrics_by_clinic(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Bias, RMSE, MAE and R² of every stored model in every clinic."""
     complete = ENROLMENTS.read(spark, data_dir).where(is_finite(*FEATURES, TARGET))
-    predicted = predict_saved(complete, SAVED_MODELS.read(spark, data_dir))
+    predicted = predict_saved(complete, stored_models(spark, data_dir, model_dir))
     return evaluation.error_metrics(predicted, ["model_id", "clinic_id"], TARGET, "prediction")
 
 
-def approx_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_qq_points(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """A 99-point Q-Q summary of each stored model's residuals, for tables too large to rank or plot."""
-    predicted = predict_saved(complete_cohort(spark, data_dir), SAVED_MODELS.read(spark, data_dir))
+    predicted = predict_saved(complete_cohort(spark, data_dir), stored_models(spark, data_dir, model_dir))
     errors = predicted.withColumn("residual", F.col(TARGET) - F.col("prediction"))
     return residuals.sketched_qq_points(errors, "model_id")

@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.clinical import CUBIC, FEATURES, FOLLOW_UPS, INTAKE_FORM, INTAKE_FORMS, RISK_BANDS, TARGET, VARIABLES
+from slopewise.clinical import (
+    CUBIC,
+    FEATURES,
+    FOLLOW_UPS,
+    INTAKE_FORM,
+    INTAKE_FORMS,
+    RISK_BANDS,
+    RULES,
+    TARGET,
+    VARIABLES,
+)
 from slopewise.operators import outcomes
 from slopewise.operators.evaluation import compare_candidates
 from slopewise.operators.forms import categorize, normalize
 from slopewise.operators.scoring import UNKNOWN_LEVEL_EMOJI
 from slopewise.operators.study import Study
-from slopewise.plans.inputs import current_advice, current_model, scored_valid_forms
-from slopewise.sources.model_store import ModelStore
-from slopewise.sources.reports import write_table
+from slopewise.plans.inputs import cohort_study, current_advice, current_model, scored_valid_forms, stored_models
+from slopewise.sources.model_store import ModelStore, describe_models
+from slopewise.sources.reports import write_table, write_tables
 from slopewise.sources.workspace import output_folder
 
 
@@ -23,7 +33,8 @@ def _valid_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct form with its latest observed outcome, if it has one."""
-    labelled = outcomes.attach_target(INTAKE_FORMS.read(spark, data_dir), FOLLOW_UPS.read(spark, data_dir))
+    entries = INTAKE_FORMS.read(spark, data_dir).select("form_id", *FEATURES)
+    labelled = outcomes.attach_target(entries, FOLLOW_UPS.read(spark, data_dir))
     return labelled.select("form_id", *FEATURES, TARGET, "n_follow_ups")
 
 
@@ -42,17 +53,21 @@ def outcome_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.outcome_cube(categorize(labelled, INTAKE_FORM), list(INTAKE_FORM.categories))
 
 
-def outcome_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_accuracy_by_month(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The current model's errors against observed outcomes, by month of the form."""
-    return outcomes.accuracy_by_month(scored_valid_forms(spark, data_dir), FOLLOW_UPS.read(spark, data_dir))
+    scored = scored_valid_forms(spark, data_dir, model_dir)
+    return outcomes.accuracy_by_month(scored, FOLLOW_UPS.read(spark, data_dir))
 
 
-def risk_level_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_level_confusion(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The risk level that patients were given against the level they reached."""
-    return outcomes.level_confusion(scored_valid_forms(spark, data_dir), FOLLOW_UPS.read(spark, data_dir), RISK_BANDS)
+    scored = scored_valid_forms(spark, data_dir, model_dir)
+    return outcomes.level_confusion(scored, FOLLOW_UPS.read(spark, data_dir), RISK_BANDS)
 
 
-def retrain_on_follow_ups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retrain_on_follow_ups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Refit the three models on forms and their outcomes, and pit them against the served one.
 
     It writes the new `labelled` table, and a `model` only if one of the new fits wins.
@@ -62,7 +77,31 @@ def retrain_on_follow_ups(spark: SparkSession, data_dir: str, output_dir: str |
     labelled = outcomes.with_outcome(normalized, FOLLOW_UPS.read(spark, data_dir)).select("form_id", *VARIABLES)
     study = Study(write_table(folder, "labelled", labelled), "form_id", CUBIC)
     challengers = {f"degree_{degree}": model for degree, model in study.models.items()}
-    scores, winner = compare_candidates(study, {"served": current_model(spark, data_dir), **challengers})
+    scores, winner = compare_candidates(study, {"served": current_model(spark, data_dir, model_dir), **challengers})
     if winner in challengers:
         ModelStore(spark, folder).save(challengers[winner])
     return scores
+
+
+def deploy_and_monitor_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the best new fit to the saved models as the served one, and measure them all against observed outcomes.
+
+    Beside the store `model` it writes the returned `report`, and the new model's `accuracy_by_month` and
+    `level_confusion`. A run that stopped after saving goes on with the reports.
+    """
+    folder = output_folder(spark, output_dir, "deployment")
+    store = ModelStore(spark, folder)
+    if store.is_empty():
+        store.replace(stored_models(spark, data_dir))
+    with store.release(lambda: cohort_study(spark, data_dir).best_model, keep_earlier=True):
+        normalized = normalize(_valid_forms(spark, data_dir), INTAKE_FORM)
+        labelled = outcomes.with_outcome(normalized, FOLLOW_UPS.read(spark, data_dir))
+        described = describe_models(store.registry(), FEATURES, TARGET).drop("target_name")
+        measured = described.join(outcomes.accuracy_by_model(labelled, store.registry(), RULES), "model_id", "left")
+        written = write_tables(
+            folder,
+            report=measured.fillna({"n_outcomes": 0}),
+            accuracy_by_month=outcome_accuracy_by_month(spark, data_dir, folder),
+            level_confusion=risk_level_confusion(spark, data_dir, folder),
+        )
+    return written["report"]

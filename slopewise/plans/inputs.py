@@ -42,9 +42,21 @@ def fallback_model(spark: SparkSession, data_dir: str) -> Model:
     return cohort_study(spark, data_dir, LINEAR).models[1]
 
 
+def stored_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The models that a job saved in `model_dir`, or without that folder the table of saved models."""
+    return ModelStore(spark, model_dir).registry() if model_dir else SAVED_MODELS.read(spark, data_dir)
+
+
 def current_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Model:
-    """The model that a job saved in `model_dir`, or without that folder the newest of the saved models."""
-    return ModelStore(spark, model_dir).load() if model_dir else served_model(SAVED_MODELS.read(spark, data_dir))
+    """The newest of the stored models."""
+    return served_model(stored_models(spark, data_dir, model_dir))
+
+
+def service_model(spark: SparkSession, data_dir: str, model_dir: str | None, *, save: bool = True) -> Model:
+    """The model that a scorer starts with. If `model_dir` holds none, the fallback is trained, and saved there."""
+    if not model_dir:
+        return current_model(spark, data_dir)
+    return ModelStore(spark, model_dir).load_or_train(lambda: fallback_model(spark, data_dir), save=save)[0]
 
 
 def current_advice(spark: SparkSession, data_dir: str) -> Advice:
@@ -61,6 +73,6 @@ def logged_valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_requests(request_log(spark, data_dir), REQUEST)
 
 
-def scored_valid_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_valid_forms(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The valid forms as the current model scores them in local mode, copies included."""
-    return score_valid_forms(INTAKE_FORMS.read(spark, data_dir), current_model(spark, data_dir), RULES)
+    return score_valid_forms(INTAKE_FORMS.read(spark, data_dir), current_model(spark, data_dir, model_dir), RULES)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.clinical import FEATURES, INTAKE_FORM, INTAKE_FORMS, REQUEST, RULES, VARIABLE_NOTES
+from slopewise.functions.dates import utc_date
 from slopewise.operators import forms, scoring
-from slopewise.operators.forms import distinct_forms
-from slopewise.operators.incremental import LatestRisk, calendar_periods
+from slopewise.operators.forms import distinct_entries, distinct_forms
+from slopewise.operators.incremental import LatestRisk
 from slopewise.operators.monitoring import patients_per_level
 from slopewise.operators.predict import contributions
 from slopewise.operators.profile import annotate_columns
-from slopewise.plans.inputs import current_advice, current_model, fallback_model, scored_valid_forms
+from slopewise.plans.inputs import current_advice, current_model, fallback_model, scored_valid_forms, service_model
+from slopewise.sources.deliveries import new_deliveries
 from slopewise.sources.model_store import ModelStore
 from slopewise.sources.reports import deliver
 from slopewise.sources.workspace import output_folder
@@ -24,7 +28,7 @@ def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_forms(INTAKE_FORMS.read(spark, data_dir).where(INTAKE_FORM.accepts))
+    return distinct_entries(INTAKE_FORMS.read(spark, data_dir).where(INTAKE_FORM.accepts), INTAKE_FORM)
 
 
 def score_forms_local(
@@ -36,7 +40,7 @@ def score_forms_local(
     categories, and quarantined ones their failing fields.
     """
     labelled = forms.categorize(INTAKE_FORMS.read(spark, data_dir), INTAKE_FORM)
-    scored = scoring.score_forms_locally(labelled, current_model(spark, data_dir, model_dir), RULES)
+    scored = scoring.score_forms_locally(labelled, service_model(spark, data_dir, model_dir, save=False), RULES)
     worded = current_advice(spark, data_dir).attach(scored, "local")
     answers = deliver(output_folder(spark, output_dir, "forms"), "answers", worded)
     return answers.select("form_id", "is_valid", "prediccion", "nivel", "descripcion", "color", "emoji")
@@ -50,7 +54,7 @@ def score_forms_validated(
     In the table `answers`, accepted forms echo their normalised values. Forms that break the form's
     rules or the service's are quarantined with their failing fields.
     """
-    model, advice = current_model(spark, data_dir, model_dir), current_advice(spark, data_dir)
+    model, advice = service_model(spark, data_dir, model_dir), current_advice(spark, data_dir)
     worded = scoring.answer_forms_by_service(INTAKE_FORMS.read(spark, data_dir), model, RULES, advice)
     answers = deliver(output_folder(spark, output_dir, "forms"), "answers", worded)
     return answers.select("form_id", "status", "prediccion", "nivel", "descripcion", "emoji")
@@ -73,7 +77,8 @@ def validate_forms(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fill_form_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct form with its blanks set to the defaults, and whether it is valid then."""
-    completed = forms.validate_forms(forms.fill_defaults(_distinct(spark, data_dir), INTAKE_FORM), INTAKE_FORM)
+    entries = distinct_entries(INTAKE_FORMS.read(spark, data_dir), INTAKE_FORM)
+    completed = forms.validate_forms(forms.fill_defaults(entries, INTAKE_FORM), INTAKE_FORM)
     return completed.select("form_id", *FEATURES, "n_filled", "is_valid", "errors")
 
 
@@ -105,31 +110,35 @@ def normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.audit_normalization(_distinct_valid(spark, data_dir), INTAKE_FORM, REQUEST.low, REQUEST.high)
 
 
-def scoring_path_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_path_disagreement(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The forms to which local mode and the service would give different answers, and why."""
-    return scoring.path_disagreements(INTAKE_FORMS.read(spark, data_dir), current_model(spark, data_dir), RULES)
+    model = current_model(spark, data_dir, model_dir)
+    return scoring.path_disagreements(INTAKE_FORMS.read(spark, data_dir), model, RULES)
 
 
-def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_contributions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Why each distinct valid form scores as it does: the points that each field adds to an average patient's."""
     normalized = forms.normalize(_distinct_valid(spark, data_dir), INTAKE_FORM)
-    explained = contributions(normalized, current_model(spark, data_dir), FEATURES)
+    explained = contributions(normalized, current_model(spark, data_dir, model_dir), FEATURES)
     return explained.select("form_id", "feature", "contribution")
 
 
-def approx_patients_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_patients_per_level(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """About how many different patients were given each risk level, per month and overall."""
-    return patients_per_level(scored_valid_forms(spark, data_dir))
+    return patients_per_level(scored_valid_forms(spark, data_dir, model_dir))
 
 
-def upsert_patient_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_patient_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Keep the table `patient_risk` at each patient's latest score, merging the forms quarter by quarter.
 
-    A rerun skips the quarters that are already in the table, unless they have gained rows since.
+    A rerun reads only the files that are new. If one was corrected or removed, it rebuilds the table.
     """
-    table = LatestRisk(spark, f"{output_folder(spark, output_dir, 'risk')}/patient_risk")
-    arrived = INTAKE_FORMS.read(spark, data_dir)
-    scored = scoring.score_valid_forms(arrived, current_model(spark, data_dir), RULES)
-    for quarter in calendar_periods(arrived, "received_at", "quarter"):
-        table.merge(quarter.name, scored.where(quarter.holds_row), revision=quarter.n_rows)
+    folder = f"{output_folder(spark, output_dir, 'risk')}/patient_risk"
+    table = LatestRisk(spark, folder)
+    model = current_model(spark, data_dir, model_dir)
+    for delivery in new_deliveries(spark, INTAKE_FORMS, data_dir, folder):
+        scored = replace(delivery, rows=scoring.score_valid_forms(delivery.rows, model, RULES))
+        table.merge_in_turn(scored, F.trunc(utc_date("received_at"), "quarter"))
     return table.read().drop("submitted_at")

@@ -2,7 +2,7 @@
 
 Each works off what has arrived and returns its output as stored; a later run with the same
 `output_dir` goes on from there. With an interval in `every`, it runs until it is stopped. The jobs
-that drop copies remember every id, unless `forget_after` gives a duration.
+that drop copies remember every id.
 """
 
 from __future__ import annotations
@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from slopewise.clinical import API_REQUESTS, COHORT, FEATURES, FOLLOW_UPS, INTAKE_FORMS, LINEAR, REQUEST, RULES
 from slopewise.operators.monitoring import baseline_of
 from slopewise.operators.requests import valid_requests, validate_requests
-from slopewise.operators.scoring import answer_requests, score_forms_locally, score_requests, score_valid_forms
-from slopewise.plans.inputs import current_advice, current_model
+from slopewise.operators.scoring import (
+    answer_requests,
+    score_forms_locally,
+    score_requests,
+    score_valid_forms,
+    with_echo,
+)
+from slopewise.plans.inputs import current_advice, current_model, service_model
 from slopewise.sources.reports import ACCEPTED, on_route
 from slopewise.sources.workspace import output_folder
 from slopewise.streaming import stateful
@@ -34,9 +40,9 @@ def score_requests_stream(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Answer each request as it arrives, appending to `answers` and quarantining refused requests there."""
-    model, advice = current_model(spark, data_dir, model_dir), current_advice(spark, data_dir)
+    model, advice = service_model(spark, data_dir, model_dir), current_advice(spark, data_dir)
     arriving = answer_requests(API_REQUESTS.read_stream(spark, data_dir), model, RULES, advice)
-    answers = _run(spark, output_dir, every).deliver("answers", arriving)
+    answers = _run(spark, output_dir, every).deliver("answers", with_echo(arriving, FEATURES))
     return answers.select("request_id", "is_valid", "errors", "prediccion", "nivel", "descripcion")
 
 
@@ -46,14 +52,13 @@ def stream_form_scoring(
     output_dir: str | None = None,
     every: str | None = None,
     model_dir: str | None = None,
-    forget_after: str | None = None,
 ) -> DataFrame:
     """Score each form once, however often it is delivered, quarantining invalid ones in `answers`."""
     model = current_model(spark, data_dir, model_dir)
     scored = score_forms_locally(INTAKE_FORMS.read_stream(spark, data_dir), model, RULES)
     evidence = F.when(~F.col("is_valid"), F.col("entered")).alias("entered")
     narrow = scored.select("form_id", "patient_id", "is_valid", "errors", evidence, "prediccion", "nivel")
-    distinct = stateful.first_arrivals(narrow, "form_id", forget_after=forget_after)
+    distinct = stateful.first_arrivals(narrow, "form_id")
     worded = current_advice(spark, data_dir).attach(distinct, "local")
     answers = _run(spark, output_dir, every).deliver("answers", worded)
     return on_route(answers, ACCEPTED).select("form_id", "patient_id", "prediccion", "nivel", "descripcion")
@@ -64,12 +69,12 @@ def stream_daily_level_counts(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
-    forget_after: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Keep `daily_counts` of requests by risk level, with retries counted once and late calls on their own day."""
     validated = validate_requests(API_REQUESTS.read_stream(spark, data_dir), REQUEST)
-    scored = score_requests(validated, current_model(spark, data_dir), RULES)
-    counts = stateful.daily_level_counts(scored, forget_after)
+    scored = score_requests(validated, current_model(spark, data_dir, model_dir), RULES)
+    counts = stateful.daily_level_counts(scored)
     return _run(spark, output_dir, every).keep_current("daily_counts", counts)
 
 
@@ -83,10 +88,15 @@ def stream_feature_monitor(
 
 
 def stream_outcome_errors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Match arriving follow-ups with the forms scored earlier, appending each prediction's error to `errors`."""
-    scored = score_valid_forms(INTAKE_FORMS.read_stream(spark, data_dir), current_model(spark, data_dir), RULES)
+    model = current_model(spark, data_dir, model_dir)
+    scored = score_valid_forms(INTAKE_FORMS.read_stream(spark, data_dir), model, RULES)
     errors = stateful.outcome_errors(scored, FOLLOW_UPS.read_stream(spark, data_dir))
     return _run(spark, output_dir, every).append("errors", errors)
 

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.clinical import COHORT, ENROLMENTS, FEATURES, TARGET, VARIABLE_NOTES, VARIABLES
+from slopewise.functions.dates import utc_date
 from slopewise.operators import correlation, influence, profile
 from slopewise.operators.correlation import Correlations
-from slopewise.operators.incremental import RunningMoments, calendar_periods
+from slopewise.operators.incremental import RunningMoments
 from slopewise.operators.predict import missing_as_null
 from slopewise.operators.split import uniform_sample
 from slopewise.plans.inputs import complete_cohort
 from slopewise.session import side_by_side
+from slopewise.sources.deliveries import new_deliveries
 from slopewise.sources.reports import write_tables
 from slopewise.sources.workspace import materialize, output_folder
 
@@ -167,10 +169,10 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_profile_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep means, covariances and correlations current in the table `moments`, year by year of enrolment.
 
-    A rerun skips the years that are already in the table, unless they have gained rows since.
+    A rerun reads only the files that are new. If one was corrected or removed, it rebuilds the table.
     """
-    moments = RunningMoments(spark, f"{output_folder(spark, output_dir, 'profile')}/moments", VARIABLES)
-    cohort = ENROLMENTS.read(spark, data_dir)
-    for year in calendar_periods(cohort, "enrolled_at", "year"):
-        moments.merge(year.name, cohort.where(year.holds_row), revision=year.n_rows)
+    folder = f"{output_folder(spark, output_dir, 'profile')}/moments"
+    moments = RunningMoments(spark, folder, VARIABLES)
+    for delivery in new_deliveries(spark, ENROLMENTS, data_dir, folder):
+        moments.merge_in_turn(delivery, F.year(utc_date("enrolled_at")))
     return moments.read()

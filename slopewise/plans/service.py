@@ -7,12 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.clinical import CLINICS, COHORT, FEATURES, REQUEST, RULES, SAVED_MODELS, TARGET
+from slopewise.clinical import API_REQUESTS, CLINICS, COHORT, FEATURES, REQUEST, RULES, TARGET
 from slopewise.functions.numeric import is_finite
 from slopewise.model import Model
 from slopewise.operators import monitoring, requests
 from slopewise.operators.predict import predict_saved
-from slopewise.operators.scoring import Advice, answer_requests, response, score_requests, score_requests_as_of
+from slopewise.operators.scoring import (
+    Advice,
+    answer_requests,
+    response,
+    score_requests,
+    score_requests_as_of,
+    with_echo,
+)
 from slopewise.plans.inputs import (
     cohort_study,
     complete_cohort,
@@ -21,12 +28,16 @@ from slopewise.plans.inputs import (
     fallback_model,
     logged_valid_requests,
     request_log,
+    service_model,
+    stored_models,
 )
-from slopewise.sources.files import RemotePath
 from slopewise.sources.model_store import ModelStore, describe_models, newest_models
 from slopewise.sources.reports import ACCEPTED, QUARANTINE, deliver, on_route, write_json_lines
 from slopewise.sources.tables import local_table
 from slopewise.sources.workspace import materialize, output_folder
+from slopewise.streaming.sinks import StreamRun
+
+GO_LIVE = "2024-07-01T00:00:00Z"
 
 
 def _write_responses(folder: str, answers: DataFrame) -> None:
@@ -48,7 +59,7 @@ def score_requests_batch(
     JSON lines go to `responses`. The table `answers` keeps accepted requests apart from quarantined
     ones, which come with their body and errors.
     """
-    model, advice = current_model(spark, data_dir, model_dir), current_advice(spark, data_dir)
+    model, advice = service_model(spark, data_dir, model_dir), current_advice(spark, data_dir)
     answers = _serve(spark, data_dir, output_folder(spark, output_dir, "requests"), model, advice)
     return answers.select("request_id", "is_valid", "errors", "prediccion", "nivel", "descripcion")
 
@@ -60,16 +71,40 @@ def train_then_serve(spark: SparkSession, data_dir: str, output_dir: str | None
     This is a trial of the new model, so its responses carry a score and a level but no wording.
     """
     folder = output_folder(spark, output_dir, "release")
-    store, stage = ModelStore(spark, folder), RemotePath(spark, f"{folder}/_stage")
-    if stage.read_text() != "saved":
-        store.save(cohort_study(spark, data_dir).best_model)
-        stage.write_text("saved")
-    model = store.load()
-    answers = _serve(spark, data_dir, folder, model, Advice({}))
-    stage.write_text("served")
+    store = ModelStore(spark, folder)
+    with store.release(lambda: cohort_study(spark, data_dir).best_model):
+        model = store.load()
+        answers = _serve(spark, data_dir, folder, model, Advice({}))
     return on_route(answers, ACCEPTED).select("request_id", F.lit(model.degree).alias("degree"), "prediccion", "nivel")
 
 
+def backfill_then_go_live(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, go_live: str | None = None
+) -> DataFrame:
+    """Start the service from an empty store: the fallback answers the backlog, the best model what follows.
+
+    Requests received before `go_live` are answered in one batch into `backlog`, and the others by a stream into
+    `live`. Both hold the same JSON responses and a quarantine. A rerun refits no saved model and repeats no answer.
+    """
+    folder = output_folder(spark, output_dir, "launch")
+    store, advice = ModelStore(spark, folder), current_advice(spark, data_dir)
+    is_backlog = F.col("received_at") < F.lit(go_live or GO_LIVE).cast("timestamp")
+
+    def answer(arrived: DataFrame) -> DataFrame:
+        model = store.load()
+        answers = with_echo(answer_requests(arrived.select("request_id", "body"), model, RULES, advice), FEATURES)
+        return answers.withColumns({"model_id": F.lit(store.newest_id()).cast("long"), "degree": F.lit(model.degree)})
+
+    store.load_or_train(partial(fallback_model, spark, data_dir))
+    if store.newest_id() == 1:
+        deliver(folder, "backlog", answer(request_log(spark, data_dir).where(is_backlog)), "json")
+        store.save(cohort_study(spark, data_dir).best_model, store.registry())
+    arriving = API_REQUESTS.read_stream(spark, data_dir).where(~is_backlog)
+    live = StreamRun(spark, folder).deliver("live", answer(arriving), "json")
+    written = on_route(live.unionByName(spark.read.schema(live.schema).json(f"{folder}/backlog")), ACCEPTED)
+    return written.select("request_id", "model_id", "degree", "prediccion", "nivel", "descripcion", "datos_recibidos.*")
+
+
 def load_or_train_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start the service and restart it, listing the model that each start holds and where it came from.
 
@@ -83,15 +118,15 @@ def load_or_train_model(spark: SparkSession, data_dir: str, output_dir: str | No
     return local_table(spark, rows, "start_no int, term string, source string, coefficient double, n_train bigint")
 
 
-def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_info(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Kind, degree, inputs and size of each stored model, and which one is served."""
-    return describe_models(SAVED_MODELS.read(spark, data_dir), FEATURES, TARGET)
+    return describe_models(stored_models(spark, data_dir, model_dir), FEATURES, TARGET)
 
 
-def predict_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every stored model's raw prediction for every labelled row; null if a feature is missing."""
     cohort = COHORT.read(spark, data_dir).withColumn("is_complete", is_finite(*FEATURES))
-    predicted = predict_saved(cohort, SAVED_MODELS.read(spark, data_dir))
+    predicted = predict_saved(cohort, stored_models(spark, data_dir, model_dir))
     return predicted.select("model_id", "row_id", F.when(F.col("is_complete"), F.col("prediction")).alias("prediction"))
 
 
@@ -115,33 +150,35 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     return requests.field_errors(on_route(delivered, QUARANTINE), REQUEST)
 
 
-def format_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def format_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Write one JSON line to `responses` for each distinct valid request, and return the responses."""
     valid = logged_valid_requests(spark, data_dir).select("request_id", "is_valid", *FEATURES)
     distinct = materialize(valid.dropDuplicates(["request_id"]))
-    scored = score_requests(distinct, current_model(spark, data_dir), RULES)
+    scored = score_requests(distinct, current_model(spark, data_dir, model_dir), RULES)
     answers = current_advice(spark, data_dir).attach(scored, "api")
     _write_responses(output_folder(spark, output_dir, "responses"), answers)
     text = F.to_json(response(FEATURES), {"ignoreNullFields": "false"})
     return answers.select("request_id", "prediccion", "nivel", text.alias("response"))
 
 
-def model_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_change_impact(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How logged requests move between risk levels from the previous model to the current one."""
-    new, old = newest_models(SAVED_MODELS.read(spark, data_dir), 2)
+    new, old = newest_models(stored_models(spark, data_dir, model_dir), 2)
     return monitoring.level_changes(logged_valid_requests(spark, data_dir), old, new, RULES)
 
 
-def replay_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_requests_as_of(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Past answers rebuilt for an audit: each distinct valid request under the model stored when it arrived."""
-    distinct = logged_valid_requests(spark, data_dir).dropDuplicates(["request_id"])
-    replayed = score_requests_as_of(distinct, SAVED_MODELS.read(spark, data_dir), RULES)
-    return replayed.select("request_id", "model_id", "prediccion", "nivel")
+    valid = logged_valid_requests(spark, data_dir)
+    replayed = score_requests_as_of(valid, stored_models(spark, data_dir, model_dir), RULES)
+    return replayed.select("request_id", "model_id", "prediccion", "nivel").distinct()
 
 
-def risk_mix_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_mix_by_clinic(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The mix of risk levels among the requests of each clinic, each district and the whole service."""
-    scored = score_requests(logged_valid_requests(spark, data_dir), current_model(spark, data_dir), RULES)
+    scored = score_requests(logged_valid_requests(spark, data_dir), current_model(spark, data_dir, model_dir), RULES)
     return monitoring.risk_mix(scored, CLINICS.read(spark, data_dir), RULES)
 
 

@@ -1,0 +1,52 @@
+"""Finding the files of a table that a job has not seen yet, from their listing alone."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slopewise.sources.files import RemotePath
+from slopewise.sources.tables import Table
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The rows of some new files. If it starts `afresh`, they are all rows, and earlier deliveries no longer count."""
+
+    number: int
+    rows: DataFrame
+    afresh: bool
+
+
+@dataclass(frozen=True)
+class _Ledger:
+    number: int = 0
+    seen: dict[str, str] = field(default_factory=dict)
+    pending: list[str] | None = None
+    afresh: bool = False
+
+
+def new_deliveries(spark: SparkSession, table: Table, data_dir: str, folder: str) -> Iterator[Delivery]:
+    """What has arrived since the ledger in `folder` was last written. A delivery is done once the next is asked for.
+
+    After a stop, the unfinished delivery comes again with the same number and files. A file is known by its path,
+    size and time. If a known one has changed or gone, its old rows cannot be taken back, so all starts afresh.
+    """
+    file = RemotePath(spark, f"{folder}/_deliveries.json")
+
+    def record(ledger: _Ledger) -> _Ledger:
+        file.replace_text(json.dumps(asdict(ledger)))
+        return ledger
+
+    present = RemotePath(spark, table.path(data_dir)).file_versions()
+    ledger = _Ledger(**json.loads(file.read_text() or "{}"))
+    while ledger.pending is not None or ledger.seen != present:
+        if not ledger.number or not ledger.seen.items() <= present.items():
+            ledger = record(_Ledger(ledger.number + 1, present, sorted(present), afresh=True))
+        elif ledger.pending is None:
+            ledger = record(_Ledger(ledger.number + 1, present, sorted(present.keys() - ledger.seen.keys())))
+        yield Delivery(ledger.number, table.read_files(spark, data_dir, ledger.pending), ledger.afresh)
+        ledger = record(replace(ledger, pending=None))

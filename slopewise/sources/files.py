@@ -11,7 +11,7 @@ class RemotePath:
     """A path on a local disk, HDFS or an object store, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self._spark, self._name = spark, path
         self._path = self._hadoop_class("Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -27,6 +27,14 @@ class RemotePath:
         names = (entry.getPath().getName() for entry in entries)
         return [name for name in names if not name.startswith(("_", "."))]
 
+    def file_versions(self) -> dict[str, str]:
+        """The size and time of this file, or of each file below this folder that Spark would read, by path."""
+        status = self._system.getFileStatus(self._path)
+        if status.isFile():
+            return {self._name: f"{status.getLen()}/{status.getModificationTime()}"}
+        entries = (RemotePath(self._spark, f"{self._name}/{name}") for name in self.visible_names())
+        return {path: version for entry in entries for path, version in entry.file_versions().items()}
+
     def read_text(self) -> str | None:
         """The text of the file, or None if there is no such file."""
         if not self.is_file():
@@ -44,6 +52,12 @@ class RemotePath:
         finally:
             stream.close()
 
+    def replace_text(self, text: str) -> None:
+        """Write the file so that a stop leaves either its old text or the new one."""
+        draft = RemotePath(self._spark, f"{self._name}.draft")
+        draft.write_text(text)
+        draft.move_onto(self)
+
     def move_onto(self, target: RemotePath) -> None:
         """Put this file in the place of another, in one step where the file system can, as HDFS does."""
         if not target.exists() and self._system.rename(self._path, target._path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from itertools import islice
@@ -83,30 +84,62 @@ def describe_models(registry: DataFrame, features: Sequence[str], target: str) -
     )
 
 
+def _highest_id(registry: DataFrame) -> int | None:
+    return registry.agg(F.max("model_id")).first()[0]
+
+
 @dataclass(frozen=True)
 class ModelStore:
-    """Keeps one model, in the layout of a registry, in the table `model` under `folder`."""
+    """Keeps the served model, and any earlier ones asked for, as a registry in the table `model` under `folder`."""
 
     spark: SparkSession
     folder: str
 
-    def save(self, model: Model) -> None:
-        """Store the model in place of any earlier one, which stays readable until the new file is complete."""
+    def save(self, model: Model, earlier: DataFrame | None = None) -> None:
+        """Store the model under the next id, alone or after the models of the registry `earlier`.
+
+        What the store held is replaced, but stays readable until the new file is complete.
+        """
+        claim(self.spark, self.folder, "model")
+        model_id = ((self.newest_id() if earlier is None else _highest_id(earlier)) or 0) + 1
         terms = [{"factors": list(term), "coefficient": value} for term, value in model.coefficients.items()]
-        row = (1, datetime.now(timezone.utc), model.n_train, model.intercept, terms)
+        row = (model_id, datetime.now(timezone.utc), model.n_train, model.intercept, terms)
+        added = local_table(self.spark, [row], REGISTRY_COLUMNS)
+        self.replace(added if earlier is None else earlier.unionByName(added))
+        logger.info("Saved model %d, of degree %d, in %s", model_id, model.degree, self.folder)
+
+    def replace(self, registry: DataFrame) -> None:
+        """Make a registry the content of the store, in one step."""
         table = claim(self.spark, self.folder, "model")
         incoming = f"{table}/_incoming"
-        local_table(self.spark, [row], REGISTRY_COLUMNS).write.parquet(incoming, mode="overwrite")
+        registry.coalesce(1).write.parquet(incoming, mode="overwrite")
         (written,) = RemotePath(self.spark, incoming).visible_names()
         RemotePath(self.spark, f"{incoming}/{written}").move_onto(RemotePath(self.spark, f"{table}/model.parquet"))
-        logger.info("Saved a model of degree %d in %s", model.degree, table)
 
     def is_empty(self) -> bool:
         return not RemotePath(self.spark, f"{self.folder}/model").visible_names()
 
+    def registry(self) -> DataFrame:
+        return conform(self.spark.read.parquet(f"{self.folder}/model"), StructType.fromDDL(REGISTRY_COLUMNS))
+
+    def newest_id(self) -> int | None:
+        return None if self.is_empty() else _highest_id(self.registry())
+
     def load(self) -> Model:
-        stored = self.spark.read.parquet(f"{self.folder}/model")
-        return served_model(conform(stored, StructType.fromDDL(REGISTRY_COLUMNS)))
+        return served_model(self.registry())
+
+    @contextmanager
+    def release(self, train: Callable[[], Model], *, keep_earlier: bool = False) -> Iterator[None]:
+        """Save a new model for the enclosed steps. If they did not finish last time, the model saved then stays.
+
+        The id that the release starts from is noted first, so the save itself is what marks it as saved.
+        """
+        note, newest = RemotePath(self.spark, f"{self.folder}/_release_from"), str(self.newest_id())
+        if note.read_text() in (None, "", newest):
+            note.replace_text(newest)
+            self.save(train(), self.registry() if keep_earlier else None)
+        yield
+        note.replace_text("")
 
     def load_or_train(self, train: Callable[[], Model], *, save: bool = True) -> tuple[Model, str]:
         """The stored model and 'loaded', or if there is none a new one and 'trained'.

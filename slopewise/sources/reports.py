@@ -29,12 +29,14 @@ def claim(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
-def write_table(folder: str, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write the Parquet table `folder/name` and return it as stored."""
+def write_table(
+    folder: str, name: str, df: DataFrame, partition_by: str | None = None, kind: str = "parquet"
+) -> DataFrame:
+    """Write the Parquet or JSON table `folder/name` and return it as stored."""
     path = claim(df.sparkSession, folder, name)
-    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    df.write.option("partitionOverwriteMode", "static").save(path, kind, "overwrite", partition_by)
     logger.info("Wrote %s", path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).load(path, kind)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -55,9 +57,9 @@ def with_route(checked: DataFrame) -> DataFrame:
     return checked.withColumn(ROUTE, F.when(F.col("is_valid"), ACCEPTED).otherwise(QUARANTINE))
 
 
-def deliver(folder: str, name: str, checked: DataFrame) -> DataFrame:
+def deliver(folder: str, name: str, checked: DataFrame, kind: str = "parquet") -> DataFrame:
     """Write valid rows and quarantine the others, by `is_valid`, in one pass and one commit."""
-    delivered = write_table(folder, name, with_route(checked), partition_by=ROUTE)
+    delivered = write_table(folder, name, with_route(checked), ROUTE, kind)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Quarantined %d rows of %s", on_route(delivered, QUARANTINE).count(), name)
     return delivered

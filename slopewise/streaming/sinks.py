@@ -59,16 +59,16 @@ class StreamRun:
     folder: str
     every: str | None = None
 
-    def append(self, name: str, stream: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Append each row exactly once to the Parquet table `name`, and return that table."""
+    def append(self, name: str, stream: DataFrame, partition_by: str | None = None, kind: str = "parquet") -> DataFrame:
+        """Append each row exactly once to the Parquet or JSON table `name`, and return that table."""
         path = f"{self.folder}/{name}"
-        writer = stream.writeStream.format("parquet").option("path", path)
+        writer = stream.writeStream.format(kind).option("path", path)
         self._run(writer.partitionBy(partition_by) if partition_by else writer)
-        return self.spark.read.schema(stream.schema).parquet(path)
+        return self.spark.read.schema(stream.schema).load(path, kind)
 
-    def deliver(self, name: str, checked: DataFrame) -> DataFrame:
+    def deliver(self, name: str, checked: DataFrame, kind: str = "parquet") -> DataFrame:
         """Append valid rows and quarantine the others, by `is_valid`, in one commit per batch."""
-        return self.append(name, with_route(checked), partition_by=ROUTE)
+        return self.append(name, with_route(checked), ROUTE, kind)
 
     def keep_current(self, name: str, totals: DataFrame) -> DataFrame:
         """Keep the table `name` equal to a streaming aggregate with few groups, and return it."""

@@ -38,6 +38,8 @@ def many_partitions(spark):
 
 @pytest.fixture(scope="session")
 def given_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
 
 
@@ -49,3 +51,22 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["given_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_after(monkeypatch):
+    """Make one call of a method fail once it has done its work, as if the job were killed right then."""
+
+    def arrange(owner, method, call):
+        original, calls = getattr(owner, method), []
+
+        def interrupted(*arguments):
+            original(*arguments)
+            calls.append(arguments)
+            if len(calls) == call:
+                raise RuntimeError("stopped by the test")
+
+        monkeypatch.setattr(owner, method, interrupted)
+        return calls
+
+    return arrange

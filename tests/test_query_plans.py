@@ -46,11 +46,31 @@ def forms_by_service(spark, data_dir):
 SCORING = [answered_requests, forms_in_local_mode, forms_by_service]
 
 
-@pytest.mark.parametrize("job", SCORING)
-def test_scoring_needs_no_shuffle_and_no_python(spark, given_dir, job):
+@pytest.mark.parametrize("job", [forms_in_local_mode, forms_by_service])
+def test_scoring_forms_needs_no_shuffle_and_no_python(spark, given_dir, job):
     assert not re.search("Exchange|Python", plan_of(job(spark, given_dir)))
 
 
+def test_scoring_requests_needs_no_shuffle_and_shows_python_only_refused_bodies(spark, given_dir):
+    (step,) = re.findall("(?:Exchange|Python).*", plan_of(answered_requests(spark, given_dir)))
+    assert re.match(r"Python \[read_members\(.*CASE WHEN \(*NOT _is_plain", step)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        follow_up.attach_target,
+        intake.fill_form_defaults,
+        intake.record_summary,
+        intake.form_field_report,
+        intake.score_contributions,
+        service.replay_requests_as_of,
+    ],
+)
+def test_copies_are_dropped_without_sorting_or_reading_unused_columns(spark, given_dir, job):
+    assert not re.search(r"SortAggregate.*first\(|clinic_id", plan_of(job(spark, given_dir)))
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -2,7 +2,6 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 import pytest
 
@@ -11,10 +10,10 @@ from slopewise.operators.incremental import LatestRisk, RunningMoments
 from slopewise.plans import intake, intake_sql, live, live_sql, profiling, profiling_sql
 from slopewise.plans.inputs import scored_valid_forms
 from slopewise.sources.model_store import ModelStore
-from slopewise.sources.snapshots import SnapshotTable
+from slopewise.sources.snapshots import BucketedTable, SnapshotTable
 from tests.support import odd_tables
 from tests.support.brute_force import cohort_split, fit, r2
-from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.odd_tables import FEATURES
 
 
@@ -28,25 +27,6 @@ def run_as_files_arrive(spark, job, tables, folder):
     return result
 
 
-@pytest.fixture
-def stop_after(monkeypatch):
-    """Make one call of a method fail once it has done its work, as if the job were killed right then."""
-
-    def arrange(owner, method, call):
-        original, calls = getattr(owner, method), []
-
-        def interrupted(*arguments):
-            original(*arguments)
-            calls.append(arguments)
-            if len(calls) == call:
-                raise RuntimeError("stopped by the test")
-
-        monkeypatch.setattr(owner, method, interrupted)
-        return calls
-
-    return arrange
-
-
 @pytest.mark.parametrize(
     ("job", "tables"),
     [
@@ -62,20 +42,6 @@ def test_a_restarted_stream_equals_the_whole_table_at_once(spark, odd_dir, tmp_p
     assert_matches_sql(result, getattr(live_sql, job.__name__.upper()), odd_dir)
 
 
-def test_copies_are_recognised_until_they_may_be_forgotten(spark, odd_dir, tmp_path):
-    job = partial(live.stream_daily_level_counts, forget_after="1 day")
-    result = run_as_files_arrive(spark, job, ["api_requests"], tmp_path)
-    assert_matches_sql(result, live_sql.STREAM_DAILY_LEVEL_COUNTS, odd_dir)
-
-
-def test_a_forgotten_form_is_answered_again_and_none_is_lost(spark, tmp_path):
-    data_dir = odd_tables.write_all(tmp_path / "in")
-    job = partial(live.stream_form_scoring, spark, data_dir, str(tmp_path / "out"), forget_after="0 seconds")
-    job()
-    odd_tables.add_file(data_dir, "intake_forms", odd_tables.all_rows()["intake_forms"])
-    assert_same_rows(job(), 2 * run_sql(live_sql.STREAM_FORM_SCORING, data_dir)[1])
-
-
 def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, odd_dir, tmp_path):
     requests, settings = odd_tables.all_rows()["api_requests"], spark.conf.getAll
     data_dir = odd_tables.write_all(tmp_path / "in", api_requests=requests[::2])
@@ -124,15 +90,15 @@ def test_the_running_fit_uses_no_row_twice(spark, given_dir, tmp_path, stop_afte
 
 
 @pytest.mark.parametrize(
-    ("job", "sql", "batches"),
+    ("job", "sql", "table", "batches"),
     [
-        (intake.upsert_patient_risk, intake_sql.UPSERT_PATIENT_RISK, 5),
-        (profiling.incremental_profile_merge, profiling_sql.INCREMENTAL_PROFILE_MERGE, 4),
+        (intake.upsert_patient_risk, intake_sql.UPSERT_PATIENT_RISK, BucketedTable, 5),
+        (profiling.incremental_profile_merge, profiling_sql.INCREMENTAL_PROFILE_MERGE, SnapshotTable, 4),
     ],
     ids=["patient risk", "moments"],
 )
-def test_a_stopped_merge_goes_on_with_the_next_batch(spark, odd_dir, tmp_path, stop_after, job, sql, batches):
-    commits = stop_after(SnapshotTable, "_write", call=2)
+def test_a_stopped_merge_goes_on_with_the_next_batch(spark, odd_dir, tmp_path, stop_after, job, sql, table, batches):
+    commits = stop_after(table, "_write", call=2)
     with pytest.raises(RuntimeError, match="stopped by the test"):
         job(spark, odd_dir, str(tmp_path))
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), sql, odd_dir)
