@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.llm import decontamination, pieces, quality, settings, simhash, substrings
-from slopewise.llm.frames import read_table
+from slopewise.llm.frames import prefer_small_batches, read_table
 from slopewise.llm.piece_model import PieceModel
 from slopewise.sources.reports import write_table
 from slopewise.sources.workspace import output_folder
@@ -24,6 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group. Null and empty texts are one such group."""
+    prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -32,6 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses nothing stays as it is, even if its text is null or empty.
     """
+    prefer_small_batches(spark)
     rest = F.struct("*").withField("text", F.lit("")).alias("rest")
     cut = substrings.remove_repeats(docs.select("doc_id", "text", rest)).where("n_removed = 0 OR n_removed < n_words")
     row = F.col("rest").withField("text", F.col("text"))
@@ -47,6 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `ids`, their number, and whether they decode to its text. A null text has null ids."""
+    prefer_small_batches(spark)
     return pieces.Tokenizer(spark, PieceModel.load(settings.TOKENIZER_FILE)).tokenize(docs)
 
 

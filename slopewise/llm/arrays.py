@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -30,11 +32,19 @@ def map_slices(values: Column, transform: Callable[[Iterator[pa.Array]], Iterato
     """A column of type `kind`. `transform` runs once in each task and answers each slice of `values` in turn."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         yield from transform(part for batch in batches for part in slices(batch))
 
     return F.arrow_udf(in_slices, kind)(values)
 
 
+def _release_memory() -> None:
+    """Hand back what earlier tasks of this worker have freed. Arrow and the C library keep it from Python's objects."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings. Null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
     return [raw.decode(errors="replace") if raw else "" for raw in texts.cast(pa.large_binary()).to_pylist()]

@@ -13,6 +13,14 @@ from slopewise.sources.workspace import materialize
 # The most that is sent to every executor, as estimated from a table's rows.
 BROADCAST_BYTES = 32 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python 4 MB at a time, unless the session has chosen a size. Batches lie outside the heap on both sides."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
