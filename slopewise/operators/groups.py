@@ -39,9 +39,10 @@ class GroupFigures:
 
     def __init__(self, figures: DataFrame, by: Sequence[str]) -> None:
         self._by = list(by)
-        head = figures.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        stored = materialize(figures)
+        head = stored.limit(MAX_BROADCAST_ROWS + 1).toArrow()
         self._fits = head.num_rows <= MAX_BROADCAST_ROWS
-        self.frame = figures.sparkSession.createDataFrame(head, figures.schema) if self._fits else materialize(figures)
+        self.frame = figures.sparkSession.createDataFrame(head, figures.schema) if self._fits else stored
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add their group's figures to `rows`, with an inner or a left join.

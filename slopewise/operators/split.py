@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.functions.aggregates import sample_std
+from slopewise.operators.summaries import Summarizer, Summary
 from slopewise.sources.workspace import materialize
 
 SEED = 42
@@ -52,6 +53,13 @@ def _count_by_prefix(rows: DataFrame, digits: int) -> tuple[np.ndarray, np.ndarr
     return counts["prefix"].to_numpy(), counts["count"].to_numpy()
 
 
+def _narrowed(counts: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each position's bucket, a mask of those buckets, and the positions among the rows of those buckets alone."""
+    buckets = np.searchsorted(np.cumsum(counts), positions, side="right")
+    kept = np.isin(np.arange(len(counts)), buckets)
+    return buckets, kept, positions - np.cumsum(np.where(kept, 0, counts))[buckets]
+
+
 def _bucket_digits(df: DataFrame) -> int:
     """Hex digits for 4,096 buckets, or for 65,536 where the first would fill the shuffle partitions unevenly.
 
@@ -60,6 +68,15 @@ def _bucket_digits(df: DataFrame) -> int:
     return 3 if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= 512 else 4
 
 
+def _passed(hashes: Sequence[str], before: int = 0) -> Column:
+    """How many of the ascending hashes, or beginnings of hashes, are at or before the row's own."""
+    if not hashes:
+        return F.lit(before)
+    middle = len(hashes) // 2
+    lower, upper = _passed(hashes[:middle], before), _passed(hashes[middle + 1 :], before + middle + 1)
+    return F.when(F.col(HASH) < hashes[middle], lower).otherwise(upper)
+
+
 class Holdout:
     """Rows in hash order: positions below `n_test` are the test set, the others the training set.
 
@@ -107,15 +124,30 @@ class Holdout:
 
     def segment(self, cuts: Sequence[int]) -> Column:
         """For each row, how many of the ascending positions `cuts` are at or before its own."""
+        return _passed(self._hashes(cuts))
 
-        def search(hashes: list[str], passed: int) -> Column:
-            if not hashes:
-                return F.lit(passed)
-            middle = len(hashes) // 2
-            before, after = search(hashes[:middle], passed), search(hashes[middle + 1 :], passed + middle + 1)
-            return F.when(F.col(HASH) < hashes[middle], before).otherwise(after)
+    def summarize(self, summarizer: Summarizer[Summary], cuts: Sequence[int]) -> dict[int, Summary]:
+        """The summary of each `segment`, for distinct ascending cuts inside the line.
 
-        return search(self._hashes(cuts), 0)
+        The bucket counts say which buckets hold a cut. If those have few rows, the pass that summarises all the
+        others sets them apart, and they are settled here. Otherwise a pass before it looks up the hashes at the cuts.
+        """
+        buckets, kept, places = _narrowed(self._counts, np.array(cuts, np.int64))
+        n_apart = self._counts[kept].sum()
+        if not 0 < n_apart <= MAX_FETCHED_HASHES:
+            return summarizer.collect(self.rows, self.segment(cuts))
+        is_apart = _prefix(self._digits).isin(self._prefixes[kept].tolist())
+        segment = F.when(~is_apart, _passed(self._prefixes[buckets].tolist()))
+        summaries, hashes, values = summarizer.collect_apart(self.rows, segment, F.when(is_apart, F.col(HASH)))
+        if not len(hashes) == len(set(hashes)) == n_apart:
+            raise self._unsteady_key()
+        self._hash_at.update((cut, hashes[place]) for cut, place in zip(cuts, places))
+        for number, block in enumerate(np.split(values, places, axis=1)):
+            if block.size:
+                settled = summarizer.summarize(block)
+                others = [summaries[number]] if number in summaries else []
+                summaries[number] = summarizer.kind.merge([*others, settled])
+        return summaries
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position, from 0. `rows` holds all rows, or all test rows, each once.
@@ -139,9 +171,7 @@ class Holdout:
         """Keep only the buckets that hold the positions, until few enough hashes are left to fetch."""
         candidates, digits, prefixes, counts = self.rows.select(HASH), self._digits, self._prefixes, self._counts
         while digits < _HASH_DIGITS:
-            bucket = np.searchsorted(np.cumsum(counts), positions, side="right")
-            kept = np.isin(np.arange(len(counts)), bucket)
-            positions = positions - np.cumsum(np.where(kept, 0, counts))[bucket]
+            _, kept, positions = _narrowed(counts, positions)
             candidates = candidates.where(_prefix(digits).isin(prefixes[kept].tolist()))
             if counts[kept].sum() <= max(MAX_FETCHED_HASHES, len(positions)):
                 hashes = np.unique(candidates.toArrow()[HASH].to_numpy())
@@ -151,7 +181,10 @@ class Holdout:
             # The shuffle gathers what little each scan task has kept into a few files.
             candidates, digits = materialize(candidates.repartition(HASH)), digits + 3
             prefixes, counts = _count_by_prefix(candidates, digits)
-        raise ValueError(f"The key {self.key} is not unique, or the table changed while it was being split.")
+        raise self._unsteady_key()
+
+    def _unsteady_key(self) -> ValueError:
+        return ValueError(f"The key {self.key} is not unique, or the table changed while it was being split.")
 
 
 def train_test_split(holdout: Holdout) -> DataFrame:

@@ -105,7 +105,7 @@ class Study:
         curve_edges = [fold.end_of_others(size) for fold in self.folds for size in self.curve_sizes]
 
         edges = sorted({0, *fold_edges, *curve_edges})
-        self.pieces = Pieces(design, edges, design.summarizer.collect(holdout.rows, holdout.segment(edges[1:-1])))
+        self.pieces = Pieces(design, edges, holdout.summarize(design.summarizer, edges[1:-1]))
 
     @property
     def test(self) -> Factor:

@@ -53,6 +53,24 @@ def _blocks_by_key(chunk: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(np.stack([column[order] for column in columns]), starts[1:], axis=1))
 
 
+@dataclass(frozen=True)
+class _Apart:
+    """Rows without a key, which travel beside the summaries as they are."""
+
+    rows: pa.Table
+
+    @staticmethod
+    def merge(parts: Sequence[_Apart]) -> _Apart:
+        return _Apart(pa.concat_tables([part.rows for part in parts]).combine_chunks())
+
+    def pack(self) -> pa.Table:
+        return self.rows
+
+    @staticmethod
+    def unpack(rows: pa.Table) -> _Apart:
+        return _Apart(rows)
+
+
 @dataclass(frozen=True)
 class Summarizer(Generic[Summary]):
     """An aggregate over numeric `columns`.
@@ -75,10 +93,18 @@ class Summarizer(Generic[Summary]):
 
     def collect(self, df: DataFrame, key: Column) -> dict[int, Summary]:
         """The summary of each key that occurs, for a key with a fixed, small number of values."""
-        parts = defaultdict(list)
-        for row in self._partials(df, key, 1).toArrow().to_pylist():
-            parts[row["key"]].append(self.decode(row["summary"]))
-        return {own: self.kind.merge(summaries) for own, summaries in parts.items()}
+        return self._gathered(self._partials(df, key, 1))
+
+    def collect_apart(self, df: DataFrame, key: Column, label: Column) -> tuple[dict[int, Summary], list, np.ndarray]:
+        """Like `collect`, but rows with a null key are not summarised. The caller must have counted that they are few.
+
+        They follow the summaries, in the order of their `label`: first the labels, then the block of their values.
+        """
+        summaries = self._gathered(self._partials(df, key, 1, label.alias("label")))
+        if None not in summaries:
+            return summaries, [], np.empty((len(self.columns), 0))
+        *values, labels = summaries.pop(None).rows.sort_by("label").columns
+        return summaries, labels.to_pylist(), np.stack([column.to_numpy() for column in values])
 
     def total(self, df: DataFrame) -> Summary:
         """The summary of all rows."""
@@ -90,14 +116,24 @@ class Summarizer(Generic[Summary]):
     def decode(self, summary: bytes) -> Summary:
         return self.kind.unpack(pickle.loads(summary))
 
-    def _partials(self, df: DataFrame, key: Column, wanted: int) -> DataFrame:
+    def _gathered(self, partials: DataFrame) -> dict:
+        parts = defaultdict(list)
+        for row in partials.toArrow().to_pylist():
+            parts[row["key"]].append(row["summary"])
+        return {key: self._merge_encoded(key, encoded) for key, encoded in parts.items()}
+
+    def _merge_encoded(self, key: int | None, encoded: Sequence[bytes]) -> Summary | _Apart:
+        kind = _Apart if key is None else self.kind
+        return kind.merge([kind.unpack(pickle.loads(part)) for part in encoded])
+
+    def _partials(self, df: DataFrame, key: Column, wanted: int, *label: Column) -> DataFrame:
         """The tasks' summaries, merged down to about `wanted` for each key.
 
         The plan that runs may have more partitions than `df` reports. The count therefore only sets the
         depth of the tree, and every caller ends with a merge of all that is left of a key.
         """
         values = (F.expr(f"double({quoted(name)}) AS _{index}") for index, name in enumerate(self.columns))
-        rows = df.select(key.cast("long").alias("key"), *values)
+        rows = df.select(key.cast("long").alias("key"), *values, *label)
         partials, slots = rows.mapInArrow(self._summarize_task, _PARTIAL_COLUMNS), df.rdd.getNumPartitions()
         while slots > wanted:
             slots = math.ceil(slots / MERGE_FAN_IN)
@@ -107,21 +143,27 @@ class Summarizer(Generic[Summary]):
 
     def _merged(self, groups: GroupedData) -> DataFrame:
         def merge(group: pa.Table) -> pa.Table:
-            merged = self.kind.merge([self.decode(summary) for summary in group["summary"].to_pylist()])
-            return _as_partials({group["key"][0].as_py(): merged}, group["slot"][0].as_py())
+            key = group["key"][0].as_py()
+            return _as_partials({key: self._merge_encoded(key, group["summary"].to_pylist())}, group["slot"][0].as_py())
 
         return groups.applyInArrow(merge, _PARTIAL_COLUMNS)
 
     def _summarize_task(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, Summary] = {}
+        held, apart = {}, []
         for chunk in _chunks(batches):
+            if "label" in chunk.column_names:
+                if chunk["key"].null_count:
+                    apart.append(_Apart(chunk.filter(chunk["key"].is_null()).drop_columns("key")))
+                chunk = chunk.drop_columns("label").filter(chunk["key"].is_valid())
             for key, block in _blocks_by_key(chunk):
                 fresh = self.summarize(block)
                 held[key] = self.kind.merge([held[key], fresh]) if key in held else fresh
+        if apart:
+            held[None] = _Apart.merge(apart)
         if held:
             yield from _as_partials(held, TaskContext.get().partitionId()).to_batches()
 
 
-def _as_partials(summaries: dict[int, Summary], slot: int) -> pa.Table:
+def _as_partials(summaries: dict[int | None, Summary | _Apart], slot: int) -> pa.Table:
     encoded = [pickle.dumps(summary.pack()) for summary in summaries.values()]
-    return pa.table({"key": list(summaries), "slot": [slot] * len(summaries), "summary": encoded})
+    return pa.table({"key": pa.array(list(summaries), pa.int64()), "slot": [slot] * len(summaries), "summary": encoded})
