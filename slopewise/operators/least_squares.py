@@ -128,9 +128,9 @@ class Factor:
             models.append(Model(float(intercept), dict(zip(terms, coefficients.tolist())), self.n))
         return models
 
-    def rank(self, terms: Sequence[Term]) -> int:
+    def rank(self, terms: Sequence[Term], *, unit_free: bool = False) -> int:
         """The number of independent directions among the centred terms."""
-        return len(self._decompose(terms, unit_free=False)[1])
+        return len(self._decompose(terms, unit_free)[1])
 
     def orthonormal_basis(self) -> np.ndarray:
         """Weights that turn `[1, terms...]` into orthonormal columns, one per independent direction."""

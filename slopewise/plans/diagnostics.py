@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from slopewise.clinical import COHORT, CUBIC, ENROLMENTS, FEATURES, LINEAR, MODEL_NAMES, TARGET
 from slopewise.functions.columns import look_up
 from slopewise.functions.numeric import is_finite
-from slopewise.operators import evaluation, influence, residuals, validation
+from slopewise.operators import bootstrap, evaluation, importance, influence, residuals, uncertainty, validation
 from slopewise.operators.correlation import Correlations
 from slopewise.operators.predict import predict_saved
 from slopewise.operators.profile import histogram
+from slopewise.operators.scored_split import ScoredSplit
 from slopewise.operators.split import FOLDS, HASH
 from slopewise.operators.study import Study
 from slopewise.plans.inputs import cohort_study, complete_cohort, stored_models
@@ -38,8 +39,9 @@ def _densities(errors: DataFrame) -> DataFrame:
 
 
 def _write_residual_diagnosis(folder: str, study: Study) -> DataFrame:
-    """Write the residuals and all that is drawn from them, and return the normality tests."""
-    in_test_order = materialize(residuals.holdout_residuals(study, numbered=True))
+    """Write the residuals and all that is drawn from them, and return the normality tests with the absolute errors."""
+    scored = ScoredSplit(study)
+    in_test_order = materialize(scored.test_residuals())
     ranked = residuals.rank_residuals(in_test_order, "degree", "row_id")
     points = residuals.qq_points(ranked, "degree")
     written = write_tables(
@@ -51,7 +53,7 @@ def _write_residual_diagnosis(folder: str, study: Study) -> DataFrame:
         qq_lines=residuals.qq_fit(points, "degree"),
         normality_tests=residuals.shapiro_wilk(ranked, "degree"),
     )
-    return written["normality_tests"]
+    return written["normality_tests"].join(scored.absolute_errors(), "degree")
 
 
 def evaluate_models_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,15 +65,14 @@ def evaluate_models_report(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir, "evaluation")
     study = cohort_study(spark, data_dir, folds=FOLDS, curve_points=CURVE_POINTS)
     comparison = evaluation.compare_models(study, cross_validated=False)
-    normality, absolute_errors, _ = side_by_side(
+    diagnosis, _ = side_by_side(
         spark,
         lambda: _write_residual_diagnosis(folder, study),
-        lambda: materialize(evaluation.absolute_errors(study)),
         lambda: write_table(folder, "learning_curves", validation.learning_curve(study)),
     )
     scores = ("r2_train", "r2_test", "rmse_train", "rmse_test", "mae_train", "mae_test")
     verdicts = ("gap", "gap_band", "generalizes", "pct_explained", F.col("is_normal").alias("residuals_normal"))
-    metrics = comparison.join(absolute_errors, "degree").join(normality, "degree")
+    metrics = comparison.join(diagnosis, "degree")
     return write_table(folder, "metrics", metrics.select("degree", *scores, *verdicts, "is_best"))
 
 
@@ -164,6 +165,24 @@ def influential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.influential_rows(cohort_study(spark, data_dir, LINEAR))
 
 
+def bootstrap_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the best model really is better: intervals of test R², and how often each wins on resampled test rows."""
+    return bootstrap.bootstrap_model_choice(cohort_study(spark, data_dir))
+
+
+def coefficient_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard errors and t tests of the linear coefficients, also allowing for patients who share a clinic."""
+    study = Study(ENROLMENTS.read(spark, data_dir), "row_id", LINEAR)
+    errors = uncertainty.coefficient_uncertainty(study, "clinic_id")
+    return errors.withColumnRenamed("cluster_std_error", "clinic_std_error")
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The features that each stored model relies on, by how much shuffling one is expected to raise its error."""
+    registry = stored_models(spark, data_dir, model_dir)
+    return importance.permutation_importance(COHORT.read(spark, data_dir), registry, FEATURES, TARGET)
+
+
 def error_metrics_by_clinic(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Bias, RMSE, MAE and R² of every stored model in every clinic."""
     complete = ENROLMENTS.read(spark, data_dir).where(is_finite(*FEATURES, TARGET))

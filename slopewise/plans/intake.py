@@ -16,6 +16,7 @@ from slopewise.operators.incremental import LatestRisk
 from slopewise.operators.monitoring import patients_per_level
 from slopewise.operators.predict import contributions
 from slopewise.operators.profile import annotate_columns
+from slopewise.operators.spells import risk_spells
 from slopewise.plans.inputs import current_advice, current_model, fallback_model, scored_valid_forms, service_model
 from slopewise.sources.deliveries import new_deliveries
 from slopewise.sources.model_store import ModelStore
@@ -128,6 +129,11 @@ def approx_patients_per_level(spark: SparkSession, data_dir: str, model_dir: str
     return patients_per_level(scored_valid_forms(spark, data_dir, model_dir))
 
 
+def patient_risk_history(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each patient's valid forms as dated spells at one risk level, which show who got worse or better, and when."""
+    return risk_spells(scored_valid_forms(spark, data_dir, model_dir))
+
+
 def upsert_patient_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

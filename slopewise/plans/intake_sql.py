@@ -94,3 +94,22 @@ UPSERT_PATIENT_RISK = f"""
 WITH {SCORED_FORMS}
 SELECT patient_id, form_id, clinic_id, prediccion, nivel FROM scored WHERE is_valid AND patient_id NOTNULL
 QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY submitted_at DESC, form_id DESC) = 1"""
+
+PATIENT_RISK_HISTORY = f"""
+WITH {SCORED_FORMS},
+once AS (
+    SELECT DISTINCT patient_id, form_id, submitted_at, prediccion, nivel
+    FROM scored WHERE is_valid AND patient_id NOTNULL),
+marked AS (
+    SELECT *, nivel IS DISTINCT FROM lag(nivel) OVER (PARTITION BY patient_id ORDER BY submitted_at, form_id) AS opens
+    FROM once),
+numbered AS (
+    SELECT *, (sum(opens::INT) OVER (PARTITION BY patient_id ORDER BY submitted_at, form_id))::BIGINT AS spell
+    FROM marked),
+spells AS (
+    SELECT patient_id, spell, nivel, min(submitted_at) AS started_at, count(*) AS n_forms,
+           avg(prediccion) AS mean_prediccion
+    FROM numbered GROUP BY ALL)
+SELECT patient_id, spell, nivel, lag(nivel) OVER in_turn AS previous_nivel, started_at,
+       lead(started_at) OVER in_turn AS ended_at, n_forms, mean_prediccion
+FROM spells WINDOW in_turn AS (PARTITION BY patient_id ORDER BY spell)"""
