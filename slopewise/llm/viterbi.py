@@ -22,10 +22,13 @@ import numpy as np
 
 from slopewise.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 
-# The search remembers this many words, as many pairs of pieces and twice as many steps: some 200 MB in all.
-REMEMBERED = 200_000
+# The search remembers this many words, pairs of pieces and steps: some 90 MB in all. No id depends on the number.
+REMEMBERED = 170_000
 _LONGEST_REMEMBERED_WORD = 48
 
+# Frequent entries come early, so a full memo is kept until it has missed this many times as often as it has entries.
+_PATIENCE = 16
+
 # How far an unknown character scores below the rarest piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
 
@@ -35,14 +38,14 @@ _MARK, _CUT = SPACE_MARK.encode(), b"\xff"
 
 
 class _Memo(dict):
-    """The results of a function for short arguments. Frequent ones come early, so a full memo is kept for a while."""
+    """The results of a function for a bounded number of short arguments."""
 
     def __init__(self, function: Callable[[Any], Any]) -> None:
         self._function, self._misses = function, 0
 
     def __missing__(self, argument: Hashable) -> Any:
         self._misses += 1
-        if self._misses % (16 * REMEMBERED) == 0:
+        if self._misses % (_PATIENCE * REMEMBERED) == 0:
             self.clear()
         result = self._function(argument)
         if len(self) < REMEMBERED and len(argument) <= _LONGEST_REMEMBERED_WORD:
@@ -73,13 +76,19 @@ class _Window(dict):
     dictionary it remembers, for each next character, the next window and the ids that are committed on the way.
     """
 
-    __slots__ = ("search", "survivors")
+    __slots__ = ("_flat", "_search")
 
     def __init__(self, search: StreamingViterbi, survivors: list[tuple[_Path, str]]) -> None:
-        self.search, self.survivors = search, survivors
+        # One flat tuple takes a third of the memory of a list of pairs.
+        self._search, self._flat = search, sum(survivors, ())
+
+    @property
+    def survivors(self) -> list[tuple[_Path, str]]:
+        return list(zip(self._flat[::2], self._flat[1::2]))
 
     def __missing__(self, char: str) -> tuple[_Window, bytes]:
-        step = self[char] = self.search.advance(self, char)
+        step = self._search.advance(self, char)
+        self._search.remember(self, char, step)
         return step
 
 
@@ -89,7 +98,8 @@ class StreamingViterbi:
     def __init__(self, model: PieceModel) -> None:
         normal, reserved = model.ids_of(NORMAL), model.ids_of(USER_DEFINED)
         self._scores = {piece: model.scores[number] for piece, number in normal.items()}
-        # Each beginning of a piece maps to itself, so that all windows share one copy of it.
+        # Each piece, and each beginning of one, maps to itself, so that all windows and pairs share one copy of it.
+        self._pieces = {piece: piece for piece in normal}
         self._beginnings = {piece[:length]: piece[:length] for piece in normal for length in range(1, len(piece))}
         self._packed = {piece: array("i", [number]).tobytes() for piece, number in (normal | reserved).items()}
         self._byte_ids, self._unknown_id = model.ids_of(BYTE), model.kinds.index(UNKNOWN)
@@ -100,7 +110,9 @@ class StreamingViterbi:
         # If no piece reaches into the next word, all paths converge there, and words can be searched one by one.
         self._converges_at_words = all(map(_WORD.fullmatch, self._packed))
         self._words, self._pairs = _Memo(lambda word: self._search(word.decode())), _Memo(self._score_pair)
-        self._forget_steps()
+        self.empty_window = _Window(self, [(_Path(None, "", 0.0, ""), "")])
+        self._step_holders: list[_Window] = []
+        self._missed_steps = 0
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a normalized text. User-defined pieces are never split, and an unknown run gets a single id."""
@@ -112,18 +124,16 @@ class StreamingViterbi:
 
     def advance(self, window: _Window, char: str) -> tuple[_Window, bytes]:
         """Read one character: the window after it, and the ids that it settles."""
-        self._steps += 1
-        if self._steps > 2 * REMEMBERED:
-            self._forget_steps()
         survivors, best, best_score = [], None, -math.inf
         for path, since in window.survivors:
             since = self._beginnings.get(since + char) or since + char
             if since in self._beginnings:
                 survivors.append((path, since))
-            if since in self._scores or len(since) == 1:
-                score = path.score + self._score_step(path.piece, since)
+            if since in self._pieces or len(since) == 1:
+                piece = self._pieces.get(since, since)
+                score = path.score + self._score_step(path.piece, piece)
                 if score > best_score:
-                    best, best_score = _Path(path, since, score, path.opening or since), score
+                    best, best_score = _Path(path, piece, score, path.opening or piece), score
         if any(path.opening != best.opening for path, _ in survivors):
             return _Window(self, [*survivors, (best, "")]), b""
         pieces = best.pieces()
@@ -132,6 +142,16 @@ class StreamingViterbi:
         window, ids = self._read("".join(pieces[agreed:]))
         return window, b"".join(map(self._pack, pieces[:agreed])) + ids
 
+    def remember(self, window: _Window, char: str, step: tuple[_Window, bytes]) -> None:
+        """Keep a step while there is room. Windows form cycles, so old ones are emptied to free them at once."""
+        self._missed_steps += 1
+        if self._missed_steps % (_PATIENCE * REMEMBERED) == 0:
+            while self._step_holders:
+                self._step_holders.pop().clear()
+        if len(self._step_holders) < REMEMBERED:
+            window[char] = step
+            self._step_holders.append(window)
+
     def _read(self, text: str) -> tuple[_Window, bytes]:
         """Start at a boundary and read a text: the window after it, and the ids that were committed."""
         window, committed = self.empty_window, []
@@ -146,9 +166,6 @@ class StreamingViterbi:
         window, ids = self._read(text)
         return ids + b"".join(map(self._pack, window.survivors[-1][0].pieces()))
 
-    def _forget_steps(self) -> None:
-        self._steps, self.empty_window = 0, _Window(self, [(_Path(None, "", 0.0, ""), "")])
-
     def _score_step(self, before: str, piece: str) -> float:
         return self._pairs[before, piece] if self._merges_pairs else self._scores.get(piece, self._unknown_score)
 

@@ -1,5 +1,7 @@
+import gc
 import random
 import struct
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -73,6 +75,21 @@ def test_the_window_stays_short_and_ids_are_committed_on_the_way(search, library
     assert ids == expected[: len(ids)] and len(expected) - len(ids) <= 8
 
 
+def test_memory_stays_level_on_ever_new_words_without_garbage_collection(monkeypatch, model, library):
+    monkeypatch.setattr(viterbi, "REMEMBERED", 200)
+    search, chance = StreamingViterbi(model), random.Random(5)
+    texts = ["".join(chance.choices("abcdefghijklmnop  ", k=200)) for _ in range(100)]
+    gc.disable()
+    tracemalloc.start()
+    try:
+        assert all(search.encode(library.normalize(text)).tolist() == library.encode(text) for text in texts)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert peak_bytes < 1_500_000
+
+
 def test_odd_rows(spark, model, library):
     texts = ["", " ", "  two  spaces\n\ttab ", "𝔘nknown \x00 ☃", prose(2, 50_000), "z" * 200_000, "twice", "twice"]
     docs = with_clashing_columns(frame(spark, [(None, text) for text in [None, "a▁b", *texts]]), "ids", "checked")
