@@ -206,3 +206,12 @@ def test_the_monitor_counts_retries_in_the_windows_of_four_thursdays(result):
     figures = [("bmi", 3, -0.01 / 3, -0.4 / 3, False), *((name, 3, 0.01, None, False) for name in OTHER_FEATURES)]
     expected = [(date(2023, 12, start), *row) for start in (7, 14, 21, 28) for row in figures]
     assert_same_rows(result(live.stream_feature_monitor), expected)
+
+
+def test_an_interaction_is_shared_equally_between_its_features(spark, tmp_path):
+    terms = [{"factors": ["bmi"], "coefficient": 1000.0}, {"factors": ["sex", "bmi"], "coefficient": 10_000.0}]
+    forms = [form(1, 1, sex="Hombre", bmi=30.8)] * 2 + [form(2, 2, age=17)]
+    data_dir = odd_tables.write_all(tmp_path, saved_models=[(1, NEW_YEAR, 10, 150.0, terms)], intake_forms=forms)
+    half = 10_000 * 0.051 * 0.0476 / 2
+    points = dict.fromkeys(FEATURES, 0.0) | {"sex": half, "bmi": 47.6 + half}
+    assert_same_rows(intake.score_contributions(spark, data_dir), [(1, *own) for own in points.items()])
