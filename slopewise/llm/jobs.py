@@ -9,7 +9,7 @@ from slopewise.llm import decontamination, extraction, neighbours, pieces, quali
 from slopewise.llm.frames import as_text, read_table
 from slopewise.llm.language import LanguageFilters
 from slopewise.llm.piece_model import PieceModel
-from slopewise.llm.segmentation import Lexicon
+from slopewise.llm.segmentation import WordCounts
 from slopewise.llm.words import SEPARATORS
 from slopewise.sources.tables import local_table, spread
 
@@ -61,7 +61,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed: by a rule, or else by the words in it, as the crawl itself uses them."""
     pages = spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
-    lexicon = Lexicon.learn(pages, F.regexp_replace(as_text("html"), _SCRIPTS_AND_TAGS, " "), urls.UNWANTED_WORDS)
+    lexicon = WordCounts.learn(pages, F.regexp_replace(as_text("html"), _SCRIPTS_AND_TAGS, " "), urls.UNWANTED_WORDS)
     classifier = urls.UrlClassifier.fit_unlabelled(pages, as_text("url"), lexicon)
     return urls.judge_urls(pages, local_table(spark, settings.URL_RULES, urls.RULE_COLUMNS), classifier)
 

@@ -12,14 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.arrays import map_slices, strings
+from slopewise.llm.arrays import map_slices
+from slopewise.llm.frames import broadcast_if_small
+from slopewise.sources.tables import local_table
+from slopewise.sources.workspace import materialize
 
 LONGEST_WORD = 24
 
-# A word is learned if it occurs once in this many characters. A word and what follows it take two characters at
-# least, so a lexicon never has more than half as many words.
-CHARACTERS_PER_SIGHTING = 1_000_000
-
 # An unknown word costs what the rarest known one does, and on top of that each of its letters is a free choice.
 _UNKNOWN_LETTER_COST = math.log(26)
 
@@ -39,27 +38,9 @@ class Lexicon:
         costs = {word: math.log(total / count) for word, count in counts.items()}
         return cls(costs, max([1.0, *costs.values()]))
 
-    @classmethod
-    def learn(cls, rows: DataFrame, text: Column, also: Iterable[str] = ()) -> Lexicon:
-        """Count the lower-cased words of all texts. The words in `also` are known even if they are rare or absent."""
-        texts = rows.select(F.lower(text).alias("text"))
-        size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-        floor = max(size / CHARACTERS_PER_SIGHTING, 1)
-        words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)).alias("word"))
-        common = words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count().where(F.col("count") >= floor)
-        return cls.of_counts({**dict.fromkeys(also, floor), **dict(sorted(common.collect()))})
-
-    def words_of(self, name: Column) -> Column:
-        """The words of a lower-case name, in order. Anything but a letter ends a word, and null has no words."""
-        return map_slices(name, partial(map, self._split_all), "array<string>")
-
     def split(self, name: str) -> list[str]:
         return [word for letters in _LETTERS.findall(name) for word in self._viterbi(letters)]
 
-    def _split_all(self, names: pa.Array) -> pa.Array:
-        distinct = names.fill_null("").dictionary_encode()
-        return pa.array(map(self.split, strings(distinct.dictionary)), pa.list_(pa.string())).take(distinct.indices)
-
     def cost(self, word: str) -> float:
         return self.costs.get(word, self.unknown_cost + _UNKNOWN_LETTER_COST * len(word))
 
@@ -74,3 +55,64 @@ class Lexicon:
             words.append(letters[best[stop][1] : stop])
             stop = best[stop][1]
         return words[::-1]
+
+
+@dataclass(frozen=True, eq=False)
+class WordCounts:
+    """A unigram model of any size: the table `(word, n)`, the sum of its counts and the smallest of them."""
+
+    table: DataFrame
+    total: int
+    rarest: int
+
+    @classmethod
+    def of_table(cls, counts: DataFrame) -> WordCounts:
+        table = broadcast_if_small(counts.select("word", "n"), 64 + F.octet_length("word"))
+        total, rarest = table.agg(F.sum("n"), F.min("n")).first()
+        return cls(table, total or 1, rarest or 1)
+
+    @classmethod
+    def learn(cls, rows: DataFrame, text: Column, also: Iterable[str] = ()) -> WordCounts:
+        """Count the lower-cased words of all texts, however rare. A word in `also` counts once if no text has it."""
+        seen = rows.select(F.explode(_letter_runs(F.lower(text))).alias("word"), F.lit(1).alias("n"))
+        given = local_table(rows.sparkSession, [(word, 0) for word in also], "word string, n int")
+        words = seen.where(F.length("word") <= LONGEST_WORD).unionByName(given)
+        return cls.of_table(words.groupBy("word").agg(F.greatest(F.sum("n"), F.lit(1)).alias("n")))
+
+    def with_words(self, rows: DataFrame, name: Column, words_column: str) -> DataFrame:
+        """The rows with the words of a lower-case name, in order. Anything but a letter ends a word; null has none."""
+        # A digest stands for the name, which would otherwise be copied for each of its labels.
+        digest = F.unhex(F.sha2(name, 256)).alias("digest")
+        names = rows.select(digest, name.alias("name")).distinct()
+        places = materialize(names.select("digest", F.posexplode(_letter_runs(F.col("name"))).alias("at", "label")))
+        row_bytes = F.expr("96 + 16 * size(words) + 2 * octet_length(array_join(words, ''))")
+        splits = broadcast_if_small(self._split(places.select("label").distinct()), row_bytes)
+        in_order = F.expr("flatten(sort_array(collect_list(struct(at, words))).words) AS words")
+        by_name = broadcast_if_small(places.join(splits, "label").groupBy("digest").agg(in_order), row_bytes)
+        joined = rows.select(digest, F.struct("*").alias("row")).join(by_name, "digest", "left")
+        return joined.select("row.*", F.coalesce("words", F.array()).alias(words_column))
+
+    def _split(self, labels: DataFrame) -> DataFrame:
+        """The `words` of each `label`. A task gets the counts of the label's substrings, which is all a search reads.
+
+        Labels whose keys collide only get each other's counts as well, which changes no split.
+        """
+        keyed = labels.withColumn("key", F.xxhash64("label"))
+        starts = keyed.selectExpr("key", f"explode(regexp_extract_all(label, '(?=(.{{1,{LONGEST_WORD}}}))')) AS ahead")
+        parts = starts.selectExpr("key", "explode(transform(sequence(1, length(ahead)), n -> left(ahead, n))) AS word")
+        known = parts.join(self.table, "word").groupBy("key").agg(F.collect_set(F.struct("word", "n")).alias("known"))
+        split = partial(map, partial(_split_all, self.total, self.rarest))
+        words = map_slices(F.struct("label", "known"), split, "array<string>")
+        return keyed.join(known, "key", "left").select("label", words.alias("words"))
+
+
+def _letter_runs(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+
+
+def _split_all(total: int, rarest: int, labels: pa.StructArray) -> pa.Array:
+    unknown_cost, splits = max(1.0, math.log(total / rarest)), []
+    for row in labels.to_pylist():
+        costs = {entry["word"]: math.log(total / entry["n"]) for entry in row["known"] or ()}
+        splits.append(Lexicon(costs, unknown_cost).split(row["label"]))
+    return pa.array(splits, pa.list_(pa.string()))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.arrays import map_slices
 from slopewise.llm.frames import as_id, as_text, broadcast_if_small, lookup_by
-from slopewise.llm.segmentation import Lexicon
+from slopewise.llm.segmentation import WordCounts
 
 ALLOW, BLOCK = "allow", "block"
 RULE_COLUMNS = "host string, path string, verdict string"
@@ -48,19 +48,23 @@ def path_of(url: Column) -> Column:
 class UrlClassifier:
     """Multinomial naive Bayes: the log-odds of blocking are `prior` plus the weight of each token's cell."""
 
-    lexicon: Lexicon
+    lexicon: WordCounts
     prior: float
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, url: Column, blocked: Column, lexicon: Lexicon) -> UrlClassifier:
+    def fit(cls, rows: DataFrame, url: Column, blocked: Column, lexicon: WordCounts) -> UrlClassifier:
         """Count the tokens of all rows whose `blocked` is not null. Without rows of both kinds, tokens weigh nothing.
 
         Each class is smoothed in proportion to its size, so that a token which was never seen speaks for neither.
         """
         labelled = rows.select(url.alias("url"), blocked.alias("blocked")).where("blocked IS NOT NULL")
+        return cls._of_labelled(_with_host_words(labelled, lexicon), lexicon)
+
+    @classmethod
+    def _of_labelled(cls, labelled: DataFrame, lexicon: WordCounts) -> UrlClassifier:
         # One more cell than tokens can reach counts the rows themselves.
-        cells = F.explode(F.array_append(_token_cells(F.col("url"), lexicon), _TOKEN_CELLS))
+        cells = F.explode(F.array_append(_token_cells(F.col("url"), F.col("host_words")), _TOKEN_CELLS))
         tallies = labelled.select("blocked", cells.alias("cell")).groupBy("blocked", "cell").count().toArrow()
         counts = np.zeros((2, _TOKEN_CELLS + 1))
         counts[tallies["blocked"].to_numpy().astype(int), tallies["cell"].to_numpy()] = tallies["count"].to_numpy()
@@ -73,15 +77,16 @@ class UrlClassifier:
 
     @classmethod
     def fit_unlabelled(
-        cls, rows: DataFrame, url: Column, lexicon: Lexicon, unwanted: Sequence[str] = UNWANTED_WORDS
+        cls, rows: DataFrame, url: Column, lexicon: WordCounts, unwanted: Sequence[str] = UNWANTED_WORDS
     ) -> UrlClassifier:
         """Take URLs with an `unwanted` word in their host as the blocked ones, and learn what else marks them."""
-        named = F.arrays_overlap(lexicon.words_of(host_of(url)), F.lit(list(unwanted)).cast("array<string>"))
-        return cls.fit(rows, url, F.coalesce(named, F.lit(False)), lexicon)
+        named = F.arrays_overlap("host_words", F.lit(list(unwanted)).cast("array<string>"))
+        split = _with_host_words(rows.select(url.alias("url")), lexicon)
+        return cls._of_labelled(split.withColumn("blocked", F.coalesce(named, F.lit(False))), lexicon)
 
-    def probability(self, url: Column) -> Column:
-        """How likely it is that a URL should be blocked."""
-        log_odds = map_slices(_token_cells(url, self.lexicon), partial(map, partial(_add_up, self.weights)), "double")
+    def probability(self, url: Column, host_words: Column) -> Column:
+        """How likely it is that a URL should be blocked, given the words that the lexicon finds in its host."""
+        log_odds = map_slices(_token_cells(url, host_words), partial(map, partial(_add_up, self.weights)), "double")
         return 1 / (1 + F.exp(-self.prior - log_odds))
 
 
@@ -104,14 +109,18 @@ def judge_urls(
     """
     url = as_text(url_column)
     located = pages.select(as_id(id_column), url, host_of(url), path_of(url)).toDF("page_id", "url", "host", "path")
-    judged = located.join(_winning_rules(located, rules), ["host", "path"], "left").withColumns(
-        {
-            "host_words": classifier.lexicon.words_of(host_of(F.col("url"))),
-            "block_probability": classifier.probability(F.col("url")),
-        }
+    judged = (
+        _with_host_words(located, classifier.lexicon)
+        .join(_winning_rules(located, rules), ["host", "path"], "left")
+        .withColumn("block_probability", classifier.probability(F.col("url"), F.col("host_words")))
     )
     verdict = F.coalesce("winner.verdict", F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW))
-    return judged.select("page_id", "host", "path", "winner.rule", verdict.alias("verdict"), *judged.columns[-2:])
+    evidence = ("host_words", "block_probability")
+    return judged.select("page_id", "host", "path", "winner.rule", verdict.alias("verdict"), *evidence)
+
+
+def _with_host_words(rows: DataFrame, lexicon: WordCounts) -> DataFrame:
+    return lexicon.with_words(rows, host_of(F.col("url")), "host_words")
 
 
 def _winning_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
@@ -131,10 +140,10 @@ def _winning_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup_by(fitting, ["host", "path"], winner)
 
 
-def _token_cells(url: Column, lexicon: Lexicon) -> Column:
+def _token_cells(url: Column, host_words: Column) -> Column:
     """The cells of the host's words and of the path's, which are marked so that the two do not mix."""
     in_path = F.regexp_extract_all(F.lower(path_of(url)), F.lit(r"\p{L}+"), 0)
-    tokens = F.concat(lexicon.words_of(host_of(url)), F.transform(in_path, lambda word: F.concat(F.lit("/"), word)))
+    tokens = F.concat(host_words, F.transform(in_path, lambda word: F.concat(F.lit("/"), word)))
     return F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(_TOKEN_CELLS)))
 
 

@@ -6,21 +6,27 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slopewise.llm.segmentation import Lexicon
+from slopewise.llm import frames, jobs
+from slopewise.llm.segmentation import Lexicon, WordCounts
 from slopewise.llm.settings import URL_RULES
 from slopewise.llm.urls import RULE_COLUMNS, UrlClassifier, judge_urls
 from tests.llm.support import frame, unordered, with_clashing_columns
 
 PAGES = "page_id long, url string"
 KNOWN = "best casino bonus lucky city library garden news roads ads cross as in the them theme me men".split()
-LEXICON = Lexicon.of_counts({word: 1 + at % 4 for at, word in enumerate(KNOWN)})
+COUNTS = {word: 1 + at % 4 for at, word in enumerate(KNOWN)}
+LEXICON = Lexicon.of_counts(COUNTS)
 TRAINING = ["bestcasinobonus.test/win", "luckycasino.test/win", "citylibrary.test/books", "crossroadsnews.test/"] * 5
 
 
+def word_counts(spark):
+    return WordCounts.of_table(frame(spark, COUNTS.items(), "word string, n long"))
+
+
 @pytest.fixture(scope="module")
 def classifier(spark):
     urls = [None, *(f"http://{address}" for address in TRAINING + ["bestgardennews.test/books"] * 5)]
-    return UrlClassifier.fit_unlabelled(frame(spark, enumerate(urls), PAGES), F.col("url"), LEXICON)
+    return UrlClassifier.fit_unlabelled(frame(spark, enumerate(urls), PAGES), F.col("url"), word_counts(spark))
 
 
 @pytest.mark.parametrize(
@@ -45,8 +51,30 @@ def test_no_split_is_cheaper_than_the_one_found(name):
 
 
 def test_a_lexicon_counts_the_words_of_all_texts(spark):
-    lexicon = Lexicon.learn(frame(spark, [(1, "Sun, sun; moon"), (2, None), (3, "")]), F.col("text"), also=["star"])
-    assert lexicon == Lexicon.of_counts({"sun": 2, "moon": 1, "star": 1})
+    lexicon = WordCounts.learn(frame(spark, [(1, "Sun, sun; moon"), (2, None), (3, "")]), F.col("text"), also=["star"])
+    assert dict(lexicon.table.collect()) == {"sun": 2, "moon": 1, "star": 1}
+    assert (lexicon.total, lexicon.rarest) == (4, 1)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+def test_joined_counts_split_as_the_whole_lexicon_does(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    names = ["themenasin.news.news", "zqxgardenzqx-24.café", "qqq", "10.0.0.1", "", None, "crossroads" * 500, "qqq"]
+    found = word_counts(spark).with_words(frame(spark, enumerate(names)), F.col("text"), "words")
+    assert [row.words for row in sorted(found.collect())] == [LEXICON.split(name or "") for name in names]
+
+
+def test_rare_words_of_a_large_crawl_are_not_split_around_unwanted_ones(spark, tmp_path):
+    texts = {"threads": "threads", "tibet": "tibet", "toads": "toads", "pokercasino": "to ti thre test " * 150_000}
+    pages = [(at, f"http://{name}.test/", text) for at, (name, text) in enumerate(texts.items())]
+    frame(spark, pages, f"{PAGES}, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    judged = sorted(jobs.url_verdicts(spark, str(tmp_path)).collect())
+    assert [(row.host_words[:-1], row.verdict) for row in judged] == [
+        (["threads"], "allow"),
+        (["tibet"], "allow"),
+        (["toads"], "allow"),
+        (["poker", "casino"], "block"),
+    ]
 
 
 def test_unseen_hosts_are_judged_by_naive_bayes_over_their_words(spark, classifier):
@@ -86,5 +114,5 @@ def test_rules_and_odd_rows(spark, classifier):
 
 def test_an_empty_table_stays_empty(spark):
     pages = frame(spark, [], PAGES)
-    classifier = UrlClassifier.fit_unlabelled(pages, F.col("url"), Lexicon.learn(pages, F.col("url")))
+    classifier = UrlClassifier.fit_unlabelled(pages, F.col("url"), WordCounts.learn(pages, F.col("url")))
     assert judge_urls(pages, frame(spark, URL_RULES, RULE_COLUMNS), classifier).collect() == []
