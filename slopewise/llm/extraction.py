@@ -26,8 +26,8 @@ from slopewise.llm.slots import Entry, Slots, Template, class_layouts
 from slopewise.llm.urls import host_of
 from slopewise.sources.workspace import materialize
 
-# A class must occur in this share of its host's pages, and in two at least. That also bounds a template, to
-# 1 / MIN_SUPPORT times the tokens of a mean page.
+# A class around changing text is a layout, and two pages are enough to show it. One whose text never changes could
+# be part of a copied article, so it must occur in this share of the pages of its host or of the layout around it.
 MIN_SUPPORT = 0.2
 # A class is valid if it is laid out alike in this share of the pages that have it.
 MIN_AGREEMENT = 0.8
@@ -87,15 +87,23 @@ def _frequent_classes(rows: DataFrame) -> DataFrame:
     no_template = F.lit(None).cast("array<struct<token: long>>")
     pages = rows.select("host", F.xxhash64("url", "html").alias("page"), "html", no_template.alias("template"))
     vectors = (
-        _per_page(pages, ["host", "page"], _count_tokens, "token long, n long")
+        _per_page(pages, ["host", "page"], _count_tokens, "token long, n long, parent long, content long")
         .groupBy("host", "token")
-        .agg(F.count("*").alias("support"), F.xxhash64(F.sum("n"), F.sum(F.hash("page", "n"))).alias("token_class"))
+        .agg(
+            F.count("*").alias("support"),
+            F.xxhash64(F.sum("n"), F.sum(F.hash("page", "n"))).alias("token_class"),
+            F.max("parent").alias("parent"),
+            (F.min("content") != F.max("content")).alias("changing"),
+        )
     )
     repeated = materialize(vectors.where("support > 1"))
     sizes = repeated.where(F.col("token") == PAGE_START).select("host", F.col("support").alias("pages"))
-    frequent = materialize(repeated.join(sizes, "host").where(F.col("support") >= MIN_SUPPORT * F.col("pages")))
-    classes = frequent.groupBy("host", "token_class", "support").agg(F.collect_list("token").alias("tokens"))
-    large = classes.where("size(tokens) > 1 AND array_max(tokens) >= 0")
+    layouts = repeated.where("changing").selectExpr("host", "token AS parent", "support AS layout_pages")
+    tags = repeated.where("token >= 0").join(sizes, "host").join(layouts, ["host", "parent"], "left")
+    frequent = tags.where(F.col("changing") | (F.col("support") >= MIN_SUPPORT * F.least("pages", "layout_pages")))
+    keys = ["host", "token_class", "support"]
+    classes = repeated.join(materialize(frequent.select(keys)), keys, "left_semi").groupBy(keys)
+    large = classes.agg(F.collect_list("token").alias("tokens")).where("size(tokens) > 1")
     return large.selectExpr("host", "explode(tokens) AS token", "token_class", "support", "0D AS weight")
 
 
@@ -133,7 +141,14 @@ def _templates(column: pa.ListArray) -> Iterator[Template]:
 
 
 def _count_tokens(page: Page, _: Template) -> Iterable[tuple]:
-    return Counter(page.tokens).items()
+    """Each token and its count. A start tag also has the start tag around it and a hash of the text inside it."""
+    parents = {element.token: element.parent.token for element in page.elements[1:]}
+    contents = dict.fromkeys([PAGE_START, *parents], 0)
+    for owner, token in {(block.element.token, block.token) for block in page.blocks}:
+        contents[owner] ^= token
+    for token, parent in reversed(parents.items()):
+        contents[parent] ^= contents[token]
+    return ((token, n, parents.get(token), contents.get(token)) for token, n in Counter(page.tokens).items())
 
 
 def _observe_classes(page: Page, template: Template) -> Iterator[tuple]:

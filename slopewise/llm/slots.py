@@ -118,7 +118,7 @@ class Slots:
             best = max(children, key=lambda child: claims[child.token])
             alike = [child for child in children if child.label == best.label]
             chosen = [child for child in alike if child.token == best.token]
-            whole = max(sum(claims.values()), self._usual_weight(region[0]))
+            whole = max(sum(claims.values()), self._weight_around(best))
             if best.tag not in _CONTAINERS or claims[best.token] <= _DOMINANT_SHARE * whole:
                 break
             if best not in self._marked and (len(chosen) > 1 or self._is_running_text(children, alike)):
@@ -126,6 +126,15 @@ class Slots:
             region = chosen
         return region
 
+    def _weight_around(self, slot: Element) -> float:
+        """The usual weight of a slot's parent, from its parts if its own mean comes mostly from other layouts."""
+        own, outer = self._template.get(slot.token), self._template.get(slot.parent.token)
+        if not (own and outer and 2 * own.support < outer.support):
+            return self._usual_weight(slot.parent)
+        children = self._children[slot.parent]
+        loose = self._weights[slot.parent] - sum(self._weights[child] for child in children)
+        return loose + sum({child.token: self._usual_weight(child) for child in children}.values())
+
     def _is_running_text(self, children: list[Element], alike: list[Element]) -> bool:
         """Whether the children are parts of one text: there is prose among them, or their number varies."""
         prose = {child for child in children if child.tag in _PROSE}
