@@ -6,7 +6,7 @@ of all documents are joined with those of the benchmark, and the words around ea
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.frames import as_id, as_text, broadcast_if_small, document_key, keyed_rows
 
-# Words are runs of letters and digits, so that punctuation and layout do not hide a passage.
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Scripts that put no spaces between words. None has a letter below U+0E00, which spares most text the look-up.
+_UNSPACED = r"[[^\x00-\x{DFF}]&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
+# Words are runs of letters and digits, so that punctuation and layout do not hide a passage. In an unspaced script,
+# each character with its marks counts as a word.
+_WORD = rf"[[\p{{L}}\p{{M}}\p{{N}}]&&[^{_UNSPACED}]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 
 
 def _hashed_positions(mask: str) -> list[int]:
@@ -26,21 +29,18 @@ def _hashed_positions(mask: str) -> list[int]:
 class SpacedSeeds:
     """An overlap is `window` aligned positions of which at most `substitutions` differ.
 
-    Positions beyond the end of either text differ. An item too short to overlap in this way must occur whole, and
-    one of fewer than `shortest_item` words is not looked for, as it could occur by chance. In a mask, `1` marks a
-    hashed word. Masks that could miss an overlap are refused.
+    Positions beyond the end of either text differ. An item shorter than `window` is compared whole and may differ in
+    the same share of its words, rounded down, so the shortest must occur verbatim. In a mask, `1` marks a hashed
+    word. Masks that could miss an overlap are refused.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111101", "1011000111")
-    shortest_item: int = 8
 
     def __post_init__(self) -> None:
         if not self.masks or not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in self.masks):
             raise ValueError("A mask consists of 0 and 1, and starts and ends with 1.")
-        if min(map(len, self.masks)) > self.shortest_item:
-            raise ValueError("No mask fits into the shortest item.")
         placements = [
             {start + at for at in _hashed_positions(mask)}
             for mask in self.masks
@@ -55,6 +55,14 @@ class SpacedSeeds:
         """How many words before a seed a window around it can start."""
         return self.window - min(map(len, self.masks))
 
+    def tolerated(self, length: int) -> int:
+        """How many of `length` positions, a window at most, may differ."""
+        return length * self.substitutions // self.window
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks that miss no overlap of `length` positions. For less than a window, a run that must stay intact."""
+        return self.masks if length == self.window else ("1" * (length // (self.tolerated(length) + 1)),)
+
 
 DEFAULT_SEEDS = SpacedSeeds()
 
@@ -72,6 +80,8 @@ def find_overlaps(
     enclose the verified seeds. A passage that several items share is credited to the smallest `item_id`. Null and
     empty texts overlap nothing, repeated rows count once, and null ids are reported as null. Texts of any length
     are searched whole, other columns are ignored, and if either table is empty so is the result.
+
+    Every item that has a word is looked for, so an item of one common word overlaps all texts that use the word.
     """
     hits = _verified_hits(docs, benchmark, id_column, text_column, seeds)
     alignments = hits.groupBy("key", "item_id", F.col("at") - F.col("item_at"))
@@ -110,14 +120,26 @@ def _seeded(texts: DataFrame, key: Column, text: Column, seeds: SpacedSeeds) ->
     )
 
 
-def _index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, SpacedSeeds]:
+    """Each item's seeds by the masks for its length, and `seeds` with the masks added that short items call for."""
+    length = F.least(F.regexp_count(F.lower(as_text("text")), F.lit(_WORD)), F.lit(seeds.window))
+    lengths = sorted({seeds.window, *(row[0] for row in benchmark.select(length).distinct().collect())} - {0})
+    masks = tuple(dict.fromkeys(mask for n in reversed(lengths) for mask in seeds.masks_for(n)))
+    usable = [n * len(masks) + masks.index(mask) for n in lengths for mask in seeds.masks_for(n)]
+    extended, compared = replace(seeds, masks=masks), F.least("n_words", F.lit(seeds.window))
+    seeded = (
+        _seeded(benchmark, as_id("item_id"), as_text("text"), extended)
+        .withColumn("span", F.get(F.lit([len(mask) for mask in masks]), "mask"))
+        .where(F.expr("at + span <= n_words") & (compared * len(masks) + F.col("mask")).isin(usable))
+        .withColumn("needed", F.get(F.lit([n - seeds.tolerated(n) for n in range(seeds.window + 1)]), compared))
+    )
+    return seeded, extended
+
+
+def _index(item_seeds: DataFrame) -> DataFrame:
     """The benchmark's seeds, once for each distinct context."""
     return (
-        _seeded(benchmark, as_id("item_id"), as_text("text"), seeds)
-        .withColumn("span", F.get(F.lit([len(mask) for mask in seeds.masks]), "mask"))
-        .where(f"at + span <= n_words AND n_words >= {seeds.shortest_item}")
-        .withColumn("needed", F.least("n_words", F.lit(seeds.window - seeds.substitutions)))
-        .groupBy("seed", "span", "needed", F.col("context").alias("item_context"))
+        item_seeds.groupBy("seed", "span", "needed", F.col("context").alias("item_context"))
         .agg(F.expr("min(struct(key AS item_id, at AS item_at)) AS first"))
         .select("seed", "span", "needed", "item_context", "first.*")
     )
@@ -132,8 +154,9 @@ def _verified_hits(
     benchmark whose index cannot, and then only the hits are shuffled.
     """
     index_bytes = F.expr("64 + 16 * size(item_context) + octet_length(array_join(item_context, ''))")
-    index = broadcast_if_small(_index(benchmark, seeds), index_bytes)
-    bare = _seeded(benchmark, as_id("item_id"), as_text("text"), seeds).select("seed").distinct()
+    item_seeds, seeds = _item_seeds(benchmark, seeds)
+    index = broadcast_if_small(_index(item_seeds), index_bytes)
+    bare = item_seeds.select("seed").distinct()
     equal = " + ".join(f"if(get(context, lag + {i}) = get(item_context, lag + {i}), 1, 0)" for i in range(seeds.window))
     return (
         _seeded(docs, document_key(id_column, text_column), as_text(text_column), seeds)

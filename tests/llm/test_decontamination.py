@@ -13,11 +13,12 @@ ITEM = words(1, 30)
 
 
 def overlaps_by_brute_force(text, item):
-    """Whether eleven of some thirteen aligned positions hold equal words."""
+    """Whether eleven of some thirteen aligned positions hold equal words, or that share of a shorter item."""
     own, other = (re.findall(r"[^\W_]+", (part or "").lower()) for part in (text, item))
+    needed = 11 * min(len(other), 13) / 13
     for shift in range(-len(other), len(own)):
         equal = [0 <= at + shift < len(own) and own[at + shift] == word for at, word in enumerate(other)]
-        if any(sum(equal[start : start + 13]) >= 11 for start in range(len(equal))):
+        if any(sum(equal[start : start + 13]) >= needed for start in range(len(equal))):
             return True
     return False
 
@@ -44,6 +45,24 @@ def test_agrees_with_brute_force_whether_or_not_the_benchmark_is_broadcast(spark
     assert {row.doc_id for row in find_overlaps(frame(spark, docs), frame(spark, items, ITEMS)).collect()} == expected
 
 
+def test_short_items_are_found_with_the_same_share_of_substitutions(spark):
+    items = {length: words(100 + length, length) for length in range(1, 14)}
+    cases = [(n, chosen) for n in items for count in range(3) for chosen in combinations(range(n), count)]
+    docs = [(at, f"{prose(2, at % 3)} {substituted(items[n], chosen)} end") for at, (n, chosen) in enumerate(cases)]
+    found = find_overlaps(frame(spark, docs), frame(spark, [(n, " ".join(item)) for n, item in items.items()], ITEMS))
+    expected = [(at, n) for at, (n, chosen) in enumerate(cases) if len(chosen) <= (n >= 7) + (n >= 13)]
+    assert sorted(row[:2] for row in found.collect()) == expected
+
+
+@pytest.mark.parametrize("first_letter", "一あก")
+def test_unspaced_scripts_are_compared_by_characters(spark, first_letter):
+    # Consecutive letters stand for a made-up text.
+    text = "".join(chr(ord(first_letter) + at) for at in range(30))
+    docs = [(1, text), (2, f"{text[:8]}x{text[9:12]}y{text[13:]}"), (3, text[:15]), (4, f"see{text[5:18]}")]
+    found = find_overlaps(frame(spark, docs), frame(spark, [(1, text[5:18])], ITEMS))
+    assert sorted(row.doc_id for row in found.collect()) == [1, 2, 4]
+
+
 def test_odd_rows(spark):
     whole = " ".join(ITEM)
     items = [(5, whole), (9, whole), (6, None), (7, ""), (None, prose(5, 9)), (8, prose(6, 7))]
@@ -58,15 +77,17 @@ def test_odd_rows(spark):
         (6, "another text with the same id"),
         (7, prose(5, 8)),
         (8, prose(6, 7)),
+        (9, prose(5, 7)),
+        (10, prose(6, 5)),
     ]
     table = with_clashing_columns(frame(spark, docs), "key", "row", "seed", "item_id", "words")
     benchmark = frame(spark, items, ITEMS)
     assert unordered(find_overlaps(table, benchmark).collect()) == unordered(
-        [(3, 5, 0, 30), (4, 5, 100_000, 100_030), (None, 5, 0, 30), (6, None, 2, 11)]
+        [(3, 5, 0, 30), (4, 5, 100_000, 100_030), (None, 5, 0, 30), (6, None, 2, 11), (7, None, 0, 8), (8, 8, 0, 7)]
     )
     kept = drop_contaminated(table, benchmark)
     assert kept.columns == table.columns
-    assert unordered(row[:3] for row in kept.collect()) == unordered((*docs[at], "own key") for at in (0, 1, 7, 8, 9))
+    assert unordered(row[:3] for row in kept.collect()) == unordered((*docs[at], "own key") for at in (0, 1, 7, 10, 11))
 
 
 def test_empty_tables(spark):
