@@ -25,8 +25,11 @@ from slopewise.sources.workspace import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
-# A filter has 2^21 bits, or 256 KB. Three parts of an n-gram's hash each name one of them.
-_SLOT_BITS = 21
+# The filters have a power of two of bits, and at least this many for each n-gram of the language that has most.
+_BITS_PER_GRAM = 8
+_FEWEST_SLOTS = 1 << 21
+# Three rotations of an n-gram's hash each name one bit.
+_ROTATION = 21
 _PROBES = 3
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 
@@ -47,13 +50,12 @@ class LanguageFilters:
         text_column: str = "text",
         language_column: str = "lang",
         gram_size: int = 4,
-        min_rate: float = 2e-6,
         min_ratio: float = 0.25,
     ) -> LanguageFilters:
         """Count the n-grams of all whole texts that have a language, repeated rows each time, and build the filters.
 
-        A language keeps an n-gram that makes up `min_rate` of its text, so it keeps at most 1 / `min_rate` of them.
-        That rate must also reach `min_ratio` of the highest in any language, which leaves out quoted foreign text.
+        A language keeps an n-gram, however rare, if its rate there reaches `min_ratio` of the highest in any language,
+        which leaves out quoted foreign text. So each n-gram is kept by some language, and the filters grow to fit.
         """
         labelled = docs.select(as_text(language_column).alias("lang"), as_text(text_column).alias("text")).dropna()
         tallies = labelled.mapInArrow(partial(_count_grams, gram_size), "lang string, gram long, n long")
@@ -62,21 +64,28 @@ class LanguageFilters:
         totals = totals.take(MAX_LANGUAGES + 1)
         if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"Column {language_column} names more than {MAX_LANGUAGES} languages.")
-        typical = (
+        typical = materialize(
             counts.join(F.broadcast(local_table(docs.sparkSession, totals, "lang string, total long")), "lang")
             .withColumn("rate", F.col("n") / F.col("total"))
-            .where(F.col("rate") >= min_rate)
             .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
             .where(F.col("rate") >= min_ratio * F.col("highest"))
+            .select("lang", "gram")
         )
-        built = typical.select("lang", "gram").groupBy("lang").applyInArrow(_build_filter, "lang string, bits binary")
-        return cls._side_by_side(tuple(row.lang for row in totals), dict(built.collect()), gram_size)
+        most = typical.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
+        n_slots = max(_FEWEST_SLOTS, 1 << (_BITS_PER_GRAM * most - 1).bit_length())
+        parts = typical.mapInArrow(partial(_set_bits, n_slots), "lang string, block long, bits long")
+        built = parts.groupBy("lang", "block").agg(F.bit_or("bits").alias("bits"))
+        return cls._side_by_side(tuple(row.lang for row in totals), built.toArrow(), n_slots, gram_size)
 
     @classmethod
-    def _side_by_side(cls, languages: tuple[str, ...], filters: dict[str, bytes], gram_size: int) -> LanguageFilters:
-        masks, rates = np.zeros((-(-len(languages) // 8), 1 << _SLOT_BITS), np.uint8), np.zeros(len(languages))
-        for language, packed in filters.items():
-            number, bits = languages.index(language), np.unpackbits(np.frombuffer(packed, np.uint8))
+    def _side_by_side(
+        cls, languages: tuple[str, ...], built: pa.Table, n_slots: int, gram_size: int
+    ) -> LanguageFilters:
+        masks, rates = np.zeros((-(-len(languages) // 8), n_slots), np.uint8), np.zeros(len(languages))
+        for number, language in enumerate(languages):
+            own, blocks = built.filter(pc.equal(built["lang"], language)), np.zeros(n_slots // 64, "<i8")
+            blocks[own["block"].to_numpy()] = own["bits"].to_numpy()
+            bits = np.unpackbits(blocks.view(np.uint8), bitorder="little")
             masks[number // 8] |= bits << (7 - number % 8)
             rates[number] = bits.mean() ** _PROBES
         return cls(languages, masks, rates, gram_size)
@@ -102,7 +111,7 @@ class LanguageFilters:
 
     def _popcounts(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For each text and language, how many of the text's n-grams the language's filter accepts."""
-        slots, cells = _slots(grams), np.repeat(256 * np.arange(len(counts)), counts)
+        slots, cells = _slots(grams, self.masks.shape[1]), np.repeat(256 * np.arange(len(counts)), counts)
         columns = []
         for plane in self.masks:
             masks = reduce(np.bitwise_and, (plane.take(slot) for slot in slots))
@@ -131,8 +140,9 @@ def _grams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.add.reduceat(is_end, bounds[:-1], dtype=np.int64)
 
 
-def _slots(grams: np.ndarray) -> list[np.ndarray]:
-    return [(grams.view(np.int64) >> (probe * _SLOT_BITS)) & ((1 << _SLOT_BITS) - 1) for probe in range(_PROBES)]
+def _slots(grams: np.ndarray, n_slots: int) -> list[np.ndarray]:
+    hashes, shifts = grams.view(np.uint64), range(0, _PROBES * _ROTATION, _ROTATION)
+    return [((hashes >> shift) | (hashes << (-shift % 64))).view(np.int64) & (n_slots - 1) for shift in shifts]
 
 
 def _count_grams(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +153,8 @@ def _count_grams(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
 
-def _build_filter(typical: pa.Table) -> pa.Table:
-    bits = np.zeros(1 << _SLOT_BITS, bool)
-    bits[np.concatenate(_slots(typical["gram"].to_numpy()))] = True
-    return pa.table({"lang": typical["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _set_bits(n_slots: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each probe of each n-gram, a block of 64 bits of its language's filter with that one bit set."""
+    for batch in batches:
+        for slots in _slots(batch["gram"].to_numpy(), n_slots):
+            yield pa.record_batch({"lang": batch["lang"], "block": slots >> 6, "bits": 1 << (slots & 63)})

@@ -57,6 +57,14 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark, filters):
     assert identify(spark, replace(filters, masks=masks, false_positive_rates=rates), half_known)[0][0] == "l5"
 
 
+def test_rare_grams_of_a_large_alphabet_are_kept_in_filters_that_grow(spark):
+    # Random letters stand for a made-up language in which hardly any n-gram occurs twice.
+    wide = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x6000), k=600_000)))
+    filters = LanguageFilters.fit(frame(spark, [(wide, "wide"), (speak("l0", 1, 120_000), "l0")], LABELLED))
+    assert identify(spark, filters, [wide[at : at + 6] for at in range(0, 600_000, 6_000)]) == [("wide", 1)] * 100
+    assert filters.false_positive_rates.max() < 0.04
+
+
 def test_empty_tables(spark, filters):
     assert identify(spark, filters, []) == []
     assert identify(spark, LanguageFilters.fit(frame(spark, [], LABELLED)), ["some text"]) == [("und", 0)]
