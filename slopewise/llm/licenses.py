@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.arrays import map_slices, strings
+from slopewise.llm.arrays import map_slices, offsets, strings
 from slopewise.llm.frames import as_id, as_text, lookup_by
 from slopewise.llm.license_texts import RIGHTS_RESERVED, TEMPLATES
 from slopewise.sources.workspace import materialize
@@ -29,13 +30,18 @@ MIN_SIMILARITY = 0.65
 # The names of licence files: LICENSE, COPYING.LESSER, LICENSE-MIT.txt and the like, but no source files.
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)(-[a-z]+(-[0-9.]*[0-9])?)?(\.(txt|md|rst|lesser|lib))?$"
 # Parts of words that mark a line as legal text. A notice goes on over a few lines without one.
-_LEGAL = "licen[sc]|copyright|rights|permi[st]|warrant|distribut|liab|damages|software|public domain|spdx|later version"
+_LEGAL = (
+    "licen[sc]|copyright|rights|permi[st]|warrant|distribut|liab|damages|software|public domain|spdx|later version"
+    "|released"
+)
 _LEGAL_LINE = re.compile(_LEGAL, re.IGNORECASE)
 _MAX_GAP_LINES = 3
 
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _PARAGRAPH_END = re.compile(r"\n[^\w\n]*\n")
 _SENTENCE_END = re.compile(r"\n|(?<=[.;])\s+(?=[A-Z])")
+# The end of a sentence that may be wrapped over several lines.
+_FULL_STOP = re.compile(r"[.;!?](?:[^\w\n]*\n|\s+(?=[A-Z]))")
 
 
 class TemplateIndex:
@@ -74,11 +80,19 @@ class TemplateIndex:
                 cosines[numbers] += weight * weights
         return self._licenses[cosines.argmax()], min(float(cosines.max()), 1.0)
 
-    def recognise(self, text: str, min_similarity: float = MIN_SIMILARITY) -> tuple[str, float] | None:
-        """The match of the longest passage that is similar enough. Any grant goes before a reservation of rights."""
-        matches = (self.nearest(passage) for passage in sorted(dict.fromkeys(_passages(text)), key=len, reverse=True))
-        close = (match for match in matches if match[1] >= min_similarity)
-        return min(close, key=lambda match: match[0] == RIGHTS_RESERVED, default=None)
+    def recognise(
+        self, text: str, min_similarity: float = MIN_SIMILARITY, whole: bool = False
+    ) -> tuple[str, float] | None:
+        """The match of the longest passage that is similar enough. Any grant goes before a reservation of rights.
+
+        The similarity is the highest that any passage has with that licence, so text around a notice costs nothing.
+        With `whole`, as for a licence file, the text itself is a passage too, whatever words it has.
+        """
+        passages = dict.fromkeys([*[text] * whole, *_passages(text)])
+        matches = (self.nearest(passage) for passage in sorted(passages, key=len, reverse=True))
+        close = [match for match in matches if match[1] >= min_similarity]
+        chosen = min((key for key, _ in close), key=lambda key: key == RIGHTS_RESERVED, default=None)
+        return max((match for match in close if match[0] == chosen), default=None)
 
 
 def scan_licenses(
@@ -104,14 +118,16 @@ def scan_licenses(
     if not templates:
         raise ValueError("At least one template is needed.")
     recognise = partial(map, partial(_recognise_all, TemplateIndex(templates), min_similarity))
-    match = map_slices(as_text(text_column), recognise, "struct<license: string, similarity: double>")
     steps = F.filter(F.split(as_text(path_column), "/"), lambda step: ~step.isin("", "."))
-    matched = files.select(as_id(id_column), as_text(repository_column), as_text(path_column), steps, match)
+    is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE)
+    match = map_slices(F.struct("text", "is_license_file"), recognise, "struct<license: string, similarity: double>")
+    texts = map(as_text, (repository_column, path_column, text_column))
     matched = materialize(
-        matched.toDF("doc_id", "repository", "path", "steps", "match")
-        .withColumn("is_license_file", F.try_element_at("steps", F.lit(-1)).rlike(_LICENSE_FILE))
+        files.select(as_id(id_column), *texts, steps, is_license_file)
+        .toDF("doc_id", "repository", "path", "text", "steps", "is_license_file")
+        .withColumn("match", match)
         .withColumn("folder", F.expr("array_join(slice(steps, 1, greatest(size(steps) - 1, 0)), '/')"))
-        .drop("steps")
+        .drop("text", "steps")
     )
     own = f"""CASE WHEN is_license_file OR match.license IS NOT NULL THEN struct(
                   coalesce(match.license, '{UNRECOGNISED}') AS license, match.similarity AS similarity,
@@ -141,16 +157,43 @@ def _terms(text: str) -> Counter:
 
 
 def _passages(text: str) -> Iterator[str]:
-    """Each run of legal lines, such as a header or a whole licence, and the paragraphs and sentences in it."""
+    """Each run of legal lines, such as a header or a whole licence, and the paragraphs and sentences in it.
+
+    A wrapped notice can start or end on lines without a legal word, so runs are also read with what surrounds them.
+    """
     lines = text.splitlines()
-    legal = np.flatnonzero([bool(_LEGAL_LINE.search(line)) for line in lines])
+    text, starts = "\n".join(lines), offsets([len(line) + 1 for line in lines])
+    legal, runs = np.flatnonzero([bool(_LEGAL_LINE.search(line)) for line in lines]), []
     for run in np.split(legal, np.flatnonzero(np.diff(legal) > _MAX_GAP_LINES + 1) + 1) if len(legal) else ():
+        runs.append((starts[run[0]], starts[run[-1] + 1] - 1))
         notice = "\n".join(lines[run[0] : run[-1] + 1])
         yield notice
         yield from filter(_LEGAL_LINE.search, [*_PARAGRAPH_END.split(notice), *_SENTENCE_END.split(notice)])
-
-
-def _recognise_all(index: TemplateIndex, min_similarity: float, texts: pa.Array) -> pa.Array:
+        yield "\n".join(lines[run[0] : run[-1] + 2]).rstrip()
+    yield from filter(_LEGAL_LINE.search, (text[start:stop].strip() for start, stop in _widened(text, runs)))
+
+
+def _widened(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans of the sentences and of the paragraphs that each run touches, one by one and together."""
+    paragraphs = sorted({0, len(text), *(end.end() for end in _PARAGRAPH_END.finditer(text))})
+    sentences = sorted({*paragraphs, *(end.end() for end in _FULL_STOP.finditer(text))})
+    spans = set()
+    for bounds in (sentences, paragraphs):
+        last_run_before = {}
+        for start, stop in runs:
+            touched = bounds[bisect_right(bounds, start) - 1 : bisect_left(bounds, stop) + 1]
+            spans.update([(touched[0], touched[-1]), *zip(touched, touched[1:])])
+            last_run_before[touched[-1]] = start
+        # What comes before a notice, such as a title, need not end with a full stop.
+        spans.update((start, stop) for stop, start in last_run_before.items())
+    return sorted(spans)
+
+
+def _recognise_all(index: TemplateIndex, min_similarity: float, files: pa.StructArray) -> pa.Array:
+    texts, is_license_file = files.flatten()
     legal = pc.match_substring_regex(texts, _LEGAL, ignore_case=True).to_pylist()
-    matches = [index.recognise(text, min_similarity) if found else None for text, found in zip(strings(texts), legal)]
+    matches = [
+        index.recognise(text, min_similarity, bool(whole)) if found or whole else None
+        for text, found, whole in zip(strings(texts), legal, is_license_file.to_pylist())
+    ]
     return pa.array(matches, pa.struct({"license": pa.string(), "similarity": pa.float64()}))

@@ -1,5 +1,7 @@
 """The repositories, files and copyright holders here are made up for the tests."""
 
+import textwrap
+
 import pytest
 
 from slopewise.llm.license_texts import RIGHTS_RESERVED, TEMPLATES, WORDINGS
@@ -37,6 +39,38 @@ def test_short_notices(text, key):
     assert (INDEX.recognise(text) or [None])[0] == key
 
 
+@pytest.mark.parametrize(
+    ("text", "key"),
+    [
+        ("Licensed under\nCC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Available under the GNU General Public License,\nversion 3.", "GPL-3.0"),
+        ("Available under the GNU General Public License,\nversion 2.", "GPL-2.0"),
+        ("Released under the MIT\nlicense.", "MIT"),
+        (f"{prose(1, 40)}\nLicensed under\nCC\nBY-SA 4.0. Then {prose(2, 40)}", "CC-BY-SA-4.0"),
+        (f"# Licensed under\r\n# CC BY-NC 4.0\r\n{prose(3, 40)}", "CC-BY-NC-4.0"),
+    ],
+)
+def test_wrapped_notices_keep_their_lines_without_a_legal_word(text, key):
+    assert (INDEX.recognise(text) or [None])[0] == key
+
+
+@pytest.mark.parametrize("width", [20, 40, 72])
+def test_every_template_is_recognised_when_wrapped(width):
+    found = [INDEX.recognise(textwrap.fill(text, width, break_long_words=False)) for _, text in TEMPLATES]
+    assert [(match or [None])[0] for match in found] == [key for key, _ in TEMPLATES]
+
+
+def test_a_line_next_to_a_notice_does_not_lower_its_similarity():
+    notice = "Licensed under CC BY-NC 4.0."
+    assert INDEX.recognise(f"{notice}\nThanks") == INDEX.recognise(notice)
+
+
+def test_licence_files_are_scored_whole(spark):
+    files = frame(spark, [(1, "r", "LICENSE", prose(1, 50))], FILES)
+    found = scan_licenses(files, templates=[*TEMPLATES, ("Own", prose(1, 50))]).first()
+    assert (found.license, found.similarity) == ("Own", pytest.approx(1))
+
+
 def test_the_inverted_index_gives_the_plain_cosine():
     passage = WORDINGS["MIT"].replace("Software", "Work")[:700]
     vector = INDEX.vector(passage)
