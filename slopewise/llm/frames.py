@@ -48,6 +48,13 @@ def keyed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(document_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Materialize a step of a long job and free its shuffle files, which Spark would keep until it collects garbage."""
+    stored = materialize(df)
+    df.rdd.cleanShuffleDependencies()
+    return stored
+
+
 def broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
     """Store one side of a join and measure it. It is broadcast up to `BROADCAST_BYTES`, and shuffled beyond."""
     stored = materialize(df)

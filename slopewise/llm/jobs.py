@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm import decontamination, extraction, neighbours, pieces, quality, settings, simhash, substrings, urls
+from slopewise.llm import (
+    decontamination,
+    extraction,
+    hard_negatives,
+    merkle,
+    neighbours,
+    pieces,
+    quality,
+    settings,
+    simhash,
+    substrings,
+    suffix_dedup,
+    urls,
+)
 from slopewise.llm.frames import as_text, read_table
 from slopewise.llm.language import LanguageFilters
 from slopewise.llm.piece_model import PieceModel
@@ -86,3 +99,25 @@ def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel.load(settings.TOKENIZER_FILE, tokenizer_dir)
     return pieces.Tokenizer(spark, model).tokenize(_documents(spark, data_dir))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle root over all documents, a subroot for each language, and each document's proof of belonging."""
+    return merkle.build_manifest(read_table(spark, data_dir, "documents"), settings.MANIFEST_FIELDS, "lang", "doc_id")
+
+
+def contrastive_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, five positives of its label and ten hard negatives for each of them."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return hard_negatives.mine_hard_negatives(rows, rows.where(F.col("vec_id") % settings.ANCHOR_STRIDE == 0))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to 400-byte strings that occur twice, and a digest of what it keeps."""
+    return suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )

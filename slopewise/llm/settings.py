@@ -13,6 +13,11 @@ TOKENIZER_FILE = "piece_bpe_32k.model"
 NEIGHBOURS = 20
 # Every vector whose id is a multiple of this is a query.
 QUERY_STRIDE = 20
+# Every vector whose id is a multiple of this is an anchor for hard negatives.
+ANCHOR_STRIDE = 100
+
+# The columns of a document that its leaf in the manifest vouches for.
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 URL_RULES = (
     ("net", "/", BLOCK),
