@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import literal, quoted
-from slopewise.functions.numeric import is_finite
+from slopewise.functions.numeric import finite
 
 
 @dataclass(frozen=True)
@@ -33,8 +33,11 @@ class Bands:
 
     def label(self, name: str) -> Column:
         """The label of the first band that holds the column's value; null if the value is missing."""
+        return F.expr(self.as_sql(name))
+
+    def as_sql(self, name: str) -> str:
         cases = " ".join(
             f"WHEN {quoted(name)} {'<=' if band.inclusive else '<'} {literal(band.limit)} THEN {literal(band.label)}"
             for band in self.bounded
         )
-        return F.when(is_finite(name), F.expr(f"CASE {cases} ELSE {literal(self.top)} END"))
+        return f"CASE WHEN {finite(name)} THEN CASE {cases} ELSE {literal(self.top)} END END"

@@ -15,19 +15,28 @@ def in_range(name: str, low: float, high: float) -> str:
     return f"{quoted(name)} >= {literal(low)} AND {quoted(name)} <= {literal(high)}"
 
 
+def finite(name: str) -> str:
+    """The SQL condition that a column holds an ordinary number."""
+    return in_range(name, -sys.float_info.max, sys.float_info.max)
+
+
 def is_finite(*names: str) -> Column:
     """Whether all the columns hold ordinary numbers, as range tests that Parquet scans can apply."""
-    return all_of(in_range(name, -sys.float_info.max, sys.float_info.max) for name in names)
+    return all_of(map(finite, names))
 
 
 def finite_or_null(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def clamped(name: str, low: float, high: float) -> str:
+    """SQL that limits a value to `[low, high]`. Unlike `greatest` and `least`, this keeps null as null."""
+    value, lowest, highest = quoted(name), literal(low), literal(high)
+    return f"CASE WHEN {value} < {lowest} THEN {lowest} WHEN {value} > {highest} THEN {highest} ELSE {value} END"
+
+
 def clamp(name: str, low: float, high: float) -> Column:
-    """Limit a value to `[low, high]`. Unlike `greatest` and `least`, this keeps null as null."""
-    value = F.col(name)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.expr(clamped(name, low, high))
 
 
 def bin_index(value: str, low: str, width: str, bins: int) -> Column:

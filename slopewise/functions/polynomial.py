@@ -69,11 +69,15 @@ def evaluate(model: Model, values: Mapping[str, np.ndarray | float]) -> np.ndarr
     return _compute(_nest(model.intercept, model.coefficients), values)
 
 
+def prediction_sql(model: Model) -> str:
+    """The model's prediction as SQL text; null where a feature it uses is null."""
+    return f"nanvl({_as_sql(_nest(model.intercept, model.coefficients))}, NULL)"
+
+
 def predictions(models: Sequence[Model]) -> Column:
     """An array with each model's prediction for the row; null where a feature it uses is null."""
     if _are_small(models):
-        sums = (_as_sql(_nest(model.intercept, model.coefficients)) for model in models)
-        return F.array(*(F.expr(f"nanvl({total}, NULL)") for total in sums))
+        return F.array(*(F.expr(prediction_sql(model)) for model in models))
 
     def each_model(values: dict[str, np.ndarray]) -> pa.Array:
         result = np.column_stack(np.broadcast_arrays(*(evaluate(model, values) for model in models)))

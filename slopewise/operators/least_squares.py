@@ -19,7 +19,7 @@ from functools import cached_property
 import numpy as np
 
 from slopewise.model import Model, Term, monomials
-from slopewise.operators.summaries import Summarizer
+from slopewise.operators.summaries import Summarizer, slabs
 
 # Singular values below this share of the largest count as zero.
 RANK_CUTOFF = 1e-12
@@ -30,9 +30,6 @@ _CENTRING_NOISE = 1e-14
 # Values up to this size can be squared and summed over any number of rows. QR itself squares nothing.
 _LARGEST_SQUARED = 1e140
 
-# Rows expanded into terms at a time, few enough to stay in the processor's cache.
-_SLAB_ROWS = 4_000
-
 # Blocks with more rows per column than this are condensed through their Gram matrix.
 _TALL_RATIO = 6
 
@@ -132,9 +129,15 @@ class Factor:
         """The number of independent directions among the centred terms."""
         return len(self._decompose(terms, unit_free)[1])
 
-    def orthonormal_basis(self) -> np.ndarray:
+    @property
+    def has_full_rank(self) -> bool:
+        """Whether no term, nor the target, is constant or follows linearly from the others."""
+        columns = (*self.terms, (self.target,))
+        return replace(self, terms=columns).rank(columns, unit_free=True) == len(columns)
+
+    def orthonormal_basis(self, *, unit_free: bool = False) -> np.ndarray:
         """Weights that turn `[1, terms...]` into orthonormal columns, one per independent direction."""
-        _, singular, right = self._decompose(self.terms, unit_free=False)
+        _, singular, right = self._decompose(self.terms, unit_free)
         slopes = np.column_stack([np.zeros(len(self.terms)), right / singular])
         offsets = -self.r[0, 1:-1] @ slopes
         offsets[0] = 1.0
@@ -222,11 +225,11 @@ class Design:
         if largest > _LARGEST_SQUARED:
             rows = np.vstack([np.linalg.qr(slab.T, mode="r") for slab in self._slabs(block)])
         else:
-            rows = self._condense(block) if n > _TALL_RATIO * (len(self.terms) + 2) else self._expand(block).T
+            rows = self._condense(block) if n > _TALL_RATIO * (len(self.terms) + 2) else self.expand(block).T
         extremes = zip(block.min(axis=1, initial=np.inf).tolist(), block.max(axis=1, initial=-np.inf).tolist())
         return Factor(self.terms, self.target, n, np.linalg.qr(rows, mode="r"), dict(zip(self.columns, extremes)))
 
-    def _expand(self, block: np.ndarray) -> np.ndarray:
+    def expand(self, block: np.ndarray) -> np.ndarray:
         """The constant, the terms and the target, one array row each.
 
         The terms that start with a feature are that feature times the last terms of the degree below.
@@ -244,7 +247,7 @@ class Design:
         return expanded
 
     def _slabs(self, block: np.ndarray) -> Iterator[np.ndarray]:
-        return (self._expand(block[:, start : start + _SLAB_ROWS]) for start in range(0, block.shape[1], _SLAB_ROWS))
+        return map(self.expand, slabs(block))
 
     def _condense(self, block: np.ndarray) -> np.ndarray:
         """A square matrix with the inner products of the expanded block, much faster than its QR.

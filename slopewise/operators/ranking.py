@@ -1,10 +1,10 @@
-"""Exact ranks within groups too large for a window, which would sort each group in one task."""
+"""Exact ranks and running totals in groups too large for a window, which would sort each group in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.operators.groups import GroupFigures
@@ -28,3 +28,17 @@ def with_rank(df: DataFrame, by: str, order: Sequence[str]) -> DataFrame:
     )
     ranked = GroupFigures(offsets, [by, "_part"]).attach(numbered)
     return ranked.withColumn("rank", F.col("_number") + F.col("_offset")).drop("_offset", *numbers)
+
+
+def with_running_totals(df: DataFrame, by: str, order: Column, columns: Sequence[str]) -> DataFrame:
+    """Add `running_<column>`: its sum over the group's rows up to and with this one. `order` must have no ties.
+
+    The rows are dealt into ranges, each of which starts from the totals of the ranges before it.
+    """
+    ranged = materialize(df.repartitionByRange(by, order).withColumn("_part", F.spark_partition_id()))
+    totals = ranged.groupBy(by, "_part").agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in columns))
+    across = Window.partitionBy(by).orderBy("_part")
+    starts = totals.withColumns({f"running_{name}": F.sum(name).over(across) - F.col(name) for name in columns})
+    within = Window.partitionBy(by, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = ((F.col(f"running_{name}") + F.sum(name).over(within)).alias(f"running_{name}") for name in columns)
+    return GroupFigures(starts, [by, "_part"]).attach(ranged).select(*df.columns, *running)

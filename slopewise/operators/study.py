@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +39,24 @@ class Fold:
         return end if end <= self.start else end + self.size
 
 
+class Cuts(NamedTuple):
+    """The folds, the training sizes of a learning curve, and all positions at which one of them or a set ends."""
+
+    folds: list[Fold]
+    curve_sizes: list[int]
+    edges: list[int]
+
+    @staticmethod
+    def of(holdout: Holdout, n_folds: int, curve_points: int) -> Cuts:
+        fold_edges = holdout.fold_edges(n_folds)
+        folds = [Fold(holdout.n_test, start, stop) for start, stop in zip(fold_edges, fold_edges[1:])]
+        largest = holdout.n_train - folds[0].size
+        steps = range(1, curve_points + 1) if largest else ()
+        curve_sizes = sorted({max(1, step * largest // curve_points) for step in steps})
+        curve_edges = [fold.end_of_others(size) for fold in folds for size in curve_sizes]
+        return Cuts(folds, curve_sizes, sorted({0, *fold_edges, *curve_edges}))
+
+
 @dataclass(frozen=True)
 class Pieces:
     """The line of rows cut at the positions `edges`, with the factor of each piece under its number."""
@@ -97,14 +116,7 @@ class Study:
         self.holdout = holdout = Holdout(df.where(is_finite(*design.columns)), key, test_share, seed, order)
         logger.info("Split into %d training and %d test rows", holdout.n_train, holdout.n_test)
 
-        fold_edges = holdout.fold_edges(folds)
-        self.folds = [Fold(holdout.n_test, start, stop) for start, stop in zip(fold_edges, fold_edges[1:])]
-        largest = holdout.n_train - self.folds[0].size
-        steps = range(1, curve_points + 1) if largest else ()
-        self.curve_sizes = sorted({max(1, step * largest // curve_points) for step in steps})
-        curve_edges = [fold.end_of_others(size) for fold in self.folds for size in self.curve_sizes]
-
-        edges = sorted({0, *fold_edges, *curve_edges})
+        self.folds, self.curve_sizes, edges = Cuts.of(holdout, folds, curve_points)
         self.pieces = Pieces(design, edges, holdout.summarize(design.summarizer, edges[1:-1]))
 
     @property

@@ -30,9 +30,35 @@ CHUNK_ROWS = 250_000
 # Partial summaries that one merge takes in: some 20 MB of cubic regression factors.
 MERGE_FAN_IN = 64
 
+# Rows that are expanded into many values at a time, few enough to stay in the processor's cache.
+_SLAB_ROWS = 4_000
+
 _PARTIAL_COLUMNS = "key bigint, slot bigint, summary binary"
 
 
+def slabs(block: np.ndarray) -> Iterator[np.ndarray]:
+    """A block of values in consecutive parts."""
+    return (block[:, start : start + _SLAB_ROWS] for start in range(0, block.shape[1], _SLAB_ROWS))
+
+
+@dataclass(frozen=True)
+class Totals:
+    """The simplest kind of summary: an array of sums."""
+
+    values: np.ndarray
+
+    @staticmethod
+    def merge(parts: Sequence[Totals]) -> Totals:
+        return Totals(sum(part.values for part in parts))
+
+    def pack(self) -> np.ndarray:
+        return self.values
+
+    @staticmethod
+    def unpack(values: np.ndarray) -> Totals:
+        return Totals(values)
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     pending: list[pa.RecordBatch] = []
     rows = 0

@@ -56,6 +56,11 @@ class SavedModel:
     model: Model
 
 
+def served_entry(registry: DataFrame) -> SavedModel:
+    """The served model with its id, for results that belong to one model."""
+    return next(model_history(registry.orderBy(F.desc("model_id")).limit(1)))[0]
+
+
 def model_history(registry: DataFrame) -> Iterator[list[SavedModel]]:
     """Every model in the order of taking effect, in parts small enough for one pass over the rows each."""
     stamped = registry.withColumn("saved_at", F.unix_micros("saved_at")).orderBy("saved_at", "model_id")
