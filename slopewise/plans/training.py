@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import logging
+from functools import partial, reduce
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.clinical import COHORT, CUBIC, ENROLMENTS, FEATURES, LINEAR, MODEL_NAMES, TARGET
 from slopewise.functions.columns import look_up
 from slopewise.functions.numeric import is_finite
+from slopewise.ml.chains import describe_chain, write_chain
+from slopewise.ml.preparation import CorrelationSelector, FenceClipper
+from slopewise.ml.regression import LeastSquares, MeanRegressor, Monomials, PolynomialRegression
+from slopewise.ml.trials import Trial
 from slopewise.operators import evaluation, grouped_fit, predict, profile, robust, selection, split, validation
+from slopewise.operators.backtest import backtest_by_month
 from slopewise.operators.least_squares import Design
+from slopewise.operators.quantile_fit import quantile_report
 from slopewise.operators.residuals import actual_vs_predicted
 from slopewise.operators.split import FOLDS, Holdout
 from slopewise.operators.study import Study
 from slopewise.plans.inputs import cohort_study, complete_cohort
+from slopewise.session import side_by_side
 from slopewise.sources.model_store import ModelStore
-from slopewise.sources.reports import write_tables
+from slopewise.sources.reports import write_table, write_tables
 from slopewise.sources.tables import Table, local_table
 from slopewise.sources.workspace import materialize, output_folder
 
@@ -26,6 +36,11 @@ logger = logging.getLogger(__name__)
 CURVE_FEATURE = "bmi"
 RIDGE_EXPONENTS = range(-10, -3)
 MIN_CLINIC_ROWS = 30
+MIN_TRIAL_ROWS = 10
+QUANTILE_PERCENTS = (10, 50, 90)
+
+# The target is progression a year after enrolment, so it is not known any sooner.
+LABEL_DELAY_DAYS = 365
 
 ORDER_LINES = Table(
     "lineitem", "l_orderkey bigint, l_quantity double, l_extendedprice double, l_discount double, l_tax double"
@@ -174,3 +189,75 @@ def order_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = evaluation.compare_models(study).join(evaluation.absolute_errors(study), "degree")
     scores = ("r2_train", "r2_test", "rmse_train", "rmse_test", "mae_train", "mae_test")
     return metrics.select("degree", "n_terms", "n_train", "n_test", *scores)
+
+
+def fit_and_reload_model_chains(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit each model as a Spark ML chain, save it and load it back, and describe the stages of what was loaded.
+
+    It writes `chain_1` to `chain_3`, which `PipelineModel.load` reads, and the loaded chains' `coefficients`,
+    `test_predictions` and returned `stages`.
+    """
+    folder, holdout = output_folder(spark, output_dir, "chains"), _holdout(spark, data_dir)
+    declared, train, test = PolynomialRegression(inputCols=FEATURES, labelCol=TARGET), holdout.train, holdout.test
+
+    def reloaded(degree: int) -> PipelineModel:
+        return write_chain(spark, folder, f"chain_{degree}", declared.fit(train, {declared.degree: degree}))
+
+    degrees = CUBIC.degrees if holdout.n_train else ()
+    stages, coefficients = [], []
+    predictions = [local_table(spark, [], "degree int, row_id bigint, actual double, prediction double")]
+    for degree, chain in zip(degrees, side_by_side(spark, *(partial(reloaded, degree) for degree in degrees))):
+        model, described = chain.stages[-1].as_model(), describe_chain(chain, test)
+        path = " → ".join(stage.name for stage in described)
+        stages += [(degree, position, *stage, path, model.n_train) for position, stage in enumerate(described)]
+        coefficients += [(degree, *term) for term in model.named_coefficients()]
+        predictions.append(chain.transform(test).select(F.lit(degree), "row_id", TARGET, "prediction"))
+    written = write_tables(
+        folder,
+        coefficients=local_table(spark, coefficients, "degree int, term string, coefficient double"),
+        test_predictions=reduce(DataFrame.union, predictions),
+    )
+    errors = evaluation.error_metrics(written["test_predictions"], ["degree"], "actual", "prediction")
+    scores = errors.selectExpr("degree", "r2 AS r2_test", "rmse AS rmse_test")
+    columns = "degree int, position int, stage string, n_inputs int, n_outputs int, chain string, n_train bigint"
+    return write_table(folder, "stages", local_table(spark, stages, columns).join(scores, "degree", "left"))
+
+
+def _prepared_polynomial(preparation: Estimator, degree: int) -> Pipeline:
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=FEATURES, outputCol="features"),
+            preparation.setParams(inputCol="features", outputCol="prepared"),
+            Monomials(inputCol="prepared", outputCol="terms", degree=degree),
+            LeastSquares(featuresCol="terms", labelCol=TARGET),
+        ]
+    )
+
+
+def compare_custom_estimators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Put a baseline and two chains with learned preparation through the same hold-out and cross-validation.
+
+    It writes the returned `comparison`, the `fold_scores`, and the winner's `learning_curve`.
+    """
+    folder = output_folder(spark, output_dir, "estimators")
+    trial = Trial(COHORT.read(spark, data_dir), "row_id", FEATURES, TARGET)
+    estimators = {
+        "mean": MeanRegressor(labelCol=TARGET),
+        "selected_quadratic": _prepared_polynomial(CorrelationSelector(labelCol=TARGET), degree=2),
+        "clipped_cubic": _prepared_polynomial(FenceClipper(), degree=3),
+    }
+    scores, folds = trial.compare(estimators if trial.holdout.n_train >= MIN_TRIAL_ROWS else {})
+    winner = {row.estimator: estimators[row.estimator] for row in scores.where("is_best").collect()}
+    report = write_tables(folder, comparison=scores, fold_scores=folds, learning_curve=trial.learning_curves(winner))
+    return report["comparison"]
+
+
+def quantile_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear fits of the 10th, 50th and 90th percentile of progression, which give each patient a range."""
+    return quantile_report(cohort_study(spark, data_dir, LINEAR), QUANTILE_PERCENTS)
+
+
+def backtest_monthly_retraining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain the three models each month on the labels known by then, and `report` their errors on that month."""
+    report = backtest_by_month(ENROLMENTS.read(spark, data_dir), CUBIC, "enrolled_at", LABEL_DELAY_DAYS)
+    return write_table(output_folder(spark, output_dir, "backtest"), "report", report)
