@@ -7,6 +7,8 @@ that drop copies remember every id.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from slopewise.operators.scoring import (
 from slopewise.plans.inputs import current_advice, current_model, service_model
 from slopewise.sources.reports import ACCEPTED, on_route
 from slopewise.sources.workspace import output_folder
-from slopewise.streaming import stateful
+from slopewise.streaming import outcomes, stateful
 from slopewise.streaming.refit import RunningFit
 from slopewise.streaming.sinks import StreamRun
 
@@ -97,8 +99,8 @@ def stream_outcome_errors(
     """Match arriving follow-ups with the forms scored earlier, appending each prediction's error to `errors`."""
     model = current_model(spark, data_dir, model_dir)
     scored = score_valid_forms(INTAKE_FORMS.read_stream(spark, data_dir), model, RULES)
-    errors = stateful.outcome_errors(scored, FOLLOW_UPS.read_stream(spark, data_dir))
-    return _run(spark, output_dir, every).append("errors", errors)
+    errors = outcomes.outcome_errors(scored, FOLLOW_UPS.read_stream(spark, data_dir))
+    return replace(_run(spark, output_dir, every), settings=outcomes.STREAM_SETTINGS).append("errors", errors)
 
 
 def stream_refit_linear(

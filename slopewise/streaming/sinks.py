@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,9 +31,9 @@ _STARTING = threading.Lock()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession, own: Mapping[str, str]) -> Iterator[None]:
     """Settings for the streams started meanwhile. Whatever the session has chosen itself stays."""
-    defaults = dict(STATE_ON_DISK) if spark.conf.get(_PROVIDER, None) is None else {}
+    defaults = {**(STATE_ON_DISK if spark.conf.get(_PROVIDER, None) is None else {}), **own}
     if is_local(spark):
         # Spark never coalesces state partitions, and each of its default 200 opens a store of its own.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -52,12 +52,13 @@ class StreamRun:
     """One run of a stream whose output and progress live under `folder`; a later run resumes there.
 
     It works off what has arrived and returns. With an interval such as '1 minute' in `every`, it
-    keeps looking for new files until it is stopped.
+    keeps looking for new files until it is stopped. `settings` are defaults for this stream alone.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, name: str, stream: DataFrame, partition_by: str | None = None, kind: str = "parquet") -> DataFrame:
         """Append each row exactly once to the Parquet or JSON table `name`, and return that table."""
@@ -83,7 +84,7 @@ class StreamRun:
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _STARTING, _stream_defaults(self.spark):
+        with _STARTING, _stream_defaults(self.spark, self.settings):
             query = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/_progress").start()
         try:
             query.awaitTermination()

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import holds
-from slopewise.functions.dates import utc_date, within_days_after
-from slopewise.functions.numeric import is_finite
+from slopewise.functions.dates import utc_date
 from slopewise.operators.groups import GroupFigures
 from slopewise.operators.monitoring import shift_from_baseline
 from slopewise.operators.profile import name_variables, to_long
@@ -24,12 +23,6 @@ from slopewise.operators.profile import name_variables, to_long
 # A window has drifted when its mean lies this many baseline standard deviations from the baseline's.
 DRIFT_LIMIT = 0.25
 
-# A follow-up belongs to its form if it is recorded within this many days of the submission.
-FOLLOW_UP_DAYS = 450
-
-# The follow-ups of one form are spread over up to this many keys. A checkpoint depends on the number.
-FOLLOW_UP_SALTS = 1_024
-
 
 def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     """Each row the first time its key arrives, for rows that are equal whenever their keys are.
@@ -37,6 +30,11 @@ def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     Streaming de-duplication has no combine step before its shuffle, so each task first thins its own
     rows. A storm of retries of one key then reaches the state store as a trickle.
     """
+    return thinned(stream, *key).dropDuplicates(list(key))
+
+
+def thinned(stream: DataFrame, *key: str) -> DataFrame:
+    """Each key once in every Arrow batch of a task, without any state."""
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,7 +42,7 @@ def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
             firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
+    return stream.mapInArrow(thin, stream.schema)
 
 
 def daily_level_counts(scored_requests: DataFrame) -> DataFrame:
@@ -79,20 +77,3 @@ def sliding_drift(
         shift.alias("shift"),
         holds(F.abs(shift) > DRIFT_LIMIT).alias("drifted"),
     )
-
-
-def outcome_errors(scored_forms: DataFrame, follow_ups: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
-    """Each distinct follow-up with the score of its form and the error, whichever of the two comes first.
-
-    Follow-ups are salted, so that a form with very many does not land in one task. A form is copied
-    only to the salts that its follow-ups use, which for most forms is a single one.
-    """
-    forms = first_arrivals(scored_forms.select("form_id", "submitted_at", "prediccion"), "form_id")
-    salt = F.pmod(F.xxhash64("follow_up_id"), FOLLOW_UP_SALTS)
-    salted = follow_ups.where(is_finite("target")).withColumn("salt", salt)
-    salted_forms = first_arrivals(salted.select("form_id", "salt"), "form_id", "salt").join(forms, "form_id")
-    pairs = first_arrivals(salted, "follow_up_id").join(salted_forms, ["form_id", "salt"])
-    matches = pairs.where(within_days_after("recorded_at", "submitted_at", days))
-    return matches.select(
-        "follow_up_id", "form_id", "prediccion", "target", (F.col("target") - F.col("prediccion")).alias("residual")
-    )
