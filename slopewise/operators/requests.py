@@ -1,4 +1,8 @@
-"""Reading and checking JSON scoring requests, without a shuffle. All but rare bodies are read natively."""
+"""Reading and checking JSON scoring requests, without a shuffle.
+
+Ordinary bodies, sound or damaged, pass no Python. The rare ones on which Spark's parser may have given up take a branch
+of their own. Its scan drops short bodies before it parses anything.
+"""
 
 from __future__ import annotations
 
@@ -26,7 +30,10 @@ _IS_ONE_VALUE = "json_array_length('[' || body || ']') = 1 AND json_array_length
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # No shorter body reaches one of the parser's limits on nesting, digits, the length of keys or their collisions.
-_SHORTEST_BEYOND_LIMITS = 500
+_MAY_EXCEED_LIMITS = "octet_length(body) >= 500"
+
+# The code that examines more fields than this at once is too long for the JVM to compile.
+_FIELDS_PER_METHOD = 5
 
 
 @dataclass(frozen=True)
@@ -72,33 +79,52 @@ def _value_of(feature: str, lenient: bool) -> Column:
              ELSE coalesce(if(endswith({text}, 'Infinity"'), {number}, NULL), double('NaN')) END""")
 
 
-def _second_reading(features: Sequence[str], lenient: bool) -> Column:
-    """`_texts`, read again in Python where Spark's parser may have given up or could not tell true from "true"."""
-    doubtful = F.expr(f"NOT _is_plain AND NOT {_is_intact('_texts')} AND length(body) >= {_SHORTEST_BEYOND_LIMITS}")
-    if lenient:
-        texts = F.array(*(F.col("_texts")[name] for name in features))
-        doubtful |= F.arrays_overlap(texts, F.lit(["false", "true"]))
-    members = members_as_text(F.when(doubtful, F.col("body")), features, ("0", "1") if lenient else ("false", "true"))
-    return F.coalesce(members.withField("_damage", F.lit(None).cast("string")), "_texts")
+def _with_booleans(features: Sequence[str]) -> Column:
+    """`_texts` with 1 and 0 for the JSON booleans. Only their VARIANT type tells them from the strings."""
+    field = "if(schema_of_variant(_typed.{0}) = 'BOOLEAN', if(_texts.{0} = 'true', '1', '0'), _texts.{0}) AS {0}"
+    fields = (field.format(quoted(name)) for name in features)
+    return F.expr(f"if(_typed IS NULL, _texts, struct({', '.join(fields)}, _texts._damage AS _damage))")
 
 
-def _decode(requests: DataFrame, features: Sequence[str], lenient: bool = False) -> DataFrame:
-    """Add `parse_error` and the features: null if absent or null, NaN if present but no number.
+def _read_natively(requests: DataFrame, features: Sequence[str], lenient: bool) -> DataFrame:
+    """Add `_numbers`, `_is_plain`, `_texts`, and `_is_doubtful` where these may not be what the body says.
 
     Most bodies hold plain numbers and end at their only closing brace. Those are read straight into
-    doubles, which is twice as fast. Only the others are read as text and examined field by field.
+    doubles, which is twice as fast. Only the others are read as text, to be examined field by field.
     """
-    is_plain = F.expr(_is_intact("_numbers") + " AND instr(body, '}') = length(body)")
-    parse_error = F.expr("NOT _is_plain AND NOT " + _is_intact("_texts"))
-    reread = computed_once(_second_reading(features, lenient).alias("_texts"))
-    return (
+    read = (
         requests.withColumn("_numbers", _read_object(features, "double"))
-        .withColumn("_is_plain", is_plain)
+        .withColumn("_is_plain", F.expr(_is_intact("_numbers") + " AND instr(body, '}') = length(body)"))
         .withColumn("_texts", F.when(F.expr(f"NOT _is_plain AND {_IS_ONE_VALUE}"), _read_object(features, "string")))
-        .select(*requests.columns, "_numbers", "_is_plain", reread)
-        .withColumns({"parse_error": parse_error} | {name: _value_of(name, lenient) for name in features})
-        .select(*requests.columns, computed_once("parse_error", *features))
     )
+    texts, doubtful = F.col("_texts"), F.expr(f"NOT _is_plain AND NOT {_is_intact('_texts')} AND {_MAY_EXCEED_LIMITS}")
+    if lenient:
+        has_boolean = F.arrays_overlap(F.array(*(texts[name] for name in features)), F.lit(["false", "true"]))
+        members = ", ".join(f"{quoted(name)}: variant" for name in features)
+        read = read.withColumn("_typed", F.when(has_boolean, F.try_parse_json("body").cast(f"struct<{members}>")))
+        # A VARIANT cannot hold an object that repeats a key.
+        texts, doubtful = _with_booleans(features), doubtful | (has_boolean & F.isnull("_typed"))
+    judged = computed_once(texts.alias("_texts"), holds(doubtful).alias("_is_doubtful"))
+    return read.select(*requests.columns, "_numbers", "_is_plain", judged)
+
+
+def _read_doubtful(requests: DataFrame, features: Sequence[str], lenient: bool) -> DataFrame:
+    """The doubtful rows of `_read_natively`, with `_texts` read again in Python."""
+    candidates = requests.where(f"{_MAY_EXCEED_LIMITS} OR {lenient} AND body RLIKE 'true|false'")
+    members = members_as_text(F.col("body"), features, ("0", "1") if lenient else ("false", "true"))
+    texts = F.coalesce(members.withField("_damage", F.lit(None).cast("string")), "_texts")
+    return _read_natively(candidates, features, lenient).where("_is_doubtful").withColumn("_texts", texts)
+
+
+def _decode(requests: DataFrame, features: Sequence[str], lenient: bool = False) -> DataFrame:
+    """Add `parse_error` and the features: null if absent or null, NaN if present but no number."""
+    ordinary = _read_natively(requests, features, lenient).where("NOT _is_doubtful")
+    read = ordinary.union(_read_doubtful(requests, features, lenient))
+    for start in range(0, len(features), _FIELDS_PER_METHOD):
+        values = (_value_of(name, lenient).alias(name) for name in features[start : start + _FIELDS_PER_METHOD])
+        read = read.select("*", computed_once(*values))
+    parse_error = F.expr(f"NOT _is_plain AND NOT {_is_intact('_texts')} AS parse_error")
+    return read.select(*requests.columns, parse_error, *features)
 
 
 def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:

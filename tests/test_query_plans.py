@@ -5,7 +5,7 @@ import re
 import pytest
 
 from slopewise.clinical import API_REQUESTS, INTAKE_FORM, INTAKE_FORMS, RULES
-from slopewise.operators import forms, scoring
+from slopewise.operators import forms, requests, scoring
 from slopewise.plans import follow_up, intake, profiling, service, training
 from slopewise.plans.inputs import current_advice, current_model, scored_valid_forms
 
@@ -51,9 +51,21 @@ def test_scoring_forms_needs_no_shuffle_and_no_python(spark, given_dir, job):
     assert not re.search("Exchange|Python", plan_of(job(spark, given_dir)))
 
 
-def test_scoring_requests_needs_no_shuffle_and_shows_python_only_refused_bodies(spark, given_dir):
-    (step,) = re.findall("(?:Exchange|Python).*", plan_of(answered_requests(spark, given_dir)))
-    assert re.match(r"Python \[read_members\(.*CASE WHEN \(*NOT _is_plain", step)
+def branches(df):
+    """The plan down to the scan for ordinary bodies, and the rest, which is the branch for doubtful ones."""
+    return re.split("FileScan.*", plan_of(df), maxsplit=1)
+
+
+def parsed_requests(spark, data_dir):
+    return requests.parse_requests(API_REQUESTS.read(spark, data_dir), RULES.request.features)
+
+
+@pytest.mark.parametrize("job", [answered_requests, parsed_requests])
+def test_requests_need_no_shuffle_and_ordinary_ones_pass_no_python(spark, given_dir, job):
+    ordinary, doubtful = branches(job(spark, given_dir))
+    assert not re.search("Exchange|Python", ordinary)
+    steps = re.findall("Exchange|Python|Filter _is_doubtful|Filter .*octet_length", doubtful)
+    assert [step[:8] for step in steps] == ["Python", "Filter _", "Filter ("]
 
 
 @pytest.mark.parametrize(
@@ -91,7 +103,7 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, given_dir, job
 
 def test_a_filter_does_not_multiply_the_parsing(spark, given_dir):
     everything = answered_requests(spark, given_dir)
-    assert plan_of(everything.where("is_valid AND nivel = 'Alto'")).count("from_json(") == 2
+    assert [plan.count("from_json(") for plan in branches(everything.where("is_valid AND nivel = 'Alto'"))] == [2, 2]
 
 
 def test_the_rules_of_the_form_reach_the_scan(spark, given_dir):
