@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.operators.correlation import Pair, measure_pairs, measure_pairs_by
-from slopewise.sources.deliveries import Delivery
-from slopewise.sources.snapshots import BucketedTable, SnapshotTable
+from slopewise.sources.files import RemotePath
+from slopewise.sources.reports import write_table
+from slopewise.sources.snapshots import SnapshotTable
 from slopewise.sources.tables import local_table
 from slopewise.sources.workspace import materialize
 
@@ -25,34 +26,55 @@ _MOMENT_COLUMNS = (
 )
 
 
+def _latest_forms(rows: DataFrame, *by: str) -> DataFrame:
+    latest = F.max(F.struct("submitted_at", "form_id", "clinic_id", "prediccion", "nivel")).alias("latest")
+    return rows.dropna(subset="patient_id").groupBy("patient_id", *by).agg(latest).select("patient_id", "latest.*", *by)
+
+
 class LatestRisk:
     """A stored table of each patient's latest scored form, by time of submission and then by form id.
 
-    A merge takes a maximum, so late, repeated or reordered batches end in the same table, and a
-    patient id shared by many forms is reduced within each task before the shuffle.
+    A batch writes only its own patients, to a folder in `changes`, and reading takes each patient's latest row. So
+    late, repeated or reordered batches end in the same table. Changes are folded into the table `compacted` once they
+    are as large as it, which keeps all rewriting in proportion to the rows that arrive.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BucketedTable(path, local_table(spark, [], _RISK_COLUMNS), "patient_id")
-
-    def merge(self, batch: str, scored_forms: DataFrame, *, afresh: bool = False) -> bool:
-        """Insert new patients and update older rows, unless the batch is already in the table."""
+        self._spark, self._changes = spark, f"{path}/changes"
+        self._compacted = SnapshotTable(f"{path}/compacted", local_table(spark, [], _RISK_COLUMNS))
+
+    def merge(self, batch: str, scored_forms: DataFrame) -> bool:
+        """Insert new patients and update older rows, unless the batch is already in the table. Tells whether it did."""
+        if batch in self._merged():
+            return False
+        write_table(self._changes, batch, _latest_forms(scored_forms))
+        self._commit(batch)
+        return True
+
+    def merge_in_turn(self, scored_forms: DataFrame, delivery: int, period: Column) -> None:
+        """Merge a batch for each calendar period, oldest first. The forms are read and scored only once."""
+        staged = materialize(_latest_forms(scored_forms.withColumn("period", period.cast("string")), "period"))
+        for own in sorted(row.period for row in staged.select("period").distinct().collect()):
+            self.merge(f"{delivery}-{own}", staged.where(staged.period == own))
+        self.compact_if_due()
+
+    def compact_if_due(self) -> None:
+        if self._pending().count() >= max(self._compacted.read().count(), 1):
+            self._compacted.replace(self.read(), self._merged())
 
-        def latest_of(rows: DataFrame) -> DataFrame:
-            latest = F.max(F.struct("submitted_at", "form_id", "clinic_id", "prediccion", "nivel")).alias("latest")
-            return rows.groupBy("patient_id").agg(latest).select("patient_id", "latest.*")
+    def read(self) -> DataFrame:
+        compacted, pending = self._compacted.read(), self._pending()
+        return _latest_forms(compacted.union(pending)) if pending.inputFiles() else compacted
 
-        return self._table.merge(batch, scored_forms.dropna(subset="patient_id"), latest_of, afresh=afresh)
+    def _commit(self, batch: str) -> None:
+        RemotePath(self._spark, f"{self._changes}/_complete/{batch}").write_text("")
 
-    def merge_in_turn(self, scored: Delivery, period: Column) -> None:
-        """Merge a batch for each calendar period, oldest first. The delivery is read and scored only once."""
-        staged = materialize(scored.rows.select(*self._table.initial.columns, period.alias("period")))
-        periods = sorted(row.period for row in staged.select("period").distinct().collect())
-        for turn, own in enumerate(periods or [None]):
-            self.merge(f"{scored.number}/{own}", staged.where(staged.period == own), afresh=scored.afresh and not turn)
+    def _merged(self) -> list[str]:
+        return RemotePath(self._spark, f"{self._changes}/_complete").visible_names()
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def _pending(self) -> DataFrame:
+        folders = [f"{self._changes}/{batch}" for batch in set(self._merged()) - set(self._compacted.batches())]
+        return self._spark.read.schema(_RISK_COLUMNS).parquet(*folders) if folders else self._compacted.initial
 
 
 class RunningMoments:
@@ -61,28 +83,26 @@ class RunningMoments:
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
         self._spark = spark
         self._names = list(combinations_with_replacement(columns, 2))
-        self._nothing = [Pair(*names) for names in self._names]
-        self._table = SnapshotTable(path, self._as_table(self._nothing))
+        self._table = SnapshotTable(path, self._as_table([Pair(*names) for names in self._names]))
 
     def merge(self, batch: str, rows: DataFrame) -> bool:
         """Add a batch, unless it is already in the table."""
-        return self._add(batch, measure_pairs(rows, self._names), afresh=False)
+        return self._add(batch, measure_pairs(rows, self._names))
 
-    def merge_in_turn(self, delivery: Delivery, period: Column) -> None:
+    def merge_in_turn(self, rows: DataFrame, delivery: int, period: Column) -> None:
         """Measure all numbered calendar periods in one pass, and add them as batches, oldest first."""
-        measured = measure_pairs_by(delivery.rows, self._names, period) or {0: self._nothing}
-        for turn, own in enumerate(sorted(measured)):
-            self._add(f"{delivery.number}/{own}", measured[own], afresh=delivery.afresh and not turn)
+        for own, pairs in sorted(measure_pairs_by(rows, self._names, period).items()):
+            self._add(f"{delivery}-{own}", pairs)
 
     def read(self) -> DataFrame:
         return self._table.read().select("col_a", "col_b", "n", "mean_a", "mean_b", "covariance", "r")
 
-    def _add(self, batch: str, pairs: list[Pair], *, afresh: bool) -> bool:
+    def _add(self, batch: str, pairs: list[Pair]) -> bool:
         def merged(stored: DataFrame) -> DataFrame:
             earlier = {row[:2]: Pair(*row) for row in stored.drop("covariance", "r").collect()}
             return self._as_table([Pair.merge([earlier[pair.col_a, pair.col_b], pair]) for pair in pairs])
 
-        return self._table.apply(batch, (lambda _: self._as_table(pairs)) if afresh else merged)
+        return self._table.apply(batch, merged)
 
     def _as_table(self, pairs: list[Pair]) -> DataFrame:
         return local_table(self._spark, [(*astuple(pair), pair.covariance, pair.r) for pair in pairs], _MOMENT_COLUMNS)

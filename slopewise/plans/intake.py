@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +16,12 @@ from slopewise.operators.monitoring import patients_per_level
 from slopewise.operators.predict import contributions
 from slopewise.operators.profile import annotate_columns
 from slopewise.operators.spells import risk_spells
+from slopewise.operators.sql_rules import risk_by_category
 from slopewise.plans.inputs import current_advice, current_model, fallback_model, scored_valid_forms, service_model
-from slopewise.sources.deliveries import new_deliveries
 from slopewise.sources.model_store import ModelStore
 from slopewise.sources.reports import deliver
 from slopewise.sources.workspace import output_folder
+from slopewise.streaming.editions import Edition
 
 
 def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +142,16 @@ def upsert_patient_risk(
     A rerun reads only the files that are new. If one was corrected or removed, it rebuilds the table.
     """
     folder = f"{output_folder(spark, output_dir, 'risk')}/patient_risk"
-    table = LatestRisk(spark, folder)
-    model = current_model(spark, data_dir, model_dir)
-    for delivery in new_deliveries(spark, INTAKE_FORMS, data_dir, folder):
-        scored = replace(delivery, rows=scoring.score_valid_forms(delivery.rows, model, RULES))
-        table.merge_in_turn(scored, F.trunc(utc_date("received_at"), "quarter"))
+    edition, model = Edition.open(spark, INTAKE_FORMS, data_dir, folder), current_model(spark, data_dir, model_dir)
+    table, quarter = LatestRisk(spark, edition.folder), F.trunc(utc_date("received_at"), "quarter")
+
+    def merge(rows: DataFrame, number: int) -> None:
+        table.merge_in_turn(scoring.score_valid_forms(rows, model, RULES), number, quarter)
+
+    edition.catch_up(merge)
     return table.read().drop("submitted_at")
+
+
+def sql_risk_by_category(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Publish the scoring rules as SQL functions, and ask in SQL which risk levels each clinical category is given."""
+    return risk_by_category(INTAKE_FORMS.read(spark, data_dir), current_model(spark, data_dir, model_dir), RULES)

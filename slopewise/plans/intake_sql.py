@@ -113,3 +113,13 @@ spells AS (
 SELECT patient_id, spell, nivel, lag(nivel) OVER in_turn AS previous_nivel, started_at,
        lead(started_at) OVER in_turn AS ended_at, n_forms, mean_prediccion
 FROM spells WINDOW in_turn AS (PARTITION BY patient_id ORDER BY spell)"""
+
+SQL_RISK_BY_CATEGORY = f"""
+WITH {SCORED_FORMS},
+measured AS (
+    SELECT unnest(['bmi', 'bp', 's6']) AS measure, unnest([bmi_category, bp_category, glucose_category]) AS category,
+           unnest([bmi, bp, s6]) AS value, nivel, prediccion
+    FROM scored JOIN (SELECT form_id, {CATEGORIES} FROM forms) USING (form_id) WHERE is_valid)
+SELECT measure, category, nivel, count(*) AS n, n / sum(n) OVER (PARTITION BY measure, category) AS share,
+       avg(value) AS mean_normalized, avg(prediccion) AS mean_prediccion
+FROM measured GROUP BY measure, category, nivel"""

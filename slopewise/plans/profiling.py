@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.clinical import COHORT, ENROLMENTS, FEATURES, TARGET, VARIABLE_NOTES, VARIABLES
 from slopewise.functions.dates import utc_date
 from slopewise.operators import correlation, influence, profile
+from slopewise.operators.concordance import PAIR_COUNTS, kendall_tau
 from slopewise.operators.correlation import Correlations
 from slopewise.operators.incremental import RunningMoments
+from slopewise.operators.joint_outliers import robust_distances
 from slopewise.operators.predict import missing_as_null
 from slopewise.operators.split import uniform_sample
 from slopewise.plans.inputs import complete_cohort
 from slopewise.session import side_by_side
-from slopewise.sources.deliveries import new_deliveries
 from slopewise.sources.reports import write_tables
 from slopewise.sources.workspace import materialize, output_folder
+from slopewise.streaming.editions import Edition
 
 HISTOGRAM_BINS = {name: 25 for name in FEATURES} | {TARGET: 30}
 SCATTER_ROWS = 500
 
+# Half of the patients share a sex, so it would make the core flat. The two numbers are the median and the 97.5th
+# percentile of the chi-squared distribution with nine degrees of freedom, one for each other feature.
+MEASUREMENTS = tuple(name for name in FEATURES if name != "sex")
+TYPICAL_DISTANCE, OUTLYING_DISTANCE = 8.3428, 19.0228
+
 _STATISTICS = ("mean", "std", "min", "q25", "q50", "q75", "max")
 _BOX_NAMES = {"q25": "q1", "q50": "median", "q75": "q3"}
 
@@ -172,7 +181,19 @@ def incremental_profile_merge(spark: SparkSession, data_dir: str, output_dir: st
     A rerun reads only the files that are new. If one was corrected or removed, it rebuilds the table.
     """
     folder = f"{output_folder(spark, output_dir, 'profile')}/moments"
-    moments = RunningMoments(spark, folder, VARIABLES)
-    for delivery in new_deliveries(spark, ENROLMENTS, data_dir, folder):
-        moments.merge_in_turn(delivery, F.year(utc_date("enrolled_at")))
+    edition = Edition.open(spark, ENROLMENTS, data_dir, folder)
+    moments = RunningMoments(spark, edition.folder, VARIABLES)
+    edition.catch_up(partial(moments.merge_in_turn, period=F.year(utc_date("enrolled_at"))))
     return moments.read()
+
+
+def joint_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's robust distance from the bulk, which shows odd combinations that no single feature does."""
+    distances = robust_distances(COHORT.read(spark, data_dir), "row_id", MEASUREMENTS, TYPICAL_DISTANCE)
+    return distances.withColumn("is_outlier", F.col("distance_sq") > OUTLYING_DISTANCE)
+
+
+def kendall_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kendall's tau-b between every two variables, which neither long tails nor bent relationships sway."""
+    taus = kendall_tau(COHORT.read(spark, data_dir), VARIABLES)
+    return taus.withColumns({name: F.col(name).cast("long") for name in PAIR_COUNTS})

@@ -27,14 +27,6 @@ class RemotePath:
         names = (entry.getPath().getName() for entry in entries)
         return [name for name in names if not name.startswith(("_", "."))]
 
-    def file_versions(self) -> dict[str, str]:
-        """The size and time of this file, or of each file below this folder that Spark would read, by path."""
-        status = self._system.getFileStatus(self._path)
-        if status.isFile():
-            return {self._name: f"{status.getLen()}/{status.getModificationTime()}"}
-        entries = (RemotePath(self._spark, f"{self._name}/{name}") for name in self.visible_names())
-        return {path: version for entry in entries for path, version in entry.file_versions().items()}
-
     def read_text(self) -> str | None:
         """The text of the file, or None if there is no such file."""
         if not self.is_file():

@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from slopewise.functions.columns import constant_array
 from slopewise.sources.files import RemotePath
-from slopewise.sources.reports import claim, write_table
-
-# A bucketed table is dealt out anew once it has been given this many rows for each bucket.
-ROWS_PER_BUCKET = 2_000_000
+from slopewise.sources.reports import write_table
 
 
 @dataclass(frozen=True)
@@ -54,9 +48,12 @@ class SnapshotTable:
         self._write(update(self._read(current)), _Manifest(current.version + 1, batches))
         return True
 
-    def replace(self, df: DataFrame) -> None:
-        """Make `df` the next version, whatever the table holds."""
-        self._write(df, _Manifest(self._current().version + 1))
+    def replace(self, df: DataFrame, batches: Sequence[str] = ()) -> None:
+        """Make `df`, which holds the named batches, the next version, whatever the table holds."""
+        self._write(df, _Manifest(self._current().version + 1, list(batches)))
+
+    def batches(self) -> list[str]:
+        return self._current().batches
 
     def _write(self, df: DataFrame, manifest: _Manifest) -> None:
         write_table(self.path, _slot(manifest.version), df)
@@ -80,65 +77,3 @@ class SnapshotTable:
             return self.initial
         reader = self.initial.sparkSession.read.schema(self.initial.schema)
         return reader.parquet(f"{self.path}/{_slot(manifest.version)}")
-
-
-@dataclass(frozen=True)
-class _BucketManifest:
-    """`slots` names, for each bucket, which of its two folders is current; None if the bucket is empty."""
-
-    slots: list[int | None] = field(default_factory=lambda: [None])
-    batches: list[str] = field(default_factory=list)
-    rows_given: int = 0
-
-
-@dataclass(frozen=True)
-class BucketedTable:
-    """A table with one writer, in hash buckets of `key`, of which a batch rewrites only those that it touches.
-
-    Each bucket has two folders that take turns, and a batch takes effect when the manifest is replaced. The number of
-    buckets at least doubles when the table outgrows them, which is the only time that all are rewritten.
-    """
-
-    path: str
-    initial: DataFrame
-    key: str
-
-    def read(self) -> DataFrame:
-        slots = self._manifest().slots
-        return self._read(slots, range(len(slots)))
-
-    def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], *, afresh: bool) -> bool:
-        """Store what `combine` leaves of the old and new rows, or `afresh` of the new alone; at least one per key."""
-        current = self._manifest()
-        if batch in current.batches:
-            return False
-        rows, idle = rows.select(*self.initial.columns), [int(slot == 0) for slot in current.slots]
-        given = rows.count() + (0 if afresh else current.rows_given)
-        if given > len(idle) * ROWS_PER_BUCKET:
-            idle += [0] * (math.ceil(2 * given / ROWS_PER_BUCKET) - len(idle))
-            rows, afresh = rows if afresh else rows.union(self.read()), True
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(len(idle))).cast("int")
-        touched = [number for (number,) in rows.select(bucket).distinct().collect()]
-        slots = [None] * len(idle) if afresh else list(current.slots)
-        if touched:
-            combined = combine(self._read(slots, touched).union(rows))
-            placed = combined.withColumns({"bucket": bucket, "slot": constant_array(idle)[bucket]})
-            writer = placed.repartition("bucket").write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(claim(rows.sparkSession, self.path, "buckets"), "overwrite", ["bucket", "slot"])
-        for number in touched:
-            slots[number] = idle[number]
-        self._write(_BucketManifest(slots, [*current.batches, batch], given))
-        return True
-
-    def _write(self, manifest: _BucketManifest) -> None:
-        self._manifest_file().replace_text(json.dumps(asdict(manifest)))
-
-    def _manifest_file(self) -> RemotePath:
-        return RemotePath(self.initial.sparkSession, f"{self.path}/_manifest.json")
-
-    def _manifest(self) -> _BucketManifest:
-        return _BucketManifest(**json.loads(self._manifest_file().read_text() or "{}"))
-
-    def _read(self, slots: list[int | None], buckets: Iterable[int]) -> DataFrame:
-        folders = [f"{self.path}/buckets/bucket={own}/slot={slots[own]}" for own in buckets if slots[own] is not None]
-        return self.initial.sparkSession.read.schema(self.initial.schema).parquet(*folders) if folders else self.initial

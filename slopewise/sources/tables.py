@@ -63,13 +63,6 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return conform(spark.read.parquet(self.path(data_dir)), self.schema)
 
-    def read_files(self, spark: SparkSession, data_dir: str, files: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's files."""
-        if not files:
-            return local_table(spark, [], self.schema)
-        reader = spark.read if self.path(data_dir) in files else spark.read.option("basePath", self.path(data_dir))
-        return conform(reader.parquet(*files), self.schema)
-
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as a stream: those already there, whose schema is checked, then those that arrive."""
         path = self.path(data_dir)
@@ -79,7 +72,9 @@ class Table:
             # The file source takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{data_dir}/{{{self.name}.parquet}}"
         batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        # By default, Spark skips a new file whose time lies a week before that of the newest.
+        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+        return reader.parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:

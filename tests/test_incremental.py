@@ -1,32 +1,43 @@
 """Maintained tables read only what is new, notice corrections, and rewrite little."""
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
+from slopewise.operators import incremental
 from slopewise.operators.incremental import LatestRisk
-from slopewise.plans import profiling
+from slopewise.plans import intake_sql, profiling
 from slopewise.plans.inputs import scored_valid_forms
-from slopewise.sources import snapshots
-from slopewise.sources.deliveries import new_deliveries
 from slopewise.sources.tables import Table
+from slopewise.streaming.editions import Edition
 from tests.support import odd_tables
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
 def test_each_file_is_delivered_once_and_an_unfinished_delivery_again(spark, tmp_path):
-    table, folder = Table("numbers", "n bigint"), tmp_path / "numbers.parquet"
-    folder.mkdir()
+    table, folder = Table("numbers", "n bigint"), tmp_path / "in put" / "numbers.parquet"
+    folder.mkdir(parents=True)
 
-    def deliveries():
-        for delivery in new_deliveries(spark, table, str(tmp_path), str(tmp_path / "out")):
-            yield delivery.number, sorted(row.n for row in delivery.rows.collect()), delivery.afresh
+    def deliveries(check=int):
+        edition, seen = Edition.open(spark, table, str(folder.parent), str(tmp_path / "out")), []
+        edition.catch_up(lambda rows, number: seen.append((number, sorted(check(row.n) for row in rows.collect()))))
+        return os.path.basename(edition.folder), seen
 
     pq.write_table(pa.table({"n": [1]}), folder / "a.parquet")
-    assert next(deliveries()) == (1, [1], True)
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        deliveries(lambda n: n / 0)
     pq.write_table(pa.table({"n": [2]}), folder / "b.parquet")
-    assert list(deliveries()) == [(1, [1], True), (2, [2], False)]
-    assert list(deliveries()) == []
+    # A file that is copied in may keep a time long past.
+    os.utime(folder / "b.parquet", (1e9, 1e9))
+    assert deliveries() == ("edition-1", [(0, [1]), (1, [2])])
+    assert deliveries() == ("edition-1", [])
     pq.write_table(pa.table({"n": [3]}), folder / "a.parquet")
-    assert list(deliveries()) == [(3, [2, 3], True)]
+    assert deliveries() == ("edition-2", [(0, [2, 3])])
+    (folder / "b.parquet").unlink()
+    assert deliveries() == ("edition-3", [(0, [3])])
 
 
 def test_a_corrected_file_with_as_many_rows_changes_the_moments(spark, tmp_path):
@@ -38,12 +49,23 @@ def test_a_corrected_file_with_as_many_rows_changes_the_moments(spark, tmp_path)
         assert moments.where("col_a = 'target'").select("n", "mean_a").collect() == [(1, target)]
 
 
-def test_a_batch_with_one_patient_rewrites_one_bucket(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "ROWS_PER_BUCKET", 20)
+def test_a_small_batch_writes_only_its_own_rows(spark, odd_dir, tmp_path):
     table, forms = LatestRisk(spark, str(tmp_path)), scored_valid_forms(spark, odd_dir)
-    table.merge("few", forms.where("patient_id < 3"))
-    table.merge("more than the buckets hold", forms.where("patient_id >= 3 AND patient_id != 7"))
+    table.merge("most", forms.where("patient_id != 7 OR form_id % 2 = 0"))
+    table.compact_if_due()
+    assert all("compacted" in file for file in table.read().inputFiles())
     before = set(tmp_path.rglob("*.parquet"))
-    table.merge("one", forms.where("patient_id = 7").orderBy("form_id").limit(1))
-    assert len(before) > 4 and len(set(tmp_path.rglob("*.parquet")) - before) == 1
-    assert table.read().count() == forms.select("patient_id").dropna().distinct().count()
+    table.merge("one", forms.where("patient_id = 7"))
+    table.compact_if_due()
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before) == 1
+    assert_matches_sql(table.read().drop("submitted_at"), intake_sql.UPSERT_PATIENT_RISK, odd_dir)
+
+
+def test_a_merge_that_is_stopped_leaves_the_table_as_it_was(spark, odd_dir, tmp_path, stop_after):
+    table, forms = LatestRisk(spark, str(tmp_path)), scored_valid_forms(spark, odd_dir)
+    table.merge("first", forms.where("patient_id < 5"))
+    before = table.read().toArrow()
+    stop_after(incremental, "write_table", call=1)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        table.merge("second", forms)
+    assert_same_rows(table.read(), [row.values() for row in before.to_pylist()])

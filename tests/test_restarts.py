@@ -4,13 +4,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from slopewise.clinical import COHORT, VARIABLES
 from slopewise.operators.incremental import LatestRisk, RunningMoments
 from slopewise.plans import intake, intake_sql, live, live_sql, profiling, profiling_sql
 from slopewise.plans.inputs import scored_valid_forms
 from slopewise.sources.model_store import ModelStore
-from slopewise.sources.snapshots import BucketedTable, SnapshotTable
+from slopewise.sources.snapshots import SnapshotTable
 from tests.support import odd_tables
 from tests.support.brute_force import cohort_split, fit, r2
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -90,16 +91,16 @@ def test_the_running_fit_uses_no_row_twice(spark, given_dir, tmp_path, stop_afte
 
 
 @pytest.mark.parametrize(
-    ("job", "sql", "table", "batches"),
+    ("job", "sql", "commit", "batches"),
     [
-        (intake.upsert_patient_risk, intake_sql.UPSERT_PATIENT_RISK, BucketedTable, 5),
-        (profiling.incremental_profile_merge, profiling_sql.INCREMENTAL_PROFILE_MERGE, SnapshotTable, 4),
+        (intake.upsert_patient_risk, intake_sql.UPSERT_PATIENT_RISK, (LatestRisk, "_commit"), 5),
+        (profiling.incremental_profile_merge, profiling_sql.INCREMENTAL_PROFILE_MERGE, (SnapshotTable, "_write"), 4),
     ],
     ids=["patient risk", "moments"],
 )
-def test_a_stopped_merge_goes_on_with_the_next_batch(spark, odd_dir, tmp_path, stop_after, job, sql, table, batches):
-    commits = stop_after(table, "_write", call=2)
-    with pytest.raises(RuntimeError, match="stopped by the test"):
+def test_a_stopped_merge_goes_on_with_the_next_batch(spark, odd_dir, tmp_path, stop_after, job, sql, commit, batches):
+    commits = stop_after(*commit, call=2)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
         job(spark, odd_dir, str(tmp_path))
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), sql, odd_dir)
     assert len(commits) == batches
