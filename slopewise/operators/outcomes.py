@@ -59,10 +59,10 @@ def outcome_cube(labelled: DataFrame, categories: Sequence[str]) -> DataFrame:
     return summary.select(*categories, "n", "mean_target", "median_target", "std_target")
 
 
-def accuracy_by_month(scored: DataFrame, follow_ups: DataFrame) -> DataFrame:
-    """The errors of scored forms against their outcomes, by month of submission."""
+def accuracy_by_month(labelled: DataFrame) -> DataFrame:
+    """The errors of distinct scored forms against their outcomes, where they have one, by month of submission."""
     metrics = {"bias": bias, "rmse": rmse, "mae": mae, "r2": r2_score}
-    return with_outcome(scored, follow_ups, "left").groupBy(utc_month("submitted_at").alias("month")).agg(
+    return labelled.groupBy(utc_month("submitted_at").alias("month")).agg(
         F.count("*").alias("n_forms"),
         F.count("target").alias("n_outcomes"),
         *(metric("target", "prediccion").alias(name) for name, metric in metrics.items()),
@@ -76,10 +76,25 @@ def accuracy_by_model(labelled: DataFrame, registry: DataFrame, rules: ScoringRu
     return scored.groupBy("model_id").agg(F.count("*").alias("n_outcomes"), *metrics)
 
 
-def level_confusion(scored: DataFrame, follow_ups: DataFrame, levels: Bands) -> DataFrame:
-    """Forms by predicted and observed level, with a row for every combination."""
+def calibration_gain(calibrated: DataFrame, levels: Bands) -> DataFrame:
+    """Errors, and the share of forms that were given the level they reached, before and after calibration."""
+    stages = {"before": ("prediccion", "nivel"), "after": ("calibrated", "calibrated_nivel")}
+    figures = [
+        F.struct(
+            F.lit(stage).alias("stage"),
+            F.count(score).alias("n"),
+            *(metric("target", score).alias(metric.__name__) for metric in (bias, rmse, mae)),
+            F.avg((F.col(level) == levels.label("target")).cast("int")).alias("level_agreement"),
+        )
+        for stage, (score, level) in stages.items()
+    ]
+    return calibrated.agg(F.array(*figures).alias("stages")).select(F.inline("stages"))
+
+
+def level_confusion(labelled: DataFrame, levels: Bands) -> DataFrame:
+    """Distinct scored forms with an outcome by predicted and observed level, with a row for every combination."""
     predicted, observed = "predicted_nivel", "observed_nivel"
-    forms = with_outcome(scored, follow_ups).select(
+    forms = labelled.dropna(subset="target").select(
         levels.label("prediccion").alias(predicted), levels.label("target").alias(observed), F.lit(1).alias("n")
     )
     blanks = local_table(scored.sparkSession, product(levels.labels, levels.labels, [0]), forms.schema)

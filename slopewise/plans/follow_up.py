@@ -17,20 +17,30 @@ from slopewise.clinical import (
     VARIABLES,
 )
 from slopewise.operators import outcomes
+from slopewise.operators.discrimination import discrimination
 from slopewise.operators.evaluation import compare_candidates
 from slopewise.operators.forms import categorize, normalize
-from slopewise.operators.scoring import UNKNOWN_LEVEL_EMOJI
+from slopewise.operators.isotonic import fit_isotonic, interpolate
+from slopewise.operators.predict import predict, predict_saved
+from slopewise.operators.scoring import UNKNOWN_LEVEL_EMOJI, score_valid_forms
+from slopewise.operators.split import Holdout
 from slopewise.operators.study import Study
 from slopewise.plans.inputs import cohort_study, current_advice, current_model, scored_valid_forms, stored_models
-from slopewise.sources.model_store import ModelStore, describe_models
+from slopewise.sources.model_store import ModelStore, describe_models, served_entry
 from slopewise.sources.reports import write_table, write_tables
-from slopewise.sources.workspace import output_folder
+from slopewise.sources.workspace import materialize, output_folder
 
 
 def _valid_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return INTAKE_FORMS.read(spark, data_dir).where(INTAKE_FORM.accepts)
 
 
+def _labelled_forms(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
+    """The distinct valid forms on the model scale, with their outcomes."""
+    normalized = normalize(_valid_forms(spark, data_dir), INTAKE_FORM)
+    return outcomes.with_outcome(normalized, FOLLOW_UPS.read(spark, data_dir), how)
+
+
 def attach_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct form with its latest observed outcome, if it has one."""
     entries = INTAKE_FORMS.read(spark, data_dir).select("form_id", *FEATURES)
@@ -56,13 +66,48 @@ def outcome_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_accuracy_by_month(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The current model's errors against observed outcomes, by month of the form."""
     scored = scored_valid_forms(spark, data_dir, model_dir)
-    return outcomes.accuracy_by_month(scored, FOLLOW_UPS.read(spark, data_dir))
+    return outcomes.accuracy_by_month(outcomes.with_outcome(scored, FOLLOW_UPS.read(spark, data_dir), "left"))
 
 
 def risk_level_confusion(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The risk level that patients were given against the level they reached."""
     scored = scored_valid_forms(spark, data_dir, model_dir)
-    return outcomes.level_confusion(scored, FOLLOW_UPS.read(spark, data_dir), RISK_BANDS)
+    return outcomes.level_confusion(outcomes.with_outcome(scored, FOLLOW_UPS.read(spark, data_dir)), RISK_BANDS)
+
+
+def risk_discrimination(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How well each stored model ranks the patients who reach each risk level above those who do not."""
+    registry, thresholds = stored_models(spark, data_dir, model_dir), [band.limit for band in RISK_BANDS.bounded]
+    predicted = predict_saved(_labelled_forms(spark, data_dir), registry)
+    scored = predicted.withColumn("prediccion", RULES.local_score("prediction"))
+    measured = discrimination(scored, "model_id", "prediccion", TARGET, thresholds)
+    every_case = registry.select("model_id", F.explode(F.lit(thresholds)).alias("threshold"))
+    return every_case.join(measured, ["model_id", "threshold"], "left").fillna(0, ["n_positive", "n_negative"])
+
+
+def calibrate_risk_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Learn an order-preserving correction of the served model's scores from outcomes, and band every form again.
+
+    It writes the `calibration` as knots under the model's id, the returned `calibrated_forms`, and in `test_report`
+    what the correction gains on the fifth of the outcomes that it was not learned from. The model stays as it is.
+    """
+    folder = output_folder(spark, output_dir, "calibration")
+    served = served_entry(stored_models(spark, data_dir, model_dir))
+    scored = score_valid_forms(INTAKE_FORMS.read(spark, data_dir), served.model, RULES).select("form_id", "prediccion")
+    forms = materialize(outcomes.with_outcome(scored, FOLLOW_UPS.read(spark, data_dir), "left"))
+    holdout = Holdout(forms.dropna(subset=TARGET), "form_id")
+    fitted = fit_isotonic(holdout.train, "prediccion", TARGET)
+    knots = write_table(folder, "calibration", fitted.withColumn("model_id", F.lit(served.model_id).cast("long")))
+    split = holdout.rows.select(*forms.columns, holdout.split.alias("split"))
+    split = split.unionByName(forms.where(F.isnull(TARGET)), allowMissingColumns=True)
+    corrected = interpolate(split, "prediccion", knots, "calibrated")
+    shown = corrected.withColumn("shown", RULES.service_score("calibrated"))
+    banded = RULES.with_level(shown).withColumn("calibrated_nivel", RISK_BANDS.label("shown")).drop("shown")
+    written = write_table(folder, "calibrated_forms", banded)
+    write_table(folder, "test_report", outcomes.calibration_gain(written.where("split = 'test'"), RISK_BANDS))
+    return written.select("form_id", "split", "prediccion", "calibrated", "nivel", "calibrated_nivel")
 
 
 def retrain_on_follow_ups(
@@ -73,8 +118,7 @@ def retrain_on_follow_ups(
     It writes the new `labelled` table, and a `model` only if one of the new fits wins.
     """
     folder = output_folder(spark, output_dir, "retraining")
-    normalized = normalize(_valid_forms(spark, data_dir), INTAKE_FORM)
-    labelled = outcomes.with_outcome(normalized, FOLLOW_UPS.read(spark, data_dir)).select("form_id", *VARIABLES)
+    labelled = _labelled_forms(spark, data_dir).select("form_id", *VARIABLES)
     study = Study(write_table(folder, "labelled", labelled), "form_id", CUBIC)
     challengers = {f"degree_{degree}": model for degree, model in study.models.items()}
     scores, winner = compare_candidates(study, {"served": current_model(spark, data_dir, model_dir), **challengers})
@@ -94,14 +138,14 @@ def deploy_and_monitor_model(spark: SparkSession, data_dir: str, output_dir: str
     if store.is_empty():
         store.replace(stored_models(spark, data_dir))
     with store.release(lambda: cohort_study(spark, data_dir).best_model, keep_earlier=True):
-        normalized = normalize(_valid_forms(spark, data_dir), INTAKE_FORM)
-        labelled = outcomes.with_outcome(normalized, FOLLOW_UPS.read(spark, data_dir))
+        forms = materialize(_labelled_forms(spark, data_dir, "left").select("submitted_at", *VARIABLES))
+        scored = predict(forms, store.load()).withColumn("prediccion", RULES.local_score("prediction"))
+        accuracy = outcomes.accuracy_by_model(forms.dropna(subset=TARGET), store.registry(), RULES)
         described = describe_models(store.registry(), FEATURES, TARGET).drop("target_name")
-        measured = described.join(outcomes.accuracy_by_model(labelled, store.registry(), RULES), "model_id", "left")
         written = write_tables(
             folder,
-            report=measured.fillna({"n_outcomes": 0}),
-            accuracy_by_month=outcome_accuracy_by_month(spark, data_dir, folder),
-            level_confusion=risk_level_confusion(spark, data_dir, folder),
+            report=described.join(accuracy, "model_id", "left").fillna({"n_outcomes": 0}),
+            accuracy_by_month=outcomes.accuracy_by_month(scored),
+            level_confusion=outcomes.level_confusion(scored, RISK_BANDS),
         )
     return written["report"]

@@ -1,6 +1,17 @@
 """What the jobs over observed outcomes return, in DuckDB SQL."""
 
-from slopewise.plans.inputs_sql import CATEGORIES, FEATURES, FORMS, OUTCOMES, SCORED_FORMS, each, level, month, r2
+from slopewise.plans.inputs_sql import (
+    CATEGORIES,
+    FEATURES,
+    FORMS,
+    OUTCOMES,
+    SCORED_FORMS,
+    each,
+    level,
+    month,
+    predictions,
+    r2,
+)
 
 ATTACH_TARGET = f"""
 WITH {OUTCOMES}
@@ -40,3 +51,22 @@ counts AS (
 SELECT *, n / nullif(sum(n) OVER (PARTITION BY predicted_nivel), 0) AS share_of_predicted,
        n / nullif(sum(n) OVER (PARTITION BY observed_nivel), 0) AS share_of_observed
 FROM counts"""
+
+RISK_DISCRIMINATION = f"""
+WITH {FORMS}, {OUTCOMES},
+cases AS (SELECT model_id, unnest([100, 175, 250]) AS threshold FROM saved_models),
+ranked AS (
+    SELECT *, target >= threshold AS positive,
+           count(*) FILTER (target < threshold) OVER (rising RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+               + count(*) FILTER (target < threshold) OVER (rising RANGE CURRENT ROW) / 2 AS beaten,
+           avg((target >= threshold)::INT) OVER (rising RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS purity
+    FROM (SELECT *, least(346, greatest(25, p)) AS score
+          FROM ({predictions("(FROM normalized WHERE is_valid)", "form_id")}))
+    JOIN outcomes USING (form_id) JOIN cases USING (model_id)
+    WINDOW rising AS (PARTITION BY model_id, threshold ORDER BY round(score, 10)))
+SELECT model_id, threshold, count(*) FILTER (positive) AS n_positive, count(*) FILTER (NOT positive) AS n_negative,
+       sum(beaten) FILTER (positive) / nullif(n_positive * n_negative, 0) AS auc,
+       avg(purity) FILTER (positive) AS average_precision,
+       avg((score >= threshold)::INT) FILTER (positive) AS sensitivity,
+       avg((score < threshold)::INT) FILTER (NOT positive) AS specificity
+FROM cases LEFT JOIN ranked USING (model_id, threshold) GROUP BY model_id, threshold"""
