@@ -10,6 +10,8 @@ from slopewise.functions.columns import look_up
 from slopewise.functions.numeric import is_finite
 from slopewise.operators import bootstrap, evaluation, importance, influence, residuals, uncertainty, validation
 from slopewise.operators.correlation import Correlations
+from slopewise.operators.local_effects import accumulated_effects
+from slopewise.operators.normality import moment_normality
 from slopewise.operators.predict import predict_saved
 from slopewise.operators.profile import histogram
 from slopewise.operators.scored_split import ScoredSplit
@@ -195,3 +197,14 @@ def approx_qq_points(spark: SparkSession, data_dir: str, model_dir: str | None =
     predicted = predict_saved(complete_cohort(spark, data_dir), stored_models(spark, data_dir, model_dir))
     errors = predicted.withColumn("residual", F.col(TARGET) - F.col("prediction"))
     return residuals.sketched_qq_points(errors, "model_id")
+
+
+def residual_moment_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's test residuals are normal, by skewness and kurtosis, which holds for any number of rows."""
+    tests = moment_normality(residuals.holdout_residuals(cohort_study(spark, data_dir)), "degree", "residual")
+    return tests.withColumn("p_value", F.round("p_value", 4))
+
+
+def accumulated_local_effects(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How each feature moves each stored model's prediction, among the patients who really have such values."""
+    return accumulated_effects(COHORT.read(spark, data_dir), FEATURES, stored_models(spark, data_dir, model_dir))

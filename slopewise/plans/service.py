@@ -11,7 +11,8 @@ from slopewise.clinical import API_REQUESTS, CLINICS, COHORT, FEATURES, REQUEST,
 from slopewise.functions.numeric import is_finite
 from slopewise.model import Model
 from slopewise.operators import monitoring, requests
-from slopewise.operators.predict import predict_saved
+from slopewise.operators.imputation import impute
+from slopewise.operators.predict import predict, predict_saved
 from slopewise.operators.scoring import (
     Advice,
     answer_requests,
@@ -32,7 +33,7 @@ from slopewise.plans.inputs import (
     stored_models,
 )
 from slopewise.sources.model_store import ModelStore, describe_models, newest_models
-from slopewise.sources.reports import ACCEPTED, QUARANTINE, deliver, on_route, write_json_lines
+from slopewise.sources.reports import ACCEPTED, QUARANTINE, deliver, on_route, write_json_lines, write_table
 from slopewise.sources.tables import local_table
 from slopewise.sources.workspace import materialize, output_folder
 from slopewise.streaming.sinks import StreamRun
@@ -196,3 +197,16 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_request_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each incoming feature per month, in one pass over the log."""
     return monitoring.monthly_quartiles(logged_valid_requests(spark, data_dir), FEATURES)
+
+
+def impute_then_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Estimate each missing feature from the patient's others, and score every row instead of dropping some.
+
+    It writes the table `completed`, whose column `estimated` names the values that were filled in.
+    """
+    completed = impute(COHORT.read(spark, data_dir).select("row_id", *FEATURES), FEATURES)
+    scored = predict(completed, current_model(spark, data_dir, model_dir))
+    banded = scored.withColumn("nivel", RULES.levels.label("prediction"))
+    return write_table(output_folder(spark, output_dir, "imputation"), "completed", banded).drop("estimated")
