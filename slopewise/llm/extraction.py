@@ -5,13 +5,13 @@ there. Large, frequent classes that are ordered and nested alike in those pages
 between their tokens are the slots. The article is the slot that holds most of the host's changing text.
 
 Each of the three passes works page by page and aggregates by host and token, so no host's pages meet in one task.
+A page looks up only its own tokens, so its cost does not depend on the size of its host's template.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slopewise.llm import frames
 from slopewise.llm.arrays import offsets, slices, strings
-from slopewise.llm.frames import as_id, as_text, broadcast_if_small
+from slopewise.llm.frames import as_id, as_text, lookup_by
 from slopewise.llm.markup import PAGE_START, Page, read_page
 from slopewise.llm.slots import Entry, Slots, Template, class_layouts
 from slopewise.llm.urls import host_of
@@ -33,6 +34,11 @@ MIN_SUPPORT = 0.2
 MIN_AGREEMENT = 0.8
 
 _TOKEN_FIELDS = ("token", "token_class", "support", "weight")
+# What an entry of a template takes in a Python worker.
+_ENTRY_BYTES = 256
+
+# Makes rows of a page and of the part of its host's template that concerns it.
+_Work = Callable[[Page, Template], Iterable[tuple]]
 
 
 def extract_main_text(
@@ -48,13 +54,14 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and each block is a line.
 
     Pages of any length are read whole. Null html and pages without an article give an empty text. Pages without a
-    host count as one site, and a page whose host has no template is judged by its own slots. Repeated rows and null
-    ids come back as they are, other columns are ignored, and an empty table gives an empty result.
+    host count as one site, and a page whose host has no template is judged by its own slots. Slots that tie are kept
+    together, since neither outweighs the other. Repeated rows and null ids come back as they are, other columns are
+    ignored, and an empty table gives an empty result.
     """
     if templates is None:
         templates = deduce_templates(pages, url_column, html_column)
     rows = pages.select(as_id(id_column).alias("page_id"), *_site_columns(url_column, html_column))
-    return _per_page(_with_templates(rows, templates), ["page_id", "url"], _article, "text string")
+    return _against(templates, rows, ["page_id", "url"], _article, "text string")
 
 
 def deduce_templates(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -66,7 +73,7 @@ def deduce_templates(pages: DataFrame, url_column: str = "url", html_column: str
     rows = pages.select(*_site_columns(url_column, html_column))
     observed = "token long, token_class long, support long, order long, nested_after long, weight double"
     return (
-        _per_page(_with_templates(rows, _frequent_classes(rows)), ["host"], _observe_classes, observed)
+        _against(_frequent_classes(rows), rows, ["host"], _observe_classes, observed)
         .groupBy("host", "token", "token_class", "support", "order", "nested_after")
         .agg(F.count("*").alias("agreeing"), F.avg("weight").alias("weight"))
         .where(F.col("agreeing") >= MIN_AGREEMENT * F.col("support"))
@@ -84,10 +91,8 @@ def _frequent_classes(rows: DataFrame) -> DataFrame:
 
     A token's occurrence vector is never gathered. The sum of a hash of each page and count stands for it.
     """
-    no_template = F.lit(None).cast("array<struct<token: long>>")
-    pages = rows.select("host", F.xxhash64("url", "html").alias("page"), "html", no_template.alias("template"))
     vectors = (
-        _per_page(pages, ["host", "page"], _count_tokens, "token long, n long, parent long, content long")
+        _tokens(rows)
         .groupBy("host", "token")
         .agg(
             F.count("*").alias("support"),
@@ -107,30 +112,47 @@ def _frequent_classes(rows: DataFrame) -> DataFrame:
     return large.selectExpr("host", "explode(tokens) AS token", "token_class", "support", "0D AS weight")
 
 
-def _with_templates(rows: DataFrame, tokens: DataFrame) -> DataFrame:
-    by_host = tokens.groupBy("host").agg(F.collect_list(F.struct(*_TOKEN_FIELDS)).alias("template"))
-    return rows.join(broadcast_if_small(by_host, F.octet_length("host") + 48 * F.size("template")), "host", "left")
+def _page_digest() -> Column:
+    return F.xxhash64("url", "html")
+
+
+def _tokens(rows: DataFrame) -> DataFrame:
+    counted = "token long, n long, parent long, content long"
+    return _per_page(rows.withColumn("page", _page_digest()), ["host", "page"], _count_tokens, counted, {})
+
+
+def _against(templates: DataFrame, rows: DataFrame, carried: list[str], work: _Work, made: str) -> DataFrame:
+    """`_per_page` with the hosts' templates: sent to every task if they are small, and else joined token by token."""
+    entries = materialize(templates.select("host", *_TOKEN_FIELDS))
+    if (entries.agg(F.sum(F.octet_length("host") + _ENTRY_BYTES)).first()[0] or 0) <= frames.BROADCAST_BYTES:
+        by_host = defaultdict(dict)
+        for host, token, *entry in entries.collect():
+            by_host[host][token] = Entry(*entry)
+        return _per_page(rows, carried, work, made, by_host)
+    matched = _tokens(rows).select("host", "page", "token").join(entries.hint("merge"), ["host", "token"])
+    own = lookup_by(matched, ["host", "page"], F.collect_set(F.struct(*_TOKEN_FIELDS)).alias("template"))
+    return _per_page(rows.withColumn("page", _page_digest()).join(own, ["host", "page"], "left"), carried, work, made)
 
 
 def _per_page(
-    rows: DataFrame, carried: list[str], work: Callable[[Page, Template], Iterable[tuple]], made: str
+    rows: DataFrame, carried: list[str], work: _Work, made: str, by_host: Mapping[str, Template] | None = None
 ) -> DataFrame:
-    """The rows that `work` makes of each page's `html` and `template`, each after the page's `carried` columns."""
+    """The rows that `work` makes of each page, after its `carried` columns. Without `by_host`, it has a `template`."""
     columns = StructType([*rows.select(*carried).schema, *StructType.fromDDL(made)])
-    task = partial(_work_through, carried, work, to_arrow_schema(columns))
-    return rows.select(*carried, "html", "template").mapInArrow(task, columns)
-
-
-def _work_through(
-    carried: list[str],
-    work: Callable[[Page, Template], Iterable[tuple]],
-    schema: pa.Schema,
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for part in (part for batch in batches for part in slices(batch)):
-        pages = zip(strings(part["html"]), _templates(part["template"]), *(part[name].to_pylist() for name in carried))
-        if made := [(*own, *row) for html, template, *own in pages for row in work(read_page(html), template)]:
-            yield pa.record_batch([list(column) for column in zip(*made)], schema)
+    schema = to_arrow_schema(columns)
+
+    def work_through(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch)):
+            if by_host is None:
+                templates = _templates(part["template"])
+            else:
+                templates = (by_host.get(host, {}) for host in strings(part["host"]))
+            pages = zip(strings(part["html"]), templates, *(part[name].to_pylist() for name in carried))
+            if found := [(*own, *row) for html, template, *own in pages for row in work(read_page(html), template)]:
+                yield pa.record_batch([list(column) for column in zip(*found)], schema)
+
+    read = dict.fromkeys([*carried, "html", "template" if by_host is None else "host"])
+    return rows.select(*read).mapInArrow(work_through, columns)
 
 
 def _templates(column: pa.ListArray) -> Iterator[Template]:

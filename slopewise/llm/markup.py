@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -26,12 +27,15 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
-
-# HTML's elements that stay within a line, those that have no content, and those that another start tag ends.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label link mark meta nobr "
-    "picture q ruby s samp select small source span strike strong sub sup svg time tt u var wbr".split()
+# Python refuses to read very long numbers. Eight digits already lie beyond the last character.
+_DECIMAL_REFERENCE = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
+
+# HTML's elements that begin a line, those that have no content, and those that another start tag ends. As in a browser,
+# an unknown element stays within its line.
+_BLOCKS = frozenset(
+    "address article aside audio blockquote body br canvas caption center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html iframe legend li main menu nav "
+    "noscript object ol p pre search section summary table tbody td template tfoot th thead tr ul video".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY = {
@@ -45,28 +49,49 @@ _ENDED_BY = {
     "head": ("body", "article", "div", "h1", "header", "main", "nav", "p", "section", "table"),
 }
 
-# Elements that never hold an article, and the words by which a class, id or role says the same.
+# Elements that never hold an article, and those that are part of a text whatever their names say.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer head iframe menu nav noscript object select svg template video".split()
+    "annotation aside audio button canvas dialog footer head iframe menu nav noscript object search select svg "
+    "template video".split()
 )
+_NEVER_FURNITURE = frozenset("body h1 h2 h3 h4 h5 h6 html main tfoot th thead".split())
+
+# The words of a class, id or role that mark furniture; those that may do so but are also topics; and those that only
+# say what kind of box an element is, or where it stands.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments contentinfo disqus footer masthead "
+    "nav navbar newsletter pager pagination popup promo sidebar signup sponsored toolbar topbar widget".split()
+)
+_AMBIGUOUS_WORDS = frozenset(
+    "advertising alert banner complementary consent cookie cookies gdpr header menu modal navigation notice "
+    "recommended related replies reply share sharing social sponsor subscribe".split()
 )
+_BOX_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content form global icons inner item items "
+    "left link links list main page panel post posts primary right section site slot stories thread tools top unit "
+    "wrap wrapper".split()
+)
+
+
+class Naming(IntEnum):
+    """How clearly a name marks furniture: `share-price` hints, `has-sidebar` suggests and `share-buttons` tells."""
+
+    NEUTRAL = 0
+    HINTS = 1
+    SUGGESTS = 2
+    TELLS = 3
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element. It is `barred` if it cannot hold the article, and `suspect` if its name says it does not."""
+    """A block element. It is `barred` if it cannot hold the article; `naming` is how clearly its names say so."""
 
     tag: str
     label: str
     token: int
     parent: Element | None
     barred: bool = False
-    suspect: bool = False
+    naming: Naming = Naming.NEUTRAL
 
 
 class Block(NamedTuple):
@@ -103,14 +128,30 @@ def read_page(html: str) -> Page:
     return reader.page
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """A tag's label, which leaves out numbers as they vary from page to page, and whether it is barred or suspect."""
+def _describe(tag: str, attributes: str) -> tuple[str, bool, Naming]:
+    """A tag's label, which leaves out numbers as they vary from page to page, whether it is barred, and its naming."""
+    naming = Naming.TELLS if tag == "form" else Naming.HINTS if tag == "header" else Naming.NEUTRAL
+    if not attributes:
+        return tag, tag in _FURNITURE_TAGS, naming
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
     unseen = "hidden" in values or values.get("aria-hidden") == "true" or _UNSEEN_STYLE.search(values.get("style", ""))
-    named = tag not in ("html", "body", "main") and not _FURNITURE_WORDS.isdisjoint(words)
-    return " ".join([tag, *words]), tag in _FURNITURE_TAGS or bool(unseen), named or tag in ("form", "header")
+    label = [tag]
+    for attribute in ("class", "id", "role"):
+        for name in values.get(attribute, "").split():
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            label, naming = label + words, max(naming, _naming(set(words) - _BOX_WORDS, attribute))
+    barred = tag in _FURNITURE_TAGS or bool(unseen)
+    return " ".join(label), barred, Naming.NEUTRAL if tag in _NEVER_FURNITURE else naming
+
+
+def _naming(words: set[str], attribute: str) -> Naming:
+    """An id is often made from a heading, so one word of it says little. Articles and tables have headers too."""
+    marking = words & _FURNITURE_WORDS | words & _AMBIGUOUS_WORDS
+    if not marking:
+        return Naming.NEUTRAL
+    if marking == words != {"header"}:
+        return Naming.TELLS
+    return Naming.SUGGESTS if attribute != "id" and marking & _FURNITURE_WORDS else Naming.HINTS
 
 
 class _Frame(NamedTuple):
@@ -133,12 +174,12 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if text and not self._frames[-1].muted:
-            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+            text = unescape(_DECIMAL_REFERENCE.sub(r"\1", text) if "&#" in text else text)
             self._texts.append(text)
             self._linked += len(text) * self._frames[-1].linked
 
     def open(self, tag: str, attributes: str) -> None:
-        inline = tag in _INLINE or (self._frames[-1].muted and (self._depths["svg"] or self._depths["select"]))
+        inline = tag not in _BLOCKS or (self._frames[-1].muted and (self._depths["svg"] or self._depths["select"]))
         if not inline:
             self._end_block()
             while tag != "br" and ((last := self._frames[-1].element.tag) == "p" or tag in _ENDED_BY.get(last, ())):
@@ -146,11 +187,11 @@ class _Reader:
         if tag in _VOID or (attributes.endswith("/") and attributes[-2:-1] in ("", " ", '"', "'")):
             return
         _, element, linked, muted = self._frames[-1]
-        label, barred, suspect = _describe(tag, attributes)
+        label, barred, naming = _describe(tag, attributes)
         if inline:
-            muted = muted or barred or (suspect and not (self._depths["pre"] or self._depths["code"]))
+            muted = muted or barred or (naming == Naming.TELLS and not (self._depths["pre"] or self._depths["code"]))
         else:
-            element = Element(tag, label, self._role(element, label), element, barred, suspect)
+            element = Element(tag, label, self._role(element, label), element, barred, naming)
             self.page.elements.append(element)
             self.page.tokens.append(element.token)
         self._depths[tag].append(len(self._frames))
@@ -160,7 +201,7 @@ class _Reader:
         depths = self._depths[tag]
         if depths:
             frame = self._frames[depths[-1]]
-            if tag not in _INLINE or frame.muted or frame.element is self._frames[-1].element:
+            if tag in _BLOCKS or frame.muted or frame.element is self._frames[-1].element:
                 self.close_from(depths[-1])
         elif tag in ("p", "br"):
             self._end_block()

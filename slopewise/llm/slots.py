@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import xxhash
 
-from slopewise.llm.markup import Block, Element, Page
+from slopewise.llm.markup import Block, Element, Naming, Page
 
 # Fixed text weighs this much, so that pages which are all copies of one article still have a heaviest slot.
 _FIXED_TEXT_WEIGHT = 0.01
@@ -21,6 +21,7 @@ _MENU_PLAIN_SHARE = 0.2
 
 _CONTAINERS = frozenset("article body center div form html main section table tbody td tr".split())
 _PROSE = frozenset("blockquote h2 h3 p pre".split())
+_LABELS = frozenset("caption dt h1 h2 h3 h4 h5 h6 td th".split())
 
 
 class Entry(NamedTuple):
@@ -98,15 +99,26 @@ class Slots:
         """The blocks of the main slot with its headline, without the furniture and the template's own text in it."""
         region = self._main_slot()
         inside, shown = _below(self._page, region, set()), _below(self._page, region, self._furniture)
-        blocks = [block for block in self._page.blocks if block.element in shown]
-        if sum(len(block.text) for block in blocks if self._is_fixed(block)) < self._usual_weight(region[0]):
-            blocks = [block for block in blocks if not self._is_fixed(block)]
+        blocks = self._without_fixed([block for block in self._page.blocks if block.element in shown])
         if region[0].tag != "article":
             blocks = [block for block in blocks if not self._is_menu_entry(block)]
         if blocks and not any(block.element.tag == "h1" for block in blocks):
             blocks = self._headlines_before(blocks[0], inside)[-1:] + blocks
         return [block.text for block in blocks]
 
+    def _without_fixed(self, blocks: list[Block]) -> list[Block]:
+        """Drop the template's own text, but for a heading or cell that introduces changing text, as `Ingredients` does.
+
+        Where no running text changes, the pages are copies of one article, which stays whole.
+        """
+        if all(self._is_fixed(block) for block in blocks if block.element.tag != "h1"):
+            return blocks
+        kept, next_stays = [], False
+        for block in reversed(blocks):
+            next_stays = not self._is_fixed(block) or (next_stays and block.element.tag in _LABELS)
+            kept += [block] * next_stays
+        return kept[::-1]
+
     def _main_slot(self) -> list[Element]:
         """Go down from the page into the heaviest slot, for as long as one clearly outweighs the rest.
 
@@ -173,20 +185,32 @@ class Slots:
 
 
 def _furniture(page: Page) -> set[Element]:
-    """The barred and the suspect elements, except suspects that wrap a landmark and most of the page's text."""
-    plain = Counter()
+    """The barred elements and those named as furniture, unless they wrap a landmark and most of the page's text.
+
+    A name that only hints does not count for plain text that stands in an article or beside prose.
+    """
+    plain, linked, among_prose = Counter(), Counter(), set()
     for block in page.blocks:
         plain[block.element] += block.plain
+        linked[block.element] += len(block.text) - block.plain
+        if block.element.tag in _PROSE and block.element.parent.tag not in ("", "body"):
+            among_prose.add(block.element.parent)
     articles = [element for element in page.elements if element.tag == "article"]
     landmarks = {*articles[:1], *(element for element in page.elements if element.tag in ("h1", "main"))}
+    in_text = _below(page, [*articles, *landmarks, *among_prose], set())
     for element in reversed(page.elements[1:]):
         if not element.barred:
             plain[element.parent] += plain[element]
+            linked[element.parent] += linked[element]
             if element in landmarks:
                 landmarks.add(element.parent)
-    wrappers = {element for element in landmarks if 2 * plain[element] > plain[page.elements[0]]}
-    wrappers -= {element for element in wrappers if element.tag == "header"}
-    return {element for element in page.elements if element.barred or (element.suspect and element not in wrappers)}
+
+    def is_named(element: Element) -> bool:
+        if element.naming == Naming.HINTS and element in in_text and plain[element] >= linked[element]:
+            return False
+        return not (element in landmarks and 2 * plain[element] > plain[page.elements[0]] and element.tag != "header")
+
+    return {element for element in page.elements if element.barred or (element.naming and is_named(element))}
 
 
 def _below(page: Page, tops: list[Element], closed: set[Element]) -> set[Element]:
