@@ -12,19 +12,20 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import quoted
 from slopewise.llm.arrays import lists, map_slices, offsets, ranks_in_runs
 from slopewise.llm.frames import as_id
 from slopewise.llm.router import Router
+from slopewise.sources.tables import local_table
 from slopewise.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -59,15 +60,19 @@ def nearest_neighbours(
     """`(query_id, rank, vec_id, score)` for the `k` nearest rows found for each query, or all rows if there are fewer.
 
     The score is the inner product in double precision. Ranks start at 1, ties go to the smaller id, and a query never
-    finds its own id. Rows and queries take no part if their id is null, or if their vector is null, zero, holds a
-    null or non-finite number, or has another length than most rows. Of rows with the same id, the one with the
-    smallest vector counts. Other columns are ignored, and if either table is empty so is the result.
+    finds its own id. Rows and queries take no part if their id is null, or if their vector is null, zero or holds a
+    null or non-finite number. A query is compared with the rows of its own length, each length in an index of its own.
+    Of rows with the same id, the one with the smallest vector counts. Other columns are ignored, and if either table
+    is empty so is the result.
     """
-    index = PartitionIndex.build(usable_vectors(rows, id_column, vector_column), sample_rows)
-    asked = materialize(usable_vectors(queries, id_column, vector_column))
-    probing = index.calibrate(asked, k, target_recall)
-    logger.info("Probing %d of %d partitions, for a recall of %.3f", probing.probes, len(index.sizes), probing.recall)
-    return index.search(asked, k, probing.probes).drop("partition")
+    vectors, asked = (materialize(usable_vectors(table, id_column, vector_column)) for table in (rows, queries))
+    found = [local_table(rows.sparkSession, [], "query_id long, rank int, vec_id long, score double")]
+    for (length,) in asked.select(F.size("vector")).distinct().collect():
+        index = PartitionIndex.build(vectors.where(F.size("vector") == length), sample_rows)
+        probes, recall = index.calibrate(asked, k, target_recall)
+        logger.info("Probing %d of %d partitions, for a recall of %.3f", probes, len(index.sizes), recall)
+        found.append(index.search(asked, k, probes).drop("partition"))
+    return reduce(DataFrame.union, found)
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:

@@ -61,3 +61,9 @@ def test_odd_rows_take_no_part_and_few_rows_are_all_returned(spark):
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_without_other_rows_there_are_no_neighbours(spark, rows):
     assert nearest_neighbours(frame(spark, rows, VECTORS), frame(spark, [(1, [1.0])], VECTORS), k=3).collect() == []
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rows = frame(spark, [*((at, [1.0, at]) for at in range(3)), (20, [1.0, 2.0, 3.0]), (21, [1.0, 1.0, 1.0])], VECTORS)
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=1)
+    assert sorted(found.collect()) == [(0, 1, 1, 1.0), (20, 1, 21, 6.0)]
