@@ -12,7 +12,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.frames import as_id, as_text, broadcast_if_small, document_key, keyed_rows
+from slopewise.llm import frames
+from slopewise.llm.frames import as_id, as_text, broadcast_if_small, document_key, keyed_rows, lookup_by
+from slopewise.sources.workspace import materialize
 
 # Scripts that put no spaces between words. None has a letter below U+0E00, which spares most text the look-up.
 _UNSPACED = r"[[^\x00-\x{DFF}]&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
@@ -20,6 +22,9 @@ _UNSPACED = r"[[^\x00-\x{DFF}]&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}
 # each character with its marks counts as a word.
 _WORD = rf"[[\p{{L}}\p{{M}}\p{{N}}]&&[^{_UNSPACED}]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 
+# The sieve for a large benchmark has at most two to this power words of 64 bits, which bounds its broadcast.
+_SIEVE_BITS = 20
+
 
 def _hashed_positions(mask: str) -> list[int]:
     return [at for at, mark in enumerate(mask) if mark == "1"]
@@ -64,7 +69,17 @@ class SpacedSeeds:
         return self.masks if length == self.window else ("1" * (length // (self.tolerated(length) + 1)),)
 
 
+@dataclass(frozen=True)
+class Chance:
+    """An item of at most `words` is met by chance if more than `documents`, and more than a `share` of all, hold it."""
+
+    words: int = 7
+    documents: int = 5
+    share: float = 1e-6
+
+
 DEFAULT_SEEDS = SpacedSeeds()
+DEFAULT_CHANCE = Chance()
 
 
 def find_overlaps(
@@ -73,20 +88,19 @@ def find_overlaps(
     id_column: str = "doc_id",
     text_column: str = "text",
     seeds: SpacedSeeds = DEFAULT_SEEDS,
+    chance: Chance = DEFAULT_CHANCE,
 ) -> DataFrame:
-    """One row `(doc_id, item_id, start, stop)` for each alignment of a document with a benchmark item.
+    """One row `(doc_id, item_id, start, stop, n_documents, by_chance)` for each alignment of a document with an item.
 
     `benchmark` has the columns `item_id` and `text`. Case is ignored. `start` and `stop` count words from zero and
     enclose the verified seeds. A passage that several items share is credited to the smallest `item_id`. Null and
     empty texts overlap nothing, repeated rows count once, and null ids are reported as null. Texts of any length
     are searched whole, other columns are ignored, and if either table is empty so is the result.
 
-    Every item that has a word is looked for, so an item of one common word overlaps all texts that use the word.
+    Every item that has a word is looked for. `n_documents` counts the documents that overlap the item, and `by_chance`
+    marks the overlaps of an item that is too short and common to show a leak.
     """
-    hits = _verified_hits(docs, benchmark, id_column, text_column, seeds)
-    alignments = hits.groupBy("key", "item_id", F.col("at") - F.col("item_at"))
-    spans = alignments.agg(F.min("at").alias("start"), F.max(F.col("at") + F.col("span")).alias("stop"))
-    return spans.select("key.doc_id", "item_id", "start", "stop")
+    return _overlaps(docs, benchmark, id_column, text_column, seeds, chance).select("key.doc_id", "*").drop("key")
 
 
 def drop_contaminated(
@@ -95,15 +109,30 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
     seeds: SpacedSeeds = DEFAULT_SEEDS,
+    chance: Chance = DEFAULT_CHANCE,
 ) -> DataFrame:
-    """The rows for which `find_overlaps` finds nothing, with all their columns. Each is judged by its own text."""
-    leaked = _verified_hits(docs, benchmark, id_column, text_column, seeds).select("key").distinct()
+    """The rows that overlap the benchmark at most by chance, with all their columns. Each is judged by its own text."""
+    overlaps = _overlaps(docs, benchmark, id_column, text_column, seeds, chance)
+    leaked = overlaps.where("NOT by_chance").select("key").distinct()
     rows = keyed_rows(docs, id_column, text_column)
     return rows.join(broadcast_if_small(leaked, F.lit(48)), "key", "left_anti").select("row.*")
 
 
-def _seeded(texts: DataFrame, key: Column, text: Column, seeds: SpacedSeeds) -> DataFrame:
-    """A row for each mask at each word: the `seed`, and the `context` that windows around it can cover."""
+def _overlaps(
+    docs: DataFrame, benchmark: DataFrame, id_column: str, text_column: str, seeds: SpacedSeeds, chance: Chance
+) -> DataFrame:
+    texts = docs.select(document_key(id_column, text_column).alias("key"), as_text(text_column).alias("text"))
+    alignments = _verified_hits(texts, benchmark, seeds).groupBy("key", "item_id", "compared", F.expr("at - item_at"))
+    spans = materialize(alignments.agg(F.expr("min(at) AS start"), F.expr("max(at + span) AS stop")))
+    spans = spans.withColumn("item", F.struct("item_id", "compared"))
+    counted = spans.join(lookup_by(spans, ["item"], F.count_distinct("key").alias("n_documents")), "item")
+    is_common = F.col("n_documents") > max(chance.documents, chance.share * docs.count())
+    by_chance = (is_common & (F.col("compared") <= chance.words)).alias("by_chance")
+    return counted.select("key", "item_id", "start", "stop", "n_documents", by_chance)
+
+
+def _seeded(texts: DataFrame, key: Column, text: Column, seeds: SpacedSeeds, places: str | None = None) -> DataFrame:
+    """A row for each mask at each word, or only at `places`: the `seed`, and the `context` that its windows cover."""
     padding = F.array_repeat(F.lit(None).cast("string"), seeds.reach)
     words = F.concat(padding, F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
     hashes = [
@@ -112,11 +141,11 @@ def _seeded(texts: DataFrame, key: Column, text: Column, seeds: SpacedSeeds) ->
     ]
     n_words = F.size("words") - seeds.reach
     return (
-        texts.select(key.alias("key"), words.alias("words"))
-        .select("*", F.explode(F.sequence(F.lit(0), n_words)).alias("at"))
+        texts.select(key.alias("key"), words.alias("words"), *filter(None, [places]))
+        .select("*", F.explode(places or F.sequence(F.lit(0), n_words)).alias("at"))
         .select("*", F.posexplode(F.array(*hashes)).alias("mask", "seed"))
         .withColumns({"n_words": n_words, "context": F.slice("words", F.col("at") + 1, seeds.reach + seeds.window)})
-        .drop("words")
+        .select("key", "at", "mask", "seed", "n_words", "context")
     )
 
 
@@ -132,6 +161,7 @@ def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, Sp
         .withColumn("span", F.get(F.lit([len(mask) for mask in masks]), "mask"))
         .where(F.expr("at + span <= n_words") & (compared * len(masks) + F.col("mask")).isin(usable))
         .withColumn("needed", F.get(F.lit([n - seeds.tolerated(n) for n in range(seeds.window + 1)]), compared))
+        .withColumn("compared", compared)
     )
     return seeded, extended
 
@@ -139,28 +169,39 @@ def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, Sp
 def _index(item_seeds: DataFrame) -> DataFrame:
     """The benchmark's seeds, once for each distinct context."""
     return (
-        item_seeds.groupBy("seed", "span", "needed", F.col("context").alias("item_context"))
+        item_seeds.groupBy("seed", "span", "needed", "compared", F.col("context").alias("item_context"))
         .agg(F.expr("min(struct(key AS item_id, at AS item_at)) AS first"))
-        .select("seed", "span", "needed", "item_context", "first.*")
+        .select("seed", "span", "needed", "compared", "item_context", "first.*")
     )
 
 
-def _verified_hits(
-    docs: DataFrame, benchmark: DataFrame, id_column: str, text_column: str, seeds: SpacedSeeds
-) -> DataFrame:
-    """The seeds that a document shares with an item, once for each window around them that has enough equal words.
+def _hits(texts: DataFrame, wanted: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The rows of `_seeded` where a seed is among the stored `wanted` ones. No other context is ever shuffled.
 
-    The bare seeds are joined first. They are far smaller than the index, so they can still be broadcast for a
-    benchmark whose index cannot, and then only the hits are shuffled.
+    Seeds too many to broadcast are sifted by a Bloom filter with three bits in a word. What passes is joined without
+    its context, which is fetched for the hits alone.
     """
+    seeded = _seeded(texts, F.col("key"), F.col("text"), seeds)
+    if 8 * wanted.count() <= frames.BROADCAST_BYTES:
+        return seeded.join(F.broadcast(wanted), "seed", "left_semi")
+    word = F.shiftrightunsigned("seed", 64 - _SIEVE_BITS).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bits).alias("set")))
+    passed = seeded.select("key", "at", "seed", word).join(sieve, "word").where(bits.bitwiseAND(F.col("set")) == bits)
+    hits = passed.select("key", "at", "seed").join(wanted.hint("merge"), "seed", "left_semi")
+    places = lookup_by(hits, ["key"], F.collect_set("at").alias("places"))
+    located = texts.join(broadcast_if_small(places, 64 + 4 * F.size("places")), "key")
+    return _seeded(located, F.col("key"), F.col("text"), seeds, "places")
+
+
+def _verified_hits(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The seeds that a text shares with an item, once for each window around them that has enough equal words."""
     index_bytes = F.expr("64 + 16 * size(item_context) + octet_length(array_join(item_context, ''))")
     item_seeds, seeds = _item_seeds(benchmark, seeds)
     index = broadcast_if_small(_index(item_seeds), index_bytes)
-    bare = item_seeds.select("seed").distinct()
     equal = " + ".join(f"if(get(context, lag + {i}) = get(item_context, lag + {i}), 1, 0)" for i in range(seeds.window))
     return (
-        _seeded(docs, document_key(id_column, text_column), as_text(text_column), seeds)
-        .join(broadcast_if_small(bare, F.lit(8)), "seed", "left_semi")
+        _hits(texts, materialize(item_seeds.select("seed").distinct()), seeds)
         .join(index, "seed")
         .select("*", F.explode(F.sequence(F.col("span") + seeds.reach - seeds.window, F.lit(seeds.reach))).alias("lag"))
         .where(f"{equal} >= needed")

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from slopewise.llm import frames
+from slopewise.llm import decontamination, frames
 from slopewise.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps
 from tests.llm.support import frame, prose, unordered, with_clashing_columns, words
 
@@ -82,7 +82,7 @@ def test_odd_rows(spark):
     ]
     table = with_clashing_columns(frame(spark, docs), "key", "row", "seed", "item_id", "words")
     benchmark = frame(spark, items, ITEMS)
-    assert unordered(find_overlaps(table, benchmark).collect()) == unordered(
+    assert unordered(row[:4] for row in find_overlaps(table, benchmark).collect()) == unordered(
         [(3, 5, 0, 30), (4, 5, 100_000, 100_030), (None, 5, 0, 30), (6, None, 2, 11), (7, None, 0, 8), (8, 8, 0, 7)]
     )
     kept = drop_contaminated(table, benchmark)
@@ -100,3 +100,22 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused(masks):
     with pytest.raises(ValueError):
         SpacedSeeds(masks=masks)
+
+
+def test_a_common_short_item_is_reported_but_drops_nothing(spark):
+    items = frame(spark, [(1, "The"), (2, "Zugzwang"), (3, " ".join(ITEM))], ITEMS)
+    endings = ["zugzwang"] * 2 + [" ".join(ITEM)] * 10 + [""] * 18
+    docs = frame(spark, [(at, f"{prose(at + 9, 9)} the {ending}") for at, ending in enumerate(endings)])
+    reported = find_overlaps(docs, items).groupBy("item_id", "n_documents", "by_chance").count()
+    assert sorted(reported.collect()) == [(1, 30, True, 30), (2, 2, False, 2), (3, 10, False, 10)]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, items).collect()) == list(range(12, 30))
+
+
+def test_seeds_too_many_to_broadcast_are_joined_without_their_context(spark, monkeypatch):
+    stored, materialize = [], frames.materialize
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(frames, "materialize", lambda df: stored.append(df) or materialize(df))
+    texts, wanted = frame(spark, [(1, prose(1, 40))], "key long, text string"), frame(spark, [(5,)], "seed long")
+    assert decontamination._hits(texts, wanted, SpacedSeeds()).collect() == []
+    (plan,) = (df._jdf.queryExecution().optimizedPlan().toString() for df in stored)
+    assert "LeftSemi" in plan and "context" not in plan
