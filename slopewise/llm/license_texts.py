@@ -1,36 +1,59 @@
-"""The built-in licence templates, by SPDX identifier: standard wordings, and one-line notices made from names."""
+"""The built-in licence templates, by SPDX identifier: standard wordings, titles, and notices made from names."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# The names under which notices cite each licence.
-_NAMES = {
-    "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPL v3"),
-    "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 license"),
+# The licences that come in versions: each family's full name, its short name and its versions.
+_FAMILIES = {
+    "AGPL": ("GNU Affero General Public License", "AGPL", ("3.0",)),
+    "Apache": ("Apache License", "Apache License", ("1.0", "1.1", "2.0")),
+    "Artistic": ("Artistic License", "Artistic License", ("1.0", "2.0")),
+    "BSL": ("Boost Software License", "BSL", ("1.0",)),
+    "CDDL": ("Common Development and Distribution License", "CDDL", ("1.0", "1.1")),
+    "EPL": ("Eclipse Public License", "EPL", ("1.0", "2.0")),
+    "EUPL": ("European Union Public License", "EUPL", ("1.1", "1.2")),
+    "GFDL": ("GNU Free Documentation License", "GFDL", ("1.1", "1.2", "1.3")),
+    "GPL": ("GNU General Public License", "GPL", ("1.0", "2.0", "3.0")),
+    "LGPL": ("GNU Lesser General Public License", "LGPL", ("2.0", "2.1", "3.0")),
+    "MPL": ("Mozilla Public License", "MPL", ("1.0", "1.1", "2.0")),
+}
+
+# The conditions of the Creative Commons licences, their combinations and their versions.
+_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMBINATIONS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# Further names under which notices cite a licence.
+_OTHER_NAMES = {
+    "Apache-2.0": ("Apache 2.0 License",),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
-    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0"),
-    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"),
-    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
-    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication", "CC0 1.0"),
-    "GPL-2.0": ("GNU General Public License, version 2", "GPL v2"),
-    "GPL-3.0": ("GNU General Public License, version 3", "GPL v3"),
     "ISC": ("ISC License",),
-    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPL v2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPL v3"),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "MIT": ("MIT License",),
-    "MPL-2.0": ("Mozilla Public License, version 2.0", "MPL 2.0"),
     "Unlicense": ("Unlicense",),
 }
 
-# The usual ways to cite a licence by name.
-_CITATIONS = (
-    "Licensed under the",
-    "Released under the",
-    "This work is licensed under a",
-    "Distributed under the terms of the",
+# The usual ways to cite a licence by name, and by its bare identifier.
+_CITATIONS = ("Licensed under the", "Released under the", "This work is licensed under a", "Under the terms of the")
+_SHORT_CITATIONS = ("License:", "Licensed under")
+
+# Other spellings of the words that tell licences apart, as regular expressions.
+SPELLINGS = {
+    "license": "licen[sc]ed?",
+    "noderivatives": "no.?deriv(?:ative)?s",
+    "noncommercial": "non.?commercial",
+    "sharealike": "share.?alike",
+}
+
+# The terms that turn one licence into another, so that a passage and its template must have the same of them.
+QUALIFIERS = frozenset(
+    {"advertising", "affero", "endorse", "lesser", "library general"}
+    | {"nc", "nd", "noderivatives", "noncommercial", "sa", "sharealike"}
 )
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
@@ -65,6 +88,7 @@ Unless required by applicable law or agreed to in writing, software distributed
 specific language governing permissions and limitations under the License.""",
     "BSD-2-Clause": f"{_BSD_CONDITIONS}\n\n{_BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{_BSD_CONDITIONS}\n{_BSD_ENDORSEMENT}\n\n{_BSD_DISCLAIMER}",
+    "GPL-1.0": _GNU_HEADER.format(family="General", version="1"),
     "GPL-2.0": _GNU_HEADER.format(family="General", version="2"),
     "GPL-3.0": _GNU_HEADER.format(family="General", version="3"),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
@@ -75,6 +99,7 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE.""",
+    "LGPL-2.0": _GNU_HEADER.format(family="Library General", version="2"),
     "LGPL-2.1": _GNU_HEADER.format(family="Lesser General", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(family="Lesser General", version="3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -95,10 +120,41 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
     RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# How the full text of each long licence begins.
+TITLES = (
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("MPL-1.1", "MOZILLA PUBLIC LICENSE Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+)
+
+
+def _names() -> Iterator[tuple[str, tuple[str, ...]]]:
+    for family, (full, short, versions) in _FAMILIES.items():
+        for version in versions:
+            yield f"{family}-{version}", (f"{full}, version {version}", f"{short} v{version}")
+    for combination in _COMBINATIONS:
+        spelt = "-".join(_CONDITIONS[condition] for condition in combination.split("-"))
+        for version in _COMMONS_VERSIONS:
+            full = f"Creative Commons {spelt} {version}{' International' * (version == '4.0')} License"
+            yield f"CC-{combination}-{version}", (full, f"CC {combination} {version}")
+    yield from _OTHER_NAMES.items()
+
+
 TEMPLATES = (
     *WORDINGS.items(),
-    *((key, f"{citation} {name}") for key, names in _NAMES.items() for name in names for citation in _CITATIONS),
-    *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
-    *((key, f"SPDX-License-Identifier: {key}-only") for key in _NAMES if "GPL" in key),
-    *((key, f"SPDX-License-Identifier: {key}-or-later") for key in _NAMES if "GPL" in key),
+    *((key, f"{citation} {name}") for key, names in _names() for name in names for citation in _CITATIONS),
+    *((key, f"{citation} {key}") for key in dict(_names()) for citation in _SHORT_CITATIONS),
+    *TITLES,
 )

@@ -6,93 +6,21 @@ A file without a notice inherits from the nearest folder above it that has a lic
 
 from __future__ import annotations
 
-import math
-import re
-from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.arrays import map_slices, offsets, strings
+from slopewise.llm.arrays import map_slices, strings
 from slopewise.llm.frames import as_id, as_text, lookup_by
-from slopewise.llm.license_texts import RIGHTS_RESERVED, TEMPLATES
+from slopewise.llm.license_texts import TEMPLATES
+from slopewise.llm.notices import MIN_SIMILARITY, UNRECOGNISED, TemplateIndex
 from slopewise.sources.workspace import materialize
 
-UNRECOGNISED = "NOASSERTION"
-MIN_SIMILARITY = 0.65
-
 # The names of licence files: LICENSE, COPYING.LESSER, LICENSE-MIT.txt and the like, but no source files.
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)(-[a-z]+(-[0-9.]*[0-9])?)?(\.(txt|md|rst|lesser|lib))?$"
-# Parts of words that mark a line as legal text. A notice goes on over a few lines without one.
-_LEGAL = (
-    "licen[sc]|copyright|rights|permi[st]|warrant|distribut|liab|damages|software|public domain|spdx|later version"
-    "|released"
-)
-_LEGAL_LINE = re.compile(_LEGAL, re.IGNORECASE)
-_MAX_GAP_LINES = 3
-
-_WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
-_PARAGRAPH_END = re.compile(r"\n[^\w\n]*\n")
-_SENTENCE_END = re.compile(r"\n|(?<=[.;])\s+(?=[A-Z])")
-# The end of a sentence that may be wrapped over several lines.
-_FULL_STOP = re.compile(r"[.;!?](?:[^\w\n]*\n|\s+(?=[A-Z]))")
-
-
-class TemplateIndex:
-    """An inverted index of the templates' unit TF-IDF vectors, over words and pairs of words.
-
-    A term weighs more the fewer licences use it, so the phrases that all notices share decide little.
-    """
-
-    def __init__(self, templates: Sequence[tuple[str, str]]) -> None:
-        self._licenses = [key for key, _ in templates]
-        users = defaultdict(set)
-        for key, text in templates:
-            for term in _terms(text):
-                users[term].add(key)
-        self._unseen_rarity = math.log(len(set(self._licenses)) + 1)
-        self._rarity = {term: self._unseen_rarity - math.log(len(keys)) for term, keys in users.items()}
-        postings = defaultdict(list)
-        for number, (_, text) in enumerate(templates):
-            for term, weight in self.vector(text).items():
-                postings[term].append((number, weight))
-        self._postings = {term: tuple(map(np.array, zip(*entries))) for term, entries in postings.items()}
-
-    def vector(self, text: str) -> dict[str, float]:
-        """The unit vector of a text. Unknown words make it longer, but unknown pairs add nothing to their words."""
-        terms = {term: count for term, count in _terms(text).items() if term in self._rarity or " " not in term}
-        weights = {term: (1 + math.log(n)) * self._rarity.get(term, self._unseen_rarity) for term, n in terms.items()}
-        length = math.hypot(*weights.values())
-        return {term: weight / length for term, weight in weights.items()}
-
-    def nearest(self, passage: str) -> tuple[str, float]:
-        """The licence of the most similar template, the first among equals, and the cosine."""
-        cosines = np.zeros(len(self._licenses))
-        for term, weight in self.vector(passage).items():
-            if term in self._postings:
-                numbers, weights = self._postings[term]
-                cosines[numbers] += weight * weights
-        return self._licenses[cosines.argmax()], min(float(cosines.max()), 1.0)
-
-    def recognise(
-        self, text: str, min_similarity: float = MIN_SIMILARITY, whole: bool = False
-    ) -> tuple[str, float] | None:
-        """The match of the longest passage that is similar enough. Any grant goes before a reservation of rights.
-
-        The similarity is the highest that any passage has with that licence, so text around a notice costs nothing.
-        With `whole`, as for a licence file, the text itself is a passage too, whatever words it has.
-        """
-        passages = dict.fromkeys([*[text] * whole, *_passages(text)])
-        matches = (self.nearest(passage) for passage in sorted(passages, key=len, reverse=True))
-        close = [match for match in matches if match[1] >= min_similarity]
-        chosen = min((key for key, _ in close), key=lambda key: key == RIGHTS_RESERVED, default=None)
-        return max((match for match in close if match[0] == chosen), default=None)
 
 
 def scan_licenses(
@@ -107,9 +35,9 @@ def scan_licenses(
     """One row `(doc_id, repository, path, license, similarity, origin, license_path)` per input row.
 
     `templates` are pairs of an identifier and a text. `origin` is `license_file`, `notice` or `inherited`, and
-    `license_path` names the file that decided; all four results are null if nothing applies. A licence file that
-    matches no template is `NOASSERTION` and still hides those above it. Of several in one folder the most similar
-    counts, then the first by path.
+    `license_path` names the file that decided; all four results are null if nothing applies. A licence file or a
+    declaration that matches no template is `NOASSERTION` and still hides the licences above it. Several notices in a
+    file are joined by `AND`. Of several licence files in one folder the most similar counts, then the first by path.
 
     Notices are found anywhere in a text of any length; a null or empty text has none. A file whose repository or
     path is null neither inherits nor passes on. Repeated rows and null ids come back as they are, other columns are
@@ -117,7 +45,7 @@ def scan_licenses(
     """
     if not templates:
         raise ValueError("At least one template is needed.")
-    recognise = partial(map, partial(_recognise_all, TemplateIndex(templates), min_similarity))
+    recognise = partial(map, partial(_recognise_all, TemplateIndex(templates, min_similarity)))
     steps = F.filter(F.split(as_text(path_column), "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE)
     match = map_slices(F.struct("text", "is_license_file"), recognise, "struct<license: string, similarity: double>")
@@ -151,49 +79,7 @@ def _nearest_above(judged: DataFrame) -> DataFrame:
     return lookup_by(governed, ["repository", "folder"], F.expr("max_by(declared, length(ancestor)) AS above"))
 
 
-def _terms(text: str) -> Counter:
-    words = _WORD.findall(text.lower().replace("licence", "license"))
-    return Counter([*words, *map(" ".join, zip(words, words[1:]))])
-
-
-def _passages(text: str) -> Iterator[str]:
-    """Each run of legal lines, such as a header or a whole licence, and the paragraphs and sentences in it.
-
-    A wrapped notice can start or end on lines without a legal word, so runs are also read with what surrounds them.
-    """
-    lines = text.splitlines()
-    text, starts = "\n".join(lines), offsets([len(line) + 1 for line in lines])
-    legal, runs = np.flatnonzero([bool(_LEGAL_LINE.search(line)) for line in lines]), []
-    for run in np.split(legal, np.flatnonzero(np.diff(legal) > _MAX_GAP_LINES + 1) + 1) if len(legal) else ():
-        runs.append((starts[run[0]], starts[run[-1] + 1] - 1))
-        notice = "\n".join(lines[run[0] : run[-1] + 1])
-        yield notice
-        yield from filter(_LEGAL_LINE.search, [*_PARAGRAPH_END.split(notice), *_SENTENCE_END.split(notice)])
-        yield "\n".join(lines[run[0] : run[-1] + 2]).rstrip()
-    yield from filter(_LEGAL_LINE.search, (text[start:stop].strip() for start, stop in _widened(text, runs)))
-
-
-def _widened(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The spans of the sentences and of the paragraphs that each run touches, one by one and together."""
-    paragraphs = sorted({0, len(text), *(end.end() for end in _PARAGRAPH_END.finditer(text))})
-    sentences = sorted({*paragraphs, *(end.end() for end in _FULL_STOP.finditer(text))})
-    spans = set()
-    for bounds in (sentences, paragraphs):
-        last_run_before = {}
-        for start, stop in runs:
-            touched = bounds[bisect_right(bounds, start) - 1 : bisect_left(bounds, stop) + 1]
-            spans.update([(touched[0], touched[-1]), *zip(touched, touched[1:])])
-            last_run_before[touched[-1]] = start
-        # What comes before a notice, such as a title, need not end with a full stop.
-        spans.update((start, stop) for stop, start in last_run_before.items())
-    return sorted(spans)
-
-
-def _recognise_all(index: TemplateIndex, min_similarity: float, files: pa.StructArray) -> pa.Array:
+def _recognise_all(index: TemplateIndex, files: pa.StructArray) -> pa.Array:
     texts, is_license_file = files.flatten()
-    legal = pc.match_substring_regex(texts, _LEGAL, ignore_case=True).to_pylist()
-    matches = [
-        index.recognise(text, min_similarity, bool(whole)) if found or whole else None
-        for text, found, whole in zip(strings(texts), legal, is_license_file.to_pylist())
-    ]
+    matches = [index.recognise(text, bool(whole)) for text, whole in zip(strings(texts), is_license_file.to_pylist())]
     return pa.array(matches, pa.struct({"license": pa.string(), "similarity": pa.float64()}))

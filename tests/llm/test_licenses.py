@@ -1,11 +1,17 @@
 """The repositories, files and copyright holders here are made up for the tests."""
 
+import posixpath
+import random
 import textwrap
+from pathlib import Path
 
+import numpy as np
 import pytest
 
-from slopewise.llm.license_texts import RIGHTS_RESERVED, TEMPLATES, WORDINGS
-from slopewise.llm.licenses import TemplateIndex, scan_licenses
+from slopewise.llm import jobs
+from slopewise.llm.license_texts import RIGHTS_RESERVED, TEMPLATES, TITLES, WORDINGS
+from slopewise.llm.licenses import scan_licenses
+from slopewise.llm.notices import MIN_SIMILARITY, TemplateIndex
 from tests.llm.support import frame, prose, unordered, with_clashing_columns
 
 FILES = "doc_id long, repository string, path string, text string"
@@ -33,6 +39,19 @@ def test_each_wording_is_recognised_in_a_commented_header(key):
         ("(c) Example. All Rights Reserved.", RIGHTS_RESERVED),
         ("The pilot lost the license to fly, and the software crashed.", None),
         ("license", None),
+        ("Mit. At the MIT.\nv2.0", None),
+        ("CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("GPL v3", "GPL-3.0"),
+        ("License: CC-BY-NC-SA-4.0", "CC-BY-NC-SA-4.0"),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License", "CC-BY-NC-ND-3.0"),
+        ("/* SPDX-License-Identifier: LGPL-2.0-only */", "LGPL-2.0"),
+        ("<!-- SPDX-License-Identifier: CC-BY-NC-ND-4.0 -->", "CC-BY-NC-ND-4.0"),
+        ("# SPDX-License-Identifier: GPL-3.0-only AND MIT", "GPL-3.0 AND MIT"),
+        ("# SPDX-License-Identifier: (EPL-2.0 OR Invented-1.0)", "(EPL-2.0 OR NOASSERTION)"),
+        ("Released under the MIT License.\n\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0 AND MIT"),
+        ("Licensed under the GNU General Public License, version 4.", "NOASSERTION"),
+        ("All rights reserved. Distributed under the Invented Source Licence.", "NOASSERTION"),
+        (WORDINGS["BSD-3-Clause"].replace("3. ", "3. All advertising must name the authors.\n4. "), "NOASSERTION"),
     ],
 )
 def test_short_notices(text, key):
@@ -75,7 +94,7 @@ def test_the_inverted_index_gives_the_plain_cosine():
     passage = WORDINGS["MIT"].replace("Software", "Work")[:700]
     vector = INDEX.vector(passage)
     cosines = [sum(weight * vector.get(term, 0) for term, weight in INDEX.vector(text).items()) for _, text in TEMPLATES]
-    assert INDEX.nearest(passage) == ("MIT", pytest.approx(max(cosines)))
+    assert INDEX.nearest(passage)[:2] == ("MIT", pytest.approx(max(cosines)))
 
 
 def test_inheritance_and_odd_rows(spark):
@@ -92,6 +111,8 @@ def test_inheritance_and_odd_rows(spark):
         ("r", "own/Licence", "Ask us first.", "NOASSERTION", "license_file", "own/Licence"),
         ("r", "own/x", "x", "NOASSERTION", "inherited", "own/Licence"),
         ("r", "long.txt", f"{prose(1, 200_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "notice", "long.txt"),
+        ("r", "bare.txt", "CC BY-NC 4.0", "CC-BY-NC-4.0", "notice", "bare.txt"),
+        ("r", "unknown.c", "// SPDX-License-Identifier: Invented-1.0", "NOASSERTION", "notice", "unknown.c"),
         ("r", None, "no path", None, None, None),
         ("other", "main.py", "no licence here", None, None, None),
         (None, "main.py", "no repository", None, None, None),
@@ -103,3 +124,51 @@ def test_inheritance_and_odd_rows(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(frame(spark, [], FILES)).collect() == []
+
+
+@pytest.mark.parametrize("whole", [True, False])
+@pytest.mark.parametrize("key", [key for key, _ in TITLES if not key.startswith(("AGPL", "EPL"))])
+def test_a_full_text_is_its_own_licence_and_none_that_it_mentions(key, whole):
+    files = [file for name in (key, key.removesuffix(".0")) for file in Path("/usr/share/common-licenses").glob(name)]
+    if not files:
+        pytest.skip("This system does not ship the text.")
+    assert INDEX.recognise(files[0].read_text(), whole)[0] == key
+
+
+def test_an_unknown_licence_is_not_taken_for_one_that_it_cites():
+    assert INDEX.recognise(f"Invented terms.\n\n{prose(1, 300)}\n\nGNU General Public License, version 2", True) is None
+
+
+def test_skipping_passages_without_a_signal_word_loses_no_match(monkeypatch):
+    chance = random.Random(1)
+    drawn = chance.choices([*TEMPLATES, *[*WORDINGS.items()] * 10], k=400)
+    parts = ([word for word in text.split() if chance.random() < 0.8] for _, text in drawn)
+    texts = [f"{prose(1, 9)}.\n{' '.join(words)}" for words in parts]
+    found = [INDEX.recognise(text) for text in texts]
+    monkeypatch.setattr(INDEX, "_has_signal", lambda text: True)
+    assert found == [INDEX.recognise(text) for text in texts] and 50 < found.count(None) < 350
+
+
+def test_the_job_equals_a_dense_cosine_and_a_walk_up_the_folders(spark, tmp_path):
+    vectors = [INDEX.vector(text) for _, text in TEMPLATES]
+    terms = sorted(set().union(*vectors))
+    matrix = np.array([[vector.get(term, 0) for term in terms] for vector in vectors])
+
+    def densely(text):
+        vector = INDEX.vector(text)
+        cosines = matrix @ [vector.get(term, 0) for term in terms]
+        return TEMPLATES[cosines.argmax()][0] if cosines.max() >= MIN_SIMILARITY else None
+
+    def walked(repository, path):
+        if (own := densely(files[repository, path])) or path.endswith("LICENSE"):
+            return own or "NOASSERTION", path
+        above = (posixpath.normpath(f"{folder}/LICENSE") for folder in Path(path).parents)
+        return next((walked(repository, file) for file in above if (repository, file) in files), (None, None))
+
+    chance, files = random.Random(2), {}
+    for number in range(200):
+        steps = [*chance.choices("abc", k=chance.randrange(5)), chance.choice(["LICENSE", *[f"{number}.txt"] * 4])]
+        files[chance.choice("rst"), "/".join(steps)] = chance.choice([chance.choice(TEMPLATES)[1], prose(number, 30)])
+    frame(spark, [(1, *key, text) for key, text in files.items()], FILES).write.parquet(f"{tmp_path}/files.parquet")
+    found = jobs.file_licenses(spark, str(tmp_path)).select("repository", "path", "license", "license_path")
+    assert unordered(found.collect()) == unordered((*key, *walked(*key)) for key in files)
