@@ -9,6 +9,7 @@ from slopewise.llm import (
     decontamination,
     extraction,
     hard_negatives,
+    licenses,
     merkle,
     neighbours,
     pieces,
@@ -34,10 +35,13 @@ def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFr
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that hold a passage of the benchmark, even with two words in thirteen replaced."""
+    """The documents that hold a passage of the benchmark, even with two words in thirteen replaced.
+
+    One that only shares a short and common item, such as the answer "Yes", is listed but not `contaminated`.
+    """
     overlaps = decontamination.find_overlaps(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return overlaps.groupBy("doc_id").agg(
-        F.lit(True).alias("contaminated"),
+        F.bool_or(~F.col("by_chance")).alias("contaminated"),
         F.count("*").alias("n_overlaps"),
         F.min("item_id").alias("first_item"),
         F.max(F.col("stop") - F.col("start")).alias("longest_overlap"),
@@ -59,11 +63,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by filters learned from the documents that are not held out."""
     docs = _documents(spark, data_dir, "lang")
-    found = docs.withColumn("found", LanguageFilters.fit(settings.for_training(docs)).identify(F.col("text")))
+    found = LanguageFilters.fit(settings.for_training(docs)).identify(docs)
     held_out = settings.is_held_out().alias("held_out")
     return found.select("doc_id", held_out, F.col("found.language").alias("lang_pred"), "found.score")
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of each row of the table `files`: from its own notice, or from the nearest licence file above it."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages that earlier ones hold, and a digest of what it keeps."""
     cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -72,10 +81,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed: by a rule, or else by the words in it, as the crawl itself uses them."""
+    """Whether each page's URL is allowed: by a rule, or else by what hosts with the same words publish."""
     pages = spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
-    lexicon = WordCounts.learn(pages, F.regexp_replace(as_text("html"), _SCRIPTS_AND_TAGS, " "), urls.UNWANTED_WORDS)
-    classifier = urls.UrlClassifier.fit_unlabelled(pages, as_text("url"), lexicon)
+    text = F.regexp_replace(as_text("html"), _SCRIPTS_AND_TAGS, " ")
+    examples = urls.label_by_text(pages, as_text("url"), text)
+    classifier = urls.UrlClassifier.fit(examples, F.col("url"), F.col("blocked"), WordCounts.learn(pages, text))
     return urls.judge_urls(pages, local_table(spark, settings.URL_RULES, urls.RULE_COLUMNS), classifier)
 
 

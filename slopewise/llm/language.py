@@ -3,6 +3,9 @@
 Each language has a Bloom filter of the n-grams that are typical of it. The filters share their hash functions and
 are stored side by side, so one lookup returns a bitmask of all languages that hold an n-gram. A text goes to the
 language whose bit is set most often, after taking off the hits that its filter gives by chance.
+
+The filters grow with the training text. While they are small they travel with the tasks; beyond that they stay a
+table, sharded by blocks of slots, which the texts' distinct n-grams are joined with. Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -17,8 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.llm.arrays import map_slices, offsets, rolling_hashes, slices, strings
-from slopewise.llm.frames import as_text
+from slopewise.functions.columns import quoted
+from slopewise.llm import frames
+from slopewise.llm.arrays import lists, map_slices, offsets, rolling_hashes, slices, strings
+from slopewise.llm.frames import as_text, lookup_by
 from slopewise.sources.tables import local_table
 from slopewise.sources.workspace import materialize
 
@@ -36,10 +41,15 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).a
 
 @dataclass(frozen=True, eq=False)
 class LanguageFilters:
-    """`masks[byte, slot]` holds the filter bits of eight of the `languages`, which come most frequent first."""
+    """`masks[byte, slot]` holds the filter bits of eight of the `languages`, which come most frequent first.
+
+    `blocks` holds the same as rows `(number, block, bits)` of 64 slots. `masks` is None if it is too large to send.
+    """
 
     languages: tuple[str, ...]
-    masks: np.ndarray
+    masks: np.ndarray | None
+    blocks: DataFrame
+    n_slots: int
     false_positive_rates: np.ndarray
     gram_size: int
 
@@ -74,36 +84,65 @@ class LanguageFilters:
         most = typical.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
         n_slots = max(_FEWEST_SLOTS, 1 << (_BITS_PER_GRAM * most - 1).bit_length())
         parts = typical.mapInArrow(partial(_set_bits, n_slots), "lang string, block long, bits long")
-        built = parts.groupBy("lang", "block").agg(F.bit_or("bits").alias("bits"))
-        return cls._side_by_side(tuple(row.lang for row in totals), built.toArrow(), n_slots, gram_size)
-
-    @classmethod
-    def _side_by_side(
-        cls, languages: tuple[str, ...], built: pa.Table, n_slots: int, gram_size: int
-    ) -> LanguageFilters:
-        masks, rates = np.zeros((-(-len(languages) // 8), n_slots), np.uint8), np.zeros(len(languages))
-        for number, language in enumerate(languages):
-            own, blocks = built.filter(pc.equal(built["lang"], language)), np.zeros(n_slots // 64, "<i8")
-            blocks[own["block"].to_numpy()] = own["bits"].to_numpy()
-            bits = np.unpackbits(blocks.view(np.uint8), bitorder="little")
-            masks[number // 8] |= bits << (7 - number % 8)
-            rates[number] = bits.mean() ** _PROBES
-        return cls(languages, masks, rates, gram_size)
-
-    def identify(self, text: Column) -> Column:
-        """A struct `(language, score)` for a whole text. The score is the language's share of all corrected hits.
+        languages = tuple(row.lang for row in totals)
+        number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
+        blocks = materialize(parts.groupBy(number.alias("number"), "block").agg(F.bit_or("bits").alias("bits")))
+        filled = dict(blocks.groupBy("number").agg(F.sum(F.bit_count("bits"))).collect())
+        rates = np.array([(filled.get(number, 0) / n_slots) ** _PROBES for number in range(len(languages))])
+        planes = -(-len(languages) // 8)
+        masks = _side_by_side(blocks.toArrow(), planes, n_slots) if planes * n_slots <= frames.BROADCAST_BYTES else None
+        return cls(languages, masks, blocks, n_slots, rates, gram_size)
+
+    def identify(self, docs: DataFrame, text_column: str = "text", result_column: str = "found") -> DataFrame:
+        """Add a struct `(language, score)` for each whole text: the language's share of all corrected hits.
 
         A null text, one without a letter, or filters that learned no language give `und` and 0. Ties go to the
-        language with more training text, as does a text none of whose n-grams is known; its score is 0.
+        language with more training text, as does a text none of whose n-grams is known; its score is 0. Repeated rows
+        and all other columns stay, but for one that has the result's name. An empty table stays empty.
         """
-        return map_slices(text.cast("string"), partial(map, self._identify), "struct<language: string, score: double>")
-
-    def _identify(self, texts: pa.Array) -> pa.Array:
+        rows = docs.select(as_text(text_column).alias("text"), F.struct("*").alias("row"))
+        if self.masks is None:
+            rows, given, decide = self._with_joined_hits(rows), F.col("hits"), self._decide_joined
+        else:
+            given, decide = F.col("text"), self._decide_texts
+        found = map_slices(given, partial(map, decide), "struct<language: string, score: double>")
+        return rows.select(F.col("row").withField(quoted(result_column), found).alias("row")).select("row.*")
+
+    def __getstate__(self) -> dict:
+        """Tasks get all but the table."""
+        return vars(self) | {"blocks": None}
+
+    def _with_joined_hits(self, rows: DataFrame) -> DataFrame:
+        """Add `hits`, a count for each language's number. The number after the last counts all n-grams."""
+        keyed = rows.withColumn("digest", F.unhex(F.md5("text")))
+        of_text = map_slices(F.col("text"), partial(map, partial(_gram_lists, self.gram_size)), "array<long>")
+        grams = keyed.select("digest", "text").distinct().withColumn("gram", F.explode(of_text))
+        grams = materialize(grams.groupBy("digest", "gram").count())
+        slots = map_slices(F.col("gram"), partial(map, partial(_slot_lists, self.n_slots)), "array<long>")
+        probes = grams.select("gram").distinct().withColumn("slot", F.explode(slots))
+        found = probes.withColumn("block", F.shiftright("slot", 6)).join(self.blocks.hint("merge"), "block")
+        accepted = found.where("bit_get(bits, int(slot % 64)) = 1").groupBy("gram", "number").count()
+        masks = lookup_by(accepted.where(F.col("count") == _PROBES), ["gram"], F.collect_list("number").alias("mask"))
+        numbers = F.expr(f"explode(array_append(coalesce(mask, array()), {len(self.languages)}L))")
+        hits = grams.join(masks, "gram", "left").withColumn("number", numbers).groupBy("digest", "number")
+        counts = F.collect_list(F.struct("number", "n")).alias("hits")
+        return keyed.join(lookup_by(hits.agg(F.sum("count").alias("n")), ["digest"], counts), "digest", "left")
+
+    def _decide_joined(self, hits: pa.ListArray) -> pa.Array:
+        numbers, found = (field.to_numpy() for field in hits.flatten().flatten())
+        counts = np.zeros((len(hits), len(self.languages) + 1))
+        counts[pc.list_parent_indices(hits).to_numpy(), numbers] = found
+        return self._decide(counts[:, :-1], counts[:, -1])
+
+    def _decide_texts(self, texts: pa.Array) -> pa.Array:
         grams, counts = _grams(texts, self.gram_size)
-        chosen, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        return self._decide(self._popcounts(grams, counts), counts)
+
+    def _decide(self, popcounts: np.ndarray, counts: np.ndarray) -> pa.Array:
+        chosen, scores = np.full(len(counts), len(self.languages)), np.zeros(len(counts))
         if self.languages:
             by_chance = self.false_positive_rates * counts[:, None]
-            hits = np.maximum(self._popcounts(grams, counts) - by_chance, 0) / (1 - self.false_positive_rates)
+            hits = np.maximum(popcounts - by_chance, 0) / (1 - self.false_positive_rates)
             chosen = np.where(counts > 0, hits.argmax(axis=1), chosen)
             np.divide(hits.max(axis=1), hits.sum(axis=1), out=scores, where=hits.any(axis=1))
         names = pa.array([*self.languages, UNDETERMINED]).take(chosen)
@@ -112,13 +151,22 @@ class LanguageFilters:
     def _popcounts(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For each text and language, how many of the text's n-grams the language's filter accepts."""
         slots, cells = _slots(grams, self.masks.shape[1]), np.repeat(256 * np.arange(len(counts)), counts)
-        columns = []
+        columns = [np.zeros((len(counts), 0))]
         for plane in self.masks:
             masks = reduce(np.bitwise_and, (plane.take(slot) for slot in slots))
             columns.append(np.bincount(cells + masks, minlength=256 * len(counts)).reshape(-1, 256) @ _BITS_OF_BYTE)
         return np.hstack(columns)[:, : len(self.languages)]
 
 
+def _side_by_side(blocks: pa.Table, planes: int, n_slots: int) -> np.ndarray:
+    masks = np.zeros((planes, n_slots), np.uint8)
+    for number in pc.unique(blocks["number"]).to_pylist():
+        own, words = blocks.filter(pc.equal(blocks["number"], number)), np.zeros(n_slots // 64, "<i8")
+        words[own["block"].to_numpy()] = own["bits"].to_numpy()
+        masks[number // 8] |= np.unpackbits(words.view(np.uint8), bitorder="little") << (7 - number % 8)
+    return masks
+
+
 def _grams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram hashes of all texts in turn, and how many each text has.
 
@@ -145,6 +193,15 @@ def _slots(grams: np.ndarray, n_slots: int) -> list[np.ndarray]:
     return [((hashes >> shift) | (hashes << (-shift % 64))).view(np.int64) & (n_slots - 1) for shift in shifts]
 
 
+def _gram_lists(size: int, texts: pa.Array) -> pa.Array:
+    grams, counts = _grams(texts, size)
+    return lists(grams.view(np.int64), counts)
+
+
+def _slot_lists(n_slots: int, grams: pa.Array) -> pa.Array:
+    return lists(np.column_stack(_slots(grams.to_numpy(), n_slots)).ravel(), np.full(len(grams), _PROBES))
+
+
 def _count_grams(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["lang"]):

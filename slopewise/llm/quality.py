@@ -70,14 +70,15 @@ def score_quality(
 ) -> DataFrame:
     """Every row with its probability of being good in `score_column`, which replaces a column of that name.
 
-    Only the whole text decides, so repeated rows score alike, and a null text scores like an empty one.
+    Only the whole text decides, so repeated rows score alike, and a null text scores like an empty one. An empty table
+    stays empty.
     """
     scored = _with_statistics(docs.drop(score_column), F.struct("*"), as_text(text_column))
     return scored.select("row.*", rules.probability().alias(score_column))
 
 
 def drop_low_quality(docs: DataFrame, rules: RuleEnsemble, min_score: float, text_column: str = "text") -> DataFrame:
-    """The rows that score at least `min_score`, with all their columns, whatever their names."""
+    """The rows that score at least `min_score`, with all their columns, whatever their names; perhaps none."""
     scored = _with_statistics(docs, F.struct("*"), as_text(text_column))
     return scored.where(rules.probability() >= min_score).select("row.*")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.arrays import map_slices
 from slopewise.llm.frames import broadcast_if_small
-from slopewise.sources.tables import local_table
 from slopewise.sources.workspace import materialize
 
-LONGEST_WORD = 24
+# A name's substrings of up to this many letters are looked up. A longer word is found by its first so many.
+_STEM = 24
 
 # An unknown word costs what the rarest known one does, and on top of that each of its letters is a free choice.
 _UNKNOWN_LETTER_COST = math.log(26)
@@ -46,10 +46,13 @@ class Lexicon:
 
     def _viterbi(self, letters: str) -> list[str]:
         """The cheapest split. Of equally cheap ones, that with the longer last word wins."""
-        best = [(0.0, 0)]
+        best, unknown, lengths = [(0.0, 0)], (math.inf, 0), set(map(len, self.costs))
         for stop in range(1, len(letters) + 1):
-            starts = range(max(stop - LONGEST_WORD, 0), stop)
-            best.append(min((best[start][0] + self.cost(letters[start:stop]), start) for start in starts))
+            # An unknown word of any length either goes on, or begins with this letter.
+            cost, start = min(unknown, (best[-1][0] + self.unknown_cost, stop - 1))
+            unknown = cost + _UNKNOWN_LETTER_COST, start
+            starts = (stop - length for length in lengths if length <= stop)
+            best.append(min([unknown, *((best[at][0] + self.cost(letters[at:stop]), at) for at in starts)]))
         words, stop = [], len(letters)
         while stop:
             words.append(letters[best[stop][1] : stop])
@@ -72,12 +75,10 @@ class WordCounts:
         return cls(table, total or 1, rarest or 1)
 
     @classmethod
-    def learn(cls, rows: DataFrame, text: Column, also: Iterable[str] = ()) -> WordCounts:
-        """Count the lower-cased words of all texts, however rare. A word in `also` counts once if no text has it."""
-        seen = rows.select(F.explode(_letter_runs(F.lower(text))).alias("word"), F.lit(1).alias("n"))
-        given = local_table(rows.sparkSession, [(word, 0) for word in also], "word string, n int")
-        words = seen.where(F.length("word") <= LONGEST_WORD).unionByName(given)
-        return cls.of_table(words.groupBy("word").agg(F.greatest(F.sum("n"), F.lit(1)).alias("n")))
+    def learn(cls, rows: DataFrame, text: Column) -> WordCounts:
+        """Count the lower-cased words of all texts, however rare or long. Null texts and empty tables add none."""
+        words = rows.select(F.explode(_letter_runs(F.lower(text))).alias("word"))
+        return cls.of_table(words.groupBy("word").agg(F.count("*").alias("n")))
 
     def with_words(self, rows: DataFrame, name: Column, words_column: str) -> DataFrame:
         """The rows with the words of a lower-case name, in order. Anything but a letter ends a word; null has none."""
@@ -98,9 +99,12 @@ class WordCounts:
         Labels whose keys collide only get each other's counts as well, which changes no split.
         """
         keyed = labels.withColumn("key", F.xxhash64("label"))
-        starts = keyed.selectExpr("key", f"explode(regexp_extract_all(label, '(?=(.{{1,{LONGEST_WORD}}}))')) AS ahead")
+        starts = keyed.selectExpr("key", f"explode(regexp_extract_all(label, '(?=(.{{1,{_STEM}}}))')) AS ahead")
         parts = starts.selectExpr("key", "explode(transform(sequence(1, length(ahead)), n -> left(ahead, n))) AS word")
-        known = parts.join(self.table, "word").groupBy("key").agg(F.collect_set(F.struct("word", "n")).alias("known"))
+        long_words = self.table.where(F.length("word") > _STEM).withColumn("ahead", F.left("word", F.lit(_STEM)))
+        fitting = starts.join(long_words, "ahead").join(keyed, "key").where("contains(label, word)")
+        found = parts.join(self.table, "word").unionByName(fitting.select("key", "word", "n"))
+        known = found.groupBy("key").agg(F.collect_set(F.struct("word", "n")).alias("known"))
         split = partial(map, partial(_split_all, self.total, self.rarest))
         words = map_slices(F.struct("label", "known"), split, "array<string>")
         return keyed.join(known, "key", "left").select("label", words.alias("words"))

@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.arrays import map_slices
 from slopewise.llm.frames import as_id, as_text, broadcast_if_small, lookup_by
 from slopewise.llm.segmentation import WordCounts
+from slopewise.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 RULE_COLUMNS = "host string, path string, verdict string"
 
-# Words in a host name that mark gambling, pornography, pill sellers, advertising, spam or piracy.
+# Words in the text of a page that mark gambling, pornography, pill sellers, advertising, spam or piracy.
 UNWANTED_WORDS = (
-    *("bet", "bets", "betting", "casino", "casinos", "gambling", "jackpot", "poker", "roulette", "slots"),
+    *("bet", "bets", "betting", "blackjack", "casino", "casinos", "gambling", "jackpot", "poker", "roulette", "slots"),
     *("adult", "escort", "escorts", "porn", "xxx"),
     *("cialis", "pills", "viagra"),
     *("ads", "adserver", "backlinks", "clickbait", "payday", "spam"),
     *("keygen", "warez"),
 )
 
-# Tokens are counted in this many hash cells, which bounds the size of a classifier.
-_TOKEN_CELLS = 1 << 18
+# A host is an example of what to block if this share of its pages has such a word, and of what to allow if as many
+# lack one.
+CLEAR_SHARE = 0.8
+
+# Naive Bayes overstates its case, so one word that one blocked host has used must not be enough.
+BLOCK_ABOVE = 0.8
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -44,50 +46,57 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def label_by_text(pages: DataFrame, url: Column, text: Column, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """`(url, blocked)` for each page, going by what its host's pages say and never by the URL.
+
+    `blocked` is null where the pages of a host disagree or have no text.
+    """
+    has_word = F.lower(text).rlike(rf"(?<!\p{{L}})({'|'.join(unwanted)})(?!\p{{L}})")
+    uses = F.when(text.rlike(r"\p{L}"), has_word.cast("int"))
+    read = materialize(pages.select(url.alias("url"), host_of(url).alias("host"), uses.alias("uses")))
+    blocked = F.when(F.avg("uses") >= CLEAR_SHARE, True).when(F.avg(1 - F.col("uses")) >= CLEAR_SHARE, False)
+    return read.join(lookup_by(read, ["host"], blocked.alias("blocked")), "host").select("url", "blocked")
+
+
 @dataclass(frozen=True, eq=False)
 class UrlClassifier:
-    """Multinomial naive Bayes: the log-odds of blocking are `prior` plus the weight of each token's cell."""
+    """Multinomial naive Bayes: the log-odds of blocking are `prior` plus each token's entry in `(token, weight)`."""
 
     lexicon: WordCounts
     prior: float
-    weights: np.ndarray
+    weights: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, url: Column, blocked: Column, lexicon: WordCounts) -> UrlClassifier:
         """Count the tokens of all rows whose `blocked` is not null. Without rows of both kinds, tokens weigh nothing.
 
-        Each class is smoothed in proportion to its size, so that a token which was never seen speaks for neither.
+        The rows of a host share one vote, so that a large site does not drown the others. Each class is smoothed in
+        proportion to its size, so that a token which was never seen speaks for neither.
         """
-        labelled = rows.select(url.alias("url"), blocked.alias("blocked")).where("blocked IS NOT NULL")
-        return cls._of_labelled(_with_host_words(labelled, lexicon), lexicon)
-
-    @classmethod
-    def _of_labelled(cls, labelled: DataFrame, lexicon: WordCounts) -> UrlClassifier:
-        # One more cell than tokens can reach counts the rows themselves.
-        cells = F.explode(F.array_append(_token_cells(F.col("url"), F.col("host_words")), _TOKEN_CELLS))
-        tallies = labelled.select("blocked", cells.alias("cell")).groupBy("blocked", "cell").count().toArrow()
-        counts = np.zeros((2, _TOKEN_CELLS + 1))
-        counts[tallies["blocked"].to_numpy().astype(int), tallies["cell"].to_numpy()] = tallies["count"].to_numpy()
-        (n_allowed, n_blocked), totals = counts[:, -1], counts[:, :-1].sum(axis=1, keepdims=True)
-        weights = np.zeros(_TOKEN_CELLS, np.float32)
-        if totals.all():
-            if_allowed, if_blocked = counts[:, :-1] / totals + 1 / totals.sum()
-            weights[:] = np.log(if_blocked / if_allowed)
-        return cls(lexicon, float(np.log((n_blocked + 1) / (n_allowed + 1))), weights)
-
-    @classmethod
-    def fit_unlabelled(
-        cls, rows: DataFrame, url: Column, lexicon: WordCounts, unwanted: Sequence[str] = UNWANTED_WORDS
-    ) -> UrlClassifier:
-        """Take URLs with an `unwanted` word in their host as the blocked ones, and learn what else marks them."""
-        named = F.arrays_overlap("host_words", F.lit(list(unwanted)).cast("array<string>"))
-        split = _with_host_words(rows.select(url.alias("url")), lexicon)
-        return cls._of_labelled(split.withColumn("blocked", F.coalesce(named, F.lit(False))), lexicon)
-
-    def probability(self, url: Column, host_words: Column) -> Column:
-        """How likely it is that a URL should be blocked, given the words that the lexicon finds in its host."""
-        log_odds = map_slices(_token_cells(url, host_words), partial(map, partial(_add_up, self.weights)), "double")
-        return 1 / (1 + F.exp(-self.prior - log_odds))
+        located = rows.select(host_of(url), path_of(url), blocked).toDF("host", "path", "blocked").dropna()
+        hosts = materialize(located.groupBy("host", "blocked").agg((1 / F.count("*")).alias("vote")))
+        voting = _with_host_words(located.join(hosts, ["host", "blocked"]), lexicon)
+        sides = F.expr("sum(if(blocked, 0, vote)) AS if_allowed"), F.expr("sum(if(blocked, vote, 0)) AS if_blocked")
+        counts = materialize(voting.withColumn("token", F.explode(_tokens())).groupBy("token").agg(*sides))
+        allowed_total, blocked_total = counts.selectExpr("sum(if_allowed)", "sum(if_blocked)").first()
+        weight = F.lit(0.0)
+        if allowed_total and blocked_total:
+            floor = 1 / (allowed_total + blocked_total)
+            weight = F.log((counts.if_blocked / blocked_total + floor) / (counts.if_allowed / allowed_total + floor))
+        weights = broadcast_if_small(counts.select("token", weight.alias("weight")), 64 + F.octet_length("token"))
+        n_blocked, n_allowed = hosts.selectExpr("count_if(blocked)", "count_if(NOT blocked)").first()
+        return cls(lexicon, math.log((n_blocked + 1) / (n_allowed + 1)), weights)
+
+    def score(self, located: DataFrame) -> DataFrame:
+        """Add `host_words` and `block_probability` to rows with a `host` and a `path`."""
+        # A digest stands for the address, which would otherwise be copied for each of its tokens.
+        address = F.unhex(F.sha2(F.concat("host", "path"), 256))
+        worded = _with_host_words(located, self.lexicon).withColumn("address", address)
+        tokens = worded.select("address", _tokens().alias("tokens")).distinct()
+        weighed = tokens.select("address", F.explode("tokens").alias("token")).join(self.weights, "token")
+        summed = worded.join(lookup_by(weighed, ["address"], F.sum("weight").alias("evidence")), "address", "left")
+        log_odds = self.prior + F.coalesce("evidence", F.lit(0.0))
+        return summed.withColumn("block_probability", 1 / (1 + F.exp(-log_odds))).drop("address", "evidence")
 
 
 def judge_urls(
@@ -96,7 +105,7 @@ def judge_urls(
     classifier: UrlClassifier,
     id_column: str = "page_id",
     url_column: str = "url",
-    threshold: float = 0.5,
+    threshold: float = BLOCK_ABOVE,
 ) -> DataFrame:
     """One row `(page_id, host, path, rule, verdict, host_words, block_probability)` per input row.
 
@@ -108,19 +117,15 @@ def judge_urls(
     URLs of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     url = as_text(url_column)
-    located = pages.select(as_id(id_column), url, host_of(url), path_of(url)).toDF("page_id", "url", "host", "path")
-    judged = (
-        _with_host_words(located, classifier.lexicon)
-        .join(_winning_rules(located, rules), ["host", "path"], "left")
-        .withColumn("block_probability", classifier.probability(F.col("url"), F.col("host_words")))
-    )
+    located = pages.select(as_id(id_column), host_of(url), path_of(url)).toDF("page_id", "host", "path")
+    judged = classifier.score(located).join(_winning_rules(located, rules), ["host", "path"], "left")
     verdict = F.coalesce("winner.verdict", F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW))
     evidence = ("host_words", "block_probability")
     return judged.select("page_id", "host", "path", "winner.rule", verdict.alias("verdict"), *evidence)
 
 
 def _with_host_words(rows: DataFrame, lexicon: WordCounts) -> DataFrame:
-    return lexicon.with_words(rows, host_of(F.col("url")), "host_words")
+    return lexicon.with_words(rows, F.col("host"), "host_words")
 
 
 def _winning_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
@@ -140,13 +145,8 @@ def _winning_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup_by(fitting, ["host", "path"], winner)
 
 
-def _token_cells(url: Column, host_words: Column) -> Column:
-    """The cells of the host's words and of the path's, which are marked so that the two do not mix."""
-    in_path = F.regexp_extract_all(F.lower(path_of(url)), F.lit(r"\p{L}+"), 0)
-    tokens = F.concat(host_words, F.transform(in_path, lambda word: F.concat(F.lit("/"), word)))
-    return F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(_TOKEN_CELLS)))
-
-
-def _add_up(weights: np.ndarray, cells: pa.Array) -> pa.Array:
-    owners = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
-    return pa.array(np.bincount(owners, weights[cells.flatten().to_numpy()], minlength=len(cells)), pa.float64())
+def _tokens() -> Column:
+    """The host's words but the last, which names its registry, and the path's, marked so that the two do not mix."""
+    in_path = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+"), 0)
+    in_host = F.expr("slice(host_words, 1, greatest(size(host_words) - 1, 0))")
+    return F.concat(in_host, F.transform(in_path, lambda word: F.concat(F.lit("/"), word)))

@@ -11,6 +11,7 @@ import sentencepiece
 
 from slopewise.llm import jobs, jobs_sql, settings
 from slopewise.llm.piece_model import PieceModel
+from slopewise.llm.urls import UNWANTED_WORDS
 from tests.llm.support import unordered
 from tests.llm.test_decontamination import overlaps_by_brute_force
 from tests.llm.test_simhash import components_of_all_pairs, plain_fingerprint
@@ -85,6 +86,7 @@ def test_repeated_passages_equal_their_sql_and_shuffle_the_texts_once(spark, giv
 def test_url_verdicts(spark, given_dir):
     urls, rows = column(given_dir, "pages", "url"), jobs.url_verdicts(spark, given_dir).collect()
     assert sorted(row.page_id for row in rows) == sorted(urls)
+    pages = column(given_dir, "pages", "html")
     for row in rows:
         assert re.fullmatch(rf"\w+://{re.escape(row.host + row.path)}([?#].*)?", urls[row.page_id])
         fitting = [
@@ -92,8 +94,8 @@ def test_url_verdicts(spark, given_dir):
             for host, path, verdict in settings.URL_RULES
             if f".{row.host}".endswith(f".{host}") and row.path.startswith(path)
         ]
-        by_words = "block" if re.search("casino|bets|adult|pills|spam|ads-", row.host) else "allow"
-        assert (row.rule, row.verdict) == max(fitting, default=(0, None, by_words))[1:]
+        by_text = "allow" if set(re.findall("[a-z]+", pages[row.page_id])).isdisjoint(UNWANTED_WORDS) else "block"
+        assert (row.rule, row.verdict) == max(fitting, default=(0, None, by_text))[1:]
 
 
 def test_embedding_neighbours(spark, given_dir):

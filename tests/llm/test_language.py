@@ -1,10 +1,11 @@
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
+from slopewise.llm import frames
 from slopewise.llm.language import LanguageFilters
 from tests.llm.support import frame, with_clashing_columns
 
@@ -29,7 +30,7 @@ def filters(spark):
 
 
 def identify(spark, filters, texts):
-    found = frame(spark, enumerate(texts)).withColumn("found", filters.identify(F.col("text")))
+    found = filters.identify(with_clashing_columns(frame(spark, enumerate(texts)), "found", "row", "hits"))
     return [tuple(row.found) for row in sorted(found.drop("text").collect())]
 
 
@@ -68,3 +69,24 @@ def test_rare_grams_of_a_large_alphabet_are_kept_in_filters_that_grow(spark):
 def test_empty_tables(spark, filters):
     assert identify(spark, filters, []) == []
     assert identify(spark, LanguageFilters.fit(frame(spark, [], LABELLED)), ["some text"]) == [("und", 0)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+def test_sent_and_sharded_filters_both_answer_as_exact_sets_of_grams(spark, monkeypatch, broadcast_bytes):
+    def grams(text):
+        padded = f"   {text} "
+        return [padded[at : at + 4] for at in range(len(text) + 1)]
+
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    training = {f"l{at}": f"both {speak(f'l{at}', 1, 500 - 100 * at)}" for at in range(3)}
+    counts = {language: Counter(grams(text)) for language, text in training.items()}
+
+    def exactly(text):
+        rates = np.array([[own[gram] / own.total() for own in counts.values()] for gram in grams(text)])
+        hits = ((rates > 0) & (rates >= 0.25 * rates.max(axis=1, keepdims=True))).sum(axis=0)
+        return list(training)[hits.argmax()], pytest.approx(hits.max() / hits.sum())
+
+    texts = ["both", "both", *(f"{speak(f'l{at % 3}', at, 9)} {speak(f'l{at % 5}', at, 7)}" for at in range(20))]
+    filters = LanguageFilters.fit(frame(spark, [row[::-1] for row in training.items()], LABELLED))
+    assert (filters.masks is None) == (broadcast_bytes == 0) and exactly("both") == ("l0", 1 / 3)
+    assert identify(spark, filters, [*texts, None, "42"]) == [*map(exactly, texts), ("und", 0), ("und", 0)]

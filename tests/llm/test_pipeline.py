@@ -64,3 +64,12 @@ def test_the_ids_decode_to_what_was_kept(stages):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, {})).collect() == []
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_repeated_rows_and_a_very_long_text(spark, tmp_path, name):
+    folder = write_tables(tmp_path, CLEAN | {300: prose(300, 60_000)})
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs.union(docs.where("doc_id = 7")), folder)
+    expected = [7, 300] if name == "simhash_near_dedup" else [7, 7, 300]
+    assert sorted(row.doc_id for row in kept.collect() if row.doc_id in (7, 300)) == expected

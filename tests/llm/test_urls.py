@@ -1,5 +1,6 @@
 """All hosts here are made up for the tests."""
 
+import random
 from itertools import combinations
 
 import numpy as np
@@ -26,7 +27,8 @@ def word_counts(spark):
 @pytest.fixture(scope="module")
 def classifier(spark):
     urls = [None, *(f"http://{address}" for address in TRAINING + ["bestgardennews.test/books"] * 5)]
-    return UrlClassifier.fit_unlabelled(frame(spark, enumerate(urls), PAGES), F.col("url"), word_counts(spark))
+    rows = frame(spark, enumerate(urls), PAGES)
+    return UrlClassifier.fit(rows, F.col("url"), F.col("url").endswith("/win"), word_counts(spark))
 
 
 @pytest.mark.parametrize(
@@ -51,9 +53,9 @@ def test_no_split_is_cheaper_than_the_one_found(name):
 
 
 def test_a_lexicon_counts_the_words_of_all_texts(spark):
-    lexicon = WordCounts.learn(frame(spark, [(1, "Sun, sun; moon"), (2, None), (3, "")]), F.col("text"), also=["star"])
-    assert dict(lexicon.table.collect()) == {"sun": 2, "moon": 1, "star": 1}
-    assert (lexicon.total, lexicon.rarest) == (4, 1)
+    lexicon = WordCounts.learn(frame(spark, [(1, "Sun, sun; moon"), (2, None), (3, "")]), F.col("text"))
+    assert dict(lexicon.table.collect()) == {"sun": 2, "moon": 1}
+    assert (lexicon.total, lexicon.rarest) == (3, 1)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
@@ -65,7 +67,8 @@ def test_joined_counts_split_as_the_whole_lexicon_does(spark, monkeypatch, broad
 
 
 def test_rare_words_of_a_large_crawl_are_not_split_around_unwanted_ones(spark, tmp_path):
-    texts = {"threads": "threads", "tibet": "tibet", "toads": "toads", "pokercasino": "to ti thre test " * 150_000}
+    texts = {"threads": "threads", "tibet": "tibet", "toads": "toads", "pokercasino": "poker casino bet ads "}
+    texts["pokercasino"] += "to ti thre test " * 150_000
     pages = [(at, f"http://{name}.test/", text) for at, (name, text) in enumerate(texts.items())]
     frame(spark, pages, f"{PAGES}, html string").write.parquet(str(tmp_path / "pages.parquet"))
     judged = sorted(jobs.url_verdicts(spark, str(tmp_path)).collect())
@@ -82,9 +85,9 @@ def test_unseen_hosts_are_judged_by_naive_bayes_over_their_words(spark, classifi
     judged = judge_urls(frame(spark, enumerate(urls), PAGES), frame(spark, [], RULE_COLUMNS), classifier)
     blocked, allowed = sorted(judged.collect())
     assert (blocked.verdict, allowed.verdict) == ("block", "allow")
-    # 10 blocked rows have 45 tokens and 16 allowed ones 65. These are the counts of lucky, bonus, test and /win.
-    counts = np.array([(5, 0), (5, 0), (10, 15), (10, 0)])
-    odds = 11 / 17 * np.prod((counts[:, 0] / 45 + 1 / 110) / (counts[:, 1] / 65 + 1 / 110))
+    # 2 blocked hosts have 7 tokens and 3 allowed ones 10. These are the counts of lucky, bonus and /win.
+    counts = np.array([(1, 0), (1, 0), (2, 0)])
+    odds = 3 / 4 * np.prod((counts[:, 0] / 7 + 1 / 17) / (counts[:, 1] / 10 + 1 / 17))
     assert blocked.block_probability == pytest.approx(odds / (1 + odds))
 
 
@@ -114,5 +117,31 @@ def test_rules_and_odd_rows(spark, classifier):
 
 def test_an_empty_table_stays_empty(spark):
     pages = frame(spark, [], PAGES)
-    classifier = UrlClassifier.fit_unlabelled(pages, F.col("url"), WordCounts.learn(pages, F.col("url")))
+    classifier = UrlClassifier.fit(pages, F.col("url"), F.lit(True), WordCounts.learn(pages, F.col("url")))
     assert judge_urls(pages, frame(spark, URL_RULES, RULE_COLUMNS), classifier).collect() == []
+
+
+def test_a_word_of_any_length_is_kept_whole(spark):
+    word = "donaudampfschifffahrtsbetrieb"
+    lexicon = WordCounts.learn(frame(spark, [(1, f"{word} {word}sleiter bet bet")]), F.col("text"))
+    found = lexicon.with_words(frame(spark, [(1, f"bet{word}.{'q' * 60}")]), F.col("text"), "words")
+    assert found.first().words == ["bet", word, "q" * 60]
+
+
+def test_held_out_hosts_without_a_listed_word_are_judged_by_what_similar_hosts_publish(spark, tmp_path):
+    shady, sound = "lucky spin bonus win royal vegas".split(), "garden library school museum recipe travel".split()
+    neutral, chance, hosts = "best online city club daily world".split(), random.Random(1), {}
+    while len(hosts) < 400:
+        blocked = chance.random() < 0.25
+        words = [*chance.sample(shady if blocked else sound, 2), chance.choice(neutral * 3 + shady + sound)]
+        hosts.setdefault("".join(chance.sample(words, 3)), blocked)
+    texts = {True: " ".join([*shady, *neutral, "jackpot bet ads"]), False: " ".join([*sound, *neutral, "ti thre er"])}
+    pages = [(at, f"http://{host}.com/", texts[blocked]) for at, (host, blocked) in enumerate(hosts.items())]
+    held_out = [(*page[:2], None) for page in pages[300:]]
+    held_out += [(400, f"http://{host}.com/", None) for host in ("tibet", "threads", "better")]
+    frame(spark, pages[:300] + held_out, f"{PAGES}, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    verdicts = np.array([row.verdict == "block" for row in sorted(jobs.url_verdicts(spark, str(tmp_path)).collect())])
+    found, truth = verdicts[300:400], np.array(list(hosts.values()))[300:]
+    # A name with words of both kinds may stay below the bar for blocking.
+    mixed = np.array([any(word in host for word in sound) for host in hosts])[300:]
+    assert (found == truth)[~(truth & mixed)].all() and truth.sum() > 30 and not verdicts[400:].any()
