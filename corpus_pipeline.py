@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter by quality, drop near duplicates, cut repeats, drop leaks, tokenize.
 
 Each stage takes the documents that the one before kept, and finds the tables `labels` and `benchmark` in the data
-folder. All but the last return the columns that they were given.
+folder. All but the last return the columns that they were given, even those whose names the operators use themselves.
+
+Every stage reads texts of any length whole. Of repeated rows, the near-duplicate stage keeps one; the other stages
+treat them alike and keep or drop them together.
 """
 
 from __future__ import annotations
