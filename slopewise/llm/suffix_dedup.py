@@ -6,13 +6,13 @@ be several times the size of the corpus, so it is built over less, without missi
 1. A window whose probe occurs only once cannot repeat. What remains of the texts are the *excerpts*.
 2. Excerpts are cut into phrases, which are named by sorting their bytes. The suffixes of these sequences of names are
    sorted by DC3, and a window within the prefix that a suffix shares with its neighbour is a repeat.
-3. A repeat begins and ends inside a phrase. The windows that this leaves open are compared one by one.
+3. A repeat begins and ends inside a phrase. The windows that this leaves open are compared directly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,9 @@ TILE_WINDOWS = 1 << 20
 # Suffixes are sorted by this many phrases, twice what a window usually spans. One that spans more stays open.
 DEPTH = 18
 
+# Most open windows are unique, which shows for many at once. Only the others are compared one by one.
+_CELL_WIDTHS = (16, 1)
+
 # What the suffix array says of a window: an earlier suffix holds it too, only a later one does, or it cannot tell.
 _FOLLOWING, _FIRST, _OPEN = range(3)
 
@@ -122,35 +125,39 @@ def _repeated_windows(excerpts: DataFrame, minimizers: Minimizers) -> DataFrame:
 
 
 def _unique_windows(stretches: DataFrame, excerpts: DataFrame, window: int) -> DataFrame:
-    """For each `sequence`, as the spans `unique`, the open windows that equal no other, going by 128-bit digests.
+    """For each `sequence`, as the spans `unique`, the open windows that equal no other.
 
     A twin has the same probe and lies equally far before its anchor. It is open too, or the first of its kind.
     """
     is_open = F.col("state") == _OPEN
     asked = lookup_by(
-        stretches,
-        ["probe"],
-        F.min(F.when(is_open, F.col("start") - F.col("anchor"))).alias("low"),
-        F.max(F.when(is_open, F.col("stop") - F.col("anchor"))).alias("high"),
-    )
-    wanted = (
-        stretches.join(asked.dropna(), "probe")
-        .selectExpr("sequence", "state", "greatest(start, anchor + low) AS start", "least(stop, anchor + high) AS stop")
-        .where("start < stop")
-        .groupBy("sequence")
-        .agg(F.collect_list(F.struct("state", "start", "stop")).alias("wanted"))
-    )
-    windows = (
-        excerpts.join(wanted, "sequence")
-        .select("sequence", "text", F.inline("wanted"))
-        .selectExpr("*", "explode(sequence(start, stop - 1)) AS at")
-        .selectExpr("sequence", "state", "at", f"substr(text, at + 1, {window}) AS window")
-    )
-    kinds = windows.groupBy(F.xxhash64("window"), F.xxhash64(F.lit(1), "window")).agg(
-        F.count("*").alias("n"), F.max("sequence").alias("sequence"), F.max(F.when(is_open, F.col("at"))).alias("at")
+        stretches.where(is_open), ["probe"], F.expr("min(start - anchor) AS low"), F.expr("max(stop - anchor) AS high")
     )
-    alone = kinds.where("n = 1 AND at IS NOT NULL").repartition("sequence").groupBy("sequence")
-    return alone.agg(F.transform(F.sort_array(F.collect_list("at")), lambda at: span(at, at + 1)).alias("unique"))
+    narrowed = {"start": F.expr("greatest(start, anchor + low)"), "stop": F.expr("least(stop, anchor + high)")}
+    wanted = stretches.join(asked, "probe").withColumns(narrowed).where("start < stop")
+    wanted, unique = store(wanted.drop("probe", "low", "high")), []
+    for width in _CELL_WIDTHS:
+        alone = store(_lone_cells(_cells(excerpts.join(wanted, "sequence"), width), width, window))
+        unique.append(alone.where(is_open))
+        wanted = _cells(wanted, width).drop("cell").join(alone, ["sequence", "start"], "left_anti")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("unique")
+    return reduce(DataFrame.union, unique).repartition("sequence").groupBy("sequence").agg(in_order)
+
+
+def _cells(stretches: DataFrame, width: int) -> DataFrame:
+    """The stretches cut into cells of `width` windows, counted back from the anchor. `cell` is where each begins."""
+    first = f"start - pmod(start - anchor - 1, {width})"
+    cells = stretches.withColumn("cell", F.expr(f"explode(sequence({first}, stop - 1, {width}))"))
+    return cells.withColumns({"start": F.greatest("start", "cell"), "stop": F.least("stop", F.col("cell") + width)})
+
+
+def _lone_cells(cells: DataFrame, width: int, window: int) -> DataFrame:
+    """The cells whose windows all hold a string that no other cell has, going by its 128-bit digest."""
+    held = cells.withColumn("common", F.expr(f"substr(text, cell + {width}, {window - width + 1})"))
+    kinds = held.groupBy(F.xxhash64("common"), F.xxhash64(F.lit(1), "common"))
+    place = ("sequence", "state", "start", "stop")
+    counted = kinds.agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in place))
+    return counted.where("n = 1").select(*place)
 
 
 def _per_text(describe: Callable[..., dict[str, np.ndarray]], fields: str, *more_columns: str) -> Column:
