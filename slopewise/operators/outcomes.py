@@ -97,7 +97,7 @@ def level_confusion(labelled: DataFrame, levels: Bands) -> DataFrame:
     forms = labelled.dropna(subset="target").select(
         levels.label("prediccion").alias(predicted), levels.label("target").alias(observed), F.lit(1).alias("n")
     )
-    blanks = local_table(scored.sparkSession, product(levels.labels, levels.labels, [0]), forms.schema)
+    blanks = local_table(labelled.sparkSession, product(levels.labels, levels.labels, [0]), forms.schema)
     counts = forms.unionByName(blanks).groupBy(predicted, observed).agg(F.sum("n").alias("n"))
     return counts.withColumns(
         {
