@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from slopewise.llm import quality
 from slopewise.llm.quality import drop_low_quality, fit_quality, score_quality
 from slopewise.llm.rule_ensemble import RuleEnsemble, lasso_logistic
 from tests.llm.support import frame, prose, with_clashing_columns, words
@@ -72,3 +74,20 @@ def test_the_lasso_solution_meets_its_optimality_conditions():
     assert np.flatnonzero(weights).tolist() == [0, 1]
     assert errors.mean() == pytest.approx(0, abs=1e-5)
     assert slopes[:2] == pytest.approx([penalty, -penalty], abs=1e-5) and np.abs(slopes[2:]).max() <= penalty
+
+
+def test_the_statistics_equal_plain_counts(spark):
+    def plainly(text):
+        tokens, lines = text.split(), [line for line in text.replace("\r", "").split("\n") if line]
+        kinds = (str.isupper, str.isdigit, ".,".__contains__, "!?".__contains__, "#|€".__contains__)
+        shares = [
+            *[(len(text), len(tokens)), (len(tokens), len(lines)), (len(set(tokens)), len(tokens))],
+            *[(sum(map(str.__eq__, tokens, tokens[1:])), len(tokens)), (len(set(lines)), len(lines))],
+            (sum(line.endswith((".", "?")) for line in lines), len(lines)),
+            *((sum(map(kind, text)), len(text)) for kind in kinds),
+        ]
+        return [len(tokens), *(part / max(whole, 1) for part, whole in shares)]
+
+    texts = ["", "Él él él, 12 €?\r\n\nSame\tline.\nSame\tline.\n# end!", *map(made_up_text, range(6))]
+    measured = quality._with_statistics(frame(spark, enumerate(texts)), F.struct("doc_id"), F.col("text"))
+    assert np.allclose([row[1:] for row in sorted(measured.collect())], list(map(plainly, texts)))
