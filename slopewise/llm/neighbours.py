@@ -1,30 +1,31 @@
-"""Approximate nearest neighbours by inner product, over learned partitions.
+"""Approximate nearest neighbours by inner product, over a tree of learned partitions.
 
-A `Router` gives every row its partition, and sends each query to its most probable ones, where the rows are scored
-exactly. How many partitions a query needs is measured against brute force, so the recall holds on any data.
+A `Router` cuts the table into partitions, and each partition that is still too large gets a router of its own, fitted
+on an executor. Partitions therefore stay bounded in size, and the tree grows a level whenever the table grows 64-fold.
+The routers are a table too, so nothing on the driver grows with the rows.
 
-Partitions are laid end to end and cut into *shelves* of equal size, which spreads a crowded partition over several.
-A task compares one shelf with one block of the queries that were sent to it.
+The probability of a partition is the product of those on the way down to it. A query visits all partitions above a
+*floor* of probability, and their rows are scored exactly. The floor is measured against brute force.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import quoted
-from slopewise.llm.arrays import lists, map_slices, offsets, ranks_in_runs
-from slopewise.llm.frames import as_id
-from slopewise.llm.router import Router
+from slopewise.llm import partition_tasks as tasks
+from slopewise.llm.frames import as_id, broadcast_if_small
+from slopewise.llm.partition_tasks import BRANCH_BITS, BRANCHES, ROOT
 from slopewise.sources.tables import local_table
 from slopewise.sources.workspace import materialize
 
@@ -34,17 +35,19 @@ SAMPLE_ROWS = 16_384
 CALIBRATION_QUERIES = 512
 TARGET_RECALL = 0.95
 
-# A task holds a shelf of about this many vector components, and about this many queries.
-SHELF_COMPONENTS = 1 << 20
-BLOCK_QUERIES = 1_024
+# A partition with more vector components is split. A task holds about as many of rows, and as many of queries.
+PARTITION_COMPONENTS = 1 << 20
 
-_MIN_SAMPLE_ROWS_PER_PARTITION = 32
+# As many levels as a partition's number has room for.
+_MAX_LEVELS = 62 // BRANCH_BITS
+# Matrix products round differently from batch to batch, so the floor lies this far below what was measured.
+_FLOOR_SLACK = 1e-9
 
 
 class Probing(NamedTuple):
-    """How many partitions a query visits, and the share of the true neighbours that this found on a sample."""
+    """The lowest log probability that a query visits, and the share of the true neighbours this found on a sample."""
 
-    probes: int
+    floor: float
     recall: float
 
 
@@ -68,10 +71,10 @@ def nearest_neighbours(
     vectors, asked = (materialize(usable_vectors(table, id_column, vector_column)) for table in (rows, queries))
     found = [local_table(rows.sparkSession, [], "query_id long, rank int, vec_id long, score double")]
     for (length,) in asked.select(F.size("vector")).distinct().collect():
-        index = PartitionIndex.build(vectors.where(F.size("vector") == length), sample_rows)
-        probes, recall = index.calibrate(asked, k, target_recall)
-        logger.info("Probing %d of %d partitions, for a recall of %.3f", probes, len(index.sizes), recall)
-        found.append(index.search(asked, k, probes).drop("partition"))
+        index = PartitionIndex.build(vectors, length, sample_rows)
+        floor, recall = index.calibrate(asked, k, target_recall)
+        logger.info("Visiting partitions of probability %.2g or more, for a recall of %.3f", math.exp(floor), recall)
+        found.append(index.search(asked, k, floor).drop("partition"))
     return reduce(DataFrame.union, found)
 
 
@@ -84,134 +87,117 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
 
 @dataclass(frozen=True, eq=False)
 class PartitionIndex:
-    """All `rows` as `(id, vector, partition)`, and the `sizes` of the partitions. Its methods take `usable_vectors`."""
+    """All `rows` of one `length` as `(id, vector, partition)`, and the routers by level. It takes `usable_vectors`."""
 
     rows: DataFrame
-    router: Router
-    sizes: np.ndarray
+    levels: list[DataFrame]
+    length: int
+    partition_rows: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> PartitionIndex:
-        """Index every row. The partitions are learned from at most `sample_rows` rows, chosen by a hash of the id."""
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = vectors.where(F.size("vector") == length)
-        sample = _matrix(_sample(vectors, sample_rows).toArrow()["vector"]) if count else np.ones((1, 1))
-        router = Router.fit(sample, max(min(math.isqrt(count), len(sample) // _MIN_SAMPLE_ROWS_PER_PARTITION), 1))
-        home = map_slices(F.col("vector"), partial(map, lambda part: pa.array(router.home(_matrix(part)))), "long")
-        rows = materialize(vectors.withColumn("partition", home.cast("int")))
-        sizes = dict(rows.groupBy("partition").count().collect())
-        return cls(rows, router, np.array([sizes.get(partition, 0) for partition in range(router.partitions)]))
+    def build(cls, vectors: DataFrame, length: int, sample_rows: int = SAMPLE_ROWS) -> PartitionIndex:
+        """Index every row of a length. Each router is learned from at most `sample_rows`, chosen by a hash of the id.
+
+        A partition that kept over three quarters of its parent stays as it is, because no router can part copies.
+        """
+        limit = max(PARTITION_COMPONENTS // length, 1)
+        waiting = _at_root(vectors, length)
+        settled, levels = [waiting.limit(0)], []
+        crowded = broadcast_if_small(_sizes(waiting), F.lit(64))
+        while not crowded.isEmpty():
+            routers = materialize(_fit_routers(waiting, crowded, sample_rows))
+            placed = materialize(_in_tiles(waiting, routers, limit, tasks.place, tasks.PLACED))
+            sizes = _sizes(placed).withColumn("parent", F.shiftright("partition", BRANCH_BITS))
+            parted = F.col("n") <= 0.75 * F.sum("n").over(Window.partitionBy("parent"))
+            split = (F.col("n") > limit) & parted & F.lit(len(levels) + 1 < _MAX_LEVELS)
+            children = materialize(sizes.withColumn("split", split))
+            branches = F.collect_list(F.struct("partition", "n", "split")).alias("children")
+            families = children.groupBy("parent").agg(branches).withColumnRenamed("parent", "partition")
+            levels.append(materialize(routers.join(families, "partition")))
+            crowded = broadcast_if_small(children.where("split").drop("parent", "split"), F.lit(64))
+            settled.append(placed.join(crowded, "partition", "left_anti"))
+            waiting = placed.join(crowded, "partition", "left_semi")
+        return cls(reduce(DataFrame.unionByName, settled), levels, length, limit)
 
     def calibrate(self, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> Probing:
-        """The fewest probes that reach a recall, for up to `CALIBRATION_QUERIES` queries compared with all rows."""
+        """The highest floor that reaches a recall, for up to `CALIBRATION_QUERIES` queries compared with all rows."""
         if not 0 < target_recall <= 1:
             raise ValueError("A recall lies above 0 and does not exceed 1.")
-        sample = materialize(_sample(self._fitting(queries), CALIBRATION_QUERIES))
-        truth = self.search(sample, k, self.router.partitions).toArrow()
-        if not truth.num_rows:
-            return Probing(1, 1.0)
-        asked = sample.toArrow().sort_by("id")
-        turns = np.argsort(self.router.ranking(_matrix(asked["vector"])), axis=1)
-        needed = turns[asked["id"].to_numpy().searchsorted(truth["query_id"].to_numpy()), truth["partition"].to_numpy()]
-        recalls = np.cumsum(np.bincount(needed)) / len(needed)
-        last = int(recalls.searchsorted(target_recall))
-        return Probing(last + 1, float(recalls[last]))
-
-    def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """The best `k` rows in each query's `probes` most probable partitions, or in more if those hold too few."""
+        fitting = queries.where(F.size("vector") == self.length)
+        sample = materialize(fitting.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES))
+        truth = materialize(self.search(sample, k, -math.inf))
+        if truth.isEmpty():
+            return Probing(-math.inf, 1.0)
+        upwards = F.array(*(F.shiftright("partition", BRANCH_BITS * steps) for steps in range(len(self.levels))))
+        steps = truth.select(F.col("query_id").alias("id"), "vec_id", F.explode(upwards).alias("child"))
+        steps = steps.where(F.col("child") >= BRANCHES).withColumn("partition", F.shiftright("child", BRANCH_BITS))
+        routers = reduce(DataFrame.union, self.levels)
+        weighed = _in_tiles(steps.join(sample, "id"), routers, self.partition_rows, tasks.weigh, tasks.WEIGHED)
+        totals = weighed.groupBy("id", "vec_id").agg(F.sum("log_p").alias("log_p")).toArrow()["log_p"].to_numpy()
+        floor = np.sort(totals)[-math.ceil(target_recall * len(totals))] - _FLOOR_SLACK
+        return Probing(float(floor), float(np.mean(totals >= floor)))
+
+    def visits(self, queries: DataFrame, k: int, floor: float) -> DataFrame:
+        """`(id, vector, partition)` for the partitions above the floor, and for more if those hold too few rows."""
+        descending = _at_root(queries, self.length).withColumns({"log_p": F.lit(0.0), "needed": F.lit(True)})
+        arrived, step = [descending.limit(0)], partial(tasks.descend, k, floor)
+        # A query may leave a router once for each branch, so fewer are sent in.
+        block_rows = math.ceil(self.partition_rows / math.isqrt(BRANCHES))
+        for routers in self.levels:
+            routed = materialize(_in_tiles(descending, routers, block_rows, step, tasks.ROUTED))
+            arrived.append(routed.where("NOT split").drop("split"))
+            descending = routed.where("split").drop("split")
+        return reduce(DataFrame.unionByName, arrived).select("id", "vector", "partition")
+
+    def search(self, queries: DataFrame, k: int, floor: float) -> DataFrame:
+        """The best `k` rows in the partitions that each query `visits`."""
         if k < 1:
             raise ValueError("At least one neighbour must be asked for.")
-        own_shelf, visited_shelves = self._shelving()
-        route = partial(map, partial(_route, self.router, self.sizes, k, probes))
-        routed = self._fitting(queries).withColumn("visits", map_slices(F.col("vector"), route, "array<int>"))
-        sent = routed.withColumn("shelf", F.explode(visited_shelves))
-        blocks = materialize(sent.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")))
-        asking = sent.join(blocks, "shelf").selectExpr("shelf", "pmod(xxhash64(id), blocks)", "id", "vector", "visits")
-        asking = asking.toDF("query_shelf", "query_block", "query_id", "query", "visits")
-        shelved = self.rows.withColumn("shelf", own_shelf).join(blocks, "shelf")
-        offered = shelved.selectExpr("shelf", "explode(sequence(0, blocks - 1)) AS block", "id", "vector", "partition")
-        tiles = asking.groupBy("query_shelf", "query_block").cogroup(offered.groupBy("shelf", "block"))
-        found = tiles.applyInArrow(
-            lambda block, shelf: _rerank(block, shelf, k), "query_id long, vec_id long, score double, partition long"
-        )
+        visits = self.visits(queries, k, floor)
+        found = _in_tiles(visits, self.rows, self.partition_rows, partial(tasks.rerank, k), tasks.FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score", "partition").where(F.col("rank") <= k)
 
-    def _shelving(self) -> tuple[Column, Column]:
-        """The shelf of a row, and the shelves that hold the partitions which a query `visits`."""
-        tasks = self.rows.sparkSession.sparkContext.defaultParallelism
-        length = max(min(SHELF_COMPONENTS // len(self.router.weights), math.ceil(self.sizes.sum() / tasks)), 1)
-        bounds = f"array({', '.join(f'{bound}L' for bound in offsets(self.sizes))})"
-        spot = f"{bounds}[partition] + pmod(xxhash64(id), {bounds}[partition + 1] - {bounds}[partition])"
-        spanned = f"transform(visits, p -> sequence({bounds}[p] DIV {length}, ({bounds}[p + 1] - 1) DIV {length}))"
-        return F.expr(f"({spot}) DIV {length}"), F.array_distinct(F.flatten(F.expr(spanned)))
-
-    def _fitting(self, queries: DataFrame) -> DataFrame:
-        return queries.where(F.size("vector") == len(self.router.weights))
-
-
-def _sample(vectors: DataFrame, rows: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("id"), "id").limit(rows)
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-
-
-def _route(router: Router, sizes: np.ndarray, k: int, probes: int, queries: pa.Array) -> pa.Array:
-    ranking = router.ranking(_matrix(queries))
-    rows = sizes[ranking]
-    visited = ((np.arange(len(sizes)) < probes) | (np.cumsum(rows, axis=1) - rows <= k)) & (rows > 0)
-    return lists(ranking[visited].astype(np.int32), visited.sum(axis=1))
-
-
-def _rerank(block: pa.Table, shelf: pa.Table, k: int) -> pa.Table:
-    """Each query's best `k` among the rows of a shelf that lie in the partitions it visits."""
-    asker, row, scores = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    if block.num_rows and shelf.num_rows:
-        shelf = _without_surplus_copies(shelf, k + 1)
-        asker, row = _shortlist(block, shelf, k)
-        # Matrix products round differently from place to place. Summing in order gives equal vectors equal scores.
-        components = zip(_matrix(block["query"]).T, _matrix(shelf["vector"]).T)
-        scores = sum(own[asker] * other[row] for own, other in components)
-    ids = shelf["id"].to_numpy()[row]
-    order = np.lexsort([ids, -scores, asker])
-    best = order[ranks_in_runs(asker[order]) < k]
-    return pa.table(
-        {
-            "query_id": block["query_id"].to_numpy()[asker[best]],
-            "vec_id": ids[best],
-            "score": scores[best],
-            "partition": shelf["partition"].to_numpy()[row[best]].astype(np.int64),
-        }
-    )
 
+def _at_root(vectors: DataFrame, length: int) -> DataFrame:
+    return vectors.where(F.size("vector") == length).withColumn("partition", F.lit(ROOT).cast("long"))
+
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("partition").agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
+
+
+def _fit_routers(rows: DataFrame, sizes: DataFrame, sample_rows: int) -> DataFrame:
+    """A router for each partition. Only its sample is shuffled, and its first row keeps that from being empty."""
+    drawn = rows.join(sizes, "partition").withColumn("draw", F.pmod(F.xxhash64("id", "partition"), F.col("n")))
+    samples = drawn.where(f"draw < {sample_rows} OR id = first_id").groupBy("partition")
+    return samples.applyInArrow(lambda sample: tasks.fit(sample_rows, sample), tasks.ROUTERS)
 
-def _without_surplus_copies(shelf: pa.Table, enough: int) -> pa.Table:
-    """Equal vectors tie for every query, so only those with the smallest ids can be among its best."""
-    shelf = shelf.sort_by("id")
-    vectors = _matrix(shelf["vector"])
-    kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
-    order = np.argsort(kinds, kind="stable")
-    return shelf.take(order[ranks_in_runs(kinds[order]) < enough])
-
-
-def _shortlist(block: pa.Table, shelf: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a query and a row whose score is among the query's best `k`, or within rounding of them."""
-    queries, vectors = _matrix(block["query"]), _matrix(shelf["vector"])
-    query_ids, ids, homes = block["query_id"].to_numpy(), shelf["id"].to_numpy(), shelf["partition"].to_numpy()
-    visits = block["visits"].combine_chunks()
-    visitors, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
-    rounding = 4 * np.finfo(float).eps * queries.shape[1] * (np.abs(queries) @ np.abs(vectors).max(axis=0))
-    best, found = np.full((len(queries), k), -np.inf), []
-    for partition in np.unique(homes):
-        askers, rows = visitors[visited == partition], np.flatnonzero(homes == partition)
-        others = query_ids[askers, None] != ids[rows]
-        scores = np.where(others, queries[askers] @ vectors[rows].T, -np.inf)
-        best[askers] = np.partition(np.hstack([best[askers], scores]), -k, axis=1)[:, -k:]
-        asker, row = np.nonzero(others & (scores >= (best[askers, 0] - rounding[askers])[:, None]))
-        found.append((askers[asker], rows[row], scores[asker, row]))
-    asker, row, score = map(np.concatenate, zip(*found))
-    close = score >= (best[:, 0] - rounding)[asker]
-    return asker[close], row[close]
+
+def _in_tiles(
+    asking: DataFrame, offered: DataFrame, side_rows: int, task: Callable[[pa.Table, pa.Table], pa.Table], columns: str
+) -> DataFrame:
+    """Give `task` each block of `asking` with each shelf of `offered` in the same partition, about `side_rows` of both.
+
+    Rows are dealt by a hash of their id, which spreads a partition full of copies, or one that most queries visit.
+    """
+    blocks, shelves = (
+        side.groupBy("partition").agg(F.ceil(F.count("*") / side_rows).alias(name))
+        for side, name in ((asking, "blocks"), (offered, "shelves"))
+    )
+    grid = broadcast_if_small(blocks.join(shelves, "partition"), F.lit(64))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        rows = side.select("partition", F.struct("*").alias("row")).join(grid, "partition")
+        tile = ("partition", f"pmod(xxhash64(row.id), {own})", f"explode(sequence(0, {other} - 1))")
+        return rows.selectExpr(*tile, "row")
+
+    def run(block: pa.Table, shelf: pa.Table) -> pa.Table:
+        if not (block.num_rows and shelf.num_rows):
+            return pa.table({})
+        return task(*(pa.Table.from_struct_array(side.columns[-1].combine_chunks()) for side in (block, shelf)))
+
+    left = dealt(asking, "blocks", "shelves").toDF("asked_partition", "asked_block", "asked_shelf", "asking")
+    right = dealt(offered, "shelves", "blocks").toDF("offered_partition", "shelf", "block", "offered")
+    tiles = left.groupBy(*left.columns[:3]).cogroup(right.groupBy("offered_partition", "block", "shelf"))
+    return tiles.applyInArrow(run, columns)

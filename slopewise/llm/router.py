@@ -43,17 +43,14 @@ class Router:
         fitted = _fit_softmax((points - centre) / spread, votes / votes.sum(axis=1, keepdims=True)).astype(float)
         return cls(fitted[:-1] / spread, fitted[-1] - centre @ fitted[:-1] / spread)
 
-    @property
-    def partitions(self) -> int:
-        return len(self.biases)
-
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The most probable partition of each vector."""
         return self._log_odds(vectors).argmax(axis=1)
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """All partitions for each vector, the most probable first."""
-        return np.argsort(-self._log_odds(vectors), axis=1, kind="stable")
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and partition, how likely a neighbour of the vector lies there."""
+        odds = self._log_odds(vectors)
+        return odds - np.logaddexp.reduce(odds, axis=1, keepdims=True)
 
     def _log_odds(self, vectors: np.ndarray) -> np.ndarray:
         return directions(vectors) @ self.weights + self.biases

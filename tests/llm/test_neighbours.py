@@ -31,19 +31,33 @@ def test_the_cut_is_balanced_and_severs_few_links():
     assert (labels[graph] == labels[:, None]).mean() > 0.8
 
 
-def test_few_probes_reach_the_recall_on_queries_that_did_not_set_them(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 8)
+@pytest.mark.parametrize(("partition_rows", "sample_rows", "fewest_levels"), [(2_000, 1_000, 1), (150, 256, 2)])
+def test_few_visits_reach_the_recall_on_queries_that_did_not_set_them(
+    spark, monkeypatch, partition_rows, sample_rows, fewest_levels
+):
+    monkeypatch.setattr(neighbours, "PARTITION_COMPONENTS", 16 * partition_rows)
     vectors = dict(enumerate(clustered(2_000).tolist()))
     rows = usable_vectors(frame(spark, vectors.items(), VECTORS), "vec_id", "embedding")
-    index = PartitionIndex.build(rows, sample_rows=1_000)
-    probing = index.calibrate(rows.where("id % 5 = 1"), k=10)
-    assert index.sizes.sum() == 2_000 and probing.probes <= len(index.sizes) / 3
-    found = index.search(rows.where("id % 40 = 0"), 10, probing.probes).select("query_id", "vec_id", "score")
+    index = PartitionIndex.build(rows, 16, sample_rows)
+    sizes = [size for _, size in index.rows.groupBy("partition").count().collect()]
+    assert sum(sizes) == 2_000 and max(sizes) <= partition_rows and len(index.levels) >= fewest_levels
+    floor, queries = index.calibrate(rows.where("id % 5 = 1"), k=10).floor, rows.where("id % 40 = 0")
+    assert index.visits(queries, 10, floor).count() / 50 <= len(sizes) / 3
+    found = index.search(queries, 10, floor).select("query_id", "vec_id", "score")
     expected = {(query, other, score) for query, _, other, score in by_brute_force(vectors, range(0, 2_000, 40), 10)}
     assert len(expected & set(map(tuple, found.collect()))) >= 0.9 * len(expected)
 
 
-def test_copies_that_fill_a_third_of_the_table_tie_by_id(spark):
+def test_a_query_gets_all_its_neighbours_however_high_the_floor(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PARTITION_COMPONENTS", 16 * 120)
+    rows = usable_vectors(frame(spark, enumerate(clustered(600).tolist()), VECTORS), "vec_id", "embedding")
+    found = PartitionIndex.build(rows, 16, sample_rows=128).search(rows.where("id % 50 = 0"), 200, floor=0.0)
+    assert dict(found.groupBy("query_id").count().collect()) == dict.fromkeys(range(0, 600, 50), 200)
+
+
+@pytest.mark.parametrize("components", [neighbours.PARTITION_COMPONENTS, 16 * 8])
+def test_copies_that_fill_a_third_of_the_table_tie_by_id(spark, monkeypatch, components):
+    monkeypatch.setattr(neighbours, "PARTITION_COMPONENTS", components)
     vectors = {at: [3.0] * 16 if at % 3 == 0 else vector for at, vector in enumerate(clustered(600).tolist())}
     rows = frame(spark, vectors.items(), VECTORS)
     found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), k=5, target_recall=1)
