@@ -16,12 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from slopewise.llm.arrays import lists, offsets, ranges, rolling_hashes, run_starts
+from slopewise.llm.arrays import lists, ranges, rolling_hashes, run_starts
+from slopewise.llm.packets import BLOCK_BITS, PROBE_BITS, Routing
 from slopewise.llm.words import Words
 
 LOWER_HALF = (1 << 32) - 1
 
-PACKETS = "bucket long, shard long, probes binary, anchors array<int>, doc_ids array<long>, places array<long>"
 REPLIES = "shard long, anchor long, source_id long, source_shard long, source_place long"
 STRETCHES = (
     "shard long, doc_id long, places array<long>, source_id long, source_shard long, source_place long, length long, "
@@ -37,6 +37,8 @@ REMOVALS = (
 _BLOCK_FIELDS = ("anchor", "source_id", "source_shard", "source_place")
 # Hits on consecutive blocks are compared together, up to this many. Longer repeats are joined up again at the end.
 _STRETCH_BLOCKS = 64
+# A probe travels without the last bits of its anchor. That costs a few needless replies.
+_UNSENT_BITS = BLOCK_BITS - PROBE_BITS
 
 
 def pack_texts(texts: pa.Array) -> pa.Array:
@@ -72,35 +74,35 @@ class _Shard:
 
 @dataclass(frozen=True)
 class Anchoring:
-    """Blocks are half a `window` long, so that every window holds a whole one. There are 2^`bucket_bits` buckets."""
+    """Blocks are half a `window` long, so that every window holds a whole one."""
 
     window: int
-    bucket_bits: int
+    routing: Routing
 
     @property
     def block(self) -> int:
         return (self.window + 1) // 2
 
     def publish(self, rows: pa.Table) -> pa.Table:
-        """A packet for each bucket, with the shard's earliest block for each anchor and its other distinct anchors."""
+        """Packets with the shard's earliest block for each anchor and its other distinct anchors."""
         shard = _Shard(rows)
         anchors, places = self._probes(shard)
         aligned = self._aligned(places)
         blocks = _earliest(_blocks(shard, anchors[aligned], places[aligned]))
-        probes = np.sort(anchors[~aligned])
-        probes = probes[run_starts(probes)]
-        buckets = np.union1d(*(bucket[run_starts(bucket)] for bucket in (probes >> 32, blocks[0] >> 32)))
-        n_probes, n_blocks = (np.diff(own.searchsorted((buckets + 1) << 32), prepend=0) for own in (probes, blocks[0]))
-        return pa.table(
-            {
-                "bucket": buckets,
-                "shard": np.full(len(buckets), shard.number),
-                "probes": _shorten(probes, n_probes),
-                "anchors": lists(blocks[0].astype(np.int32), n_blocks),
-                "doc_ids": lists(blocks[1], n_blocks),
-                "places": lists(blocks[3], n_blocks),
-            }
-        )
+        probes = np.sort(anchors[~aligned] >> _UNSENT_BITS)
+        return self.routing.send(shard.number, probes[run_starts(probes)], blocks[[0, 1, 3]])
+
+    def answer_probes(self, packets: pa.Table) -> pa.Table:
+        """Tell each shard about the earliest blocks, in other shards, whose anchors begin like one of its own."""
+        probes, blocks = self.routing.receive(packets)
+        asked, askers = np.hstack([probes, [blocks[0] >> _UNSENT_BITS, blocks[2]]])
+        index = _earliest(blocks)
+        known = index[0] >> _UNSENT_BITS
+        firsts = known.searchsorted(asked)
+        counts = known.searchsorted(asked, "right") - firsts
+        sources, askers = index.take(ranges(firsts, counts), axis=1), np.repeat(askers, counts)
+        sources[0] |= packets["bucket"][0].as_py() << BLOCK_BITS
+        return pa.table([askers, *sources], names=_names(REPLIES)).filter(askers != sources[2])
 
     def stretches(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         """The shard's hits on earliest blocks, with hits on consecutive blocks put together, and the words around.
@@ -163,7 +165,7 @@ class Anchoring:
         takes_part = (words.counts >= self.window) & shard.rows["doc_id"].is_valid().to_numpy()
         counts = np.where(takes_part, words.counts - self.block + 1, 0)
         hashes = rolling_hashes(words.rough_hashes(), self.block)[ranges(words.first[:-1], counts)]
-        return (hashes >> (32 - self.bucket_bits)).view(np.int64), ranges(np.arange(len(counts)) << 32, counts)
+        return (hashes >> (32 - self.routing.bucket_bits)).view(np.int64), ranges(np.arange(len(counts)) << 32, counts)
 
     def _aligned(self, places: np.ndarray) -> np.ndarray:
         return places.astype(np.uint32) % self.block == 0
@@ -179,24 +181,6 @@ class Anchoring:
         return hits[:, firsts], self.block * np.diff(firsts, append=len(place))
 
 
-def answer_probes(packets: pa.Table) -> pa.Table:
-    """Tell each shard about the earliest blocks, in other shards, whose anchors begin like one of its own."""
-
-    def values(name: str) -> np.ndarray:
-        return pc.list_flatten(packets[name]).to_numpy().astype(np.int64)
-
-    shards = packets["shard"].to_numpy()
-    owners = np.repeat(shards, pc.list_value_length(packets["anchors"]).to_numpy())
-    probers = np.repeat(shards, pc.binary_length(packets["probes"]).to_numpy() // 3)
-    index = _earliest(np.stack([values("anchors"), values("doc_ids"), owners, values("places")]))
-    asked, known = np.concatenate([_shortened(packets["probes"]), values("anchors") >> 8]), index[0] >> 8
-    firsts = known.searchsorted(asked)
-    counts = known.searchsorted(asked, "right") - firsts
-    sources, askers = index.take(ranges(firsts, counts), axis=1), np.repeat(np.concatenate([probers, owners]), counts)
-    sources[0] = (packets["bucket"][0].as_py() << 32) | (sources[0] & LOWER_HALF)
-    return pa.table([askers, *sources], names=_names(REPLIES)).filter(askers != sources[2])
-
-
 def remove_matches(rows: pa.Table, matches: pa.Table) -> pa.Table:
     """The shard's rows without their matched words, and with the matches joined up into maximal repeats."""
     shard = _Shard(rows)
@@ -223,18 +207,6 @@ def _names(columns: str) -> list[str]:
     return [column.split()[0] for column in columns.split(",")]
 
 
-def _shorten(anchors: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Groups of anchors, each anchor as the upper three bytes of its lower half. That costs a few needless replies."""
-    kept = anchors.astype("<i4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()
-    bounds = (3 * offsets(counts)).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(kept)])
-
-
-def _shortened(groups: pa.ChunkedArray) -> np.ndarray:
-    kept = np.frombuffer(b"".join(groups.to_pylist()), np.uint8).reshape(-1, 3)
-    return np.pad(kept, ((0, 0), (1, 0))).ravel().view("<i4") >> 8
-
-
 def _blocks(shard: _Shard, anchors: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.stack([anchors, shard.doc_ids[places >> 32], np.full(len(places), shard.number), places])
 

@@ -9,7 +9,7 @@ open those windows around a hit that differ from that block's surroundings. The
 open too, for the same reason, so grouping the open windows by a 128-bit SHA-256 digest settles them. Anchors only
 propose, and their collisions change no result.
 
-Texts are shuffled once, into shards that every step reads. A shard sends each distinct probe once, in three bytes.
+Texts are shuffled once, into shards that every step reads. A shard sends each distinct probe once, in a few bytes.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from slopewise.llm import anchors
 from slopewise.llm.anchors import LOWER_HALF, Anchoring
 from slopewise.llm.arrays import map_slices
 from slopewise.llm.frames import as_id, as_text, shuffle_partitions
+from slopewise.llm.packets import PACKETS, Routing
 
 WINDOW_WORDS = 13
 
@@ -52,7 +53,7 @@ def remove_repeats(
 
     Null and empty texts have no words. Rows with equal ids, repeated rows among them, take nothing from each other.
     A row with a null id neither loses words nor costs others any. Texts of any length are searched whole, and an
-    empty table gives an empty result. Larger shards give the same result with fewer, fuller packets of hashes.
+    empty table gives an empty result. The size of the shards changes no result.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
@@ -70,7 +71,7 @@ def remove_repeats(
     packed = map_slices(F.col("text"), partial(map, anchors.pack_texts), "binary")
     shards = rows.withColumn("shard", shard).withColumn("text", packed).groupBy("shard")
 
-    anchoring = Anchoring(window, bucket_bits=n_shards.bit_length())
+    anchoring = Anchoring(window, Routing.between(n_shards))
     spans = _extend_hits(shards, anchoring)
     matches = spans.dropna(subset="source_id").unionByName(_settle_open_windows(shards, spans, anchoring))
     columns = StructType([*StructType.fromDDL(anchors.REMOVALS), *rows.select(*carried).schema])
@@ -84,8 +85,12 @@ def _extend_hits(shards: GroupedData, anchoring: Anchoring) -> DataFrame:
     The excerpt around each stretch of hits is a span without a source. Each run of at least a window in it that
     equals the words of an earlier document is a span with a `source_id` and a `source_start`.
     """
-    packets = shards.applyInArrow(lambda rows: anchoring.publish(rows), anchors.PACKETS)
-    replies = packets.groupBy("bucket").applyInArrow(anchors.answer_probes, anchors.REPLIES)
+    routing = anchoring.routing
+    packets = shards.applyInArrow(lambda rows: anchoring.publish(rows), PACKETS)
+    if routing.tag_bits:
+        relays = packets.withColumn("senders", F.shiftright("shard", routing.tag_bits)).groupBy("bucket", "senders")
+        packets = relays.applyInArrow(lambda received: routing.relay(received), PACKETS)
+    replies = packets.groupBy("bucket").applyInArrow(lambda own: anchoring.answer_probes(own), anchors.REPLIES)
     stretches = shards.cogroup(replies.groupBy("shard")).applyInArrow(
         lambda rows, answers: anchoring.stretches(rows, answers), anchors.STRETCHES
     )

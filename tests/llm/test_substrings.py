@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from slopewise.llm import anchors
+from slopewise.llm import anchors, packets
+from slopewise.llm.packets import BLOCK_BITS, PROBE_BITS, Routing
 from slopewise.llm.substrings import remove_repeats
 from tests.llm.support import frame, prose, unordered, with_clashing_columns
 
@@ -37,8 +39,9 @@ def tangled_documents(seed):
     return [(chance.randint(-50, 200), " ".join(words)) for words in texts]
 
 
-@pytest.mark.parametrize("window", [13, 8])
-def test_agrees_with_brute_force_and_names_true_sources(spark, window):
+@pytest.mark.parametrize(("window", "direct_bits"), [(13, packets.DIRECT_BITS), (8, packets.DIRECT_BITS), (13, 0)])
+def test_agrees_with_brute_force_and_names_true_sources(spark, monkeypatch, window, direct_bits):
+    monkeypatch.setattr(packets, "DIRECT_BITS", direct_bits)
     docs = tangled_documents(window)
     rows = remove_repeats(frame(spark, docs), window=window).collect()
     assert as_compared(rows) == unordered(kept_by_brute_force(docs, window))
@@ -52,6 +55,36 @@ def test_agrees_with_brute_force_and_names_true_sources(spark, window):
             assert passages(row.doc_id, start, length) & passages(source_id, source_start, length)
 
 
+def random_anchors(seed, count, first_bucket, last_bucket):
+    """Ascending probes, and a sixth as many blocks, spread over a range of buckets."""
+    draw = np.random.default_rng(seed).integers
+    probes = np.sort(draw(first_bucket << PROBE_BITS, (last_bucket + 1) << PROBE_BITS, count))
+    hashes = np.sort(draw(first_bucket << BLOCK_BITS, (last_bucket + 1) << BLOCK_BITS, count // 6))
+    return probes, np.vstack([hashes, draw(1 << 62, size=(2, len(hashes)))])
+
+
+@pytest.mark.parametrize("n_shards", [250, 250_000, 25_000_000])
+def test_packets_stay_full_however_many_shards_there_are(n_shards):
+    routing = Routing.between(n_shards)
+    sent = routing.send(n_shards - 1, *random_anchors(1, 500_000, 0, (1 << routing.bucket_bits) - 1))
+    assert sent.num_rows <= 500_000 / 50 and sent.nbytes <= 500_000 * 10
+
+
+def test_a_relay_delivers_every_anchor_with_its_sender():
+    routing = Routing.between(25_000_000)
+    bucket = (1 << routing.bucket_bits) - 1
+    sent = {shard: random_anchors(shard, 600, bucket - 9, bucket) for shard in (24_999_000, 24_999_001, 24_999_999)}
+    relayed = routing.relay(pa.concat_tables(routing.send(shard, *own) for shard, own in sent.items()))
+    assert relayed["bucket"].to_pylist() == list(range(bucket - 9, bucket + 1))
+    probes, blocks = routing.receive(relayed.slice(9))
+    probes[0] |= bucket << PROBE_BITS
+    blocks[0] |= bucket << BLOCK_BITS
+    all_probes = [[probe, shard] for shard, own in sent.items() for probe in own[0].tolist()]
+    all_blocks = [[*block[:2], shard, block[2]] for shard, own in sent.items() for block in own[1].T.tolist()]
+    assert sorted(probes.T.tolist()) == sorted(row for row in all_probes if row[0] >> PROBE_BITS == bucket)
+    assert sorted(blocks.T.tolist()) == sorted(row for row in all_blocks if row[0] >> BLOCK_BITS == bucket)
+
+
 def test_colliding_hashes_change_nothing(spark, monkeypatch):
     hashes = anchors.rolling_hashes
     monkeypatch.setattr(anchors, "rolling_hashes", lambda values, width: hashes(values, width) << np.uint64(60))
