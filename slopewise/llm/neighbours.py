@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.columns import quoted
 from slopewise.llm import partition_tasks as tasks
-from slopewise.llm.frames import as_id, broadcast_if_small
+from slopewise.llm.frames import BROADCAST_BYTES, as_id
 from slopewise.llm.partition_tasks import BRANCH_BITS, BRANCHES, ROOT
 from slopewise.sources.tables import local_table
 from slopewise.sources.workspace import materialize
@@ -51,6 +51,9 @@ class Probing(NamedTuple):
     recall: float
 
 
+_EVERYWHERE = Probing(-math.inf, 1.0)
+
+
 def nearest_neighbours(
     rows: DataFrame,
     queries: DataFrame,
@@ -92,7 +95,7 @@ class PartitionIndex:
     rows: DataFrame
     levels: list[DataFrame]
     length: int
-    partition_rows: int
+    tiling: _Tiling
 
     @classmethod
     def build(cls, vectors: DataFrame, length: int, sample_rows: int = SAMPLE_ROWS) -> PartitionIndex:
@@ -102,37 +105,36 @@ class PartitionIndex:
         """
         limit = max(PARTITION_COMPONENTS // length, 1)
         waiting = _at_root(vectors, length)
-        settled, levels = [waiting.limit(0)], []
-        crowded = broadcast_if_small(_sizes(waiting), F.lit(64))
-        while not crowded.isEmpty():
-            routers = materialize(_fit_routers(waiting, crowded, sample_rows))
-            placed = materialize(_in_tiles(waiting, routers, limit, tasks.place, tasks.PLACED))
-            sizes = _sizes(placed).withColumn("parent", F.shiftright("partition", BRANCH_BITS))
-            parted = F.col("n") <= 0.75 * F.sum("n").over(Window.partitionBy("parent"))
-            split = (F.col("n") > limit) & parted & F.lit(len(levels) + 1 < _MAX_LEVELS)
-            children = materialize(sizes.withColumn("split", split))
-            branches = F.collect_list(F.struct("partition", "n", "split")).alias("children")
-            families = children.groupBy("parent").agg(branches).withColumnRenamed("parent", "partition")
+        settled, levels = [], []
+        crowded, tiling = materialize(_sizes(waiting)), _Tiling(limit, 0)
+        while n_crowded := crowded.count():
+            tiling = _Tiling(limit, tiling.partitions + BRANCHES * n_crowded)
+            if levels:
+                settled.append(tiling.join(waiting, crowded, "left_anti"))
+                waiting = tiling.join(waiting, crowded, "left_semi")
+            routers = materialize(_fit_routers(tiling.join(waiting, crowded), sample_rows))
+            waiting = materialize(tiling.apply(waiting, routers, tasks.place, tasks.PLACED))
+            families = _families(waiting, limit, may_split=len(levels) + 1 < _MAX_LEVELS)
             levels.append(materialize(routers.join(families, "partition")))
-            crowded = broadcast_if_small(children.where("split").drop("parent", "split"), F.lit(64))
-            settled.append(placed.join(crowded, "partition", "left_anti"))
-            waiting = placed.join(crowded, "partition", "left_semi")
-        return cls(reduce(DataFrame.unionByName, settled), levels, length, limit)
+            crowded = levels[-1].select(F.inline("children")).where("split").drop("split")
+        return cls(reduce(DataFrame.unionByName, settled, waiting), levels, length, tiling)
 
     def calibrate(self, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> Probing:
         """The highest floor that reaches a recall, for up to `CALIBRATION_QUERIES` queries compared with all rows."""
         if not 0 < target_recall <= 1:
             raise ValueError("A recall lies above 0 and does not exceed 1.")
+        if not self.levels:
+            return _EVERYWHERE
         fitting = queries.where(F.size("vector") == self.length)
         sample = materialize(fitting.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES))
-        truth = materialize(self.search(sample, k, -math.inf))
+        truth = materialize(self.search(sample, k, _EVERYWHERE.floor))
         if truth.isEmpty():
-            return Probing(-math.inf, 1.0)
+            return _EVERYWHERE
         upwards = F.array(*(F.shiftright("partition", BRANCH_BITS * steps) for steps in range(len(self.levels))))
         steps = truth.select(F.col("query_id").alias("id"), "vec_id", F.explode(upwards).alias("child"))
         steps = steps.where(F.col("child") >= BRANCHES).withColumn("partition", F.shiftright("child", BRANCH_BITS))
         routers = reduce(DataFrame.union, self.levels)
-        weighed = _in_tiles(steps.join(sample, "id"), routers, self.partition_rows, tasks.weigh, tasks.WEIGHED)
+        weighed = self.tiling.apply(steps.join(F.broadcast(sample), "id"), routers, tasks.weigh, tasks.WEIGHED)
         totals = weighed.groupBy("id", "vec_id").agg(F.sum("log_p").alias("log_p")).toArrow()["log_p"].to_numpy()
         floor = np.sort(totals)[-math.ceil(target_recall * len(totals))] - _FLOOR_SLACK
         return Probing(float(floor), float(np.mean(totals >= floor)))
@@ -142,9 +144,9 @@ class PartitionIndex:
         descending = _at_root(queries, self.length).withColumns({"log_p": F.lit(0.0), "needed": F.lit(True)})
         arrived, step = [descending.limit(0)], partial(tasks.descend, k, floor)
         # A query may leave a router once for each branch, so fewer are sent in.
-        block_rows = math.ceil(self.partition_rows / math.isqrt(BRANCHES))
+        tiling = replace(self.tiling, side_rows=math.ceil(self.tiling.side_rows / BRANCHES))
         for routers in self.levels:
-            routed = materialize(_in_tiles(descending, routers, block_rows, step, tasks.ROUTED))
+            routed = materialize(tiling.apply(descending, routers, step, tasks.ROUTED))
             arrived.append(routed.where("NOT split").drop("split"))
             descending = routed.where("split").drop("split")
         return reduce(DataFrame.unionByName, arrived).select("id", "vector", "partition")
@@ -153,8 +155,7 @@ class PartitionIndex:
         """The best `k` rows in the partitions that each query `visits`."""
         if k < 1:
             raise ValueError("At least one neighbour must be asked for.")
-        visits = self.visits(queries, k, floor)
-        found = _in_tiles(visits, self.rows, self.partition_rows, partial(tasks.rerank, k), tasks.FOUND)
+        found = self.tiling.apply(self.visits(queries, k, floor), self.rows, partial(tasks.rerank, k), tasks.FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score", "partition").where(F.col("rank") <= k)
 
@@ -167,37 +168,53 @@ def _sizes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("partition").agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
 
 
-def _fit_routers(rows: DataFrame, sizes: DataFrame, sample_rows: int) -> DataFrame:
+def _families(rows: DataFrame, limit: int, *, may_split: bool) -> DataFrame:
+    """For each parent of the rows' partitions, its `children` with their sizes and whether they are to be `split`."""
+    sizes = _sizes(rows).withColumn("parent", F.shiftright("partition", BRANCH_BITS))
+    parted = F.col("n") <= 0.75 * F.sum("n").over(Window.partitionBy("parent"))
+    children = sizes.withColumn("split", (F.col("n") > limit) & parted & F.lit(may_split)).groupBy("parent")
+    return children.agg(F.collect_list(F.struct("partition", "n", "first_id", "split"))).toDF("partition", "children")
+
+
+def _fit_routers(sized_rows: DataFrame, sample_rows: int) -> DataFrame:
     """A router for each partition. Only its sample is shuffled, and its first row keeps that from being empty."""
-    drawn = rows.join(sizes, "partition").withColumn("draw", F.pmod(F.xxhash64("id", "partition"), F.col("n")))
+    drawn = sized_rows.withColumn("draw", F.pmod(F.xxhash64("id", "partition"), F.col("n")))
     samples = drawn.where(f"draw < {sample_rows} OR id = first_id").groupBy("partition")
     return samples.applyInArrow(lambda sample: tasks.fit(sample_rows, sample), tasks.ROUTERS)
 
 
-def _in_tiles(
-    asking: DataFrame, offered: DataFrame, side_rows: int, task: Callable[[pa.Table, pa.Table], pa.Table], columns: str
-) -> DataFrame:
-    """Give `task` each block of `asking` with each shelf of `offered` in the same partition, about `side_rows` of both.
+@dataclass(frozen=True)
+class _Tiling:
+    """Brings two tables together within each of at most so many `partitions`, about `side_rows` of both at a time."""
 
-    Rows are dealt by a hash of their id, which spreads a partition full of copies, or one that most queries visit.
-    """
-    blocks, shelves = (
-        side.groupBy("partition").agg(F.ceil(F.count("*") / side_rows).alias(name))
-        for side, name in ((asking, "blocks"), (offered, "shelves"))
-    )
-    grid = broadcast_if_small(blocks.join(shelves, "partition"), F.lit(64))
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        rows = side.select("partition", F.struct("*").alias("row")).join(grid, "partition")
-        tile = ("partition", f"pmod(xxhash64(row.id), {own})", f"explode(sequence(0, {other} - 1))")
-        return rows.selectExpr(*tile, "row")
-
-    def run(block: pa.Table, shelf: pa.Table) -> pa.Table:
-        if not (block.num_rows and shelf.num_rows):
-            return pa.table({})
-        return task(*(pa.Table.from_struct_array(side.columns[-1].combine_chunks()) for side in (block, shelf)))
-
-    left = dealt(asking, "blocks", "shelves").toDF("asked_partition", "asked_block", "asked_shelf", "asking")
-    right = dealt(offered, "shelves", "blocks").toDF("offered_partition", "shelf", "block", "offered")
-    tiles = left.groupBy(*left.columns[:3]).cogroup(right.groupBy("offered_partition", "block", "shelf"))
-    return tiles.applyInArrow(run, columns)
+    side_rows: int
+    partitions: int
+
+    def join(self, rows: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a few numbers for each partition, which are broadcast while the partitions are few."""
+        small = 64 * self.partitions <= BROADCAST_BYTES
+        return rows.join(figures.hint("broadcast" if small else "merge"), "partition", how)
+
+    def apply(self, asking: DataFrame, offered: DataFrame, task: Callable[..., pa.Table], columns: str) -> DataFrame:
+        """Give `task` each block of `asking` with each shelf of `offered` in the same partition.
+
+        Rows are dealt by a hash of their id, which spreads a partition full of copies, or one that most queries visit.
+        """
+        sides = asking.selectExpr("partition", "true AS asks").union(offered.selectExpr("partition", "false"))
+        blocks, shelves = (F.ceil(F.count_if(side) / self.side_rows) for side in (F.col("asks"), ~F.col("asks")))
+        grid = sides.groupBy("partition").agg(blocks.alias("blocks"), shelves.alias("shelves"))
+
+        def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+            rows = self.join(side.select("partition", F.struct("*").alias("row")), grid.where("blocks * shelves > 0"))
+            tile = ("partition", f"pmod(xxhash64(row.id), {own})", f"explode(sequence(0, {other} - 1))")
+            return rows.selectExpr(*tile, "row")
+
+        def run(block: pa.Table, shelf: pa.Table) -> pa.Table:
+            if not (block.num_rows and shelf.num_rows):
+                return pa.table({})
+            return task(*(pa.Table.from_struct_array(side.columns[-1].combine_chunks()) for side in (block, shelf)))
+
+        left = dealt(asking, "blocks", "shelves").toDF("asked_partition", "asked_block", "asked_shelf", "asking")
+        right = dealt(offered, "shelves", "blocks").toDF("offered_partition", "shelf", "block", "offered")
+        tiles = left.groupBy(*left.columns[:3]).cogroup(right.groupBy("offered_partition", "block", "shelf"))
+        return tiles.applyInArrow(run, columns)
