@@ -161,7 +161,9 @@ class PartitionIndex:
 
 
 def _at_root(vectors: DataFrame, length: int) -> DataFrame:
-    return vectors.where(F.size("vector") == length).withColumn("partition", F.lit(ROOT).cast("long"))
+    """The vectors of a length. A plain constant as their `partition` would turn the joins on it into nested loops."""
+    partition = F.when(F.size("vector") == length, F.lit(ROOT).cast("long"))
+    return vectors.withColumn("partition", partition).dropna(subset="partition")
 
 
 def _sizes(rows: DataFrame) -> DataFrame:
