@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.llm import frames
-from slopewise.llm.frames import as_id, as_text, broadcast_if_small, document_key, keyed_rows, lookup_by
+from slopewise.llm.frames import as_id, as_text, broadcast_if_small, document_key, id_bytes, keyed_rows, lookup_by
 from slopewise.sources.workspace import materialize
 
 # Scripts that put no spaces between words. None has a letter below U+0E00, which spares most text the look-up.
@@ -115,13 +115,13 @@ def drop_contaminated(
     overlaps = _overlaps(docs, benchmark, id_column, text_column, seeds, chance)
     leaked = overlaps.where("NOT by_chance").select("key").distinct()
     rows = keyed_rows(docs, id_column, text_column)
-    return rows.join(broadcast_if_small(leaked, F.lit(48)), "key", "left_anti").select("row.*")
+    return rows.join(broadcast_if_small(leaked, 48 + id_bytes("key.doc_id")), "key", "left_anti").select("row.*")
 
 
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, id_column: str, text_column: str, seeds: SpacedSeeds, chance: Chance
 ) -> DataFrame:
-    texts = docs.select(document_key(id_column, text_column).alias("key"), as_text(text_column).alias("text"))
+    texts = docs.select(document_key(docs, id_column, text_column).alias("key"), as_text(text_column).alias("text"))
     alignments = _verified_hits(texts, benchmark, seeds).groupBy("key", "item_id", "compared", F.expr("at - item_at"))
     spans = materialize(alignments.agg(F.expr("min(at) AS start"), F.expr("max(at + span) AS stop")))
     spans = spans.withColumn("item", F.struct("item_id", "compared"))

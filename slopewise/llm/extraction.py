@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from slopewise.llm import frames
 from slopewise.llm.arrays import offsets, slices, strings
-from slopewise.llm.frames import as_id, as_text, lookup_by
+from slopewise.llm.frames import as_text, lookup_by, own_id
 from slopewise.llm.markup import PAGE_START, Page, read_page
 from slopewise.llm.slots import Entry, Slots, Template, class_layouts
 from slopewise.llm.urls import host_of
@@ -60,7 +60,7 @@ def extract_main_text(
     """
     if templates is None:
         templates = deduce_templates(pages, url_column, html_column)
-    rows = pages.select(as_id(id_column).alias("page_id"), *_site_columns(url_column, html_column))
+    rows = pages.select(own_id(pages, id_column).alias("page_id"), *_site_columns(url_column, html_column))
     return _against(templates, rows, ["page_id", "url"], _article, "text string")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from slopewise.functions.columns import quoted
 from slopewise.sources.workspace import materialize
@@ -38,14 +39,25 @@ def as_id(name: str) -> Column:
     return F.col(quoted(name)).cast("long")
 
 
-def document_key(id_column: str, text_column: str) -> Column:
+def own_id(rows: DataFrame, name: str) -> Column:
+    """A column of ids. Text and bytes, such as URLs or UUIDs, stay as they are, and numbers become long."""
+    column = F.col(quoted(name))
+    return column if isinstance(rows.select(column).schema[0].dataType, (StringType, BinaryType)) else as_id(name)
+
+
+def id_bytes(name: str) -> Column:
+    """What an id adds to the size of a row, going by its length as text."""
+    return F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+
+
+def document_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
     """A struct `(doc_id, digest)` that tells documents apart even where ids are null or used twice."""
-    return F.struct(as_id(id_column).alias("doc_id"), F.xxhash64(as_text(text_column)).alias("digest"))
+    return F.struct(own_id(docs, id_column).alias("doc_id"), F.xxhash64(as_text(text_column)).alias("digest"))
 
 
 def keyed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Each document as its `key` and the struct `row`, in which its columns cannot clash with working names."""
-    return docs.select(document_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
+    return docs.select(document_key(docs, id_column, text_column).alias("key"), F.struct("*").alias("row"))
 
 
 def store(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.llm.arrays import map_slices, strings
-from slopewise.llm.frames import as_id, as_text, lookup_by
+from slopewise.llm.frames import as_text, lookup_by, own_id
 from slopewise.llm.license_texts import TEMPLATES
 from slopewise.llm.notices import MIN_SIMILARITY, UNRECOGNISED, TemplateIndex
 from slopewise.sources.workspace import materialize
@@ -51,7 +51,7 @@ def scan_licenses(
     match = map_slices(F.struct("text", "is_license_file"), recognise, "struct<license: string, similarity: double>")
     texts = map(as_text, (repository_column, path_column, text_column))
     matched = materialize(
-        files.select(as_id(id_column), *texts, steps, is_license_file)
+        files.select(own_id(files, id_column), *texts, steps, is_license_file)
         .toDF("doc_id", "repository", "path", "text", "steps", "is_license_file")
         .withColumn("match", match)
         .withColumn("folder", F.expr("array_join(slice(steps, 1, greatest(size(steps) - 1, 0)), '/')"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.llm.arrays import lists, map_slices, run_starts, strings
-from slopewise.llm.frames import as_id, as_text
+from slopewise.llm.frames import as_text, own_id
 from slopewise.llm.piece_model import BYTE, CONTROL, SPACE_MARK, UNKNOWN, PieceModel
 from slopewise.llm.viterbi import StreamingViterbi
 
@@ -52,7 +52,7 @@ class Tokenizer:
         """
         kind = "struct<ids: array<int>, round_trip: boolean>"
         checked = self._apply(_Codec.encode_and_check, as_text(text_column), kind)
-        encoded = docs.select(as_id(id_column).alias("doc_id"), checked.alias("checked")).select("doc_id", "checked.*")
+        encoded = docs.select(own_id(docs, id_column), checked).toDF("doc_id", "checked").select("doc_id", "checked.*")
         return encoded.withColumn("n_tokens", F.coalesce(F.array_size("ids"), F.lit(0)).cast("long"))
 
     def _apply(self, method: Callable[[_Codec, pa.Array], pa.Array], values: Column, kind: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import computed_once, literal
-from slopewise.llm.frames import as_id, as_text
+from slopewise.llm.frames import as_id, as_text, own_id
 from slopewise.llm.rule_ensemble import RuleEnsemble
 from slopewise.sources.workspace import materialize
 
@@ -55,9 +55,9 @@ def fit_quality(
     Both tables have `id_column`. Null ids and labels other than 0 and 1 are ignored, and repeated rows count once.
     Without labels of both kinds there are no rules, and without any labels every text scores 0.5.
     """
-    texts = docs.select(as_id(id_column).alias("doc_id"), as_text(text_column).alias("text"))
-    marks = labels.select(as_id(id_column).alias("doc_id"), as_id(label_column).alias("label")).where("label IN (0, 1)")
-    known = marks.distinct().join(texts.select("doc_id"), "doc_id", "left_semi")
+    texts = docs.select(own_id(docs, id_column).alias("doc_id"), as_text(text_column).alias("text"))
+    marks = labels.select(own_id(labels, id_column), as_id(label_column)).toDF("doc_id", "label")
+    known = marks.where("label IN (0, 1)").distinct().join(texts.select("doc_id"), "doc_id", "left_semi")
     chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows))
     measured = _with_statistics(texts.join(F.broadcast(chosen), "doc_id"), F.struct("doc_id", "label"), F.col("text"))
     rows = measured.select("row.*", *STATISTICS).distinct()

@@ -111,7 +111,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
 
 def _members(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's `key` and `fingerprint`, and as `root` the smallest fingerprint of its component."""
-    key, value = document_key(id_column, text_column), fingerprint(as_text(text_column), shingle_words)
+    key, value = document_key(docs, id_column, text_column), fingerprint(as_text(text_column), shingle_words)
     marked = materialize(docs.select(key.alias("key"), value.alias("fingerprint")))
     linked = marked.join(link_fingerprints(marked, max_distance), "fingerprint", "left")
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))

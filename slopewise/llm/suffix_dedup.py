@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.llm.arrays import lists, map_slices, run_starts
-from slopewise.llm.frames import as_text, broadcast_if_small, document_key, lookup_by, store
+from slopewise.llm.frames import as_text, broadcast_if_small, document_key, id_bytes, lookup_by, store
 from slopewise.llm.minimizers import Minimizers
 from slopewise.llm.sample_sort import rank_suffixes
 from slopewise.llm.spans import bytes_in, gaps, merged, no_spans, span
@@ -55,7 +55,7 @@ def remove_repeated_bytes(
     """
     minimizers = Minimizers(min_bytes)
     text = F.coalesce(as_text(text_column), F.lit("")).cast("binary")
-    texts = docs.select(document_key(id_column, text_column).alias("key"), text.alias("text"))
+    texts = docs.select(document_key(docs, id_column, text_column).alias("key"), text.alias("text"))
     placed = store(_excerpts(texts, minimizers))
     repeats = _repeated_windows(_sequences(placed, minimizers), minimizers)
 
@@ -63,7 +63,7 @@ def remove_repeated_bytes(
     moved = F.transform("windows", lambda run: span(offset + run["start"], offset + run["stop"] + (min_bytes - 1)))
     runs = placed.select("key", "offset", "digest").join(repeats, "digest").select("key", F.explode(moved).alias("run"))
     by_text = runs.groupBy("key").agg(F.sort_array(F.collect_set("run")).alias("runs"))
-    removed = broadcast_if_small(by_text, 64 + 32 * F.size("runs"))
+    removed = broadcast_if_small(by_text, 64 + id_bytes("key.doc_id") + 32 * F.size("runs"))
     judged = texts.join(removed, "key", "left").withColumn("spans", F.coalesce(merged(F.col("runs")), no_spans()))
     parts = F.transform(gaps(F.col("spans"), F.length("text")), lambda gap: bytes_in(F.col("text"), gap).cast("string"))
     kept = F.array_join(parts, "").cast("binary")

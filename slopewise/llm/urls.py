@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.frames import as_id, as_text, broadcast_if_small, lookup_by
+from slopewise.llm.frames import as_text, broadcast_if_small, lookup_by, own_id
 from slopewise.llm.segmentation import WordCounts
 from slopewise.sources.workspace import materialize
 
@@ -117,7 +117,7 @@ def judge_urls(
     URLs of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     url = as_text(url_column)
-    located = pages.select(as_id(id_column), host_of(url), path_of(url)).toDF("page_id", "host", "path")
+    located = pages.select(own_id(pages, id_column), host_of(url), path_of(url)).toDF("page_id", "host", "path")
     judged = classifier.score(located).join(_winning_rules(located, rules), ["host", "path"], "left")
     verdict = F.coalesce("winner.verdict", F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW))
     evidence = ("host_words", "block_probability")
