@@ -2,13 +2,13 @@
 
 A shard's rows are sorted, so a word has the same *place* whenever the shard is read: its row in the upper half of a
 64-bit number and its position in the lower half. An *anchor* is the hash of as many words as a block has, with its
-bucket in the upper half. Blocks are kept as matrices with the four rows of `_BLOCK_FIELDS`.
+bucket in the upper half. Blocks are kept as matrices whose rows begin with the anchor, document id, shard and place,
+and matches as matrices with the rows of `_MATCH_FIELDS`.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,21 +22,16 @@ from slopewise.llm.words import Words
 
 LOWER_HALF = (1 << 32) - 1
 
-REPLIES = "shard long, anchor long, source_id long, source_shard long, source_place long"
-STRETCHES = (
-    "shard long, doc_id long, places array<long>, source_id long, source_shard long, source_place long, length long, "
-    "lead long, excerpt string"
-)
-SOURCES = "source_shard long, source_place long, length long, source_lead long, source_excerpt string"
-OPEN_WINDOWS = "digest binary, shard long, doc_id long, places array<long>, source_id long, source_start long"
+# Were these nullable, a join would push a null filter into one of their two readers, and both would compute them.
+REPLIES = "shard long NOT NULL, source_shard long NOT NULL, source_place long NOT NULL"
+SOURCES = "source_shard long, first_block long, last_block long, source_id long, excerpt string"
+MATCHES = "shard long, digest binary, places array<long>, length long, source_id long, source_start long"
 REMOVALS = (
     "text string, n_words long, n_removed long, "
     "repeats array<struct<start: long, length: long, source_id: long, source_start: long>>"
 )
 
-_BLOCK_FIELDS = ("anchor", "source_id", "source_shard", "source_place")
-# Hits on consecutive blocks are compared together, up to this many. Longer repeats are joined up again at the end.
-_STRETCH_BLOCKS = 64
+_MATCH_FIELDS = ("place", "length", "source_id", "source_start")
 # A probe travels without the last bits of its anchor. That costs a few needless replies.
 _UNSENT_BITS = BLOCK_BITS - PROBE_BITS
 
@@ -48,29 +43,30 @@ def pack_texts(texts: pa.Array) -> pa.Array:
 
 
 class _Shard:
-    def __init__(self, rows: pa.Table) -> None:
+    """The rows of a shard and their words. `excerpts` of other shards have the places of further rows."""
+
+    def __init__(self, rows: pa.Table, *excerpts: pa.Array) -> None:
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         unpack = zstandard.ZstdDecompressor().decompress
         texts = [packed and unpack(packed) for packed in self.rows["text"].to_pylist()]
         self.texts = pa.array(texts, pa.binary()).view(pa.string())
         self.number = rows["shard"][0].as_py()
         self.doc_ids = self.rows["doc_id"].fill_null(0).to_numpy()
-        self.words = Words(self.texts)
+        self.words = Words(pa.concat_arrays([self.texts, *excerpts]))
 
     def word_at(self, places: np.ndarray) -> np.ndarray:
         return self.words.first[places >> 32] + (places & LOWER_HALF)
 
+    def room(self, places: np.ndarray, before: int | np.ndarray, after: int | np.ndarray) -> tuple[np.ndarray, ...]:
+        """How many of the `before` words that precede each place, and of the `after` words from it on, its text has."""
+        positions = places & LOWER_HALF
+        return np.minimum(positions, before), np.minimum(self.words.counts[places >> 32] - positions, after)
+
     def covered(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each word, whether it lies in one of the given stretches."""
         starts, size = self.word_at(places), len(self.words) + 1
         return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + lengths, minlength=size))[:-1] > 0
 
-    def excerpts(self, places: np.ndarray, lengths: np.ndarray, margin: int) -> tuple[np.ndarray, pa.Array]:
-        """Stretches with up to `margin` words of their document on each side, after how many of those lead."""
-        leads, starts = np.minimum(places & LOWER_HALF, margin), self.word_at(places)
-        stops = np.minimum(starts + lengths + margin, self.words.first[(places >> 32) + 1])
-        return leads, pa.array(self.words.phrases(starts - leads, stops), pa.binary()).view(pa.string())
-
 
 @dataclass(frozen=True)
 class Anchoring:
@@ -83,12 +79,17 @@ class Anchoring:
     def block(self) -> int:
         return (self.window + 1) // 2
 
+    @property
+    def margin(self) -> int:
+        """How far a window can reach beyond a block that it holds."""
+        return self.window - self.block
+
     def publish(self, rows: pa.Table) -> pa.Table:
         """Packets with the shard's earliest block for each anchor and its other distinct anchors."""
         shard = _Shard(rows)
-        anchors, places = self._probes(shard)
-        aligned = self._aligned(places)
-        blocks = _earliest(_blocks(shard, anchors[aligned], places[aligned]))
+        places = self._probed(shard)
+        anchors, aligned = self._anchors(shard)[shard.word_at(places)], self._aligned(places)
+        blocks = _earliest(np.vstack([anchors[aligned], _origins(shard, places[aligned])]))
         probes = np.sort(anchors[~aligned] >> _UNSENT_BITS)
         return self.routing.send(shard.number, probes[run_starts(probes)], blocks[[0, 1, 3]])
 
@@ -101,90 +102,100 @@ class Anchoring:
         firsts = known.searchsorted(asked)
         counts = known.searchsorted(asked, "right") - firsts
         sources, askers = index.take(ranges(firsts, counts), axis=1), np.repeat(askers, counts)
-        sources[0] |= packets["bucket"][0].as_py() << BLOCK_BITS
-        return pa.table([askers, *sources], names=_names(REPLIES)).filter(askers != sources[2])
-
-    def stretches(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
-        """The shard's hits on earliest blocks, with hits on consecutive blocks put together, and the words around.
-
-        A probe counts if the block is in an earlier document. A block also counts against an earlier block of its
-        own document, because its surroundings may differ from that block's and be the first of their kind. An
-        excerpt that a document holds several times is one row, with all the `places` where it starts.
-        """
-        shard = _Shard(rows)
-        anchors, places = self._probes(shard)
-        aligned = self._aligned(places)
-        foreign = np.stack([replies[name].to_numpy() for name in _BLOCK_FIELDS])
-        index = _earliest(np.hstack([_blocks(shard, anchors[aligned], places[aligned]), foreign]))
-        found, sources = _look_up(anchors, index)
-        hits = np.vstack([shard.doc_ids[places[found] >> 32], places[found], sources[1:]])
-        doc_id, place, source_id, source_shard, source_place = hits
-        elsewhere = (source_shard != shard.number) | (source_place != place)
-        firsts, lengths = self._chain(hits[:, (source_id < doc_id) | (aligned[found] & elsewhere)])
-        leads, excerpts = shard.excerpts(firsts[1], lengths, self.window - self.block)
-        firsts[1] -= leads
-        names = _names(STRETCHES)
-        each = pa.table([np.full(len(lengths), shard.number), *firsts, lengths, leads, excerpts], names=names)
-        alike = each.group_by([name for name in names if name != "places"], use_threads=False)
-        return alike.aggregate([("places", "list")]).rename_columns({"places_list": "places"}).select(names)
+        return pa.table([askers, *sources[2:]], names=_names(REPLIES)).filter(askers != sources[2])
 
     def sources(self, rows: pa.Table, wanted: pa.Table) -> pa.Table:
-        """The words around those blocks of the shard that were hit."""
-        places, lengths = wanted["source_place"].to_numpy(), wanted["length"].to_numpy()
-        leads, excerpts = _Shard(rows).excerpts(places, lengths, self.window - self.block)
-        return pa.table([wanted["source_shard"], places, lengths, leads, excerpts], names=_names(SOURCES))
-
-    def open_windows(self, rows: pa.Table, spans: pa.Table) -> pa.Table:
-        """The windows around hits that lie in no repeat, once per document, with the shard's first occurrence.
+        """For each wanted range of the shard's blocks, its words with a margin on either side."""
+        shard, first, last = _Shard(rows), wanted["first_block"].to_numpy(), wanted["last_block"].to_numpy()
+        starts, (before, after) = shard.word_at(first), shard.room(first, self.margin, last - first + self.window)
+        excerpts = pa.array(shard.words.phrases(starts - before, starts + after), pa.binary()).view(pa.string())
+        return pa.table([wanted["source_shard"], first, last, shard.doc_ids[first >> 32], excerpts], _names(SOURCES))
+
+    def find_matches(self, rows: pa.Table, sources: pa.Table) -> pa.Table:
+        """The repeats that the shard's hits extend to, and the open windows around them, with all their `places`.
+
+        A row with a `digest` is a window that the shard holds in no earlier document. It names itself as its source,
+        and is a repeat only if another shard has an earlier one. The other rows are settled already, so a window which
+        many documents share meets in one task once per shard.
+        """
+        shard = _Shard(rows, *sources["excerpt"].cast(pa.string()).chunks)
+        hits = self._hits(shard, sources)
+        repeats = self._extend(shard, hits)
+        windows, digests = self._open_windows(shard, hits[0], repeats)
+        is_first = windows[2] == shard.doc_ids[windows[0] >> 32]
+        settled = _join_up(np.hstack([repeats, windows[:, ~is_first]]))
+        digests = pa.concat_arrays([pa.nulls(settled.shape[1], pa.binary()), digests.filter(is_first)])
+        each = pa.table([*np.hstack([settled, windows[:, is_first]]), digests], [*_MATCH_FIELDS, "digest"])
+        alike = each.group_by(each.column_names[1:], use_threads=False).aggregate([("place", "list")])
+        alike = alike.append_column("shard", pa.array(np.full(alike.num_rows, shard.number)))
+        return alike.rename_columns({"place_list": "places"}).select(_names(MATCHES))
+
+    def _hits(self, shard: _Shard, sources: pa.Table) -> np.ndarray:
+        """For each hit on an earliest block: its place, the place of the block's words here, and the block's source.
 
-        Only that first one goes by the digest of its words. The others are settled already, and get digests of
-        their own, so that a window which many documents share meets in one task once per shard.
+        A probe counts if the block is in an earlier document. A block also counts against an earlier block of its
+        own document, because its surroundings may differ from that block's and be the first of their kind.
         """
-        shard, is_repeat = _Shard(rows), spans["source_id"].is_valid()
-        excerpts, repeats = _each_place(spans.filter(pc.invert(is_repeat))), _each_place(spans.filter(is_repeat))
-        around, inside = (shard.covered(own[0], own[1] - self.window + 1) for own in (excerpts, repeats))
-        starts = np.flatnonzero(around & ~inside)
+        anchors, places = self._anchors(shard), self._probed(shard)
+        own = places[self._aligned(places)]
+        blocks = np.hstack([np.vstack([_origins(shard, own), own]), self._received_blocks(shard, sources)])
+        index = _earliest(np.vstack([anchors[shard.word_at(blocks[-1])], blocks]))
+        found, (_, source_ids, _, source_places, held) = _look_up(anchors[shard.word_at(places)], index)
+        places = places[found]
+        counts = (source_ids < shard.doc_ids[places >> 32]) | (self._aligned(places) & (held != places))
+        return np.stack([places, held, source_ids, source_places & LOWER_HALF])[:, counts]
+
+    def _received_blocks(self, shard: _Shard, sources: pa.Table) -> np.ndarray:
+        """The origin of each block in the excerpts, and the place of its words here."""
+        origins = [sources[name].to_numpy() for name in ("source_id", "source_shard", "first_block")]
+        counts = (sources["last_block"].to_numpy() - origins[2]) // self.block + 1
+        held = (shard.rows.num_rows + np.arange(len(counts))) << 32 | np.minimum(origins[2] & LOWER_HALF, self.margin)
+        blocks = np.repeat([*origins, held], counts, axis=1)
+        blocks[2:] += self.block * ranges(np.zeros_like(counts), counts)
+        return blocks
+
+    def _extend(self, shard: _Shard, hits: np.ndarray) -> np.ndarray:
+        """The repeats of earlier documents. Each hit grows by up to a margin each way, and so meets the next one."""
+        places, held, source_ids, source_starts = hits[:, hits[2] < shard.doc_ids[hits[0] >> 32]]
+        before, after = shard.room(held, *shard.room(places, self.margin, self.window))
+        codes, ours, theirs = shard.words.codes(), shard.word_at(places), shard.word_at(held)
+        before, after = _agreeing(codes, ours - 1, theirs - 1, before, -1), _agreeing(codes, ours, theirs, after, 1)
+        grown = np.stack([places - before, before + after, source_ids, source_starts - before])
+        return _join_up(grown[:, before + after >= self.window])
+
+    def _open_windows(self, shard: _Shard, hit: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The windows around hits that lie in no repeat, as matches of the shard's first one, and their digests."""
+        before, after = shard.room(hit, self.margin, self.window)
+        around = shard.covered(hit - before, before + after - self.window + 1)
+        starts = np.flatnonzero(around & ~shard.covered(repeats[0], repeats[1] - self.window + 1))
         owners = shard.words.first.searchsorted(starts, "right") - 1
-        places = (owners << 32) | (starts - shard.words.first[owners])
-        phrases = shard.words.phrases(starts, starts + self.window)
-        firsts, held = {}, defaultdict(list)
-        for phrase, doc_id, place in zip(phrases, shard.doc_ids[owners].tolist(), places.tolist()):
-            firsts.setdefault(phrase, (doc_id, place & LOWER_HALF))
-            held[phrase, doc_id].append(place)
-        opened = []
-        for (phrase, doc_id), own_places in held.items():
-            key = phrase if firsts[phrase][0] == doc_id else b"%d\n%b" % (doc_id, phrase)
-            opened.append((hashlib.sha256(key).digest()[:16], shard.number, doc_id, own_places, *firsts[phrase]))
-        kinds = dict.fromkeys(_names(OPEN_WINDOWS), pa.int64())
-        kinds |= {"digest": pa.binary(), "places": pa.list_(pa.int64())}
-        return pa.Table.from_struct_array(pa.array(opened, pa.struct(kinds)))
-
-    def _probes(self, shard: _Shard) -> tuple[np.ndarray, np.ndarray]:
-        """The anchor and place at every position of the documents that have an id and a whole window."""
-        words = shard.words
-        takes_part = (words.counts >= self.window) & shard.rows["doc_id"].is_valid().to_numpy()
-        counts = np.where(takes_part, words.counts - self.block + 1, 0)
-        hashes = rolling_hashes(words.rough_hashes(), self.block)[ranges(words.first[:-1], counts)]
-        return (hashes >> (32 - self.routing.bucket_bits)).view(np.int64), ranges(np.arange(len(counts)) << 32, counts)
+        doc_ids, positions = shard.doc_ids[owners], starts - shard.words.first[owners]
+        phrases = pa.array(shard.words.phrases(starts, starts + self.window), pa.large_binary()).dictionary_encode()
+        kinds = phrases.indices.to_numpy()
+        first = np.unique(kinds, return_index=True)[1][kinds]
+        digests = pa.array([hashlib.sha256(own).digest()[:16] for own in phrases.dictionary.to_pylist()], pa.binary())
+        windows = [owners << 32 | positions, np.full(len(starts), self.window), doc_ids[first], positions[first]]
+        return np.stack(windows), digests.take(kinds)
+
+    def _anchors(self, shard: _Shard) -> np.ndarray:
+        """The anchor that begins at each word."""
+        hashes = rolling_hashes(shard.words.rough_hashes(), self.block)
+        return (hashes >> (32 - self.routing.bucket_bits)).view(np.int64)
+
+    def _probed(self, shard: _Shard) -> np.ndarray:
+        """Every place at which a block fits, in the documents that have an id and a whole window."""
+        n_words = shard.words.counts[: shard.rows.num_rows]
+        takes_part = (n_words >= self.window) & shard.rows["doc_id"].is_valid().to_numpy()
+        return ranges(np.arange(len(n_words)) << 32, np.where(takes_part, n_words - self.block + 1, 0))
 
     def _aligned(self, places: np.ndarray) -> np.ndarray:
         return places.astype(np.uint32) % self.block == 0
 
-    def _chain(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first hit of each run of hits on consecutive blocks, and the number of words that the run covers."""
-        _, place, _, source_shard, source_place = hits
-        hits = hits[:, np.lexsort([place, source_place - place, source_shard])]
-        _, place, _, source_shard, source_place = hits
-        steps = self.block * np.arange(len(place))
-        section = (source_place & LOWER_HALF) // (self.block * _STRETCH_BLOCKS)
-        firsts = np.flatnonzero(run_starts(source_shard, place - steps, source_place - steps, section))
-        return hits[:, firsts], self.block * np.diff(firsts, append=len(place))
-
 
 def remove_matches(rows: pa.Table, matches: pa.Table) -> pa.Table:
     """The shard's rows without their matched words, and with the matches joined up into maximal repeats."""
     shard = _Shard(rows)
-    places, lengths, source_ids, source_starts = _join_up(matches)
+    places, lengths, source_ids, source_starts = _join_up(_each_place(matches))
     removed = shard.covered(places, lengths)
     n_removed = shard.words.count_marked(removed)
     repeats = pa.StructArray.from_arrays(
@@ -207,8 +218,8 @@ def _names(columns: str) -> list[str]:
     return [column.split()[0] for column in columns.split(",")]
 
 
-def _blocks(shard: _Shard, anchors: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return np.stack([anchors, shard.doc_ids[places >> 32], np.full(len(places), shard.number), places])
+def _origins(shard: _Shard, places: np.ndarray) -> np.ndarray:
+    return np.stack([shard.doc_ids[places >> 32], np.full(len(places), shard.number), places])
 
 
 def _earliest(blocks: np.ndarray) -> np.ndarray:
@@ -224,18 +235,28 @@ def _look_up(anchors: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.nda
     return found, index.take(entries[found], axis=1)
 
 
-def _each_place(spans: pa.Table) -> np.ndarray:
-    """The place, length, source id and source start of spans that begin `at` words after each of their `places`."""
-    fields = np.stack([spans[name].fill_null(0).to_numpy() for name in ("at", "length", "source_id", "source_start")])
-    fields = np.repeat(fields, pc.list_value_length(spans["places"]).to_numpy(), axis=1)
-    fields[0] += pc.list_flatten(spans["places"]).to_numpy()
-    return fields
+def _agreeing(codes: np.ndarray, ours: np.ndarray, theirs: np.ndarray, limits: np.ndarray, step: int) -> np.ndarray:
+    """For each pair of words, how many are equal from there on in the direction of `step`, up to its limit."""
+    lengths, going = np.zeros_like(limits), np.flatnonzero(limits)
+    while len(going):
+        moved = step * lengths[going]
+        going = going[codes[ours[going] + moved] == codes[theirs[going] + moved]]
+        lengths[going] += 1
+        going = going[lengths[going] < limits[going]]
+    return lengths
+
+
+def _each_place(matches: pa.Table) -> np.ndarray:
+    """Rows with a list of `places` as a match for each."""
+    shared = np.stack([matches[name].to_numpy() for name in _MATCH_FIELDS[1:]])
+    counts = pc.list_value_length(matches["places"]).to_numpy()
+    return np.vstack([pc.list_flatten(matches["places"]).to_numpy(), np.repeat(shared, counts, axis=1)])
 
 
-def _join_up(matches: pa.Table) -> np.ndarray:
+def _join_up(matches: np.ndarray) -> np.ndarray:
     """Merge the matches that overlap or touch, both in the document and in their source. The result is by place."""
-    place, _, source_id, source_start = fields = _each_place(matches)
-    place, length, source_id, source_start = fields = fields[:, np.lexsort([place, source_id, place - source_start])]
+    place, _, source_id, source_start = matches
+    place, length, source_id, source_start = fields = matches[:, np.lexsort([place, source_id, place - source_start])]
     # Giving each alignment an upper half of its own lets one running maximum serve them all.
     start = (np.cumsum(run_starts(place - source_start, source_id)) << 32) | (place & LOWER_HALF)
     reached = np.maximum.accumulate(start + length)

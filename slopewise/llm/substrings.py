@@ -9,7 +9,9 @@ open those windows around a hit that differ from that block's surroundings. The
 open too, for the same reason, so grouping the open windows by a 128-bit SHA-256 digest settles them. Anchors only
 propose, and their collisions change no result.
 
-Texts are shuffled once, into shards that every step reads. A shard sends each distinct probe once, in a few bytes.
+Texts are shuffled once, into shards that four steps read: to probe, to quote the blocks that were hit, to extend the
+hits and to remove the repeats. A shard sends each distinct probe once and gets each excerpt once, however many of its
+documents hold it.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slopewise.functions.columns import computed_once
 from slopewise.llm import anchors
 from slopewise.llm.anchors import LOWER_HALF, Anchoring
 from slopewise.llm.arrays import map_slices
@@ -33,6 +34,9 @@ WINDOW_WORDS = 13
 # The text that a task holds at a time. It needs about twenty times as much memory.
 SHARD_BYTES = 4 << 20
 
+# The blocks that a shard hits within a section of this many are sent to it as one excerpt.
+_SECTION_BLOCKS = 16
+
 _FIGURES = ("n_words", "n_removed", "repeats")
 
 
@@ -72,64 +76,41 @@ def remove_repeats(
     shards = rows.withColumn("shard", shard).withColumn("text", packed).groupBy("shard")
 
     anchoring = Anchoring(window, Routing.between(n_shards))
-    spans = _extend_hits(shards, anchoring)
-    matches = spans.dropna(subset="source_id").unionByName(_settle_open_windows(shards, spans, anchoring))
+    sources = _quote_sources(shards, _probe_index(shards, anchoring), anchoring)
+    found = shards.cogroup(sources.groupBy("shard")).applyInArrow(
+        lambda own, quoted: anchoring.find_matches(own, quoted), anchors.MATCHES
+    )
+    matches = _settle_open_windows(found)
     columns = StructType([*StructType.fromDDL(anchors.REMOVALS), *rows.select(*carried).schema])
     cleaned = shards.cogroup(matches.groupBy("shard")).applyInArrow(anchors.remove_matches, columns)
     return cleaned.select(*kept, *_FIGURES).toDF(*kept.values(), *_FIGURES)
 
 
-def _extend_hits(shards: GroupedData, anchoring: Anchoring) -> DataFrame:
-    """Spans of `length` words that begin `at` words after each of their `places`.
-
-    The excerpt around each stretch of hits is a span without a source. Each run of at least a window in it that
-    equals the words of an earlier document is a span with a `source_id` and a `source_start`.
-    """
+def _probe_index(shards: GroupedData, anchoring: Anchoring) -> DataFrame:
+    """For each `shard`, where the earliest blocks lie that it hits in other shards."""
     routing = anchoring.routing
     packets = shards.applyInArrow(lambda rows: anchoring.publish(rows), PACKETS)
     if routing.tag_bits:
         relays = packets.withColumn("senders", F.shiftright("shard", routing.tag_bits)).groupBy("bucket", "senders")
         packets = relays.applyInArrow(lambda received: routing.relay(received), PACKETS)
-    replies = packets.groupBy("bucket").applyInArrow(lambda own: anchoring.answer_probes(own), anchors.REPLIES)
-    stretches = shards.cogroup(replies.groupBy("shard")).applyInArrow(
-        lambda rows, answers: anchoring.stretches(rows, answers), anchors.STRETCHES
-    )
-    source = ["source_shard", "source_place", "length"]
-    sources = shards.cogroup(stretches.select(*source).distinct().groupBy("source_shard")).applyInArrow(
-        lambda rows, wanted: anchoring.sources(rows, wanted), anchors.SOURCES
-    )
-    paired = stretches.join(sources, source).select(
-        "shard",
-        "places",
-        "source_id",
-        computed_once(
-            F.expr("source_id < doc_id AS earlier"),
-            F.expr(f"(source_place & {LOWER_HALF}) - lead AS source_start"),
-            F.expr("int(source_lead - lead) AS shift"),
-            F.expr("split(excerpt, ' ') AS words"),
-            F.expr("split(source_excerpt, ' ') AS theirs"),
-        ),
-    )
-    breaks = F.expr("filter(sequence(0, size(words) - 1), at -> NOT words[at] <=> get(theirs, at + shift)) AS breaks")
-    runs = """zip_with(array_prepend(breaks, -1), array_append(breaks, size(words)),
-                       (before, after) -> struct(before + 1L AS at, after - before - 1L AS length, true AS equal))"""
-    whole = "struct(0L AS at, bigint(size(words)) AS length, false AS equal)"
-    spans = paired.select("*", computed_once(breaks)).selectExpr("*", f"inline(array_append({runs}, {whole}))")
-    return spans.where(f"length >= {anchoring.window} AND (earlier OR NOT equal)").selectExpr(
-        "shard",
-        "places",
-        "at",
-        "length",
-        "if(equal, source_id, NULL) AS source_id",
-        "if(equal, source_start + at, NULL) AS source_start",
-    )
+    return packets.groupBy("bucket").applyInArrow(lambda own: anchoring.answer_probes(own), anchors.REPLIES)
 
 
-def _settle_open_windows(shards: GroupedData, spans: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """The open windows that are not the first of their kind, in the layout of `spans`."""
-    opened = shards.cogroup(spans.groupBy("shard")).applyInArrow(
-        lambda rows, own: anchoring.open_windows(rows, own), anchors.OPEN_WINDOWS
+def _quote_sources(shards: GroupedData, replies: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """For each `shard`, excerpts around the blocks that it hits. Their source cuts each once, and a join copies it."""
+    section = F.expr(f"source_place DIV {anchoring.block * _SECTION_BLOCKS} AS section")
+    ends = F.min("source_place").alias("first_block"), F.max("source_place").alias("last_block")
+    wanted = replies.groupBy("shard", "source_shard", section).agg(*ends).drop("section")
+    distinct = wanted.drop("shard").distinct()
+    excerpts = shards.cogroup(distinct.groupBy("source_shard")).applyInArrow(
+        lambda own, asked: anchoring.sources(own, asked), anchors.SOURCES
     )
-    first = F.min(F.struct("source_id", "source_start")).over(Window.partitionBy("digest"))
-    repeated = opened.withColumn("first", first).where("first.source_id < doc_id")
-    return repeated.selectExpr("shard", "places", "0L AS at", f"{anchoring.window}L AS length", "first.*")
+    return wanted.join(excerpts, distinct.columns)
+
+
+def _settle_open_windows(found: DataFrame) -> DataFrame:
+    """The matches that a shard has settled itself, and the open windows that are not the first of their kind."""
+    settled, own = F.isnull("digest"), F.struct("source_id", "source_start")
+    earliest = F.min(own).over(Window.partitionBy("digest", F.when(settled, F.col("shard"))))
+    traced = found.withColumn("first", F.when(settled, own).otherwise(earliest))
+    return traced.where(settled | F.expr("first.source_id < source_id")).select("shard", "places", "length", "first.*")

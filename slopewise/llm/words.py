@@ -47,12 +47,20 @@ class Words:
         hashes[longer] += scramble(eights[self._ends[longer] - 8]) + lengths[longer].astype(np.uint64)
         return scramble(hashes)
 
+    def codes(self) -> np.ndarray:
+        """A number for each word, which only equal words share."""
+        return pc.ascii_rtrim_whitespace(self._spaced()).dictionary_encode().indices.to_numpy()
+
     def count_marked(self, marked: np.ndarray) -> np.ndarray:
         """How many words of each text are marked."""
         return np.diff(offsets(marked)[self.first])
 
     def texts_of(self, marked: np.ndarray) -> pa.Array:
         """Each text with only its marked words. All but the last keep the white space that followed them."""
+        kept = lists(self._spaced().filter(marked), self.count_marked(marked))
+        return pc.ascii_rtrim_whitespace(pc.binary_join(kept, ""))
+
+    def _spaced(self) -> pa.Array:
+        """Each word with the white space that follows it."""
         bounds = np.append(self._starts, len(self._bytes)).astype(np.int32)
-        spaced = pa.StringArray.from_buffers(len(self), pa.py_buffer(bounds), pa.py_buffer(self._bytes))
-        return pc.ascii_rtrim_whitespace(pc.binary_join(lists(spaced.filter(marked), self.count_marked(marked)), ""))
+        return pa.StringArray.from_buffers(len(self), pa.py_buffer(bounds), pa.py_buffer(self._bytes))

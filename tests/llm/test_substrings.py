@@ -55,6 +55,26 @@ def test_agrees_with_brute_force_and_names_true_sources(spark, monkeypatch, wind
             assert passages(row.doc_id, start, length) & passages(source_id, source_start, length)
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 20])
+def test_long_quotations_agree_with_brute_force_at_any_window(spark, window):
+    """The quotations span several sections of their source, and have words replaced here and there."""
+    chance, source = random.Random(window), prose(window, 1_500).split()
+    docs = [(20, " ".join(source))]
+    for doc_id in range(40):
+        quoted = source[chance.randint(0, 900) :][: chance.randint(1, 600)]
+        docs.append((doc_id, "\n".join(word if chance.random() < 0.97 else chance.choice("xy") for word in quoted)))
+    rows = remove_repeats(frame(spark, docs), window=window, shard_bytes=5_000).collect()
+    assert as_compared(rows) == unordered(kept_by_brute_force(docs, window))
+
+
+def test_no_step_runs_twice(spark):
+    cleaned = remove_repeats(frame(spark, tangled_documents(2)))
+    cleaned.collect()
+    plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    steps = ("ArrowEvalPython", "FlatMapGroupsInArrow", "FlatMapCoGroupsInArrow")
+    assert [plan.count(step) for step in steps] == [1, 2, 3]
+
+
 def random_anchors(seed, count, first_bucket, last_bucket):
     """Ascending probes, and a sixth as many blocks, spread over a range of buckets."""
     draw = np.random.default_rng(seed).integers
