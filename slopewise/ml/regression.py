@@ -125,10 +125,14 @@ class PolynomialRegression(Stage, ml.Estimator, HasInputCols, HasLabelCol, HasPr
     """The unfitted chain from plain columns to a prediction. It fits to a `PipelineModel`, and stays as it was."""
 
     def getStages(self) -> list[ml.Transformer | ml.Estimator]:
-        """New stages for the current parameters: packing, expansion if the degree calls for it, and the fit."""
-        stages = [VectorAssembler(inputCols=self.getInputCols(), outputCol="features", handleInvalid="keep")]
+        """New stages for the current parameters: packing, expansion if the degree calls for it, and the fit.
+
+        Their working columns are named after this chain's `uid`, so that they clash with those of no other stage.
+        """
+        packed, expanded = f"{self.uid}_features", f"{self.uid}_terms"
+        stages = [VectorAssembler(inputCols=self.getInputCols(), outputCol=packed, handleInvalid="keep")]
         if self.getDegree() > 1:
-            stages.append(Monomials(inputCol="features", outputCol="terms", degree=self.getDegree()))
+            stages.append(Monomials(inputCol=packed, outputCol=expanded, degree=self.getDegree()))
         return [*stages, self._copyValues(LeastSquares(featuresCol=stages[-1].getOutputCol()))]
 
     def _fit(self, dataset: DataFrame) -> ml.PipelineModel:

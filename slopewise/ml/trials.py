@@ -35,6 +35,13 @@ class Fitness(NamedTuple):
     rmse: float | None = None
 
 
+class _Subset(NamedTuple):
+    """A condition on the stored rows, and how many meet it."""
+
+    holds: Column
+    size: int
+
+
 class Comparison(NamedTuple):
     """A row of scores and verdicts for each estimator, and a row for each estimator and fold."""
 
@@ -46,7 +53,8 @@ class Trial:
     """The rows with finite `features` and `target`, split and stored once for any number of estimators.
 
     An estimator sees all columns of the rows that it is fitted on, and no other rows. Its model must keep the columns
-    that it is given and add `prediction`. The remaining options are those of a `Study`.
+    that it is given and add `prediction`. It has no scores on a set in which it drops a row or predicts no finite
+    number for one, since skipping the hard rows would win. The remaining options are those of a `Study`.
     """
 
     def __init__(
@@ -98,13 +106,14 @@ class Trial:
         figures = "train_mean double, train_std double, val_mean double, val_std double"
         return local_table(self._spark, rows, f"estimator string, train_size bigint, {figures}")
 
-    def _between(self, start: int, stop: int) -> Column:
-        return F.col(_PIECE).between(self._cuts.edges.index(start), self._cuts.edges.index(stop) - 1)
+    def _between(self, start: int, stop: int) -> _Subset:
+        edges = self._cuts.edges
+        return _Subset(F.col(_PIECE).between(edges.index(start), edges.index(stop) - 1), stop - start)
 
-    def _sets(self, fold: Fold, size: int) -> tuple[Column, Column]:
+    def _sets(self, fold: Fold, size: int) -> tuple[_Subset, _Subset]:
         """The first `size` training rows outside a fold, and the fold."""
         held_out = self._between(fold.start, fold.stop)
-        return self._between(fold.first, fold.end_of_others(size)) & ~held_out, held_out
+        return _Subset(self._between(fold.first, fold.end_of_others(size)).holds & ~held_out.holds, size), held_out
 
     def _refit(self, work: Sequence[tuple[Estimator, list]]) -> list[list[tuple[Fitness, Fitness]]]:
         """For each estimator and each of its pairs of sets, how a fit on the first does on both."""
@@ -112,10 +121,12 @@ class Trial:
         results = iter(side_by_side(self._spark, *steps, at_most=CONCURRENT_FITS))
         return [[next(results) for _ in pairs] for _, pairs in work]
 
-    def _fit_and_score(self, estimator: Estimator, fitted: Column, held_out: Column) -> tuple[Fitness, Fitness]:
-        model: Transformer = estimator.fit(self._rows.where(fitted).drop(_PIECE))
-        marks = {"_is_fitted": fitted, "_actual": F.col(quoted(self._target)).cast("double")}
-        predicted = model.transform(self._rows.where(fitted | held_out).withColumns(marks).drop(_PIECE))
-        scores = predicted.groupBy("_is_fitted").agg(r2_score("_actual", "prediction"), rmse("_actual", "prediction"))
-        by_set = {is_fitted: Fitness(*figures) for is_fitted, *figures in scores.collect()}
-        return by_set.get(True, Fitness()), by_set.get(False, Fitness())
+    def _fit_and_score(self, estimator: Estimator, fitted: _Subset, held_out: _Subset) -> tuple[Fitness, Fitness]:
+        model: Transformer = estimator.fit(self._rows.where(fitted.holds).drop(_PIECE))
+        marks = {"_is_fitted": fitted.holds, "_actual": F.col(quoted(self._target)).cast("double")}
+        predicted = model.transform(self._rows.where(fitted.holds | held_out.holds).withColumns(marks).drop(_PIECE))
+        scores = predicted.groupBy("_is_fitted").agg(
+            F.count_if(is_finite("prediction")), r2_score("_actual", "prediction"), rmse("_actual", "prediction")
+        )
+        by_set = {(is_fitted, answered): Fitness(*figures) for is_fitted, answered, *figures in scores.collect()}
+        return by_set.get((True, fitted.size), Fitness()), by_set.get((False, held_out.size), Fitness())

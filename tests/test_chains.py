@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
@@ -102,6 +102,15 @@ def test_stages_chain_with_those_of_spark_and_of_a_user(rows, table):
     assert describe_chain(chain, rows) == expected
 
 
+def test_a_chain_follows_stages_that_use_the_usual_column_names(rows, table):
+    first = PolynomialRegression(inputCols=["features"], labelCol="target", predictionCol="terms")
+    stacked = PolynomialRegression(inputCols=["terms"], labelCol="target", degree=3)
+    chain = Pipeline(stages=[packing(), StandardScaler(inputCol="x", outputCol="features"), first, stacked]).fit(rows)
+    x, y = table[NAMES].to_numpy(), table.target.to_numpy()
+    inner = fit(x, y, 2).predict(x)[:, None]
+    assert predictions(chain, rows) == pytest.approx(fit(inner, y, 3).predict(inner))
+
+
 def test_spark_can_tune_the_degree(rows):
     declared = PolynomialRegression(inputCols=NAMES, labelCol="target")
     grid = ParamGridBuilder().addGrid(declared.degree, [1, 2]).build()
@@ -139,6 +148,21 @@ def test_a_trial_takes_an_estimator_of_spark(rows, table):
     assert_same_rows(found.drop("estimator"), curve_by_hand(Split(table, "id", NAMES), lambda *xy: fit(*xy).predict, 2))
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT *, if(abs(guess - target) < 1, guess, NULL) AS prediction FROM __THIS__",
+        "SELECT *, guess AS prediction FROM __THIS__ WHERE abs(guess - target) < 1",
+    ],
+)
+def test_an_estimator_cannot_win_by_skipping_hard_rows(rows, statement):
+    whole = PolynomialRegression(inputCols=NAMES, labelCol="target", degree=1)
+    choosy = Pipeline(stages=[whole.copy({whole.predictionCol: "guess"}), SQLTransformer(statement=statement)])
+    scores = Trial(rows, "id", NAMES, "target", folds=2).compare({"choosy": choosy, "whole": whole}).scores.collect()
+    assert [(row.estimator, row.is_best) for row in scores] == [("choosy", False), ("whole", True)]
+    assert scores[0][1:6] == (None,) * 5 and None not in scores[1]
+
+
 def test_the_reloaded_chains_are_the_three_models(spark, odd_dir, tmp_path):
     for _ in range(2):
         stages = training.fit_and_reload_model_chains(spark, odd_dir, str(tmp_path))
