@@ -115,6 +115,13 @@ def test_rules_and_odd_rows(spark, classifier):
     assert unordered(judged.collect()) == unordered(case[1:] for case in cases)
 
 
+def test_pages_may_go_by_their_urls(spark, classifier):
+    expected = {"http://luckybonus.test/win": "block", "http://gardenroads.test/books": "allow"}
+    pages = frame(spark, [(url,) for url in expected], "url string")
+    judged = judge_urls(pages, frame(spark, [], RULE_COLUMNS), classifier, id_column="url")
+    assert dict(judged.select("page_id", "verdict").collect()) == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     pages = frame(spark, [], PAGES)
     classifier = UrlClassifier.fit(pages, F.col("url"), F.lit(True), WordCounts.learn(pages, F.col("url")))
