@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from slopewise.llm import golay, simhash
+from slopewise.llm import components, golay, simhash
 from slopewise.llm.components import connected_components
 from tests.llm.support import frame, prose, unordered, with_clashing_columns
 
@@ -112,6 +112,20 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert unordered(row[:2] for row in kept.collect()) == unordered(ODD_DOCS[at] for at in (1, 3, 4, 6, 8, 9, 11, 13))
 
 
+def plans_run_by(operator, spark, monkeypatch):
+    """The final plans of the result and of each step that stores links."""
+    steps, store = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda step: steps.append(step) or store(step))
+    result = operator(frame(spark, ODD_DOCS))
+    result.collect()
+    return "".join(step._jdf.queryExecution().executedPlan().toString() for step in [*steps, result])
+
+
+def test_dropping_copies_gathers_no_table_for_a_broadcast(spark, monkeypatch):
+    plans = plans_run_by(simhash.drop_near_duplicates, spark, monkeypatch)
+    assert "_deal_keys" in plans and "Broadcast" not in plans
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicates(frame(spark, [])).collect() == []
 
