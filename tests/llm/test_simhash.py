@@ -126,6 +126,11 @@ def test_dropping_copies_gathers_no_table_for_a_broadcast(spark, monkeypatch):
     assert "_deal_keys" in plans and "Broadcast" not in plans
 
 
+def test_naming_groups_gathers_no_table_for_a_broadcast(spark, monkeypatch):
+    plans = plans_run_by(simhash.near_duplicates, spark, monkeypatch)
+    assert "_deal_keys" in plans and "Broadcast" not in plans
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicates(frame(spark, [])).collect() == []
 
