@@ -217,7 +217,8 @@ class Design:
 
     def factor(self, block: np.ndarray) -> Factor:
         """The factor of a block of values, with one array row per feature and a last one for the target."""
-        n, sizes = block.shape[1], np.abs(block).max(axis=1, initial=0.0)
+        lows, highs = block.min(axis=1, initial=np.inf), block.max(axis=1, initial=-np.inf)
+        n, sizes = block.shape[1], np.maximum(-lows, highs).clip(min=0.0)
         with np.errstate(over="ignore"):
             largest = np.append(sizes[:-1] ** self.degree, sizes[-1]).max()
         if not np.isfinite(largest):
@@ -226,7 +227,7 @@ class Design:
             rows = np.vstack([np.linalg.qr(slab.T, mode="r") for slab in self._slabs(block)])
         else:
             rows = self._condense(block) if n > _TALL_RATIO * (len(self.terms) + 2) else self.expand(block).T
-        extremes = zip(block.min(axis=1, initial=np.inf).tolist(), block.max(axis=1, initial=-np.inf).tolist())
+        extremes = zip(lows.tolist(), highs.tolist())
         return Factor(self.terms, self.target, n, np.linalg.qr(rows, mode="r"), dict(zip(self.columns, extremes)))
 
     def expand(self, block: np.ndarray) -> np.ndarray:

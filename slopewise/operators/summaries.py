@@ -59,24 +59,30 @@ class Totals:
         return Totals(values)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    pending: list[pa.RecordBatch] = []
-    rows = 0
+def _chunks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys and the values of up to `CHUNK_ROWS` rows at a time. Each chunk overwrites the one before."""
+    keys, values, filled = np.empty(CHUNK_ROWS, np.int64), np.empty((width, CHUNK_ROWS)), 0
     for batch in batches:
-        pending.append(batch)
-        rows += batch.num_rows
-        if rows >= CHUNK_ROWS:
-            yield pa.Table.from_batches(pending)
-            pending, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(pending)
-
-
-def _blocks_by_key(chunk: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    keys, *columns = (column.to_numpy() for column in chunk.columns)
+        while batch.num_rows:
+            taken = min(batch.num_rows, CHUNK_ROWS - filled)
+            for row, column in zip([keys, *values], batch.slice(0, taken).columns, strict=True):
+                np.copyto(row[filled : filled + taken], column.to_numpy(zero_copy_only=False))
+            batch, filled = batch.slice(taken), filled + taken
+            if filled == CHUNK_ROWS:
+                yield keys, values
+                filled = 0
+    if filled:
+        yield keys[:filled], values[:, :filled]
+
+
+def _blocks_by_key(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each key with its part of `values`, which are put in order in place."""
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(np.stack([column[order] for column in columns]), starts[1:], axis=1))
+    if len(distinct) > 1:
+        for row in values:
+            row[:] = row[order]
+    return zip(distinct.tolist(), np.split(values, starts[1:], axis=1))
 
 
 @dataclass(frozen=True)
@@ -97,6 +103,16 @@ class _Apart:
         return _Apart(rows)
 
 
+def _with_keys(batches: Iterable[pa.RecordBatch], apart: list[_Apart]) -> Iterator[pa.RecordBatch]:
+    """The batches without their labels. Labelled rows that have no key go to `apart` instead."""
+    for batch in batches:
+        if "label" in batch.column_names:
+            if batch["key"].null_count:
+                apart.append(_Apart(pa.table(batch.filter(batch["key"].is_null())).drop_columns("key")))
+            batch = batch.drop_columns("label").filter(batch["key"].is_valid())
+        yield batch
+
+
 @dataclass(frozen=True)
 class Summarizer(Generic[Summary]):
     """An aggregate over numeric `columns`.
@@ -104,6 +120,8 @@ class Summarizer(Generic[Summary]):
     `summarize` turns a block of values, one array row per column and NaN for null, into an instance
     of `kind`. `kind.merge` combines a list of instances into one of the same size. `pack` and `unpack`
     turn an instance into plain values and back, which is how it travels between tasks.
+
+    A task reuses the memory of its blocks, so a summary must not hold a view of one.
     """
 
     columns: Sequence[str]
@@ -176,12 +194,8 @@ class Summarizer(Generic[Summary]):
 
     def _summarize_task(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, apart = {}, []
-        for chunk in _chunks(batches):
-            if "label" in chunk.column_names:
-                if chunk["key"].null_count:
-                    apart.append(_Apart(chunk.filter(chunk["key"].is_null()).drop_columns("key")))
-                chunk = chunk.drop_columns("label").filter(chunk["key"].is_valid())
-            for key, block in _blocks_by_key(chunk):
+        for chunk in _chunks(_with_keys(batches, apart), len(self.columns)):
+            for key, block in _blocks_by_key(*chunk):
                 fresh = self.summarize(block)
                 held[key] = self.kind.merge([held[key], fresh]) if key in held else fresh
         if apart:

@@ -1,10 +1,13 @@
 """Factors and the fits drawn from them, above all where the design is singular or tiny."""
 
+import tracemalloc
 from dataclasses import replace
 from functools import partial, reduce
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from slopewise.operators import evaluation, influence, robust, selection, summaries, validation
@@ -106,6 +109,23 @@ def test_many_partitions_merge_through_a_tree(spark, monkeypatch):
     assert weights(factor.fit()) == pytest.approx(weights(CUBIC.factor(values).fit()), rel=1e-8)
 
 
+def test_a_long_task_holds_its_chunk_of_rows_only_once(monkeypatch):
+    monkeypatch.setattr(summaries.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    names, keys = list("abcdefghijk"), np.arange(9_000) % 3
+    values = np.arange(99_000.0).reshape(len(names), -1)
+    batch = pa.record_batch({"key": keys, **dict(zip(names, values))})
+    summarizer = summaries.Summarizer(names, lambda rows: summaries.Totals(rows.sum(axis=1)), summaries.Totals)
+    tracemalloc.start()
+    try:
+        (partials,) = summarizer._summarize_task([batch] * 100)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    found = {row["key"]: summarizer.decode(row["summary"]).values.tolist() for row in partials.to_pylist()}
+    assert found == {key: (100 * values[:, keys == key].sum(axis=1)).tolist() for key in range(3)}
+    assert peak_bytes < 2 * summaries.CHUNK_ROWS * len(names) * values.itemsize
+
+
 def test_learning_curve_sizes(study_of):
     assert study_of(block(442), folds=5, curve_points=10).curve_sizes == [28, 56, 84, 112, 141, 169, 197, 225, 253, 282]
 
