@@ -75,6 +75,15 @@ def test_the_window_stays_short_and_ids_are_committed_on_the_way(search, library
     assert ids == expected[: len(ids)] and len(expected) - len(ids) <= 8
 
 
+def test_a_word_is_searched_once_whatever_punctuation_surrounds_it(monkeypatch, model, library):
+    search, searched = StreamingViterbi(model), []
+    plain = search._search
+    monkeypatch.setattr(search, "_search", lambda text: searched.append(text) or plain(text))
+    text = "slope slope. slope, slope! slope?\n slope\n"
+    assert search.encode(library.normalize(text)).tolist() == library.encode(text)
+    assert [word for word in searched if "slope" in word] == ["▁slope"]
+
+
 def test_memory_stays_level_on_ever_new_words_without_garbage_collection(monkeypatch, model, library):
     monkeypatch.setattr(viterbi, "REMEMBERED", 200)
     search, chance = StreamingViterbi(model), random.Random(5)
