@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slopewise.functions.blocks import as_block, as_doubles
 from slopewise.functions.columns import literal, quoted
 from slopewise.model import Model, Term
 
@@ -57,11 +58,11 @@ def _arrow_column(
     names = [*sorted({name for model in models for name in model.features}), *others]
 
     @F.arrow_udf(returns)
-    def predict(*columns: pa.Array) -> pa.Array:
+    def predict(rows: pa.Array) -> pa.Array:
         with np.errstate(invalid="ignore", over="ignore"):
-            return compute({name: column.to_numpy(zero_copy_only=False) for name, column in zip(names, columns)})
+            return compute(dict(zip(names, as_block(rows, len(names)))))
 
-    return predict(*(F.expr(f"double({quoted(name)})") for name in names))
+    return predict(as_doubles(names))
 
 
 def evaluate(model: Model, values: Mapping[str, np.ndarray | float]) -> np.ndarray | float:

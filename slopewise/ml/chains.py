@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.ml.preparation import NumberAssembler
 from slopewise.ml.vectors import value_names
 from slopewise.sources.reports import claim
 
@@ -39,7 +40,7 @@ def describe_chain(chain: PipelineModel, records: DataFrame) -> list[StageInfo]:
     described = []
     for stage in _stages(chain):
         taken, records = _count_values(stage, _INPUT_PARAMS, records), stage.transform(records)
-        if not isinstance(stage, VectorAssembler):
+        if not isinstance(stage, (VectorAssembler, NumberAssembler)):
             name = getattr(stage, "stage_name", type(stage).__name__)
             described.append(StageInfo(name, taken, _count_values(stage, _OUTPUT_PARAMS, records)))
     return described

@@ -6,10 +6,11 @@ import sys
 
 from pyspark import ml
 from pyspark.ml.param import TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
+from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasLabelCol, HasOutputCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.functions.columns import quoted
 from slopewise.functions.numeric import clamped
 from slopewise.ml.params import Stage, param
 from slopewise.ml.vectors import pack, unpack, value_names
@@ -18,6 +19,18 @@ from slopewise.operators.order_statistics import column_quantiles
 from slopewise.operators.profile import FENCE_REACH
 
 
+class NumberAssembler(Stage, ml.Transformer, HasInputCols, HasOutputCol):
+    """Packs numeric columns into a vector as `VectorAssembler` does, with null as NaN.
+
+    The stages of this library can read its values without the vector ever being made.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        names = self.getInputCols()
+        values = (F.expr(f"coalesce(double({quoted(name)}), double('NaN'))") for name in names)
+        return pack(dataset, self.getOutputCol(), values, names)
+
+
 class _Selection(Stage, HasInputCol, HasOutputCol):
     stage_name = "select"
 

@@ -76,6 +76,11 @@ class _Inputs:
         return [tuple(self.columns[index] for index in term) for term in numbered]
 
 
+def _complete(block: np.ndarray) -> np.ndarray:
+    finite = np.isfinite(block).all(axis=0)
+    return block if finite.all() else block.compress(finite, axis=1)
+
+
 class _Regression(Stage, HasFeaturesCol, HasLabelCol, HasPredictionCol):
     stage_name = "regresion"
 
@@ -89,7 +94,7 @@ class LeastSquares(_Regression, ml.Estimator):
     def _fit(self, dataset: DataFrame) -> LeastSquaresModel:
         inputs = _Inputs.of(dataset, self.getFeaturesCol())
         design = Design(inputs.columns, self.getLabelCol(), inputs.degree)
-        complete = replace(design.summarizer, summarize=lambda rows: design.factor(rows[:, np.isfinite(rows).all(0)]))
+        complete = replace(design.summarizer, summarize=lambda rows: design.factor(_complete(rows)))
         fit = complete.total(inputs.frame).fit()
         learned = LeastSquaresModel(
             intercept=fit.intercept,

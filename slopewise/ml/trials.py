@@ -2,12 +2,14 @@
 
 The split and the folds are those of a `Study`, so the figures are comparable. A study merges all its fits from one
 pass, which only plain least squares allows. Here every stage is refitted on each set of rows, several sets at a time.
+Meanwhile the rows are cached by column and in the order of their pieces, so a pass skips what it does not need.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Transformer
@@ -29,19 +31,15 @@ CONCURRENT_FITS = 8
 
 _PIECE = "_piece"
 
+# Some of the stored rows, as stretches of their positions.
+_Subset = tuple[range, ...]
+
 
 class Fitness(NamedTuple):
     r2: float | None = None
     rmse: float | None = None
 
 
-class _Subset(NamedTuple):
-    """A condition on the stored rows, and how many meet it."""
-
-    holds: Column
-    size: int
-
-
 class Comparison(NamedTuple):
     """A row of scores and verdicts for each estimator, and a row for each estimator and fold."""
 
@@ -49,6 +47,12 @@ class Comparison(NamedTuple):
     folds: DataFrame
 
 
+def _sets(fold: Fold, size: int) -> tuple[_Subset, _Subset]:
+    """The first `size` training rows outside a fold, and the fold."""
+    end = fold.end_of_others(size)
+    return (range(fold.first, min(end, fold.start)), range(fold.stop, end)), (range(fold.start, fold.stop),)
+
+
 class Trial:
     """The rows with finite `features` and `target`, split and stored once for any number of estimators.
 
@@ -73,13 +77,16 @@ class Trial:
         self._spark, self._target = df.sparkSession, target
         self._cuts = Cuts.of(self.holdout, folds, curve_points)
         pieces = self.holdout.rows.withColumn(_PIECE, self.holdout.segment(self._cuts.edges[1:-1]))
+        # The cache skips whole batches, so order gains nothing where all rows fit into one.
+        if self.holdout.n > int(self._spark.conf.get("spark.sql.inMemoryColumnarStorage.batchSize")):
+            pieces = pieces.sortWithinPartitions(_PIECE)
         self._rows = materialize(pieces.drop(HASH))
 
     def compare(self, estimators: Mapping[str, Estimator]) -> Comparison:
         """Fit each on the training set and without each fold. The best has the highest test R², the first on ties."""
         holdout, folds = self.holdout, self._cuts.folds
-        sets = [(self._between(holdout.n_test, holdout.n), self._between(0, holdout.n_test))]
-        sets += [self._sets(fold, holdout.n_train - fold.size) for fold in folds]
+        sets = [((range(holdout.n_test, holdout.n),), (range(holdout.n_test),))]
+        sets += [_sets(fold, holdout.n_train - fold.size) for fold in folds]
         results = dict(zip(estimators, self._refit([(estimator, sets) for estimator in estimators.values()])))
         r2_test = {name: test.r2 for name, ((_, test), *_) in results.items() if test.r2 is not None}
         best, scores, by_fold = max(r2_test, key=r2_test.get, default=None), [], []
@@ -98,7 +105,7 @@ class Trial:
     def learning_curves(self, estimators: Mapping[str, Estimator]) -> DataFrame:
         """Training and validation R² over the folds, for each estimator and growing training size."""
         points = [(name, size) for name in estimators for size in self._cuts.curve_sizes]
-        work = [(estimators[name], [self._sets(fold, size) for fold in self._cuts.folds]) for name, size in points]
+        work = [(estimators[name], [_sets(fold, size) for fold in self._cuts.folds]) for name, size in points]
         rows = []
         for point, refits in zip(points, self._refit(work)):
             training, held_out = ([fitness.r2 for fitness in side] for side in zip(*refits))
@@ -106,27 +113,44 @@ class Trial:
         figures = "train_mean double, train_std double, val_mean double, val_std double"
         return local_table(self._spark, rows, f"estimator string, train_size bigint, {figures}")
 
-    def _between(self, start: int, stop: int) -> _Subset:
-        edges = self._cuts.edges
-        return _Subset(F.col(_PIECE).between(edges.index(start), edges.index(stop) - 1), stop - start)
-
-    def _sets(self, fold: Fold, size: int) -> tuple[_Subset, _Subset]:
-        """The first `size` training rows outside a fold, and the fold."""
-        held_out = self._between(fold.start, fold.stop)
-        return _Subset(self._between(fold.first, fold.end_of_others(size)).holds & ~held_out.holds, size), held_out
+    def _holds(self, subset: _Subset) -> Column:
+        piece_at = self._cuts.edges.index
+        within = (F.col(_PIECE).between(piece_at(rows.start), piece_at(rows.stop) - 1) for rows in subset if rows)
+        return reduce(or_, within, F.lit(False))
 
     def _refit(self, work: Sequence[tuple[Estimator, list]]) -> list[list[tuple[Fitness, Fitness]]]:
-        """For each estimator and each of its pairs of sets, how a fit on the first does on both."""
-        steps = [partial(self._fit_and_score, estimator.copy(), *pair) for estimator, pairs in work for pair in pairs]
-        results = iter(side_by_side(self._spark, *steps, at_most=CONCURRENT_FITS))
-        return [[next(results) for _ in pairs] for _, pairs in work]
-
-    def _fit_and_score(self, estimator: Estimator, fitted: _Subset, held_out: _Subset) -> tuple[Fitness, Fitness]:
-        model: Transformer = estimator.fit(self._rows.where(fitted.holds).drop(_PIECE))
-        marks = {"_is_fitted": fitted.holds, "_actual": F.col(quoted(self._target)).cast("double")}
-        predicted = model.transform(self._rows.where(fitted.holds | held_out.holds).withColumns(marks).drop(_PIECE))
-        scores = predicted.groupBy("_is_fitted").agg(
+        """For each estimator and each of its pairs of sets, how a fit on the first does on both.
+
+        Pairs with the very same rows to fit on share the fit, as do all folds that lie beyond a small training size.
+        """
+        steps = {}
+        for number, (estimator, pairs) in enumerate(work):
+            for fitted in dict(pairs):
+                held_out = [other for own, other in pairs if own == fitted]
+                steps[number, fitted] = partial(self._fit_and_score, estimator.copy(), fitted, held_out)
+        self._rows.persist()
+        try:
+            self._rows.count()
+            scores = dict(zip(steps, side_by_side(self._spark, *steps.values(), at_most=CONCURRENT_FITS)))
+        finally:
+            self._rows.unpersist()
+        return [
+            [(scores[number, fitted][fitted], scores[number, fitted][held_out]) for fitted, held_out in pairs]
+            for number, (_, pairs) in enumerate(work)
+        ]
+
+    def _fit_and_score(self, estimator: Estimator, fitted: _Subset, held_out: list[_Subset]) -> dict[_Subset, Fitness]:
+        """How one fit does on its own rows and on each held-out set. No two of these sets may overlap."""
+        model: Transformer = estimator.fit(self._rows.where(self._holds(fitted)).drop(_PIECE))
+        subsets = [fitted, *held_out]
+        conditions = [self._holds(subset) for subset in subsets]
+        marks = {
+            "_subset": F.coalesce(*(F.when(holds, number) for number, holds in enumerate(conditions))),
+            "_actual": F.col(quoted(self._target)).cast("double"),
+        }
+        predicted = model.transform(self._rows.where(reduce(or_, conditions)).withColumns(marks).drop(_PIECE))
+        scores = predicted.groupBy("_subset").agg(
             F.count_if(is_finite("prediction")), r2_score("_actual", "prediction"), rmse("_actual", "prediction")
         )
-        by_set = {(is_fitted, answered): Fitness(*figures) for is_fitted, answered, *figures in scores.collect()}
-        return by_set.get((True, fitted.size), Fitness()), by_set.get((False, held_out.size), Fitness())
+        by_set = {(number, answered): Fitness(*figures) for number, answered, *figures in scores.collect()}
+        return {subset: by_set.get((number, sum(map(len, subset))), Fitness()) for number, subset in enumerate(subsets)}

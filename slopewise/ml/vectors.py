@@ -1,7 +1,13 @@
-"""Going between ML vector columns and plain ones, with the names of the values kept in the column's metadata."""
+"""Going between ML vector columns and plain ones, with the names of the values kept in the column's metadata.
+
+Making a vector and taking it apart again costs more than most stages do. A vector that is packed here therefore has
+its values beside it in the struct `_<column>_values`. They are read from there, and Spark prunes the vector itself
+unless something else needs it.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,6 +17,9 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.columns import quoted
 
+# In the metadata of a packed vector and of its struct: the struct's name, and a mark that only these two share.
+_PACKED_FROM = "packed_from"
+
 
 def value_names(df: DataFrame, column: str) -> list[str]:
     """The names of a column's values. If a vector's metadata does not tell its size, the first row does."""
@@ -32,11 +41,22 @@ def naming(names: Sequence[str]) -> dict:
 def unpack(df: DataFrame, column: str) -> tuple[DataFrame, tuple[str, ...]]:
     """The frame with a working column for each value of a vector, and the names of those columns."""
     slots = tuple(f"_value_{index}" for index in range(len(value_names(df, column))))
+    source = df.schema[column].metadata.get(_PACKED_FROM)
+    if source and source["column"] in df.columns and df.schema[source["column"]].metadata == {_PACKED_FROM: source}:
+        plain = (f"{quoted(source['column'])}._{index} AS {slot}" for index, slot in enumerate(slots))
+        return df.selectExpr("*", *plain), slots
     values = df.withColumn("_values", vector_to_array(F.col(quoted(column))))
     spread = values.selectExpr("*", *(f"_values[{index}] AS {slot}" for index, slot in enumerate(slots)))
     return spread.drop("_values"), slots
 
 
 def pack(df: DataFrame, column: str, values: Iterable[Column | str], names: Sequence[str]) -> DataFrame:
-    """The frame with a vector column of named values."""
-    return df.withColumn(column, array_to_vector(F.array(*values))).withMetadata(column, naming(names))
+    """The frame with a vector column of named values, which are doubles and never null."""
+    values, beside = [F.col(value) if isinstance(value, str) else value for value in values], f"_{column}_values"
+    source = {_PACKED_FROM: {"column": beside, "mark": uuid.uuid4().hex}}
+    plain = F.struct(*(value.alias(f"_{index}") for index, value in enumerate(values)))
+    added = {
+        beside: plain.alias(beside, metadata=source),
+        column: array_to_vector(F.array(*values)).alias(column, metadata=naming(names) | source),
+    }
+    return df.select(*({name: quoted(name) for name in df.columns} | added).values())

@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import combinations_with_replacement
 
 import numpy as np
 
@@ -36,6 +37,9 @@ _TALL_RATIO = 6
 # Eigenvalues of a Gram matrix below this share of the largest have lost too many digits to be used.
 _WEAK_EIGENVALUE = 1e-5
 
+# With fewer terms than this, one product of whole matrices is faster than many that leave out what repeats.
+_MANY_TERMS = 200
+
 
 @dataclass(frozen=True)
 class Score:
@@ -250,6 +254,42 @@ class Design:
     def _slabs(self, block: np.ndarray) -> Iterator[np.ndarray]:
         return map(self.expand, slabs(block))
 
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """The ascending factors of the constant and of each term: features count from 1, and 0 fills up in front."""
+        size = len(self.features) + 1
+        return np.array(list(combinations_with_replacement(range(size), self.degree)), np.min_scalar_type(size))
+
+    @cached_property
+    def _halves(self) -> tuple[np.ndarray, ...]:
+        """For the product of each two rows of `_factors`, the rows that hold its first and its last factors."""
+        count = len(self._factors)
+        both = np.sort(np.hstack([self._factors.repeat(count, axis=0), np.tile(self._factors, (count, 1))]))
+        # As big-endian bytes, the rows sort in the order in which they stand.
+        codes, *halves = (
+            part.astype(">u2").view(f"S{2 * self.degree}").ravel() for part in (self._factors, *np.hsplit(both, 2))
+        )
+        return tuple(codes.searchsorted(half).astype(np.min_scalar_type(count)).reshape(count, -1) for half in halves)
+
+    def _gram(self, block: np.ndarray) -> np.ndarray:
+        """The inner products of the expanded block.
+
+        Many pairs of terms have the same product, as `ab * cd` and `ac * bd` do. Only the pair whose factors are in
+        order is summed over the rows, which leaves a fifth of the pairs for ten features at degree 3.
+        """
+        if self.degree == 1 or len(self.terms) < _MANY_TERMS:
+            return sum(slab @ slab.T for slab in self._slabs(block))
+        firsts, lasts = self._factors[:, 0], self._factors[:, -1]
+        meetings = [(np.flatnonzero(lasts == factor), firsts.searchsorted(factor)) for factor in np.unique(lasts)]
+        gram = np.zeros((len(self.terms) + 2,) * 2)
+        for slab in self._slabs(block):
+            for ending, start in meetings:
+                gram[ending, start:] += slab[ending] @ slab[start:].T
+            gram[-1, -1] += slab[-1] @ slab[-1]
+        gram[:-1, :-1] = gram[self._halves]
+        gram[-1] = gram[:, -1]
+        return gram
+
     def _condense(self, block: np.ndarray) -> np.ndarray:
         """A square matrix with the inner products of the expanded block, much faster than its QR.
 
@@ -257,7 +297,7 @@ class Design:
         from a dependent one. Those few directions are measured again on the rows themselves, which
         restores the accuracy of QR (Stathopoulos and Wu, 2002).
         """
-        gram = sum(slab @ slab.T for slab in self._slabs(block))
+        gram = self._gram(block)
         scale, values, vectors = _scaled_eigenpairs(gram, gram.diagonal())
         weak = values < _WEAK_EIGENVALUE * values[-1]
         lengths = np.sqrt(values[~weak])

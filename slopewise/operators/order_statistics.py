@@ -2,11 +2,13 @@
 
 `exact_quantiles` serves any number of groups and keeps its state in tables. With a fixed number of columns the counts
 fit a mergeable summary, which takes a third of the Spark jobs. Values are counted by their leading bits, as many as
-leave a bounded number of cells, and the next pass looks only inside the cells that hold a wanted place.
+leave a bounded number of cells, and the next pass looks only inside the cells that hold a wanted place. A column
+whose wanted values are known is not read again.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -35,11 +37,14 @@ def order_statistics(
     while True:
         holding = [np.cumsum(counts).searchsorted(own, "right") for (_, _, counts), own in zip(counted, wanted)]
         chosen = [(shift, cells[at]) for (shift, cells, _), at in zip(counted, holding)]
-        if not any(shift for shift, _ in chosen):
+        unsettled = [index for index, (shift, _) in enumerate(chosen) if shift]
+        if not unsettled:
             return [(n, _flip_negatives(keys).view(np.float64)) for n, (_, keys) in zip(sizes, chosen)]
-        for own, (_, _, counts), at in zip(wanted, counted, holding):
-            own -= np.cumsum(np.where(np.isin(np.arange(len(counts)), at), 0, counts))[at]
-        counted = Summarizer(columns, partial(_count, chosen), _Histograms).total(df).columns
+        names, cells = [columns[index] for index in unsettled], [chosen[index] for index in unsettled]
+        for index, finer in zip(unsettled, Summarizer(names, partial(_count, cells), _Histograms).total(df).columns):
+            (_, _, counts), at = counted[index], holding[index]
+            wanted[index] -= np.cumsum(np.where(np.isin(np.arange(len(counts)), at), 0, counts))[at]
+            counted[index] = finer
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> list[list[float]]:
@@ -62,9 +67,9 @@ def _flip_negatives(bits: np.ndarray) -> np.ndarray:
 
 def _tally(shift: int, cells: np.ndarray, counts: np.ndarray) -> _Cells:
     """Add up the counts of equal cells, after dropping as few further bits as leave few enough of them."""
-    order = np.argsort(cells)
+    order = np.argsort(cells, kind="stable")
     cells = cells[order]
-    more = next(bits for bits in range(64) if np.count_nonzero(np.diff(cells >> bits)) < MAX_CELLS)
+    more = bisect_left(range(64), True, key=lambda bits: np.count_nonzero(np.diff(cells >> bits)) < MAX_CELLS)
     kept, starts = np.unique(cells >> more, return_index=True)
     return shift + more, kept, np.add.reduceat(counts[order], starts)
 
@@ -96,5 +101,5 @@ def _count(chosen: Sequence[tuple[int, np.ndarray] | None], block: np.ndarray) -
         keys = _flip_negatives(values[np.isfinite(values)].view(np.int64))
         if within:
             keys = keys[np.isin(keys >> within[0], within[1])]
-        columns.append(_tally(0, keys, np.ones_like(keys)))
+        columns.append(_tally(0, *np.unique(keys, return_counts=True)))
     return _Histograms(columns)

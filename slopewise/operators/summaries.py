@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import quoted
+from slopewise.functions.blocks import as_block, as_doubles
 
 Summary = TypeVar("Summary")
 
@@ -65,8 +65,8 @@ def _chunks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.
     for batch in batches:
         while batch.num_rows:
             taken = min(batch.num_rows, CHUNK_ROWS - filled)
-            for row, column in zip([keys, *values], batch.slice(0, taken).columns, strict=True):
-                np.copyto(row[filled : filled + taken], column.to_numpy(zero_copy_only=False))
+            keys[filled : filled + taken] = batch["key"][:taken].to_numpy()
+            values[:, filled : filled + taken] = as_block(batch["values"][:taken], width)
             batch, filled = batch.slice(taken), filled + taken
             if filled == CHUNK_ROWS:
                 yield keys, values
@@ -147,8 +147,8 @@ class Summarizer(Generic[Summary]):
         summaries = self._gathered(self._partials(df, key, 1, label.alias("label")))
         if None not in summaries:
             return summaries, [], np.empty((len(self.columns), 0))
-        *values, labels = summaries.pop(None).rows.sort_by("label").columns
-        return summaries, labels.to_pylist(), np.stack([column.to_numpy() for column in values])
+        values, labels = summaries.pop(None).rows.sort_by("label").columns
+        return summaries, labels.to_pylist(), as_block(values.combine_chunks(), len(self.columns))
 
     def total(self, df: DataFrame) -> Summary:
         """The summary of all rows."""
@@ -176,8 +176,7 @@ class Summarizer(Generic[Summary]):
         The plan that runs may have more partitions than `df` reports. The count therefore only sets the
         depth of the tree, and every caller ends with a merge of all that is left of a key.
         """
-        values = (F.expr(f"double({quoted(name)}) AS _{index}") for index, name in enumerate(self.columns))
-        rows = df.select(key.cast("long").alias("key"), *values, *label)
+        rows = df.select(key.cast("long").alias("key"), as_doubles(self.columns).alias("values"), *label)
         partials, slots = rows.mapInArrow(self._summarize_task, _PARTIAL_COLUMNS), df.rdd.getNumPartitions()
         while slots > wanted:
             slots = math.ceil(slots / MERGE_FAN_IN)

@@ -6,7 +6,6 @@ import logging
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from slopewise.clinical import COHORT, CUBIC, ENROLMENTS, FEATURES, LINEAR, MODE
 from slopewise.functions.columns import look_up
 from slopewise.functions.numeric import is_finite
 from slopewise.ml.chains import describe_chain, write_chain
-from slopewise.ml.preparation import CorrelationSelector, FenceClipper
+from slopewise.ml.preparation import CorrelationSelector, FenceClipper, NumberAssembler
 from slopewise.ml.regression import LeastSquares, MeanRegressor, Monomials, PolynomialRegression
 from slopewise.ml.trials import Trial
 from slopewise.operators import evaluation, grouped_fit, predict, profile, robust, selection, split, validation
@@ -226,7 +225,7 @@ def fit_and_reload_model_chains(spark: SparkSession, data_dir: str, output_dir:
 def _prepared_polynomial(preparation: Estimator, degree: int) -> Pipeline:
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
+            NumberAssembler(inputCols=FEATURES, outputCol="features"),
             preparation.setParams(inputCol="features", outputCol="prepared"),
             Monomials(inputCol="prepared", outputCol="terms", degree=degree),
             LeastSquares(featuresCol="terms", labelCol=TARGET),

@@ -11,10 +11,10 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
 from slopewise.ml.chains import describe_chain, write_chain
-from slopewise.ml.preparation import CorrelationSelector, FenceClipper
+from slopewise.ml.preparation import CorrelationSelector, FenceClipper, NumberAssembler
 from slopewise.ml.regression import LeastSquares, MeanRegressor, Monomials, PolynomialRegression
 from slopewise.ml.trials import Trial
-from slopewise.ml.vectors import value_names
+from slopewise.ml.vectors import unpack, value_names
 from slopewise.operators.predict import predict
 from slopewise.plans import training
 from tests.support import odd_tables
@@ -87,6 +87,34 @@ def test_a_chain_is_reusable_and_never_computes_the_expansion(rows, table):
     assert [row.prediction for row in served.collect()] == pytest.approx(predictions(cubic, rows))
 
 
+def test_stages_hand_on_their_values_without_making_vectors(rows, table):
+    stages = [
+        NumberAssembler(inputCols=NAMES, outputCol="x"),
+        FenceClipper(inputCol="x", outputCol="clipped"),
+        Monomials(inputCol="clipped", outputCol="features", degree=3),
+        LeastSquares(labelCol="target"),
+    ]
+    chain, x = Pipeline(stages=stages).fit(rows), table[NAMES].to_numpy()
+    assert predictions(chain, rows) == pytest.approx(clipped_by_hand(x, table.target.to_numpy())(x))
+    plan = chain.transform(rows).select("prediction")._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan and "vector" not in plan.lower()
+    assert [stage.name for stage in describe_chain(chain, rows)] == ["clip", "poly", "regresion"]
+
+
+def test_numbers_are_packed_as_spark_packs_them(spark):
+    gaps = spark.sql("SELECT 1 AS a, double(NULL) AS b, 2.5D AS c")
+    own, usual = (stage.transform(gaps) for stage in (NumberAssembler(inputCols=NAMES, outputCol="x"), packing()))
+    np.testing.assert_array_equal(own.first().x.toArray(), usual.first().x.toArray())
+    assert value_names(own, "x") == value_names(usual, "x")
+
+
+def test_a_vector_is_read_itself_once_the_values_beside_it_are_gone_or_replaced(rows, table):
+    packed = NumberAssembler(inputCols=NAMES, outputCol="x").transform(rows).withColumnRenamed("x", "first")
+    for changed in (packed.select("id", "first"), NumberAssembler(inputCols=["c"], outputCol="x").transform(packed)):
+        values, columns = unpack(changed, "first")
+        assert list(values.where("id = 0").select(*columns).first()) == table.loc[0, NAMES].tolist()
+
+
 def test_stages_chain_with_those_of_spark_and_of_a_user(rows, table):
     class Shift(Transformer):
         def _transform(self, dataset):
@@ -148,6 +176,29 @@ def test_a_trial_takes_an_estimator_of_spark(rows, table):
     assert_same_rows(found.drop("estimator"), curve_by_hand(Split(table, "id", NAMES), lambda *xy: fit(*xy).predict, 2))
 
 
+@pytest.fixture
+def small_cache_batches(spark):
+    setting = "spark.sql.inMemoryColumnarStorage.batchSize"
+    spark.conf.set(setting, "16")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_a_trial_fits_each_distinct_set_once_from_a_cache_that_it_frees(rows, table, small_cache_batches):
+    plans = []
+
+    class Watched(MeanRegressor):
+        def _fit(self, dataset):
+            plans.append(dataset._jdf.queryExecution().optimizedPlan().toString())
+            return super()._fit(dataset)
+
+    trial = Trial(rows, "id", NAMES, "target", curve_points=2)
+    found = trial.learning_curves({"mean": Watched(labelCol="target")})
+    assert_same_rows(found.drop("estimator"), curve_by_hand(Split(table, "id", NAMES), mean_by_hand, 2))
+    assert len(plans) == 8 and all("InMemoryRelation" in plan for plan in plans)
+    assert not trial._rows.storageLevel.useMemory
+
+
 @pytest.mark.parametrize(
     "statement",
     [

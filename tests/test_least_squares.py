@@ -109,11 +109,19 @@ def test_many_partitions_merge_through_a_tree(spark, monkeypatch):
     assert weights(factor.fit()) == pytest.approx(weights(CUBIC.factor(values).fit()), rel=1e-8)
 
 
+@pytest.mark.parametrize(("width", "degree"), [(10, 3), (20, 2), (2, 20)])
+def test_sharing_equal_products_of_terms_gives_all_inner_products(width, degree):
+    design = Design(tuple(f"x{index}" for index in range(width)), "target", degree)
+    values = np.random.default_rng(0).uniform(-1, 1, (width + 1, 5_000))
+    expanded = design.expand(values)
+    np.testing.assert_allclose(design._gram(values), expanded @ expanded.T, rtol=0, atol=1e-10)
+
+
 def test_a_long_task_holds_its_chunk_of_rows_only_once(monkeypatch):
     monkeypatch.setattr(summaries.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
     names, keys = list("abcdefghijk"), np.arange(9_000) % 3
     values = np.arange(99_000.0).reshape(len(names), -1)
-    batch = pa.record_batch({"key": keys, **dict(zip(names, values))})
+    batch = pa.record_batch({"key": keys, "values": values.T.tolist()})
     summarizer = summaries.Summarizer(names, lambda rows: summaries.Totals(rows.sum(axis=1)), summaries.Totals)
     tracemalloc.start()
     try:
