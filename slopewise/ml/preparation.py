compare_custom_estimators: stop repeating passes between refits

Symptom: The cohort was scanned three times, and every refit counted its own quartiles, summarised the same unclipped rows and predicted its own training rows again.
Evidence: On 800,000 rows it read 2,416,003 rows, scanned its cache 200 times in 411 stages, shuffled 154 MB and took 309 CPU seconds.
Fix: Read the input once, learn the fences of all sets in shared passes, summarise rows that no fence touches once per fold, take training scores from the fit, and predict only rows whose score is reported.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2918 -> 1617 s, shuffle 0.23 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 138.21 -> 88.63 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 12315 -> 4618 s, shuffle 0.57 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 966.78 -> 534.70 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2947 -> 1648 s, shuffle 0.23 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 138.47 -> 88.63 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -15,7 +15,7 @@ from slopewise.functions.numeric import clamped
 from slopewise.ml.params import Stage, param
 from slopewise.ml.vectors import pack, unpack, value_names
 from slopewise.operators.correlation import STRONGEST, Correlations
-from slopewise.operators.order_statistics import column_quantiles
+from slopewise.operators.order_statistics import ALL_ROWS, RowSets, column_quantiles
 from slopewise.operators.profile import FENCE_REACH
 
 
@@ -75,10 +75,18 @@ class FenceClipper(_Clipping, ml.Estimator):
         super().__init__(**params)
         self._setDefault(reach=FENCE_REACH)
 
-    def _fit(self, dataset: DataFrame) -> FenceClipperModel:
+    def fit_sets(self, dataset: DataFrame, sets: RowSets) -> list[FenceClipperModel]:
+        """For each set, the model that its rows alone give. All sets share the passes over the rows."""
         values, columns = unpack(dataset, self.getInputCol())
-        lows, highs = [-sys.float_info.max] * len(columns), [sys.float_info.max] * len(columns)
-        for index, quartiles in enumerate(column_quantiles(values, columns, [0.25, 0.75])):
+        quartiles, width = column_quantiles(values, columns, [0.25, 0.75], sets), len(columns)
+        return [self._model(quartiles[number * width : (number + 1) * width]) for number in range(len(sets.members))]
+
+    def _fit(self, dataset: DataFrame) -> FenceClipperModel:
+        return self.fit_sets(dataset, ALL_ROWS)[0]
+
+    def _model(self, by_column: list[list[float]]) -> FenceClipperModel:
+        lows, highs = [-sys.float_info.max] * len(by_column), [sys.float_info.max] * len(by_column)
+        for index, quartiles in enumerate(by_column):
             if quartiles:
                 margin = self.getOrDefault(self.reach) * (quartiles[1] - quartiles[0])
                 lows[index], highs[index] = quartiles[0] - margin, quartiles[1] + margin

@@ -25,8 +25,10 @@ from slopewise.functions.numeric import is_finite
 from slopewise.ml.params import HasDegree, Stage, param
 from slopewise.ml.vectors import naming, unpack, value_names
 from slopewise.model import Model, Term, monomials
-from slopewise.operators.least_squares import Design
+from slopewise.operators.least_squares import Design, Factor, Score
+from slopewise.operators.order_statistics import RowSets
 from slopewise.operators.predict import predict
+from slopewise.operators.summaries import Summarizer
 
 # In the metadata of an expanded vector: the column that holds its factors, and its degree.
 _EXPANDS = "expands"
@@ -91,17 +93,33 @@ class LeastSquares(_Regression, ml.Estimator):
     Where values are linearly dependent it gives the coefficients of smallest norm, which `LinearRegression` does not.
     """
 
-    def _fit(self, dataset: DataFrame) -> LeastSquaresModel:
+    # The summaries of further rows, which every fit counts in beside its own.
+    _counted: tuple[Factor, ...] = ()
+
+    def started_on(self, dataset: DataFrame, sets: RowSets) -> list[LeastSquares]:
+        """For each set, a copy that has counted in the set's rows of `dataset`. One pass serves them all."""
         inputs = _Inputs.of(dataset, self.getFeaturesCol())
+        by_piece = self._summarizer(inputs).collect(inputs.frame, F.expr(sets.piece))
+        copies = [self.copy() for _ in sets.members]
+        for started, pieces in zip(copies, sets.members):
+            started._counted += tuple(by_piece[piece] for piece in pieces if piece in by_piece)
+        return copies
+
+    def _summarizer(self, inputs: _Inputs) -> Summarizer[Factor]:
         design = Design(inputs.columns, self.getLabelCol(), inputs.degree)
-        complete = replace(design.summarizer, summarize=lambda rows: design.factor(_complete(rows)))
-        fit = complete.total(inputs.frame).fit()
+        return replace(design.summarizer, summarize=lambda rows: design.factor(_complete(rows)))
+
+    def _fit(self, dataset: DataFrame) -> LeastSquaresModel:
+        inputs = _Inputs.of(dataset, self.getFeaturesCol())
+        factor = Factor.merge([*self._counted, self._summarizer(inputs).total(inputs.frame)])
+        fit = factor.fit()
         learned = LeastSquaresModel(
             intercept=fit.intercept,
             coefficients=[fit.coefficients[term] for term in inputs.terms],
             terms=value_names(dataset, self.getFeaturesCol()),
             numRows=fit.n_train,
         )
+        learned.training_score = factor.score(fit)
         return self._copyValues(learned)
 
 
@@ -113,6 +131,9 @@ class LeastSquaresModel(_Regression, ml.Model):
     terms = param("terms", "the names of the values of the features", TypeConverters.toListString)
     numRows = param("numRows", "how many rows were fitted", TypeConverters.toInt)
 
+    # How it does on the rows that it was fitted on. Like the summaries of Spark's own models, this is not saved.
+    training_score: Score | None = None
+
     def as_model(self) -> Model:
         """The fit by the names of its inputs. If no stage alters them on the way, a `ModelStore` can serve it."""
         return self._over([tuple(name.split("*")) for name in self.getOrDefault(self.terms)])

@@ -3,12 +3,16 @@
 The split and the folds are those of a `Study`, so the figures are comparable. A study merges all its fits from one
 pass, which only plain least squares allows. Here every stage is refitted on each set of rows, several sets at a time.
 Meanwhile the rows are cached by column and in the order of their pieces, so a pass skips what it does not need.
+What the refits have in common is computed once, and rows are only predicted for a score that is reported.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial, reduce
+from itertools import pairwise
 from operator import or_
 from typing import NamedTuple
 
@@ -19,7 +23,9 @@ from pyspark.sql import functions as F
 from slopewise.functions.aggregates import r2_score, rmse
 from slopewise.functions.columns import quoted
 from slopewise.functions.numeric import is_finite
+from slopewise.ml.refits import Refit, prepare_refits, training_score
 from slopewise.operators.evaluation import is_overfit
+from slopewise.operators.order_statistics import RowSets
 from slopewise.operators.split import FOLDS, HASH, SEED, TEST_SHARE, Holdout
 from slopewise.operators.study import Cuts, Fold
 from slopewise.operators.validation import mean_and_std
@@ -34,6 +40,9 @@ _PIECE = "_piece"
 # Some of the stored rows, as stretches of their positions.
 _Subset = tuple[range, ...]
 
+# The rows to fit on, and those to score that fit on.
+_Pair = tuple[_Subset, _Subset]
+
 
 class Fitness(NamedTuple):
     r2: float | None = None
@@ -47,12 +56,39 @@ class Comparison(NamedTuple):
     folds: DataFrame
 
 
-def _sets(fold: Fold, size: int) -> tuple[_Subset, _Subset]:
+def _sets(fold: Fold, size: int) -> _Pair:
     """The first `size` training rows outside a fold, and the fold."""
     end = fold.end_of_others(size)
     return (range(fold.first, min(end, fold.start)), range(fold.stop, end)), (range(fold.start, fold.stop),)
 
 
+def _size(subset: _Subset) -> int:
+    return sum(map(len, subset))
+
+
+def _covered(subset: _Subset, edges: Sequence[int]) -> list[int]:
+    """The numbers of the stretches between two neighbouring edges that lie entirely inside a subset."""
+    return [
+        number
+        for number, (start, stop) in enumerate(pairwise(edges))
+        if any(rows.start <= start and stop <= rows.stop for rows in subset)
+    ]
+
+
+@contextmanager
+def _cached(df: DataFrame) -> Iterator[DataFrame]:
+    """The frame in the cache, which spills to disk. Whoever fills the cache also frees it."""
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        yield df
+        return
+    df.persist()
+    try:
+        df.count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 class Trial:
     """The rows with finite `features` and `target`, split and stored once for any number of estimators.
 
@@ -73,25 +109,32 @@ class Trial:
         test_share: float = TEST_SHARE,
         seed: int = SEED,
     ) -> None:
-        self.holdout = Holdout(df.where(is_finite(*features, target)), key, test_share, seed)
         self._spark, self._target = df.sparkSession, target
-        self._cuts = Cuts.of(self.holdout, folds, curve_points)
-        pieces = self.holdout.rows.withColumn(_PIECE, self.holdout.segment(self._cuts.edges[1:-1]))
-        # The cache skips whole batches, so order gains nothing where all rows fit into one.
-        if self.holdout.n > int(self._spark.conf.get("spark.sql.inMemoryColumnarStorage.batchSize")):
-            pieces = pieces.sortWithinPartitions(_PIECE)
-        self._rows = materialize(pieces.drop(HASH))
+        with _cached(df.where(is_finite(*features, target))) as complete:
+            self.holdout = Holdout(complete, key, test_share, seed)
+            self._cuts = Cuts.of(self.holdout, folds, curve_points)
+            pieces = self.holdout.rows.withColumn(_PIECE, self.holdout.segment(self._cuts.edges[1:-1]))
+            # The cache skips whole batches, so order gains nothing where all rows fit into one.
+            if self.holdout.n > int(self._spark.conf.get("spark.sql.inMemoryColumnarStorage.batchSize")):
+                pieces = pieces.sortWithinPartitions(_PIECE)
+            self._rows = materialize(pieces.drop(HASH))
+
+    def cached(self) -> AbstractContextManager:
+        """Keep the rows in the cache meanwhile, so that several calls fill it only once."""
+        return _cached(self._rows)
 
     def compare(self, estimators: Mapping[str, Estimator]) -> Comparison:
         """Fit each on the training set and without each fold. The best has the highest test R², the first on ties."""
         holdout, folds = self.holdout, self._cuts.folds
-        sets = [((range(holdout.n_test, holdout.n),), (range(holdout.n_test),))]
-        sets += [_sets(fold, holdout.n_train - fold.size) for fold in folds]
-        results = dict(zip(estimators, self._refit([(estimator, sets) for estimator in estimators.values()])))
-        r2_test = {name: test.r2 for name, ((_, test), *_) in results.items() if test.r2 is not None}
+        train_set, test_set = (range(holdout.n_test, holdout.n),), (range(holdout.n_test),)
+        pairs = [(train_set, train_set), (train_set, test_set)]
+        pairs += [_sets(fold, holdout.n_train - fold.size) for fold in folds]
+        found = self._refit(estimators, pairs)
+        results = {name: [found[name, fitted][scored] for fitted, scored in pairs] for name in estimators}
+        r2_test = {name: test.r2 for name, (_, test, *_) in results.items() if test.r2 is not None}
         best, scores, by_fold = max(r2_test, key=r2_test.get, default=None), [], []
-        for name, ((train, test), *refits) in results.items():
-            held_out = [fitness.r2 for _, fitness in refits]
+        for name, (train, test, *refits) in results.items():
+            held_out = [fitness.r2 for fitness in refits]
             scores.append((name, train.r2, test.r2, test.rmse, *mean_and_std(held_out), name == best))
             by_fold += [(name, number, fold.size, held_out[number]) for number, fold in enumerate(folds)]
         figures = ("r2_train", "r2_test", "rmse_test", "cv_mean", "cv_std")
@@ -104,12 +147,15 @@ class Trial:
 
     def learning_curves(self, estimators: Mapping[str, Estimator]) -> DataFrame:
         """Training and validation R² over the folds, for each estimator and growing training size."""
-        points = [(name, size) for name in estimators for size in self._cuts.curve_sizes]
-        work = [(estimators[name], [_sets(fold, size) for fold in self._cuts.folds]) for name, size in points]
+        by_size = {size: [_sets(fold, size) for fold in self._cuts.folds] for size in self._cuts.curve_sizes}
+        validation = [pair for pairs in by_size.values() for pair in pairs]
+        found = self._refit(estimators, [*((fitted, fitted) for fitted, _ in validation), *validation])
         rows = []
-        for point, refits in zip(points, self._refit(work)):
-            training, held_out = ([fitness.r2 for fitness in side] for side in zip(*refits))
-            rows.append((*point, *mean_and_std(training), *mean_and_std(held_out)))
+        for name in estimators:
+            for size, pairs in by_size.items():
+                training = [found[name, fitted][fitted].r2 for fitted, _ in pairs]
+                held_out = [found[name, fitted][fold].r2 for fitted, fold in pairs]
+                rows.append((name, size, *mean_and_std(training), *mean_and_std(held_out)))
         figures = "train_mean double, train_std double, val_mean double, val_std double"
         return local_table(self._spark, rows, f"estimator string, train_size bigint, {figures}")
 
@@ -118,31 +164,44 @@ class Trial:
         within = (F.col(_PIECE).between(piece_at(rows.start), piece_at(rows.stop) - 1) for rows in subset if rows)
         return reduce(or_, within, F.lit(False))
 
-    def _refit(self, work: Sequence[tuple[Estimator, list]]) -> list[list[tuple[Fitness, Fitness]]]:
-        """For each estimator and each of its pairs of sets, how a fit on the first does on both.
+    def _refit(
+        self, estimators: Mapping[str, Estimator], pairs: Sequence[_Pair]
+    ) -> dict[tuple[str, _Subset], dict[_Subset, Fitness]]:
+        """For each estimator and each set to fit on, how that fit does on the sets that it is paired with.
 
         Pairs with the very same rows to fit on share the fit, as do all folds that lie beyond a small training size.
         """
-        steps = {}
-        for number, (estimator, pairs) in enumerate(work):
-            for fitted in dict(pairs):
-                held_out = [other for own, other in pairs if own == fitted]
-                steps[number, fitted] = partial(self._fit_and_score, estimator.copy(), fitted, held_out)
-        self._rows.persist()
-        try:
-            self._rows.count()
-            scores = dict(zip(steps, side_by_side(self._spark, *steps.values(), at_most=CONCURRENT_FITS)))
-        finally:
-            self._rows.unpersist()
-        return [
-            [(scores[number, fitted][fitted], scores[number, fitted][held_out]) for fitted, held_out in pairs]
-            for number, (_, pairs) in enumerate(work)
-        ]
-
-    def _fit_and_score(self, estimator: Estimator, fitted: _Subset, held_out: list[_Subset]) -> dict[_Subset, Fitness]:
-        """How one fit does on its own rows and on each held-out set. No two of these sets may overlap."""
-        model: Transformer = estimator.fit(self._rows.where(self._holds(fitted)).drop(_PIECE))
-        subsets = [fitted, *held_out]
+        scored_on = defaultdict(list)
+        for fitted, scored in dict.fromkeys(pairs):
+            scored_on[fitted].append(scored)
+        with self.cached():
+            steps = {
+                (name, fitted): partial(self._fit_and_score, refit, fitted, scored_on[fitted])
+                for name, estimator in estimators.items()
+                for fitted, refit in zip(scored_on, self._prepared(estimator, list(scored_on)))
+            }
+            return dict(zip(steps, side_by_side(self._spark, *steps.values(), at_most=CONCURRENT_FITS)))
+
+    def _prepared(self, estimator: Estimator, subsets: Sequence[_Subset]) -> list[Refit]:
+        edges, fold_edges = self._cuts.edges, self.holdout.fold_edges(len(self._cuts.folds))
+        fold_number = " + ".join(f"int({_PIECE} >= {edges.index(edge)})" for edge in fold_edges[1:])
+        return prepare_refits(
+            estimator,
+            self._rows.where(F.col(_PIECE) >= edges.index(self.holdout.n_test)),
+            RowSets(_PIECE, [_covered(subset, edges) for subset in subsets]),
+            RowSets(fold_number, [_covered(subset, fold_edges) for subset in subsets]),
+        )
+
+    def _fit_and_score(self, refit: Refit, fitted: _Subset, scored: list[_Subset]) -> dict[_Subset, Fitness]:
+        """How one fit does on each of the `scored` sets. No two of these may overlap."""
+        model: Transformer = refit.estimator.fit(self._rows.where(self._holds(fitted) & ~refit.counted).drop(_PIECE))
+        own = training_score(refit.estimator, model, self._target)
+        if own is None or own.n != _size(fitted):
+            return self._score(model, scored)
+        held_out = [subset for subset in scored if subset != fitted]
+        return {fitted: Fitness(own.r2, own.rmse)} | self._score(model, held_out)
+
+    def _score(self, model: Transformer, subsets: list[_Subset]) -> dict[_Subset, Fitness]:
         conditions = [self._holds(subset) for subset in subsets]
         marks = {
             "_subset": F.coalesce(*(F.when(holds, number) for number, holds in enumerate(conditions))),
@@ -153,4 +212,4 @@ class Trial:
             F.count_if(is_finite("prediction")), r2_score("_actual", "prediction"), rmse("_actual", "prediction")
         )
         by_set = {(number, answered): Fitness(*figures) for number, answered, *figures in scores.collect()}
-        return {subset: by_set.get((number, sum(map(len, subset))), Fitness()) for number, subset in enumerate(subsets)}
+        return {subset: by_set.get((number, _size(subset)), Fitness()) for number, subset in enumerate(subsets)}

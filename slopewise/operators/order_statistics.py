@@ -3,7 +3,8 @@
 `exact_quantiles` serves any number of groups and keeps its state in tables. With a fixed number of columns the counts
 fit a mergeable summary, which takes a third of the Spark jobs. Values are counted by their leading bits, as many as
 leave a bounded number of cells, and the next pass looks only inside the cells that hold a wanted place. A column
-whose wanted values are known is not read again.
+whose wanted values are known is not read again. Sets of rows that overlap share the passes: each piece is counted
+once, and a set adds up the counts of its own pieces.
 """
 
 from __future__ import annotations
@@ -12,43 +13,86 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slopewise.operators.summaries import Summarizer
 
 # For each column. It must be several times the number of wanted places.
 MAX_CELLS = 8_192
 
+# Pieces share those cells, but each gets enough of them to cut every cell in question into this many.
+_FEWEST_PARTS = 32
+
 _MAGNITUDE = np.int64(2**63 - 1)
 
 # How many low bits are dropped, the ascending cells that remain, and their counts.
 _Cells = tuple[int, np.ndarray, np.ndarray]
 
 
+class RowSets(NamedTuple):
+    """Sets of rows, each as the numbers of its pieces. The SQL expression `piece` gives that number for a row."""
+
+    piece: str
+    members: Sequence[Sequence[int]]
+
+
+ALL_ROWS = RowSets("0", [[0]])
+
+
+class _Search(NamedTuple):
+    """For each wanted value, the cell that holds it, without `shift` low bits, and its place inside that cell."""
+
+    shift: int
+    cells: np.ndarray
+    places: np.ndarray
+
+    @staticmethod
+    def of(places: np.ndarray, counted: _Cells) -> _Search:
+        shift, cells, counts = counted
+        starts = np.cumsum(counts) - counts
+        holding = starts.searchsorted(places, "right") - 1
+        return _Search(shift, cells[holding], places - starts[holding])
+
+    def narrowed(self, counted: _Cells) -> _Search:
+        """The same search in finer counts, which may cover other cells than its own too."""
+        shift, cells, counts = counted
+        if shift >= self.shift:
+            return self
+        first_parts = (cells >> (self.shift - shift)).searchsorted(self.cells)
+        return _Search.of((np.cumsum(counts) - counts)[first_parts] + self.places, counted)
+
+
 def order_statistics(
-    df: DataFrame, columns: Sequence[str], places: Callable[[int], np.ndarray]
+    df: DataFrame, columns: Sequence[str], places: Callable[[int], np.ndarray], sets: RowSets = ALL_ROWS
 ) -> list[tuple[int, np.ndarray]]:
-    """For each column, its number `n` of finite values, and those at `places(n)` of their order, counted from 0."""
-    counted = Summarizer(columns, partial(_count, [None] * len(columns)), _Histograms).total(df).columns
-    sizes = [int(counts.sum()) for _, _, counts in counted]
-    wanted = [np.asarray(places(n) if n else [], np.int64) for n in sizes]
-    while True:
-        holding = [np.cumsum(counts).searchsorted(own, "right") for (_, _, counts), own in zip(counted, wanted)]
-        chosen = [(shift, cells[at]) for (shift, cells, _), at in zip(counted, holding)]
-        unsettled = [index for index, (shift, _) in enumerate(chosen) if shift]
-        if not unsettled:
-            return [(n, _flip_negatives(keys).view(np.float64)) for n, (_, keys) in zip(sizes, chosen)]
-        names, cells = [columns[index] for index in unsettled], [chosen[index] for index in unsettled]
-        for index, finer in zip(unsettled, Summarizer(names, partial(_count, cells), _Histograms).total(df).columns):
-            (_, _, counts), at = counted[index], holding[index]
-            wanted[index] -= np.cumsum(np.where(np.isin(np.arange(len(counts)), at), 0, counts))[at]
-            counted[index] = finer
-
-
-def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> list[list[float]]:
-    """Each column's quantiles, interpolated linearly at p * (n - 1); none if it has no finite value."""
+    """For each column, its number `n` of finite values, and those at `places(n)` of their order, counted from 0.
+
+    With several `sets`, the columns of one set follow those of the set before.
+    """
+    sizes, searches = [], []
+    for counted in _count_sets(df, columns, [None] * len(columns), sets):
+        own_sizes = [int(counts.sum()) for _, _, counts in counted]
+        wanted = [np.asarray(places(n) if n else [], np.int64) for n in own_sizes]
+        sizes += own_sizes
+        searches.append(list(map(_Search.of, wanted, counted)))
+    while unsettled := [index for index in range(len(columns)) if any(own[index].shift for own in searches)]:
+        names = [columns[index] for index in unsettled]
+        chosen = [_in_question([own[index] for own in searches]) for index in unsettled]
+        for own, counted in zip(searches, _count_sets(df, names, chosen, sets)):
+            for index, finer in zip(unsettled, counted):
+                own[index] = own[index].narrowed(finer)
+    found = (_flip_negatives(search.cells).view(np.float64) for own in searches for search in own)
+    return list(zip(sizes, found))
+
+
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], sets: RowSets = ALL_ROWS
+) -> list[list[float]]:
+    """Each column's quantiles, set after set, interpolated linearly at p * (n - 1); none if it has no finite value."""
 
     def around(n: int) -> np.ndarray:
         return np.concatenate([rounded(np.multiply(probabilities, n - 1)) for rounded in (np.floor, np.ceil)])
@@ -57,7 +101,25 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Seque
         smaller, larger = np.split(values, 2)
         return (smaller + np.multiply(probabilities, n - 1) % 1 * (larger - smaller)).tolist()
 
-    return [between(n, values) if n else [] for n, values in order_statistics(df, columns, around)]
+    return [between(n, values) if n else [] for n, values in order_statistics(df, columns, around, sets)]
+
+
+def _in_question(searches: Sequence[_Search]) -> tuple[int, np.ndarray]:
+    """The cells of a column that any unfinished search needs, in the size of the largest."""
+    shift = max(search.shift for search in searches)
+    return shift, np.unique(np.concatenate([own.cells >> (shift - own.shift) for own in searches if own.shift]))
+
+
+def _count_sets(
+    df: DataFrame, columns: Sequence[str], chosen: Sequence[tuple[int, np.ndarray] | None], sets: RowSets
+) -> Iterator[list[_Cells]]:
+    """One pass: for each set, the counts of each column inside its chosen cells."""
+    share = MAX_CELLS // max(len(set().union(*sets.members)), 1)
+    needed = _FEWEST_PARTS * max((len(within[1]) for within in chosen if within), default=1)
+    counter = Summarizer(columns, partial(_count, chosen, min(max(share, needed), MAX_CELLS)), _Histograms)
+    by_piece = counter.collect(df, F.expr(sets.piece))
+    for pieces in sets.members:
+        yield _Histograms.merge([by_piece[piece] for piece in pieces if piece in by_piece] or [counter.empty()]).columns
 
 
 def _flip_negatives(bits: np.ndarray) -> np.ndarray:
@@ -65,11 +127,11 @@ def _flip_negatives(bits: np.ndarray) -> np.ndarray:
     return np.where(bits < 0, bits ^ _MAGNITUDE, bits)
 
 
-def _tally(shift: int, cells: np.ndarray, counts: np.ndarray) -> _Cells:
+def _tally(shift: int, cells: np.ndarray, counts: np.ndarray, max_cells: int) -> _Cells:
     """Add up the counts of equal cells, after dropping as few further bits as leave few enough of them."""
     order = np.argsort(cells, kind="stable")
     cells = cells[order]
-    more = bisect_left(range(64), True, key=lambda bits: np.count_nonzero(np.diff(cells >> bits)) < MAX_CELLS)
+    more = bisect_left(range(64), True, key=lambda bits: np.count_nonzero(np.diff(cells >> bits)) < max_cells)
     kept, starts = np.unique(cells >> more, return_index=True)
     return shift + more, kept, np.add.reduceat(counts[order], starts)
 
@@ -77,29 +139,30 @@ def _tally(shift: int, cells: np.ndarray, counts: np.ndarray) -> _Cells:
 @dataclass(frozen=True)
 class _Histograms:
     columns: list[_Cells]
+    max_cells: int
 
     @staticmethod
     def merge(parts: Sequence[_Histograms]) -> _Histograms:
-        merged = []
+        merged, max_cells = [], parts[0].max_cells
         for column in zip(*(part.columns for part in parts)):
             shift = max(own for own, _, _ in column)
             cells = np.concatenate([cells >> (shift - own) for own, cells, _ in column])
-            merged.append(_tally(shift, cells, np.concatenate([counts for _, _, counts in column])))
-        return _Histograms(merged)
+            merged.append(_tally(shift, cells, np.concatenate([counts for _, _, counts in column]), max_cells))
+        return _Histograms(merged, max_cells)
 
-    def pack(self) -> list[_Cells]:
-        return self.columns
+    def pack(self) -> tuple[list[_Cells], int]:
+        return self.columns, self.max_cells
 
     @staticmethod
-    def unpack(columns: list[_Cells]) -> _Histograms:
-        return _Histograms(columns)
+    def unpack(packed: tuple[list[_Cells], int]) -> _Histograms:
+        return _Histograms(*packed)
 
 
-def _count(chosen: Sequence[tuple[int, np.ndarray] | None], block: np.ndarray) -> _Histograms:
+def _count(chosen: Sequence[tuple[int, np.ndarray] | None], max_cells: int, block: np.ndarray) -> _Histograms:
     columns = []
     for within, values in zip(chosen, block):
         keys = _flip_negatives(values[np.isfinite(values)].view(np.int64))
         if within:
             keys = keys[np.isin(keys >> within[0], within[1])]
-        columns.append(_tally(0, *np.unique(keys, return_counts=True)))
-    return _Histograms(columns)
+        columns.append(_tally(0, *np.unique(keys, return_counts=True), max_cells))
+    return _Histograms(columns, max_cells)

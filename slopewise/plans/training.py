@@ -245,9 +245,11 @@ def compare_custom_estimators(spark: SparkSession, data_dir: str, output_dir: st
         "selected_quadratic": _prepared_polynomial(CorrelationSelector(labelCol=TARGET), degree=2),
         "clipped_cubic": _prepared_polynomial(FenceClipper(), degree=3),
     }
-    scores, folds = trial.compare(estimators if trial.holdout.n_train >= MIN_TRIAL_ROWS else {})
-    winner = {row.estimator: estimators[row.estimator] for row in scores.where("is_best").collect()}
-    report = write_tables(folder, comparison=scores, fold_scores=folds, learning_curve=trial.learning_curves(winner))
+    with trial.cached():
+        scores, folds = trial.compare(estimators if trial.holdout.n_train >= MIN_TRIAL_ROWS else {})
+        winner = {row.estimator: estimators[row.estimator] for row in scores.where("is_best").collect()}
+        curve = trial.learning_curves(winner)
+    report = write_tables(folder, comparison=scores, fold_scores=folds, learning_curve=curve)
     return report["comparison"]
 
 

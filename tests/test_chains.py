@@ -16,10 +16,12 @@ from slopewise.ml.regression import LeastSquares, MeanRegressor, Monomials, Poly
 from slopewise.ml.trials import Trial
 from slopewise.ml.vectors import unpack, value_names
 from slopewise.operators.predict import predict
+from slopewise.operators.summaries import Summarizer
 from slopewise.plans import training
 from tests.support import odd_tables
 from tests.support.brute_force import Split, cohort_split, fit, r2, rmse
 from tests.support.compare import assert_same_rows
+from tests.test_passes import counted
 
 NAMES = ["a", "b", "c"]
 
@@ -199,6 +201,69 @@ def test_a_trial_fits_each_distinct_set_once_from_a_cache_that_it_frees(rows, ta
     assert not trial._rows.storageLevel.useMemory
 
 
+def clipped_chain(names=NAMES):
+    stages = [
+        NumberAssembler(inputCols=names, outputCol="x"),
+        FenceClipper(inputCol="x", outputCol="clipped"),
+        Monomials(inputCol="clipped", outputCol="features", degree=3),
+        LeastSquares(labelCol="target"),
+    ]
+    return Pipeline(stages=stages)
+
+
+def test_a_trial_reads_its_input_once_and_predicts_only_what_it_reports(spark, rows):
+    read, predicted = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class Counting(Transformer):
+        def _transform(self, dataset):
+            return counted(dataset, predicted)
+
+    trial = Trial(counted(rows, read), "id", NAMES, "target")
+    with trial.cached():
+        trial.compare({"mean": Pipeline(stages=[MeanRegressor(labelCol="target"), Counting()])})
+        assert trial._rows.storageLevel.useMemory
+    assert not trial._rows.storageLevel.useMemory
+    assert (read.value, predicted.value) == (300, 300 + trial.holdout.n_train)
+
+
+def test_refits_share_their_quartile_passes_and_unclipped_rows(rows, table, monkeypatch):
+    passes, collect = [], Summarizer.collect
+
+    def watched(summarizer, df, key):
+        passes.append(("target" in summarizer.columns, df.count()))
+        return collect(summarizer, df, key)
+
+    monkeypatch.setattr(Summarizer, "collect", watched)
+    found = Trial(rows, "id", NAMES, "target", curve_points=2).learning_curves({"clipped": clipped_chain()})
+    assert_same_rows(found.drop("estimator"), curve_by_hand(Split(table, "id", NAMES), clipped_by_hand, 2), 1e-7)
+    assert [n for is_fit, n in passes if not is_fit] == [240]
+    # The eight sets hold 1,248 rows together.
+    assert sum(n for is_fit, n in passes if is_fit) < 600
+
+
+def test_sharing_changes_no_score_on_gaps_and_ties(rows):
+    class Alone(Pipeline):
+        """As a user's own kind of estimator, it is fitted from the start on every set."""
+
+    changes = {
+        "a": "CASE id % 40 WHEN 0 THEN NULL WHEN 1 THEN double('nan') WHEN 2 THEN double('inf') ELSE a END",
+        "b": "if(id % 4 = 0, 1, 0)",
+        "spare": "if(id = 7, NULL, c * c)",
+    }
+    odd = rows.withColumns({name: F.expr(change) for name, change in changes.items()})
+    chains = {"complete": clipped_chain(), "with a gap": clipped_chain(["a", "spare"])}
+    wrapped = {name: Alone(stages=chain.getStages()) for name, chain in chains.items()}
+    trial = Trial(odd, "id", NAMES, "target", folds=2)
+    for shared, alone in zip(trial.compare(chains), trial.compare(wrapped)):
+        assert_same_rows(shared, alone, 1e-9)
+
+
+@pytest.mark.parametrize(("key", "complaint"), [("nullif(id, 7)", "holds nulls"), ("id % 2", "not unique")])
+def test_a_trial_refuses_null_and_repeated_keys(rows, key, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        Trial(rows.withColumn("id", F.expr(key)), "id", NAMES, "target")
+
+
 @pytest.mark.parametrize(
     "statement",
     [
