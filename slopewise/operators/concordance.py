kendall_correlations: shuffle only what each slab needs

Symptom: Kendall's tau shuffled 18 times its input, because every row went whole to one slab for each column.
Evidence: On 800,000 rows (25 MB) it wrote and read 448 MB of shuffle, 446 MB of it in the 7,360,092 rows dealt to slabs; a task peaked at 168 MB.
Fix: Send a slab only the slab numbers of the earlier columns, which is all it uses of them, and send each batch's rows together, column after column, so that they compress.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 750 -> 531 s, shuffle 3.93 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 3072 -> 2525 s, shuffle 14.30 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 638 -> 236 MB; with hot keys, at 1 GB of input CPU 727 -> 546 s, shuffle 3.93 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -3,6 +3,9 @@
 Each column is cut into *slabs* at approximate quantiles. A cut's own value is a slab with an odd number, so a frequent
 value is never shuffled: all its rows tie. Two rows that lie in different slabs of both columns are ordered by those
 slabs, so a grid of counts settles them. All other pairs share a slab, where one task counts them as inversions.
+
+That task needs the values of its own column and the later ones, but only the slab numbers of the earlier ones. It gets
+just those, for many rows at a time and column after column, which compresses far better than single rows do.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from slopewise.functions.numeric import finite_or_null
 from slopewise.sources.tables import local_table
@@ -70,9 +74,12 @@ def _before(name: str, along: WindowSpec) -> Column:
 
 
 def _within_slabs(values: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
-    dealt = values.mapInArrow(partial(_deal, cuts), values.selectExpr("*", "0L AS variable", "0L AS slab").schema)
+    slab_type = np.min_scalar_type(-1 - 2 * max(map(len, cuts), default=0))
+    in_sql = from_arrow_type(pa.from_numpy_dtype(slab_type)).simpleString()
+    sent = f"variable long, slab long, n long, earlier_slabs array<{in_sql}>, values array<double>"
+    dealt = values.mapInArrow(partial(_deal, cuts, slab_type), sent)
     made = ", ".join(f"{name} long" for name in ("a", "b", *PAIR_COUNTS))
-    return dealt.groupBy("variable", "slab").applyInArrow(lambda slab: _count_in_slab(cuts, slab), made)
+    return dealt.groupBy("variable", "slab").applyInArrow(_count_in_slab, made)
 
 
 def _slabs(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -93,22 +100,39 @@ def _count_cells(cuts: list[np.ndarray], batches: Iterable[pa.RecordBatch]) -> I
             yield pa.record_batch(pair | {"i": cells // width, "j": cells % width, "n": counts})
 
 
-def _deal(cuts: list[np.ndarray], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row once for every column in which it lies between two cuts."""
+def _deal(cuts: list[np.ndarray], slab_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every column and each of its slabs between two cuts, one record with the `n` rows that a batch has there."""
     for batch in batches:
-        for variable, slabs in enumerate(_slabs_of_batch(cuts, batch)):
-            placed = batch.append_column("variable", np.full_like(slabs, variable)).append_column("slab", slabs)
-            yield placed.filter(slabs % 2 == 0)
-
-
-def _count_in_slab(cuts: list[np.ndarray], slab: pa.Table) -> pa.Table:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        slabs = np.array(_slabs_of_batch(cuts, batch), slab_type)
+        for variable, own in enumerate(slabs):
+            order = np.argsort(values[variable])
+            order = order[own[order] % 2 == 0]
+            numbers, starts = np.unique(own[order], return_index=True)
+            if parts := np.split(order, starts)[1:]:
+                yield pa.record_batch(
+                    {
+                        "variable": [variable] * len(parts),
+                        "slab": numbers.tolist(),
+                        "n": [len(rows) for rows in parts],
+                        "earlier_slabs": [slabs[:variable, rows].ravel() for rows in parts],
+                        "values": [values[variable:, rows].ravel() for rows in parts],
+                    }
+                )
+
+
+def _columns(slab: pa.Table, name: str) -> np.ndarray:
+    """The lists under `name` in all records of a slab as one block, with an array row per column."""
+    return np.hstack([part.values.to_numpy().reshape(-1, n) for part, n in zip(slab[name], slab["n"].to_pylist())])
+
+
+def _count_in_slab(slab: pa.Table) -> pa.Table:
     """Rows that share a slab of both columns are counted by the earlier one, so the later one sees them as tied."""
-    own, values = slab["variable"][0].as_py(), [column.to_numpy() for column in slab.columns[: len(cuts)]]
+    own, columns = slab["variable"][0].as_py(), [*_columns(slab, "earlier_slabs"), *_columns(slab, "values")]
     rows = []
-    for other in set(range(len(cuts))) - {own}:
-        present = ~np.isnan(values[other])
-        x, y = values[own][present], values[other][present]
-        concordant, discordant, untied = count_pairs(x, y if own < other else _slabs(cuts[other], y))
+    for other in set(range(len(columns))) - {own}:
+        present = ~np.isnan(columns[other]) if own < other else columns[other] >= 0
+        concordant, discordant, untied = count_pairs(columns[own][present], columns[other][present])
         rows.append((*sorted([own, other]), concordant, discordant, untied * (own < other), untied * (own > other)))
     return pa.table(list(np.array(rows, np.int64).reshape(-1, 6).T), ["a", "b", *PAIR_COUNTS])
 
