@@ -99,8 +99,10 @@ def stream_outcome_errors(
     """Match arriving follow-ups with the forms scored earlier, appending each prediction's error to `errors`."""
     model = current_model(spark, data_dir, model_dir)
     scored = score_valid_forms(INTAKE_FORMS.read_stream(spark, data_dir), model, RULES)
-    errors = outcomes.outcome_errors(scored, FOLLOW_UPS.read_stream(spark, data_dir))
-    return replace(_run(spark, output_dir, every), settings=outcomes.STREAM_SETTINGS).append("errors", errors)
+    run = replace(_run(spark, output_dir, every), settings=outcomes.STREAM_SETTINGS)
+    page_bits = outcomes.noted_page_bits(spark, run.checkpoint)
+    errors = outcomes.outcome_errors(scored, FOLLOW_UPS.read_stream(spark, data_dir), page_bits=page_bits)
+    return run.append("errors", errors)
 
 
 def stream_refit_linear(

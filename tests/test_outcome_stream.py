@@ -9,7 +9,9 @@ from slopewise.clinical import FOLLOW_UPS, INTAKE_FORMS, RULES
 from slopewise.operators.scoring import score_valid_forms
 from slopewise.plans import live, live_sql
 from slopewise.plans.inputs import current_model
-from slopewise.streaming.outcomes import STREAM_SETTINGS, outcome_errors
+from slopewise.streaming import outcomes as matching
+from slopewise.streaming.outcomes import PAGE_BITS, STREAM_SETTINGS, outcome_errors
+from slopewise.streaming.sinks import StreamRun
 from tests.support import odd_tables
 from tests.support.brute_force import read
 from tests.support.compare import assert_matches_sql
@@ -24,13 +26,13 @@ def follow_ups(form_id, numbers):
     return [(number, form_id, NEW_YEAR + timedelta(days=365), 100.0 + number % 50) for number in numbers]
 
 
-@pytest.fixture
-def watched(spark, tmp_path):
+@pytest.fixture(params=[{}, {"page_bits": PAGE_BITS}], ids=["small pages", "large pages"])
+def watched(request, spark, tmp_path):
     """Run the stream over a folder. It gives the progress of its batch, and the rows that each task wrote."""
 
     def run(data_dir):
         scored = score_valid_forms(INTAKE_FORMS.read_stream(spark, data_dir), current_model(spark, data_dir), RULES)
-        errors = outcome_errors(scored, FOLLOW_UPS.read_stream(spark, data_dir))
+        errors = outcome_errors(scored, FOLLOW_UPS.read_stream(spark, data_dir), **request.param)
         writer = errors.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
         query = writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress"))
         query.awaitTermination()
@@ -56,6 +58,31 @@ def test_a_form_with_all_the_follow_ups_is_split(watched, tmp_path):
     assert tasks["count"].sum() == 8_000 and tasks["count"].max() < 1_500
 
 
+def test_python_is_called_once_for_hundreds_of_consecutive_forms(spark, tmp_path, monkeypatch):
+    calls, hand_out = spark.sparkContext.accumulator(0), matching._hand_out
+    monkeypatch.setattr(matching, "_hand_out", lambda *arguments: calls.add(1) or hand_out(*arguments))
+    forms = [*map(form, range(-1_024, 1_023)), form(511), form(1_023) | {"bmi": None}]
+    at_borders = [-1_024, -513, -512, -1, 0, 511, 512, 1_023]
+    observed = [row for number, form_id in enumerate(at_borders) for row in follow_ups(form_id, [number, number])]
+    without_target = [(100, 0, NEW_YEAR, None), (101, 0, NEW_YEAR, float("nan"))]
+    data_dir = odd_tables.write_all(tmp_path, intake_forms=forms, follow_ups=observed + without_target)
+    errors = live.stream_outcome_errors(spark, data_dir)
+    assert (calls.value, errors.count()) == (4, 7)
+    assert_matches_sql(errors, live_sql.STREAM_OUTCOME_ERRORS, data_dir)
+
+
+def test_a_stream_that_began_with_small_pages_resumes_with_them(spark, tmp_path):
+    data_dir = odd_tables.write_all(tmp_path / "in", intake_forms=[form(700)], follow_ups=follow_ups(900, [1]))
+    scored = score_valid_forms(INTAKE_FORMS.read_stream(spark, data_dir), current_model(spark, data_dir), RULES)
+    begun = outcome_errors(scored, FOLLOW_UPS.read_stream(spark, data_dir), page_bits=6)
+    StreamRun(spark, str(tmp_path / "out"), settings=STREAM_SETTINGS).append("errors", begun)
+    odd_tables.add_file(data_dir, "intake_forms", [form(900)])
+    odd_tables.add_file(data_dir, "follow_ups", follow_ups(700, [2]))
+    errors = live.stream_outcome_errors(spark, data_dir, str(tmp_path / "out"))
+    assert errors.count() == 2
+    assert_matches_sql(errors, live_sql.STREAM_OUTCOME_ERRORS, data_dir)
+
+
 def test_follow_ups_wait_for_their_form_across_restarts(spark, tmp_path):
     lowest, highest = -(2**63), 2**63 - 1
     deliveries = [
